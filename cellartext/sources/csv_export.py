@@ -1,0 +1,44 @@
+"""CSV exports for spreadsheets and statistics tools, and their way back in."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cellartext.functions.csv_text import MISSING, clean_value
+from cellartext.operators.numbering import number_rows
+from cellartext.sources.schemas import TIDIED, Schema, ddl
+from cellartext.sources.versions import VersionedFolder
+
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": MISSING,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_EXPORTED = {name: kind for name, kind in TIDIED.items() if name != "review_id"}
+
+
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Write a new version of an export, which supersedes earlier ones. Returns its folder."""
+    return VersionedFolder(rows.sparkSession, path).publish(rows.write.options(**_DIALECT).csv)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read the current version of an export by position. Text is trimmed; blank or NA is null."""
+    versions = VersionedFolder(spark, path).current()
+    if not versions:
+        raise FileNotFoundError(f"No finished export in {path}")
+    rows = spark.read.csv(versions[-1].path, ddl(schema), multiLine=True, mode="FAILFAST", **_DIALECT)
+    return rows.withColumns({name: clean_value(name) for name in schema if schema[name] == "string"})
+
+
+def export_tidied(tidied: DataFrame, path: str) -> str:
+    """Export tidied reviews. An unnamed column of gapless row numbers replaces ``review_id``."""
+    numbered = number_rows(tidied, ["review_id"], "row", start=1).frame
+    return write_csv(numbered.select("row", *_EXPORTED).toDF("", *_EXPORTED), path)
+
+
+def import_tidied(spark: SparkSession, path: str) -> DataFrame:
+    """Load an export of tidied reviews, with its row number as ``id``."""
+    return read_csv(spark, path, {"id": "bigint"} | _EXPORTED)
