@@ -14,22 +14,30 @@ EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected ``src``-``dst`` edges, with its smallest connected node.
+    """Each ``node`` of two-column undirected edges, with its ``component``'s smallest node.
 
     Every step merges each node into a random neighbour and so removes a constant share of the
     nodes, however long the chains are. Hubs only ever meet partial aggregates and lookup joins.
     """
-    roots = checkpoint(_roots(store(edges.select("src", "dst")), step=0))
-    smallest = store(roots.groupBy("root").agg(F.min("node").alias("component")))
-    return lookup_join(roots, smallest, "root").select("node", "component")
+    roots, components = _components(edges)
+    return lookup_join(roots, store(components), "root").select("node", "component")
 
 
-def number_components(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``cluster``: the component of a document's ``node``, numbered from 1, or 0 for none."""
-    numbers = number_rows(members.select("component").distinct(), ["component"], "cluster", start=1)
-    clusters = lookup_join(members, numbers, "component").select("node", "cluster")
-    cluster = F.coalesce("cluster", F.lit(0)).cast("int")
-    return documents.join(clusters, "node", "left").withColumn("cluster", cluster).drop("node")
+def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Replace the ``node`` column by its component's ``cluster`` number, or 0 if it has no edge.
+
+    Components are numbered from 1 in the order of their smallest nodes.
+    """
+    roots, components = _components(edges)
+    numbers = number_rows(components, ["component"], "cluster", start=1)
+    clusters = lookup_join(roots, numbers, "root").select(F.col("node").alias(node), "cluster")
+    cluster = F.zeroifnull("cluster").cast("int")
+    return rows.join(clusters, node, "left").withColumn("cluster", cluster).drop(node)
+
+
+def _components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    roots = checkpoint(_roots(store(edges.toDF("src", "dst")), step=0))
+    return roots, roots.groupBy("root").agg(F.min("node").alias("component"))
 
 
 def _roots(edges: Stored, step: int) -> DataFrame:

@@ -14,6 +14,9 @@ from cellartext.operators.storing import Stored, store
 
 # A word is too sparse unless more than one in this many documents hold it (sparsity 0.999).
 SPARSE_ONE_IN = 1000
+# The most terms that a broadcast model covers. Larger vocabularies are finished with joins.
+MODEL_TERMS = 2**20
+CELLS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,24 @@ class TermMatrix:
         """The size of the vocabulary."""
         return self.vocabulary.rows
 
-    def vectors(self, width: int, partitions: int | None = None) -> DataFrame:
-        """One row per document, with the ``indices`` and ``values`` of its terms below ``width``."""
-        cells = self.cells.repartition(partitions, "document") if partitions else self.cells
-        return gather_vectors(cells, ["document"], F.when(F.col("term") < width, F.col("term")))
+    @property
+    def model_width(self) -> int:
+        """How many of the first terms a model may cover if it is sent whole to every task."""
+        return min(self.n_terms, MODEL_TERMS)
+
+    def vectors(self) -> DataFrame:
+        """One row per document with all its ``indices`` and ``values``: for short documents."""
+        return gather_vectors(self.cells, ["document"], F.col("term"))
+
+    def model_vectors(self) -> DataFrame:
+        """The vectors over the first ``model_width`` terms, spread evenly for repeated passes.
+
+        That width bounds a row, however much text its document pools.
+        """
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        cells = self.cells.repartition(max(cores, self.n_cells // CELLS_PER_TASK), "document")
+        covered = F.when(F.col("term") < self.model_width, F.col("term"))
+        return gather_vectors(cells, ["document"], covered)
 
 
 def gather_vectors(cells: DataFrame, keys: list[Column | str], index: Column) -> DataFrame:

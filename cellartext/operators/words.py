@@ -64,14 +64,15 @@ def drop_words(words: DataFrame, excluded: Stored, column: str = "word") -> Data
 
 
 def split_pairs(reviews: DataFrame, excluded: Stored, *keep: str) -> DataFrame:
-    """One row per two adjacent words, ``word1`` and ``word2``, of which neither is dropped.
+    """One row per ``bigram`` of adjacent words, ``word1`` and ``word2``, if neither is dropped.
 
     Pairs are formed inside the row and before filtering: there is no shuffle, and a dropped word
     never makes its neighbours adjacent.
     """
     split = reviews.select(*keep, tokens("description").alias("_words"))
     pairs = split.select(*keep, F.inline(adjacent_pairs("_words")))
-    return drop_words(drop_words(pairs, excluded, "word1"), excluded, "word2")
+    kept = drop_words(drop_words(pairs, excluded, "word1"), excluded, "word2")
+    return kept.withColumn("bigram", F.concat_ws(" ", "word1", "word2"))
 
 
 def lemmatise(words: DataFrame, lemmas: Stored) -> DataFrame:
@@ -85,6 +86,20 @@ def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def count_words_and_reviews(reviews: DataFrame, excluded: Stored, group: str) -> DataFrame:
+    """Each group's words with their occurrences ``n`` and the ``n_reviews`` that hold them.
+
+    A review lists its distinct words once more after its text, which spares a distinct count.
+    """
+    split = reviews.select(group, tokens("description").alias("_words"))
+    twice = F.posexplode(F.concat("_words", F.array_distinct("_words"))).alias("pos", "word")
+    listed = drop_words(split.select(group, F.size("_words").alias("length"), twice), excluded)
+    in_text = F.col("pos") < F.col("length")
+    return listed.groupBy(group, "word").agg(
+        F.count_if(in_text).alias("n"), F.count_if(~in_text).alias("n_reviews")
+    )
+
+
 def merge_stems(counts: DataFrame) -> DataFrame:
     """Replace each ``word`` of a count table by its stem. Each distinct word is stemmed once."""
     stems = counts.select("word").distinct().withColumn("stem", stem(F.col("word")))

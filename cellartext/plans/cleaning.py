@@ -35,17 +35,19 @@ def tidied_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.spark, outputs.path("tidied"), None, "review_id")
 
 
-def read_tidied(outputs: Outputs) -> DataFrame:
-    """The stored tidied reviews, after checking the stored schema against the declared one."""
-    return require_schema(tidied_table(outputs).read(), TIDIED)
-
-
 def write_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
     """Tidy the reviews of an input folder and replace the tidied table with them."""
     reviews = read_input(outputs.spark, data_dir, "wine_reviews")
     return tidied_table(outputs).replace(tidy.tidy(reviews, load_rules(outputs.spark, data_dir)))
 
 
+def ensure_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
+    """Read the tidied table and check its schema. It is written first if it is missing."""
+    if not tidied_table(outputs).exists():
+        write_tidied(data_dir, outputs)
+    return require_schema(tidied_table(outputs).read(), TIDIED)
+
+
 def lookup_type_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every type value that each list uses, and flag the misspelt ones."""
     return type_lists.type_levels(variety_lookup_union(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.operators import words
@@ -10,14 +10,16 @@ from cellartext.operators.buckets import deal_into_buckets
 from cellartext.operators.storing import Stored, store
 from cellartext.operators.tidy import repair_columns, with_types
 from cellartext.operators.type_lists import COLOURS
-from cellartext.plans.cleaning import load_rules, read_tidied, tidied_table, write_tidied
-from cellartext.sources.inputs import read_input
+from cellartext.plans.cleaning import ensure_tidied, load_rules, tidied_table
+from cellartext.sources.inputs import input_path, read_input, stored_bytes
 from cellartext.sources.tables import Outputs
 
 # The variety study pools the reviews of these red grapes into documents of this many reviews.
 STUDIED_VARIETIES = ("Pinot Noir", "Cabernet Sauvignon", "Syrah", "Merlot")
 BUCKET_SIZE = 1000
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class Corpus:
     """Reviews with repaired text, and the stop words and lemmas of an input folder.
@@ -27,32 +29,29 @@ class Corpus:
     which would give the answer away to a model.
     """
 
-    def __init__(self, reviews: DataFrame, data_dir: str, scan: DataFrame) -> None:
-        """``scan`` is the plain file scan behind ``reviews``; it tells how the files are split."""
+    def __init__(self, reviews: DataFrame, data_dir: str, path: str | None = None) -> None:
+        """``path`` is where the reviews are stored, if they don't come from the input folder."""
         self.spark = reviews.sparkSession
         self.reviews = reviews
         self._data_dir = data_dir
-        self._scan = scan
+        self._bytes = stored_bytes(self.spark, path or input_path(data_dir, "wine_reviews"))
 
     @classmethod
     def untyped(cls, spark: SparkSession, data_dir: str) -> "Corpus":
         """The raw reviews with repaired descriptions, for jobs that need no type."""
         raw = read_input(spark, data_dir, "wine_reviews")
-        return cls(repair_columns(raw, ["description"]), data_dir, raw)
+        return cls(repair_columns(raw, ["description"]), data_dir)
 
     @classmethod
     def from_raw(cls, spark: SparkSession, data_dir: str) -> "Corpus":
         """The raw reviews, typed and repaired while they are read."""
         raw = read_input(spark, data_dir, "wine_reviews")
-        return cls(repair_columns(with_types(raw, load_rules(spark, data_dir))), data_dir, raw)
+        return cls(repair_columns(with_types(raw, load_rules(spark, data_dir))), data_dir)
 
     @classmethod
     def from_tidied_table(cls, data_dir: str, outputs: Outputs) -> "Corpus":
         """The tidied table in ``outputs``. It is written first if cleaning hasn't run there."""
-        if not tidied_table(outputs).exists():
-            write_tidied(data_dir, outputs)
-        tidied = read_tidied(outputs)
-        return cls(tidied, data_dir, tidied)
+        return cls(ensure_tidied(data_dir, outputs), data_dir, tidied_table(outputs).folder.path)
 
     @property
     def red_and_white(self) -> DataFrame:
@@ -102,9 +101,14 @@ class Corpus:
         return words.drop_words(words.split_words(self.spread(reviews), *keep), excluded)
 
     def word_pairs(self, *keep: str) -> DataFrame:
-        """The adjacent plain words of red and white reviews, also joined as a ``bigram``."""
-        pairs = words.split_pairs(self.spread(self.red_and_white), self.short_stop_list, *keep)
-        return pairs.withColumn("bigram", F.concat_ws(" ", "word1", "word2"))
+        """The pairs of adjacent plain words in red and white reviews, with the kept columns."""
+        return words.split_pairs(self.spread(self.red_and_white), self.short_stop_list, *keep)
+
+    def review_pair_counts(self) -> DataFrame:
+        """The ``n`` of each ``bigram`` in each red or white review."""
+        texts = self.red_and_white.repartition("review_id")
+        pairs = words.split_pairs(texts, self.short_stop_list, "review_id")
+        return words.count_by(pairs, "review_id", "bigram")
 
     def variety_counts(self, stop_list: str = "long") -> DataFrame:
         """Content word counts, with each red or white variety as a document."""
@@ -143,13 +147,10 @@ class Corpus:
         return self.lemma_counts(pooled, "document")
 
     def spread(self, reviews: DataFrame) -> DataFrame:
-        """Give every core texts to split. Input with enough file splits isn't shuffled."""
+        """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        return reviews.repartition(cores, "review_id") if 2 * self._splits <= cores else reviews
-
-    @cached_property
-    def _splits(self) -> int:
-        return self._scan.rdd.getNumPartitions()
+        is_small = self._bytes < cores * _SMALLEST_SPLIT_BYTES
+        return reviews.repartition(cores, "review_id") if is_small else reviews
 
 
 def red_and_white(tidied: DataFrame) -> DataFrame:
@@ -160,3 +161,8 @@ def red_and_white(tidied: DataFrame) -> DataFrame:
 def studied(tidied: DataFrame) -> DataFrame:
     """The red reviews of the studied varieties."""
     return tidied.where((F.col("type") == "red") & F.col("variety").isin(*STUDIED_VARIETIES))
+
+
+def variety_of_bucket() -> Column:
+    """The variety in a ``document`` name of the study. No studied variety ends in a digit."""
+    return F.regexp_replace("document", "[0-9]+$", "")

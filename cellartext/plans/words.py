@@ -126,8 +126,7 @@ def red_white_word_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pairs of adjacent words in each red or white review."""
-    pairs = Corpus.from_raw(spark, data_dir).word_pairs("review_id")
-    return words.count_by(pairs, "review_id", "bigram")
+    return Corpus.from_raw(spark, data_dir).review_pair_counts()
 
 
 def bigram_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cellartext.sources.schemas import INPUT_TABLES, ddl
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files under a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(location).getLength()

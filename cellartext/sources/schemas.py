@@ -24,6 +24,8 @@ REVIEW = {
 TIDIED = REVIEW | {"vintage": "int", "blend": "boolean", "type": "string"}
 DELIVERY = {"delivery_id": "bigint", "issued_at": "timestamp"}
 TYPE_LIST = {"variety": "string", "type": "string"}
+WORD_COUNTS = {"word": "string", "n": "bigint"}
+TERM_COUNTS = {"document": "string"} | WORD_COUNTS
 
 INPUT_TABLES: Mapping[str, Schema] = {
     "wine_reviews": REVIEW,

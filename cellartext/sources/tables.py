@@ -5,7 +5,7 @@ into a new snapshot once many have piled up. An update can carry a label, and a
 once, which makes reruns and replayed stream batches harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +31,13 @@ class Table:
         """Whether any write has finished. A half-written one doesn't count."""
         return bool(self.folder.current())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
-        versions = self.folder.current()
+    def version(self) -> int:
+        """The number of the last finished write."""
+        return self.folder.current()[-1].number
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows as of a version, or as of now. Later writes don't change the DataFrame."""
+        versions = self.folder.current(as_of)
         if not versions and self.schema is None:
             raise FileNotFoundError(f"No finished table in {self.folder.path}")
         if any(version.label for version in versions):
@@ -84,6 +88,17 @@ class KeyedTable(Table):
         self.key = key
         self.precedence = precedence
 
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The old and the new rows of the keys upserted after a version.
+
+        There is no answer if the whole table has been rewritten since.
+        """
+        later = [v for v in self.folder.current() if v.number > version]
+        if not all(v.label for v in later):
+            return None
+        keys = (self._scan(*later) if later else self.read().limit(0)).select(self.key)
+        return self.read(version).join(keys, self.key, "semi"), self.read().join(keys, self.key, "semi")
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         parts = [self._scan(v).withColumn("_version", F.lit(v.number)) for v in versions]
         if versions[0].label:
@@ -108,6 +123,22 @@ class CountTable(Table):
         super().__init__(spark, path, schema)
         self.keys = keys
 
+    def follow(self, source: KeyedTable, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make this table ``count`` of all the source's rows, and return it.
+
+        The table remembers the source version that it reflects, and counts only the rows that have
+        changed since. ``count`` must therefore add up over rows.
+        """
+        seen, label = self.folder.last_label(), f"as-of-{source.version()}"
+        if seen is None:
+            self.add(count(source.read()), label)
+        elif seen != label:
+            changes = source.changes_since(int(seen.removeprefix("as-of-")))
+            old, new = map(count, changes) if changes else (self.read(), count(source.read()))
+            negated = {name: -F.col(name) for name in self.schema if name not in self.keys}
+            self.add(add_counts(new.unionByName(old.withColumns(negated)), self.keys), label)
+        return self.read()
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
         return add_counts(self._scan(*versions), self.keys)
 
@@ -123,6 +154,10 @@ class Outputs:
         """Where the table of this name is kept."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "Outputs":
+        """A subfolder, which keeps one job's tables apart from another's."""
+        return Outputs(self.spark, self.path(name))
+
     def table(self, name: str) -> Table:
         """The table of this name, written yet or not."""
         return Table(self.spark, self.path(name))

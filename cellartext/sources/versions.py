@@ -6,7 +6,7 @@ read the table that it is about to supersede. One writer per folder is assumed.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,11 +43,11 @@ class VersionedFolder:
         self._files.create(self._hadoop_path(path, MARKER)).close()
         return path
 
-    def current(self) -> list[Version]:
+    def current(self, as_of: int | None = None) -> list[Version]:
         """The last finished snapshot and the finished increments after it, oldest first."""
         versions = []
-        for version in sorted(self._started(), key=lambda version: -version.number):
-            if self._is_finished(version):
+        for version in self._finished():
+            if as_of is None or version.number <= as_of:
                 versions.append(version)
                 if version.label is None:
                     break
@@ -57,6 +57,14 @@ class VersionedFolder:
         """Whether an increment with this label was ever finished."""
         return any(self._is_finished(v) for v in self._started() if v.label == label)
 
+    def last_label(self) -> str | None:
+        """The label of the last finished increment, even if a snapshot has absorbed it since."""
+        return next((version.label for version in self._finished() if version.label), None)
+
+    def _finished(self) -> Iterator[Version]:
+        newest_first = sorted(self._started(), key=lambda version: -version.number)
+        return filter(self._is_finished, newest_first)
+
     def _started(self) -> list[Version]:
         root = self._hadoop_path(self.path)
         if not self._files.exists(root):
