@@ -1,7 +1,7 @@
 """Repair of UTF-8 text that was read with a single-byte character set ("CuvÃ©e" for "Cuvée")."""
 
 import re
-from functools import cache
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,31 +23,32 @@ _UTF8_SEQUENCES = (
 )
 
 
-@cache
-def _misread_bytes(charset: str) -> dict[str, int]:
-    """The byte behind each non-ASCII character that reading with ``charset`` can produce.
+def misread_bytes(charset: str) -> dict[str, int]:
+    """The byte behind each non-ASCII character that reading with ``charset`` produces.
 
-    Lenient readers show the bytes 0x80 to 0x9F as the control characters of the same number.
+    A byte that the character set leaves undefined shows as the character of the same number.
     """
-    controls = {chr(byte): byte for byte in range(0x80, 0xA0)}
-    shown = ((bytes([byte]).decode(charset, "ignore"), byte) for byte in range(0x80, 0x100))
-    return controls | {character: byte for character, byte in shown if character}
+    return {bytes([byte]).decode(charset, "ignore") or chr(byte): byte for byte in range(0x80, 0x100)}
 
 
-def _character_class(byte_range: tuple[int, int], charset: str) -> str:
-    low, high = byte_range
-    members = "".join(c for c, byte in _misread_bytes(charset).items() if low <= byte <= high)
-    return f"[{members}]" if members else r"[^\s\S]"
-
-
-def damage_pattern(charset: str = WINDOWS_1252) -> str:
+def damage_pattern(byte_of: Mapping[str, int]) -> str:
     """A regular expression, valid in Spark and Python, for exactly one misread character."""
     return "|".join(
-        "".join(_character_class(byte_range, charset) for byte_range in sequence)
+        "".join(_character_class(byte_range, byte_of) for byte_range in sequence)
         for sequence in _UTF8_SEQUENCES
     )
 
 
+def _repairable_bytes(charset: str) -> dict[str, int]:
+    """Repair also accepts the control characters that some readers show for 0x80 to 0x9F."""
+    return {chr(byte): byte for byte in range(0x80, 0xA0)} | misread_bytes(charset)
+
+
+def _character_class(byte_range: tuple[int, int], byte_of: Mapping[str, int]) -> str:
+    low, high = byte_range
+    return f"[{''.join(character for character, byte in byte_of.items() if low <= byte <= high)}]"
+
+
 def is_ascii(text: Column | str) -> Column:
     """Whether every character is one byte long: a cheap proof that a text is undamaged."""
     return F.octet_length(text) == F.length(text)
@@ -55,7 +56,8 @@ def is_ascii(text: Column | str) -> Column:
 
 def may_be_damaged(text: Column | str, charset: str = WINDOWS_1252) -> Column:
     """A quick screen that passes every text with a misread character, and few others."""
-    opening = _character_class(_LEAD, charset) + _character_class(_TAIL, charset)
+    byte_of = _repairable_bytes(charset)
+    opening = _character_class(_LEAD, byte_of) + _character_class(_TAIL, byte_of)
     return ~is_ascii(text) & F.regexp_like(text, F.lit(opening))
 
 
@@ -65,10 +67,10 @@ def repair_text(text: Column | str, charset: str = WINDOWS_1252) -> Column:
     The value changes only if all its characters map back to bytes that are valid UTF-8, so sound
     text, and damaged text next to sound non-ASCII characters, stay as they are.
     """
-    plain = r"[\x00-\x7F]*+"
-    lead, tail = _character_class(_LEAD, charset), _character_class(_TAIL, charset)
+    byte_of = _repairable_bytes(charset)
+    plain, lead, tail = r"[\x00-\x7F]*+", _character_class(_LEAD, byte_of), _character_class(_TAIL, byte_of)
     looks_misread = F.regexp_like(text, F.lit(rf"\A{plain}(?:{lead}{tail}++{plain})++\z"))
-    moved = {c: chr(byte) for c, byte in _misread_bytes(charset).items() if ord(c) != byte}
+    moved = {c: chr(byte) for c, byte in byte_of.items() if ord(c) != byte}
     as_bytes = F.encode(F.translate(text, "".join(moved), "".join(moved.values())), "ISO-8859-1")
     repaired = F.try_validate_utf8(as_bytes.cast("string"))
     return F.coalesce(F.when(~is_ascii(text) & looks_misread, repaired), text)
@@ -81,7 +83,8 @@ def repair_fragments(text: Column | str, charset: str = WINDOWS_1252) -> Column:
     regular expressions can neither compute a replacement nor loop, so this runs in Python; screen
     the rows with :func:`may_be_damaged` first.
     """
-    damaged, byte_of = re.compile(damage_pattern(charset)), _misread_bytes(charset)
+    byte_of = _repairable_bytes(charset)
+    damaged = re.compile(damage_pattern(byte_of))
 
     def decode(match: re.Match) -> str:
         return bytes(byte_of[character] for character in match[0]).decode()

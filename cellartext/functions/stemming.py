@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 _VOWEL, _OTHER = "[aeiouy]", "[^aeiouy]"
 _SYLLABLE = f"{_OTHER}*+{_VOWEL}++{_OTHER}"
-_UP_TO_R1 = f"(?>gener|commun|arsen|{_SYLLABLE})"
+# R1 starts after these prefixes, even if the marked suffix begins inside one.
+_PREFIXES = ("gener", "commun", "arsen")
+_UP_TO_R1 = f"(?>{'|'.join(_PREFIXES)}|(?!{'|'.join(map(' ?'.join, _PREFIXES))}){_SYLLABLE})"
 _IN_R1 = f"{_UP_TO_R1}.*"
 _IN_R2 = f"{_UP_TO_R1}{_SYLLABLE}.*"
 _ENDS_SHORT = f"(?:.*{_OTHER}{_VOWEL}[^aeiouywxY]|{_VOWEL}{_OTHER})"

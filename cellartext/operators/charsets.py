@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellartext.functions.encoding import WINDOWS_1252, damage_pattern, is_ascii
+from cellartext.functions.encoding import WINDOWS_1252, damage_pattern, is_ascii, misread_bytes
 
 # Single-byte character sets that UTF-8 is commonly mistaken for, likeliest first.
 CANDIDATES = (
@@ -73,7 +73,7 @@ def guess_charsets(
 
 
 def _explained(charset: str) -> Column:
-    return F.length("run") - F.length(F.regexp_replace("run", damage_pattern(charset), ""))
+    return F.length("run") - F.length(F.regexp_replace("run", damage_pattern(misread_bytes(charset)), ""))
 
 
 def _sound() -> Column:

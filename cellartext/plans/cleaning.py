@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellartext.functions.encoding import may_be_damaged, repair_fragments, repair_text
 from cellartext.functions.wine import vintage
+from cellartext.jobs import job
 from cellartext.operators import classify, corrections, tidy, type_lists
 from cellartext.operators.charsets import guess_charsets
 from cellartext.operators.storing import checkpoint
@@ -18,6 +19,7 @@ from cellartext.sources.tables import KeyedTable, Outputs
 log = logging.getLogger(__name__)
 
 
+@job
 def variety_lookup_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the red, white and miscellaneous type lists into the lookup that classifies."""
     lists = {name: read_input(spark, data_dir, f"{name}_types") for name in ("red", "white", "misc")}
@@ -48,40 +50,47 @@ def ensure_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
     return require_schema(tidied_table(outputs).read(), TIDIED)
 
 
+@job
 def lookup_type_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every type value that each list uses, and flag the misspelt ones."""
     return type_lists.type_levels(variety_lookup_union(spark, data_dir))
 
 
+@job
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find grapes that are listed twice or with contradicting types, and say which type wins."""
     return type_lists.repeated_names(variety_lookup_union(spark, data_dir))
 
 
+@job
 def extract_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each wine's vintage from its title."""
     reviews = read_input(spark, data_dir, "wine_reviews")
     return reviews.select("review_id", vintage("title").alias("vintage"))
 
 
+@job
 def classify_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every variety a blend flag and a type, and name the rule that decided."""
     varieties = _varieties(spark, data_dir).select("variety")
     return classify.classify(varieties, load_rules(spark, data_dir))
 
 
+@job
 def classify_repaired_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which varieties gain or change their type when damaged names are repaired first."""
     varieties = _varieties(spark, data_dir).select("variety")
     return classify.compare_with_repaired(varieties, load_rules(spark, data_dir))
 
 
+@job
 def untyped_entry_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which varieties wrongly turn red if untyped lookup entries act as a grape named NA."""
     reviews = read_input(spark, data_dir, "wine_reviews")
     return classify.untyped_entry_leaks(reviews, load_rules(spark, data_dir))
 
 
+@job
 def unclassified_varieties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +104,7 @@ def unclassified_varieties(
     return sheet.drop("type")
 
 
+@job
 def variety_grape_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listed grapes in each variety name, which splits blends and explains their type."""
     lookup = variety_lookup_union(spark, data_dir)
@@ -102,12 +112,14 @@ def variety_grape_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("variety", "grape", "grape_type", "n_reviews")
 
 
+@job
 def repair_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair UTF-8 that was misread as Windows-1252 in the seven free-text columns."""
     reviews = read_input(spark, data_dir, "wine_reviews")
     return tidy.repair_columns(reviews.select("review_id", *tidy.REPAIRED_COLUMNS))
 
 
+@job
 def repair_mixed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the descriptions that are damaged, even if only in part or more than once."""
     suspects = read_input(spark, data_dir, "wine_reviews").where(may_be_damaged("description"))
@@ -117,12 +129,14 @@ def repair_mixed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def guess_text_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess which character set damaged each text column, with a confidence."""
     text_columns = [name for name, kind in REVIEW.items() if kind == "string"]
     return guess_charsets(read_input(spark, data_dir, "wine_reviews"), text_columns)
 
 
+@job
 def fix_taster_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the damaged spellings of each taster's name with the agreed one."""
     reviews = read_input(spark, data_dir, "wine_reviews").withColumn("stored", F.col("taster_name"))
@@ -132,6 +146,7 @@ def fix_taster_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed.select("review_id", "taster_name", changed.alias("changed"))
 
 
+@job
 def variety_name_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -144,6 +159,7 @@ def variety_name_upsert(
     return names.read()
 
 
+@job
 def tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw reviews and replace the tidied table that the mining jobs read."""
     tidied = write_tidied(data_dir, Outputs(spark, output_dir))
@@ -151,6 +167,7 @@ def tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return tidied
 
 
+@job
 def tidy_reviews_fixed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw reviews, correct variety names too and check the lists for misspellings."""
     rules = load_rules(spark, data_dir)
@@ -163,6 +180,7 @@ def tidy_reviews_fixed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidied
 
 
+@job
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of the tidied reviews."""
     reviews = read_input(spark, data_dir, "wine_reviews")
@@ -171,6 +189,7 @@ def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy.count_nulls(tidy.with_types(dated, load_rules(spark, data_dir)))
 
 
+@job
 def tidied_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators import agreement, exploration, topic_reports
 from cellartext.operators.distances import cosine_distances
 from cellartext.operators.kmeans import kmeans, with_centre_distances
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 MODELS = ("kmeans", "lda")
 
 
+@job
 def red_white_model_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def red_white_model_study(
     return labels
 
 
+@job
 def red_white_exploration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +88,7 @@ def red_white_exploration(
     return agreement.confusion_counts(labels, MODELS, "type")
 
 
+@job
 def red_white_kmeans_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -109,6 +113,7 @@ def red_white_kmeans_study(
     return labels
 
 
+@job
 def bigram_topic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit two topics to the word pairs of single reviews; report leading and separating pairs.
 
@@ -119,6 +124,7 @@ def bigram_topic_study(spark: SparkSession, data_dir: str, output_dir: str | Non
     return topic_reports.notable_terms(reports.write("beta", model.beta))
 
 
+@job
 def cluster_type_agreement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

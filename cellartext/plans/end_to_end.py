@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators.distances import cosine_distances, matrix_of_pairs
 from cellartext.operators.tidy import tidy
 from cellartext.operators.topics import fit_topics
@@ -79,6 +80,7 @@ class StagedRun:
         return with_dominant_topic(labels, self.outputs.table("gamma").read())
 
 
+@job
 def clean_and_mine_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:

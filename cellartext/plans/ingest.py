@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators.storing import store
 from cellartext.sources import raw_files
 from cellartext.sources.inputs import read_input
@@ -12,6 +13,7 @@ from cellartext.sources.inputs import read_input
 log = logging.getLogger(__name__)
 
 
+@job
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read raw review files into typed rows, flagging and reporting records that don't fit."""
     reviews = raw_files.parse_reviews(read_input(spark, data_dir, "review_files"))
@@ -21,11 +23,13 @@ def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.frame
 
 
+@job
 def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hand-kept type lists under lists/, whatever their headers and line ends."""
     return raw_files.parse_type_lists(_lookup_files(spark, data_dir, "lists/"))
 
 
+@job
 def read_ragged_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the grape extracts under raw/, whose records can have too few or too many fields."""
     return raw_files.parse_extracts(_lookup_files(spark, data_dir, "raw/"))

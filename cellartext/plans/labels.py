@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators.agreement import count_types
 from cellartext.operators.sampling import sample_one_in
 from cellartext.plans.corpus import Corpus
@@ -10,11 +11,13 @@ from cellartext.plans.corpus import Corpus
 SAMPLE_ONE_IN = {"red": 60, "white": 30}
 
 
+@job
 def variety_province_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the provinces in which each of the four studied varieties is reviewed."""
     return Corpus.from_raw(spark, data_dir).studied.select("variety", "province").distinct()
 
 
+@job
 def red_white_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the true labels of all red-like and white-like reviews, such as "fortified red"."""
     reviews = Corpus.from_raw(spark, data_dir).reviews
@@ -22,12 +25,14 @@ def red_white_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.where(coloured).select("review_id", "variety", "type")
 
 
+@job
 def province_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate provinces against types, to see how far a place gives the type away."""
     reviews = Corpus.from_raw(spark, data_dir).reviews
     return count_types(reviews.dropna(subset=["province", "type"]), "province")
 
 
+@job
 def sample_reviews_by_type(spark: SparkSession, data_dir: str, seed: int = 2020) -> DataFrame:
     """Draw one in 60 red and one in 30 white reviews that have content, for quick model trials."""
     corpus = Corpus.from_raw(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.functions.text import tokens
+from cellartext.jobs import job
 from cellartext.operators import maps, words
 from cellartext.operators.distances import DistanceMatrix, cosine_distances
 from cellartext.operators.joins import lookup_join
@@ -30,12 +31,14 @@ def distances_of_varieties(corpus: Corpus) -> DistanceMatrix:
     return cosine_distances(pooled_weights(corpus.variety_counts()))
 
 
+@job
 def variety_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each red and white variety's words by tf-idf, and drop very sparse words."""
     weights = TermFrequencies.of_pooled_documents(variety_term_counts(spark, data_dir)).tf_idf()
     return weights.select("document", "word", "tf", "idf", "weight")
 
 
+@job
 def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every single review's words by tf-idf, and drop the vocabulary's long tail."""
     counts = Corpus.from_raw(spark, data_dir).review_counts()
@@ -43,6 +46,7 @@ def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select(F.col("document").alias("review_id"), "word", "df", "weight")
 
 
+@job
 def distinctive_winery_words(spark: SparkSession, data_dir: str, n_words: int = 10) -> DataFrame:
     """Find the words that set each winery apart, leaving out those of each wine's own title."""
     corpus = Corpus.from_raw(spark, data_dir)
@@ -57,11 +61,13 @@ def distinctive_winery_words(spark: SparkSession, data_dir: str, n_words: int =
     return leading.select(F.col("document").alias("winery"), "word", "weight", "place")
 
 
+@job
 def variety_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the cosine distance between the vocabularies of every two red or white varieties."""
     return distances_of_varieties(Corpus.from_raw(spark, data_dir)).pairs()
 
 
+@job
 def pseudo_document_distances(
     spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
@@ -70,6 +76,7 @@ def pseudo_document_distances(
     return cosine_distances(pooled_weights(counts)).pairs()
 
 
+@job
 def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5) -> DataFrame:
     """Find the varieties that are described most like each one, and whether they share its type."""
     corpus = Corpus.from_raw(spark, data_dir)
@@ -85,17 +92,20 @@ def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5)
     )
 
 
+@job
 def approx_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every review another that is described most alike, without comparing all pairs."""
     nearest = nearest_neighbours(review_weights(Corpus.from_raw(spark, data_dir)))
     return nearest.withColumnsRenamed({"document": "review_id", "neighbour": "neighbour_id"})
 
 
+@job
 def variety_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the red and white varieties on a plane, keeping their distances as well as possible."""
     return maps.classical_scaling(distances_of_varieties(Corpus.from_raw(spark, data_dir)))
 
 
+@job
 def review_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every single review on a plane by its wording, without a table of all distances."""
     places = maps.principal_components(review_weights(Corpus.from_raw(spark, data_dir)))

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators import topic_reports
 from cellartext.operators.storing import checkpoint
 from cellartext.operators.topics import TopicModel, fit_topics
@@ -37,11 +38,13 @@ def fit_words_and_stems(counts: DataFrame, outputs: Outputs) -> dict[str, TopicM
     return dict(zip(names, run_together(outputs.spark, *(partial(fit, name) for name in names))))
 
 
+@job
 def topic_term_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit four topics to the variety study's documents; give each word's probability in each."""
     return _variety_topics(spark, data_dir, output_dir).beta
 
 
+@job
 def document_topic_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,27 +52,32 @@ def document_topic_weights(
     return _variety_topics(spark, data_dir, output_dir).gamma
 
 
+@job
 def topic_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each of the four variety topics by its ten most probable words."""
     return topic_reports.top_terms(_variety_topics(spark, data_dir, output_dir).beta)
 
 
+@job
 def dominant_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each pooled document of the variety study with its strongest topic."""
     dominant = topic_reports.dominant_topics(_variety_topics(spark, data_dir, output_dir).gamma)
     return dominant.select("document", variety_of_bucket().alias("variety"), "topic", "top_gamma")
 
 
+@job
 def topic_term_spread(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the words and the stems that most separate two topics of the red and white varieties."""
     return _report_on_both_models(spark, data_dir, output_dir, topic_reports.term_spread)
 
 
+@job
 def shared_topic_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the words and the stems that rank high in both topics, and the side each leans to."""
     return _report_on_both_models(spark, data_dir, output_dir, topic_reports.shared_terms)
 
 
+@job
 def two_topic_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each red or white variety with the stronger of two topics, and say how clearly."""
     corpus = Corpus.from_raw(spark, data_dir)

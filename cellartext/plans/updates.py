@@ -6,6 +6,7 @@ Each works on the tables in its output folder, and builds them from the inputs i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators import words
 from cellartext.operators.classify import Rules
 from cellartext.operators.merging import count_changes, latest_per_key
@@ -30,6 +31,7 @@ def tidy_deliveries(feed: DataFrame, rules: Rules) -> DataFrame:
     return tidy(checkpoint(latest_per_key(feed, "review_id", DELIVERY_ORDER)), rules)
 
 
+@job
 def merge_review_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert new and corrected reviews into the tidied table, and show each row's ``origin``."""
     outputs = Outputs(spark, output_dir)
@@ -49,6 +51,7 @@ def merge_review_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     return merged.join(origins.fillna("inserted"), "review_id", "left").fillna({"origin": "kept"})
 
 
+@job
 def reclassify_after_lookup_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def reclassify_after_lookup_update(
     return changed.select("review_id", "variety", "old_type", F.col("type").alias("new_type"))
 
 
+@job
 def refresh_term_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed, bring the stored per-variety word counts up to date and list what changed.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators import exploration, sketches, words
 from cellartext.operators.matrix import count_matrix, document_frequencies
 from cellartext.operators.ranking import top_overall, top_per_group
@@ -14,56 +15,66 @@ from cellartext.sources.inputs import read_input
 from cellartext.sources.tables import Outputs
 
 
+@job
 def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the short and the long stop list from the standard words and the trade's fillers."""
     return words.describe_stop_lists(read_input(spark, data_dir, "stop_words"))
 
 
+@job
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every description into its lower-case words, in order."""
     corpus = Corpus.untyped(spark, data_dir)
     return words.split_words(corpus.spread(corpus.reviews), "review_id")
 
 
+@job
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each review's words that are neither stop words nor numbers."""
     corpus = Corpus.untyped(spark, data_dir)
     return corpus.plain_words(corpus.reviews, "review_id")
 
 
+@job
 def descriptor_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the words of variety, type and place labels, which models must not see."""
     return words.label_words(Corpus.from_raw(spark, data_dir).reviews)
 
 
+@job
 def variety_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count content words per red or white variety: the input of the red-versus-white models."""
     return Corpus.from_raw(spark, data_dir).variety_counts()
 
 
+@job
 def variety_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count word stems per red or white variety, so that inflected forms count together."""
     counts = checkpoint(variety_term_counts(spark, data_dir))
     return words.merge_stems(counts).withColumnRenamed("word", "stem")
 
 
+@job
 def province_lemma_counts(spark: SparkSession, data_dir: str, by: str = "province") -> DataFrame:
     """Count lemmatised content words per province, or per value of another column."""
     corpus = Corpus.from_raw(spark, data_dir)
     return corpus.lemma_counts(corpus.reviews, by)
 
 
+@job
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lemmatised content words per single review."""
     counts = Corpus.from_raw(spark, data_dir).review_counts()
     return counts.withColumnRenamed("document", "review_id")
 
 
+@job
 def review_buckets(spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Deal the reviews of the four studied varieties into consecutive buckets."""
     return Corpus.from_raw(spark, data_dir).buckets(bucket_size).drop("document")
 
 
+@job
 def pseudo_document_counts(
     spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
@@ -72,6 +83,7 @@ def pseudo_document_counts(
     return corpus.bucket_counts(corpus.buckets(bucket_size))
 
 
+@job
 def document_term_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +91,7 @@ def document_term_vectors(
     matrix = count_matrix(Corpus.from_raw(spark, data_dir).review_counts())
     vocabulary = matrix.vocabulary.frame.select("word", F.col("term").cast("int").alias("index"))
     Outputs(spark, output_dir).write("vocabulary", vocabulary)
-    return matrix.vectors(matrix.n_terms).select(
+    return matrix.vectors().select(
         F.col("document").alias("review_id"),
         F.lit(matrix.n_terms).cast("bigint").alias("vocabulary_size"),
         F.size("indices").cast("bigint").alias("n_terms"),
@@ -89,17 +101,20 @@ def document_term_vectors(
     )
 
 
+@job
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count in how many red and white varieties each content word occurs."""
     return document_frequencies(variety_term_counts(spark, data_dir))
 
 
+@job
 def word_cloud_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 40 most frequent words of red and of white reviews, for word clouds."""
     corpus = Corpus.from_raw(spark, data_dir)
     return exploration.cloud_words(corpus.plain_words(corpus.red_and_white, "type"))
 
 
+@job
 def top_words_of_varieties(
     spark: SparkSession,
     data_dir: str,
@@ -113,32 +128,38 @@ def top_words_of_varieties(
     return top_overall(counts, F.col("n"), n_words)
 
 
+@job
 def top_words_per_variety(spark: SparkSession, data_dir: str, n_words: int = 10) -> DataFrame:
     """Find the most frequent content words of every red and white variety. Ties stay."""
     return top_per_group(variety_term_counts(spark, data_dir), "document", [F.desc("n")], n_words)
 
 
+@job
 def red_white_word_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the common words that best separate red from white: a yardstick for topic models."""
     corpus = Corpus.from_raw(spark, data_dir)
     return exploration.separating_words(corpus.content_words(corpus.red_and_white, "type"))
 
 
+@job
 def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pairs of adjacent words in each red or white review."""
     return Corpus.from_raw(spark, data_dir).review_pair_counts()
 
 
+@job
 def bigram_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directed graphs of frequent word pairs, one for red and one for white."""
     return exploration.pair_graph(Corpus.from_raw(spark, data_dir).word_pairs("type"))
 
 
+@job
 def bigram_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words of the word-pair graphs with their degrees and their group of phrases."""
     return exploration.graph_nodes(bigram_graph_edges(spark, data_dir))
 
 
+@job
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each variety's number of distinct words, to size count tables beforehand."""
     corpus = Corpus.untyped(spark, data_dir)
@@ -146,6 +167,7 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.vocabulary_sizes(corpus.plain_words(named, "variety"), "variety")
 
 
+@job
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the dominant word pairs of red and white reviews without counting every pair."""
     pairs = Corpus.from_raw(spark, data_dir).word_pairs("type")

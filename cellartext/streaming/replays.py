@@ -7,6 +7,7 @@ of order and repeats come apart. The stream is stopped and restarted between the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.jobs import job
 from cellartext.operators.topics import fit_topics
 from cellartext.plans.cleaning import load_rules
 from cellartext.plans.corpus import BUCKET_SIZE, Corpus
@@ -31,12 +32,14 @@ def replay(spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink) -> D
     return sink.table.read()
 
 
+@job
 def stream_tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean reviews as they arrive and append them to the tidied table, exactly once."""
     sink = sinks.tidied_reviews(Outputs(spark, output_dir), load_rules(spark, data_dir))
     return replay(spark, data_dir, "wine_reviews", sink)
 
 
+@job
 def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest cleaned version of every review in a feed with late and repeated rows."""
     sink = sinks.latest_deliveries(Outputs(spark, output_dir), load_rules(spark, data_dir))
@@ -44,6 +47,7 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return replay(spark, data_dir, "review_feed", sink).select(review_id, "delivery_id", *others)
 
 
+@job
 def stream_unclassified_varieties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +61,7 @@ def stream_unclassified_varieties(
     )
 
 
+@job
 def stream_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running word frequencies of red and of white reviews as they arrive."""
     stop_list = Corpus.untyped(spark, data_dir).short_stop_list
@@ -64,6 +69,7 @@ def stream_word_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return replay(spark, data_dir, "wine_reviews", sink)
 
 
+@job
 def stream_review_buckets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
@@ -74,6 +80,7 @@ def stream_review_buckets(
     return replay(spark, data_dir, "wine_reviews", sink)
 
 
+@job
 def stream_topic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the red-versus-white topic model, load it and score the feed's deliveries with it.
 
