@@ -28,23 +28,15 @@ def lookup_join(facts: DataFrame, lookup: Stored, key: str, how: str = "left") -
     return in_place.unionByName(shuffled)
 
 
-def containment_join(
-    values: DataFrame, text: Column, needles: DataFrame, needle: Column, how: str = "inner"
-) -> DataFrame:
+def containment_join(values: DataFrame, text: Column, needles: DataFrame, needle: Column) -> DataFrame:
     """Pair each row of ``values`` with the ``needles`` that its text literally contains.
 
     This is an equi-join of each needle's first characters with the text's short substrings, so a
-    text is only tested against needles that could start in it. A left join keeps every value, with
-    several null rows, and is meant to be aggregated.
+    text is only tested against needles that could start in it.
     """
-
-    def substrings(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length("_text"))
-        return F.transform(starts, lambda start: F.substring("_text", start, length))
-
-    pieces = F.concat(F.array(F.lit("")), *map(substrings, range(1, _PREFIX_LENGTH + 1)))
+    patterns = (f"(?s)(?=(.{{0,{length}}}))" for length in range(1, _PREFIX_LENGTH + 1))
+    pieces = F.concat(*(F.regexp_extract_all("_text", F.lit(pattern)) for pattern in patterns))
     probes = values.withColumn("_text", text).withColumn("_piece", F.explode(F.array_distinct(pieces)))
-    starts_here = F.col("_piece") == F.substring("_needle", 1, _PREFIX_LENGTH)
-    found = starts_here & F.contains("_text", "_needle")
-    matches = probes.join(needles.withColumn("_needle", needle), found, how)
+    starts_here = F.substring("_needle", 1, _PREFIX_LENGTH) == F.col("_piece")
+    matches = probes.join(needles.withColumn("_needle", needle), starts_here & F.contains("_text", "_needle"))
     return matches.drop("_text", "_piece", "_needle")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellartext.operators import words
 from cellartext.operators.buckets import deal_into_buckets
-from cellartext.operators.storing import Stored, store
+from cellartext.operators.storing import Stored, checkpoint, store
 from cellartext.operators.tidy import repair_columns, with_types
 from cellartext.operators.type_lists import COLOURS
 from cellartext.plans.cleaning import ensure_tidied, load_rules, tidied_table
@@ -120,31 +120,37 @@ class Corpus:
         """The true ``type`` of each ``document`` of :meth:`variety_counts`."""
         return self.red_and_white.select(F.col("variety").alias("document"), "type").distinct()
 
-    def lemma_counts(self, reviews: DataFrame, document: str) -> DataFrame:
+    def lemma_counts(self, by: str) -> DataFrame:
         """Lemmatised content word counts, with each value of a column as a document."""
-        found = self.content_words(reviews.withColumn("document", F.col(document)), "document")
+        found = self.content_words(self.reviews.withColumn("document", F.col(by)), "document")
         return words.count_by(words.lemmatise(found, self.lemmas), "document", "word")
 
-    def review_counts(self) -> DataFrame:
-        """Lemmatised content word counts, with each review_id as a document.
+    def review_counts(self, reviews: DataFrame | None = None) -> DataFrame:
+        """Lemmatised content word counts of some or all reviews, with each review_id as a document.
 
         The texts are shuffled instead of their far more numerous words.
         """
-        texts = self.reviews.select(F.col("review_id").alias("document"), "description")
+        chosen = self.reviews if reviews is None else reviews
+        texts = chosen.select(F.col("review_id").alias("document"), "description")
         found = words.split_words(texts.repartition("document"), "document")
         lemmatised = words.lemmatise(words.drop_words(found, self.excluded), self.lemmas)
         return words.count_by(lemmatised, "document", "word")
 
     def buckets(self, size: int = BUCKET_SIZE) -> DataFrame:
-        """The studied reviews that have a content word, dealt into documents like "Merlot3"."""
+        """The studied reviews that have a content word, with their ``seq`` and ``bucket``."""
         found = self.content_words(self.studied, "review_id", "variety")
-        dealt = deal_into_buckets(found.select("review_id", "variety").distinct(), "variety", size)
-        return dealt.withColumn("document", F.concat("variety", F.col("bucket").cast("string")))
+        return deal_into_buckets(checkpoint(found.select("review_id", "variety").distinct()), "variety", size)
 
-    def bucket_counts(self, buckets: DataFrame) -> DataFrame:
-        """Lemmatised content word counts of the documents that :meth:`buckets` made."""
-        pooled = self.studied.join(buckets.select("review_id", "document"), "review_id")
-        return self.lemma_counts(pooled, "document")
+    def bucket_counts(self, size: int = BUCKET_SIZE) -> DataFrame:
+        """Lemmatised content word counts, with each bucket as a document named like "Merlot3".
+
+        A review takes its words along while it is dealt, so that it is split only once.
+        """
+        found = words.lemmatise(self.content_words(self.studied, "review_id", "variety"), self.lemmas)
+        bags = checkpoint(found.groupBy("review_id", "variety").agg(F.collect_list("word").alias("words")))
+        document = F.concat("variety", F.col("bucket").cast("string")).alias("document")
+        pooled = deal_into_buckets(bags, "variety", size).select(document, F.explode("words").alias("word"))
+        return words.count_by(pooled, "document", "word")
 
     def spread(self, reviews: DataFrame) -> DataFrame:
         """Share out a table too small for a file split per core. Larger ones aren't shuffled."""

@@ -60,8 +60,7 @@ class StagedRun:
         return tidy(read_input(spark, self.data_dir, "wine_reviews"), load_rules(spark, self.data_dir))
 
     def _counts(self) -> DataFrame:
-        corpus = Corpus.from_tidied_table(self.data_dir, self.outputs)
-        return corpus.bucket_counts(corpus.buckets(self.bucket_size))
+        return Corpus.from_tidied_table(self.data_dir, self.outputs).bucket_counts(self.bucket_size)
 
     def _distances(self) -> DataFrame:
         return cosine_distances(pooled_weights(self.table("counts").read())).pairs()

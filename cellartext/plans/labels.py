@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellartext.jobs import job
 from cellartext.operators.agreement import count_types
 from cellartext.operators.sampling import sample_one_in
+from cellartext.operators.storing import checkpoint
 from cellartext.plans.corpus import Corpus
 
 SAMPLE_ONE_IN = {"red": 60, "white": 30}
@@ -38,5 +39,5 @@ def sample_reviews_by_type(spark: SparkSession, data_dir: str, seed: int = 2020)
     corpus = Corpus.from_raw(spark, data_dir)
     excluded = corpus.non_content_words("short")
     found = corpus.words_except(excluded, corpus.red_and_white, "review_id", "type")
-    eligible = found.select("review_id", "type").distinct()
+    eligible = checkpoint(found.select("review_id", "type").distinct())
     return sample_one_in(eligible, "type", SAMPLE_ONE_IN, "review_id", seed)

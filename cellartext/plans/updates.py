@@ -41,14 +41,14 @@ def merge_review_feed(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: ensure_tidied(data_dir, outputs),
         lambda: tidy_deliveries(feed, load_rules(spark, data_dir)).select(*TIDIED),
     )
-    tidied_table(outputs).add(delivered)
-
-    published = read_input(spark, data_dir, "wine_reviews").select("review_id")
-    origins = delivered.select("review_id").join(
-        published.withColumn("origin", F.lit("updated")), "review_id", "left"
-    )
-    merged = tidied_table(outputs).read()
-    return merged.join(origins.fillna("inserted"), "review_id", "left").fillna({"origin": "kept"})
+    table = tidied_table(outputs)
+    table.add(delivered)
+
+    merged, is_delivered = table.read_with_versions(), F.col("_version") == table.version()
+    known = read_input(spark, data_dir, "wine_reviews").select("review_id", F.lit("updated").alias("origin"))
+    from_feed = merged.where(is_delivered).join(known, "review_id", "left").fillna({"origin": "inserted"})
+    kept = merged.where(~is_delivered).withColumn("origin", F.lit("kept"))
+    return kept.unionByName(from_feed).drop("_version")
 
 
 @job

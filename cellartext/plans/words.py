@@ -57,8 +57,7 @@ def variety_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def province_lemma_counts(spark: SparkSession, data_dir: str, by: str = "province") -> DataFrame:
     """Count lemmatised content words per province, or per value of another column."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    return corpus.lemma_counts(corpus.reviews, by)
+    return Corpus.from_raw(spark, data_dir).lemma_counts(by)
 
 
 @job
@@ -71,7 +70,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_buckets(spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Deal the reviews of the four studied varieties into consecutive buckets."""
-    return Corpus.from_raw(spark, data_dir).buckets(bucket_size).drop("document")
+    return Corpus.from_raw(spark, data_dir).buckets(bucket_size)
 
 
 @job
@@ -79,8 +78,7 @@ def pseudo_document_counts(
     spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Count lemmatised content words per bucket of reviews: the input of the variety study."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    return corpus.bucket_counts(corpus.buckets(bucket_size))
+    return Corpus.from_raw(spark, data_dir).bucket_counts(bucket_size)
 
 
 @job

@@ -55,7 +55,11 @@ class Table:
             return
         self.folder.publish(self._conform(rows).write.parquet, label or "update")
         if self.compact_after and len(self.folder.current()) > self.compact_after:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all increments into a new snapshot, so that reading is a plain scan again."""
+        self.replace(self.read())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema) if self.schema else rows
@@ -99,19 +103,26 @@ class KeyedTable(Table):
         keys = (self._scan(*later) if later else self.read().limit(0)).select(self.key)
         return self.read(version).join(keys, self.key, "semi"), self.read().join(keys, self.key, "semi")
 
+    def read_with_versions(self) -> DataFrame:
+        """The current rows, each with the ``_version`` that wrote it."""
+        return self._resolve(self.folder.current())
+
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        return self._resolve(versions).drop("_version")
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        """Only the keys of the increments compete; the snapshot's other rows pass through."""
         parts = [self._scan(v).withColumn("_version", F.lit(v.number)) for v in versions]
+        order = [*self.precedence, "_version"]
         if versions[0].label:
-            return self._winners(reduce(DataFrame.unionByName, parts))
-        snapshot, changes = parts[0], reduce(DataFrame.unionByName, parts[1:])
+            return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, order)
+        snapshot = parts[0]
+        changes = reduce(DataFrame.unionByName, parts[1:], snapshot.limit(0))
         changed_keys = changes.select(self.key)
         if self.precedence:
             changes = changes.unionByName(snapshot.join(changed_keys, self.key, "semi"))
-        untouched = snapshot.join(changed_keys, self.key, "anti").drop("_version")
-        return self._winners(changes).unionByName(untouched)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [*self.precedence, "_version"]).drop("_version")
+        untouched = snapshot.join(changed_keys, self.key, "anti")
+        return latest_per_key(changes, self.key, order).unionByName(untouched)
 
 
 class CountTable(Table):

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

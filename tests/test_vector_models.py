@@ -53,8 +53,7 @@ def test_ties_between_topics_add_no_rows(spark):
 
 def test_kmeans_with_a_third_of_the_documents_equal(spark, model_terms):
     vectors = pd.DataFrame(np.vstack([planted_counts(60, 40), np.zeros((30, 40))]))
-    weights = matrix_of(spark, vectors)
-    found = by_document(kmeans.with_centre_distances(weights, kmeans.kmeans(weights, 4), 4))
+    found = by_document(kmeans.kmeans(matrix_of(spark, vectors), 4))
     laws.assert_kmeans_laws(vectors, found["cluster"], 4, found["distance"])
 
 
