@@ -56,7 +56,7 @@ def classify(varieties: DataFrame, rules: Rules, column: str = "variety") -> Dat
     )
     entries = typed_grapes(rules.lookup).unionByName(overrides, allowMissingColumns=True)
     # An equal name is also a contained one, so a single join serves all three kinds of entry.
-    matches = containment_join(varieties, F.lower(name), entries, F.lower("grape"))
+    matches = containment_join(varieties, F.lower(name), entries, F.lower("grape"), keep_all=True)
 
     equal, listed = F.col("grape") == name, F.col("fix_id").isNull()
     latest_fix = F.max_by("grape_type", F.when(equal, F.col("fix_id")))
@@ -66,8 +66,7 @@ def classify(varieties: DataFrame, rules: Rules, column: str = "variety") -> Dat
         "exact": F.min(F.when(listed & equal, F.col("grape_type"))),
         "contains": F.min(F.when(listed, F.col("grape_type"))),
     }
-    matched_or_not = matches.unionByName(varieties, allowMissingColumns=True)
-    judged = matched_or_not.groupBy(*varieties.columns).agg(
+    judged = matches.groupBy(*varieties.columns).agg(
         *(verdict.alias(rule) for rule, verdict in verdicts.items())
     )
     deciding = F.coalesce(*(F.when(F.isnotnull(rule), rule) for rule in verdicts), F.lit("none"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellartext.functions.encoding import repair_text
 from cellartext.operators.joins import containment_join, lookup_join
-from cellartext.operators.storing import store
+from cellartext.operators.storing import Stored
 
 
 def automatic_corrections(rows: DataFrame, column: str) -> DataFrame:
@@ -34,8 +34,8 @@ def override(corrections: DataFrame, stronger: DataFrame) -> DataFrame:
     return corrections.join(stronger, "original", "anti").unionByName(stronger)
 
 
-def apply_corrections(rows: DataFrame, column: str, corrections: DataFrame) -> DataFrame:
+def apply_corrections(rows: DataFrame, column: str, corrections: Stored) -> DataFrame:
     """Replace the values that the dictionary lists, once. Other values and nulls stay."""
-    entries = store(corrections.select(F.col("original").alias(column), "fixed_name"))
+    entries = corrections.select(F.col("original").alias(column), "fixed_name")
     joined = lookup_join(rows, entries, column)
     return joined.withColumn(column, F.coalesce("fixed_name", column)).select(*rows.columns)

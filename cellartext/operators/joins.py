@@ -28,15 +28,19 @@ def lookup_join(facts: DataFrame, lookup: Stored, key: str, how: str = "left") -
     return in_place.unionByName(shuffled)
 
 
-def containment_join(values: DataFrame, text: Column, needles: DataFrame, needle: Column) -> DataFrame:
+def containment_join(
+    values: DataFrame, text: Column, needles: DataFrame, needle: Column, keep_all: bool = False
+) -> DataFrame:
     """Pair each row of ``values`` with the ``needles`` that its text literally contains.
 
     This is an equi-join of each needle's first characters with the text's short substrings, so a
-    text is only tested against needles that could start in it.
+    text is only tested against needles that could start in it. With ``keep_all``, every non-null
+    text has at least one row; the row added for that has a null needle.
     """
     patterns = (f"(?s)(?=(.{{0,{length}}}))" for length in range(1, _PREFIX_LENGTH + 1))
     pieces = F.concat(*(F.regexp_extract_all("_text", F.lit(pattern)) for pattern in patterns))
     probes = values.withColumn("_text", text).withColumn("_piece", F.explode(F.array_distinct(pieces)))
-    starts_here = F.substring("_needle", 1, _PREFIX_LENGTH) == F.col("_piece")
-    matches = probes.join(needles.withColumn("_needle", needle), starts_here & F.contains("_text", "_needle"))
-    return matches.drop("_text", "_piece", "_needle")
+    found = (F.substring("_needle", 1, _PREFIX_LENGTH) == F.col("_piece")) & F.contains("_text", "_needle")
+    matches = probes.join(needles.withColumn("_needle", needle), found, "left" if keep_all else "inner")
+    once_per_text = F.col("_piece") == ""
+    return matches.where(F.col("_needle").isNotNull() | once_per_text).drop("_text", "_piece", "_needle")

@@ -16,7 +16,7 @@ from cellartext.operators.storing import Stored, store
 SPARSE_ONE_IN = 1000
 # The most terms that a broadcast model covers. Larger vocabularies are finished with joins.
 MODEL_TERMS = 2**20
-CELLS_PER_TASK = 4_000_000
+_CELLS_PER_CORE = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,14 +47,15 @@ class TermMatrix:
         return gather_vectors(self.cells, ["document"], F.col("term"))
 
     def model_vectors(self) -> DataFrame:
-        """The vectors over the first ``model_width`` terms, spread evenly for repeated passes.
+        """The vectors over the first ``model_width`` terms, for repeated passes.
 
-        That width bounds a row, however much text its document pools.
+        That width bounds a row, however much text its document pools. A matrix so small that Spark
+        would leave it in one or two partitions is spread over all cores.
         """
-        cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        cells = self.cells.repartition(max(cores, self.n_cells // CELLS_PER_TASK), "document")
         covered = F.when(F.col("term") < self.model_width, F.col("term"))
-        return gather_vectors(cells, ["document"], covered)
+        vectors = gather_vectors(self.cells, ["document"], covered)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        return vectors.repartition(cores, "document") if self.n_cells < cores * _CELLS_PER_CORE else vectors
 
 
 def gather_vectors(cells: DataFrame, keys: list[Column | str], index: Column) -> DataFrame:

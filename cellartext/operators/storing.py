@@ -24,6 +24,11 @@ class Stored:
         """Keep or rename columns. The measured size stays valid as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def union(self, other: "Stored") -> "Stored":
+        """The rows of two stored results together."""
+        frame = self.frame.unionByName(other.frame)
+        return Stored(frame, self.rows + other.rows, self.bytes + other.bytes, {})
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now and cut its lineage, keeping the rows in the shared folder."""

@@ -16,7 +16,8 @@ from cellartext.operators.corrections import (
     override,
 )
 from cellartext.operators.joins import lookup_join
-from cellartext.operators.storing import store
+from cellartext.operators.storing import Stored, store
+from cellartext.session import run_together
 
 REPAIRED_COLUMNS = (
     "description",
@@ -36,16 +37,20 @@ def repair_columns(
     return reviews.withColumns({column: repair_text(column, charset) for column in columns})
 
 
+def variety_classes(reviews: DataFrame, rules: Rules) -> Stored:
+    """The ``blend`` and ``type`` of each ``variety`` that the reviews have."""
+    return store(classify(distinct_varieties(reviews).select("variety"), rules).drop("rule"))
+
+
 def with_types(reviews: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``blend`` and ``type`` of each review's variety. A null variety has neither."""
-    classes = classify(distinct_varieties(reviews), rules).select("variety", "blend", "type")
-    joined = lookup_join(reviews, store(classes), "variety")
+    joined = lookup_join(reviews, variety_classes(reviews, rules), "variety")
     return joined.select(*reviews.columns, "blend", "type")
 
 
 def fix_tasters(reviews: DataFrame, fixes: DataFrame) -> DataFrame:
     """Give a taster's agreed name to every spelling that contains a fix's old value."""
-    corrections = fragment_corrections(reviews, "taster_name", fixes)
+    corrections = store(fragment_corrections(reviews, "taster_name", fixes))
     return apply_corrections(reviews, "taster_name", corrections)
 
 
@@ -54,8 +59,12 @@ def tidy(reviews: DataFrame, rules: Rules) -> DataFrame:
 
     Every review stays, once. Variety names are classified and kept exactly as they are stored.
     """
-    tasters = fragment_corrections(reviews, "taster_name", rules.fixes("taster"))
-    return apply_corrections(_enrich(reviews, rules), "taster_name", tasters)
+    enriched, tasters = run_together(
+        reviews.sparkSession,
+        lambda: _enrich(reviews, rules),
+        lambda: store(fragment_corrections(reviews, "taster_name", rules.fixes("taster"))),
+    )
+    return apply_corrections(enriched, "taster_name", tasters)
 
 
 def tidy_with_fixed_names(reviews: DataFrame, rules: Rules) -> DataFrame:
@@ -63,11 +72,13 @@ def tidy_with_fixed_names(reviews: DataFrame, rules: Rules) -> DataFrame:
 
     Here a taster fix must match the whole name, and a review without a variety is no blend.
     """
-    tasters = manual_corrections(rules.fixes("taster"))
-    varieties = override(
-        automatic_corrections(reviews, "variety"), manual_corrections(rules.fixes("variety"))
+    automatic = automatic_corrections(reviews, "variety")
+    enriched, tasters, varieties = run_together(
+        reviews.sparkSession,
+        lambda: _enrich(reviews, rules).fillna({"blend": False}),
+        lambda: store(manual_corrections(rules.fixes("taster"))),
+        lambda: store(override(automatic, manual_corrections(rules.fixes("variety")))),
     )
-    enriched = _enrich(reviews, rules).fillna({"blend": False})
     return apply_corrections(apply_corrections(enriched, "taster_name", tasters), "variety", varieties)
 
 

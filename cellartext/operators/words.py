@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.functions.stemming import stem
@@ -39,21 +39,31 @@ def describe_stop_lists(stop_words: DataFrame) -> DataFrame:
     return stacked.groupBy("list_name", "word").agg(lexicons.alias("lexicons"))
 
 
-def label_words(tidied: DataFrame) -> DataFrame:
-    """The words of all labels, with their ``n``. A missing label reads "NA".
+def label_words(reviews: DataFrame) -> DataFrame:
+    """The words of all labels that the reviews have a column for, with their ``n``.
 
     Labels repeat a lot, so they are counted first and each distinct one is split once.
     """
-    labels = F.array(*(F.coalesce(column, F.lit("NA")) for column in LABEL_COLUMNS))
-    counted = tidied.select(F.explode(labels).alias("label")).groupBy("label").count()
-    words = counted.select(F.explode(tokens("label")).alias("word"), "count")
-    return words.groupBy("word").agg(F.sum("count").alias("n"))
+    labels = F.array(*(column for column in LABEL_COLUMNS if column in reviews.columns))
+    counted = reviews.select(F.explode(labels).alias("label")).groupBy("label").count()
+    return counted.select(_words_of_label("label"), "count").groupBy("word").agg(F.sum("count").alias("n"))
 
 
-def split_words(reviews: DataFrame, *keep: str) -> DataFrame:
+def type_words(classes: DataFrame) -> DataFrame:
+    """The label words that classified varieties add to those of the raw reviews."""
+    return classes.select(_words_of_label("type")).distinct()
+
+
+def _words_of_label(column: str) -> Column:
+    """A missing label reads "NA"."""
+    return F.explode(tokens(F.coalesce(column, F.lit("NA")))).alias("word")
+
+
+def split_words(reviews: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per ``word`` of each description, with its ``pos`` from 1 and the kept columns."""
-    words = reviews.select(*keep, F.posexplode(tokens("description")).alias("pos", "word"))
-    return words.withColumn("pos", F.col("pos") + 1)
+    texts = reviews.select(*keep, "description")
+    words = texts.select("*", F.posexplode(tokens("description")).alias("pos", "word"))
+    return words.withColumn("pos", F.col("pos") + 1).drop("description")
 
 
 def drop_words(words: DataFrame, excluded: Stored, column: str = "word") -> DataFrame:

@@ -11,7 +11,7 @@ from cellartext.jobs import job
 from cellartext.operators import classify, corrections, tidy, type_lists
 from cellartext.operators.charsets import guess_charsets
 from cellartext.operators.storing import checkpoint
-from cellartext.sources import csv_export
+from cellartext.sources import csv_files
 from cellartext.sources.inputs import read_input
 from cellartext.sources.schemas import REVIEW, TIDIED, require_schema
 from cellartext.sources.tables import KeyedTable, Outputs
@@ -32,6 +32,12 @@ def load_rules(spark: SparkSession, data_dir: str) -> classify.Rules:
     return classify.Rules(lookup, read_input(spark, data_dir, "manual_fixes"))
 
 
+def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reviews with blend, type and repaired text: the part of tidying that labels need."""
+    reviews = read_input(spark, data_dir, "wine_reviews")
+    return tidy.repair_columns(tidy.with_types(reviews, load_rules(spark, data_dir)))
+
+
 def tidied_table(outputs: Outputs) -> KeyedTable:
     """The table through which cleaning hands the reviews to mining."""
     return KeyedTable(outputs.spark, outputs.path("tidied"), None, "review_id")
@@ -100,7 +106,7 @@ def unclassified_varieties(
         "variety", repair_text("variety").alias("variety_fix"), "n_reviews", "type"
     )
     sheet = checkpoint(sheet)
-    csv_export.write_csv(sheet, Outputs(spark, output_dir).path("unclassified_varieties"))
+    csv_files.write_csv(sheet, Outputs(spark, output_dir).path("unclassified_varieties"))
     return sheet.drop("type")
 
 
@@ -196,8 +202,8 @@ def tidied_csv_round_trip(
     """Export the tidied reviews as numbered CSV, and load the export with that number as id."""
     tidied = tidy.tidy(read_input(spark, data_dir, "wine_reviews"), load_rules(spark, data_dir))
     path = Outputs(spark, output_dir).path("tidied_csv")
-    csv_export.export_tidied(tidied, path)
-    return csv_export.import_tidied(spark, path)
+    csv_files.export_tidied(tidied, path)
+    return csv_files.import_tidied(spark, path)
 
 
 def _varieties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from cellartext.operators.matrix import TermFrequencies, document_frequencies
 from cellartext.operators.storing import checkpoint
 from cellartext.operators.topics import fit_topics
 from cellartext.operators.words import count_by
-from cellartext.plans.corpus import Corpus
+from cellartext.plans.corpus import CONTENT_WORDS, PLAIN_WORDS, UNLABELLED_WORDS, Corpus, is_red_or_white
 from cellartext.plans.similarity import pooled_weights
 from cellartext.plans.topics import fit_and_write, fit_words_and_stems
 from cellartext.session import run_together
@@ -41,7 +41,9 @@ def red_white_model_study(
     ``top_terms``, ``term_spread`` and ``shared_terms``; ``kmeans_by_type``, ``lda_by_type`` and
     the returned ``labels``.
     """
-    corpus, reports = _open_study(spark, data_dir, output_dir, "red_white_model_study")
+    outputs = Outputs(spark, output_dir)
+    reports = outputs.within("red_white_model_study")
+    corpus = Corpus.from_tidied_table(data_dir, outputs, CONTENT_WORDS)
     counts = checkpoint(corpus.variety_counts())
 
     def topics() -> DataFrame:
@@ -69,13 +71,16 @@ def red_white_exploration(
     Writes ``cloud_words``, ``pair_graph``, ``beta``, ``gamma``, ``top_terms``, ``term_spread``,
     ``shared_terms`` and ``labels``.
     """
-    corpus, reports = _open_study(spark, data_dir, output_dir, "red_white_exploration")
-    counts = checkpoint(corpus.variety_counts(stop_list="short"))
+    outputs = Outputs(spark, output_dir)
+    reports = outputs.within("red_white_exploration")
+    corpus = Corpus.from_tidied_table(data_dir, outputs, UNLABELLED_WORDS)
+    counts = checkpoint(corpus.variety_counts())
 
     def frequent_words() -> None:
+        plain = Corpus.from_tidied_table(data_dir, outputs, PLAIN_WORDS).where(is_red_or_white())
         reports.write_all(
-            cloud_words=exploration.cloud_words(corpus.plain_words(corpus.red_and_white, "type")),
-            pair_graph=exploration.pair_graph(corpus.word_pairs("type")),
+            cloud_words=exploration.cloud_words(plain.words("type")),
+            pair_graph=exploration.pair_graph(plain.pairs("type")),
         )
 
     def topics() -> DataFrame:
@@ -96,8 +101,10 @@ def red_white_kmeans_study(
 
     Writes ``map``, ``cluster_by_type`` and the returned ``labels``.
     """
-    corpus, reports = _open_study(spark, data_dir, output_dir, "red_white_kmeans_study")
-    frequencies = TermFrequencies.of_pooled_documents(corpus.variety_counts(stop_list="short"))
+    outputs = Outputs(spark, output_dir)
+    reports = outputs.within("red_white_kmeans_study")
+    corpus = Corpus.from_tidied_table(data_dir, outputs, UNLABELLED_WORDS)
+    frequencies = TermFrequencies.of_pooled_documents(corpus.variety_counts())
     weights, k = frequencies.tf_idf_matrix(), 3
     clusters, n_words, _ = run_together(
         spark,
@@ -119,8 +126,10 @@ def bigram_topic_study(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes ``beta``.
     """
-    corpus, reports = _open_study(spark, data_dir, output_dir, "bigram_topic_study")
-    model = fit_topics(corpus.review_pair_counts().toDF("document", "word", "n"), 2)
+    outputs = Outputs(spark, output_dir)
+    reports = outputs.within("bigram_topic_study")
+    corpus = Corpus.from_tidied_table(data_dir, outputs, PLAIN_WORDS).where(is_red_or_white())
+    model = fit_topics(corpus.review_pair_counts(), 2)
     return topic_reports.notable_terms(reports.write("beta", model.beta))
 
 
@@ -129,7 +138,7 @@ def cluster_type_agreement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show how well two clusters and two topics recover red and white. Writes ``labels``."""
-    corpus = Corpus.from_raw(spark, data_dir)
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     counts = checkpoint(corpus.variety_counts())
     clusters, model = run_together(
         spark, lambda: kmeans(pooled_weights(counts), 2), lambda: fit_topics(counts, 2)
@@ -138,13 +147,6 @@ def cluster_type_agreement(
     return _by_type(labels, MODELS)
 
 
-def _open_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
-) -> tuple[Corpus, Outputs]:
-    outputs = Outputs(spark, output_dir)
-    return Corpus.from_tidied_table(data_dir, outputs), outputs.within(name)
-
-
 def _cluster_and_map(counts: DataFrame, k: int) -> DataFrame:
     """Each document's k-means ``cluster`` and its ``x`` and ``y``."""
     weights = pooled_weights(counts)

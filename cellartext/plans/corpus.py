@@ -1,17 +1,20 @@
-"""The word tables that the mining jobs share."""
+"""The reviews as words, and the count tables that the mining jobs share."""
 
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.operators import words
 from cellartext.operators.buckets import deal_into_buckets
+from cellartext.operators.joins import lookup_join
 from cellartext.operators.storing import Stored, checkpoint, store
-from cellartext.operators.tidy import repair_columns, with_types
+from cellartext.operators.tidy import repair_columns, variety_classes
 from cellartext.operators.type_lists import COLOURS
 from cellartext.plans.cleaning import ensure_tidied, load_rules, tidied_table
-from cellartext.sources.inputs import input_path, read_input, stored_bytes
+from cellartext.session import run_together
+from cellartext.sources.files import Location
+from cellartext.sources.inputs import input_path, read_input
 from cellartext.sources.tables import Outputs
 
 # The variety study pools the reviews of these red grapes into documents of this many reviews.
@@ -21,154 +24,155 @@ BUCKET_SIZE = 1000
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-class Corpus:
-    """Reviews with repaired text, and the stop words and lemmas of an input folder.
+@dataclass(frozen=True)
+class Wording:
+    """Which of a review's words count, and in what form. Words with a digit never do.
 
-    *Plain words* are a review's words without numbers and the short stop list. *Content words*
-    also lack the long list's fillers and every word of any review's variety, type or place label,
-    which would give the answer away to a model.
+    ``hide_labels`` drops every word of any review's variety, type or place, since those would give
+    the answer away to a model. Lemmas replace the words that are left, and aren't filtered again.
     """
 
-    def __init__(self, reviews: DataFrame, data_dir: str, path: str | None = None) -> None:
-        """``path`` is where the reviews are stored, if they don't come from the input folder."""
-        self.spark = reviews.sparkSession
-        self.reviews = reviews
-        self._data_dir = data_dir
-        self._bytes = stored_bytes(self.spark, path or input_path(data_dir, "wine_reviews"))
+    stop_list: str
+    hide_labels: bool = False
+    lemmatise: bool = False
+
+
+PLAIN_WORDS = Wording("short")
+UNLABELLED_WORDS = Wording("short", hide_labels=True)
+CONTENT_WORDS = Wording("long", hide_labels=True)
+CONTENT_LEMMAS = Wording("long", hide_labels=True, lemmatise=True)
+
+
+def is_red_or_white() -> Column:
+    """Whether a tidied review's type is exactly red or white."""
+    return F.col("type").isin(*COLOURS)
+
+
+def is_studied() -> Column:
+    """Whether a tidied review belongs to the variety study."""
+    return (F.col("type") == "red") & F.col("variety").isin(*STUDIED_VARIETIES)
+
+
+def variety_of_bucket() -> Column:
+    """The variety in a ``document`` name of the study. No studied variety ends in a digit."""
+    return F.regexp_replace("document", "[0-9]+$", "")
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Reviews with repaired text, and the word lists of one :class:`Wording`."""
+
+    reviews: DataFrame
+    excluded: Stored
+    lemmas: Stored | None
+    stored_bytes: int
 
     @classmethod
-    def untyped(cls, spark: SparkSession, data_dir: str) -> "Corpus":
-        """The raw reviews with repaired descriptions, for jobs that need no type."""
-        raw = read_input(spark, data_dir, "wine_reviews")
-        return cls(repair_columns(raw, ["description"]), data_dir)
+    def untyped(cls, spark: SparkSession, data_dir: str, wording: Wording = PLAIN_WORDS) -> "Corpus":
+        """The raw reviews, repaired while they are read, for jobs that need no type."""
+        reviews = repair_columns(read_input(spark, data_dir, "wine_reviews"))
+        return cls._of(reviews, input_path(spark, data_dir, "wine_reviews"), data_dir, wording)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str) -> "Corpus":
-        """The raw reviews, typed and repaired while they are read."""
-        raw = read_input(spark, data_dir, "wine_reviews")
-        return cls(repair_columns(with_types(raw, load_rules(spark, data_dir))), data_dir)
+    def from_raw(cls, spark: SparkSession, data_dir: str, wording: Wording) -> "Corpus":
+        """The raw reviews, repaired and typed while they are read.
+
+        Only the type labels have to wait for classification; the other lists are made meanwhile.
+        """
+
+        def classify() -> Stored:
+            return variety_classes(read_input(spark, data_dir, "wine_reviews"), load_rules(spark, data_dir))
+
+        classes, corpus = run_together(spark, classify, lambda: cls.untyped(spark, data_dir, wording))
+        if wording.hide_labels:
+            corpus = replace(corpus, excluded=corpus.excluded.union(store(words.type_words(classes.frame))))
+        return replace(corpus, reviews=lookup_join(corpus.reviews, classes, "variety"))
 
     @classmethod
-    def from_tidied_table(cls, data_dir: str, outputs: Outputs) -> "Corpus":
+    def from_tidied_table(cls, data_dir: str, outputs: Outputs, wording: Wording) -> "Corpus":
         """The tidied table in ``outputs``. It is written first if cleaning hasn't run there."""
-        return cls(ensure_tidied(data_dir, outputs), data_dir, tidied_table(outputs).folder.path)
-
-    @property
-    def red_and_white(self) -> DataFrame:
-        """The reviews whose type is exactly red or white."""
-        return red_and_white(self.reviews)
-
-    @property
-    def studied(self) -> DataFrame:
-        """The reviews of the variety study."""
-        return studied(self.reviews)
-
-    def stop_list(self, name: str) -> DataFrame:
-        """The words of the "short" or "long" stop list, some of them repeated."""
-        standard = read_input(self.spark, self._data_dir, "stop_words")
-        return words.stop_list(standard, name).select("word")
-
-    def non_content_words(self, stop_list: str) -> Stored:
-        """A stop list together with the words of all reviews' labels."""
-        labels = words.label_words(self.reviews).select("word")
-        return store(labels.union(self.stop_list(stop_list)))
-
-    @cached_property
-    def short_stop_list(self) -> Stored:
-        """What plain words leave out."""
-        return store(self.stop_list("short"))
-
-    @cached_property
-    def excluded(self) -> Stored:
-        """What content words leave out."""
-        return self.non_content_words("long")
-
-    @cached_property
-    def lemmas(self) -> Stored:
-        """The dictionary of base forms."""
-        return store(read_input(self.spark, self._data_dir, "lemmas"))
-
-    def plain_words(self, reviews: DataFrame, *keep: str) -> DataFrame:
-        """The plain words of some of the reviews, with ``pos`` and the kept columns."""
-        return self.words_except(self.short_stop_list, reviews, *keep)
-
-    def content_words(self, reviews: DataFrame, *keep: str) -> DataFrame:
-        """The content words of some of the reviews, with ``pos`` and the kept columns."""
-        return self.words_except(self.excluded, reviews, *keep)
-
-    def words_except(self, excluded: Stored, reviews: DataFrame, *keep: str) -> DataFrame:
-        """The words of some of the reviews that hold no digit and are not excluded."""
-        return words.drop_words(words.split_words(self.spread(reviews), *keep), excluded)
-
-    def word_pairs(self, *keep: str) -> DataFrame:
-        """The pairs of adjacent plain words in red and white reviews, with the kept columns."""
-        return words.split_pairs(self.spread(self.red_and_white), self.short_stop_list, *keep)
+        tidied = ensure_tidied(data_dir, outputs)
+        return cls._of(tidied, tidied_table(outputs).folder.path, data_dir, wording)
 
-    def review_pair_counts(self) -> DataFrame:
-        """The ``n`` of each ``bigram`` in each red or white review."""
-        texts = self.red_and_white.repartition("review_id")
-        pairs = words.split_pairs(texts, self.short_stop_list, "review_id")
-        return words.count_by(pairs, "review_id", "bigram")
+    @classmethod
+    def _of(cls, reviews: DataFrame, path: str, data_dir: str, wording: Wording) -> "Corpus":
+        spark = reviews.sparkSession
+
+        def excluded() -> Stored:
+            listed = load_stop_list(spark, data_dir, wording.stop_list)
+            if wording.hide_labels:
+                listed = listed.union(words.label_words(reviews).select("word"))
+            return store(listed)
+
+        def lemmas() -> Stored | None:
+            return store(read_input(spark, data_dir, "lemmas")) if wording.lemmatise else None
+
+        return cls(reviews, *run_together(spark, excluded, lemmas), Location(spark, path).size())
 
-    def variety_counts(self, stop_list: str = "long") -> DataFrame:
-        """Content word counts, with each red or white variety as a document."""
-        excluded = self.excluded if stop_list == "long" else self.non_content_words(stop_list)
-        found = self.words_except(excluded, self.red_and_white, "variety")
-        return words.count_by(found.withColumnRenamed("variety", "document"), "document", "word")
+    def where(self, condition: Column) -> "Corpus":
+        """Some of the reviews. The hidden label words remain those of all reviews."""
+        return replace(self, reviews=self.reviews.where(condition))
+
+    def words(self, *keep: Column | str) -> DataFrame:
+        """One row per ``word`` that counts, with its ``pos`` and the kept columns."""
+        return self._words_of(self._spread(), *keep)
+
+    def pairs(self, *keep: str) -> DataFrame:
+        """One row per ``bigram`` of two adjacent words that count, with the kept columns."""
+        return words.split_pairs(self._spread(), self.excluded, *keep)
+
+    def counts_by(self, column: str) -> DataFrame:
+        """The count table that has each value of a column as a document."""
+        return words.count_by(self.words(F.col(column).alias("document")), "document", "word")
+
+    def variety_counts(self) -> DataFrame:
+        """The count table that has each red or white variety as a document."""
+        return self.where(is_red_or_white()).counts_by("variety")
 
     def variety_types(self) -> DataFrame:
         """The true ``type`` of each ``document`` of :meth:`variety_counts`."""
-        return self.red_and_white.select(F.col("variety").alias("document"), "type").distinct()
-
-    def lemma_counts(self, by: str) -> DataFrame:
-        """Lemmatised content word counts, with each value of a column as a document."""
-        found = self.content_words(self.reviews.withColumn("document", F.col(by)), "document")
-        return words.count_by(words.lemmatise(found, self.lemmas), "document", "word")
+        labels = self.reviews.where(is_red_or_white()).select(F.col("variety").alias("document"), "type")
+        return labels.distinct()
 
-    def review_counts(self, reviews: DataFrame | None = None) -> DataFrame:
-        """Lemmatised content word counts of some or all reviews, with each review_id as a document.
+    def review_counts(self) -> DataFrame:
+        """The count table that has each review_id as a document."""
+        return words.count_by(self._words_of(self._by_review(), "document"), "document", "word")
 
-        The texts are shuffled instead of their far more numerous words.
-        """
-        chosen = self.reviews if reviews is None else reviews
-        texts = chosen.select(F.col("review_id").alias("document"), "description")
-        found = words.split_words(texts.repartition("document"), "document")
-        lemmatised = words.lemmatise(words.drop_words(found, self.excluded), self.lemmas)
-        return words.count_by(lemmatised, "document", "word")
+    def review_pair_counts(self) -> DataFrame:
+        """Like :meth:`review_counts`, with each bigram as a word."""
+        pairs = words.split_pairs(self._by_review(), self.excluded, "document")
+        return words.count_by(pairs.withColumnRenamed("bigram", "word"), "document", "word")
 
-    def buckets(self, size: int = BUCKET_SIZE) -> DataFrame:
-        """The studied reviews that have a content word, with their ``seq`` and ``bucket``."""
-        found = self.content_words(self.studied, "review_id", "variety")
-        return deal_into_buckets(checkpoint(found.select("review_id", "variety").distinct()), "variety", size)
+    def reviews_with_words(self, *keep: str) -> DataFrame:
+        """The review_id and the kept columns of the reviews that have a word that counts."""
+        return checkpoint(self.words("review_id", *keep).select("review_id", *keep).distinct())
 
     def bucket_counts(self, size: int = BUCKET_SIZE) -> DataFrame:
-        """Lemmatised content word counts, with each bucket as a document named like "Merlot3".
+        """The count table that has each bucket of studied reviews as a document, like "Merlot3".
 
         A review takes its words along while it is dealt, so that it is split only once.
         """
-        found = words.lemmatise(self.content_words(self.studied, "review_id", "variety"), self.lemmas)
-        bags = checkpoint(found.groupBy("review_id", "variety").agg(F.collect_list("word").alias("words")))
+        by_review = self.where(is_studied()).words("review_id", "variety").groupBy("review_id", "variety")
+        bags = checkpoint(by_review.agg(F.collect_list("word").alias("words")))
         document = F.concat("variety", F.col("bucket").cast("string")).alias("document")
         pooled = deal_into_buckets(bags, "variety", size).select(document, F.explode("words").alias("word"))
         return words.count_by(pooled, "document", "word")
 
-    def spread(self, reviews: DataFrame) -> DataFrame:
-        """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self._bytes < cores * _SMALLEST_SPLIT_BYTES
-        return reviews.repartition(cores, "review_id") if is_small else reviews
-
-
-def red_and_white(tidied: DataFrame) -> DataFrame:
-    """The reviews whose type is exactly red or white."""
-    return tidied.where(F.col("type").isin(*COLOURS))
+    def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:
+        found = words.drop_words(words.split_words(reviews, *keep), self.excluded)
+        return words.lemmatise(found, self.lemmas) if self.lemmas else found
 
+    def _by_review(self) -> DataFrame:
+        """Counting per review needs a shuffle: better of the texts than of their many words."""
+        return self.reviews.withColumnRenamed("review_id", "document").repartition("document")
 
-def studied(tidied: DataFrame) -> DataFrame:
-    """The red reviews of the studied varieties."""
-    return tidied.where((F.col("type") == "red") & F.col("variety").isin(*STUDIED_VARIETIES))
+    def _spread(self) -> DataFrame:
+        """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
+        cores = self.reviews.sparkSession.sparkContext.defaultParallelism
+        is_small = self.stored_bytes < cores * _SMALLEST_SPLIT_BYTES
+        return self.reviews.repartition(cores, "review_id") if is_small else self.reviews
 
 
-def variety_of_bucket() -> Column:
-    """The variety in a ``document`` name of the study. No studied variety ends in a digit."""
-    return F.regexp_replace("document", "[0-9]+$", "")
+def load_stop_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``word`` of the "short" or "long" stop list, some of them repeated."""
+    return words.stop_list(read_input(spark, data_dir, "stop_words"), name).select("word")

@@ -12,7 +12,7 @@ from cellartext.operators.distances import cosine_distances, matrix_of_pairs
 from cellartext.operators.tidy import tidy
 from cellartext.operators.topics import fit_topics
 from cellartext.plans.cleaning import load_rules, tidied_table
-from cellartext.plans.corpus import BUCKET_SIZE, Corpus
+from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, Corpus
 from cellartext.plans.similarity import pooled_weights
 from cellartext.plans.variety_study import N_GROUPS, cluster_three_ways, with_dominant_topic
 from cellartext.sources.inputs import read_input
@@ -60,7 +60,8 @@ class StagedRun:
         return tidy(read_input(spark, self.data_dir, "wine_reviews"), load_rules(spark, self.data_dir))
 
     def _counts(self) -> DataFrame:
-        return Corpus.from_tidied_table(self.data_dir, self.outputs).bucket_counts(self.bucket_size)
+        corpus = Corpus.from_tidied_table(self.data_dir, self.outputs, CONTENT_LEMMAS)
+        return corpus.bucket_counts(self.bucket_size)
 
     def _distances(self) -> DataFrame:
         return cosine_distances(pooled_weights(self.table("counts").read())).pairs()

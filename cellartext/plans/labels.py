@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cellartext.jobs import job
 from cellartext.operators.agreement import count_types
 from cellartext.operators.sampling import sample_one_in
-from cellartext.operators.storing import checkpoint
-from cellartext.plans.corpus import Corpus
+from cellartext.plans.cleaning import typed_reviews
+from cellartext.plans.corpus import UNLABELLED_WORDS, Corpus, is_red_or_white, is_studied
 
 SAMPLE_ONE_IN = {"red": 60, "white": 30}
 
@@ -15,13 +15,13 @@ SAMPLE_ONE_IN = {"red": 60, "white": 30}
 @job
 def variety_province_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the provinces in which each of the four studied varieties is reviewed."""
-    return Corpus.from_raw(spark, data_dir).studied.select("variety", "province").distinct()
+    return typed_reviews(spark, data_dir).where(is_studied()).select("variety", "province").distinct()
 
 
 @job
 def red_white_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the true labels of all red-like and white-like reviews, such as "fortified red"."""
-    reviews = Corpus.from_raw(spark, data_dir).reviews
+    reviews = typed_reviews(spark, data_dir)
     coloured = F.col("type").contains("red") | F.col("type").contains("white")
     return reviews.where(coloured).select("review_id", "variety", "type")
 
@@ -29,15 +29,12 @@ def red_white_key(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def province_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate provinces against types, to see how far a place gives the type away."""
-    reviews = Corpus.from_raw(spark, data_dir).reviews
+    reviews = typed_reviews(spark, data_dir)
     return count_types(reviews.dropna(subset=["province", "type"]), "province")
 
 
 @job
 def sample_reviews_by_type(spark: SparkSession, data_dir: str, seed: int = 2020) -> DataFrame:
     """Draw one in 60 red and one in 30 white reviews that have content, for quick model trials."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    excluded = corpus.non_content_words("short")
-    found = corpus.words_except(excluded, corpus.red_and_white, "review_id", "type")
-    eligible = checkpoint(found.select("review_id", "type").distinct())
-    return sample_one_in(eligible, "type", SAMPLE_ONE_IN, "review_id", seed)
+    corpus = Corpus.from_raw(spark, data_dir, UNLABELLED_WORDS).where(is_red_or_white())
+    return sample_one_in(corpus.reviews_with_words("type"), "type", SAMPLE_ONE_IN, "review_id", seed)

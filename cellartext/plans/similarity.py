@@ -12,7 +12,7 @@ from cellartext.operators.matrix import TermFrequencies, TermMatrix
 from cellartext.operators.neighbours import nearest_neighbours
 from cellartext.operators.ranking import top_per_group_within
 from cellartext.operators.storing import store
-from cellartext.plans.corpus import BUCKET_SIZE, Corpus
+from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, CONTENT_WORDS, Corpus
 from cellartext.plans.words import pseudo_document_counts, variety_term_counts
 
 
@@ -26,9 +26,9 @@ def review_weights(corpus: Corpus) -> TermMatrix:
     return TermFrequencies.of_single_reviews(corpus.review_counts()).tf_idf_matrix()
 
 
-def distances_of_varieties(corpus: Corpus) -> DistanceMatrix:
+def distances_of_varieties(spark: SparkSession, data_dir: str) -> DistanceMatrix:
     """The cosine distances between the red and white varieties."""
-    return cosine_distances(pooled_weights(corpus.variety_counts()))
+    return cosine_distances(pooled_weights(variety_term_counts(spark, data_dir)))
 
 
 @job
@@ -41,7 +41,7 @@ def variety_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every single review's words by tf-idf, and drop the vocabulary's long tail."""
-    counts = Corpus.from_raw(spark, data_dir).review_counts()
+    counts = Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).review_counts()
     weights = TermFrequencies.of_single_reviews(counts).tf_idf()
     return weights.select(F.col("document").alias("review_id"), "word", "df", "weight")
 
@@ -49,11 +49,8 @@ def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def distinctive_winery_words(spark: SparkSession, data_dir: str, n_words: int = 10) -> DataFrame:
     """Find the words that set each winery apart, leaving out those of each wine's own title."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    reviews = corpus.spread(corpus.reviews.where(F.col("winery").isNotNull())).select(
-        F.col("winery").alias("document"), "description", tokens("title").alias("title_words")
-    )
-    found = words.drop_words(words.split_words(reviews, "document", "title_words"), corpus.excluded)
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS).where(F.col("winery").isNotNull())
+    found = corpus.words(F.col("winery").alias("document"), tokens("title").alias("title_words"))
     own_words = found.where(~F.array_contains("title_words", F.col("word")).eqNullSafe(True))
     counts = words.count_by(own_words, "document", "word")
     weights = TermFrequencies.of_pooled_documents(counts).tf_idf()
@@ -64,7 +61,7 @@ def distinctive_winery_words(spark: SparkSession, data_dir: str, n_words: int =
 @job
 def variety_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the cosine distance between the vocabularies of every two red or white varieties."""
-    return distances_of_varieties(Corpus.from_raw(spark, data_dir)).pairs()
+    return distances_of_varieties(spark, data_dir).pairs()
 
 
 @job
@@ -79,8 +76,8 @@ def pseudo_document_distances(
 @job
 def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5) -> DataFrame:
     """Find the varieties that are described most like each one, and whether they share its type."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    distances = distances_of_varieties(corpus)
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
+    distances = cosine_distances(pooled_weights(corpus.variety_counts()))
     typed = store(distances.documents.frame.join(corpus.variety_types(), "document"))
     others = typed.select(
         F.col("index").alias("other"), F.col("document").alias("neighbour"), F.col("type").alias("its_type")
@@ -95,18 +92,18 @@ def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5)
 @job
 def approx_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every review another that is described most alike, without comparing all pairs."""
-    nearest = nearest_neighbours(review_weights(Corpus.from_raw(spark, data_dir)))
+    nearest = nearest_neighbours(review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS)))
     return nearest.withColumnsRenamed({"document": "review_id", "neighbour": "neighbour_id"})
 
 
 @job
 def variety_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the red and white varieties on a plane, keeping their distances as well as possible."""
-    return maps.classical_scaling(distances_of_varieties(Corpus.from_raw(spark, data_dir)))
+    return maps.classical_scaling(distances_of_varieties(spark, data_dir))
 
 
 @job
 def review_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every single review on a plane by its wording, without a table of all distances."""
-    places = maps.principal_components(review_weights(Corpus.from_raw(spark, data_dir)))
+    places = maps.principal_components(review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS)))
     return places.withColumnRenamed("document", "review_id")

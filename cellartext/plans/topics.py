@@ -14,7 +14,7 @@ from cellartext.operators import topic_reports
 from cellartext.operators.storing import checkpoint
 from cellartext.operators.topics import TopicModel, fit_topics
 from cellartext.operators.words import merge_stems
-from cellartext.plans.corpus import STUDIED_VARIETIES, Corpus, variety_of_bucket
+from cellartext.plans.corpus import CONTENT_WORDS, STUDIED_VARIETIES, Corpus, variety_of_bucket
 from cellartext.plans.words import pseudo_document_counts, variety_term_counts
 from cellartext.session import run_together
 from cellartext.sources.tables import Outputs
@@ -80,7 +80,7 @@ def shared_topic_terms(spark: SparkSession, data_dir: str, output_dir: str | Non
 @job
 def two_topic_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label each red or white variety with the stronger of two topics, and say how clearly."""
-    corpus = Corpus.from_raw(spark, data_dir)
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     model = fit_and_write(corpus.variety_counts(), 2, Outputs(spark, output_dir))
     return corpus.variety_types().join(topic_reports.two_topic_labels(model.gamma), "document")
 

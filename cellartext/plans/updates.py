@@ -3,6 +3,8 @@
 Each works on the tables in its output folder, and builds them from the inputs if they are missing.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from cellartext.jobs import job
 from cellartext.operators import words
 from cellartext.operators.classify import Rules
 from cellartext.operators.merging import count_changes, latest_per_key
-from cellartext.operators.storing import checkpoint, store
+from cellartext.operators.storing import checkpoint
 from cellartext.operators.tidy import tidy, with_types
 from cellartext.plans.cleaning import ensure_tidied, load_rules, tidied_table
-from cellartext.plans.corpus import Corpus, red_and_white
+from cellartext.plans.corpus import Corpus, Wording
 from cellartext.plans.ingest import read_lookup_files
 from cellartext.session import run_together
 from cellartext.sources.inputs import read_input
@@ -77,17 +79,16 @@ def refresh_term_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     feed = read_input(spark, data_dir, "review_feed")
     corpus, delivered = run_together(
         spark,
-        lambda: Corpus.from_tidied_table(data_dir, outputs),
+        lambda: Corpus.from_tidied_table(data_dir, outputs, Wording("long")),
         lambda: tidy_deliveries(feed, load_rules(spark, data_dir)).select(*TIDIED),
     )
-    tidied, stop_list = tidied_table(outputs), store(corpus.stop_list("long"))
+    tidied = tidied_table(outputs)
     word_counts = CountTable(spark, outputs.path("word_counts"), TERM_COUNTS, _CELL)
     label_words = CountTable(spark, outputs.path("label_words"), WORD_COUNTS, ["word"])
     term_counts = CountTable(spark, outputs.path("term_counts"), TERM_COUNTS, _CELL)
 
     def count_words(reviews: DataFrame) -> DataFrame:
-        found = corpus.words_except(stop_list, red_and_white(reviews), "variety")
-        return words.count_by(found.withColumnRenamed("variety", "document"), *_CELL)
+        return replace(corpus, reviews=reviews).variety_counts()
 
     def current_counts() -> DataFrame:
         counted, labels = run_together(

@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from cellartext.jobs import job
 from cellartext.operators import exploration, sketches, words
+from cellartext.operators.buckets import deal_into_buckets
 from cellartext.operators.matrix import count_matrix, document_frequencies
 from cellartext.operators.ranking import top_overall, top_per_group
 from cellartext.operators.storing import checkpoint
-from cellartext.plans.corpus import BUCKET_SIZE, STUDIED_VARIETIES, Corpus
+from cellartext.operators.tidy import repair_columns
+from cellartext.plans.cleaning import typed_reviews
+from cellartext.plans.corpus import (
+    BUCKET_SIZE,
+    CONTENT_LEMMAS,
+    CONTENT_WORDS,
+    PLAIN_WORDS,
+    STUDIED_VARIETIES,
+    Corpus,
+    is_red_or_white,
+    is_studied,
+)
 from cellartext.sources.inputs import read_input
 from cellartext.sources.tables import Outputs
 
@@ -24,27 +36,26 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every description into its lower-case words, in order."""
-    corpus = Corpus.untyped(spark, data_dir)
-    return words.split_words(corpus.spread(corpus.reviews), "review_id")
+    reviews = repair_columns(read_input(spark, data_dir, "wine_reviews"), ["description"])
+    return words.split_words(reviews, "review_id")
 
 
 @job
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each review's words that are neither stop words nor numbers."""
-    corpus = Corpus.untyped(spark, data_dir)
-    return corpus.plain_words(corpus.reviews, "review_id")
+    return Corpus.untyped(spark, data_dir).words("review_id")
 
 
 @job
 def descriptor_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the words of variety, type and place labels, which models must not see."""
-    return words.label_words(Corpus.from_raw(spark, data_dir).reviews)
+    return words.label_words(typed_reviews(spark, data_dir))
 
 
 @job
 def variety_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count content words per red or white variety: the input of the red-versus-white models."""
-    return Corpus.from_raw(spark, data_dir).variety_counts()
+    return Corpus.from_raw(spark, data_dir, CONTENT_WORDS).variety_counts()
 
 
 @job
@@ -57,20 +68,21 @@ def variety_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def province_lemma_counts(spark: SparkSession, data_dir: str, by: str = "province") -> DataFrame:
     """Count lemmatised content words per province, or per value of another column."""
-    return Corpus.from_raw(spark, data_dir).lemma_counts(by)
+    return Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).counts_by(by)
 
 
 @job
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lemmatised content words per single review."""
-    counts = Corpus.from_raw(spark, data_dir).review_counts()
+    counts = Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).review_counts()
     return counts.withColumnRenamed("document", "review_id")
 
 
 @job
 def review_buckets(spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Deal the reviews of the four studied varieties into consecutive buckets."""
-    return Corpus.from_raw(spark, data_dir).buckets(bucket_size)
+    studied = Corpus.from_raw(spark, data_dir, CONTENT_WORDS).where(is_studied())
+    return deal_into_buckets(studied.reviews_with_words("variety"), "variety", bucket_size)
 
 
 @job
@@ -78,7 +90,7 @@ def pseudo_document_counts(
     spark: SparkSession, data_dir: str, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Count lemmatised content words per bucket of reviews: the input of the variety study."""
-    return Corpus.from_raw(spark, data_dir).bucket_counts(bucket_size)
+    return Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).bucket_counts(bucket_size)
 
 
 @job
@@ -86,7 +98,7 @@ def document_term_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn each review's word counts into a sparse vector, and write the numbered vocabulary."""
-    matrix = count_matrix(Corpus.from_raw(spark, data_dir).review_counts())
+    matrix = count_matrix(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).review_counts())
     vocabulary = matrix.vocabulary.frame.select("word", F.col("term").cast("int").alias("index"))
     Outputs(spark, output_dir).write("vocabulary", vocabulary)
     return matrix.vectors().select(
@@ -108,8 +120,7 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def word_cloud_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 40 most frequent words of red and of white reviews, for word clouds."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    return exploration.cloud_words(corpus.plain_words(corpus.red_and_white, "type"))
+    return exploration.cloud_words(_red_and_white(spark, data_dir).words("type"))
 
 
 @job
@@ -120,9 +131,8 @@ def top_words_of_varieties(
     n_words: int = 10,
 ) -> DataFrame:
     """Find the most frequent words of the chosen varieties taken together. Ties stay."""
-    corpus = Corpus.untyped(spark, data_dir)
-    chosen = corpus.reviews.where(F.col("variety").isin(*varieties))
-    counts = checkpoint(words.count_by(corpus.plain_words(chosen), "word"))
+    chosen = Corpus.untyped(spark, data_dir).where(F.col("variety").isin(*varieties))
+    counts = checkpoint(words.count_by(chosen.words(), "word"))
     return top_overall(counts, F.col("n"), n_words)
 
 
@@ -135,20 +145,20 @@ def top_words_per_variety(spark: SparkSession, data_dir: str, n_words: int = 10)
 @job
 def red_white_word_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the common words that best separate red from white: a yardstick for topic models."""
-    corpus = Corpus.from_raw(spark, data_dir)
-    return exploration.separating_words(corpus.content_words(corpus.red_and_white, "type"))
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS).where(is_red_or_white())
+    return exploration.separating_words(corpus.words("type"))
 
 
 @job
 def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pairs of adjacent words in each red or white review."""
-    return Corpus.from_raw(spark, data_dir).review_pair_counts()
+    return _red_and_white(spark, data_dir).review_pair_counts().toDF("review_id", "bigram", "n")
 
 
 @job
 def bigram_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directed graphs of frequent word pairs, one for red and one for white."""
-    return exploration.pair_graph(Corpus.from_raw(spark, data_dir).word_pairs("type"))
+    return exploration.pair_graph(_red_and_white(spark, data_dir).pairs("type"))
 
 
 @job
@@ -160,13 +170,16 @@ def bigram_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each variety's number of distinct words, to size count tables beforehand."""
-    corpus = Corpus.untyped(spark, data_dir)
-    named = corpus.reviews.where(F.col("variety").isNotNull())
-    return sketches.vocabulary_sizes(corpus.plain_words(named, "variety"), "variety")
+    named = Corpus.untyped(spark, data_dir).where(F.col("variety").isNotNull())
+    return sketches.vocabulary_sizes(named.words("variety"), "variety")
 
 
 @job
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the dominant word pairs of red and white reviews without counting every pair."""
-    pairs = Corpus.from_raw(spark, data_dir).word_pairs("type")
+    pairs = _red_and_white(spark, data_dir).pairs("type")
     return sketches.frequent_items(pairs, "type", "bigram", one_in)
+
+
+def _red_and_white(spark: SparkSession, data_dir: str) -> Corpus:
+    return Corpus.from_raw(spark, data_dir, PLAIN_WORDS).where(is_red_or_white())

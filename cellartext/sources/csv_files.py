@@ -1,4 +1,4 @@
-"""CSV exports for spreadsheets and statistics tools, and their way back in."""
+"""Well-formed CSV files: inputs, exports for spreadsheets and statistics tools, and the way back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,28 +11,30 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "nullValue": MISSING,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_EXPORT_LINE_END = "\n"
 _EXPORTED = {name: kind for name, kind in TIDIED.items() if name != "review_id"}
 
 
-def write_csv(rows: DataFrame, path: str) -> str:
-    """Write a new version of an export, which supersedes earlier ones. Returns its folder."""
-    return VersionedFolder(rows.sparkSession, path).publish(rows.write.options(**_DIALECT).csv)
-
+def read_csv(spark: SparkSession, path: str, schema: Schema, line_end: str | None = None) -> DataFrame:
+    """Read files with a header, by position. Text is trimmed, and blank or NA is null.
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the current version of an export by position. Text is trimmed; blank or NA is null."""
-    versions = VersionedFolder(spark, path).current()
-    if not versions:
-        raise FileNotFoundError(f"No finished export in {path}")
-    rows = spark.read.csv(versions[-1].path, ddl(schema), multiLine=True, mode="FAILFAST", **_DIALECT)
+    Line ends are detected unless they are given. A malformed record stops the job; ``raw_files``
+    has the tolerant readers.
+    """
+    rows = spark.read.csv(path, ddl(schema), multiLine=True, mode="FAILFAST", lineSep=line_end, **_DIALECT)
     return rows.withColumns({name: clean_value(name) for name in schema if schema[name] == "string"})
 
 
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Write a new version of an export, which replaces earlier ones. Returns its folder."""
+    writer = rows.write.options(lineSep=_EXPORT_LINE_END, **_DIALECT)
+    return VersionedFolder(rows.sparkSession, path).publish(writer.csv)
+
+
 def export_tidied(tidied: DataFrame, path: str) -> str:
     """Export tidied reviews. An unnamed column of gapless row numbers replaces ``review_id``."""
     numbered = number_rows(tidied, ["review_id"], "row", start=1).frame
@@ -40,5 +42,8 @@ def export_tidied(tidied: DataFrame, path: str) -> str:
 
 
 def import_tidied(spark: SparkSession, path: str) -> DataFrame:
-    """Load an export of tidied reviews, with its row number as ``id``."""
-    return read_csv(spark, path, {"id": "bigint"} | _EXPORTED)
+    """Load the current export of tidied reviews, with its row number as ``id``."""
+    versions = VersionedFolder(spark, path).current()
+    if not versions:
+        raise FileNotFoundError(f"No finished export in {path}")
+    return read_csv(spark, versions[-1].path, {"id": "bigint"} | _EXPORTED, _EXPORT_LINE_END)

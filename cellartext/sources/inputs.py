@@ -1,22 +1,21 @@
-"""The input tables: one Parquet file or folder each, side by side in one folder."""
+"""The input tables: one Parquet or CSV file, or a folder of them, each, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellartext.sources.csv_files import read_csv
+from cellartext.sources.files import Location
 from cellartext.sources.schemas import INPUT_TABLES, ddl
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, or ``<name>.csv`` if only that exists."""
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the files under a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.getContentSummary(location).getLength()
+    path, schema = input_path(spark, data_dir, name), INPUT_TABLES[name]
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(ddl(schema)).parquet(path)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cellartext.sources.files import Location
+
 MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-([\w.-]+))?")
 
@@ -29,8 +31,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def publish(self, write: Callable[[str], None], label: str | None = None) -> str:
         """Let ``write`` fill the next version's folder, mark it finished and return its path."""
@@ -40,7 +41,7 @@ class VersionedFolder:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         path = f"{self.path}/{name}"
         write(path)
-        self._files.create(self._hadoop_path(path, MARKER)).close()
+        Location(self._spark, f"{path}/{MARKER}").touch()
         return path
 
     def current(self, as_of: int | None = None) -> list[Version]:
@@ -66,12 +67,8 @@ class VersionedFolder:
         return filter(self._is_finished, newest_first)
 
     def _started(self) -> list[Version]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(root))
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+        matches = filter(None, map(_VERSION_NAME.fullmatch, Location(self._spark, self.path).names()))
         return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
 
     def _is_finished(self, version: Version) -> bool:
-        return self._files.exists(self._hadoop_path(version.path, MARKER))
+        return Location(self._spark, f"{version.path}/{MARKER}").exists()

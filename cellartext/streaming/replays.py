@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.jobs import job
+from cellartext.operators.storing import store
 from cellartext.operators.topics import fit_topics
 from cellartext.plans.cleaning import load_rules
-from cellartext.plans.corpus import BUCKET_SIZE, Corpus
+from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_WORDS, Corpus, load_stop_list
 from cellartext.plans.words import variety_term_counts
 from cellartext.sources.inputs import read_input
 from cellartext.sources.schemas import INPUT_TABLES, TIDIED, ddl
@@ -64,7 +65,7 @@ def stream_unclassified_varieties(
 @job
 def stream_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running word frequencies of red and of white reviews as they arrive."""
-    stop_list = Corpus.untyped(spark, data_dir).short_stop_list
+    stop_list = store(load_stop_list(spark, data_dir, "short"))
     sink = sinks.running_word_counts(Outputs(spark, output_dir), load_rules(spark, data_dir), stop_list)
     return replay(spark, data_dir, "wine_reviews", sink)
 
@@ -75,7 +76,7 @@ def stream_review_buckets(
 ) -> DataFrame:
     """Fill the variety study's buckets as reviews arrive, so that full ones can be used early."""
     outputs, rules = Outputs(spark, output_dir), load_rules(spark, data_dir)
-    non_content = Corpus.from_raw(spark, data_dir).excluded
+    non_content = Corpus.from_raw(spark, data_dir, CONTENT_WORDS).excluded
     sink = sinks.filling_buckets(outputs, rules, non_content, bucket_size)
     return replay(spark, data_dir, "wine_reviews", sink)
 

@@ -27,7 +27,7 @@ from cellartext.operators.tidy import repair_columns, tidy, with_types
 from cellartext.operators.topic_reports import stronger_topic
 from cellartext.operators.topics import betas_by_word, score_texts
 from cellartext.plans.cleaning import tidied_table
-from cellartext.plans.corpus import BUCKET_SIZE, red_and_white, studied
+from cellartext.plans.corpus import BUCKET_SIZE, is_red_or_white, is_studied
 from cellartext.plans.updates import DELIVERY_ORDER, tidy_deliveries
 from cellartext.sources.schemas import DELIVERY, TIDIED, WORD_COUNTS
 from cellartext.sources.tables import CountTable, KeyedTable, Outputs, Table
@@ -78,7 +78,8 @@ def running_word_counts(outputs: Outputs, rules: Rules, stop_list: Stored) -> Si
     table = CountTable(outputs.spark, outputs.path("running_word_counts"), schema, ["type", "word"])
 
     def count(reviews: DataFrame) -> DataFrame:
-        return words.count_words_and_reviews(red_and_white(_typed(reviews, rules)), stop_list, "type")
+        coloured = _typed(reviews, rules).where(is_red_or_white())
+        return words.count_words_and_reviews(coloured, stop_list, "type")
 
     return Sink.adding(table, count)
 
@@ -93,7 +94,7 @@ def filling_buckets(
     dealt = CountTable(outputs.spark, outputs.path("dealt"), variety | {"n": "bigint"}, ["variety"])
 
     def deal(reviews: DataFrame, label: str) -> None:
-        found = words.split_words(studied(_typed(reviews, rules)), "review_id", "variety")
+        found = words.split_words(_typed(reviews, rules).where(is_studied()), "review_id", "variety")
         kept = words.drop_words(found, non_content).select("review_id", "variety").distinct()
         numbered = number_within_groups(kept, "variety", ["review_id"], "seq")
         bucket = bucket_of(F.zeroifnull("n") + F.col("seq"), size)

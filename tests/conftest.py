@@ -13,7 +13,7 @@ from tests.support import connect_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -2,8 +2,8 @@ import csv
 import io
 import random
 
-from cellartext.plans import ingest
-from cellartext.sources import csv_export, raw_files
+from cellartext.plans import cleaning, ingest
+from cellartext.sources import csv_files, raw_files
 from cellartext.sources.schemas import REVIEW, TIDIED
 from tests.brute_force import csv_records
 from tests.support import frame, rows_of
@@ -106,11 +106,27 @@ def test_export_keeps_awkward_values_and_a_rerun_replaces_it(spark, tmp_path, ma
     texts = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(2000)] + ["x" * 10**6]
     others = {"price": 1e-7, "points": 88, "blend": False}
     rows = [others | {"review_id": n * 2**33, "description": t, "type": t} for n, t in enumerate(texts)]
-    csv_export.export_tidied(frame(spark, rows[:3], TIDIED), str(tmp_path))
-    folder = csv_export.export_tidied(frame(spark, rows[::-1], TIDIED), str(tmp_path))
+    csv_files.export_tidied(frame(spark, rows[:3], TIDIED), str(tmp_path))
+    folder = csv_files.export_tidied(frame(spark, rows[::-1], TIDIED), str(tmp_path))
 
-    back = csv_export.import_tidied(spark, str(tmp_path)).select("id", "description", "type", *others, "vintage")
+    back = csv_files.import_tidied(spark, str(tmp_path)).select("id", "description", "type", *others, "vintage")
     cleaned = (None if text.strip(" \t") in ("", "NA") else text.strip(" \t") for text in texts)
     assert rows_of(back) == [(n, text, text, *others.values(), None) for n, text in enumerate(cleaned, 1)]
     header, first = min((tmp_path / folder).glob("*.csv")).read_text().split("\n")[:2]
     assert header.startswith('"",country,') and first.startswith("1,NA,")
+
+
+def test_input_tables_can_be_csv_files(spark, tmp_path):
+    review = '7,,"Plum,\r\n""oak""",NA,90,9.5,,,,,Hill 2012,Agni-Ceres,Hill'
+    contents = {
+        "wine_reviews": f",{','.join(list(REVIEW)[1:])}\r\n{review}",
+        "red_types": "variety,type\n",
+        "white_types": "\ufeffvariety,type\r\n Ceres,white\r\n",
+        "misc_types": 'variety,type\n"",NA\nAgni,NA\n',
+        "manual_fixes": "fix_id,fix_kind,old_value,new_value\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    tidied = cleaning.tidy_reviews(spark, str(tmp_path))
+    found = tidied.select("review_id", "description", "designation", "price", "vintage", "blend", "type")
+    assert rows_of(found) == [(7, 'Plum,\n"oak"', None, 9.5, 2012, True, "white")]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cellartext.operators import components, joins, ranking, sketches
@@ -48,6 +49,17 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions
     assert rows_of(numbered.frame.select("n", "key")) == list(enumerate(sorted(keys, reverse=True), 1))
 
 
+def test_numbers_and_sizes_are_right_when_every_task_fails_once(spark, many_partitions):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    flaky = spark.range(100, numPartitions=4).mapInArrow(fail_at_the_end_of_the_first_attempt, "id bigint")
+    assert store(flaky).rows == 100
+    assert rows_of(number_rows(flaky, ["id"], "n").frame) == [(n, n) for n in range(100)]
+
+
 def test_buckets_fill_in_id_order_when_one_group_spans_partitions(spark, many_partitions):
     chance, seen, expected = random.Random(1), Counter(), []
     for review_id in range(0, 900, 3):

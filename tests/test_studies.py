@@ -79,6 +79,15 @@ def test_agreement_with_the_variety_counts_the_written_labels(spark, data_dir, t
     assert_same_rows(found, tally(labels, list(variety_study.MODELS), "variety"))
 
 
+def test_linear_study_labels_every_studied_review(spark, data_dir, sql):
+    found = to_pandas(variety_study.review_model_comparison(spark, data_dir))
+    assert_same_rows(found[["review_id", "variety"]], sql(words_sql.REVIEW_BUCKETS)[["review_id", "variety"]])
+    counts = sql(words_sql.REVIEW_LEMMA_COUNTS).merge(found["review_id"])
+    laws.assert_kmeans_laws(brute_force.tf_idf(counts), found.set_index("review_id")["kmeans"], 4)
+    assert set(found["hierarchical"]) == set(found["lda"]) == {1, 2, 3, 4} < set(found["dbscan"])
+    assert laws.purity(found["lda"], found["variety"]) > 1.2 * found["variety"].value_counts(True).max()
+
+
 def test_red_white_model_study(spark, data_dir, output_dir, sql, stem_counts, variety_vectors):
     found = to_pandas(colour_studies.red_white_model_study(spark, data_dir, output_dir))
     table = reader(spark, output_dir, "red_white_model_study")
