@@ -21,7 +21,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cellartext").setLevel(logging.INFO)
     spark = build_session()
     result = jobs[name](spark, **{key: value for key, value in options.items() if key in accepted})
-    Outputs(spark, output_dir).within("results").write(name, result).show()
+    if not options["show_only"]:
+        result = Outputs(spark, output_dir).within("results").write(name, result)
+    result.show()
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -33,6 +35,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder for the tables that the job writes")
+        command.add_argument("--show-only", action="store_true", help="don't write the result as a table")
         for parameter in inspect.signature(function).parameters.values():
             default = parameter.default
             if default not in (parameter.empty, None):

@@ -9,22 +9,15 @@ from pyspark.sql import functions as F
 
 MISSING = "NA"
 
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD_IN_FILE = rf'(?:[ \t]*+"{_QUOTED_BODY}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# Every repeated group is possessive: Java would otherwise use stack space for each repetition.
+_QUOTED_BODY = r'[^"]*(?:""[^"]*)*+'
+_FIELD_IN_FILE = rf'(?:[ \t]*"{_QUOTED_BODY}")?+[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
-_FIELD_AFTER_COMMA = rf',((?:[ \t]*+"{_QUOTED_BODY}")?+[^,]*+)'
+_FIELD_AFTER_COMMA = rf',[ \t]*"?((?<="){_QUOTED_BODY}|[^,]*)[^,]*'
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-NUMBER_SYNTAX = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _DECIMAL_NUMBER}
-
-
-def _without_byte_order_mark(content: Column | str) -> Column:
-    return F.regexp_replace(content, "\\A\ufeff", "")
-
-
-def _trim(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(" \t"))
+_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER_SYNTAX = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _DECIMAL_NUMBER}
 
 
 def records(content: Column | str) -> Column:
@@ -34,28 +27,31 @@ def records(content: Column | str) -> Column:
 
 def header(content: Column | str) -> Column:
     """The names in a file's first record."""
-    return fields(F.regexp_extract(_without_byte_order_mark(content), _RECORD, 1))
+    first_record = F.regexp_extract(_without_byte_order_mark(content), _RECORD, 1)
+    return F.transform(fields(first_record), field_value)
 
 
 def fields(record: Column | str) -> Column:
-    """The values of a record, unquoted and cleaned as in :func:`clean_value`."""
+    """The fields of a record, without their enclosing quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
 
-    def unquote(field: Column) -> Column:
-        body = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), body).otherwise(field)
 
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.transform(F.transform(F.transform(raw, _trim), unquote), clean_value)
+def field_value(field: Column) -> Column:
+    """What one of the :func:`fields` says: doubled quotes are single, and it is cleaned."""
+    return clean_value(F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def clean_value(text: Column | str) -> Column:
     """Drop outer spaces and tabs; an empty value or exactly NA is then null."""
-    trimmed = _trim(text)
-    return F.when(~trimmed.isin("", MISSING), trimmed)
+    return F.nullif(F.nullif(F.btrim(text, F.lit(" \t")), F.lit("")), F.lit(MISSING))
 
 
 def typed_value(value: Column, kind: str) -> Column:
     """Convert a value to a Spark type. Numbers must be written plainly and fit, or give null."""
-    if kind in NUMBER_SYNTAX:
-        value = F.when(value.rlike(NUMBER_SYNTAX[kind]), value)
+    if kind in _NUMBER_SYNTAX:
+        value = F.when(value.rlike(_NUMBER_SYNTAX[kind]), value)
     return value.try_cast(kind)
+
+
+def _without_byte_order_mark(content: Column | str) -> Column:
+    return F.ltrim(content, F.lit("\ufeff"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, checkpoint, store
+from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
 
 # A graph is contracted across the cluster until no more edges than this are left.
 EDGES_PER_TASK = 500_000
@@ -59,7 +59,7 @@ def _roots(edges: Stored, step: int) -> DataFrame:
     remaining = contracted.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
-    above = store(_roots(store(remaining.distinct()), step + 1).toDF("parent", "root"))
+    above = store(_roots(store_as_table(remaining.distinct()), step + 1).toDF("parent", "root"))
     resolved = lookup_join(parents.frame, above, "parent")
     return resolved.select("node", F.coalesce("root", "parent").alias("root"))
 

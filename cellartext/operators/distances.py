@@ -23,7 +23,7 @@ from cellartext.operators.ranking import top_per_group
 from cellartext.operators.storing import Stored, checkpoint
 
 # One block of documents over one band of terms has at most this many cells.
-BLOCK_CELLS = 2**24
+BLOCK_CELLS = 2**22
 # Hierarchies and maps keep a few numbers per document in one place. At this many documents that
 # is some tens of megabytes, next to a distributed matrix of four terabytes.
 MAX_DOCUMENTS = 1_000_000

@@ -26,11 +26,13 @@ class TermMatrix:
     ``cells`` has ``document``, ``term`` and ``value``; a pruned word leaves a row with both null,
     so a document whose vector is all zero is still present. ``vocabulary`` numbers each ``word``
     as a ``term`` from 0, the most widespread first. ``n_cells`` includes the pruned rows.
+    ``pooled`` says that the documents pool unequal numbers of texts.
     """
 
     cells: DataFrame
     vocabulary: Stored
     n_cells: int
+    pooled: bool = False
 
     @property
     def n_terms(self) -> int:
@@ -89,14 +91,15 @@ class TermFrequencies:
     cells: DataFrame
     n_cells: int
     n_documents: int
+    pooled: bool
 
     @classmethod
     def of_pooled_documents(cls, counts: DataFrame) -> "TermFrequencies":
         """For documents of any size: totals are aggregated and joined back."""
         stored = store(counts)
         totals = store(stored.frame.groupBy("document").agg(F.sum("n").alias("total")))
-        cells = lookup_join(stored.frame, totals, "document")
-        return cls(cells.withColumn("tf", F.col("n") / F.col("total")), stored.rows, totals.rows)
+        cells = lookup_join(stored.frame, totals, "document").withColumn("tf", F.col("n") / F.col("total"))
+        return cls(cells.drop("total"), stored.rows, totals.rows, pooled=True)
 
     @classmethod
     def of_single_reviews(cls, counts: DataFrame) -> "TermFrequencies":
@@ -107,7 +110,7 @@ class TermFrequencies:
             "_opens": F.col("word") == F.first("word").over(review),
         }
         stored = store(counts.withColumns(columns), documents=F.count_if("_opens"))
-        return cls(stored.frame.drop("_opens"), stored.rows, stored.metrics["documents"])
+        return cls(stored.frame.drop("_opens"), stored.rows, stored.metrics["documents"], pooled=False)
 
     def tf_idf(self) -> DataFrame:
         """The cells of the words that aren't too sparse, with ``df``, ``idf`` and ``weight``.
@@ -122,7 +125,7 @@ class TermFrequencies:
         vocabulary = number_rows(self._kept_words(), [F.desc("df"), "word"], "term")
         weight = (F.col("tf") * F.col("idf")).alias("value")
         cells = lookup_join(self.cells, vocabulary, "word").select("document", "term", weight)
-        return TermMatrix(cells, vocabulary.select("word", "term"), self.n_cells)
+        return TermMatrix(cells, vocabulary.select("word", "term"), self.n_cells, self.pooled)
 
     def _kept_words(self) -> DataFrame:
         words = self.cells.groupBy("word").agg(F.count("*").alias("df"))

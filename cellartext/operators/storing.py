@@ -1,6 +1,6 @@
 """Intermediate results that survive the loss of executors and whose size is known."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from cellartext.session import shared_folder
+from cellartext.session import new_work_folder, shared_folder
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,30 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame, **metrics: Column) -> Stored:
     """Checkpoint a DataFrame, measuring its size and any further aggregates in the same pass."""
+    return _measure_while(checkpoint, frame, metrics)
+
+
+def store_as_table(frame: DataFrame, **metrics: Column) -> Stored:
+    """Like :func:`store`, but as Parquet in the shared folder: for loops that join their own output.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies. After a dozen
+    iterations that number has millions of digits and planning stalls. A table has its true size.
+    """
+
+    def write_and_read(rows: DataFrame) -> DataFrame:
+        path = new_work_folder(rows.sparkSession)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _measure_while(write_and_read, frame, metrics)
+
+
+def _measure_while(
+    save: Callable[[DataFrame], DataFrame], frame: DataFrame, metrics: Mapping[str, Column]
+) -> Stored:
     observation = Observation()
     measures = {"rows": F.count(F.lit(1)), "bytes": F.sum(_row_bytes(frame)), **metrics}
-    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    saved = checkpoint(observed)
+    saved = save(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
     found = dict(observation.get)
     return Stored(saved, found.pop("rows"), found.pop("bytes") or 0, found)
 

@@ -110,7 +110,9 @@ def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
 
 def _fit_broadcast_topics(vectors: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
     start = partial(_fit_batch_alone, width=width, k=k, seed=seed)
-    topics = _probabilities(reduce_batches(vectors, start, _merge_alike), TERM_PRIOR, axis=1)
+    merged = reduce_batches(vectors, start, _merge_alike)
+    largest_first = np.argsort(-merged.sum(axis=1))
+    topics = _probabilities(merged[largest_first], TERM_PRIOR, axis=1)
     previous = -np.inf
     for step in range(MAX_PASSES):
         sums = sum_with_model(vectors, topics, _expected_counts)

@@ -26,8 +26,9 @@ from cellartext.operators.storing import checkpoint
 
 log = logging.getLogger(__name__)
 
+# A strip has about this many rows and cells at most.
 STRIP_ROWS = 1024
-STRIP_CELLS = 2**24
+STRIP_CELLS = 2**23
 
 _PIECE_SCHEMA = "name bigint, first_column bigint, sums binary"
 _STATE_SCHEMA = "size bigint, within double, partner bigint, height double"

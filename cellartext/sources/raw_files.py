@@ -4,6 +4,8 @@ The parsers take one row per file, with the whole text in ``content``; every oth
 on to say where a record came from. No record is dropped for being malformed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,13 @@ def parse_reviews(files: DataFrame) -> DataFrame:
 
     ``malformed`` marks a wrong number of fields, an unreadable number or a missing review_id.
     """
-    values = {name: F.get("fields", position) for position, name in enumerate(REVIEW)}
-    typed = {name: csv_text.typed_value(values[name], kind) for name, kind in REVIEW.items()}
-    malformed = (F.size("fields") != len(REVIEW)) | typed["review_id"].isNull()
-    for name in ("points", "price"):
-        malformed |= values[name].isNotNull() & typed[name].isNull()
-    return _data_records(files).withColumns(typed | {"malformed": malformed}).drop("fields")
+    numbers = {
+        name: csv_text.typed_value(F.col(name), kind) for name, kind in REVIEW.items() if kind != "string"
+    }
+    malformed = (F.size("fields") != len(REVIEW)) | F.col("review_id").isNull()
+    for name, number in numbers.items():
+        malformed |= F.col(name).isNotNull() & number.isNull()
+    return _by_position(files, REVIEW).withColumns(numbers | {"malformed": malformed}).drop("fields")
 
 
 def parse_type_lists(files: DataFrame) -> DataFrame:
@@ -39,22 +42,25 @@ def parse_type_lists(files: DataFrame) -> DataFrame:
         return F.nullifzero(F.array_position("header", name)).cast("int")
 
     records = _data_records(files.withColumn("header", csv_text.header("content")))
-    columns = {
-        "variety": F.try_element_at("fields", position("variety")),
-        "type": F.try_element_at("fields", F.coalesce(position("type"), position("types"))),
-    }
+    positions = {"variety": position("variety"), "type": F.coalesce(position("type"), position("types"))}
+    columns = {name: csv_text.field_value(F.try_element_at("fields", at)) for name, at in positions.items()}
     return records.withColumns(columns).drop("header", "fields")
 
 
 def parse_extracts(files: DataFrame) -> DataFrame:
     """Grape extracts as text. ``ragged`` marks records with too few or too many fields."""
-    columns = {name: F.get("fields", position) for position, name in enumerate(EXTRACT_COLUMNS)}
     ragged = F.size("fields") != len(EXTRACT_COLUMNS)
-    return _data_records(files).withColumns(columns | {"ragged": ragged}).drop("fields")
+    return _by_position(files, EXTRACT_COLUMNS).withColumn("ragged", ragged).drop("fields")
+
+
+def _by_position(files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The records with their values as text columns. Missing ones are null."""
+    values = {name: csv_text.field_value(F.get("fields", at)) for at, name in enumerate(names)}
+    return _data_records(files).withColumns(values)
 
 
 def _data_records(files: DataFrame) -> DataFrame:
-    """One row per record after the header, with its values in ``fields``."""
+    """One row per record after the header, with its ``fields``."""
     origin = [name for name in files.columns if name != "content"]
     return (
         files.select(*origin, F.posexplode(csv_text.records("content")).alias("place", "record"))

@@ -53,9 +53,9 @@ class Table:
         """Apply an increment, unless one with the same label has been applied before."""
         if label and self.folder.has(label):
             return
-        self.folder.publish(self._conform(rows).write.parquet, label or "update")
-        if self.compact_after and len(self.folder.current()) > self.compact_after:
+        if self.compact_after and len(self.folder.current()) >= self.compact_after:
             self.compact()
+        self.folder.publish(self._conform(rows).write.parquet, label or "update")
 
     def compact(self) -> None:
         """Fold all increments into a new snapshot, so that reading is a plain scan again."""

@@ -83,11 +83,9 @@ def stream_review_buckets(
 
 @job
 def stream_topic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the red-versus-white topic model, load it and score the feed's deliveries with it.
-
-    The ``beta`` table is the whole model: its terms are the vocabulary.
-    """
+    """Save the red-versus-white topic model, load it and score the feed's deliveries with it."""
     outputs = Outputs(spark, output_dir)
-    outputs.write("beta", fit_topics(variety_term_counts(spark, data_dir), 2).beta)
+    beta = outputs.write("beta", fit_topics(variety_term_counts(spark, data_dir), 2).beta)
+    outputs.write("vocabulary", beta.where(F.col("topic") == 1).select("term"))
     sink = sinks.topic_scores(outputs, outputs.table("beta").read())
     return replay(spark, data_dir, "review_feed", sink)

@@ -1,6 +1,7 @@
 """Joins, numbering, ranking, sampling, sketches and graphs, mostly on skewed rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from cellartext.operators import components, joins, ranking, sketches
 from cellartext.operators.buckets import deal_into_buckets
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.sampling import sample_one_in
-from cellartext.operators.storing import store
+from cellartext.operators.storing import store, store_as_table
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -107,6 +108,14 @@ def test_frequent_items_stay_within_their_error_when_the_sketch_overflows(spark)
     assert all(0 <= n - true[item] < threshold / 2 for item, n in found.items())
 
 
+def test_a_stored_table_forgets_the_size_estimates_of_its_joins(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = store_as_table(rows.join(rows, "id")).frame
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B\)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("edges_per_task", [components.EDGES_PER_TASK, 40])
 def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_per_task):
     monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)

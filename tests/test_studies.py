@@ -146,6 +146,7 @@ def test_agreement_with_the_type_counts_the_written_labels(spark, data_dir, tmp_
     labels = written(spark, tmp_path, "labels")
     assert_same_rows(found, pd.concat(by_type(labels, model) for model in colour_studies.MODELS))
     laws.assert_kmeans_laws(variety_vectors, labels.set_index("document")["kmeans"], 2)
+    assert all(laws.purity(labels[model], labels["type"]) > 0.9 for model in colour_studies.MODELS)
 
 
 def test_staged_run_resumes_after_a_half_written_stage(spark, data_dir, tmp_path, sql, small_bucket_counts):

@@ -6,7 +6,7 @@ import pytest
 
 from cellartext.plans import cleaning, cleaning_sql, ingest, updates, updates_sql, words_sql
 from cellartext.sources.schemas import TERM_COUNTS
-from cellartext.sources.tables import CountTable, Outputs
+from cellartext.sources.tables import CountTable, KeyedTable, Outputs
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, connect_tables, dying_write, rows_of
 
@@ -21,7 +21,10 @@ def tidied(spark, tmp_path):
     return cleaning.tidied_table(Outputs(spark, str(tmp_path)))
 
 
-def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(spark, odd_dir, tmp_path, tables, tidied):
+def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(
+    spark, odd_dir, tmp_path, tables, tidied, monkeypatch
+):
+    monkeypatch.setattr(KeyedTable, "compact_after", 2)
     cleaning.tidy_reviews(spark, odd_dir, str(tmp_path))
     with dying_write("tidied"), pytest.raises(OSError):
         updates.merge_review_feed(spark, odd_dir, str(tmp_path))
