@@ -35,7 +35,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder for the tables that the job writes")
-        command.add_argument("--show-only", action="store_true", help="don't write the result as a table")
+        command.add_argument("--show-only", action="store_true", help="don't write the result")
         for parameter in inspect.signature(function).parameters.values():
             default = parameter.default
             if default not in (parameter.empty, None):

@@ -28,7 +28,8 @@ def misread_bytes(charset: str) -> dict[str, int]:
 
     A byte that the character set leaves undefined shows as the character of the same number.
     """
-    return {bytes([byte]).decode(charset, "ignore") or chr(byte): byte for byte in range(0x80, 0x100)}
+    high_bytes = range(0x80, 0x100)
+    return {bytes([byte]).decode(charset, "ignore") or chr(byte): byte for byte in high_bytes}
 
 
 def damage_pattern(byte_of: Mapping[str, int]) -> str:
@@ -68,7 +69,8 @@ def repair_text(text: Column | str, charset: str = WINDOWS_1252) -> Column:
     text, and damaged text next to sound non-ASCII characters, stay as they are.
     """
     byte_of = _repairable_bytes(charset)
-    plain, lead, tail = r"[\x00-\x7F]*+", _character_class(_LEAD, byte_of), _character_class(_TAIL, byte_of)
+    plain = r"[\x00-\x7F]*+"
+    lead, tail = _character_class(_LEAD, byte_of), _character_class(_TAIL, byte_of)
     looks_misread = F.regexp_like(text, F.lit(rf"\A{plain}(?:{lead}{tail}++{plain})++\z"))
     moved = {c: chr(byte) for c, byte in byte_of.items() if ord(c) != byte}
     as_bytes = F.encode(F.translate(text, "".join(moved), "".join(moved.values())), "ISO-8859-1")

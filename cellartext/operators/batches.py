@@ -24,7 +24,7 @@ class SparseRows(NamedTuple):
     n_rows: int
 
     @classmethod
-    def of(cls, indices: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray):
+    def of(cls, indices: pa.Array, values: pa.Array) -> "SparseRows":
         """From two columns of equally long arrays."""
         row = np.repeat(np.arange(len(indices)), pc.list_value_length(indices))
         column = np.asarray(pc.list_flatten(indices), dtype=np.intp)
@@ -83,12 +83,15 @@ def reduce_batches(
     n_parts = rows.rdd.getNumPartitions()
     while n_parts > FAN_IN:
         n_parts = math.ceil(n_parts / FAN_IN)
-        parts = parts.repartition(n_parts).mapInArrow(lambda b: combined(unpacked(b)), "part binary")
+        gathered = parts.repartition(n_parts)
+        parts = gathered.mapInArrow(lambda batches: combined(unpacked(batches)), "part binary")
     return reduce(combine, unpacked(parts.toArrow().to_batches()))
 
 
 def sum_with_model(
-    rows: DataFrame, model: np.ndarray, summarise: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+    rows: DataFrame, model: np.ndarray, summarise: Callable[
+        [pa.RecordBatch, np.ndarray], np.ndarray
+    ]
 ) -> np.ndarray:
     """One pass of an iterative fit. The caller bounds the size of ``model``, which is broadcast."""
     shared = rows.sparkSession.sparkContext.broadcast(model)

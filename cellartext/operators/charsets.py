@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.functions.encoding import WINDOWS_1252, damage_pattern, is_ascii, misread_bytes
@@ -25,7 +25,7 @@ CANDIDATES = (
 UNDAMAGED = "UTF-8"
 
 # A misread character always shows as two or more non-ASCII characters in a row.
-_SUSPECT_RUN = r"[^\x00-\x7F]{2,}+"
+_SUSPECT_RUN = r"[^\x00-\x7F]{2,}"
 
 
 def guess_charsets(
@@ -39,42 +39,47 @@ def guess_charsets(
     suspect characters and ``margin`` its lead over the ``runner_up``. Runs in which no candidate
     explains anything speak for "UTF-8", which means that the column needs no repair.
     """
+    best, second = F.col("ranking")[0], F.col("ranking")[1]
+    confidence = F.try_divide(best["score"], "n_suspect")
+    margin = F.try_divide(best["score"] - second["score"], "n_suspect")
+    return _rank_candidates(_suspect_runs(rows, columns), candidates).select(
+        "column_name",
+        best["charset"].alias("charset"),
+        F.coalesce(confidence, F.lit(1.0)).alias("confidence"),
+        second["charset"].alias("runner_up"),
+        F.zeroifnull(margin).alias("margin"),
+        "n_suspect",
+        best["score"].alias("n_explained"),
+    )
+
+
+def _suspect_runs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's distinct runs with their ``count``. An empty run keeps every column present."""
     texts = rows.unpivot([], list(columns), "column_name", "text").where(~is_ascii("text"))
     run = F.explode(F.regexp_extract_all("text", F.lit(_SUSPECT_RUN), 0))
     runs = texts.select("column_name", run.alias("run")).groupBy("column_name", "run").count()
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name"), F.lit("").alias("run"), F.lit(0)
-    )
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return runs.union(one_row.select(F.explode(F.lit(list(columns))), F.lit(""), F.lit(0)))
 
-    names = [UNDAMAGED, *candidates]
-    scores = (
-        runs.union(every_column)
-        .withColumn("_explained", F.array(*(_explained(charset) for charset in candidates)))
-        .select("*", F.posexplode(F.array_prepend("_explained", _sound())).alias("rank", "length"))
-        .groupBy("column_name", "rank")
-        .agg(
-            F.sum(F.col("count") * F.length("run")).alias("n_suspect"),
-            F.sum(F.col("count") * F.col("length")).alias("n_explained"),
-        )
-    )
-    share = F.coalesce(F.try_divide("n_explained", "n_suspect"), (F.col("rank") == 0).cast("double"))
-    best_first = Window.partitionBy("column_name").orderBy(F.desc("n_explained"), "rank")
-    ranked = scores.withColumns({"charset": F.lit(names)[F.col("rank")], "confidence": share}).select(
-        "column_name",
-        "charset",
-        "confidence",
-        F.lead("charset").over(best_first).alias("runner_up"),
-        (F.col("confidence") - F.lead("confidence").over(best_first)).alias("margin"),
-        "n_suspect",
-        "n_explained",
-        F.row_number().over(best_first).alias("place"),
-    )
-    return ranked.where(F.col("place") == 1).drop("place")
 
+def _rank_candidates(runs: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """Per column, the ``ranking`` of the candidates and of "UTF-8", best first."""
 
-def _explained(charset: str) -> Column:
-    return F.length("run") - F.length(F.regexp_replace("run", damage_pattern(misread_bytes(charset)), ""))
+    def explained_by(charset: str) -> Column:
+        rest = F.regexp_replace("run", damage_pattern(misread_bytes(charset)), "")
+        return F.length("run") - F.length(rest)
 
+    def total(characters: Column) -> Column:
+        return F.sum(F.col("count") * characters)
 
-def _sound() -> Column:
-    return F.when(F.array_max("_explained") == 0, F.length("run")).otherwise(0)
+    sound = F.when(F.array_max("explained") == 0, F.length("run")).otherwise(0)
+    evidence = [sound, *(F.col("explained")[at] for at in range(len(candidates)))]
+    entries = (
+        F.struct(total(evidence[at]).alias("score"), F.lit(-at), F.lit(name).alias("charset"))
+        for at, name in enumerate([UNDAMAGED, *candidates])
+    )
+    ranking = F.sort_array(F.array(*entries), asc=False)
+    tested = runs.withColumn("explained", F.array(*map(explained_by, candidates)))
+    return tested.groupBy("column_name").agg(
+        total(F.length("run")).alias("n_suspect"), ranking.alias("ranking")
+    )

@@ -54,7 +54,7 @@ def _roots(edges: Stored, step: int) -> DataFrame:
 
     contracted = edges.frame
     for end in ("src", "dst"):
-        moved = lookup_join(contracted, parents.select(F.col("node").alias(end), "parent"), end)
+        moved = lookup_join(contracted, parents.renamed(node=end), end)
         contracted = checkpoint(moved.withColumn(end, F.col("parent")).select("src", "dst"))
     remaining = contracted.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")

@@ -6,7 +6,7 @@ A task's size is fixed, whatever the size of a document or the frequency of a wo
 still quadratic: it is for varieties and pooled documents, while single reviews use ``neighbours``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,7 +48,9 @@ class Tile(NamedTuple):
     def pairs(self) -> dict[str, np.ndarray]:
         """The tile's pairs with ``a`` below ``b``, and their ``distance``."""
         row, column = np.nonzero(np.less.outer(self.rows, self.columns))
-        return {"a": self.rows[row], "b": self.columns[column], "distance": self.distances[row, column]}
+        return {
+            "a": self.rows[row], "b": self.columns[column], "distance": self.distances[row, column]
+        }
 
 
 def read_tiles(batch: pa.RecordBatch | pa.Table) -> Iterator[Tile]:
@@ -86,10 +88,14 @@ class DistanceMatrix:
     def named(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace index columns by document names: ``named(rows, doc_a="a")``."""
         for name, index in names.items():
-            lookup = self.documents.select(F.col("index").alias(index), F.col("document").alias(name))
+            lookup = self.documents.renamed(index=index, document=name)
             rows = lookup_join(rows, lookup, index, "inner").drop(index)
         return rows
 
+    def for_every_document(self, rows: DataFrame) -> DataFrame:
+        """Each ``document`` with the columns that ``rows`` has for its ``index``, or nulls."""
+        return self.documents.frame.join(rows, "index", "left").drop("index")
+
     def pairs(self) -> DataFrame:
         """``doc_a``, ``doc_b`` and ``distance`` of each pair, the smaller name first."""
         pairs = self._map_tiles(lambda tile: [tile.pairs()], "a bigint, b bigint, distance double")
@@ -113,11 +119,11 @@ class DistanceMatrix:
                     "key": key[row, column],
                 }
 
-        found = self._map_tiles(candidates, "index bigint, other bigint, distance double, key double")
-        others = found.where(F.col("index") != F.col("other"))
+        schema = "index bigint, other bigint, distance double, key double"
+        others = self._map_tiles(candidates, schema).where(F.col("index") != F.col("other"))
         return top_per_group(others, "index", ["key", "other"], k).drop("key")
 
-    def _map_tiles(self, emit: Callable[[Tile], Iterator[dict]], schema: str) -> DataFrame:
+    def _map_tiles(self, emit: Callable[[Tile], Iterable[dict]], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for tile in read_tiles(batch):
@@ -165,7 +171,7 @@ def matrix_of_pairs(documents: DataFrame, pairs: DataFrame) -> DistanceMatrix:
     block_size = _block_size_for(numbered.rows)
     cells = pairs.union(numbered.frame.select("document", "document", F.lit(0.0)))
     for name, side in (("doc_a", "row"), ("doc_b", "column")):
-        lookup = numbered.select(F.col("document").alias(name), F.col("index").alias(side))
+        lookup = numbered.renamed(document=name, index=side)
         first = F.col(side) - F.col(side) % block_size
         cells = lookup_join(cells, lookup, name).drop(name).withColumn(f"first_{side}", first)
 

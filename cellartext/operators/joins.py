@@ -39,8 +39,13 @@ def containment_join(
     """
     patterns = (f"(?s)(?=(.{{0,{length}}}))" for length in range(1, _PREFIX_LENGTH + 1))
     pieces = F.concat(*(F.regexp_extract_all("_text", F.lit(pattern)) for pattern in patterns))
-    probes = values.withColumn("_text", text).withColumn("_piece", F.explode(F.array_distinct(pieces)))
-    found = (F.substring("_needle", 1, _PREFIX_LENGTH) == F.col("_piece")) & F.contains("_text", "_needle")
-    matches = probes.join(needles.withColumn("_needle", needle), found, "left" if keep_all else "inner")
+    starts_here = F.substring("_needle", 1, _PREFIX_LENGTH) == F.col("_piece")
+    found = starts_here & F.contains("_text", "_needle")
     once_per_text = F.col("_piece") == ""
-    return matches.where(F.col("_needle").isNotNull() | once_per_text).drop("_text", "_piece", "_needle")
+    return (
+        values.withColumn("_text", text)
+        .withColumn("_piece", F.explode(F.array_distinct(pieces)))
+        .join(needles.withColumn("_needle", needle), found, "left" if keep_all else "inner")
+        .where(F.col("_needle").isNotNull() | once_per_text)
+        .drop("_text", "_piece", "_needle")
+    )

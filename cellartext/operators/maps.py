@@ -45,7 +45,9 @@ def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
         product = sum_with_model(distances.tiles, directions - directions.mean(0), times_squares)
         return -0.5 * (product - product.mean(0))
 
-    values, vectors = _leading_eigenpairs(double_centred, distances.size, n_axes, 64, 1e-6)
+    values, vectors = _leading_eigenpairs(
+        double_centred, distances.size, n_axes, widest=64, tolerance=1e-6
+    )
     lengths = np.sqrt(np.where(values > 1e-12 * values.max(), values, 0))
     places = distances.tiles.sparkSession.sparkContext.broadcast(vectors * lengths + 0.0)
 
@@ -72,15 +74,15 @@ def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
 
     def times_scatter(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
         cells = SparseRows.of(batch["indices"], batch["values"]).unit_length()
-        scores = _project(cells, directions)
-        return np.column_stack([cells.column_sums(s[cells.row] * cells.value, width) for s in scores])
+        weighted = (scores[cells.row] * cells.value for scores in _project(cells, directions))
+        return np.column_stack([cells.column_sums(values, width) for values in weighted])
 
     def covariance(directions: np.ndarray) -> np.ndarray:
         scatter = sum_with_model(vectors.frame, directions, times_scatter)
         return scatter / vectors.rows - np.outer(mean, mean @ directions)
 
     mean = reduce_batches(vectors.frame, column_sums) / vectors.rows if width else np.zeros(0)
-    _, found = _leading_eigenpairs(covariance, width, n_axes, 24, 1e-2)
+    _, found = _leading_eigenpairs(covariance, width, n_axes, widest=24, tolerance=1e-2)
     model = vectors.frame.sparkSession.sparkContext.broadcast((found, mean @ found))
 
     @F.arrow_udf("array<double>")

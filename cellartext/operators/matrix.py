@@ -57,7 +57,8 @@ class TermMatrix:
         covered = F.when(F.col("term") < self.model_width, F.col("term"))
         vectors = gather_vectors(self.cells, ["document"], covered)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        return vectors.repartition(cores, "document") if self.n_cells < cores * _CELLS_PER_CORE else vectors
+        is_small = self.n_cells < cores * _CELLS_PER_CORE
+        return vectors.repartition(cores, "document") if is_small else vectors
 
 
 def gather_vectors(cells: DataFrame, keys: list[Column | str], index: Column) -> DataFrame:
@@ -98,8 +99,9 @@ class TermFrequencies:
         """For documents of any size: totals are aggregated and joined back."""
         stored = store(counts)
         totals = store(stored.frame.groupBy("document").agg(F.sum("n").alias("total")))
-        cells = lookup_join(stored.frame, totals, "document").withColumn("tf", F.col("n") / F.col("total"))
-        return cls(cells.drop("total"), stored.rows, totals.rows, pooled=True)
+        joined = lookup_join(stored.frame, totals, "document")
+        cells = joined.withColumn("tf", F.col("n") / F.col("total")).drop("total")
+        return cls(cells, stored.rows, totals.rows, pooled=True)
 
     @classmethod
     def of_single_reviews(cls, counts: DataFrame) -> "TermFrequencies":
@@ -110,7 +112,8 @@ class TermFrequencies:
             "_opens": F.col("word") == F.first("word").over(review),
         }
         stored = store(counts.withColumns(columns), documents=F.count_if("_opens"))
-        return cls(stored.frame.drop("_opens"), stored.rows, stored.metrics["documents"], pooled=False)
+        cells = stored.frame.drop("_opens")
+        return cls(cells, stored.rows, stored.metrics["documents"], pooled=False)
 
     def tf_idf(self) -> DataFrame:
         """The cells of the words that aren't too sparse, with ``df``, ``idf`` and ``weight``.

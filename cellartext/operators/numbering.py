@@ -14,7 +14,9 @@ from cellartext.operators.storing import Stored, store
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Stored:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+) -> Stored:
     """Number all rows consecutively in the given order.
 
     The rows are sorted in ranges and stored with their place in their range; only the ranges'

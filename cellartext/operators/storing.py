@@ -20,10 +20,14 @@ class Stored:
     bytes: int
     metrics: Mapping[str, Any]
 
-    def select(self, *columns: Column | str) -> "Stored":
-        """Keep or rename columns. The measured size stays valid as an upper bound."""
+    def select(self, *columns: str) -> "Stored":
+        """Keep some columns. The measured size stays valid as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def renamed(self, **names: str) -> "Stored":
+        """Rename columns: ``renamed(old="new")``."""
+        return replace(self, frame=self.frame.withColumnsRenamed(names))
+
     def union(self, other: "Stored") -> "Stored":
         """The rows of two stored results together."""
         frame = self.frame.unionByName(other.frame)
@@ -42,7 +46,7 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
 
 
 def store_as_table(frame: DataFrame, **metrics: Column) -> Stored:
-    """Like :func:`store`, but as Parquet in the shared folder: for loops that join their own output.
+    """Like :func:`store`, but as a Parquet table: for loops that join their own output.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies. After a dozen
     iterations that number has millions of digits and planning stalls. A table has its true size.
@@ -61,7 +65,8 @@ def _measure_while(
 ) -> Stored:
     observation = Observation()
     measures = {"rows": F.count(F.lit(1)), "bytes": F.sum(_row_bytes(frame)), **metrics}
-    saved = save(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    named = (measure.alias(name) for name, measure in measures.items())
+    saved = save(frame.observe(observation, *named))
     found = dict(observation.get)
     return Stored(saved, found.pop("rows"), found.pop("bytes") or 0, found)
 

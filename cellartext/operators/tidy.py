@@ -79,7 +79,8 @@ def tidy_with_fixed_names(reviews: DataFrame, rules: Rules) -> DataFrame:
         lambda: store(manual_corrections(rules.fixes("taster"))),
         lambda: store(override(automatic, manual_corrections(rules.fixes("variety")))),
     )
-    return apply_corrections(apply_corrections(enriched, "taster_name", tasters), "variety", varieties)
+    with_tasters = apply_corrections(enriched, "taster_name", tasters)
+    return apply_corrections(with_tasters, "variety", varieties)
 
 
 def count_nulls(rows: DataFrame) -> DataFrame:

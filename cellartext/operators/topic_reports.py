@@ -29,20 +29,22 @@ def shared_terms(beta: DataFrame, n_pairs: int = 100) -> DataFrame:
 
 def notable_terms(beta: DataFrame) -> DataFrame:
     """The terms that lead one of two topics or separate them, with a flag for each reason."""
-    reasons = {"top_in_1": 1, "top_in_2": 2, "in_spread": 0}
-    listed = top_terms(beta).select("term", F.col("topic").alias("reason"))
-    listed = listed.union(term_spread(beta).select("term", F.lit(reasons["in_spread"])))
-    flags = (F.bool_or(F.col("reason") == reason).alias(name) for name, reason in reasons.items())
+    reasons = ["top_in_1", "top_in_2", "in_spread"]
+    leading = top_terms(beta).select("term", F.format_string("top_in_%d", "topic").alias("reason"))
+    listed = leading.union(term_spread(beta).select("term", F.lit("in_spread")))
+    flags = (F.bool_or(F.col("reason") == reason).alias(reason) for reason in reasons)
     flagged = beta.join(listed.groupBy("term").agg(*flags), "term")
-    return _two_columns(flagged, ["term", *reasons], "beta").select(
-        "term", "topic1", "topic2", F.log2(F.col("topic2") / F.col("topic1")).alias("log_ratio"), *reasons
-    )
+    log_ratio = F.log2(F.col("topic2") / F.col("topic1")).alias("log_ratio")
+    wide = _two_columns(flagged, ["term", *reasons], "beta")
+    return wide.select("term", "topic1", "topic2", log_ratio, *reasons)
 
 
 def dominant_topics(gamma: DataFrame) -> DataFrame:
     """Each document's strongest ``topic``, the lowest number on a tie, and its ``top_gamma``."""
     strongest = F.max_by("topic", F.struct("gamma", -F.col("topic")))
-    return gamma.groupBy("document").agg(strongest.alias("topic"), F.max("gamma").alias("top_gamma"))
+    return gamma.groupBy("document").agg(
+        strongest.alias("topic"), F.max("gamma").alias("top_gamma")
+    )
 
 
 def two_topic_labels(gamma: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def label_words(reviews: DataFrame) -> DataFrame:
     """
     labels = F.array(*(column for column in LABEL_COLUMNS if column in reviews.columns))
     counted = reviews.select(F.explode(labels).alias("label")).groupBy("label").count()
-    return counted.select(_words_of_label("label"), "count").groupBy("word").agg(F.sum("count").alias("n"))
+    words = counted.select(_words_of_label("label"), "count")
+    return words.groupBy("word").agg(F.sum("count").alias("n"))
 
 
 def type_words(classes: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def split_words(reviews: DataFrame, *keep: Column | str) -> DataFrame:
 
 def drop_words(words: DataFrame, excluded: Stored, column: str = "word") -> DataFrame:
     """Drop the rows whose word holds a digit or is excluded."""
-    listed = excluded.select(F.col("word").alias(column))
+    listed = excluded.renamed(word=column)
     kept = lookup_join(words.where(~has_digit(column)), listed, column, "anti")
     return kept.select(*words.columns)
 
@@ -87,7 +88,7 @@ def split_pairs(reviews: DataFrame, excluded: Stored, *keep: str) -> DataFrame:
 
 def lemmatise(words: DataFrame, lemmas: Stored) -> DataFrame:
     """Replace each ``word`` that the dictionary lists as a ``token`` by its ``lemma``, once."""
-    joined = lookup_join(words, lemmas.select(F.col("token").alias("word"), "lemma"), "word")
+    joined = lookup_join(words, lemmas.renamed(token="word"), "word")
     return joined.withColumn("word", F.coalesce("lemma", "word")).select(*words.columns)
 
 

@@ -18,11 +18,13 @@ from cellartext.sources.tables import KeyedTable, Outputs
 
 log = logging.getLogger(__name__)
 
+TYPE_LISTS = ("red", "white", "misc")
+
 
 @job
 def variety_lookup_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the red, white and miscellaneous type lists into the lookup that classifies."""
-    lists = {name: read_input(spark, data_dir, f"{name}_types") for name in ("red", "white", "misc")}
+    lists = {name: read_input(spark, data_dir, f"{name}_types") for name in TYPE_LISTS}
     return type_lists.stack_lists(lists)
 
 

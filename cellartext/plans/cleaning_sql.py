@@ -1,5 +1,7 @@
 """What the cleaning jobs compute, stated independently in DuckDB SQL over the input tables."""
 
+from cellartext.sources.schemas import TIDIED
+
 _SHOWN = [(bytes([byte]).decode("windows-1252", "ignore"), chr(byte)) for byte in range(0x80, 0xA0)]
 _SPECIALS = "".join(special for special, _ in _SHOWN)
 _CONTROLS = "".join(control for special, control in _SHOWN if special)
@@ -47,9 +49,11 @@ def classified(reviews: str, lookup: str = LOOKUP, fixes: str = "FROM manual_fix
                CASE WHEN variety = 'Apple' THEN 'apple ice wine'
                     ELSE (SELECT arg_max(new_value, fix_id) FROM ({fixes})
                           WHERE fix_kind = 'type' AND old_value = variety) END AS by_override,
-               CASE WHEN contains(lower(variety), 'white') THEN 'white' {keywords} END AS by_keyword,
+               CASE WHEN contains(lower(variety), 'white') THEN 'white'
+                    {keywords} END AS by_keyword,
                (SELECT min(type) FROM grapes WHERE grape = variety) AS by_name,
-               (SELECT min(type) FROM grapes WHERE contains(lower(variety), lower(grape))) AS by_part
+               (SELECT min(type) FROM grapes
+                WHERE contains(lower(variety), lower(grape))) AS by_part
         FROM (SELECT DISTINCT variety FROM ({reviews}) WHERE variety IS NOT NULL)
     )"""
 
@@ -66,7 +70,8 @@ _REPAIRS = ", ".join(
 def tidied(reviews: str) -> str:
     """A query for the tidied form of a query of reviews."""
     return f"""
-    SELECT r.* REPLACE ({_REPAIRS}, {_FIXED_TASTER} AS taster_name), {_VINTAGE} AS vintage, blend, type
+    SELECT r.* REPLACE ({_REPAIRS}, {_FIXED_TASTER} AS taster_name),
+           {_VINTAGE} AS vintage, blend, type
     FROM ({reviews}) r LEFT JOIN ({classified(reviews)}) c ON r.variety = c.variety"""
 
 
@@ -80,7 +85,8 @@ TYPE_LEVELS = f"""
     SELECT list_name, type,
            (row_number() OVER (PARTITION BY list_name ORDER BY type))::INTEGER AS level_no,
            n, type IN ('red', 'white', 'NA') AS allowed
-    FROM (SELECT list_name, coalesce(type, 'NA') AS type, count(*) AS n FROM ({LOOKUP}) GROUP BY ALL)"""
+    FROM (SELECT list_name, coalesce(type, 'NA') AS type, count(*) AS n
+          FROM ({LOOKUP}) GROUP BY ALL)"""
 
 LOOKUP_CONFLICTS = f"""
     SELECT variety, n_red, n_white, n - n_red - n_white AS n_other,
@@ -107,7 +113,8 @@ _LEAKED_CLASSES = classified("FROM wine_reviews", f"{LOOKUP} UNION ALL {_LEAKED_
 LEAKED_TYPES = f"""
     FROM (
         SELECT v.variety, c.type,
-               if(v.variety IS NULL, (SELECT min(type) FROM ({_LEAKED_ENTRY})), l.type) AS leaked_type,
+               if(v.variety IS NULL, (SELECT min(type) FROM ({_LEAKED_ENTRY})), l.type)
+                   AS leaked_type,
                n_reviews
         FROM ({_REVIEWS_PER_VARIETY}) v
         LEFT JOIN ({VARIETY_CLASSES}) c ON c.variety = v.variety
@@ -120,7 +127,8 @@ UNCLASSIFIED_VARIETIES = f"""
 
 GRAPES_IN_VARIETIES = f"""
     SELECT DISTINCT v.variety, g.variety AS grape, g.type AS grape_type, n_reviews
-    FROM ({_REVIEWS_PER_VARIETY}) v JOIN ({LOOKUP}) g ON contains(lower(v.variety), lower(g.variety))
+    FROM ({_REVIEWS_PER_VARIETY}) v
+    JOIN ({LOOKUP}) g ON contains(lower(v.variety), lower(g.variety))
     WHERE g.type IN ('red', 'white')"""
 
 FIXED_TASTER_NAMES = f"""
@@ -141,7 +149,8 @@ TIDIED_REVIEWS_WITH_FIXED_NAMES = f"""
         coalesce(t.blend, false) AS blend,
         coalesce(fixed_name, t.variety) AS variety,
         coalesce((SELECT arg_max(new_value, fix_id) FROM manual_fixes
-                  WHERE fix_kind = 'taster' AND old_value = w.taster_name), w.taster_name) AS taster_name)
+                  WHERE fix_kind = 'taster' AND old_value = w.taster_name),
+                 w.taster_name) AS taster_name)
     FROM ({TIDIED_REVIEWS}) t JOIN wine_reviews w ON w.review_id = t.review_id
     LEFT JOIN ({VARIETY_NAME_CORRECTIONS}) ON original = t.variety"""
 
@@ -150,8 +159,8 @@ NULL_COUNTS = f"""
     FROM (SELECT count(*) - count(COLUMNS(*)) FROM ({TIDIED_REVIEWS}))
     UNPIVOT (n_null FOR column_name IN (COLUMNS(*)))"""
 
-_TEXT_COLUMNS = "country description designation province region_1 region_2 taster_name title variety winery type"
+_TEXT_COLUMNS = [name for name, kind in TIDIED.items() if kind == "string"]
 REIMPORTED_REVIEWS = f"""
     SELECT row_number() OVER (ORDER BY review_id) AS id,
-           * EXCLUDE (review_id) REPLACE ({", ".join(map(_cleaned, _TEXT_COLUMNS.split()))})
+           * EXCLUDE (review_id) REPLACE ({", ".join(map(_cleaned, _TEXT_COLUMNS))})
     FROM ({TIDIED_REVIEWS})"""

@@ -20,7 +20,13 @@ from cellartext.operators.matrix import TermFrequencies, document_frequencies
 from cellartext.operators.storing import checkpoint
 from cellartext.operators.topics import fit_topics
 from cellartext.operators.words import count_by
-from cellartext.plans.corpus import CONTENT_WORDS, PLAIN_WORDS, UNLABELLED_WORDS, Corpus, is_red_or_white
+from cellartext.plans.corpus import (
+    CONTENT_WORDS,
+    PLAIN_WORDS,
+    UNLABELLED_WORDS,
+    Corpus,
+    is_red_or_white,
+)
 from cellartext.plans.similarity import pooled_weights
 from cellartext.plans.topics import fit_and_write, fit_words_and_stems
 from cellartext.session import run_together
@@ -56,8 +62,8 @@ def red_white_model_study(
         return models["words"].gamma
 
     placed, gamma = run_together(spark, partial(_cluster_and_map, counts, 2), topics)
-    labels = _label_table(corpus, placed, gamma).select("document", "type", *MODELS, "spread", "x", "y")
-    labels = reports.write("labels", labels)
+    columns = ("document", "type", *MODELS, "spread", "x", "y")
+    labels = reports.write("labels", _label_table(corpus, placed, gamma).select(*columns))
     reports.write_all(**{f"{model}_by_type": _by_type(labels, [model]) for model in MODELS})
     return labels
 
@@ -88,7 +94,9 @@ def red_white_exploration(
         reports.write_all(**_term_reports(model.beta))
         return model.gamma
 
-    placed, gamma, _ = run_together(spark, partial(_cluster_and_map, counts, 5), topics, frequent_words)
+    placed, gamma, _ = run_together(
+        spark, partial(_cluster_and_map, counts, 5), topics, frequent_words
+    )
     labels = reports.write("labels", _label_table(corpus, placed, gamma))
     return agreement.confusion_counts(labels, MODELS, "type")
 
@@ -112,7 +120,9 @@ def red_white_kmeans_study(
         frequencies.cells.select("word").distinct().count,
         lambda: reports.write("map", classical_scaling(cosine_distances(weights), k)),
     )
-    log.info("%d documents, %d words, %d cells", frequencies.n_documents, n_words, frequencies.n_cells)
+    log.info(
+        "%d documents, %d words, %d cells", frequencies.n_documents, n_words, frequencies.n_cells
+    )
     true_type = F.when(F.col("type") == "red", 2).otherwise(1)
     types = corpus.variety_types().withColumn("true_type", true_type)
     labels = reports.write("labels", types.join(clusters, "document"))
@@ -121,7 +131,9 @@ def red_white_kmeans_study(
 
 
 @job
-def bigram_topic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bigram_topic_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit two topics to the word pairs of single reviews; report leading and separating pairs.
 
     Writes ``beta``.

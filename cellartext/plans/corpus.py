@@ -68,7 +68,9 @@ class Corpus:
     stored_bytes: int
 
     @classmethod
-    def untyped(cls, spark: SparkSession, data_dir: str, wording: Wording = PLAIN_WORDS) -> "Corpus":
+    def untyped(
+        cls, spark: SparkSession, data_dir: str, wording: Wording = PLAIN_WORDS
+    ) -> "Corpus":
         """The raw reviews, repaired while they are read, for jobs that need no type."""
         reviews = repair_columns(read_input(spark, data_dir, "wine_reviews"))
         return cls._of(reviews, input_path(spark, data_dir, "wine_reviews"), data_dir, wording)
@@ -81,11 +83,15 @@ class Corpus:
         """
 
         def classify() -> Stored:
-            return variety_classes(read_input(spark, data_dir, "wine_reviews"), load_rules(spark, data_dir))
+            reviews = read_input(spark, data_dir, "wine_reviews")
+            return variety_classes(reviews, load_rules(spark, data_dir))
 
-        classes, corpus = run_together(spark, classify, lambda: cls.untyped(spark, data_dir, wording))
+        classes, corpus = run_together(
+            spark, classify, lambda: cls.untyped(spark, data_dir, wording)
+        )
         if wording.hide_labels:
-            corpus = replace(corpus, excluded=corpus.excluded.union(store(words.type_words(classes.frame))))
+            type_words = store(words.type_words(classes.frame))
+            corpus = replace(corpus, excluded=corpus.excluded.union(type_words))
         return replace(corpus, reviews=lookup_join(corpus.reviews, classes, "variety"))
 
     @classmethod
@@ -131,8 +137,8 @@ class Corpus:
 
     def variety_types(self) -> DataFrame:
         """The true ``type`` of each ``document`` of :meth:`variety_counts`."""
-        labels = self.reviews.where(is_red_or_white()).select(F.col("variety").alias("document"), "type")
-        return labels.distinct()
+        coloured = self.reviews.where(is_red_or_white())
+        return coloured.select(F.col("variety").alias("document"), "type").distinct()
 
     def review_counts(self) -> DataFrame:
         """The count table that has each review_id as a document."""
@@ -152,10 +158,13 @@ class Corpus:
 
         A review takes its words along while it is dealt, so that it is split only once.
         """
-        by_review = self.where(is_studied()).words("review_id", "variety").groupBy("review_id", "variety")
-        bags = checkpoint(by_review.agg(F.collect_list("word").alias("words")))
-        document = F.concat("variety", F.col("bucket").cast("string")).alias("document")
-        pooled = deal_into_buckets(bags, "variety", size).select(document, F.explode("words").alias("word"))
+        review = ("review_id", "variety")
+        found = self.where(is_studied()).words(*review)
+        bags = checkpoint(found.groupBy(*review).agg(F.collect_list("word").alias("words")))
+        pooled = deal_into_buckets(bags, "variety", size).select(
+            F.concat("variety", F.col("bucket").cast("string")).alias("document"),
+            F.explode("words").alias("word"),
+        )
         return words.count_by(pooled, "document", "word")
 
     def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:

@@ -57,7 +57,8 @@ class StagedRun:
 
     def _tidy(self) -> DataFrame:
         spark = self.outputs.spark
-        return tidy(read_input(spark, self.data_dir, "wine_reviews"), load_rules(spark, self.data_dir))
+        reviews = read_input(spark, self.data_dir, "wine_reviews")
+        return tidy(reviews, load_rules(spark, self.data_dir))
 
     def _counts(self) -> DataFrame:
         corpus = Corpus.from_tidied_table(self.data_dir, self.outputs, CONTENT_LEMMAS)
@@ -82,7 +83,10 @@ class StagedRun:
 
 @job
 def clean_and_mine_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bucket_size: int = BUCKET_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Prepare the counts, stop, then resume for the models; report each stage's stored rows.
 

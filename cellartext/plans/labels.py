@@ -15,7 +15,8 @@ SAMPLE_ONE_IN = {"red": 60, "white": 30}
 @job
 def variety_province_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the provinces in which each of the four studied varieties is reviewed."""
-    return typed_reviews(spark, data_dir).where(is_studied()).select("variety", "province").distinct()
+    studied = typed_reviews(spark, data_dir).where(is_studied())
+    return studied.select("variety", "province").distinct()
 
 
 @job
@@ -37,4 +38,5 @@ def province_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reviews_by_type(spark: SparkSession, data_dir: str, seed: int = 2020) -> DataFrame:
     """Draw one in 60 red and one in 30 white reviews that have content, for quick model trials."""
     corpus = Corpus.from_raw(spark, data_dir, UNLABELLED_WORDS).where(is_red_or_white())
-    return sample_one_in(corpus.reviews_with_words("type"), "type", SAMPLE_ONE_IN, "review_id", seed)
+    eligible = corpus.reviews_with_words("type")
+    return sample_one_in(eligible, "type", SAMPLE_ONE_IN, "review_id", seed)

@@ -7,7 +7,8 @@ PROVINCES_OF_STUDIED_VARIETIES = f"""
     SELECT DISTINCT variety, province FROM ({TIDIED_REVIEWS}) WHERE type = 'red' AND {IS_STUDIED}"""
 
 RED_AND_WHITE_LABELS = f"""
-    SELECT review_id, variety, type FROM ({TIDIED_REVIEWS}) WHERE regexp_matches(type, 'red|white')"""
+    SELECT review_id, variety, type FROM ({TIDIED_REVIEWS})
+    WHERE regexp_matches(type, 'red|white')"""
 
 TYPES_BY_PROVINCE = f"""
     SELECT province, count(*) FILTER (type = 'red') AS n_red,

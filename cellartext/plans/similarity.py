@@ -79,9 +79,7 @@ def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5)
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     distances = cosine_distances(pooled_weights(corpus.variety_counts()))
     typed = store(distances.documents.frame.join(corpus.variety_types(), "document"))
-    others = typed.select(
-        F.col("index").alias("other"), F.col("document").alias("neighbour"), F.col("type").alias("its_type")
-    )
+    others = typed.renamed(index="other", document="neighbour", type="its_type")
     nearest = lookup_join(distances.nearest(n_neighbours, decimals=9), typed, "index")
     same_type = (F.col("type") == F.col("its_type")).alias("same_type")
     return lookup_join(nearest, others, "other").select(
@@ -105,5 +103,5 @@ def variety_map(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every single review on a plane by its wording, without a table of all distances."""
-    places = maps.principal_components(review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS)))
-    return places.withColumnRenamed("document", "review_id")
+    weights = review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS))
+    return maps.principal_components(weights).withColumnRenamed("document", "review_id")

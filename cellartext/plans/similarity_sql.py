@@ -44,7 +44,8 @@ BUCKET_DISTANCES = _distances(BUCKET_LEMMA_COUNTS)
 
 _WINERY_WORD_COUNTS = f"""
     SELECT winery, word, count(*) FROM ({content_words()})
-    WHERE winery IS NOT NULL AND NOT list_contains({tokens("coalesce(title, '')")}, word) GROUP BY ALL"""
+    WHERE winery IS NOT NULL AND NOT list_contains({tokens("coalesce(title, '')")}, word)
+    GROUP BY ALL"""
 DISTINCTIVE_WINERY_WORDS = f"""
     WITH weights AS MATERIALIZED ({_weights(_WINERY_WORD_COUNTS)})
     SELECT w.document AS winery, w.word, w.weight, (1 + count(o.word))::INTEGER AS place

@@ -39,7 +39,9 @@ def fit_words_and_stems(counts: DataFrame, outputs: Outputs) -> dict[str, TopicM
 
 
 @job
-def topic_term_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_term_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit four topics to the variety study's documents; give each word's probability in each."""
     return _variety_topics(spark, data_dir, output_dir).beta
 
@@ -66,19 +68,25 @@ def dominant_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def topic_term_spread(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_term_spread(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the words and the stems that most separate two topics of the red and white varieties."""
     return _report_on_both_models(spark, data_dir, output_dir, topic_reports.term_spread)
 
 
 @job
-def shared_topic_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shared_topic_terms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the words and the stems that rank high in both topics, and the side each leans to."""
     return _report_on_both_models(spark, data_dir, output_dir, topic_reports.shared_terms)
 
 
 @job
-def two_topic_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def two_topic_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label each red or white variety with the stronger of two topics, and say how clearly."""
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     model = fit_and_write(corpus.variety_counts(), 2, Outputs(spark, output_dir))

@@ -34,7 +34,9 @@ def tidy_deliveries(feed: DataFrame, rules: Rules) -> DataFrame:
 
 
 @job
-def merge_review_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_review_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert new and corrected reviews into the tidied table, and show each row's ``origin``."""
     outputs = Outputs(spark, output_dir)
     feed = read_input(spark, data_dir, "review_feed")
@@ -47,10 +49,11 @@ def merge_review_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     table.add(delivered)
 
     merged, is_delivered = table.read_with_versions(), F.col("_version") == table.version()
-    known = read_input(spark, data_dir, "wine_reviews").select("review_id", F.lit("updated").alias("origin"))
-    from_feed = merged.where(is_delivered).join(known, "review_id", "left").fillna({"origin": "inserted"})
+    published = read_input(spark, data_dir, "wine_reviews")
+    known = published.select("review_id", F.lit("updated").alias("origin"))
+    from_feed = merged.where(is_delivered).join(known, "review_id", "left")
     kept = merged.where(~is_delivered).withColumn("origin", F.lit("kept"))
-    return kept.unionByName(from_feed).drop("_version")
+    return kept.unionByName(from_feed.fillna({"origin": "inserted"})).drop("_version")
 
 
 @job
@@ -68,7 +71,9 @@ def reclassify_after_lookup_update(
 
 
 @job
-def refresh_term_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_term_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed, bring the stored per-variety word counts up to date and list what changed.
 
     Only changed reviews are split into words again. A new or vanished label can remove or restore

@@ -5,7 +5,8 @@ from cellartext.plans.words_sql import VARIETY_WORD_COUNTS, variety_word_counts
 
 LATEST_DELIVERIES = tidied("""
     SELECT review_id, * EXCLUDE (review_id, issued_at) FROM review_feed
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY issued_at DESC, delivery_id DESC) = 1""")
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY issued_at DESC, delivery_id DESC) = 1
+""")
 
 MERGED_REVIEWS = f"""
     SELECT *, 'kept' AS origin FROM ({TIDIED_REVIEWS})

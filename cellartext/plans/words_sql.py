@@ -38,7 +38,8 @@ def content_words(tidied: str = TIDIED_REVIEWS, stop_list: str = "long") -> str:
     return f"""
     WITH reviews AS MATERIALIZED ({tidied})
     FROM (SELECT * EXCLUDE (description), unnest({tokens("description")}) AS word FROM reviews)
-    WHERE {_is_kept(stop_list)} AND word NOT IN (SELECT word FROM ({_label_words("FROM reviews")}))"""
+    WHERE {_is_kept(stop_list)}
+        AND word NOT IN (SELECT word FROM ({_label_words("FROM reviews")}))"""
 
 
 def variety_word_counts(tidied: str, stop_list: str = "long") -> str:
@@ -97,7 +98,8 @@ TOP_WORDS_PER_VARIETY = f"""
 
 SEPARATING_WORDS = f"""
     WITH smoothed AS (
-        SELECT word, 1 + sum(if(type = 'red', n, 0)) AS red, 1 + sum(if(type = 'white', n, 0)) AS white
+        SELECT word, 1 + sum(if(type = 'red', n, 0)) AS red,
+               1 + sum(if(type = 'white', n, 0)) AS white
         FROM ({VARIETY_WORD_COUNTS}) JOIN ({VARIETY_CLASSES}) ON variety = document GROUP BY word
     ), candidates AS (
         SELECT word, red / sum(red) OVER () AS red_share, white / sum(white) OVER () AS white_share,
@@ -105,11 +107,13 @@ SEPARATING_WORDS = f"""
         FROM smoothed QUALIFY red_share > 0.001 OR white_share > 0.001
     )
     FROM candidates c
-    WHERE (SELECT count(*) FROM candidates o WHERE abs(o.log_ratio) - abs(c.log_ratio) > 1e-12) < 30"""
+    WHERE (SELECT count(*) FROM candidates o
+           WHERE abs(o.log_ratio) - abs(c.log_ratio) > 1e-12) < 30"""
 
 _PAIRS = f"""
     SELECT review_id, type, word AS word1, lead(word) OVER in_order AS word2 FROM ({_TYPED_WORDS})
-    WINDOW in_order AS (PARTITION BY review_id ORDER BY pos) QUALIFY lead(pos) OVER in_order = pos + 1"""
+    WINDOW in_order AS (PARTITION BY review_id ORDER BY pos)
+    QUALIFY lead(pos) OVER in_order = pos + 1"""
 
 REVIEW_PAIR_COUNTS = f"""
     SELECT review_id, word1 || ' ' || word2 AS bigram, count(*) AS n FROM ({_PAIRS}) GROUP BY ALL"""
@@ -129,4 +133,5 @@ PAIR_GRAPH_NODES = f"""
     )
     FROM (SELECT type, word, count(*) FILTER (outgoing) AS out_degree,
                  count(*) FILTER (NOT outgoing) AS in_degree FROM ends GROUP BY ALL)
-    JOIN (SELECT type, word, min(other) AS component FROM reached GROUP BY ALL) USING (type, word)"""
+    JOIN (SELECT type, word, min(other) AS component FROM reached GROUP BY ALL)
+    USING (type, word)"""

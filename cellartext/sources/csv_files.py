@@ -1,4 +1,4 @@
-"""Well-formed CSV files: inputs, exports for spreadsheets and statistics tools, and the way back."""
+"""Well-formed CSV files: inputs, exports for other tools, and their way back in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +19,17 @@ _EXPORT_LINE_END = "\n"
 _EXPORTED = {name: kind for name, kind in TIDIED.items() if name != "review_id"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, line_end: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, line_end: str | None = None
+) -> DataFrame:
     """Read files with a header, by position. Text is trimmed, and blank or NA is null.
 
     Line ends are detected unless they are given. A malformed record stops the job; ``raw_files``
     has the tolerant readers.
     """
-    rows = spark.read.csv(path, ddl(schema), multiLine=True, mode="FAILFAST", lineSep=line_end, **_DIALECT)
-    return rows.withColumns({name: clean_value(name) for name in schema if schema[name] == "string"})
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
+    texts = {name: clean_value(name) for name, kind in schema.items() if kind == "string"}
+    return reader.csv(path, ddl(schema), lineSep=line_end).withColumns(texts)
 
 
 def write_csv(rows: DataFrame, path: str) -> str:

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet or CSV file, or a folder of them, each, side by side in one folder."""
+"""The input tables: Parquet or CSV files or folders, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from cellartext.sources.schemas import INPUT_TABLES, ddl
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """``<data_dir>/<name>.parquet``, or ``<name>.csv`` if only that exists."""
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    return csv if not Location(spark, parquet).exists() and Location(spark, csv).exists() else parquet
+    return next((path for path in (parquet, csv) if Location(spark, path).exists()), parquet)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -27,12 +27,15 @@ def parse_reviews(files: DataFrame) -> DataFrame:
     ``malformed`` marks a wrong number of fields, an unreadable number or a missing review_id.
     """
     numbers = {
-        name: csv_text.typed_value(F.col(name), kind) for name, kind in REVIEW.items() if kind != "string"
+        name: csv_text.typed_value(
+            F.col(name), kind
+        ) for name, kind in REVIEW.items() if kind != "string"
     }
     malformed = (F.size("fields") != len(REVIEW)) | F.col("review_id").isNull()
     for name, number in numbers.items():
         malformed |= F.col(name).isNotNull() & number.isNull()
-    return _by_position(files, REVIEW).withColumns(numbers | {"malformed": malformed}).drop("fields")
+    records = _by_position(files, REVIEW)
+    return records.withColumns(numbers | {"malformed": malformed}).drop("fields")
 
 
 def parse_type_lists(files: DataFrame) -> DataFrame:
@@ -42,8 +45,12 @@ def parse_type_lists(files: DataFrame) -> DataFrame:
         return F.nullifzero(F.array_position("header", name)).cast("int")
 
     records = _data_records(files.withColumn("header", csv_text.header("content")))
-    positions = {"variety": position("variety"), "type": F.coalesce(position("type"), position("types"))}
-    columns = {name: csv_text.field_value(F.try_element_at("fields", at)) for name, at in positions.items()}
+    positions = {
+        "variety": position("variety"), "type": F.coalesce(position("type"), position("types"))
+    }
+    columns = {
+        name: csv_text.field_value(F.try_element_at("fields", at)) for name, at in positions.items()
+    }
     return records.withColumns(columns).drop("header", "fields")
 
 

@@ -101,7 +101,8 @@ class KeyedTable(Table):
         if not all(v.label for v in later):
             return None
         keys = (self._scan(*later) if later else self.read().limit(0)).select(self.key)
-        return self.read(version).join(keys, self.key, "semi"), self.read().join(keys, self.key, "semi")
+        old, new = self.read(version), self.read()
+        return old.join(keys, self.key, "semi"), new.join(keys, self.key, "semi")
 
     def read_with_versions(self) -> DataFrame:
         """The current rows, each with the ``_version`` that wrote it."""

@@ -67,7 +67,8 @@ class VersionedFolder:
         return filter(self._is_finished, newest_first)
 
     def _started(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, Location(self._spark, self.path).names()))
+        names = Location(self._spark, self.path).names()
+        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
         return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
 
     def _is_finished(self, version: Version) -> bool:

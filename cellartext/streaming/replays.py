@@ -25,7 +25,8 @@ _SEED = 2020
 def replay(spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink) -> DataFrame:
     """Stream a whole input table into a sink that is still empty, and return the sink's table."""
     landing = f"{sink.table.folder.path}/landing"
-    for number, portion in enumerate(read_input(spark, data_dir, name).randomSplit([1.0] * PORTIONS, _SEED)):
+    portions = read_input(spark, data_dir, name).randomSplit([1.0] * PORTIONS, _SEED)
+    for number, portion in enumerate(portions):
         # A second replay into the same table would deliver every row again, so it is refused.
         portion.write.parquet(landing, mode="append" if number else "errorifexists")
         stream = spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(landing)
@@ -34,14 +35,18 @@ def replay(spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink) -> D
 
 
 @job
-def stream_tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tidy_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean reviews as they arrive and append them to the tidied table, exactly once."""
     sink = sinks.tidied_reviews(Outputs(spark, output_dir), load_rules(spark, data_dir))
     return replay(spark, data_dir, "wine_reviews", sink)
 
 
 @job
-def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the latest cleaned version of every review in a feed with late and repeated rows."""
     sink = sinks.latest_deliveries(Outputs(spark, output_dir), load_rules(spark, data_dir))
     review_id, *others = TIDIED
@@ -63,16 +68,22 @@ def stream_unclassified_varieties(
 
 
 @job
-def stream_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_word_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep running word frequencies of red and of white reviews as they arrive."""
     stop_list = store(load_stop_list(spark, data_dir, "short"))
-    sink = sinks.running_word_counts(Outputs(spark, output_dir), load_rules(spark, data_dir), stop_list)
+    outputs, rules = Outputs(spark, output_dir), load_rules(spark, data_dir)
+    sink = sinks.running_word_counts(outputs, rules, stop_list)
     return replay(spark, data_dir, "wine_reviews", sink)
 
 
 @job
 def stream_review_buckets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, bucket_size: int = BUCKET_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Fill the variety study's buckets as reviews arrive, so that full ones can be used early."""
     outputs, rules = Outputs(spark, output_dir), load_rules(spark, data_dir)
@@ -82,7 +93,9 @@ def stream_review_buckets(
 
 
 @job
-def stream_topic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_topic_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the red-versus-white topic model, load it and score the feed's deliveries with it."""
     outputs = Outputs(spark, output_dir)
     beta = outputs.write("beta", fit_topics(variety_term_counts(spark, data_dir), 2).beta)

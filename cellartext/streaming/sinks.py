@@ -47,7 +47,8 @@ class Sink:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that needs only a trigger. The stream's progress is kept with the table."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.table.folder.path}/progress")
+        progress = f"{self.table.folder.path}/progress"
+        writer = stream.writeStream.option("checkpointLocation", progress)
         return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
 
 
@@ -94,7 +95,8 @@ def filling_buckets(
     dealt = CountTable(outputs.spark, outputs.path("dealt"), variety | {"n": "bigint"}, ["variety"])
 
     def deal(reviews: DataFrame, label: str) -> None:
-        found = words.split_words(_typed(reviews, rules).where(is_studied()), "review_id", "variety")
+        studied = _typed(reviews, rules).where(is_studied())
+        found = words.split_words(studied, "review_id", "variety")
         kept = words.drop_words(found, non_content).select("review_id", "variety").distinct()
         numbered = number_within_groups(kept, "variety", ["review_id"], "seq")
         bucket = bucket_of(F.zeroifnull("n") + F.col("seq"), size)
@@ -120,8 +122,9 @@ def topic_scores(outputs: Outputs, beta: DataFrame) -> Sink:
     model = betas_by_word(beta)
 
     def score(feed: DataFrame) -> DataFrame:
-        texts = feed.select("delivery_id", "review_id", "description").distinct()
-        scored = score_texts(repair_columns(texts, ["description"]), model, "delivery_id", "review_id")
+        delivery = ("delivery_id", "review_id")
+        texts = feed.select(*delivery, "description").distinct()
+        scored = score_texts(repair_columns(texts, ["description"]), model, *delivery)
         gammas = {"topic1": F.col("gammas")[0], "topic2": F.col("gammas")[1]}
         return scored.withColumns(gammas).withColumn("cluster", stronger_topic())
 

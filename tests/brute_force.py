@@ -19,7 +19,8 @@ def damage(text, charset="windows-1252"):
 
 def repair(text):
     try:
-        return b"".join(c.encode("latin-1" if ord(c) < 256 else "windows-1252") for c in text).decode()
+        encoded = (c.encode("latin-1" if ord(c) < 256 else "windows-1252") for c in text)
+        return b"".join(encoded).decode()
     except (UnicodeError, TypeError):
         return text
 
@@ -73,7 +74,8 @@ def ward_merges(distances):
     for _ in range(len(distances) - 1):
         a, b = np.unravel_index((squared <= squared.min() + 1e-13).argmax(), squared.shape)
         merges.append((a, b, np.sqrt(squared[a, b]), int(size[a] + size[b])))
-        weighted = (size[a] + size) * squared[a] + (size[b] + size) * squared[b] - size * squared[a, b]
+        weighted = (size[a] + size) * squared[a] + (size[b] + size) * squared[b]
+        weighted -= size * squared[a, b]
         squared[a] = squared[:, a] = weighted / (size[a] + size[b] + size)
         squared[b] = squared[:, b] = np.inf
         size[a] += size[b]
@@ -160,11 +162,13 @@ def classical_scaling(distances, n_axes):
 
 def top_terms(beta):
     place = beta.groupby("topic")["beta"].rank("min", ascending=False).astype(int)
-    return beta.assign(place=place, plot_key=beta["term"] + "___" + beta["topic"].astype(str))[place <= 10]
+    plot_key = beta["term"] + "___" + beta["topic"].astype(str)
+    return beta.assign(place=place, plot_key=plot_key)[place <= 10]
 
 
 def two_topics(beta):
-    wide = beta.pivot(index="term", columns="topic", values="beta").set_axis(["topic1", "topic2"], axis=1)
+    wide = beta.pivot(index="term", columns="topic", values="beta")
+    wide.columns = ["topic1", "topic2"]
     return wide.assign(log_ratio=np.log2(wide["topic2"] / wide["topic1"])).reset_index()
 
 
@@ -175,14 +179,16 @@ def term_spread(beta):
 
 def shared_terms(beta):
     both = two_topics(beta[beta["beta"].rank(method="min", ascending=False) <= 100]).dropna()
-    return both.assign(side=np.where(both["topic1"] > both["topic2"], "red", "white")).drop(columns="log_ratio")
+    side = np.where(both["topic1"] > both["topic2"], "red", "white")
+    return both.assign(side=side).drop(columns="log_ratio")
 
 
 def porter2(word):
     """The published algorithm step by step, with the regions as positions."""
     irregular = "skis:ski skies:sky dying:die lying:lie tying:tie idly:idl gently:gentl ugly:ugli"
     special = _pairs(f"{irregular} early:earli only:onli singly:singl")
-    if len(word) <= 2 or word in ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes", *special):
+    invariant = ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")
+    if len(word) <= 2 or word in invariant or word in special:
         return special.get(word, word)
     letters = list(word.removeprefix("'"))
     for at, letter in enumerate(letters):
@@ -205,7 +211,9 @@ def porter2(word):
         word = start + ("i" if len(start) > 1 else "ie")
     elif suffix == "s" and re.search("[aeiouy]", start[:-1]):
         word = start
-    if word in ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"):
+    if word in (
+        "inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"
+    ):
         return word
 
     start, suffix = _split_longest(word, ["eed", "eedly", "ed", "edly", "ing", "ingly"])
@@ -224,7 +232,8 @@ def porter2(word):
         ation:ate ator:ate alism:al aliti:al alli:al fulness:ful ousli:ous ousness:ous iveness:ive
         iviti:ive biliti:ble bli:ble ogi:og fulli:ful lessli:less li:"""
     step3 = "tional:tion ational:ate alize:al icate:ic iciti:ic ical:ic ful: ness: ative:"
-    step4 = "al: ance: ence: er: ic: able: ible: ant: ement: ment: ent: ism: ate: iti: ous: ive: ize: ion:"
+    step4 = """al: ance: ence: er: ic: able: ible: ant: ement: ment: ent: ism: ate: iti: ous: ive:
+        ize: ion:"""
     preceded_by = {"ogi": "l", "li": tuple("cdeghkmnrt"), "ion": ("s", "t")}
     for table, region in ((_pairs(step2), r1), (_pairs(step3), r1), (_pairs(step4), r2)):
         start, suffix = _split_longest(word, table)
@@ -233,8 +242,12 @@ def porter2(word):
             word = start + table[suffix]
 
     start = word[:-1]
-    silent_e = word.endswith("e") and (len(start) >= r2 or (len(start) >= r1 and not _ends_short(start)))
-    return (start if silent_e or (word.endswith("ll") and len(start) >= r2) else word).replace("Y", "y")
+    silent_e = word.endswith("e") and (
+        len(start) >= r2 or (len(start) >= r1 and not _ends_short(start))
+    )
+    if silent_e or (word.endswith("ll") and len(start) >= r2):
+        word = start
+    return word.replace("Y", "y")
 
 
 def _pairs(text):

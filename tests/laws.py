@@ -7,7 +7,7 @@ from tests import brute_force
 
 
 def assert_topic_laws(counts, beta, gamma, k):
-    """Both tables are complete distributions, and explain the counts better than word frequencies."""
+    """Both tables are whole distributions that explain the counts better than frequencies do."""
     document, word, n = (counts[column] for column in counts.columns)
     topics = beta.pivot(index="term", columns="topic", values="beta")
     mixtures = gamma.pivot(index="document", columns="topic", values="gamma")
@@ -31,7 +31,9 @@ def assert_kmeans_laws(vectors, clusters, k, distances=None):
     assert all(len(found) == 1 for found in clusters_of_vector.values())
     used, own = np.unique(labels, return_inverse=True)
     assert len(used) == min(k, len(clusters_of_vector)) and set(used) <= set(range(1, k + 1))
-    gaps = np.array([np.linalg.norm(points - points[labels == c].mean(axis=0), axis=1) for c in used])
+    gaps = np.array(
+        [np.linalg.norm(points - points[labels == c].mean(axis=0), axis=1) for c in used]
+    )
     own_gap = gaps[own, np.arange(len(points))]
     assert (own_gap <= gaps.min(axis=0) + 1e-9).mean() >= 0.99
     if distances is not None:
@@ -68,7 +70,9 @@ def assert_near_neighbours(found, vectors):
     vectors = vectors[vectors.any(axis=1)]
     assert list(found.index) == list(vectors.index)
     units = brute_force.unit_rows(vectors)
-    best = np.concatenate([np.partition(part @ units.T, -2)[:, -2] for part in np.array_split(units, 20)])
+    best = np.concatenate(
+        [np.partition(part @ units.T, -2)[:, -2] for part in np.array_split(units, 20)]
+    )
     neighbour, distance = (found[column].to_numpy() for column in found.columns)
     matched = ~np.isnan(distance)
     cosines = (units[matched] * units[vectors.index.get_indexer(neighbour[matched])]).sum(axis=1)
@@ -79,4 +83,5 @@ def assert_near_neighbours(found, vectors):
 
 def purity(clusters, truth):
     """The share of rows that have their cluster's most common true label."""
-    return truth.groupby(clusters).agg(lambda labels: labels.value_counts().max()).sum() / truth.count()
+    agreeing = truth.groupby(clusters).agg(lambda labels: labels.value_counts().max())
+    return agreeing.sum() / truth.count()

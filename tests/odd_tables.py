@@ -15,14 +15,17 @@ from tests.brute_force import damage
 RED_WORDS = "cherries plum oak tannins pepper leather smoke cedar currants crème".split()
 WHITE_WORDS = "lemons pear flint acidity peach honey limes chalk blossom jalapeño".split()
 OTHER_WORDS = "the wine is aromas of it's it’s 2019 13.5% full-bodied Merlot ridge na ٣rd 山".split()
-ODD_TEXTS = [None, "", " \t", "NA", "Oak", "the of is", 'A "PLUM",\nor\\ two\t', damage(damage("crème"))]
-VARIETIES = [
-    *["Pinot Noir"] * 14,
-    *["Merlot", "Syrah", "Cabernet Sauvignon", "Velmar", "White Blend"] * 2,
-    *["pinot noir", " Merlot", "Apple", "Port", "Portuguese", "Müller-Thurgau", "Rosavel", "Dulza"],
-    *["St. Orvane", "Sta Orvane", "Velmar-Syrah", "Twofold", "Tonalo", "Velmar Nano", "Red Champagne"],
-    *["Grünzel", damage("Grünzel"), damage("Žolta"), "", None],
+ODD_TEXTS = [
+    None, "", " \t", "NA", "Oak", "the of is", 'A "PLUM",\nor\\ two\t', damage(damage("crème"))
 ]
+COMMON_VARIETIES = ["Merlot", "Syrah", "Cabernet Sauvignon", "Velmar", "White Blend"]
+RARE_VARIETIES = (
+    "pinot noir| Merlot|Apple|Port|Portuguese|Müller-Thurgau|Rosavel|Dulza|St. Orvane|Sta Orvane|"
+    "Velmar-Syrah|Twofold|Tonalo|Velmar Nano|Red Champagne|Grünzel"
+).split("|")
+BROKEN_VARIETIES = [damage("Grünzel"), damage("Žolta"), "", None]
+VARIETIES = ["Pinot Noir"] * 14 + COMMON_VARIETIES * 2 + RARE_VARIETIES + BROKEN_VARIETIES
+RED_GRAPES = ["Pinot Noir", "Merlot", "Merlot", " Syrah\t", "Cabernet Sauvignon", "St. Orvane"]
 PLACES = ["North Ridge", "Côte Basse", damage("Côte Basse"), "north ridge ", "", None, None]
 TITLES = ["Cedar Hill 2012", "Lot 12345", "Bin |999 2015", "NV Honey", damage("Château 1999"), None]
 TASTERS = ["Ysa D?Quorr", "D?Quorr", "ysa d'quorr", "Bo Zhölm", damage("Bo Zhölm"), "", None]
@@ -41,7 +44,10 @@ def write_tables(folder, **tables):
     folder.mkdir(exist_ok=True)
     for name, columns in INPUT_TABLES.items():
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
-        rows = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in tables.get(name, [])]
+        rows = [
+            row if isinstance(row, dict) else dict(zip(columns, row))
+            for row in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -53,20 +59,26 @@ def odd_tables():
     reviews = [_review(chance, review_id) for review_id in ids]
     reviews += [reviews[3] | {"review_id": 500 + copy} for copy in range(12)]
     feed = [
-        {"delivery_id": number, "issued_at": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(chance.randrange(3))}
+        {
+            "delivery_id": number,
+            "issued_at": datetime(2024, 1, 1, tzinfo=UTC) + timedelta(chance.randrange(3)),
+        }
         | _review(chance, chance.choice([*ids[:15], 900, 901, 902]))
         for number in range(60)
     ]
-    feed.append(feed[0] | {"delivery_id": 60, "review_id": 903, "variety": "Novel", "province": "Plum Bay"})
+    feed.append(
+        feed[0] | {"delivery_id": 60, "review_id": 903, "variety": "Novel", "province": "Plum Bay"}
+    )
     return {
         "wine_reviews": reviews,
         "review_feed": feed + feed[:20],
-        "red_types": [
-            *[(name, "red") for name in ("Pinot Noir", "Merlot", "Merlot", " Syrah\t", "Cabernet Sauvignon")],
-            *[("St. Orvane", "red"), ("Twofold", "red"), ("Agni\xa0[fr]", "red"), (None, "red"), ("", "red")],
+        "red_types": [(name, "red") for name in (*RED_GRAPES, "Twofold", "Agni\xa0[fr]", None, "")],
+        "white_types": [
+            (name, "white") for name in ("Velmar", "Twofold", damage("Grünzel"), "Mü", "Žolta")
+        ],
+        "misc_types": [
+            ("Tonalo", "NA"), ("Portuguese", "Red"), ("Velmar", None), ("NA", "red"), (None, None)
         ],
-        "white_types": [(name, "white") for name in ("Velmar", "Twofold", damage("Grünzel"), "Mü", "Žolta")],
-        "misc_types": [("Tonalo", "NA"), ("Portuguese", "Red"), ("Velmar", None), ("NA", "red"), (None, None)],
         "lookup_files": [("lists/more.csv", "\ufefftype,variety\r\nwhite,Tonalo\r\nred,Nano")],
         "manual_fixes": [
             (4, "type", "Rosavel", "rosé"),
@@ -79,8 +91,22 @@ def odd_tables():
             (8, "variety", damage("Žolta"), "Zolta"),
             (9, "variety", "Nowhere", "Somewhere"),
         ],
-        "stop_words": [("the", "b"), ("the", "a"), ("the", "a"), ("is", "a"), ("of", "b"), ("it's", "a"), ("wine", "b")],
-        "lemmas": [("cherries", "cherry"), ("lemons", "limes"), ("limes", "lime"), ("tannins", "the"), ("chalk", "2")],
+        "stop_words": [
+            ("the", "b"),
+            ("the", "a"),
+            ("the", "a"),
+            ("is", "a"),
+            ("of", "b"),
+            ("it's", "a"),
+            ("wine", "b"),
+        ],
+        "lemmas": [
+            ("cherries", "cherry"),
+            ("lemons", "limes"),
+            ("limes", "lime"),
+            ("tannins", "the"),
+            ("chalk", "2"),
+        ],
     }
 
 
@@ -92,7 +118,9 @@ def _review(chance, review_id):
     return {
         "review_id": review_id,
         "country": chance.choice(["Orlandia", None]),
-        "description": chance.choice([text] * 5 + [damage(text), damage(text) + " é", chance.choice(ODD_TEXTS)]),
+        "description": chance.choice(
+            [text] * 5 + [damage(text), damage(text) + " é", chance.choice(ODD_TEXTS)]
+        ),
         "designation": chance.choice(["Cuvée", damage("Cuvée"), None]),
         "points": chance.choice([80, 100, None]),
         "price": chance.choice([9.99, 1e7, None]),

@@ -28,8 +28,14 @@ def matrix_of(spark, vectors):
     dense = np.asarray(vectors, dtype=float)
     cells = [(row, term, dense[row, term]) for row, term in zip(*dense.nonzero())]
     cells += [(row, None, None) for row in range(len(dense)) if not dense[row].any()]
-    vocabulary = frame(spark, [(f"w{term}", term) for term in range(dense.shape[1])], "word string, term bigint")
-    return TermMatrix(frame(spark, cells, "document bigint, term bigint, value double"), store(vocabulary), len(cells))
+    vocabulary = frame(
+        spark, [(f"w{term}", term) for term in range(dense.shape[1])], "word string, term bigint"
+    )
+    return TermMatrix(
+        frame(spark, cells, "document bigint, term bigint, value double"),
+        store(vocabulary),
+        len(cells),
+    )
 
 
 def rows_of(result):
@@ -81,11 +87,16 @@ def assert_matches_sql(result, connection, statement):
     assert [(f.name, str(f.type).split(",")[0]) for f in found.schema] == [
         (f.name, str(f.type).split(",")[0]) for f in expected.schema
     ]
-    assert_same_rows(found.to_pandas(), expected.cast(pa.schema(f.with_nullable(True) for f in found.schema)).to_pandas())
+    assert_same_rows(
+        found.to_pandas(),
+        expected.cast(pa.schema(f.with_nullable(True) for f in found.schema)).to_pandas(),
+    )
 
 
 def assert_same_rows(found, expected):
     assert list(found.columns) == list(expected.columns)
     exact_first = sorted(found.columns, key=lambda name: found[name].dtype.kind == "f")
-    found, expected = (rows.sort_values(exact_first, ignore_index=True) for rows in (found, expected))
+    found, expected = (
+        rows.sort_values(exact_first, ignore_index=True) for rows in (found, expected)
+    )
     pd.testing.assert_frame_equal(found, expected, check_dtype=False, rtol=1e-9, atol=1e-9)

@@ -27,4 +27,5 @@ def test_no_reviews_give_no_rows(spark, empty_dir, job):
 
 
 def test_stages_without_rows_still_finish(spark, empty_dir):
-    assert dict(rows_of(end_to_end.clean_and_mine_run(spark, empty_dir))) == dict.fromkeys(end_to_end.STAGES, 0)
+    stored = rows_of(end_to_end.clean_and_mine_run(spark, empty_dir))
+    assert dict(stored) == dict.fromkeys(end_to_end.STAGES, 0)

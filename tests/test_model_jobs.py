@@ -46,12 +46,14 @@ def test_vocabulary_estimates(spark, data_dir, sql):
         FROM ({words_sql.PLAIN_WORDS}) JOIN wine_reviews USING (review_id)
         WHERE variety IS NOT NULL GROUP BY variety""")
     both = to_pandas(words.approx_vocabulary_sizes(spark, data_dir)).merge(exact, "outer")
-    assert (abs(both["n_distinct"] - both["true_size"]) <= np.maximum(2, 0.05 * both["true_size"])).all()
+    error = abs(both["n_distinct"] - both["true_size"])
+    assert (error <= np.maximum(2, 0.05 * both["true_size"])).all()
 
 
 def test_frequent_pair_estimates(spark, data_dir, sql):
     exact = sql(f"""
-        SELECT type, word1 || ' ' || word2 AS bigram, n AS true_n, sum(n) OVER (PARTITION BY type) AS total
+        SELECT type, word1 || ' ' || word2 AS bigram, n AS true_n,
+               sum(n) OVER (PARTITION BY type) AS total
         FROM ({words_sql.PAIR_COUNTS_BY_TYPE})""")
     both = to_pandas(words.approx_frequent_bigrams(spark, data_dir)).merge(exact, "outer")
     listed = both["n"].notna()
@@ -60,16 +62,25 @@ def test_frequent_pair_estimates(spark, data_dir, sql):
 
 
 def test_sample_sizes_follow_the_eligible_reviews(by_review, sql):
-    eligible = sql(f"SELECT DISTINCT review_id, type FROM ({words_sql.content_words(stop_list='short')})")
-    types, drawn = eligible.set_index("review_id")["type"], by_review(labels.sample_reviews_by_type)["type"]
+    eligible = sql(
+        f"SELECT DISTINCT review_id, type FROM ({words_sql.content_words(stop_list='short')})"
+    )
+    types = eligible.set_index("review_id")["type"]
+    drawn = by_review(labels.sample_reviews_by_type)["type"]
     assert drawn.index.is_unique and drawn.equals(types[drawn.index])
-    sizes = {name: np.rint((types == name).sum() / one_in) for name, one_in in (("red", 60), ("white", 30))}
+    sizes = {
+        name: np.rint((types == name).sum() / one_in)
+        for name, one_in in (("red", 60), ("white", 30))
+    }
     assert drawn.value_counts().to_dict() == sizes
 
 
 def test_ward_tree_and_clusters_of_the_varieties(spark, data_dir, variety_vectors):
     names, distances = variety_vectors.index, brute_force.cosine_distances(variety_vectors)
-    assert_same_rows(to_pandas(clusters.ward_merge_tree(spark, data_dir)), brute_force.merge_tree(variety_vectors))
+    assert_same_rows(
+        to_pandas(clusters.ward_merge_tree(spark, data_dir)),
+        brute_force.merge_tree(variety_vectors),
+    )
     expected = pd.DataFrame({"document": names, "cluster": brute_force.ward_clusters(distances, 4)})
     assert_same_rows(to_pandas(clusters.ward_clusters(spark, data_dir)), expected)
 
@@ -114,11 +125,15 @@ def test_nearest_reviews(by_review, review_vectors):
     laws.assert_near_neighbours(by_review(similarity.approx_nearest_reviews), review_vectors)
 
 
-def test_dense_groups_of_reviews_are_tight_and_mostly_of_one_colour(by_review, review_vectors, review_types):
+def test_dense_groups_of_reviews_are_tight_and_mostly_of_one_colour(
+    by_review, review_vectors, review_types
+):
     found = by_review(clusters.review_density_clusters)
     assert found["type"].equals(review_types)
     units = brute_force.unit_rows(review_vectors)
-    ninth = np.concatenate([np.partition(part @ units.T, -10)[:, -10] for part in np.array_split(units, 20)])
+    ninth = np.concatenate(
+        [np.partition(part @ units.T, -10)[:, -10] for part in np.array_split(units, 20)]
+    )
     excess = (found["core_distance"][review_vectors.index] - (1 - ninth)).dropna()
     assert excess.min() > -1e-9 and (excess < 0.1).mean() > 0.9
 
@@ -145,16 +160,23 @@ def test_top_terms_come_from_the_written_fit(spark, data_dir, tmp_path):
 def test_dominant_topics_recover_the_varieties(spark, data_dir, tmp_path):
     found = to_pandas(topics.dominant_topics(spark, data_dir, str(tmp_path)))
     strongest = written(spark, tmp_path, "gamma").sort_values("gamma").groupby("document").tail(1)
-    assert_same_rows(found.drop(columns="variety"), strongest.rename(columns={"gamma": "top_gamma"}))
+    assert_same_rows(
+        found.drop(columns="variety"), strongest.rename(columns={"gamma": "top_gamma"})
+    )
     assert found["variety"].equals(found["document"].str.rstrip("0123456789"))
     assert laws.purity(found["topic"], found["variety"]) == 1
 
 
 @pytest.mark.parametrize(
     ("job", "report"),
-    [(topics.topic_term_spread, brute_force.term_spread), (topics.shared_topic_terms, brute_force.shared_terms)],
+    [
+        (topics.topic_term_spread, brute_force.term_spread),
+        (topics.shared_topic_terms, brute_force.shared_terms),
+    ],
 )
-def test_reports_on_words_and_stems_come_from_the_written_fits(spark, data_dir, tmp_path, job, report):
+def test_reports_on_words_and_stems_come_from_the_written_fits(
+    spark, data_dir, tmp_path, job, report
+):
     found = to_pandas(job(spark, data_dir, str(tmp_path)))
     for model in ("words", "stems"):
         expected = report(written(spark, tmp_path, f"{model}_beta"))
@@ -163,7 +185,11 @@ def test_reports_on_words_and_stems_come_from_the_written_fits(spark, data_dir,
 
 def test_two_topics_recover_red_and_white(spark, data_dir, sql, tmp_path):
     found = to_pandas(topics.two_topic_labels(spark, data_dir, str(tmp_path)))
-    gamma = found.rename(columns={"topic1": 1, "topic2": 2}).melt("document", [1, 2], "topic", "gamma")
-    laws.assert_topic_laws(sql(words_sql.VARIETY_WORD_COUNTS), written(spark, tmp_path, "beta"), gamma, 2)
-    assert found.eval("(cluster == 1) == (topic1 > topic2) and spread == abs(topic1 - topic2)").all()
+    numbered = found.rename(columns={"topic1": 1, "topic2": 2})
+    gamma = numbered.melt("document", [1, 2], "topic", "gamma")
+    laws.assert_topic_laws(
+        sql(words_sql.VARIETY_WORD_COUNTS), written(spark, tmp_path, "beta"), gamma, 2
+    )
+    assert found.eval("(cluster == 1) == (topic1 > topic2)").all()
+    assert found.eval("spread == abs(topic1 - topic2)").all()
     assert laws.purity(found["cluster"], found["type"]) > 0.9

@@ -43,11 +43,14 @@ def test_tidying_does_not_shuffle_the_reviews(spark, odd_dir, plan_of):
         (words.review_bigram_counts, "review_id:bigint,description:string,variety:string"),
     ],
 )
-def test_counting_reads_few_columns_splits_once_and_shuffles_once(spark, odd_dir, plan_of, job, columns):
+def test_counting_reads_few_columns_splits_once_and_shuffles_once(
+    spark, odd_dir, plan_of, job, columns
+):
     plan = plan_of(job(spark, odd_dir))
     assert f"ReadSchema: struct<{columns}>" in plan
     assert plan.count("regexp_extract_all") == shuffles(plan) == 1
 
 
 def test_a_large_variety_is_cut_to_its_top_words_before_the_shuffle(spark, odd_dir, plan_of):
-    assert re.search(r"rank\(n#\d+L\), 10, Partial", plan_of(words.top_words_per_variety(spark, odd_dir)))
+    plan = plan_of(words.top_words_per_variety(spark, odd_dir))
+    assert re.search(r"rank\(n#\d+L\), 10, Partial", plan)

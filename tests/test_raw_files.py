@@ -29,7 +29,10 @@ def expected_reviews(file_id, content):
 
 
 def expected_extracts(file_id, content):
-    return [(file_id, *(record + [None] * 6)[:6], len(record) != 6) for record in csv_records(content)[1:]]
+    return [
+        (file_id, *(record + [None] * 6)[:6], len(record) != 6)
+        for record in csv_records(content)[1:]
+    ]
 
 
 def test_review_files_match_the_standard_csv_reader(spark, data_dir, sql):
@@ -60,8 +63,12 @@ def test_random_files_match_the_standard_csv_reader(spark):
         ending = chance.choice(["\n", "\r\n"])
         writer = csv.writer(text, lineterminator=ending, quoting=chance.choice([csv.QUOTE_ALL, 0]))
         for _ in range(chance.randrange(5)):
-            writer.writerow("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randrange(9)))
-        contents.append(chance.choice(["", "\ufeff"]) + text.getvalue().removesuffix(chance.choice(["", ending])))
+            writer.writerow(
+                "".join(chance.choices(pieces, k=chance.randrange(4)))
+                for _ in range(chance.randrange(9))
+            )
+        mark, cut_off = chance.choice(["", "\ufeff"]), chance.choice(["", ending])
+        contents.append(mark + text.getvalue().removesuffix(cut_off))
     expected = [row for file in enumerate(contents) for row in expected_extracts(*file)]
     assert rows_of(raw_files.parse_extracts(files(spark, *contents))) == in_order(expected)
 
@@ -78,7 +85,8 @@ def test_numbers_must_be_plain_and_fit(spark):
     }
     content = "header\n" + "\n".join(f"{a},,,,{b},{c},,,,,,," for a, b, c in cases)
     found = raw_files.parse_reviews(files(spark, content))
-    assert rows_of(found.select("review_id", "points", "price", "malformed")) == in_order(cases.values())
+    numbers = found.select("review_id", "points", "price", "malformed")
+    assert rows_of(numbers) == in_order(cases.values())
 
 
 def test_a_stray_quote_does_not_swallow_later_records_and_long_fields_survive(spark):
@@ -89,7 +97,9 @@ def test_a_stray_quote_does_not_swallow_later_records_and_long_fields_survive(sp
 
 
 def test_type_list_columns_are_found_by_name_in_files_on_disk(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("\ufefftypes,note,type,variety\r\nrose,x,red,Agni\r\n,\r\n".encode())
+    (tmp_path / "a.csv").write_bytes(
+        "\ufefftypes,note,type,variety\r\nrose,x,red,Agni\r\n,\r\n".encode()
+    )
     (tmp_path / "b.csv").write_bytes(b'"variety",types\nBlush,rose')
     (tmp_path / "c.csv").write_bytes(b"name,type\nCeres,white\n")
     assert rows_of(raw_files.parse_type_lists(raw_files.load_files(spark, str(tmp_path)))) == [
@@ -102,16 +112,25 @@ def test_type_list_columns_are_found_by_name_in_files_on_disk(spark, tmp_path):
 
 def test_export_keeps_awkward_values_and_a_rerun_replaces_it(spark, tmp_path, many_partitions):
     chance = random.Random(5)
-    pieces = ["a", "é", "🍷", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "NA", "#", "\xa0", "\x01"]
-    texts = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(2000)] + ["x" * 10**6]
+    pieces = [
+        "a", "é", "🍷", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "NA", "#", "\xa0", "\x01"
+    ]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(2000)]
+    texts.append("x" * 10**6)
     others = {"price": 1e-7, "points": 88, "blend": False}
-    rows = [others | {"review_id": n * 2**33, "description": t, "type": t} for n, t in enumerate(texts)]
+    rows = [
+        others | {"review_id": n * 2**33, "description": t, "type": t} for n, t in enumerate(texts)
+    ]
     csv_files.export_tidied(frame(spark, rows[:3], TIDIED), str(tmp_path))
     folder = csv_files.export_tidied(frame(spark, rows[::-1], TIDIED), str(tmp_path))
 
-    back = csv_files.import_tidied(spark, str(tmp_path)).select("id", "description", "type", *others, "vintage")
+    back = csv_files.import_tidied(spark, str(tmp_path)).select(
+        "id", "description", "type", *others, "vintage"
+    )
     cleaned = (None if text.strip(" \t") in ("", "NA") else text.strip(" \t") for text in texts)
-    assert rows_of(back) == [(n, text, text, *others.values(), None) for n, text in enumerate(cleaned, 1)]
+    assert rows_of(back) == [
+        (n, text, text, *others.values(), None) for n, text in enumerate(cleaned, 1)
+    ]
     header, first = min((tmp_path / folder).glob("*.csv")).read_text().split("\n")[:2]
     assert header.startswith('"",country,') and first.startswith("1,NA,")
 
@@ -128,5 +147,7 @@ def test_input_tables_can_be_csv_files(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_bytes(content.encode())
     tidied = cleaning.tidy_reviews(spark, str(tmp_path))
-    found = tidied.select("review_id", "description", "designation", "price", "vintage", "blend", "type")
+    found = tidied.select(
+        "review_id", "description", "designation", "price", "vintage", "blend", "type"
+    )
     assert rows_of(found) == [(7, 'Plum,\n"oak"', None, 9.5, 2012, True, "white")]

@@ -19,7 +19,9 @@ from tests.support import frame, rows_of
 
 
 def test_store_measures_rows_bytes_and_metrics(spark):
-    stored = store(frame(spark, [("é", [1.0, 2.0]), (None, None)], "a string, b array<double>"), top=F.max("a"))
+    stored = store(
+        frame(spark, [("é", [1.0, 2.0]), (None, None)], "a string, b array<double>"), top=F.max("a")
+    )
     assert (stored.rows, stored.bytes, stored.metrics) == (2, 2 * 24 + 2 + 16, {"top": "é"})
     assert store(stored.frame.limit(0)).bytes == 0
 
@@ -28,26 +30,37 @@ def test_store_measures_rows_bytes_and_metrics(spark):
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
-    facts = frame(spark, [(key,) for key in [0] * 50 + [None] * 30 + [1] * 20 + list(range(20))], "key int")
+    facts = frame(
+        spark, [(key,) for key in [0] * 50 + [None] * 30 + [1] * 20 + list(range(20))], "key int"
+    )
     lookup = frame(spark, [(key, -key) for key in range(0, 30, 2)], "key int, value int")
-    assert rows_of(joins.lookup_join(facts, store(lookup), "key", how)) == rows_of(facts.join(lookup, "key", how))
+    found = joins.lookup_join(facts, store(lookup), "key", how)
+    assert rows_of(found) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_containment_join_finds_what_a_nested_loop_finds(spark, capsys):
     chance = random.Random(2)
-    texts, needles = ({"".join(chance.choices("ab.🍷", k=chance.randrange(n))) for _ in range(150)} for n in (9, 6))
-    values, parts = (frame(spark, [(x,) for x in [*xs, None]], f"{c} string") for c, xs in (("t", texts), ("n", needles)))
+    texts, needles = (
+        {"".join(chance.choices("ab.🍷", k=chance.randrange(n))) for _ in range(150)} for n in (9, 6)
+    )
+    values = frame(spark, [(text,) for text in (*texts, None)], "t string")
+    parts = frame(spark, [(needle,) for needle in (*needles, None)], "n string")
     found = joins.containment_join(values, F.col("t"), parts, F.col("n"))
-    assert rows_of(found) == sorted((text, needle) for text in texts for needle in needles if needle in text)
+    assert rows_of(found) == sorted(
+        (text, needle) for text in texts for needle in needles if needle in text
+    )
     found.explain()
     assert "NestedLoop" not in capsys.readouterr().out
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions):
     keys = random.Random(1).sample(range(2**40), 500)
-    numbered = number_rows(frame(spark, [(key,) for key in keys], "key bigint"), [F.desc("key")], "n", 1)
+    numbered = number_rows(
+        frame(spark, [(key,) for key in keys], "key bigint"), [F.desc("key")], "n", 1
+    )
     assert numbered.frame.rdd.getNumPartitions() > 1
-    assert rows_of(numbered.frame.select("n", "key")) == list(enumerate(sorted(keys, reverse=True), 1))
+    expected = list(enumerate(sorted(keys, reverse=True), 1))
+    assert rows_of(numbered.frame.select("n", "key")) == expected
 
 
 def test_numbers_and_sizes_are_right_when_every_task_fails_once(spark, many_partitions):
@@ -56,7 +69,9 @@ def test_numbers_and_sizes_are_right_when_every_task_fails_once(spark, many_part
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up failure")
 
-    flaky = spark.range(100, numPartitions=4).mapInArrow(fail_at_the_end_of_the_first_attempt, "id bigint")
+    flaky = spark.range(100, numPartitions=4).mapInArrow(
+        fail_at_the_end_of_the_first_attempt, "id bigint"
+    )
     assert store(flaky).rows == 100
     assert rows_of(number_rows(flaky, ["id"], "n").frame) == [(n, n) for n in range(100)]
 
@@ -67,7 +82,9 @@ def test_buckets_fill_in_id_order_when_one_group_spans_partitions(spark, many_pa
         group = chance.choice(["hot"] * 6 + ["a", "z", None])
         seen[group] += 1
         expected.append((review_id, group, seen[group], (seen[group] + 6) // 7))
-    reviews = frame(spark, [row[:2] for row in reversed(expected)], "review_id bigint, variety string")
+    reviews = frame(
+        spark, [row[:2] for row in reversed(expected)], "review_id bigint, variety string"
+    )
     assert rows_of(deal_into_buckets(reviews, "variety", 7)) == expected
 
 
@@ -78,7 +95,10 @@ def test_top_reports_keep_ties_at_the_cut(spark, many_partitions, tolerance):
     table, score = frame(spark, rows, "group string, score double"), F.col("score")
 
     def expected(rivals):
-        placed = ((*row, 1 + sum(rivals(row, o) and o[1] - row[1] > tolerance for o in rows)) for row in rows)
+        placed = (
+            (*row, 1 + sum(rivals(row, o) and o[1] - row[1] > tolerance for o in rows))
+            for row in rows
+        )
         return sorted(row for row in placed if row[2] <= 10)
 
     per_group = expected(lambda row, other: row[0] == other[0])
@@ -91,7 +111,8 @@ def test_top_reports_keep_ties_at_the_cut(spark, many_partitions, tolerance):
 def test_samples_have_exact_sizes_and_do_not_depend_on_partitioning(spark, many_partitions):
     sizes = {"down": 25, "up": 35, "none": 4, "large": 4000}
     strata = [name for name, size in sizes.items() for _ in range(size)]
-    table, rates = frame(spark, list(enumerate(strata)), "id int, stratum string"), dict.fromkeys(sizes, 10)
+    table = frame(spark, list(enumerate(strata)), "id int, stratum string")
+    rates = dict.fromkeys(sizes, 10)
     drawn = rows_of(sample_one_in(table, "stratum", rates, "id", seed=1))
     assert Counter(name for _, name in drawn) == {"down": 2, "up": 4, "large": 400}
     assert abs(sum(64 <= key < 2064 for key, _ in drawn) - 200) <= 50
@@ -101,8 +122,11 @@ def test_samples_have_exact_sizes_and_do_not_depend_on_partitioning(spark, many_
 
 def test_frequent_items_stay_within_their_error_when_the_sketch_overflows(spark):
     draws = np.random.default_rng(0).zipf(1.1, 60_000).astype(str).tolist()
-    table = frame(spark, [("g", item) for item in draws], "group string, item string").repartition(8)
-    found = {item: n for _, item, n in rows_of(sketches.frequent_items(table, "group", "item", 100))}
+    rows = [("g", item) for item in draws]
+    table = frame(spark, rows, "group string, item string").repartition(8)
+    found = {
+        item: n for _, item, n in rows_of(sketches.frequent_items(table, "group", "item", 100))
+    }
     true, threshold = Counter(draws), len(draws) / 100
     assert {item for item, n in true.items() if n >= threshold} <= set(found)
     assert all(0 <= n - true[item] < threshold / 2 for item, n in found.items())
@@ -124,6 +148,8 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_
     edges += [(chance.randrange(200, 299), chance.randrange(200, 299)) for _ in range(60)]
     linked = np.zeros((300, 300), bool)
     linked[tuple(zip(*edges))] = True
-    pieces = brute_force.connected_pieces(linked | linked.T, {node for edge in edges for node in edge})
+    pieces = brute_force.connected_pieces(
+        linked | linked.T, {node for edge in edges for node in edge}
+    )
     found = components.connected_components(frame(spark, edges, "src bigint, dst bigint"))
     assert rows_of(found) == sorted((node, piece[0]) for piece in pieces for node in piece)

@@ -44,7 +44,9 @@ def merlots(*review_ids):
     return [{"review_id": n, "variety": "Merlot", "description": "oak the oak"} for n in review_ids]
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark, outputs, rules, deliver):
+def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(
+    spark, outputs, rules, deliver
+):
     sink = sinks.running_word_counts(outputs, rules, store(frame(spark, [("the",)], "word string")))
 
     def apply_and_die(batch, label):
@@ -56,7 +58,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark
     assert rows_of(deliver(sink, merlots(3))) == [("red", "oak", 6, 3)]
 
 
-def test_open_buckets_go_on_filling_after_a_failure_between_the_two_writes(spark, outputs, rules, deliver):
+def test_open_buckets_go_on_filling_after_a_failure_between_the_two_writes(
+    spark, outputs, rules, deliver
+):
     sink = sinks.filling_buckets(outputs, rules, store(frame(spark, [], "word string")), size=2)
     deliver(sink, merlots(7, 8, 9))
     with dying_write("dealt"), pytest.raises(StreamingQueryException):
@@ -67,7 +71,12 @@ def test_open_buckets_go_on_filling_after_a_failure_between_the_two_writes(spark
 
 def test_an_older_version_that_arrives_late_never_replaces_a_newer_one(outputs, rules, deliver):
     def version(delivery_id, year, points):
-        return {"delivery_id": delivery_id, "issued_at": datetime(year, 1, 1), "review_id": 1, "points": points}
+        return {
+            "delivery_id": delivery_id,
+            "issued_at": datetime(year, 1, 1),
+            "review_id": 1,
+            "points": points,
+        }
 
     sink = sinks.latest_deliveries(outputs, rules)
     sink.table.compact_after = 1
@@ -77,13 +86,15 @@ def test_an_older_version_that_arrives_late_never_replaces_a_newer_one(outputs,
 
 
 def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_dir, sql):
-    found, expected = to_pandas(replays.stream_review_buckets(spark, data_dir)), sql(words_sql.REVIEW_BUCKETS)
+    found = to_pandas(replays.stream_review_buckets(spark, data_dir))
+    expected = sql(words_sql.REVIEW_BUCKETS)
     for columns in (["review_id", "variety"], ["variety", "bucket"]):
         assert_same_rows(found[columns], expected[columns])
 
 
 def test_scores_follow_the_saved_model(spark, data_dir, sql, tmp_path):
-    found = to_pandas(replays.stream_topic_scores(spark, data_dir, str(tmp_path))).sort_values("delivery_id")
+    scores = replays.stream_topic_scores(spark, data_dir, str(tmp_path))
+    found = to_pandas(scores).sort_values("delivery_id")
     terms = brute_force.two_topics(written(spark, tmp_path, "beta"))
     evidence = dict(zip(terms["term"], terms["log_ratio"]))
     feed = sql("SELECT DISTINCT delivery_id, review_id, description FROM review_feed ORDER BY 1")

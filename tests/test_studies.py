@@ -6,7 +6,15 @@ import pandas as pd
 import pytest
 
 from cellartext.cli import main
-from cellartext.plans import cleaning_sql, colour_studies, end_to_end, labels_sql, variety_study, words, words_sql
+from cellartext.plans import (
+    cleaning_sql,
+    colour_studies,
+    end_to_end,
+    labels_sql,
+    variety_study,
+    words,
+    words_sql,
+)
 from cellartext.sources.tables import Outputs
 from tests import brute_force, laws
 from tests.support import assert_same_rows, rows_of, to_pandas, written
@@ -42,12 +50,14 @@ def assert_term_reports(table, prefix=""):
 
 def assert_predictions(found, counts, gamma):
     vectors = brute_force.tf_idf(counts)
-    distances, found = brute_force.cosine_distances(vectors), found.set_index("document").sort_index()
+    distances = brute_force.cosine_distances(vectors)
+    found = found.set_index("document").sort_index()
     assert list(found.columns) == ["hierarchical", "kmeans", "dbscan", "lda"]
     assert found["hierarchical"].tolist() == brute_force.ward_clusters(distances, 4)
     assert found["dbscan"].tolist() == brute_force.hdbscan(distances) and found["dbscan"].max() > 1
     laws.assert_kmeans_laws(vectors, found["kmeans"], 4)
-    assert found["lda"].tolist() == gamma.pivot(index="document", columns="topic")["gamma"].idxmax(axis=1).tolist()
+    mixtures = gamma.pivot(index="document", columns="topic", values="gamma")
+    assert found["lda"].tolist() == mixtures.idxmax(axis=1).tolist()
 
 
 def tally(labels, models, truth):
@@ -56,13 +66,17 @@ def tally(labels, models, truth):
 
 
 def by_type(labels, model):
-    cells = pd.crosstab(labels[model].rename("cluster"), "n_" + labels["type"]).rename_axis(columns=None)
+    cells = pd.crosstab(labels[model].rename("cluster"), "n_" + labels["type"])
+    cells = cells.rename_axis(columns=None)
     return cells.reset_index().assign(model=model)[["model", "cluster", "n_red", "n_white"]]
 
 
 def test_variety_study(spark, data_dir, output_dir, sql, small_bucket_counts):
-    found = to_pandas(variety_study.variety_model_comparison(spark, data_dir, output_dir, SMALL_BUCKET))
-    table, vectors = reader(spark, output_dir, "variety_study"), brute_force.tf_idf(small_bucket_counts)
+    found = to_pandas(
+        variety_study.variety_model_comparison(spark, data_dir, output_dir, SMALL_BUCKET)
+    )
+    table = reader(spark, output_dir, "variety_study")
+    vectors = brute_force.tf_idf(small_bucket_counts)
     assert_predictions(found, small_bucket_counts, table("gamma"))
     laws.assert_topic_laws(small_bucket_counts, table("beta"), table("gamma"), 4)
     laws.assert_is_map_of(table("map")[["document", "x", "y", "z", "w"]], vectors)
@@ -71,8 +85,12 @@ def test_variety_study(spark, data_dir, output_dir, sql, small_bucket_counts):
     assert_same_rows(table("variety_provinces"), sql(labels_sql.PROVINCES_OF_STUDIED_VARIETIES))
 
 
-def test_agreement_with_the_variety_counts_the_written_labels(spark, data_dir, tmp_path, small_bucket_counts):
-    found = to_pandas(variety_study.model_variety_agreement(spark, data_dir, str(tmp_path), SMALL_BUCKET))
+def test_agreement_with_the_variety_counts_the_written_labels(
+    spark, data_dir, tmp_path, small_bucket_counts
+):
+    found = to_pandas(
+        variety_study.model_variety_agreement(spark, data_dir, str(tmp_path), SMALL_BUCKET)
+    )
     labels = written(spark, tmp_path, "predictions")
     assert_predictions(labels, small_bucket_counts, written(spark, tmp_path, "gamma"))
     labels["variety"] = labels["document"].str.rstrip("0123456789")
@@ -81,11 +99,14 @@ def test_agreement_with_the_variety_counts_the_written_labels(spark, data_dir, t
 
 def test_linear_study_labels_every_studied_review(spark, data_dir, sql):
     found = to_pandas(variety_study.review_model_comparison(spark, data_dir))
-    assert_same_rows(found[["review_id", "variety"]], sql(words_sql.REVIEW_BUCKETS)[["review_id", "variety"]])
+    assert_same_rows(
+        found[["review_id", "variety"]], sql(words_sql.REVIEW_BUCKETS)[["review_id", "variety"]]
+    )
     counts = sql(words_sql.REVIEW_LEMMA_COUNTS).merge(found["review_id"])
     laws.assert_kmeans_laws(brute_force.tf_idf(counts), found.set_index("review_id")["kmeans"], 4)
     assert set(found["hierarchical"]) == set(found["lda"]) == {1, 2, 3, 4} < set(found["dbscan"])
-    assert laws.purity(found["lda"], found["variety"]) > 1.2 * found["variety"].value_counts(True).max()
+    by_guessing = found["variety"].value_counts(normalize=True).max()
+    assert laws.purity(found["lda"], found["variety"]) > 1.2 * by_guessing
 
 
 def test_red_white_model_study(spark, data_dir, output_dir, sql, stem_counts, variety_vectors):
@@ -99,13 +120,16 @@ def test_red_white_model_study(spark, data_dir, output_dir, sql, stem_counts, va
     assert_same_rows(table("document_frequency"), sql(words_sql.DOCUMENT_FREQUENCIES))
     laws.assert_is_map_of(found[["document", "x", "y"]], variety_vectors)
     laws.assert_kmeans_laws(variety_vectors, found.set_index("document")["kmeans"], 2)
-    own_gamma = found.merge(table("words_gamma"), left_on=["document", "lda"], right_on=["document", "topic"])
+    own_gamma = found.merge(
+        table("words_gamma"), left_on=["document", "lda"], right_on=["document", "topic"]
+    )
     assert own_gamma["spread"].tolist() == pytest.approx(2 * own_gamma["gamma"] - 1)
 
 
 def test_red_white_exploration(spark, data_dir, output_dir, sql, short_list_counts):
     found = to_pandas(colour_studies.red_white_exploration(spark, data_dir, output_dir))
-    table, vectors = reader(spark, output_dir, "red_white_exploration"), brute_force.tf_idf(short_list_counts)
+    table = reader(spark, output_dir, "red_white_exploration")
+    vectors = brute_force.tf_idf(short_list_counts)
     assert_same_rows(found, tally(table("labels"), ["kmeans", "lda"], "type"))
     assert_same_rows(table("cloud_words"), sql(words_sql.CLOUD_WORDS))
     assert_same_rows(table("pair_graph"), sql(words_sql.PAIR_GRAPH_EDGES))
@@ -117,12 +141,17 @@ def test_red_white_exploration(spark, data_dir, output_dir, sql, short_list_coun
 
 def test_red_white_kmeans_study(spark, data_dir, output_dir, short_list_counts, caplog):
     caplog.set_level(logging.INFO, "cellartext")
-    found = to_pandas(colour_studies.red_white_kmeans_study(spark, data_dir, output_dir)).set_index("document")
-    table, vectors = reader(spark, output_dir, "red_white_kmeans_study"), brute_force.tf_idf(short_list_counts)
+    labels = colour_studies.red_white_kmeans_study(spark, data_dir, output_dir)
+    found = to_pandas(labels).set_index("document")
+    table = reader(spark, output_dir, "red_white_kmeans_study")
+    vectors = brute_force.tf_idf(short_list_counts)
     laws.assert_kmeans_laws(vectors, found["cluster"], 3, found["distance"])
     laws.assert_is_map_of(table("map")[["document", "x", "y", "z"]], vectors)
     assert found["true_type"].tolist() == found["type"].map({"red": 2, "white": 1}).tolist()
-    assert_same_rows(table("cluster_by_type"), found.value_counts(["cluster", "type", "true_type"]).reset_index(name="n"))
+    assert_same_rows(
+        table("cluster_by_type"),
+        found.value_counts(["cluster", "type", "true_type"]).reset_index(name="n"),
+    )
     sizes = len(vectors), short_list_counts["word"].nunique(), len(short_list_counts)
     assert "{} documents, {} words, {} cells".format(*sizes) in caplog.messages
 
@@ -132,7 +161,8 @@ def test_word_pair_study(spark, data_dir, output_dir, sql):
     beta = reader(spark, output_dir, "bigram_topic_study")("beta")
     assert set(beta["term"]) == set(sql(words_sql.REVIEW_PAIR_COUNTS)["bigram"])
     assert beta.groupby("topic")["beta"].sum().tolist() == pytest.approx([1, 1])
-    leading, terms = brute_force.top_terms(beta).groupby("topic")["term"], brute_force.two_topics(beta)
+    leading = brute_force.top_terms(beta).groupby("topic")["term"]
+    terms = brute_force.two_topics(beta)
     flagged = terms.assign(
         top_in_1=terms["term"].isin(leading.get_group(1)),
         top_in_2=terms["term"].isin(leading.get_group(2)),
@@ -141,7 +171,9 @@ def test_word_pair_study(spark, data_dir, output_dir, sql):
     assert_same_rows(found, flagged.query("top_in_1 or top_in_2 or in_spread"))
 
 
-def test_agreement_with_the_type_counts_the_written_labels(spark, data_dir, tmp_path, variety_vectors):
+def test_agreement_with_the_type_counts_the_written_labels(
+    spark, data_dir, tmp_path, variety_vectors
+):
     found = to_pandas(colour_studies.cluster_type_agreement(spark, data_dir, str(tmp_path)))
     labels = written(spark, tmp_path, "labels")
     assert_same_rows(found, pd.concat(by_type(labels, model) for model in colour_studies.MODELS))
@@ -149,17 +181,23 @@ def test_agreement_with_the_type_counts_the_written_labels(spark, data_dir, tmp_
     assert all(laws.purity(labels[model], labels["type"]) > 0.9 for model in colour_studies.MODELS)
 
 
-def test_staged_run_resumes_after_a_half_written_stage(spark, data_dir, tmp_path, sql, small_bucket_counts):
+def test_staged_run_resumes_after_a_half_written_stage(
+    spark, data_dir, tmp_path, sql, small_bucket_counts
+):
     def files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
 
-    end_to_end.StagedRun(data_dir, Outputs(spark, str(tmp_path)), SMALL_BUCKET).run(last_stage="counts")
+    def run():
+        return rows_of(end_to_end.clean_and_mine_run(spark, data_dir, str(tmp_path), SMALL_BUCKET))
+
+    outputs = Outputs(spark, str(tmp_path))
+    end_to_end.StagedRun(data_dir, outputs, SMALL_BUCKET).run(last_stage="counts")
     # Made up: what a run that died while writing its third stage would leave behind.
     (tmp_path / "distances/v000001").mkdir(parents=True)
     (tmp_path / "distances/v000001/part-0.parquet").write_text("cut off")
     before = files()
 
-    stored = rows_of(end_to_end.clean_and_mine_run(spark, data_dir, str(tmp_path), SMALL_BUCKET))
+    stored = run()
     n_documents, n_words = small_bucket_counts[["document", "word"]].nunique()
     assert dict(stored) == {
         "tidy": len(sql("SELECT review_id FROM wine_reviews")),
@@ -168,10 +206,14 @@ def test_staged_run_resumes_after_a_half_written_stage(spark, data_dir, tmp_path
         "topics": 4 * n_words,
         "predictions": n_documents,
     }
-    assert_predictions(written(spark, tmp_path, "predictions"), small_bucket_counts, written(spark, tmp_path, "gamma"))
+    assert_predictions(
+        written(spark, tmp_path, "predictions"),
+        small_bucket_counts,
+        written(spark, tmp_path, "gamma"),
+    )
     finished = files()
     assert before.items() <= finished.items()
-    assert rows_of(end_to_end.clean_and_mine_run(spark, data_dir, str(tmp_path), SMALL_BUCKET)) == stored
+    assert run() == stored
     assert files() == finished
 
 
@@ -183,6 +225,7 @@ def test_a_tidied_table_of_the_wrong_schema_is_refused_at_the_hand_off(spark, da
 
 
 def test_command_line_passes_options_and_writes_the_result(spark, odd_dir, tmp_path):
-    main(["top_words_of_varieties", odd_dir, str(tmp_path), "--varieties", "Velmar", "Port", "--n-words", "2"])
+    options = "--varieties Velmar Port --n-words 2".split()
+    main(["top_words_of_varieties", odd_dir, str(tmp_path), *options])
     expected = to_pandas(words.top_words_of_varieties(spark, odd_dir, ["Velmar", "Port"], 2))
     assert_same_rows(written(spark, tmp_path / "results", "top_words_of_varieties"), expected)

@@ -58,12 +58,17 @@ def test_stems_of_well_known_words(spark):
 
 
 def test_stems_match_the_step_by_step_algorithm(spark, sql):
-    starts = ["", "'", *"a y b ay yy hop tr agr sens gener commun arsen conform analog édit".split()]
+    starts = [
+        "", "'", *"a y b ay yy hop tr agr sens gener commun arsen conform analog édit".split()
+    ]
     endings = """e l ll y s 's ss us ies ied eed ed ing ly at bl iz tt tional ational enci anci abli
-        ent izer ization ation ator alism ality al ful ness ous ive ivity bility logy less alize icate
-        icity ical ative ance ence er ic able ible ant ement ment ism ate ity ize sion ’s""".split()
+        ent izer ization ation ator alism ality al ful ness ous ive ivity bility logy less alize
+        icate icity ical ative ance ence er ic able ible ant ement ment ism ate ity ize sion ’s
+    """.split()
     built = map("".join, itertools.product(starts, ["", *endings], endings))
-    words = [*built, *sql("SELECT token FROM lemmas")["token"], *random_texts("aeylsdingt'", 5000, 9)]
+    words = [
+        *built, *sql("SELECT token FROM lemmas")["token"], *random_texts("aeylsdingt'", 5000, 9)
+    ]
     check(spark, stem, {word: brute_force.porter2(word) for word in words})
 
 
@@ -76,7 +81,9 @@ def test_repair_undoes_one_layer_of_a_wholly_damaged_value(spark):
 
 @pytest.fixture(scope="module")
 def mixed_texts():
-    pieces = [*"a é’Ã©€\x80\x9dâðí¼", *map(damage, "é’🍷č"), damage(damage("é")), damage(damage("’"))]
+    pieces = [
+        *"a é’Ã©€\x80\x9dâðí¼", *map(damage, "é’🍷č"), damage(damage("é")), damage(damage("’"))
+    ]
     return random_texts(pieces, 4000, 6) + [damage("é a") * 20_000]
 
 
@@ -94,7 +101,9 @@ def test_the_guessed_character_set_repairs_its_column(spark):
     sound = ["Cuvée’s crème — Žilavka", "weiß čaj ąę", "сухое вино", "山の雫", "plain"]
     charsets = ["windows-1252", "ISO-8859-2", "windows-1251", "KOI8-R", "macintosh", "IBM437"]
     columns = [f"c{number}" for number in range(len(charsets))]
-    rows = [(*(damage(text, charset) for charset in charsets), text, "ascii", None) for text in sound]
+    rows = [
+        (*(damage(text, charset) for charset in charsets), text, "ascii", None) for text in sound
+    ]
     table = frame(spark, rows, dict.fromkeys([*columns, "sound", "plain", "empty"], "string"))
 
     guesses = {row.column_name: row for row in guess_charsets(table, table.columns).collect()}
@@ -106,15 +115,20 @@ def test_the_guessed_character_set_repairs_its_column(spark):
 
 def test_vintage_is_the_first_match_without_a_range_check(spark):
     expected = {"Foo 2012 Red": 2012, "Lot 12345": 1234, "Est. 1850 Foo 2012": 1850, "3012": None}
-    check(spark, wine.vintage, expected | {"Foo |999 2012": None, "Bar NV": None, "2٠١٢": None, None: None})
+    unknown = ["Foo |999 2012", "Bar NV", "2٠١٢", None]
+    check(spark, wine.vintage, expected | dict.fromkeys(unknown))
 
 
 def test_blend_flag(spark):
-    expected = {"Cabernet-Syrah": True, "Red BLEND": True, "Müller-Thurgau": False, "Müller-thurgau": True}
+    expected = {
+        "Cabernet-Syrah": True, "Red BLEND": True, "Müller-Thurgau": False, "Müller-thurgau": True
+    }
     check(spark, wine.is_blend, expected | {"Syrah": False, None: None})
 
 
 def test_keywords_are_whole_words_except_white(spark):
-    expected = {"Whitehall Red": "white", "Portuguese RED": "red", "Port-Sherry": "sherry", "Port": "port"}
+    expected = {
+        "Whitehall Red": "white", "Portuguese RED": "red", "Port-Sherry": "sherry", "Port": "port"
+    }
     unmatched = ["Portuguese", "red2", "_red", "éred", "red\u0301", "𝐀red", ""]
     check(spark, wine.keyword_type, expected | dict.fromkeys(unmatched))

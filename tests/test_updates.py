@@ -30,10 +30,16 @@ def test_a_stopped_merge_leaves_the_table_whole_and_can_be_rerun(
         updates.merge_review_feed(spark, odd_dir, str(tmp_path))
     assert_matches_sql(tidied.read(), tables, cleaning_sql.TIDIED_REVIEWS)
     for _ in range(2):
-        assert_matches_sql(updates.merge_review_feed(spark, odd_dir, str(tmp_path)), tables, updates_sql.MERGED_REVIEWS)
+        assert_matches_sql(
+            updates.merge_review_feed(spark, odd_dir, str(tmp_path)),
+            tables,
+            updates_sql.MERGED_REVIEWS,
+        )
 
 
-def test_cleaning_again_replaces_the_table_and_reports_untyped_reviews(spark, odd_dir, tmp_path, tables, tidied, caplog):
+def test_cleaning_again_replaces_the_table_and_reports_untyped_reviews(
+    spark, odd_dir, tmp_path, tables, tidied, caplog
+):
     updates.merge_review_feed(spark, odd_dir, str(tmp_path))
     cleaning.tidy_reviews(spark, odd_dir, str(tmp_path))
     assert_matches_sql(tidied.read(), tables, cleaning_sql.TIDIED_REVIEWS)
@@ -45,13 +51,17 @@ def test_new_lists_change_only_types_and_only_once(spark, request, inputs, tmp_p
     folder = request.getfixturevalue(inputs)
     tables = connect_tables(folder)
     tables.from_arrow(ingest.read_lookup_files(spark, folder).toArrow()).create("new_entries")
-    classes = cleaning_sql.classified("FROM wine_reviews", f"{cleaning_sql.LOOKUP} UNION ALL FROM new_entries")
+    classes = cleaning_sql.classified(
+        "FROM wine_reviews", f"{cleaning_sql.LOOKUP} UNION ALL FROM new_entries"
+    )
     both = f"({cleaning_sql.TIDIED_REVIEWS}) t LEFT JOIN ({classes}) c ON c.variety = t.variety"
     changes = f"""SELECT review_id, t.variety, t.type AS old_type, c.type AS new_type
         FROM {both} WHERE t.type IS DISTINCT FROM c.type"""
 
     assert tables.sql(changes).fetchall()
-    assert_matches_sql(updates.reclassify_after_lookup_update(spark, folder, str(tmp_path)), tables, changes)
+    assert_matches_sql(
+        updates.reclassify_after_lookup_update(spark, folder, str(tmp_path)), tables, changes
+    )
     assert updates.reclassify_after_lookup_update(spark, folder, str(tmp_path)).isEmpty()
     assert_matches_sql(tidied.read(), tables, f"SELECT t.* REPLACE (c.type AS type) FROM {both}")
 
@@ -63,12 +73,18 @@ def test_a_refresh_that_died_halfway_applies_its_changes_once(spark, odd_dir, tm
     assert_matches_sql(changes, tables, updates_sql.CHANGED_WORD_COUNTS)
     assert updates.refresh_term_counts(spark, odd_dir, str(tmp_path)).isEmpty()
     stored = CountTable(spark, str(tmp_path / "term_counts"), TERM_COUNTS, ["document", "word"])
-    assert_matches_sql(stored.read(), tables, words_sql.variety_word_counts(updates_sql.MERGED_REVIEWS))
+    assert_matches_sql(
+        stored.read(), tables, words_sql.variety_word_counts(updates_sql.MERGED_REVIEWS)
+    )
 
 
 def test_a_corrected_label_restores_and_removes_words_of_untouched_reviews(spark, tmp_path):
     corrected = {"review_id": 2, "variety": "Red", "province": "Cedar Hill"}
-    delivery = corrected | {"delivery_id": 1, "issued_at": datetime(2024, 1, 1), "province": "Plum Bay"}
+    delivery = corrected | {
+        "delivery_id": 1, "issued_at": datetime(2024, 1, 1), "province": "Plum Bay"
+    }
     reviews = [{"review_id": 1, "variety": "Red", "description": "cedar plum plum oak"}, corrected]
     folder = write_tables(tmp_path, wine_reviews=reviews, review_feed=[delivery])
-    assert rows_of(updates.refresh_term_counts(spark, folder)) == [("Red", "cedar", 0, 1), ("Red", "plum", 2, 0)]
+    assert rows_of(updates.refresh_term_counts(spark, folder)) == [
+        ("Red", "cedar", 0, 1), ("Red", "plum", 2, 0)
+    ]

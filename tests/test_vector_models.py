@@ -13,7 +13,8 @@ from tests.support import frame, matrix_of, rows_of, to_pandas
 def planted_counts(n_documents, length, seed=0):
     """Document ``d`` draws from the ten words of group ``d % 3`` and from ten common words."""
     chance = np.random.default_rng(seed)
-    shares = np.hstack([np.kron(np.eye(3), np.ones(10)), np.ones((3, 10))]) * (1 + np.arange(40) % 10)
+    own_words, common_words = np.kron(np.eye(3), np.ones(10)), np.ones((3, 10))
+    shares = np.hstack([own_words, common_words]) * (1 + np.arange(40) % 10)
     shares /= shares.sum(axis=1, keepdims=True)
     return np.array([chance.multinomial(length, shares[d % 3]) for d in range(n_documents)])
 
@@ -37,10 +38,17 @@ def test_topics_recover_the_groups_and_score_held_out_texts(spark, model_terms):
     dominant = by_document(topic_reports.dominant_topics(model.gamma))["topic"].tolist()
     assert sorted(dominant[:3]) == [1, 2, 3] and dominant == dominant[:3] * 30
 
-    held_out = [" ".join(f"w{w}" for w in np.repeat(range(40), row)) for row in planted_counts(30, 15, 1)]
-    texts = frame(spark, list(enumerate([*held_out, "unheard of", None])), "document int, description string")
-    *scores, unknown, missing = rows_of(topics.score_texts(texts, topics.betas_by_word(model.beta), "document"))
-    assert [(n, 1 + np.argmax(gammas)) for _, n, gammas in scores] == [(15, t) for t in dominant[:30]]
+    held_out = [
+        " ".join(f"w{w}" for w in np.repeat(range(40), row)) for row in planted_counts(30, 15, 1)
+    ]
+    texts = frame(
+        spark, list(enumerate([*held_out, "unheard of", None])), "document int, description string"
+    )
+    *scores, unknown, missing = rows_of(
+        topics.score_texts(texts, topics.betas_by_word(model.beta), "document")
+    )
+    assert {n_known for _, n_known, _ in scores} == {15}
+    assert [1 + np.argmax(gammas) for *_, gammas in scores] == dominant[:30]
     assert unknown[1:] == missing[1:] == (0, None)
 
 
@@ -58,8 +66,11 @@ def test_kmeans_with_a_third_of_the_documents_equal(spark, model_terms):
 
 
 @pytest.mark.parametrize("n_distinct", [1, 2, 3])
-def test_kmeans_fills_as_many_clusters_as_there_are_distinct_vectors(spark, model_terms, n_distinct):
-    vectors = pd.DataFrame(np.tile(np.eye(40)[-n_distinct:] / 3, (400, 1))[: 401 * n_distinct - 400])
+def test_kmeans_fills_as_many_clusters_as_there_are_distinct_vectors(
+    spark, model_terms, n_distinct
+):
+    copies = [1, 400, 400][:n_distinct]
+    vectors = pd.DataFrame(np.repeat(np.eye(40)[-n_distinct:] / 3, copies, axis=0))
     found = by_document(kmeans.kmeans(matrix_of(spark, vectors), 3))
     laws.assert_kmeans_laws(vectors, found["cluster"], 3)
 
@@ -75,7 +86,9 @@ def test_divisive_clustering_skips_a_large_cluster_of_copies(spark):
 @pytest.mark.parametrize("width", [1, 40])
 def test_principal_components_of_zero_and_repeated_vectors(spark, width):
     vectors = np.vstack([*[planted_counts(100, 30)] * 2, np.zeros((5, 40))])[:, :width]
-    laws.assert_is_principal_plane(by_document(maps.principal_components(matrix_of(spark, vectors))), vectors)
+    laws.assert_is_principal_plane(
+        by_document(maps.principal_components(matrix_of(spark, vectors))), vectors
+    )
 
 
 @pytest.fixture
@@ -83,7 +96,8 @@ def short_texts(monkeypatch):
     """Three groups, a vector with 300 copies, an unrelated vector and a zero vector."""
     monkeypatch.setattr(neighbours, "BLOCK_SIZE", 64)
     lonely = np.eye(42)[-2:]
-    return np.vstack([np.pad(planted_counts(600, 12), ((0, 0), (0, 2))), *[lonely[0]] * 300, lonely[1], np.zeros(42)])
+    groups = np.pad(planted_counts(600, 12), ((0, 0), (0, 2)))
+    return np.vstack([groups, *[lonely[0]] * 300, lonely[1], np.zeros(42)])
 
 
 def test_neighbours_of_copies_strangers_and_zero_vectors(spark, short_texts, many_partitions):
@@ -102,13 +116,19 @@ def test_density_peaks_equal_brute_force_when_one_block_holds_everything(spark):
         peak[document] = peak[denser[0]] if denser else document
     groups = pd.Series(list(peak)).groupby(list(peak.values())).agg(list)
 
-    found = by_document(neighbours.density_peak_clusters(matrix_of(spark, vectors), radius, lotteries=1))
+    found = by_document(
+        neighbours.density_peak_clusters(matrix_of(spark, vectors), radius, lotteries=1)
+    )
     np.testing.assert_allclose(found["core_distance"], core, atol=1e-9)
-    assert found["cluster"].tolist() == brute_force.numbered([g for g in groups if len(g) >= 10], 200)
+    assert found["cluster"].tolist() == brute_force.numbered(
+        [g for g in groups if len(g) >= 10], 200
+    )
 
 
 def test_copies_count_towards_density(spark, short_texts):
     found = by_document(neighbours.density_peak_clusters(matrix_of(spark, short_texts), 0.6))
     copies, stranger = found.loc[600:899], found.loc[900]
-    assert (copies["core_distance"] == 0).all() and copies["cluster"].unique().tolist() == [found["cluster"].max()]
-    assert stranger["cluster"] == 0 and np.isnan(stranger["core_distance"]) and 901 not in found.index
+    assert (copies["core_distance"] == 0).all()
+    assert copies["cluster"].unique().tolist() == [found["cluster"].max()]
+    assert stranger["cluster"] == 0 and np.isnan(stranger["core_distance"])
+    assert 901 not in found.index
