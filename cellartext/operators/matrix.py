@@ -1,19 +1,17 @@
-"""Document-term matrices: plain counts and tf-idf weights over a numbered vocabulary.
+"""Document-term matrices over a numbered vocabulary.
 
 Count tables have the columns ``document``, ``word`` and ``n``, with one row per document and word.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import Stored, store
 
-# A word is too sparse unless more than one in this many documents hold it (sparsity 0.999).
-SPARSE_ONE_IN = 1000
 # The most terms that a broadcast model covers. Larger vocabularies are finished with joins.
 MODEL_TERMS = 2**20
 _CELLS_PER_CORE = 100_000
@@ -23,16 +21,20 @@ _CELLS_PER_CORE = 100_000
 class TermMatrix:
     """A sparse matrix in long form.
 
-    ``cells`` has ``document``, ``term`` and ``value``; a pruned word leaves a row with both null,
-    so a document whose vector is all zero is still present. ``vocabulary`` numbers each ``word``
-    as a ``term`` from 0, the most widespread first. ``n_cells`` includes the pruned rows.
-    ``pooled`` says that the documents pool unequal numbers of texts.
+    Attributes:
+        cells: ``document``, ``term`` and ``value``. Rows in which the last two are null stand for
+            pruned words, so a document whose vector is all zero is still present.
+        vocabulary: each ``word`` with its ``term``, numbered from 0, the most widespread first.
+        n_cells: an upper bound on the rows of ``cells``.
+        pooled: whether the documents pool unequal numbers of texts.
+        ready_vectors: the result of :meth:`vectors`, if it is known without grouping the cells.
     """
 
     cells: DataFrame
     vocabulary: Stored
     n_cells: int
     pooled: bool = False
+    ready_vectors: DataFrame | None = None
 
     @property
     def n_terms(self) -> int:
@@ -46,6 +48,8 @@ class TermMatrix:
 
     def vectors(self) -> DataFrame:
         """One row per document with all its ``indices`` and ``values``: for short documents."""
+        if self.ready_vectors is not None:
+            return self.ready_vectors
         return gather_vectors(self.cells, ["document"], F.col("term"))
 
     def model_vectors(self) -> DataFrame:
@@ -54,14 +58,17 @@ class TermMatrix:
         That width bounds a row, however much text its document pools. A matrix so small that Spark
         would leave it in one or two partitions is spread over all cores.
         """
-        covered = F.when(F.col("term") < self.model_width, F.col("term"))
-        vectors = gather_vectors(self.cells, ["document"], covered)
+        if self.model_width == self.n_terms:
+            vectors = self.vectors()
+        else:
+            covered = F.when(F.col("term") < self.model_width, F.col("term"))
+            vectors = gather_vectors(self.cells, ["document"], covered)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         is_small = self.n_cells < cores * _CELLS_PER_CORE
         return vectors.repartition(cores, "document") if is_small else vectors
 
 
-def gather_vectors(cells: DataFrame, keys: list[Column | str], index: Column) -> DataFrame:
+def gather_vectors(cells: DataFrame, keys: list[str], index: Column) -> DataFrame:
     """Gather each key's cells with a non-null ``index`` into ascending parallel arrays."""
     cell = F.when(index.isNotNull(), F.struct(index.cast("int").alias("index"), "value"))
     gathered = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
@@ -83,54 +90,3 @@ def count_matrix(counts: DataFrame) -> TermMatrix:
     return TermMatrix(
         cells.select("document", "term", F.col("n").alias("value")), vocabulary, stored.rows
     )
-
-
-@dataclass(frozen=True)
-class TermFrequencies:
-    """A count table with ``tf``, each word's share of its document before any pruning."""
-
-    cells: DataFrame
-    n_cells: int
-    n_documents: int
-    pooled: bool
-
-    @classmethod
-    def of_pooled_documents(cls, counts: DataFrame) -> "TermFrequencies":
-        """For documents of any size: totals are aggregated and joined back."""
-        stored = store(counts)
-        totals = store(stored.frame.groupBy("document").agg(F.sum("n").alias("total")))
-        joined = lookup_join(stored.frame, totals, "document")
-        cells = joined.withColumn("tf", F.col("n") / F.col("total")).drop("total")
-        return cls(cells, stored.rows, totals.rows, pooled=True)
-
-    @classmethod
-    def of_single_reviews(cls, counts: DataFrame) -> "TermFrequencies":
-        """For documents that are one text each: a window reuses the partitioning of the counts."""
-        review = Window.partitionBy("document")
-        columns = {
-            "tf": F.col("n") / F.sum("n").over(review),
-            "_opens": F.col("word") == F.first("word").over(review),
-        }
-        stored = store(counts.withColumns(columns), documents=F.count_if("_opens"))
-        cells = stored.frame.drop("_opens")
-        return cls(cells, stored.rows, stored.metrics["documents"], pooled=False)
-
-    def tf_idf(self) -> DataFrame:
-        """The cells of the words that aren't too sparse, with ``df``, ``idf`` and ``weight``.
-
-        ``idf`` is log2(documents / df) without smoothing, which is not what Spark ML computes.
-        """
-        kept = lookup_join(self.cells, store(self._kept_words()), "word", "inner")
-        return kept.withColumn("weight", F.col("tf") * F.col("idf"))
-
-    def tf_idf_matrix(self) -> TermMatrix:
-        """The weights of :meth:`tf_idf` as a matrix."""
-        vocabulary = number_rows(self._kept_words(), [F.desc("df"), "word"], "term")
-        weight = (F.col("tf") * F.col("idf")).alias("value")
-        cells = lookup_join(self.cells, vocabulary, "word").select("document", "term", weight)
-        return TermMatrix(cells, vocabulary.select("word", "term"), self.n_cells, self.pooled)
-
-    def _kept_words(self) -> DataFrame:
-        words = self.cells.groupBy("word").agg(F.count("*").alias("df"))
-        kept = words.where(F.col("df") * SPARSE_ONE_IN > self.n_documents)
-        return kept.withColumn("idf", F.log2(self.n_documents / F.col("df")))

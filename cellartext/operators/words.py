@@ -97,6 +97,11 @@ def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def count_bags(bags: DataFrame) -> DataFrame:
+    """The count table of rows that hold a ``document`` and an array of its ``words``."""
+    return count_by(bags.select("document", F.explode("words").alias("word")), "document", "word")
+
+
 def count_words_and_reviews(reviews: DataFrame, excluded: Stored, group: str) -> DataFrame:
     """Each group's words with their occurrences ``n`` and the ``n_reviews`` that hold them.
 

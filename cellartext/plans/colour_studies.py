@@ -16,9 +16,10 @@ from cellartext.operators import agreement, exploration, topic_reports
 from cellartext.operators.distances import cosine_distances
 from cellartext.operators.kmeans import kmeans
 from cellartext.operators.maps import classical_scaling
-from cellartext.operators.matrix import TermFrequencies, document_frequencies
+from cellartext.operators.matrix import document_frequencies
 from cellartext.operators.storing import checkpoint
 from cellartext.operators.topics import fit_topics
+from cellartext.operators.weighting import TermFrequencies, weigh_counts
 from cellartext.operators.words import count_by
 from cellartext.plans.corpus import (
     CONTENT_WORDS,
@@ -27,7 +28,6 @@ from cellartext.plans.corpus import (
     Corpus,
     is_red_or_white,
 )
-from cellartext.plans.similarity import pooled_weights
 from cellartext.plans.topics import fit_and_write, fit_words_and_stems
 from cellartext.session import run_together
 from cellartext.sources.tables import Outputs
@@ -112,7 +112,7 @@ def red_white_kmeans_study(
     outputs = Outputs(spark, output_dir)
     reports = outputs.within("red_white_kmeans_study")
     corpus = Corpus.from_tidied_table(data_dir, outputs, UNLABELLED_WORDS)
-    frequencies = TermFrequencies.of_pooled_documents(corpus.variety_counts())
+    frequencies = TermFrequencies.of(corpus.variety_counts())
     weights, k = frequencies.tf_idf_matrix(), 3
     clusters, n_words, _ = run_together(
         spark,
@@ -153,7 +153,7 @@ def cluster_type_agreement(
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     counts = checkpoint(corpus.variety_counts())
     clusters, model = run_together(
-        spark, lambda: kmeans(pooled_weights(counts), 2), lambda: fit_topics(counts, 2)
+        spark, lambda: kmeans(weigh_counts(counts), 2), lambda: fit_topics(counts, 2)
     )
     labels = Outputs(spark, output_dir).write("labels", _label_table(corpus, clusters, model.gamma))
     return _by_type(labels, MODELS)
@@ -161,7 +161,7 @@ def cluster_type_agreement(
 
 def _cluster_and_map(counts: DataFrame, k: int) -> DataFrame:
     """Each document's k-means ``cluster`` and its ``x`` and ``y``."""
-    weights = pooled_weights(counts)
+    weights = weigh_counts(counts)
     clusters, places = run_together(
         counts.sparkSession,
         lambda: kmeans(weights, k),

@@ -144,6 +144,11 @@ class Corpus:
         """The count table that has each review_id as a document."""
         return words.count_by(self._words_of(self._by_review(), "document"), "document", "word")
 
+    def review_bags(self, *keep: str) -> DataFrame:
+        """Each review_id as a ``document`` with the array of its ``words``, if it has any."""
+        found = self.words(F.col("review_id").alias("document"), *keep)
+        return found.groupBy("document", *keep).agg(F.collect_list("word").alias("words"))
+
     def review_pair_counts(self) -> DataFrame:
         """Like :meth:`review_counts`, with each bigram as a word."""
         pairs = words.split_pairs(self._by_review(), self.excluded, "document")
@@ -158,14 +163,11 @@ class Corpus:
 
         A review takes its words along while it is dealt, so that it is split only once.
         """
-        review = ("review_id", "variety")
-        found = self.where(is_studied()).words(*review)
-        bags = checkpoint(found.groupBy(*review).agg(F.collect_list("word").alias("words")))
-        pooled = deal_into_buckets(bags, "variety", size).select(
-            F.concat("variety", F.col("bucket").cast("string")).alias("document"),
-            F.explode("words").alias("word"),
-        )
-        return words.count_by(pooled, "document", "word")
+        bags = self.where(is_studied()).review_bags("variety")
+        reviews = checkpoint(bags.withColumnRenamed("document", "review_id"))
+        dealt = deal_into_buckets(reviews, "variety", size)
+        name = F.concat("variety", F.col("bucket").cast("string"))
+        return words.count_bags(dealt.withColumn("document", name))
 
     def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:
         found = words.drop_words(words.split_words(reviews, *keep), self.excluded)

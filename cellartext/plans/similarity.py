@@ -8,42 +8,38 @@ from cellartext.jobs import job
 from cellartext.operators import maps, words
 from cellartext.operators.distances import DistanceMatrix, cosine_distances
 from cellartext.operators.joins import lookup_join
-from cellartext.operators.matrix import TermFrequencies, TermMatrix
+from cellartext.operators.matrix import TermMatrix
 from cellartext.operators.neighbours import nearest_neighbours
 from cellartext.operators.ranking import top_per_group_within
 from cellartext.operators.storing import store
+from cellartext.operators.weighting import TermFrequencies, weigh_bags, weigh_counts
 from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, CONTENT_WORDS, Corpus
 from cellartext.plans.words import pseudo_document_counts, variety_term_counts
 
 
-def pooled_weights(counts: DataFrame) -> TermMatrix:
-    """The pruned tf-idf matrix of varieties or buckets."""
-    return TermFrequencies.of_pooled_documents(counts).tf_idf_matrix()
-
-
 def review_weights(corpus: Corpus) -> TermMatrix:
     """The pruned tf-idf matrix of all single reviews."""
-    return TermFrequencies.of_single_reviews(corpus.review_counts()).tf_idf_matrix()
+    return weigh_bags(corpus.review_bags())
 
 
 def distances_of_varieties(spark: SparkSession, data_dir: str) -> DistanceMatrix:
     """The cosine distances between the red and white varieties."""
-    return cosine_distances(pooled_weights(variety_term_counts(spark, data_dir)))
+    return cosine_distances(weigh_counts(variety_term_counts(spark, data_dir)))
 
 
 @job
 def variety_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each red and white variety's words by tf-idf, and drop very sparse words."""
-    weights = TermFrequencies.of_pooled_documents(variety_term_counts(spark, data_dir)).tf_idf()
+    weights = TermFrequencies.of(variety_term_counts(spark, data_dir)).tf_idf()
     return weights.select("document", "word", "tf", "idf", "weight")
 
 
 @job
 def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every single review's words by tf-idf, and drop the vocabulary's long tail."""
-    counts = Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).review_counts()
-    weights = TermFrequencies.of_single_reviews(counts).tf_idf()
-    return weights.select(F.col("document").alias("review_id"), "word", "df", "weight")
+    weights = review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS))
+    cells = lookup_join(weights.cells, weights.vocabulary, "term", "inner")
+    return cells.select("document", "word", "df", "value").toDF("review_id", "word", "df", "weight")
 
 
 @job
@@ -53,7 +49,7 @@ def distinctive_winery_words(spark: SparkSession, data_dir: str, n_words: int =
     found = corpus.words(F.col("winery").alias("document"), tokens("title").alias("title_words"))
     own_words = found.where(~F.array_contains("title_words", F.col("word")).eqNullSafe(True))
     counts = words.count_by(own_words, "document", "word")
-    weights = TermFrequencies.of_pooled_documents(counts).tf_idf()
+    weights = TermFrequencies.of(counts).tf_idf()
     leading = top_per_group_within(weights, "document", F.col("weight"), n_words, tolerance=1e-12)
     return leading.select(F.col("document").alias("winery"), "word", "weight", "place")
 
@@ -70,14 +66,14 @@ def pseudo_document_distances(
 ) -> DataFrame:
     """Measure the cosine distance between every two pooled documents of the variety study."""
     counts = pseudo_document_counts(spark, data_dir, bucket_size)
-    return cosine_distances(pooled_weights(counts)).pairs()
+    return cosine_distances(weigh_counts(counts)).pairs()
 
 
 @job
 def nearest_varieties(spark: SparkSession, data_dir: str, n_neighbours: int = 5) -> DataFrame:
     """Find the varieties that are described most like each one, and whether they share its type."""
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
-    distances = cosine_distances(pooled_weights(corpus.variety_counts()))
+    distances = cosine_distances(weigh_counts(corpus.variety_counts()))
     typed = store(distances.documents.frame.join(corpus.variety_types(), "document"))
     others = typed.renamed(index="other", document="neighbour", type="its_type")
     nearest = lookup_join(distances.nearest(n_neighbours, decimals=9), typed, "index")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellartext.operators import kmeans, maps, matrix, neighbours, topic_reports, topics
+from cellartext.operators import kmeans, maps, matrix, neighbours, topic_reports, topics, weighting
 from cellartext.sources.schemas import TERM_COUNTS
 from tests import brute_force, laws
 from tests.support import frame, matrix_of, rows_of, to_pandas
@@ -28,6 +28,21 @@ def model_terms(request, monkeypatch):
     monkeypatch.setattr(matrix, "MODEL_TERMS", request.param)
 
 
+@pytest.mark.parametrize("vectoriser_bytes", [weighting.VECTORISER_BYTES, 0])
+def test_weights_of_single_texts(spark, monkeypatch, vectoriser_bytes):
+    """Of 2,000 texts, two hold "pruned", which is just too few, and three hold "kept"."""
+    monkeypatch.setattr(weighting, "VECTORISER_BYTES", vectoriser_bytes)
+    bags = [["pruned"], ["kept", "pruned", "kept", "oak"], ["kept"], ["kept"]] + [["oak"]] * 1996
+    table = frame(spark, list(enumerate(bags)), "document bigint, words array<string>")
+    vectors = rows_of(weighting.weigh_bags(table).vectors())
+    assert len(vectors) == 2000 and vectors[0] == (0, [], [])
+    weights = [np.log2(2000 / 1997) / 4, np.log2(2000 / 3) / 2]
+    assert vectors[1] == (1, [0, 1], pytest.approx(weights))
+
+    everywhere = weighting.weigh_bags(table.where("document > 1997"))
+    assert rows_of(everywhere.cells) == [(1998, 0, 0), (1999, 0, 0)]
+
+
 def test_topics_recover_the_groups_and_score_held_out_texts(spark, model_terms):
     dense = planted_counts(90, 40)
     dense[0] *= 45
