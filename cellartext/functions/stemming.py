@@ -96,7 +96,7 @@ def _longest_suffix_rewrites(rules: Sequence[tuple[str, str, str]]) -> Iterator[
     """Mark the step's longest suffix first: if its condition fails, no shorter one may apply."""
     yield f"({'|'.join(suffixes for _, suffixes, _ in rules)})$", " $1"
     for before, suffixes, replacement in rules:
-        yield f"^({before}) (?:{suffixes})$", f"$1{replacement}"
+        yield f"^(?=[^ ]*+ (?:{suffixes})$)({before}) .*", f"$1{replacement}"
     yield " ", ""
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, store
+from cellartext.operators.storing import Stored, ensure_stored
 
 # The most terms that a broadcast model covers. Larger vocabularies are finished with joins.
 MODEL_TERMS = 2**20
@@ -81,9 +81,9 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.count("*").alias("n_documents"), F.sum("n").alias("n"))
 
 
-def count_matrix(counts: DataFrame) -> TermMatrix:
+def count_matrix(counts: DataFrame | Stored) -> TermMatrix:
     """The plain counts over the whole vocabulary."""
-    stored = store(counts)
+    stored = ensure_stored(counts)
     words = document_frequencies(stored.frame).drop("n")
     vocabulary = number_rows(words, [F.desc("n_documents"), "word"], "term").select("word", "term")
     cells = lookup_join(stored.frame, vocabulary, "word")

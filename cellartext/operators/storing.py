@@ -45,6 +45,11 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     return _measure_while(checkpoint, frame, metrics)
 
 
+def ensure_stored(rows: DataFrame | Stored) -> Stored:
+    """Store rows unless the caller already has, in order to use them more than once."""
+    return rows if isinstance(rows, Stored) else store(rows)
+
+
 def store_as_table(frame: DataFrame, **metrics: Column) -> Stored:
     """Like :func:`store`, but as a Parquet table: for loops that join their own output.
 

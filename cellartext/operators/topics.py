@@ -47,14 +47,14 @@ class TopicModel:
     gamma: DataFrame
 
 
-def fit_topics(counts: DataFrame, k: int, seed: int = SEED) -> TopicModel:
+def fit_topics(counts: DataFrame | Stored, k: int, seed: int = SEED) -> TopicModel:
     """Fit ``k`` topics to all documents and all words of a count table."""
     matrix = count_matrix(counts)
     vectors = checkpoint(matrix.model_vectors())
     width = matrix.model_width
     fitted = _fit_broadcast_topics(vectors, width, k, seed) if width else np.empty((k, 0))
     # One more column stands for the terms beyond the model's width, which favour no topic yet.
-    topics = counts.sparkSession.sparkContext.broadcast(np.column_stack([fitted, np.ones(k)]))
+    topics = vectors.sparkSession.sparkContext.broadcast(np.column_stack([fitted, np.ones(k)]))
 
     @F.arrow_udf("array<double>")
     def betas(term: pa.Array) -> pa.Array:

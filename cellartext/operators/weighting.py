@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.matrix import TermMatrix
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, store
+from cellartext.operators.storing import Stored, ensure_stored, store
 from cellartext.operators.words import count_bags
 
 # A word is too sparse unless more than one in this many documents hold it (sparsity 0.999).
@@ -31,9 +31,9 @@ class TermFrequencies:
     n_documents: int
 
     @classmethod
-    def of(cls, counts: DataFrame) -> "TermFrequencies":
+    def of(cls, counts: DataFrame | Stored) -> "TermFrequencies":
         """Totals are aggregated and joined back: a window would give each document one task."""
-        stored = store(counts)
+        stored = ensure_stored(counts)
         totals = store(stored.frame.groupBy("document").agg(F.sum("n").alias("total")))
         joined = lookup_join(stored.frame, totals, "document")
         cells = joined.withColumn("tf", F.col("n") / F.col("total")).drop("total")
@@ -53,7 +53,7 @@ class TermFrequencies:
         return TermMatrix(cells, vocabulary, self.n_cells, pooled=True)
 
 
-def weigh_counts(counts: DataFrame) -> TermMatrix:
+def weigh_counts(counts: DataFrame | Stored) -> TermMatrix:
     """The tf-idf matrix of a count table whose documents pool texts, such as varieties."""
     return TermFrequencies.of(counts).tf_idf_matrix()
 

@@ -118,6 +118,7 @@ def count_words_and_reviews(reviews: DataFrame, excluded: Stored, group: str) ->
 
 def merge_stems(counts: DataFrame) -> DataFrame:
     """Replace each ``word`` of a count table by its stem. Each distinct word is stemmed once."""
-    stems = counts.select("word").distinct().withColumn("stem", stem(F.col("word")))
-    stemmed = lookup_join(counts, store(stems), "word")
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    vocabulary = counts.select("word").distinct().repartition(cores)
+    stemmed = lookup_join(counts, store(vocabulary.withColumn("stem", stem(F.col("word")))), "word")
     return stemmed.groupBy("document", F.col("stem").alias("word")).agg(F.sum("n").alias("n"))

@@ -12,7 +12,7 @@ from cellartext.operators import classify, corrections, tidy, type_lists
 from cellartext.operators.charsets import guess_charsets
 from cellartext.operators.storing import checkpoint
 from cellartext.sources import csv_files
-from cellartext.sources.inputs import read_input
+from cellartext.sources.inputs import read_input, read_reviews
 from cellartext.sources.schemas import REVIEW, TIDIED, require_schema
 from cellartext.sources.tables import KeyedTable, Outputs
 
@@ -40,6 +40,11 @@ def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy.repair_columns(tidy.with_types(reviews, load_rules(spark, data_dir)))
 
 
+def tidy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully tidied reviews of an input folder, not written anywhere."""
+    return tidy.tidy(read_reviews(spark, data_dir), load_rules(spark, data_dir))
+
+
 def tidied_table(outputs: Outputs) -> KeyedTable:
     """The table through which cleaning hands the reviews to mining."""
     return KeyedTable(outputs.spark, outputs.path("tidied"), None, "review_id")
@@ -47,8 +52,7 @@ def tidied_table(outputs: Outputs) -> KeyedTable:
 
 def write_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
     """Tidy the reviews of an input folder and replace the tidied table with them."""
-    reviews = read_input(outputs.spark, data_dir, "wine_reviews")
-    return tidied_table(outputs).replace(tidy.tidy(reviews, load_rules(outputs.spark, data_dir)))
+    return tidied_table(outputs).replace(tidy_inputs(outputs.spark, data_dir))
 
 
 def ensure_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
@@ -202,9 +206,8 @@ def tidied_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the tidied reviews as numbered CSV, and load the export with that number as id."""
-    tidied = tidy.tidy(read_input(spark, data_dir, "wine_reviews"), load_rules(spark, data_dir))
     path = Outputs(spark, output_dir).path("tidied_csv")
-    csv_files.export_tidied(tidied, path)
+    csv_files.export_tidied(tidy_inputs(spark, data_dir), path)
     return csv_files.import_tidied(spark, path)
 
 

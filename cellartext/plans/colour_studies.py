@@ -17,7 +17,7 @@ from cellartext.operators.distances import cosine_distances
 from cellartext.operators.kmeans import kmeans
 from cellartext.operators.maps import classical_scaling
 from cellartext.operators.matrix import document_frequencies
-from cellartext.operators.storing import checkpoint
+from cellartext.operators.storing import Stored, store
 from cellartext.operators.topics import fit_topics
 from cellartext.operators.weighting import TermFrequencies, weigh_counts
 from cellartext.operators.words import count_by
@@ -50,12 +50,12 @@ def red_white_model_study(
     outputs = Outputs(spark, output_dir)
     reports = outputs.within("red_white_model_study")
     corpus = Corpus.from_tidied_table(data_dir, outputs, CONTENT_WORDS)
-    counts = checkpoint(corpus.variety_counts())
+    counts = store(corpus.variety_counts())
 
     def topics() -> DataFrame:
         models = fit_words_and_stems(counts, reports)
         reports.write_all(
-            document_frequency=document_frequencies(counts),
+            document_frequency=document_frequencies(counts.frame),
             **_term_reports(models["words"].beta, "words_"),
             **_term_reports(models["stems"].beta, "stems_"),
         )
@@ -80,7 +80,7 @@ def red_white_exploration(
     outputs = Outputs(spark, output_dir)
     reports = outputs.within("red_white_exploration")
     corpus = Corpus.from_tidied_table(data_dir, outputs, UNLABELLED_WORDS)
-    counts = checkpoint(corpus.variety_counts())
+    counts = store(corpus.variety_counts())
 
     def frequent_words() -> None:
         plain = Corpus.from_tidied_table(data_dir, outputs, PLAIN_WORDS).where(is_red_or_white())
@@ -151,7 +151,7 @@ def cluster_type_agreement(
 ) -> DataFrame:
     """Show how well two clusters and two topics recover red and white. Writes ``labels``."""
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
-    counts = checkpoint(corpus.variety_counts())
+    counts = store(corpus.variety_counts())
     clusters, model = run_together(
         spark, lambda: kmeans(weigh_counts(counts), 2), lambda: fit_topics(counts, 2)
     )
@@ -159,11 +159,11 @@ def cluster_type_agreement(
     return _by_type(labels, MODELS)
 
 
-def _cluster_and_map(counts: DataFrame, k: int) -> DataFrame:
+def _cluster_and_map(counts: Stored, k: int) -> DataFrame:
     """Each document's k-means ``cluster`` and its ``x`` and ``y``."""
     weights = weigh_counts(counts)
     clusters, places = run_together(
-        counts.sparkSession,
+        counts.frame.sparkSession,
         lambda: kmeans(weights, k),
         lambda: classical_scaling(cosine_distances(weights)),
     )

@@ -5,24 +5,32 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellartext.operators import words
 from cellartext.operators.buckets import deal_into_buckets
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.storing import Stored, checkpoint, store
 from cellartext.operators.tidy import repair_columns, variety_classes
 from cellartext.operators.type_lists import COLOURS
+from cellartext.operators.words import (
+    count_bags,
+    count_by,
+    drop_words,
+    label_words,
+    lemmatise,
+    split_pairs,
+    split_words,
+    stop_list,
+    type_words,
+)
 from cellartext.plans.cleaning import ensure_tidied, load_rules, tidied_table
 from cellartext.session import run_together
 from cellartext.sources.files import Location
-from cellartext.sources.inputs import input_path, read_input
+from cellartext.sources.inputs import input_path, read_input, spread_if_small
 from cellartext.sources.tables import Outputs
 
 # The variety study pools the reviews of these red grapes into documents of this many reviews.
 STUDIED_VARIETIES = ("Pinot Noir", "Cabernet Sauvignon", "Syrah", "Merlot")
 BUCKET_SIZE = 1000
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Wording:
@@ -90,8 +98,8 @@ class Corpus:
             spark, classify, lambda: cls.untyped(spark, data_dir, wording)
         )
         if wording.hide_labels:
-            type_words = store(words.type_words(classes.frame))
-            corpus = replace(corpus, excluded=corpus.excluded.union(type_words))
+            of_types = store(type_words(classes.frame))
+            corpus = replace(corpus, excluded=corpus.excluded.union(of_types))
         return replace(corpus, reviews=lookup_join(corpus.reviews, classes, "variety"))
 
     @classmethod
@@ -107,7 +115,7 @@ class Corpus:
         def excluded() -> Stored:
             listed = load_stop_list(spark, data_dir, wording.stop_list)
             if wording.hide_labels:
-                listed = listed.union(words.label_words(reviews).select("word"))
+                listed = listed.union(label_words(reviews).select("word"))
             return store(listed)
 
         def lemmas() -> Stored | None:
@@ -125,11 +133,11 @@ class Corpus:
 
     def pairs(self, *keep: str) -> DataFrame:
         """One row per ``bigram`` of two adjacent words that count, with the kept columns."""
-        return words.split_pairs(self._spread(), self.excluded, *keep)
+        return split_pairs(self._spread(), self.excluded, *keep)
 
     def counts_by(self, column: str) -> DataFrame:
         """The count table that has each value of a column as a document."""
-        return words.count_by(self.words(F.col(column).alias("document")), "document", "word")
+        return count_by(self.words(F.col(column).alias("document")), "document", "word")
 
     def variety_counts(self) -> DataFrame:
         """The count table that has each red or white variety as a document."""
@@ -142,7 +150,7 @@ class Corpus:
 
     def review_counts(self) -> DataFrame:
         """The count table that has each review_id as a document."""
-        return words.count_by(self._words_of(self._by_review(), "document"), "document", "word")
+        return count_by(self._words_of(self._by_review(), "document"), "document", "word")
 
     def review_bags(self, *keep: str) -> DataFrame:
         """Each review_id as a ``document`` with the array of its ``words``, if it has any."""
@@ -151,8 +159,8 @@ class Corpus:
 
     def review_pair_counts(self) -> DataFrame:
         """Like :meth:`review_counts`, with each bigram as a word."""
-        pairs = words.split_pairs(self._by_review(), self.excluded, "document")
-        return words.count_by(pairs.withColumnRenamed("bigram", "word"), "document", "word")
+        pairs = split_pairs(self._by_review(), self.excluded, "document")
+        return count_by(pairs.withColumnRenamed("bigram", "word"), "document", "word")
 
     def reviews_with_words(self, *keep: str) -> DataFrame:
         """The review_id and the kept columns of the reviews that have a word that counts."""
@@ -167,23 +175,20 @@ class Corpus:
         reviews = checkpoint(bags.withColumnRenamed("document", "review_id"))
         dealt = deal_into_buckets(reviews, "variety", size)
         name = F.concat("variety", F.col("bucket").cast("string"))
-        return words.count_bags(dealt.withColumn("document", name))
+        return count_bags(dealt.withColumn("document", name))
 
     def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:
-        found = words.drop_words(words.split_words(reviews, *keep), self.excluded)
-        return words.lemmatise(found, self.lemmas) if self.lemmas else found
+        found = drop_words(split_words(reviews, *keep), self.excluded)
+        return lemmatise(found, self.lemmas) if self.lemmas else found
 
     def _by_review(self) -> DataFrame:
         """Counting per review needs a shuffle: better of the texts than of their many words."""
         return self.reviews.withColumnRenamed("review_id", "document").repartition("document")
 
     def _spread(self) -> DataFrame:
-        """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
-        cores = self.reviews.sparkSession.sparkContext.defaultParallelism
-        is_small = self.stored_bytes < cores * _SMALLEST_SPLIT_BYTES
-        return self.reviews.repartition(cores, "review_id") if is_small else self.reviews
+        return spread_if_small(self.reviews, self.stored_bytes)
 
 
 def load_stop_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each ``word`` of the "short" or "long" stop list, some of them repeated."""
-    return words.stop_list(read_input(spark, data_dir, "stop_words"), name).select("word")
+    return stop_list(read_input(spark, data_dir, "stop_words"), name).select("word")

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from cellartext.jobs import job
 from cellartext.operators.distances import cosine_distances, matrix_of_pairs
-from cellartext.operators.tidy import tidy
 from cellartext.operators.topics import fit_topics
 from cellartext.operators.weighting import weigh_counts
-from cellartext.plans.cleaning import load_rules, tidied_table
+from cellartext.plans.cleaning import tidied_table, tidy_inputs
 from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, Corpus
 from cellartext.plans.variety_study import N_GROUPS, cluster_three_ways, with_dominant_topic
-from cellartext.sources.inputs import read_input
 from cellartext.sources.tables import Outputs, Table
 
 log = logging.getLogger(__name__)
@@ -56,9 +54,7 @@ class StagedRun:
         return reduce(DataFrame.union, counts)
 
     def _tidy(self) -> DataFrame:
-        spark = self.outputs.spark
-        reviews = read_input(spark, self.data_dir, "wine_reviews")
-        return tidy(reviews, load_rules(spark, self.data_dir))
+        return tidy_inputs(self.outputs.spark, self.data_dir)
 
     def _counts(self) -> DataFrame:
         corpus = Corpus.from_tidied_table(self.data_dir, self.outputs, CONTENT_LEMMAS)

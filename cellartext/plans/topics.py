@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellartext.jobs import job
 from cellartext.operators import topic_reports
-from cellartext.operators.storing import checkpoint
+from cellartext.operators.storing import Stored, store
 from cellartext.operators.topics import TopicModel, fit_topics
 from cellartext.operators.words import merge_stems
 from cellartext.plans.corpus import CONTENT_WORDS, STUDIED_VARIETIES, Corpus, variety_of_bucket
@@ -20,18 +20,20 @@ from cellartext.session import run_together
 from cellartext.sources.tables import Outputs
 
 
-def fit_and_write(counts: DataFrame, k: int, outputs: Outputs, prefix: str = "") -> TopicModel:
+def fit_and_write(
+    counts: DataFrame | Stored, k: int, outputs: Outputs, prefix: str = ""
+) -> TopicModel:
     """Fit ``k`` topics and write the tables ``<prefix>beta`` and ``<prefix>gamma``."""
     model = fit_topics(counts, k)
     tables = {f"{prefix}beta": model.beta, f"{prefix}gamma": model.gamma}
     return TopicModel(*outputs.write_all(**tables))
 
 
-def fit_words_and_stems(counts: DataFrame, outputs: Outputs) -> dict[str, TopicModel]:
+def fit_words_and_stems(counts: Stored, outputs: Outputs) -> dict[str, TopicModel]:
     """Two-topic models of a stored count table, by "words" and by "stems"."""
 
     def fit(name: str) -> TopicModel:
-        terms = merge_stems(counts) if name == "stems" else counts
+        terms = merge_stems(counts.frame) if name == "stems" else counts
         return fit_and_write(terms, 2, outputs, f"{name}_")
 
     names = ("words", "stems")
@@ -104,7 +106,7 @@ def _report_on_both_models(
     output_dir: str | None,
     report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    counts = checkpoint(variety_term_counts(spark, data_dir))
+    counts = store(variety_term_counts(spark, data_dir))
     models = fit_words_and_stems(counts, Outputs(spark, output_dir))
     reports = (report(m.beta).select(F.lit(name).alias("model"), "*") for name, m in models.items())
     return reduce(DataFrame.unionByName, reports)

@@ -23,7 +23,7 @@ from cellartext.plans.corpus import (
     is_red_or_white,
     is_studied,
 )
-from cellartext.sources.inputs import read_input
+from cellartext.sources.inputs import read_input, read_reviews
 from cellartext.sources.tables import Outputs
 
 
@@ -36,7 +36,7 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every description into its lower-case words, in order."""
-    reviews = repair_columns(read_input(spark, data_dir, "wine_reviews"), ["description"])
+    reviews = repair_columns(read_reviews(spark, data_dir), ["description"])
     return words.split_words(reviews, "review_id")
 
 

@@ -6,6 +6,8 @@ from cellartext.sources.csv_files import read_csv
 from cellartext.sources.files import Location
 from cellartext.sources.schemas import INPUT_TABLES, ddl
 
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """``<data_dir>/<name>.parquet``, or ``<name>.csv`` if only that exists."""
@@ -19,3 +21,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if path.endswith(".csv"):
         return read_csv(spark, path, schema)
     return spark.read.schema(ddl(schema)).parquet(path)
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reviews, ready for heavy work on every row."""
+    size = Location(spark, input_path(spark, data_dir, "wine_reviews")).size()
+    return spread_if_small(read_input(spark, data_dir, "wine_reviews"), size)
+
+
+def spread_if_small(reviews: DataFrame, stored_bytes: int) -> DataFrame:
+    """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
+    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    is_small = stored_bytes < cores * SMALLEST_SPLIT_BYTES
+    return reviews.repartition(cores, "review_id") if is_small else reviews

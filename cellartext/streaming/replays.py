@@ -1,7 +1,7 @@
 """Replaying a stored input table through a streaming job: for backfills and recovery drills.
 
-All the table's rows arrive in a landing folder, in several random portions, so versions come out
-of order and repeats come apart. The stream is stopped and restarted between the portions.
+All the table's rows arrive in a landing folder, in several portions and in no particular order. The
+stream is stopped and restarted between the portions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,16 @@ from cellartext.sources.tables import Outputs
 from cellartext.streaming import sinks
 
 PORTIONS = 3
-_SEED = 2020
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink) -> DataFrame:
     """Stream a whole input table into a sink that is still empty, and return the sink's table."""
     landing = f"{sink.table.folder.path}/landing"
-    portions = read_input(spark, data_dir, name).randomSplit([1.0] * PORTIONS, _SEED)
-    for number, portion in enumerate(portions):
+    rows = read_input(spark, data_dir, name)
+    # A hash puts each row in exactly one portion, even if the file splits change between writes.
+    arrival = F.pmod(F.xxhash64(*rows.columns), PORTIONS)
+    for number in range(PORTIONS):
+        portion = rows.where(arrival == number)
         # A second replay into the same table would deliver every row again, so it is refused.
         portion.write.parquet(landing, mode="append" if number else "errorifexists")
         stream = spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(landing)

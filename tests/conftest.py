@@ -1,4 +1,5 @@
 import os
+from functools import cache
 
 import pytest
 
@@ -33,7 +34,7 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def shared_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,26 +43,29 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
-@pytest.fixture(scope="session")
-def sql(data_dir):
-    """Runs DuckDB SQL over the input tables and returns a pandas frame."""
-    connection = connect_tables(data_dir)
-    results = {}
+@pytest.fixture
+def data_dir(request):
+    """The shared tables, unless a test is marked with ``on_odd_rows`` or ``on_both_inputs``."""
+    return request.getfixturevalue(getattr(request, "param", "shared_dir"))
 
-    def run(statement):
-        if statement not in results:
-            results[statement] = connection.execute(statement).df()
-        return results[statement].copy()
 
-    return run
+@cache
+def _sql_result(data_dir, statement):
+    return connect_tables(data_dir).execute(statement).df()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
+def sql(data_dir):
+    """Runs DuckDB SQL over the input tables and returns a pandas frame."""
+    return lambda statement: _sql_result(data_dir, statement).copy()
+
+
+@pytest.fixture
 def variety_vectors(sql):
     return brute_force.tf_idf(sql(VARIETY_WORD_COUNTS))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def stem_counts(sql):
     counts = sql(VARIETY_WORD_COUNTS)
     stemmed = counts.assign(stem=counts["word"].map(brute_force.porter2))

@@ -25,6 +25,7 @@ RARE_VARIETIES = (
 ).split("|")
 BROKEN_VARIETIES = [damage("Grünzel"), damage("Žolta"), "", None]
 VARIETIES = ["Pinot Noir"] * 14 + COMMON_VARIETIES * 2 + RARE_VARIETIES + BROKEN_VARIETIES
+WHITE_VARIETIES = {"Velmar", "Velmar Nano", "White Blend", "Müller-Thurgau", damage("Grünzel")}
 RED_GRAPES = ["Pinot Noir", "Merlot", "Merlot", " Syrah\t", "Cabernet Sauvignon", "St. Orvane"]
 PLACES = ["North Ridge", "Côte Basse", damage("Côte Basse"), "north ridge ", "", None, None]
 TITLES = ["Cedar Hill 2012", "Lot 12345", "Bin |999 2015", "NV Honey", damage("Château 1999"), None]
@@ -112,7 +113,7 @@ def odd_tables():
 
 def _review(chance, review_id):
     variety = chance.choice(VARIETIES)
-    own_words = WHITE_WORDS if variety and variety[0] in "VWG" else RED_WORDS
+    own_words = WHITE_WORDS if variety in WHITE_VARIETIES else RED_WORDS
     text = " ".join(chance.choices(own_words * 2 + OTHER_WORDS, k=chance.randrange(3, 25)))
     text += " dark fruit, fruit salad" * 12 * (review_id % 3 == 0)
     return {

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,9 @@ from cellartext.sources.schemas import INPUT_TABLES, ddl
 from cellartext.sources.tables import Outputs
 from cellartext.sources.versions import VersionedFolder
 
+on_odd_rows = pytest.mark.parametrize("data_dir", ["odd_dir"], indirect=True)
+on_both_inputs = pytest.mark.parametrize("data_dir", ["shared_dir", "odd_dir"], indirect=True)
+
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples, or of dicts whose missing columns are null."""

@@ -6,15 +6,15 @@ import pytest
 
 from cellartext.plans import cleaning_sql, clusters, labels, similarity, topics, words, words_sql
 from tests import brute_force, laws
-from tests.support import assert_same_rows, to_pandas, written
+from tests.support import assert_same_rows, on_both_inputs, on_odd_rows, to_pandas, written
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def review_vectors(sql):
     return brute_force.tf_idf(sql(words_sql.REVIEW_LEMMA_COUNTS))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def review_types(sql):
     return sql(cleaning_sql.TIDIED_REVIEWS).set_index("review_id")["type"].sort_index()
 
@@ -24,10 +24,12 @@ def by_review(spark, data_dir):
     return lambda job: to_pandas(job(spark, data_dir)).set_index("review_id").sort_index()
 
 
+@on_odd_rows
 def test_stem_counts(spark, data_dir, stem_counts):
     assert_same_rows(to_pandas(words.variety_stem_counts(spark, data_dir)), stem_counts)
 
 
+@on_odd_rows
 def test_vectors_read_through_their_vocabulary_give_back_the_counts(spark, data_dir, sql, tmp_path):
     vectors = to_pandas(words.document_term_vectors(spark, data_dir, str(tmp_path)))
     vocabulary = written(spark, tmp_path, "vocabulary").set_index("index")["word"].sort_index()
@@ -40,6 +42,7 @@ def test_vectors_read_through_their_vocabulary_give_back_the_counts(spark, data_
     assert_same_rows(cells[["review_id", "word", "n"]], sql(words_sql.REVIEW_LEMMA_COUNTS))
 
 
+@on_both_inputs
 def test_vocabulary_estimates(spark, data_dir, sql):
     exact = sql(f"""
         SELECT variety, count(*) AS n_words, count(DISTINCT word) AS true_size
@@ -50,6 +53,7 @@ def test_vocabulary_estimates(spark, data_dir, sql):
     assert (error <= np.maximum(2, 0.05 * both["true_size"])).all()
 
 
+@on_both_inputs
 def test_frequent_pair_estimates(spark, data_dir, sql):
     exact = sql(f"""
         SELECT type, word1 || ' ' || word2 AS bigram, n AS true_n,
@@ -61,6 +65,7 @@ def test_frequent_pair_estimates(spark, data_dir, sql):
     assert both.eval("true_n >= total / 2000 and abs(n - true_n) <= total / 2000")[listed].all()
 
 
+@on_odd_rows
 def test_sample_sizes_follow_the_eligible_reviews(by_review, sql):
     eligible = sql(
         f"SELECT DISTINCT review_id, type FROM ({words_sql.content_words(stop_list='short')})"
@@ -75,6 +80,7 @@ def test_sample_sizes_follow_the_eligible_reviews(by_review, sql):
     assert drawn.value_counts().to_dict() == sizes
 
 
+@on_odd_rows
 def test_ward_tree_and_clusters_of_the_varieties(spark, data_dir, variety_vectors):
     names, distances = variety_vectors.index, brute_force.cosine_distances(variety_vectors)
     assert_same_rows(
@@ -85,28 +91,33 @@ def test_ward_tree_and_clusters_of_the_varieties(spark, data_dir, variety_vector
     assert_same_rows(to_pandas(clusters.ward_clusters(spark, data_dir)), expected)
 
 
+@on_both_inputs
 def test_stable_clusters_of_the_varieties(spark, data_dir, variety_vectors):
     expected = brute_force.hdbscan(brute_force.cosine_distances(variety_vectors))
     found = to_pandas(clusters.stable_density_clusters(spark, data_dir))
     assert_same_rows(found, pd.DataFrame({"document": variety_vectors.index, "cluster": expected}))
 
 
+@on_odd_rows
 def test_map_of_the_varieties(spark, data_dir, variety_vectors):
     laws.assert_is_map_of(to_pandas(similarity.variety_map(spark, data_dir)), variety_vectors)
 
 
+@on_odd_rows
 def test_kmeans_of_the_pooled_documents(spark, data_dir, sql):
     found = to_pandas(clusters.pseudo_document_kmeans(spark, data_dir)).set_index("document")
     vectors = brute_force.tf_idf(sql(words_sql.BUCKET_LEMMA_COUNTS))
     laws.assert_kmeans_laws(vectors, found["cluster"], 4, found["distance"])
 
 
+@on_odd_rows
 def test_kmeans_of_the_reviews(by_review, review_vectors, review_types):
     found = by_review(clusters.review_kmeans)
     laws.assert_kmeans_laws(review_vectors, found["cluster"], 4, found["distance"])
     assert found["type"].equals(review_types[found.index])
 
 
+@on_odd_rows
 def test_every_split_of_the_review_hierarchy_is_a_settled_halving(by_review, review_vectors):
     found = by_review(clusters.review_divisive_clusters)
     assert found["cluster"].tolist() == found["path"].rank(method="dense").tolist()
@@ -117,10 +128,12 @@ def test_every_split_of_the_review_hierarchy_is_a_settled_halving(by_review, rev
         laws.assert_kmeans_laws(review_vectors.loc[halves.index], halves, 2)
 
 
+@on_both_inputs
 def test_map_of_the_reviews(by_review, review_vectors):
     laws.assert_is_principal_plane(by_review(similarity.review_map), review_vectors)
 
 
+@on_both_inputs
 def test_nearest_reviews(by_review, review_vectors):
     laws.assert_near_neighbours(by_review(similarity.approx_nearest_reviews), review_vectors)
 
@@ -145,6 +158,7 @@ def test_dense_groups_of_reviews_are_tight_and_mostly_of_one_colour(
 
 
 @pytest.mark.parametrize("job", [topics.topic_term_weights, topics.document_topic_weights])
+@on_odd_rows
 def test_topic_tables_belong_to_one_lawful_fit(spark, data_dir, sql, tmp_path, job):
     found = to_pandas(job(spark, data_dir, str(tmp_path)))
     tables = {name: written(spark, tmp_path, name) for name in ("beta", "gamma")}
@@ -152,6 +166,7 @@ def test_topic_tables_belong_to_one_lawful_fit(spark, data_dir, sql, tmp_path, j
     laws.assert_topic_laws(sql(words_sql.BUCKET_LEMMA_COUNTS), **tables, k=4)
 
 
+@on_odd_rows
 def test_top_terms_come_from_the_written_fit(spark, data_dir, tmp_path):
     found = to_pandas(topics.topic_top_terms(spark, data_dir, str(tmp_path)))
     assert_same_rows(found, brute_force.top_terms(written(spark, tmp_path, "beta")))
@@ -174,6 +189,7 @@ def test_dominant_topics_recover_the_varieties(spark, data_dir, tmp_path):
         (topics.shared_topic_terms, brute_force.shared_terms),
     ],
 )
+@on_odd_rows
 def test_reports_on_words_and_stems_come_from_the_written_fits(
     spark, data_dir, tmp_path, job, report
 ):
@@ -183,6 +199,7 @@ def test_reports_on_words_and_stems_come_from_the_written_fits(
         assert_same_rows(found[found["model"] == model].drop(columns="model"), expected)
 
 
+@on_both_inputs
 def test_two_topics_recover_red_and_white(spark, data_dir, sql, tmp_path):
     found = to_pandas(topics.two_topic_labels(spark, data_dir, str(tmp_path)))
     numbered = found.rename(columns={"topic1": 1, "topic2": 2})

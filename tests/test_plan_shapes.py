@@ -5,15 +5,15 @@ import re
 import pytest
 
 from cellartext.operators.tidy import tidy
-from cellartext.plans import corpus, words
+from cellartext.plans import words
 from cellartext.plans.cleaning import load_rules
-from cellartext.sources.inputs import read_input
+from cellartext.sources import inputs
 
 
 @pytest.fixture
 def plan_of(capsys, monkeypatch):
     """The plan as it is for a table that is too large to be spread over the cores by a shuffle."""
-    monkeypatch.setattr(corpus, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(inputs, "SMALLEST_SPLIT_BYTES", 0)
 
     def explain(result):
         result.explain("formatted")
@@ -29,7 +29,7 @@ def shuffles(plan):
 
 
 def test_tidying_does_not_shuffle_the_reviews(spark, odd_dir, plan_of):
-    tidied = tidy(read_input(spark, odd_dir, "wine_reviews"), load_rules(spark, odd_dir))
+    tidied = tidy(inputs.read_input(spark, odd_dir, "wine_reviews"), load_rules(spark, odd_dir))
     assert shuffles(plan_of(tidied)) == 0
 
 

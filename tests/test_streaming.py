@@ -13,7 +13,15 @@ from cellartext.sources.schemas import DELIVERY, REVIEW, ddl
 from cellartext.sources.tables import Outputs
 from cellartext.streaming import replays, sinks
 from tests import brute_force
-from tests.support import assert_same_rows, dying_write, frame, rows_of, to_pandas, written
+from tests.support import (
+    assert_same_rows,
+    dying_write,
+    frame,
+    on_both_inputs,
+    rows_of,
+    to_pandas,
+    written,
+)
 
 
 @pytest.fixture
@@ -85,6 +93,22 @@ def test_an_older_version_that_arrives_late_never_replaces_a_newer_one(outputs,
     assert rows_of(table.select("delivery_id", "points")) == [(5, None)]
 
 
+def test_a_delivery_repeated_in_a_later_batch_counts_once(spark, outputs, rules, deliver):
+    beta = frame(spark, [(1, "oak", 0.9), (2, "oak", 0.1)], "topic int, term string, beta double")
+    untyped, scores = sinks.untyped_deliveries(outputs, rules), sinks.topic_scores(outputs, beta)
+
+    def apply_both(batch, label):
+        untyped.apply(batch, label)
+        scores.apply(batch, label)
+
+    review = {"review_id": 1, "variety": "Unheard", "description": "Oak, oak."}
+    delivery = review | {"delivery_id": 1, "issued_at": datetime(2024, 1, 1)}
+    for _ in range(2):
+        deliver(sinks.Sink(untyped.table, apply_both), [delivery, delivery], DELIVERY | REVIEW)
+    assert rows_of(untyped.table.read().select("variety")) == [("Unheard",)]
+    assert rows_of(scores.table.read().select("n_known", "cluster")) == [(2, 1)]
+
+
 def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_dir, sql):
     found = to_pandas(replays.stream_review_buckets(spark, data_dir))
     expected = sql(words_sql.REVIEW_BUCKETS)
@@ -92,6 +116,7 @@ def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_di
         assert_same_rows(found[columns], expected[columns])
 
 
+@on_both_inputs
 def test_scores_follow_the_saved_model(spark, data_dir, sql, tmp_path):
     scores = replays.stream_topic_scores(spark, data_dir, str(tmp_path))
     found = to_pandas(scores).sort_values("delivery_id")

@@ -1,6 +1,7 @@
 """Whole studies: what they return, and that everything they write belongs together."""
 
 import logging
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -17,26 +18,33 @@ from cellartext.plans import (
 )
 from cellartext.sources.tables import Outputs
 from tests import brute_force, laws
-from tests.support import assert_same_rows, rows_of, to_pandas, written
+from tests.support import assert_same_rows, on_both_inputs, on_odd_rows, rows_of, to_pandas, written
 
-SMALL_BUCKET = 60
 
-
-@pytest.fixture(scope="module")
+@pytest.fixture
 def short_list_counts(sql):
     return sql(words_sql.variety_word_counts(cleaning_sql.TIDIED_REVIEWS, "short"))
 
 
-@pytest.fixture(scope="module")
-def small_bucket_counts(spark, data_dir):
-    """Buckets small enough for density clusters to exist at this scale."""
-    return to_pandas(words.pseudo_document_counts(spark, data_dir, SMALL_BUCKET))
+@pytest.fixture
+def small_bucket(sql):
+    """A bucket size that gives some sixty documents: enough for density clusters to exist."""
+    return len(sql(words_sql.REVIEW_BUCKETS)) // 60
+
 
+@pytest.fixture
+def small_bucket_counts(sql, small_bucket):
+    reviews = sql(words_sql.REVIEW_BUCKETS)
+    bucket = (reviews["seq"] - 1) // small_bucket + 1
+    reviews["document"] = reviews["variety"] + bucket.astype(str)
+    counts = reviews.merge(sql(words_sql.REVIEW_LEMMA_COUNTS))
+    return counts.groupby(["document", "word"], as_index=False)["n"].sum()
 
-@pytest.fixture(scope="module")
-def output_dir(tmp_path_factory):
-    """Shared, so that the first study writes the tidied table and the others find it."""
-    return str(tmp_path_factory.mktemp("studies"))
+
+@pytest.fixture
+def output_dir(tmp_path_factory, data_dir):
+    """One per input, so that the first study writes the tidied table and the others find it."""
+    return str(tmp_path_factory.getbasetemp() / "studies" / Path(data_dir).name)
 
 
 def reader(spark, output_dir, study):
@@ -54,7 +62,7 @@ def assert_predictions(found, counts, gamma):
     found = found.set_index("document").sort_index()
     assert list(found.columns) == ["hierarchical", "kmeans", "dbscan", "lda"]
     assert found["hierarchical"].tolist() == brute_force.ward_clusters(distances, 4)
-    assert found["dbscan"].tolist() == brute_force.hdbscan(distances) and found["dbscan"].max() > 1
+    assert found["dbscan"].tolist() == brute_force.hdbscan(distances)
     laws.assert_kmeans_laws(vectors, found["kmeans"], 4)
     mixtures = gamma.pivot(index="document", columns="topic", values="gamma")
     assert found["lda"].tolist() == mixtures.idxmax(axis=1).tolist()
@@ -71,9 +79,12 @@ def by_type(labels, model):
     return cells.reset_index().assign(model=model)[["model", "cluster", "n_red", "n_white"]]
 
 
-def test_variety_study(spark, data_dir, output_dir, sql, small_bucket_counts):
+@on_both_inputs
+def test_variety_study(
+    spark, data_dir, shared_dir, output_dir, sql, small_bucket, small_bucket_counts
+):
     found = to_pandas(
-        variety_study.variety_model_comparison(spark, data_dir, output_dir, SMALL_BUCKET)
+        variety_study.variety_model_comparison(spark, data_dir, output_dir, small_bucket)
     )
     table = reader(spark, output_dir, "variety_study")
     vectors = brute_force.tf_idf(small_bucket_counts)
@@ -83,13 +94,16 @@ def test_variety_study(spark, data_dir, output_dir, sql, small_bucket_counts):
     assert_same_rows(table("top_terms"), brute_force.top_terms(table("beta")))
     assert_same_rows(table("merge_tree"), brute_force.merge_tree(vectors))
     assert_same_rows(table("variety_provinces"), sql(labels_sql.PROVINCES_OF_STUDIED_VARIETIES))
+    if data_dir == shared_dir:
+        assert found["dbscan"].max() > 1
 
 
+@on_odd_rows
 def test_agreement_with_the_variety_counts_the_written_labels(
-    spark, data_dir, tmp_path, small_bucket_counts
+    spark, data_dir, tmp_path, small_bucket, small_bucket_counts
 ):
     found = to_pandas(
-        variety_study.model_variety_agreement(spark, data_dir, str(tmp_path), SMALL_BUCKET)
+        variety_study.model_variety_agreement(spark, data_dir, str(tmp_path), small_bucket)
     )
     labels = written(spark, tmp_path, "predictions")
     assert_predictions(labels, small_bucket_counts, written(spark, tmp_path, "gamma"))
@@ -109,6 +123,7 @@ def test_linear_study_labels_every_studied_review(spark, data_dir, sql):
     assert laws.purity(found["lda"], found["variety"]) > 1.2 * by_guessing
 
 
+@on_odd_rows
 def test_red_white_model_study(spark, data_dir, output_dir, sql, stem_counts, variety_vectors):
     found = to_pandas(colour_studies.red_white_model_study(spark, data_dir, output_dir))
     table = reader(spark, output_dir, "red_white_model_study")
@@ -126,6 +141,7 @@ def test_red_white_model_study(spark, data_dir, output_dir, sql, stem_counts, va
     assert own_gamma["spread"].tolist() == pytest.approx(2 * own_gamma["gamma"] - 1)
 
 
+@on_odd_rows
 def test_red_white_exploration(spark, data_dir, output_dir, sql, short_list_counts):
     found = to_pandas(colour_studies.red_white_exploration(spark, data_dir, output_dir))
     table = reader(spark, output_dir, "red_white_exploration")
@@ -139,6 +155,7 @@ def test_red_white_exploration(spark, data_dir, output_dir, sql, short_list_coun
     laws.assert_is_map_of(table("labels")[["document", "x", "y"]], vectors)
 
 
+@on_odd_rows
 def test_red_white_kmeans_study(spark, data_dir, output_dir, short_list_counts, caplog):
     caplog.set_level(logging.INFO, "cellartext")
     labels = colour_studies.red_white_kmeans_study(spark, data_dir, output_dir)
@@ -156,6 +173,7 @@ def test_red_white_kmeans_study(spark, data_dir, output_dir, short_list_counts,
     assert "{} documents, {} words, {} cells".format(*sizes) in caplog.messages
 
 
+@on_odd_rows
 def test_word_pair_study(spark, data_dir, output_dir, sql):
     found = to_pandas(colour_studies.bigram_topic_study(spark, data_dir, output_dir))
     beta = reader(spark, output_dir, "bigram_topic_study")("beta")
@@ -181,17 +199,18 @@ def test_agreement_with_the_type_counts_the_written_labels(
     assert all(laws.purity(labels[model], labels["type"]) > 0.9 for model in colour_studies.MODELS)
 
 
+@on_odd_rows
 def test_staged_run_resumes_after_a_half_written_stage(
-    spark, data_dir, tmp_path, sql, small_bucket_counts
+    spark, data_dir, tmp_path, sql, small_bucket, small_bucket_counts
 ):
     def files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
 
     def run():
-        return rows_of(end_to_end.clean_and_mine_run(spark, data_dir, str(tmp_path), SMALL_BUCKET))
+        return rows_of(end_to_end.clean_and_mine_run(spark, data_dir, str(tmp_path), small_bucket))
 
     outputs = Outputs(spark, str(tmp_path))
-    end_to_end.StagedRun(data_dir, outputs, SMALL_BUCKET).run(last_stage="counts")
+    end_to_end.StagedRun(data_dir, outputs, small_bucket).run(last_stage="counts")
     # Made up: what a run that died while writing its third stage would leave behind.
     (tmp_path / "distances/v000001").mkdir(parents=True)
     (tmp_path / "distances/v000001/part-0.parquet").write_text("cut off")

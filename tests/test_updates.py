@@ -8,7 +8,7 @@ from cellartext.plans import cleaning, cleaning_sql, ingest, updates, updates_sq
 from cellartext.sources.schemas import TERM_COUNTS
 from cellartext.sources.tables import CountTable, KeyedTable, Outputs
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, connect_tables, dying_write, rows_of
+from tests.support import assert_matches_sql, connect_tables, dying_write, on_both_inputs, rows_of
 
 
 @pytest.fixture
@@ -46,11 +46,10 @@ def test_cleaning_again_replaces_the_table_and_reports_untyped_reviews(
     assert f"{tidied.read().where('type IS NULL').count()} reviews have no type" in caplog.messages
 
 
-@pytest.mark.parametrize("inputs", ["odd_dir", "data_dir"])
-def test_new_lists_change_only_types_and_only_once(spark, request, inputs, tmp_path, tidied):
-    folder = request.getfixturevalue(inputs)
-    tables = connect_tables(folder)
-    tables.from_arrow(ingest.read_lookup_files(spark, folder).toArrow()).create("new_entries")
+@on_both_inputs
+def test_new_lists_change_only_types_and_only_once(spark, data_dir, tmp_path, tidied):
+    tables = connect_tables(data_dir)
+    tables.from_arrow(ingest.read_lookup_files(spark, data_dir).toArrow()).create("new_entries")
     classes = cleaning_sql.classified(
         "FROM wine_reviews", f"{cleaning_sql.LOOKUP} UNION ALL FROM new_entries"
     )
@@ -60,9 +59,9 @@ def test_new_lists_change_only_types_and_only_once(spark, request, inputs, tmp_p
 
     assert tables.sql(changes).fetchall()
     assert_matches_sql(
-        updates.reclassify_after_lookup_update(spark, folder, str(tmp_path)), tables, changes
+        updates.reclassify_after_lookup_update(spark, data_dir, str(tmp_path)), tables, changes
     )
-    assert updates.reclassify_after_lookup_update(spark, folder, str(tmp_path)).isEmpty()
+    assert updates.reclassify_after_lookup_update(spark, data_dir, str(tmp_path)).isEmpty()
     assert_matches_sql(tidied.read(), tables, f"SELECT t.* REPLACE (c.type AS type) FROM {both}")
 
 
