@@ -1 +1,8 @@
-"""Reusable DataFrame operators. They know nothing about folders or table names."""
+"""Reusable DataFrame operators. They know nothing about input folders or table names.
+
+- Building blocks: storing, joins, numbering, ranking, merging, components, batches.
+- Cleaning: type_lists, classify, corrections, charsets, tidy.
+- Words: words, buckets, exploration, sketches, sampling.
+- Vectors: matrix, weighting, distances, neighbours.
+- Models: topics, topic_reports, kmeans, ward, density, maps, agreement.
+"""

@@ -77,14 +77,6 @@ class DistanceMatrix:
         """The number of documents."""
         return self.documents.rows
 
-    def require_bounded_size(self, method: str) -> None:
-        """Refuse a method that keeps per-document state in one place if that could be large."""
-        if self.size > MAX_DOCUMENTS:
-            raise ValueError(
-                f"{method} handles up to {MAX_DOCUMENTS:,} documents, not {self.size:,}. "
-                "Pool more reviews per document, or use the jobs for single reviews."
-            )
-
     def named(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace index columns by document names: ``named(rows, doc_a="a")``."""
         for name, index in names.items():
@@ -132,6 +124,15 @@ class DistanceMatrix:
         return self.tiles.mapInArrow(run, schema)
 
 
+def require_bounded_size(n_documents: int, method: str) -> None:
+    """Refuse a method that keeps per-document state in one place if that could be large."""
+    if n_documents > MAX_DOCUMENTS:
+        raise ValueError(
+            f"{method} handles up to {MAX_DOCUMENTS:,} documents, not {n_documents:,}. "
+            "Pool more reviews per document, or use the jobs for single reviews."
+        )
+
+
 def cosine_distances(matrix: TermMatrix, block_size: int | None = None) -> DistanceMatrix:
     """One minus the cosine of every two documents. A zero vector is at distance 1 from all."""
     length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.operators.batches import SparseRows, as_array_column, reduce_batches, sum_with_model
-from cellartext.operators.distances import DistanceMatrix, read_tiles
+from cellartext.operators.distances import DistanceMatrix, read_tiles, require_bounded_size
 from cellartext.operators.matrix import TermMatrix
 from cellartext.operators.storing import store
 
@@ -32,7 +32,7 @@ def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
 
     An axis without a positive eigenvalue is all zero.
     """
-    distances.require_bounded_size("Classical scaling")
+    require_bounded_size(distances.size, "Classical scaling")
 
     def times_squares(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
         product = np.zeros_like(directions)

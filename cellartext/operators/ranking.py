@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellartext.operators.joins import lookup_join
-from cellartext.operators.storing import store
-
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
     """The rows that fewer than ``k`` rows of their group precede, with that rank as ``place``.
@@ -18,28 +15,38 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_per_group_within(
+    rows: DataFrame, group: str, score: Column, k: int, tolerance: float
+) -> DataFrame:
+    """The rows that fewer than ``k`` of their group outscore by ``tolerance``, with ``place``.
+
+    Spark can pre-cut only a plain rank. So scores are first ranked in steps of twice the tolerance;
+    every row that can still be placed lies on one of its group's best ``k`` + 1 steps.
+    """
+    if not tolerance:
+        return top_per_group(rows, group, [score.desc()], k)
+    by_step = Window.partitionBy(group).orderBy(F.floor(score / (2 * tolerance)).desc())
+    ahead = F.expr(f"""count(*) OVER (PARTITION BY `{group}` ORDER BY _score DESC
+        RANGE BETWEEN UNBOUNDED PRECEDING AND {tolerance}D PRECEDING)""")
+    return (
+        rows.withColumns({"_score": score, "_step": F.dense_rank().over(by_step)})
+        .where(F.col("_step") <= k + 1)
+        .withColumn("place", ahead.cast("int") + 1)
+        .where(F.col("place") <= k)
+        .drop("_score", "_step")
+    )
+
+
 def top_overall(rows: DataFrame, score: Column, k: int, tolerance: float = 0) -> DataFrame:
     """The rows that fewer than ``k`` rows outscore by more than ``tolerance``, with ``place``.
 
     Only the ``k`` best scores are gathered; every row is then compared with them where it lies.
     """
     best = rows.select(score.alias("_score")).orderBy(F.desc("_score")).limit(k)
-    leaders = best.agg(F.collect_list("_score")).scalar()
-    return _place_among(rows.withColumn("_leaders", leaders), score, tolerance)
-
-
-def top_per_group_within(
-    rows: DataFrame, group: str, score: Column, k: int, tolerance: float
-) -> DataFrame:
-    """Like :func:`top_overall` for each non-null group: scores within ``tolerance`` are tied."""
-    position = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("_score")))
-    scores = rows.select(group, score.alias("_score")).withColumn("_position", position)
-    best = scores.where(F.col("_position") <= k)
-    leaders = store(best.groupBy(group).agg(F.collect_list("_score").alias("_leaders")))
-    return _place_among(lookup_join(rows, leaders, group, "inner"), score, tolerance)
-
-
-def _place_among(rows: DataFrame, score: Column, tolerance: float) -> DataFrame:
     ahead = F.size(F.filter("_leaders", lambda leader: leader - score > tolerance))
-    in_reach = rows.where(F.array_min("_leaders") - score <= tolerance)
-    return in_reach.withColumn("place", ahead + 1).drop("_leaders")
+    return (
+        rows.withColumn("_leaders", best.agg(F.collect_list("_score")).scalar())
+        .where(F.array_min("_leaders") - score <= tolerance)
+        .withColumn("place", ahead + 1)
+        .drop("_leaders")
+    )

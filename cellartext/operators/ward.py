@@ -21,7 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.operators.components import label_components, lowest_connected
-from cellartext.operators.distances import DECIMALS, DistanceMatrix, read_tiles
+from cellartext.operators.distances import (
+    DECIMALS,
+    DistanceMatrix,
+    read_tiles,
+    require_bounded_size,
+)
 from cellartext.operators.storing import checkpoint
 
 log = logging.getLogger(__name__)
@@ -50,7 +55,7 @@ def ward_merges(distances: DistanceMatrix) -> DataFrame:
 
     Among equally close pairs, the one with the smallest ``a`` and then ``b`` is merged first.
     """
-    distances.require_bounded_size("Ward clustering")
+    require_bounded_size(distances.size, "Ward clustering")
     if distances.size < 2:
         schema = "a bigint, b bigint, height double, n_documents bigint"
         return distances.tiles.sparkSession.createDataFrame([], schema)

@@ -13,7 +13,7 @@ from cellartext.operators.charsets import guess_charsets
 from cellartext.operators.storing import checkpoint
 from cellartext.sources import csv_files
 from cellartext.sources.inputs import read_input, read_reviews
-from cellartext.sources.schemas import REVIEW, TIDIED, require_schema
+from cellartext.sources.schemas import REVIEW, TIDIED
 from cellartext.sources.tables import KeyedTable, Outputs
 
 log = logging.getLogger(__name__)
@@ -47,19 +47,16 @@ def tidy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidied_table(outputs: Outputs) -> KeyedTable:
     """The table through which cleaning hands the reviews to mining."""
-    return KeyedTable(outputs.spark, outputs.path("tidied"), None, "review_id")
-
-
-def write_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
-    """Tidy the reviews of an input folder and replace the tidied table with them."""
-    return tidied_table(outputs).replace(tidy_inputs(outputs.spark, data_dir))
+    return KeyedTable(outputs.spark, outputs.path("tidied"), TIDIED, "review_id")
 
 
 def ensure_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
     """Read the tidied table and check its schema. It is written first if it is missing."""
-    if not tidied_table(outputs).exists():
-        write_tidied(data_dir, outputs)
-    return require_schema(tidied_table(outputs).read(), TIDIED)
+    table = tidied_table(outputs)
+    if not table.exists():
+        table.replace(tidy_inputs(outputs.spark, data_dir))
+    table.check_schema()
+    return table.read()
 
 
 @job
@@ -174,7 +171,7 @@ def variety_name_upsert(
 @job
 def tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw reviews and replace the tidied table that the mining jobs read."""
-    tidied = write_tidied(data_dir, Outputs(spark, output_dir))
+    tidied = tidied_table(Outputs(spark, output_dir)).replace(tidy_inputs(spark, data_dir))
     _report_untyped(tidied)
     return tidied
 

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from cellartext.jobs import job
 from cellartext.operators.distances import cosine_distances, matrix_of_pairs
 from cellartext.operators.topics import fit_topics
-from cellartext.operators.weighting import weigh_counts
 from cellartext.plans.cleaning import tidied_table, tidy_inputs
 from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, Corpus
-from cellartext.plans.variety_study import N_GROUPS, cluster_three_ways, with_dominant_topic
+from cellartext.plans.variety_study import (
+    N_GROUPS,
+    cluster_three_ways,
+    study_weights,
+    with_dominant_topic,
+)
 from cellartext.sources.tables import Outputs, Table
 
 log = logging.getLogger(__name__)
@@ -61,7 +65,7 @@ class StagedRun:
         return corpus.bucket_counts(self.bucket_size)
 
     def _distances(self) -> DataFrame:
-        return cosine_distances(weigh_counts(self.table("counts").read())).pairs()
+        return cosine_distances(study_weights(self.table("counts").read())).pairs()
 
     def _topics(self) -> DataFrame:
         model = fit_topics(self.table("counts").read(), N_GROUPS)
@@ -73,7 +77,7 @@ class StagedRun:
         counts = self.table("counts").read()
         documents = counts.select("document").distinct()
         distances = matrix_of_pairs(documents, self.table("distances").read())
-        labels = cluster_three_ways(weigh_counts(counts), distances, self.outputs)
+        labels = cluster_three_ways(study_weights(counts), distances, self.outputs)
         return with_dominant_topic(labels, self.outputs.table("gamma").read())
 
 

@@ -19,7 +19,7 @@ from cellartext.plans.corpus import Corpus, Wording
 from cellartext.plans.ingest import read_lookup_files
 from cellartext.session import run_together
 from cellartext.sources.inputs import read_input
-from cellartext.sources.schemas import TERM_COUNTS, TIDIED, WORD_COUNTS
+from cellartext.sources.schemas import TERM_COUNTS, WORD_COUNTS
 from cellartext.sources.tables import CountTable, Outputs
 
 # Of a review's deliveries, the one with the highest of these values is its current version.
@@ -43,7 +43,7 @@ def merge_review_feed(
     _, delivered = run_together(
         spark,
         lambda: ensure_tidied(data_dir, outputs),
-        lambda: tidy_deliveries(feed, load_rules(spark, data_dir)).select(*TIDIED),
+        lambda: tidy_deliveries(feed, load_rules(spark, data_dir)),
     )
     table = tidied_table(outputs)
     table.add(delivered)
@@ -66,7 +66,7 @@ def reclassify_after_lookup_update(
     stored = ensure_tidied(data_dir, outputs).withColumnRenamed("type", "old_type")
     retyped = with_types(stored.drop("blend"), rules)
     changed = retyped.where(~F.col("type").eqNullSafe(F.col("old_type")))
-    tidied_table(outputs).add(changed.select(*TIDIED))
+    tidied_table(outputs).add(changed)
     return changed.select("review_id", "variety", "old_type", F.col("type").alias("new_type"))
 
 
@@ -85,7 +85,7 @@ def refresh_term_counts(
     corpus, delivered = run_together(
         spark,
         lambda: Corpus.from_tidied_table(data_dir, outputs, Wording("long")),
-        lambda: tidy_deliveries(feed, load_rules(spark, data_dir)).select(*TIDIED),
+        lambda: tidy_deliveries(feed, load_rules(spark, data_dir)),
     )
     tidied = tidied_table(outputs)
     word_counts = CountTable(spark, outputs.path("word_counts"), TERM_COUNTS, _CELL)

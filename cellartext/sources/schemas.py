@@ -51,8 +51,8 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def require_schema(frame: DataFrame, schema: Schema) -> DataFrame:
-    """Select the declared columns, failing early if one is missing or has another type."""
+def require_schema(frame: DataFrame, schema: Schema) -> None:
+    """Fail early if a declared column is missing or has another type."""
     found = dict(frame.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -61,4 +61,3 @@ def require_schema(frame: DataFrame, schema: Schema) -> DataFrame:
     ]
     if problems:
         raise ValueError("Unexpected schema: " + "; ".join(problems))
-    return frame.select(*schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellartext.operators.merging import add_counts, latest_per_key
 from cellartext.session import new_work_folder, run_together
-from cellartext.sources.schemas import Schema, ddl
+from cellartext.sources.schemas import Schema, ddl, require_schema
 from cellartext.sources.versions import Version, VersionedFolder
 
 
@@ -31,6 +31,11 @@ class Table:
         """Whether any write has finished. A half-written one doesn't count."""
         return bool(self.folder.current())
 
+    def check_schema(self) -> None:
+        """Fail unless the stored files have the declared columns. Reading would fill in nulls."""
+        paths = (version.path for version in self.folder.current())
+        require_schema(self.spark.read.parquet(*paths), self.schema)
+
     def version(self) -> int:
         """The number of the last finished write."""
         return self.folder.current()[-1].number
@@ -97,12 +102,11 @@ class KeyedTable(Table):
 
         There is no answer if the whole table has been rewritten since.
         """
-        later = [v for v in self.folder.current() if v.number > version]
-        if not all(v.label for v in later):
+        oldest = self.folder.current()[0]
+        if oldest.label is None and oldest.number > version:
             return None
-        keys = (self._scan(*later) if later else self.read().limit(0)).select(self.key)
-        old, new = self.read(version), self.read()
-        return old.join(keys, self.key, "semi"), new.join(keys, self.key, "semi")
+        new = self.read_with_versions().where(F.col("_version") > version).drop("_version")
+        return self.read(version).join(new.select(self.key), self.key, "semi"), new
 
     def read_with_versions(self) -> DataFrame:
         """The current rows, each with the ``_version`` that wrote it."""

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cellartext.operators.tidy import tidy
-from cellartext.plans import words
+from cellartext.plans import similarity, words
 from cellartext.plans.cleaning import load_rules
 from cellartext.sources import inputs
 
@@ -51,6 +51,6 @@ def test_counting_reads_few_columns_splits_once_and_shuffles_once(
     assert plan.count("regexp_extract_all") == shuffles(plan) == 1
 
 
-def test_a_large_variety_is_cut_to_its_top_words_before_the_shuffle(spark, odd_dir, plan_of):
-    plan = plan_of(words.top_words_per_variety(spark, odd_dir))
-    assert re.search(r"rank\(n#\d+L\), 10, Partial", plan)
+@pytest.mark.parametrize("job", [words.top_words_per_variety, similarity.distinctive_winery_words])
+def test_a_large_group_is_cut_to_its_top_words_before_the_shuffle(spark, odd_dir, plan_of, job):
+    assert re.search(r"rank\(.*\), 1[01], Partial", plan_of(job(spark, odd_dir)))
