@@ -48,9 +48,8 @@ class Tile(NamedTuple):
     def pairs(self) -> dict[str, np.ndarray]:
         """The tile's pairs with ``a`` below ``b``, and their ``distance``."""
         row, column = np.nonzero(np.less.outer(self.rows, self.columns))
-        return {
-            "a": self.rows[row], "b": self.columns[column], "distance": self.distances[row, column]
-        }
+        distance = self.distances[row, column]
+        return {"a": self.rows[row], "b": self.columns[column], "distance": distance}
 
 
 def read_tiles(batch: pa.RecordBatch | pa.Table) -> Iterator[Tile]:
@@ -196,6 +195,7 @@ def _corner(rows: pa.Table) -> pa.Table:
 
 
 def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> pa.Table:
+    """One band's part of a tile. The blocks are made dense only over the terms that they share."""
     cells = SparseRows.of(vectors["indices"], vectors["values"])
     document = np.asarray(vectors["row"])[cells.row]
     corner = _corner(vectors)

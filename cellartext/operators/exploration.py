@@ -1,6 +1,6 @@
 """The tables behind word clouds, word-pair graphs and word-spread charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.operators.agreement import count_types
@@ -33,11 +33,12 @@ def widest_spread(
 def separating_words(words: DataFrame) -> DataFrame:
     """The words whose add-one smoothed shares of red and of white text are furthest apart."""
     counts = store(count_types(words, "word"), red=F.sum("n_red"), white=F.sum("n_white"))
-    shares = (
-        ((F.col(f"n_{colour}") + 1) / ((total or 0) + counts.rows)).alias(f"{colour}_share")
-        for colour, total in sorted(counts.metrics.items())
-    )
-    smoothed = counts.frame.select("word", *shares)
+
+    def share(colour: str) -> Column:
+        total = (counts.metrics[colour] or 0) + counts.rows
+        return ((F.col(f"n_{colour}") + 1) / total).alias(f"{colour}_share")
+
+    smoothed = counts.frame.select("word", share("red"), share("white"))
     return widest_spread(smoothed, "red_share", "white_share", tolerance=1e-12)
 
 

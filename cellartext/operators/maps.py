@@ -49,7 +49,7 @@ def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
         double_centred, distances.size, n_axes, widest=64, tolerance=1e-6
     )
     lengths = np.sqrt(np.where(values > 1e-12 * values.max(), values, 0))
-    places = distances.tiles.sparkSession.sparkContext.broadcast(vectors * lengths + 0.0)
+    places = distances.tiles.sparkSession.sparkContext.broadcast(vectors * lengths)
 
     @F.arrow_udf("array<double>")
     def place(index: pa.Array) -> pa.Array:
@@ -105,7 +105,11 @@ def _as_axes(places: DataFrame, n_axes: int) -> DataFrame:
 def _leading_eigenpairs(
     multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int, widest: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A symmetric matrix's ``k`` largest eigenvalues and their vectors, zero-padded if too few."""
+    """A symmetric matrix's ``k`` largest eigenvalues and their vectors, zero-padded if too few.
+
+    ``basis`` spans the search space and ``images`` is the matrix times it. Each pass solves the
+    problem within that space, and adds the directions in which its best answers are still wrong.
+    """
     if not size:
         return np.zeros(k), np.zeros((0, k))
     width = min(size, widest, max(k + 2, BLOCK_CELLS // size))

@@ -72,6 +72,7 @@ def fit_topics(counts: DataFrame | Stored, k: int, seed: int = SEED) -> TopicMod
             terms, documents = _refit_with_joins(matrix, terms.drop("word"), documents, k)
         terms = terms.join(matrix.vocabulary.frame, "term")
 
+    # A plain explode would make Spark add a filter on the arrays, and compute them twice.
     topic = (F.col("pos") + 1).alias("topic")
     beta = terms.select("word", F.posexplode_outer("betas").alias("pos", "beta"))
     gamma = documents.select("document", F.posexplode_outer("gammas").alias("pos", "gamma"))
@@ -109,6 +110,7 @@ def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
 
 
 def _fit_broadcast_topics(vectors: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
+    """The topics-by-terms probabilities. Each pass is one Spark job over all vectors."""
     start = partial(_fit_batch_alone, width=width, k=k, seed=seed)
     merged = reduce_batches(vectors, start, _merge_alike)
     largest_first = np.argsort(-merged.sum(axis=1))
@@ -203,6 +205,7 @@ def _merge_alike(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Pool two sets of topic counts, adding up the closest two until one set's worth is left."""
     pooled = np.vstack([some, others])
     while len(pooled) > len(some):
+        # Ward's cost: the squared gap between two topics' shares, weighted by their sizes.
         size = pooled.sum(axis=1) + TERM_PRIOR
         overlap = pooled @ pooled.T / np.outer(size, size)
         gap = np.add.outer(overlap.diagonal(), overlap.diagonal()) - 2 * overlap

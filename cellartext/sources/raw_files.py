@@ -27,9 +27,9 @@ def parse_reviews(files: DataFrame) -> DataFrame:
     ``malformed`` marks a wrong number of fields, an unreadable number or a missing review_id.
     """
     numbers = {
-        name: csv_text.typed_value(
-            F.col(name), kind
-        ) for name, kind in REVIEW.items() if kind != "string"
+        name: csv_text.typed_value(F.col(name), kind)
+        for name, kind in REVIEW.items()
+        if kind != "string"
     }
     malformed = (F.size("fields") != len(REVIEW)) | F.col("review_id").isNull()
     for name, number in numbers.items():
@@ -46,7 +46,8 @@ def parse_type_lists(files: DataFrame) -> DataFrame:
 
     records = _data_records(files.withColumn("header", csv_text.header("content")))
     positions = {
-        "variety": position("variety"), "type": F.coalesce(position("type"), position("types"))
+        "variety": position("variety"),
+        "type": F.coalesce(position("type"), position("types")),
     }
     columns = {
         name: csv_text.field_value(F.try_element_at("fields", at)) for name, at in positions.items()
