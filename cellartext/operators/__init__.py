@@ -4,5 +4,5 @@
 - Cleaning: type_lists, classify, corrections, charsets, tidy.
 - Words: words, buckets, exploration, sketches, sampling.
 - Vectors: matrix, weighting, distances, neighbours.
-- Models: topics, topic_reports, kmeans, ward, density, maps, agreement.
+- Models: topics, topic_reports, kmeans, ward, density, stability, maps, eigen, agreement.
 """

@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # No task, and no collect, receives more partial results than this.
 FAN_IN = 16
@@ -62,6 +63,29 @@ def from_bytes(value: pa.Scalar) -> np.ndarray:
     return np.load(io.BytesIO(value.as_py()))
 
 
+def on_arrays(function: Callable[..., np.ndarray]) -> Callable[..., Column]:
+    """Turn a function of arrays into one of binary columns that hold an array per row."""
+
+    @F.arrow_udf("binary")
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = (function(*map(from_bytes, row)) for row in zip(*columns))
+        return pa.array(map(to_bytes, results), pa.binary())
+
+    return apply
+
+
+def sum_arrays(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Sum the arrays in a binary column per key, one batch at a time."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total = sum(map(from_bytes, batch[column]), total)
+        yield batch.select(keys).slice(0, 1).append_column(column, [to_bytes(total)])
+
+    return rows.groupBy(*keys).applyInArrow(add, rows.select(*keys, column).schema)
+
+
 def reduce_batches(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], np.ndarray],

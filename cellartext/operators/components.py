@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,17 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return rows.join(clusters, node, "left").withColumn("cluster", cluster).drop(node)
 
 
+def move_edges(edges: DataFrame, parents: Stored) -> DataFrame:
+    """Move the ends ``a`` and ``b`` from a ``node`` to its ``parent``, smaller first. Loops go."""
+    for end in ("a", "b"):
+        moved = lookup_join(edges, parents.renamed(node=end), end)
+        edges = checkpoint(moved.withColumn(end, F.coalesce("parent", end)).select(*edges.columns))
+    in_order = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return edges.where(F.col("a") != F.col("b")).withColumns(in_order)
+
+
 def _components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    roots = checkpoint(_roots(store(edges.toDF("src", "dst")), step=0))
+    roots = checkpoint(_roots(store(edges.toDF("a", "b")), step=0))
     return roots, roots.groupBy("root").agg(F.min("node").alias("component"))
 
 
@@ -46,26 +56,20 @@ def _roots(edges: Stored, step: int) -> DataFrame:
         schema = edges.frame.toDF("node", "root").schema
         return edges.frame.groupBy().applyInPandas(_finish_small_graph, schema)
 
-    ends = F.array("src", "dst")
+    ends = F.array("a", "b")
     near = edges.frame.select(F.explode(ends).alias("node"), ends.alias("ends"))
     near = near.select("node", F.explode("ends").alias("other"))
     lottery = F.struct(F.xxhash64(F.lit(step), "other"), "other")
     parents = store(near.groupBy("node").agg(F.min(lottery)["other"].alias("parent")))
 
-    contracted = edges.frame
-    for end in ("src", "dst"):
-        moved = lookup_join(contracted, parents.renamed(node=end), end)
-        contracted = checkpoint(moved.withColumn(end, F.col("parent")).select("src", "dst"))
-    remaining = contracted.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    )
-    above = store(_roots(store_as_table(remaining.distinct()), step + 1).toDF("parent", "root"))
+    remaining = store_as_table(move_edges(edges.frame, parents).distinct())
+    above = store(_roots(remaining, step + 1).toDF("parent", "root"))
     resolved = lookup_join(parents.frame, above, "parent")
     return resolved.select("node", F.coalesce("root", "parent").alias("root"))
 
 
 def _finish_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
     roots = lowest_connected(len(nodes), *np.split(codes, 2))
     return pd.DataFrame({"node": nodes, "root": nodes[roots]})
 
@@ -79,3 +83,20 @@ def lowest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarr
         while not np.array_equal(root, higher := root[root]):
             root = higher
     return root
+
+
+def spanning_forest(links: pa.Table) -> pa.Table:
+    """Inside a task: a minimum spanning forest, shortest first, by Borůvka's method."""
+    links = links.sort_by("distance")
+    nodes, codes = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    src, dst = np.split(codes, 2)
+    chosen = np.zeros(len(links), bool)
+    while len(open_links := np.flatnonzero(src != dst)):
+        shortest = np.full(len(nodes), len(links))
+        np.minimum.at(shortest, src[open_links], open_links)
+        np.minimum.at(shortest, dst[open_links], open_links)
+        picked = shortest[shortest < len(links)]
+        chosen[picked] = True
+        root = lowest_connected(len(nodes), src[picked], dst[picked])
+        src, dst = root[src], root[dst]
+    return links.filter(chosen)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.batches import SparseRows, from_bytes, to_bytes
+from cellartext.operators.batches import SparseRows, from_bytes, sum_arrays, to_bytes
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.matrix import TermMatrix, gather_vectors
 from cellartext.operators.numbering import number_rows
@@ -24,9 +24,9 @@ from cellartext.operators.storing import Stored, checkpoint
 
 # One block of documents over one band of terms has at most this many cells.
 BLOCK_CELLS = 2**22
-# Hierarchies and maps keep a few numbers per document in one place. At this many documents that
-# is some tens of megabytes, next to a distributed matrix of four terabytes.
-MAX_DOCUMENTS = 1_000_000
+# Up to this many documents, Ward clustering and scaling collect and broadcast a few numbers per
+# document, which is faster than the joins that they use beyond it.
+CENTRAL_STATE_DOCUMENTS = 200_000
 # Distances are kept to this many decimals, so floating-point noise doesn't break true ties.
 DECIMALS = 12
 
@@ -76,6 +76,11 @@ class DistanceMatrix:
         """The number of documents."""
         return self.documents.rows
 
+    @property
+    def fits_central_state(self) -> bool:
+        """Whether a few numbers per document are small enough to collect and broadcast."""
+        return self.size <= CENTRAL_STATE_DOCUMENTS
+
     def named(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace index columns by document names: ``named(rows, doc_a="a")``."""
         for name, index in names.items():
@@ -87,10 +92,22 @@ class DistanceMatrix:
         """Each ``document`` with the columns that ``rows`` has for its ``index``, or nulls."""
         return self.documents.frame.join(rows, "index", "left").drop("index")
 
+    def tiles_with(self, blocks: Stored, column: str) -> DataFrame:
+        """The tiles with a column of each side's ``block``, as ``row_...`` and ``column_...``."""
+        tiles = self.tiles
+        for side in ("row", "column"):
+            lookup = blocks.renamed(block=f"first_{side}", **{column: f"{side}_{column}"})
+            tiles = lookup_join(tiles, lookup, f"first_{side}", "inner")
+        return tiles
+
+    def index_pairs(self) -> DataFrame:
+        """The indices ``a`` and ``b`` and the ``distance`` of each pair, the smaller first."""
+        return self._map_tiles(lambda tile: [tile.pairs()], "a bigint, b bigint, distance double")
+
     def pairs(self) -> DataFrame:
         """``doc_a``, ``doc_b`` and ``distance`` of each pair, the smaller name first."""
-        pairs = self._map_tiles(lambda tile: [tile.pairs()], "a bigint, b bigint, distance double")
-        return self.named(pairs, doc_a="a", doc_b="b").select("doc_a", "doc_b", "distance")
+        named = self.named(self.index_pairs(), doc_a="a", doc_b="b")
+        return named.select("doc_a", "doc_b", "distance")
 
     def nearest(self, k: int, decimals: int = DECIMALS) -> DataFrame:
         """Each ``index`` with its ``k`` nearest ``other`` ones, their ``distance`` and ``place``.
@@ -123,15 +140,6 @@ class DistanceMatrix:
         return self.tiles.mapInArrow(run, schema)
 
 
-def require_bounded_size(n_documents: int, method: str) -> None:
-    """Refuse a method that keeps per-document state in one place if that could be large."""
-    if n_documents > MAX_DOCUMENTS:
-        raise ValueError(
-            f"{method} handles up to {MAX_DOCUMENTS:,} documents, not {n_documents:,}. "
-            "Pool more reviews per document, or use the jobs for single reviews."
-        )
-
-
 def cosine_distances(matrix: TermMatrix, block_size: int | None = None) -> DistanceMatrix:
     """One minus the cosine of every two documents. A zero vector is at distance 1 from all."""
     length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
@@ -161,7 +169,7 @@ def cosine_distances(matrix: TermMatrix, block_size: int | None = None) -> Dista
         .applyInArrow(multiply, _TILE_SCHEMA)
     )
     if matrix.n_terms > band_width:
-        tiles = tiles.groupBy("first_row", "first_column").applyInArrow(_add_bands, _TILE_SCHEMA)
+        tiles = sum_arrays(tiles, ["first_row", "first_column"], "cosines")
     return DistanceMatrix(documents.select("document", "index"), checkpoint(tiles), block_size)
 
 
@@ -211,10 +219,3 @@ def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> pa.Table:
 
     left, right = map(dense, starts, sides)
     return corner.append_column("cosines", [[to_bytes(left @ right.T)]])
-
-
-def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        total = sum(map(from_bytes, batch["cosines"]), total)
-    yield batch.slice(0, 1).drop_columns("cosines").append_column("cosines", [to_bytes(total)])

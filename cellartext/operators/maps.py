@@ -1,61 +1,38 @@
-"""Placing documents in a few dimensions.
+"""Placing documents in a few dimensions."""
 
-Both methods need the leading eigenvectors of a matrix that is never formed. Spark multiplies it
-with a thin block of directions in each pass, and a block Krylov method needs only a few passes.
-"""
-
-import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.batches import SparseRows, as_array_column, reduce_batches, sum_with_model
-from cellartext.operators.distances import DistanceMatrix, read_tiles, require_bounded_size
+from cellartext.operators import batches
+from cellartext.operators.batches import SparseRows, as_array_column, from_bytes, to_bytes
+from cellartext.operators.distances import DistanceMatrix, read_tiles
+from cellartext.operators.eigen import SEED, LocalSpace, extended, leading_eigenpairs
 from cellartext.operators.matrix import TermMatrix
-from cellartext.operators.storing import store
-
-log = logging.getLogger(__name__)
+from cellartext.operators.storing import store, store_as_table
 
 AXES = ("x", "y", "z", "w")
-SEED = 2020
-MAX_PASSES = 100
-# A block of directions holds about this many numbers, and the search space this many blocks.
-BLOCK_CELLS = 2**21
-_MAX_BLOCKS = 8
+_SCALING_WIDTH = 64
+_SCALING_TOLERANCE = 1e-6
 
 
 def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
     """Coordinates ``x``, ``y``, ... that keep the documents' distances as well as possible.
 
-    An axis without a positive eigenvalue is all zero.
+    They are the leading eigenvectors of the double-centred squared distances, a matrix that is
+    never formed. An axis without a positive eigenvalue is all zero.
     """
-    require_bounded_size(distances.size, "Classical scaling")
-
-    def times_squares(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
-        product = np.zeros_like(directions)
-        for tile in read_tiles(batch):
-            for rows, columns, values in tile.both_ways():
-                product[rows] += values**2 @ directions[columns]
-        return product
-
-    def double_centred(directions: np.ndarray) -> np.ndarray:
-        product = sum_with_model(distances.tiles, directions - directions.mean(0), times_squares)
-        return -0.5 * (product - product.mean(0))
-
-    values, vectors = _leading_eigenpairs(
-        double_centred, distances.size, n_axes, widest=64, tolerance=1e-6
-    )
-    lengths = np.sqrt(np.where(values > 1e-12 * values.max(), values, 0))
-    places = distances.tiles.sparkSession.sparkContext.broadcast(vectors * lengths)
-
-    @F.arrow_udf("array<double>")
-    def place(index: pa.Array) -> pa.Array:
-        return as_array_column(places.value[np.asarray(index)])
-
-    return _as_axes(distances.documents.frame.withColumn("place", place("index")), n_axes)
+    if not distances.size:
+        places = distances.documents.frame.withColumn("place", F.lit([0.0] * n_axes))
+    elif distances.fits_central_state:
+        places = _scale_with_broadcasts(distances, n_axes)
+    else:
+        places = _scale_with_joins(distances, n_axes)
+    return _as_axes(places, n_axes)
 
 
 def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
@@ -67,6 +44,8 @@ def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
     if matrix.model_width < matrix.n_terms:
         raise ValueError(f"Prune the vocabulary of {matrix.n_terms:,} words before mapping it.")
     vectors, width = store(matrix.model_vectors()), matrix.n_terms
+    if not width:
+        return _as_axes(vectors.frame.withColumn("place", F.lit([0.0] * n_axes)), n_axes)
 
     def column_sums(batch: pa.RecordBatch) -> np.ndarray:
         cells = SparseRows.of(batch["indices"], batch["values"]).unit_length()
@@ -78,11 +57,13 @@ def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
         return np.column_stack([cells.column_sums(values, width) for values in weighted])
 
     def covariance(directions: np.ndarray) -> np.ndarray:
-        scatter = sum_with_model(vectors.frame, directions, times_scatter)
+        scatter = batches.sum_with_model(vectors.frame, directions, times_scatter)
         return scatter / vectors.rows - np.outer(mean, mean @ directions)
 
-    mean = reduce_batches(vectors.frame, column_sums) / vectors.rows if width else np.zeros(0)
-    _, found = _leading_eigenpairs(covariance, width, n_axes, widest=24, tolerance=1e-2)
+    mean = batches.reduce_batches(vectors.frame, column_sums) / vectors.rows
+    space = LocalSpace(covariance, width, width=24)
+    _, weights = leading_eigenpairs(space, n_axes, tolerance=1e-2)
+    found = space.columns @ weights
     model = vectors.frame.sparkSession.sparkContext.broadcast((found, mean @ found))
 
     @F.arrow_udf("array<double>")
@@ -94,39 +75,106 @@ def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
     return _as_axes(vectors.frame.withColumn("place", place("indices", "values")), n_axes)
 
 
+def _scale_with_broadcasts(distances: DistanceMatrix, n_axes: int) -> DataFrame:
+    def times_squares(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
+        product = np.zeros_like(directions)
+        for tile in read_tiles(batch):
+            for rows, columns, values in tile.both_ways():
+                product[rows] -= values**2 @ directions[columns] / 2
+        return product
+
+    def double_centred(directions: np.ndarray) -> np.ndarray:
+        centred = directions - directions.mean(axis=0)
+        product = batches.sum_with_model(distances.tiles, centred, times_squares)
+        return product - product.mean(axis=0)
+
+    space = LocalSpace(double_centred, distances.size, _SCALING_WIDTH)
+    weights = _axis_weights(*leading_eigenpairs(space, n_axes, _SCALING_TOLERANCE))
+    centred = space.columns - space.columns.mean(axis=0)
+    places = distances.tiles.sparkSession.sparkContext.broadcast(centred @ weights)
+
+    @F.arrow_udf("array<double>")
+    def place(index: pa.Array) -> pa.Array:
+        return as_array_column(places.value[np.asarray(index)])
+
+    return distances.documents.frame.withColumn("place", place("index"))
+
+
+def _scale_with_joins(distances: DistanceMatrix, n_axes: int) -> DataFrame:
+    space = _BlockSpace(distances)
+    weights = _axis_weights(*leading_eigenpairs(space, n_axes, _SCALING_TOLERANCE))
+
+    @F.arrow_udf("array<array<double>>")
+    def as_rows(blocks: pa.Array) -> pa.Array:
+        return pa.array([from_bytes(block).tolist() for block in blocks])
+
+    rows = space.combined(weights).select("block", F.posexplode_outer(as_rows("part")))
+    index = (F.col("block") + F.col("pos")).alias("index")
+    return distances.for_every_document(rows.select(index, F.col("col").alias("place")))
+
+
+class _BlockSpace:
+    """The search space as a table, with one row per block of documents. It is centred on use."""
+
+    def __init__(self, distances: DistanceMatrix) -> None:
+        self.width = width = _SCALING_WIDTH
+        self._distances = distances
+        size, block_size = distances.size, distances.block_size
+
+        @F.arrow_udf("binary")
+        def random_columns(starts: pa.Array) -> pa.Array:
+            def block(start: int) -> bytes:
+                shape = min(block_size, size - start), 2 * width
+                return to_bytes(np.random.default_rng([SEED, start]).normal(size=shape))
+
+            return pa.array(map(block, starts.to_pylist()), pa.binary())
+
+        starts = distances.tiles.sparkSession.range(0, size, block_size).toDF("block")
+        self._become(starts.withColumn("columns", random_columns("block")))
+
+    def inner_products(self) -> np.ndarray:
+        return self._gram
+
+    def combined(self, weights: np.ndarray) -> DataFrame:
+        """Each ``block`` with its ``part`` of the centred columns times ``weights``."""
+        means = self._means
+        part = batches.on_arrays(lambda columns: (columns - means) @ weights)("columns")
+        return self._blocks.select("block", part.alias("part"))
+
+    def extend(self, keep: np.ndarray, new: np.ndarray) -> None:
+        tiles = self._distances.tiles_with(store(self.combined(new)), "part")
+        parts = tiles.mapInArrow(_tiles_times_parts, "block bigint, part binary")
+        product = batches.sum_arrays(parts, ["block"], "part")
+        rebuilt = batches.on_arrays(partial(extended, keep=keep, new=new))("columns", "part")
+        self._become(self._blocks.join(product, "block").select("block", rebuilt.alias("columns")))
+
+    def _become(self, blocks: DataFrame) -> None:
+        def moments(batch: pa.RecordBatch) -> np.ndarray:
+            columns = np.vstack([from_bytes(block) for block in batch["columns"]])
+            return np.vstack([columns.sum(axis=0), columns.T @ columns])
+
+        self._blocks = store_as_table(blocks).frame
+        sums = batches.reduce_batches(self._blocks, moments)
+        self._means = sums[0] / self._distances.size
+        self._gram = sums[1:] - np.outer(sums[0], self._means)
+
+
+def _tiles_times_parts(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tiles:
+        for tile, *parts in zip(read_tiles(batch), batch["column_part"], batch["row_part"]):
+            for (rows, _, values), part in zip(tile.both_ways(), parts):
+                product = -(values**2) @ from_bytes(part) / 2
+                yield pa.record_batch({"block": rows[:1], "part": [to_bytes(product)]})
+
+
+def _axis_weights(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Stretch each unit eigenvector by the root of its eigenvalue, if that is positive."""
+    return weights * np.sqrt(np.where(values > 1e-12 * values.max(), values, 0))
+
+
 def _project(cells: SparseRows, directions: np.ndarray) -> list[np.ndarray]:
     return [cells.row_sums(direction[cells.column] * cells.value) for direction in directions.T]
 
 
 def _as_axes(places: DataFrame, n_axes: int) -> DataFrame:
     return places.select("document", *(F.col("place")[i].alias(AXES[i]) for i in range(n_axes)))
-
-
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int, widest: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """A symmetric matrix's ``k`` largest eigenvalues and their vectors, zero-padded if too few.
-
-    ``basis`` spans the search space and ``images`` is the matrix times it. Each pass solves the
-    problem within that space, and adds the directions in which its best answers are still wrong.
-    """
-    if not size:
-        return np.zeros(k), np.zeros((0, k))
-    width = min(size, widest, max(k + 2, BLOCK_CELLS // size))
-    basis = images = np.empty((size, 0))
-    candidates = np.random.default_rng(SEED).normal(size=(size, width))
-    for step in range(MAX_PASSES):
-        block = np.linalg.qr(np.hstack([basis, candidates])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        values, rotation = values[::-1], rotation[:, ::-1][:, : (_MAX_BLOCKS - 1) * width]
-        basis, images = basis @ rotation, images @ rotation
-        candidates = images[:, :width] - basis[:, :width] * values[:width]
-        errors = np.linalg.norm(candidates[:, :k], axis=0)
-        log.debug("Eigenvector pass %d: errors %s", step, errors)
-        if (errors <= tolerance * np.abs(values[:k]) + 1e-12 * max(1, values[0])).all():
-            break
-    else:
-        log.warning("The map's axes have not converged after %d passes", MAX_PASSES)
-    missing = max(0, k - size)
-    return np.pad(values[:k], (0, missing)), np.pad(basis[:, :k], ((0, 0), (0, missing)))

@@ -3,7 +3,7 @@
 Two clusters that are each other's nearest are merged in the final tree whatever happens elsewhere
 (Murtagh, 1983), so such merges can be made in any order and in parallel. Each pass deals the
 matrix's rows into strips of bounded size, and every strip makes all the merges that it can prove
-among its own rows.
+among its own rows. With too many documents for whole rows, the passes are made of joins instead.
 
 A row holds the sums of squared document distances from one cluster to every cluster. Merging is
 then plain addition, and Ward's distance follows from the sums and the sizes. A cluster is named by
@@ -20,14 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.components import label_components, lowest_connected
-from cellartext.operators.distances import (
-    DECIMALS,
-    DistanceMatrix,
-    read_tiles,
-    require_bounded_size,
-)
-from cellartext.operators.storing import checkpoint
+from cellartext.operators.components import label_components, lowest_connected, move_edges
+from cellartext.operators.distances import DECIMALS, DistanceMatrix, read_tiles
+from cellartext.operators.joins import lookup_join
+from cellartext.operators.storing import checkpoint, store, store_as_table
 
 log = logging.getLogger(__name__)
 
@@ -55,26 +51,11 @@ def ward_merges(distances: DistanceMatrix) -> DataFrame:
 
     Among equally close pairs, the one with the smallest ``a`` and then ``b`` is merged first.
     """
-    require_bounded_size(distances.size, "Ward clustering")
     if distances.size < 2:
         schema = "a bigint, b bigint, height double, n_documents bigint"
         return distances.tiles.sparkSession.createDataFrame([], schema)
-
-    nearest = distances.nearest(1).select("index", F.lit(1), F.lit(0.0), "other", "distance")
-    clusters = _Clusters(*map(np.asarray, nearest.toArrow().sort_by("index").columns))
-    pieces, new_column = distances.tiles.mapInArrow(_cut_into_rows, _PIECE_SCHEMA), clusters.name
-    merges, n_left = [], [distances.size]
-    while n_left[-1] > 1:
-        outcome = _merge_in_strips(pieces, clusters, new_column)
-        merges.append(outcome.where("merged").select("partner", "name", "height", "size"))
-        pieces = outcome.where(~F.col("merged")).select("name", "first_column", "sums")
-        clusters, new_column = _after_pass(outcome.select(*_Clusters._fields, "merged").toArrow())
-        # A pass without merges still refreshes all partners, so the next one must make progress.
-        if n_left.count(len(clusters.name)) == 2:
-            raise ArithmeticError("No two clusters are each other's nearest.")
-        n_left.append(len(clusters.name))
-        log.debug("Ward pass %d leaves %d clusters", len(merges), n_left[-1])
-    return reduce(DataFrame.union, merges).toDF("a", "b", "height", "n_documents")
+    passes = _passes_in_strips if distances.fits_central_state else _passes_with_joins
+    return reduce(DataFrame.union, passes(distances)).toDF("a", "b", "height", "n_documents")
 
 
 def merge_tree(distances: DistanceMatrix, merges: DataFrame) -> DataFrame:
@@ -91,6 +72,47 @@ def cut_tree(distances: DistanceMatrix, merges: DataFrame, k: int) -> DataFrame:
     return label_components(documents, "index", made.union(documents.select("index", "index")))
 
 
+def _passes_in_strips(distances: DistanceMatrix) -> Iterator[DataFrame]:
+    """Each pass's merges."""
+    nearest = distances.nearest(1).select("index", F.lit(1), F.lit(0.0), "other", "distance")
+    clusters = _Clusters(*map(np.asarray, nearest.toArrow().sort_by("index").columns))
+    pieces, new_column = distances.tiles.mapInArrow(_cut_into_rows, _PIECE_SCHEMA), clusters.name
+    n_left = [distances.size]
+    while n_left[-1] > 1:
+        outcome = _merge_in_strips(pieces, clusters, new_column)
+        yield outcome.where("merged").select("partner", "name", "height", "size")
+        pieces = outcome.where(~F.col("merged")).select("name", "first_column", "sums")
+        clusters, new_column = _after_pass(outcome.select(*_Clusters._fields, "merged").toArrow())
+        # A pass without merges still refreshes all partners, so the next one must make progress.
+        if n_left.count(len(clusters.name)) == 2:
+            raise ArithmeticError("No two clusters are each other's nearest.")
+        n_left.append(len(clusters.name))
+        log.debug("A Ward pass leaves %d clusters", n_left[-1])
+
+
+def _passes_with_joins(distances: DistanceMatrix) -> Iterator[DataFrame]:
+    """Each pass's merges, with one row per pair of clusters and nothing gathered anywhere."""
+    pairs = store(distances.index_pairs().select("a", "b", (F.col("distance") ** 2).alias("sums")))
+    clusters = store(distances.documents.frame.selectExpr("index AS a", "1D AS n", "0D AS within"))
+    n, m, sums = F.col("n"), F.col("m"), F.col("sums")
+    spread = 2 * n * m * sums - (m * m * F.col("within") + n * n * F.col("its_within"))
+    height = F.round(F.sqrt(F.greatest(spread, F.lit(0)) / (n * m * (n + m))), DECIMALS)
+    within = F.col("within") + F.col("its_within") + 2 * sums
+    merge = F.struct(height.alias("height"), "a", "b", (n + m).alias("n"), within.alias("within"))
+    both_ends = F.explode(F.array("a", "b")).alias("a")
+    while pairs.rows:
+        others = clusters.renamed(a="b", n="m", within="its_within")
+        sized = lookup_join(lookup_join(pairs.frame, clusters, "a"), others, "b")
+        offers = sized.withColumn("merge", merge).select(both_ends, "merge")
+        best = offers.groupBy("a").agg(F.min("merge").alias("merge")).groupBy("merge").count()
+        mutual = store_as_table(best.where(F.col("count") == 2).select("merge.*"))
+        yield mutual.frame.select("a", "b", "height", n.cast("bigint"))
+        unmerged = clusters.frame.join(mutual.frame.select(both_ends), "a", "anti")
+        clusters = store_as_table(unmerged.union(mutual.frame.select("a", "n", "within")))
+        moved = move_edges(pairs.frame, mutual.select("b", "a").renamed(b="node", a="parent"))
+        pairs = store_as_table(moved.groupBy("a", "b").agg(F.sum(sums).alias("sums")))
+
+
 def _cut_into_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in read_tiles(batch):
