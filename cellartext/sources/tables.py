@@ -146,10 +146,10 @@ class CountTable(Table):
         changed since. ``count`` must therefore add up over rows.
         """
         seen, label = self.folder.last_label(), f"as-of-{source.version()}"
-        if seen is None:
+        if not self.exists():
             self.add(count(source.read()), label)
         elif seen != label:
-            changes = source.changes_since(int(seen.removeprefix("as-of-")))
+            changes = source.changes_since(int(seen.removeprefix("as-of-"))) if seen else None
             old, new = map(count, changes) if changes else (self.read(), count(source.read()))
             negated = {name: -F.col(name) for name in self.schema if name not in self.keys}
             self.add(add_counts(new.unionByName(old.withColumns(negated)), self.keys), label)
