@@ -45,6 +45,20 @@ class SparseRows(NamedTuple):
         return self._replace(value=self.value / np.where(lengths > 0, lengths, 1)[self.row])
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's batches, joined until each has at least ``n_rows`` rows or none are left."""
+    waiting: list[pa.RecordBatch] = []
+    n_waiting = 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
 def as_array_column(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     n_rows, width = matrix.shape
@@ -107,8 +121,8 @@ def reduce_batches(
     n_parts = rows.rdd.getNumPartitions()
     while n_parts > FAN_IN:
         n_parts = math.ceil(n_parts / FAN_IN)
-        gathered = parts.repartition(n_parts)
-        parts = gathered.mapInArrow(lambda batches: combined(unpacked(batches)), "part binary")
+        fewer = parts.repartition(n_parts)
+        parts = fewer.mapInArrow(lambda batches: combined(unpacked(batches)), "part binary")
     return reduce(combine, unpacked(parts.toArrow().to_batches()))
 
 

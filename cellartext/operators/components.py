@@ -1,24 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellartext.operators.batches import gathered
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
 
-# A graph is contracted across the cluster until no more edges than this are left.
-EDGES_PER_TASK = 500_000
+# A task contracts its edges this many at a time, which bounds its memory.
+EDGES_AT_ONCE = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of two-column undirected edges, with its ``component``'s smallest node.
 
-    Every step merges each node into a random neighbour and so removes a constant share of the
-    nodes, however long the chains are. Hubs only ever meet partial aggregates and lookup joins.
+    In every step the nodes draw lots, and each merges into the lowest lot that any task can reach
+    from it over that task's own edges. This removes a constant share of the nodes, however long
+    the chains are. The edges of a hub may be split over any number of tasks.
     """
     roots, components = _components(edges)
     return lookup_join(roots, store(components), "root").select("node", "component")
@@ -46,32 +49,43 @@ def move_edges(edges: DataFrame, parents: Stored) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    roots = checkpoint(_roots(store(edges.toDF("a", "b")), step=0))
+    roots = checkpoint(_roots(checkpoint(edges.toDF("a", "b")), step=0))
     return roots, roots.groupBy("root").agg(F.min("node").alias("component"))
 
 
-def _roots(edges: Stored, step: int) -> DataFrame:
+def _roots(edges: DataFrame, step: int) -> DataFrame:
     """Each node with a ``root``: some node that stands for its whole component."""
-    if edges.rows <= EDGES_PER_TASK:
-        schema = edges.frame.toDF("node", "root").schema
-        return edges.frame.groupBy().applyInPandas(_finish_small_graph, schema)
-
-    ends = F.array("a", "b")
-    near = edges.frame.select(F.explode(ends).alias("node"), ends.alias("ends"))
-    near = near.select("node", F.explode("ends").alias("other"))
-    lottery = F.struct(F.xxhash64(F.lit(step), "other"), "other")
-    parents = store(near.groupBy("node").agg(F.min(lottery)["other"].alias("parent")))
-
-    remaining = store_as_table(move_edges(edges.frame, parents).distinct())
-    above = store(_roots(remaining, step + 1).toDF("parent", "root"))
-    resolved = lookup_join(parents.frame, above, "parent")
-    return resolved.select("node", F.coalesce("root", "parent").alias("root"))
-
-
-def _finish_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    roots = lowest_connected(len(nodes), *np.split(codes, 2))
-    return pd.DataFrame({"node": nodes, "root": nodes[roots]})
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node).alias(f"{node}_lot")
+
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    around = edges.select(F.inline(F.array(F.struct("a", "b"), turned))).hint("rebalance", "a")
+    offers = around.select("a", "b", lot("a"), lot("b")).mapInArrow(
+        _lowest_lots, edges.toDF("node", "root").schema.toNullable()
+    )
+    chosen = offers.groupBy("node").agg(
+        F.min(F.struct(lot("root"), "root"))["root"].alias("parent"),
+        (F.min("root") != F.max("root")).alias("disputed"),
+    )
+    parents = store(chosen, disputed=F.count_if("disputed")).select("node", "parent")
+    if parents.metrics["disputed"]:
+        remaining = store_as_table(move_edges(edges, parents).distinct())
+        if remaining.rows:
+            above = store(_roots(remaining.frame, step + 1).toDF("parent", "root"))
+            resolved = lookup_join(parents.frame, above, "parent")
+            return resolved.select("node", F.coalesce("root", "parent").alias("root"))
+    return parents.frame.toDF("node", "root")
+
+
+def _lowest_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in gathered(batches, EDGES_AT_ONCE):
+        by_lot = np.argsort(np.concatenate([edges["a_lot"], edges["b_lot"]]))
+        numbered = pa.concat_arrays([edges["a"], edges["b"]]).take(by_lot).dictionary_encode()
+        nodes, ends = numbered.dictionary, np.empty_like(by_lot)
+        ends[by_lot] = numbered.indices
+        roots = lowest_connected(len(nodes), *np.split(ends, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
 def lowest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:

@@ -3,29 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.storing import Stored, checkpoint
+from cellartext.operators.storing import Stored, checkpoint, ensure_stored
 
 BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 20_000
 _PREFIX_LENGTH = 3
 
 
 def lookup_join(facts: DataFrame, lookup: Stored, key: str, how: str = "left") -> DataFrame:
     """Join many facts to a lookup that has one row per key (left, inner, semi or anti).
 
-    A lookup measured below ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the
-    ``HOT_KEYS`` most frequent keys are. The other facts are shuffled, and none of their keys can
-    hold more than one in ``HOT_KEYS`` of the rows.
+    A lookup measured below ``BROADCAST_BYTES`` is broadcast, a larger one salted and shuffled.
     """
     if lookup.bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup.frame), key, how)
-    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(checkpoint(frequent.select(F.col(key).alias("_hot"))))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    hot_lookup = F.broadcast(lookup.frame.join(hot, is_hot, "semi"))
-    in_place = facts.join(hot, is_hot, "semi").join(hot_lookup, key, how)
-    shuffled = facts.join(hot, is_hot, "anti").join(lookup.frame.hint("merge"), key, how)
-    return in_place.unionByName(shuffled)
+    return salted_join(facts, lookup.frame, key, how)
+
+
+def salted_join(
+    facts: DataFrame | Stored, lookup: DataFrame, key: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup_join`, in one shuffle that spreads frequent keys over several tasks.
+
+    The facts are computed once. A key with more than one task's share of them gets a salt for each
+    share. Only the hashes of such keys are broadcast: 16 bytes each, and fewer than there are tasks.
+    """
+    stored = ensure_stored(facts)
+    n_tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = stored.rows // n_tasks + 1
+    key_hash = F.xxhash64(F.col(key).try_cast(stored.frame.schema[key].dataType.simpleString()))
+    shares = stored.frame.groupBy(key_hash.alias("_hot")).agg(
+        F.ceil(F.count("*") / share).alias("_n_salts")
+    )
+    hot = F.broadcast(checkpoint(shares.where(F.col("_n_salts") > 1)))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_n_salts")
+
+    spread = salted(stored.frame, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def containment_join(

@@ -29,8 +29,8 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_input(spark, data_dir, "wine_reviews"), size)
 
 
-def spread_if_small(reviews: DataFrame, stored_bytes: int) -> DataFrame:
+def spread_if_small(rows: DataFrame, stored_bytes: int, key: str = "review_id") -> DataFrame:
     """Share out a table too small for a file split per core. Larger ones aren't shuffled."""
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = stored_bytes < cores * SMALLEST_SPLIT_BYTES
-    return reviews.repartition(cores, "review_id") if is_small else reviews
+    return rows.repartition(cores, key) if is_small else rows

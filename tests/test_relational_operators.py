@@ -29,7 +29,6 @@ def test_store_measures_rows_bytes_and_metrics(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
     facts = frame(
         spark, [(key,) for key in [0] * 50 + [None] * 30 + [1] * 20 + list(range(20))], "key int"
     )
@@ -140,9 +139,9 @@ def test_a_stored_table_forgets_the_size_estimates_of_its_joins(spark, capsys):
     assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B\)", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("edges_per_task", [components.EDGES_PER_TASK, 40])
-def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+@pytest.mark.parametrize("edges_at_once", [components.EDGES_AT_ONCE, 40])
+def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", edges_at_once)
     chance = random.Random(6)
     edges = [(n, n + 1) for n in range(99)] + [(150, n) for n in range(100, 200)] + [(299, 299)]
     edges += [(chance.randrange(200, 299), chance.randrange(200, 299)) for _ in range(60)]
