@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from cellartext.llm.licence_templates import BASE_PHRASES
 from cellartext.llm.licences import distinct_labels, scan_licences
 from cellartext.llm.mixing import cycle_weights, plan_mix
+from cellartext.llm.near_duplicates import near_duplicates
 from cellartext.llm.quality import assess_quality
-from cellartext.llm.tables import read_documents
+from cellartext.llm.tables import read_documents, read_table
+from cellartext.llm.token_counts import count_tokens
+from cellartext.llm.token_files import read_token_files, write_token_files
+from cellartext.llm.tokenizing import TokenizerFile
+from cellartext.session import new_work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +43,42 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good text and whether it is kept."""
     return assess_quality(read_documents(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, min_percent: int = 75) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that is kept."""
+    return near_duplicates(read_documents(spark, data_dir), min_percent).drop("kept_digest")
+
+
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer: str = "word_bpe_49k.json",
+    limit: int = 2048,
+) -> DataFrame:
+    """Each document's bytes and tokens. Runs with the same output folder share one cache."""
+    cache_dir = f"{output_dir or new_work_folder(spark)}/token_count_cache"
+    counts = count_tokens(read_documents(spark, data_dir), TokenizerFile.read(tokenizer), cache_dir)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_file_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer: str = TRAINING_TOKENIZER,
+) -> DataFrame:
+    """Write all documents as token files, and list what reading them back finds."""
+    return export_tokens(read_table(spark, data_dir, "documents"), output_dir, tokenizer)
+
+
+def export_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer: str = TRAINING_TOKENIZER
+) -> DataFrame:
+    """Write ``output_dir/tokens``, then decode each document's start, length and CRC-32."""
+    path = f"{output_dir or new_work_folder(docs.sparkSession)}/tokens"
+    write_token_files(docs, path, TokenizerFile.read(tokenizer), END_ID)
+    return read_token_files(docs.sparkSession, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
