@@ -1,21 +1,34 @@
 """The corpus operators as jobs over a folder of tables, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.llm.chat_template import format_conversations
+from cellartext.llm.columns import constant
+from cellartext.llm.decontamination import find_contamination
 from cellartext.llm.licence_templates import BASE_PHRASES
 from cellartext.llm.licences import distinct_labels, scan_licences
 from cellartext.llm.mixing import cycle_weights, plan_mix
 from cellartext.llm.near_duplicates import near_duplicates
 from cellartext.llm.quality import assess_quality
+from cellartext.llm.reply_trees import best_paths, chain_turns
 from cellartext.llm.tables import read_documents, read_table
 from cellartext.llm.token_counts import count_tokens
 from cellartext.llm.token_files import read_token_files, write_token_files
 from cellartext.llm.tokenizing import TokenizerFile
+from cellartext.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cellartext.llm.url_filter import filter_urls
 from cellartext.session import new_work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
+TOXIC_FROM = 0.5
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": "block"},
+    {"host": "example.net", "path": "/en/", "verdict": "allow"},
+    {"host": "example.com", "path": "/de/", "verdict": "block"},
+    {"host": "org", "path": "/fr/", "verdict": "allow"},
+)
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +89,52 @@ def token_file_index(
 def export_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer: str = TRAINING_TOKENIZER
 ) -> DataFrame:
-    """Write ``output_dir/tokens``, then decode each document's start, length and CRC-32."""
+    """Write the new ``folder`` of token files, then decode each document's start, size and CRC."""
     path = f"{output_dir or new_work_folder(docs.sparkSession)}/tokens"
     write_token_files(docs, path, TokenizerFile.read(tokenizer), END_ID)
     return read_token_files(docs.sparkSession, path).select(
-        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+        "doc_id",
+        "start",
+        "n_tokens",
+        F.crc32("token_ids").alias("ids_crc32"),
+        F.lit(path).alias("folder"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with its nearest labelled examples."""
+    scored = score_toxicity(read_documents(spark, data_dir), trained_toxicity(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
+def trained_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents, without the fifth that is held out to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark passages, and which items stand where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    searched = find_contamination(read_documents(spark, data_dir), benchmark)
+    n_items = F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items")
+    return searched.select("doc_id", "contaminated", n_items, "leaks")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    listed = constant(URL_RULES, "array<struct<host: string, path: string, verdict: string>>")
+    rules = spark.range(1).select(F.inline(listed))
+    judged = filter_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text with its loss mask."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(best_paths(chain_turns(turns)))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
