@@ -55,7 +55,9 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good text and whether it is kept."""
-    return assess_quality(read_documents(spark, data_dir))
+    base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    judged = assess_quality(read_documents(spark, data_dir))
+    return judged.select("doc_id", *base, "kept", "quality_probability", "objections")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str, min_percent: int = 75) -> DataFrame:

@@ -76,7 +76,7 @@ def fit_toxicity(
     ``max_terms`` strongest become terms.
 
     Labels with a null id or value, or without a document, are ignored. An id with both labels is
-    toxic, and of its several texts the greatest is used. With no examples every score is 0.5.
+    toxic, and of its several texts the greatest is used. With no examples every score is 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marked = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
@@ -106,9 +106,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole ``text``'s ``score`` from 0 to 1, and its nearest examples as ``evidence``.
 
-    Nothing but the text enters a score, so equal texts score alike and repeated rows stay. A null
-    or empty text, like any without the model's terms, has no evidence and the score of a tied vote.
-    No rows give no rows.
+    Nothing but the text enters a score, so equal texts score alike and repeated rows stay. A null,
+    empty or wordless text has no neighbours, and without evidence the score is 0. Of equally near
+    examples, the same ones are always taken. No rows give no rows.
     """
     index = _shared_index(docs.sparkSession, model)
     vocabulary, idf, doc_ids, labels = model.vocabulary, model.idf, model.doc_ids, model.labels
@@ -122,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             doc_id=doc_ids[found], toxic=labels[found], cosine=near.similarities[is_found]
         )
         return as_structs(
-            score=_logistic(slope * _votes(near, labels) + intercept),
+            score=_logistic(slope * _votes(near, labels) + intercept) * is_found.any(axis=1),
             evidence=as_lists(evidence, is_found.sum(axis=1)),
         )
 
@@ -221,7 +221,7 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
 
 
 def _shared_index(spark: SparkSession, model: ToxicityModel) -> Callable[[], BlockMaxIndex]:
-    n_terms = len(model.vocabulary)
+    n_terms = len(model.idf)
     return per_worker(
         spark, tuple(model.examples), lambda cells: BlockMaxIndex(SparseRows(*cells), n_terms)
     )
