@@ -6,9 +6,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from cellartext.session import new_work_folder, shared_folder
+from cellartext.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,20 @@ def ensure_stored(rows: DataFrame | Stored) -> Stored:
     return rows if isinstance(rows, Stored) else store(rows)
 
 
-def store_as_table(frame: DataFrame, **metrics: Column) -> Stored:
+def store_as_table(frame: DataFrame, schema: StructType | None = None, **metrics: Column) -> Stored:
     """Like :func:`store`, but as a Parquet table: for loops that join their own output.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies. After a dozen
     iterations that number has millions of digits and planning stalls. A table has its true size.
+    It is read with ``schema`` if one is given, and removed when the application ends.
     """
 
     def write_and_read(rows: DataFrame) -> DataFrame:
-        path = new_work_folder(rows.sparkSession)
+        spark = rows.sparkSession
+        path = new_work_folder(spark)
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        Location(spark, path).remove_at_exit()
+        return spark.read.schema(schema or rows.schema).parquet(path)
 
     return _measure_while(write_and_read, frame, metrics)
 
@@ -77,11 +81,18 @@ def _measure_while(
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    """The size in memory of a row of scalars and arrays of numbers."""
-    parts = [f"{8 * (1 + len(frame.columns))}L"]
-    for column in frame.schema:
-        if isinstance(column.dataType, StringType | BinaryType):
-            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, ArrayType):
-            parts.append(f"8L * coalesce(array_size(`{column.name}`), 0)")
-    return F.expr(" + ".join(parts))
+    """The size in memory of a row of scalars, arrays of numbers and structs of those."""
+    return F.expr(_struct_bytes(frame.schema, ""))
+
+
+def _struct_bytes(fields: StructType, prefix: str) -> str:
+    parts = [f"{8 * (1 + len(fields))}L"]
+    for field in fields:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StringType | BinaryType):
+            parts.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            parts.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(field.dataType, StructType):
+            parts.append(_struct_bytes(field.dataType, f"{name}."))
+    return " + ".join(parts)

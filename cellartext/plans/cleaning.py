@@ -5,14 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellartext.functions.encoding import may_be_damaged, repair_fragments, repair_text
+from cellartext.functions.encoding import (
+    WINDOWS_1252,
+    may_be_damaged,
+    repair_fragments,
+    repair_text,
+)
 from cellartext.functions.wine import vintage
 from cellartext.jobs import job
 from cellartext.operators import classify, corrections, tidy, type_lists
-from cellartext.operators.charsets import guess_charsets
+from cellartext.operators.charsets import UNDAMAGED, guess_charsets
 from cellartext.operators.storing import checkpoint
 from cellartext.sources import csv_files
-from cellartext.sources.inputs import read_input, read_reviews
+from cellartext.sources.inputs import origin_of, read_input, read_reviews
 from cellartext.sources.schemas import REVIEW, TIDIED
 from cellartext.sources.tables import KeyedTable, Outputs
 
@@ -51,10 +56,11 @@ def tidied_table(outputs: Outputs) -> KeyedTable:
 
 
 def ensure_tidied(data_dir: str, outputs: Outputs) -> DataFrame:
-    """Read the tidied table and check its schema. It is written first if it is missing."""
-    table = tidied_table(outputs)
+    """Read the tidied table and check its schema and origin. It is written first if missing."""
+    table, origin = tidied_table(outputs), origin_of(outputs.spark, data_dir, "wine_reviews")
     if not table.exists():
-        table.replace(tidy_inputs(outputs.spark, data_dir))
+        table.replace(tidy_inputs(outputs.spark, data_dir), origin)
+    table.folder.require_origin(origin)
     table.check_schema()
     return table.read()
 
@@ -122,10 +128,19 @@ def variety_grape_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def repair_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair UTF-8 that was misread as Windows-1252 in the seven free-text columns."""
-    reviews = read_input(spark, data_dir, "wine_reviews")
-    return tidy.repair_columns(reviews.select("review_id", *tidy.REPAIRED_COLUMNS))
+def repair_review_text(
+    spark: SparkSession, data_dir: str, charset: str = WINDOWS_1252
+) -> DataFrame:
+    """Repair the seven free-text columns where UTF-8 was misread as ``charset``.
+
+    With "guess", each column is repaired with the set that :func:`guess_text_encoding` names.
+    """
+    reviews = read_input(spark, data_dir, "wine_reviews").select("review_id", *tidy.REPAIRED_COLUMNS)
+    if charset != "guess":
+        return tidy.repair_columns(reviews, charset=charset)
+    guesses = guess_charsets(reviews, tidy.REPAIRED_COLUMNS).where(F.col("charset") != UNDAMAGED)
+    damaged = guesses.select("column_name", "charset").collect()
+    return reviews.withColumns({name: repair_text(name, guess) for name, guess in damaged})
 
 
 @job
@@ -171,7 +186,8 @@ def variety_name_upsert(
 @job
 def tidy_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw reviews and replace the tidied table that the mining jobs read."""
-    tidied = tidied_table(Outputs(spark, output_dir)).replace(tidy_inputs(spark, data_dir))
+    origin = origin_of(spark, data_dir, "wine_reviews")
+    tidied = tidied_table(Outputs(spark, output_dir)).replace(tidy_inputs(spark, data_dir), origin)
     _report_untyped(tidied)
     return tidied
 

@@ -14,6 +14,7 @@ from cellartext.operators.weighting import weigh_counts
 from cellartext.plans.cleaning import tidied_table, tidy_inputs
 from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_LEMMAS, Corpus
 from cellartext.plans.variety_study import N_GROUPS, cluster_three_ways, with_dominant_topic
+from cellartext.sources.inputs import origin_of
 from cellartext.sources.tables import Outputs, Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,8 @@ class StagedRun:
     """Each stage stores one table and takes earlier results only from stored tables.
 
     A stage is finished once its table is, so a run that was stopped at any moment goes on with the
-    first unfinished stage, and starting a finished run changes nothing.
+    first unfinished stage, and starting a finished run changes nothing. A stage that was stored for
+    other reviews or another bucket size is refused.
     """
 
     data_dir: str
@@ -37,11 +39,14 @@ class StagedRun:
         """Run the unfinished stages up to and including ``last_stage``."""
         steps = (self._tidy, self._counts, self._distances, self._topics, self._predictions)
         for stage, step in zip(STAGES[: STAGES.index(last_stage) + 1], steps):
+            settings = {} if stage == "tidy" else {"bucket_size": self.bucket_size}
+            origin = origin_of(self.outputs.spark, self.data_dir, "wine_reviews", **settings)
             if self.table(stage).exists():
+                self.table(stage).folder.require_origin(origin)
                 log.info("Stage %s is already finished", stage)
             else:
                 log.info("Running stage %s", stage)
-                self.table(stage).replace(step())
+                self.table(stage).replace(step(), origin)
 
     def table(self, stage: str) -> Table:
         """The table that a stage stores."""

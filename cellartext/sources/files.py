@@ -23,6 +23,26 @@ class Location:
         """The bytes of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def touch(self) -> None:
-        """Create an empty file."""
-        self._files.create(self._path).close()
+    def full_name(self) -> str:
+        """The path with its file system and from the root, however it was written."""
+        return self._files.makeQualified(self._path).toString()
+
+    def write_text(self, text: str = "") -> None:
+        """Create a small file."""
+        file = self._files.create(self._path)
+        try:
+            file.write(text.encode())
+        finally:
+            file.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        file = self._files.open(self._path)
+        try:
+            return bytes(file.readAllBytes()).decode()
+        finally:
+            file.close()
+
+    def remove_at_exit(self) -> None:
+        """Release a work folder that this application has just made, once the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellartext.sources.csv_files import read_csv
 from cellartext.sources.files import Location
 from cellartext.sources.schemas import INPUT_TABLES, ddl
+from cellartext.sources.versions import Origin
 
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -15,6 +16,12 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return next((path for path in (parquet, csv) if Location(spark, path).exists()), parquet)
 
 
+def origin_of(spark: SparkSession, data_dir: str, name: str, **settings: str | int) -> Origin:
+    """What tells a result of this input table and these settings from a result of others."""
+    table = Location(spark, input_path(spark, data_dir, name))
+    return {"input": table.full_name(), "bytes": table.size(), **settings}
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path, schema = input_path(spark, data_dir, name), INPUT_TABLES[name]

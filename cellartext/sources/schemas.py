@@ -30,6 +30,7 @@ TERM_COUNTS = {"document": "string"} | WORD_COUNTS
 INPUT_TABLES: Mapping[str, Schema] = {
     "wine_reviews": REVIEW,
     "review_feed": DELIVERY | REVIEW,
+    "imported_reviews": {"review_id": "bigint", "source_id": "bigint"} | REVIEW,
     "review_files": {"file_id": "bigint", "content": "string"},
     "red_types": TYPE_LIST,
     "white_types": TYPE_LIST,

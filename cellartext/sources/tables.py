@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellartext.operators.merging import add_counts, latest_per_key
 from cellartext.session import new_work_folder, run_together
 from cellartext.sources.schemas import Schema, ddl, require_schema
-from cellartext.sources.versions import Version, VersionedFolder
+from cellartext.sources.versions import Origin, Version, VersionedFolder
 
 
 class Table:
@@ -49,10 +49,11 @@ class Table:
             return self._combine(versions)
         return self._scan(*versions)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, origin: Origin | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read from storage."""
         rows = self._conform(rows)
-        return self.spark.read.schema(rows.schema).parquet(self.folder.publish(rows.write.parquet))
+        path = self.folder.publish(rows.write.parquet, origin=origin)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Apply an increment, unless one with the same label has been applied before."""

@@ -5,8 +5,9 @@ is renamed, overwritten or deleted, so a stopped job cannot damage earlier resul
 read the table that it is about to supersede. One writer per folder is assumed.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -14,8 +15,12 @@ from pyspark.sql import SparkSession
 from cellartext.sources.files import Location
 
 MARKER = "_FINISHED"
+_ORIGIN_FILE = "_ORIGIN"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-([\w.-]+))?")
 
+# The inputs and settings that stored rows were made from.
+Origin = Mapping[str, str | int]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,7 +38,9 @@ class VersionedFolder:
         self.path = path
         self._spark = spark
 
-    def publish(self, write: Callable[[str], None], label: str | None = None) -> str:
+    def publish(
+        self, write: Callable[[str], None], label: str | None = None, origin: Origin | None = None
+    ) -> str:
         """Let ``write`` fill the next version's folder, mark it finished and return its path."""
         number = 1 + max((version.number for version in self._started()), default=0)
         name = f"v{number:06d}" if label is None else f"v{number:06d}-{label}"
@@ -41,9 +48,20 @@ class VersionedFolder:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         path = f"{self.path}/{name}"
         write(path)
-        Location(self._spark, f"{path}/{MARKER}").touch()
+        if origin:
+            Location(self._spark, f"{path}/{_ORIGIN_FILE}").write_text(json.dumps(origin))
+        Location(self._spark, f"{path}/{MARKER}").write_text()
         return path
 
+    def require_origin(self, origin: Origin) -> None:
+        """Refuse to go on from rows whose last recorded origin is another one."""
+        files = (Location(self._spark, f"{v.path}/{_ORIGIN_FILE}") for v in self._finished())
+        stored = next((json.loads(file.read_text()) for file in files if file.exists()), origin)
+        if stored != origin:
+            raise ValueError(
+                f"{self.path} was made from {stored}, not from {origin}. Use another output folder."
+            )
+
     def current(self, as_of: int | None = None) -> list[Version]:
         """The last finished snapshot and the finished increments after it, oldest first."""
         versions = []

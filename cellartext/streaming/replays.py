@@ -1,7 +1,8 @@
 """Replaying a stored input table through a streaming job: for backfills and recovery drills.
 
 All the table's rows arrive in a landing folder, in several portions and in no particular order. The
-stream is stopped and restarted between the portions.
+stream is stopped and restarted between the portions. A replay that is stopped at any other moment
+goes on where it was when it is called again with the same output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,35 @@ from cellartext.operators.topics import fit_topics
 from cellartext.plans.cleaning import load_rules
 from cellartext.plans.corpus import BUCKET_SIZE, CONTENT_WORDS, Corpus, load_stop_list
 from cellartext.plans.words import variety_term_counts
-from cellartext.sources.inputs import read_input
+from cellartext.sources.inputs import origin_of, read_input
 from cellartext.sources.schemas import INPUT_TABLES, TIDIED, ddl
 from cellartext.sources.tables import Outputs
+from cellartext.sources.versions import VersionedFolder
 from cellartext.streaming import sinks
 
 PORTIONS = 3
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink) -> DataFrame:
-    """Stream a whole input table into a sink that is still empty, and return the sink's table."""
-    landing = f"{sink.table.folder.path}/landing"
+def replay(
+    spark: SparkSession, data_dir: str, name: str, sink: sinks.Sink, **settings: str | int
+) -> DataFrame:
+    """Stream what a sink has not yet had of an input table, and return the sink's table.
+
+    Going on with another input or other ``settings`` is refused.
+    """
+    landing = VersionedFolder(spark, f"{sink.table.folder.path}/landing")
+    origin = origin_of(spark, data_dir, name, **settings)
+    landing.require_origin(origin)
     rows = read_input(spark, data_dir, name)
     # A hash puts each row in exactly one portion, even if the file splits change between writes.
     arrival = F.pmod(F.xxhash64(*rows.columns), PORTIONS)
     for number in range(PORTIONS):
-        portion = rows.where(arrival == number)
-        # A second replay into the same table would deliver every row again, so it is refused.
-        portion.write.parquet(landing, mode="append" if number else "errorifexists")
-        stream = spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(landing)
+        if not landing.has(label := f"portion-{number}"):
+            landing.publish(rows.where(arrival == number).write.parquet, label, origin)
+        # The stream is shown only finished portions, and remembers which files it has read.
+        finished = ",".join(version.path.rpartition("/")[2] for version in landing.current())
+        reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+        stream = reader.parquet(f"{landing.path}/{{{finished}}}")
         sink.writer(stream).trigger(availableNow=True).start().awaitTermination()
     return sink.table.read()
 
@@ -91,16 +102,21 @@ def stream_review_buckets(
     outputs, rules = Outputs(spark, output_dir), load_rules(spark, data_dir)
     non_content = Corpus.from_raw(spark, data_dir, CONTENT_WORDS).excluded
     sink = sinks.filling_buckets(outputs, rules, non_content, bucket_size)
-    return replay(spark, data_dir, "wine_reviews", sink)
+    return replay(spark, data_dir, "wine_reviews", sink, bucket_size=bucket_size)
 
 
 @job
 def stream_topic_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the red-versus-white topic model, load it and score the feed's deliveries with it."""
+    """Save the red-versus-white topic model, load it and score the feed's deliveries with it.
+
+    A model that is already saved in the output folder stays, so all scores come from one model.
+    """
     outputs = Outputs(spark, output_dir)
-    beta = outputs.write("beta", fit_topics(variety_term_counts(spark, data_dir), 2).beta)
-    outputs.write("vocabulary", beta.where(F.col("topic") == 1).select("term"))
-    sink = sinks.topic_scores(outputs, outputs.table("beta").read())
-    return replay(spark, data_dir, "review_feed", sink)
+    model = outputs.table("beta")
+    if not model.exists():
+        beta = fit_topics(variety_term_counts(spark, data_dir), 2).beta
+        outputs.write("vocabulary", beta.where(F.col("topic") == 1).select("term"))
+        model.replace(beta)
+    return replay(spark, data_dir, "review_feed", sinks.topic_scores(outputs, model.read()))

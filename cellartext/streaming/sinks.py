@@ -53,12 +53,8 @@ class Sink:
 
 
 def tidied_reviews(outputs: Outputs, rules: Rules) -> Sink:
-    """Append cleaned reviews to the tidied table. New varieties are classified as they appear.
-
-    Batch jobs take that table's increments for upserts, so compact it before heavy reading.
-    """
-    table = Table(outputs.spark, tidied_table(outputs).folder.path, TIDIED)
-    return Sink.adding(table, lambda reviews: tidy(reviews, rules))
+    """Add cleaned reviews to the tidied table. New varieties are classified as they appear."""
+    return Sink.adding(tidied_table(outputs), lambda reviews: tidy(reviews, rules))
 
 
 def latest_deliveries(outputs: Outputs, rules: Rules) -> Sink:

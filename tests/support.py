@@ -1,5 +1,7 @@
 """Small helpers for building inputs and comparing results."""
 
+import re
+from contextlib import contextmanager
 from unittest import mock
 
 import duckdb
@@ -66,17 +68,54 @@ def dying_write(table, label=None):
     """Within this context, writes to a table die after their files and before their marker."""
     publish = VersionedFolder.publish
 
-    def publish_or_die(folder, write, its_label=None):
+    def publish_or_die(folder, write, its_label=None, origin=None):
         def write_and_die(path):
             write(path)
             raise OSError("made-up failure")
 
         doomed = folder.path.endswith(f"/{table}") and label in (None, its_label)
-        return publish(folder, write_and_die if doomed else write, its_label)
+        return publish(folder, write_and_die if doomed else write, its_label, origin)
 
     return mock.patch.object(VersionedFolder, "publish", publish_or_die)
 
 
+@contextmanager
+def layout(spark, n_partitions, batch_rows):
+    """Within this context, data is spread over so many partitions and Arrow batches so long."""
+    settings = {
+        "spark.sql.shuffle.partitions": n_partitions,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Gives a list that afterwards holds the final physical plan of everything that was run."""
+    context, status = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        context.listenerBus().waitUntilEmpty()
+        runs = status.executionsList(max(0, status.executionsCount() - 300), 300)
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    plans, last_before = [], max(latest(), default=-1)
+    yield plans
+    for number, run in latest().items():
+        if number > last_before:
+            tree, *nodes = run.physicalPlanDescription().split("\n\n(")
+            final = re.findall(r"\((\d+)\)", tree.split("== Initial Plan ==")[0])
+            plans.append("".join(f"\n({node}" for node in nodes if node.partition(")")[0] in final))
+
+
 def connect_tables(data_dir):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

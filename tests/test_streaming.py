@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellartext.operators.storing import store
-from cellartext.plans import words_sql
-from cellartext.plans.cleaning import load_rules
+from cellartext.plans import cleaning_sql, updates_sql, words_sql
+from cellartext.plans.cleaning import load_rules, tidy_reviews
 from cellartext.sources.schemas import DELIVERY, REVIEW, ddl
 from cellartext.sources.tables import Outputs
-from cellartext.streaming import replays, sinks
+from cellartext.streaming import replays, replays_sql, sinks
 from tests import brute_force
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
+    connect_tables,
     dying_write,
     frame,
     on_both_inputs,
@@ -109,8 +111,47 @@ def test_a_delivery_repeated_in_a_later_batch_counts_once(spark, outputs, rules,
     assert rows_of(scores.table.read().select("n_known", "cluster")) == [(2, 1)]
 
 
-def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_dir, sql):
-    found = to_pandas(replays.stream_review_buckets(spark, data_dir))
+def killed_and_called_again(job, table, *arguments):
+    """The result of a job that died while a portion was landing, and then in mid-batch."""
+    with dying_write("landing", "portion-1"), pytest.raises(OSError):
+        job(*arguments)
+    with dying_write(table, "batch-1"), pytest.raises(StreamingQueryException):
+        job(*arguments)
+    return job(*arguments)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (replays.stream_tidy_reviews, "tidied", cleaning_sql.TIDIED_REVIEWS),
+        (replays.stream_feed_upsert, "latest_deliveries", updates_sql.LATEST_DELIVERIES),
+        (replays.stream_word_counts, "running_word_counts", replays_sql.WORD_COUNTS_BY_TYPE),
+        (
+            replays.stream_unclassified_varieties,
+            "untyped_deliveries",
+            replays_sql.UNCLASSIFIED_FEED_VARIETIES,
+        ),
+    ],
+    ids=["tidy", "upsert", "words", "unclassified"],
+)
+def test_a_killed_job_goes_on_to_the_uninterrupted_result(
+    spark, odd_dir, tmp_path, job, table, statement
+):
+    result = killed_and_called_again(job, table, spark, odd_dir, str(tmp_path))
+    assert_matches_sql(result, connect_tables(odd_dir), statement)
+
+
+def test_streaming_into_a_tidied_table_keeps_one_row_per_review(spark, odd_dir, shared_dir, tmp_path):
+    tidy_reviews(spark, odd_dir, str(tmp_path))
+    streamed = replays.stream_tidy_reviews(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(streamed, connect_tables(odd_dir), cleaning_sql.TIDIED_REVIEWS)
+    with pytest.raises(ValueError, match="landing was made from"):
+        replays.stream_tidy_reviews(spark, shared_dir, str(tmp_path))
+
+
+def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_dir, sql, tmp_path):
+    arguments = spark, data_dir, str(tmp_path)
+    found = to_pandas(killed_and_called_again(replays.stream_review_buckets, "dealt", *arguments))
     expected = sql(words_sql.REVIEW_BUCKETS)
     for columns in (["review_id", "variety"], ["variety", "bucket"]):
         assert_same_rows(found[columns], expected[columns])
@@ -118,7 +159,9 @@ def test_streamed_buckets_hold_the_same_reviews_in_the_same_sizes(spark, data_di
 
 @on_both_inputs
 def test_scores_follow_the_saved_model(spark, data_dir, sql, tmp_path):
-    scores = replays.stream_topic_scores(spark, data_dir, str(tmp_path))
+    arguments = spark, data_dir, str(tmp_path)
+    scores = killed_and_called_again(replays.stream_topic_scores, "topic_scores", *arguments)
+    assert [version.name for version in (tmp_path / "beta").iterdir()] == ["v000001"]
     found = to_pandas(scores).sort_values("delivery_id")
     terms = brute_force.two_topics(written(spark, tmp_path, "beta"))
     evidence = dict(zip(terms["term"], terms["log_ratio"]))
