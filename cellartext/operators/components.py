@@ -43,7 +43,7 @@ def move_edges(edges: DataFrame, parents: Stored) -> DataFrame:
     """Move the ends ``a`` and ``b`` from a ``node`` to its ``parent``, smaller first. Loops go."""
     for end in ("a", "b"):
         moved = lookup_join(edges, parents.renamed(node=end), end)
-        edges = checkpoint(moved.withColumn(end, F.coalesce("parent", end)).select(*edges.columns))
+        edges = moved.withColumn(end, F.coalesce("parent", end)).select(*edges.columns)
     in_order = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
     return edges.where(F.col("a") != F.col("b")).withColumns(in_order)
 

@@ -24,9 +24,6 @@ from cellartext.operators.storing import Stored, checkpoint
 
 # One block of documents over one band of terms has at most this many cells.
 BLOCK_CELLS = 2**22
-# Up to this many documents, Ward clustering and scaling collect and broadcast a few numbers per
-# document, which is faster than the joins that they use beyond it.
-CENTRAL_STATE_DOCUMENTS = 200_000
 # Distances are kept to this many decimals, so floating-point noise doesn't break true ties.
 DECIMALS = 12
 
@@ -76,11 +73,6 @@ class DistanceMatrix:
         """The number of documents."""
         return self.documents.rows
 
-    @property
-    def fits_central_state(self) -> bool:
-        """Whether a few numbers per document are small enough to collect and broadcast."""
-        return self.size <= CENTRAL_STATE_DOCUMENTS
-
     def named(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace index columns by document names: ``named(rows, doc_a="a")``."""
         for name, index in names.items():

@@ -82,7 +82,7 @@ def leading_eigenpairs(
         keep = answers[:, : (KEPT_PASSES - 1) * space.width]
         new = residuals @ _orthonormalising(residual_gram, shortest=noise / 2)
     else:
-        log.warning("The eigenvectors have not converged after %d passes", MAX_PASSES)
+        raise ArithmeticError(f"The eigenvectors have not converged after {MAX_PASSES} passes.")
     missing = max(0, k - len(values))
     weights = np.pad(answers[:, :k], ((0, len(answers)), (0, missing)))
     return np.pad(values[:k], (0, missing)), weights

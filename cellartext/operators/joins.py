@@ -9,12 +9,17 @@ BROADCAST_BYTES = 64 * 2**20
 _PREFIX_LENGTH = 3
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether something of this measured size may be sent whole to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def lookup_join(facts: DataFrame, lookup: Stored, key: str, how: str = "left") -> DataFrame:
     """Join many facts to a lookup that has one row per key (left, inner, semi or anti).
 
     A lookup measured below ``BROADCAST_BYTES`` is broadcast, a larger one salted and shuffled.
     """
-    if lookup.bytes <= BROADCAST_BYTES:
+    if fits_broadcast(lookup.bytes):
         return facts.join(F.broadcast(lookup.frame), key, how)
     return salted_join(facts, lookup.frame, key, how)
 

@@ -1,23 +1,25 @@
 """Placing documents in a few dimensions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.operators import batches
 from cellartext.operators.batches import SparseRows, as_array_column, from_bytes, to_bytes
 from cellartext.operators.distances import DistanceMatrix, read_tiles
 from cellartext.operators.eigen import SEED, LocalSpace, extended, leading_eigenpairs
+from cellartext.operators.joins import fits_broadcast, lookup_join
 from cellartext.operators.matrix import TermMatrix
-from cellartext.operators.storing import store, store_as_table
+from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
 
 AXES = ("x", "y", "z", "w")
-_SCALING_WIDTH = 64
-_SCALING_TOLERANCE = 1e-6
+_SCALING_WIDTH, _SCALING_TOLERANCE = 64, 1e-6
+_COMPONENT_WIDTH, _COMPONENT_TOLERANCE = 24, 1e-2
+_TERMS_PER_BLOCK = 4096
 
 
 def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
@@ -26,43 +28,55 @@ def classical_scaling(distances: DistanceMatrix, n_axes: int = 2) -> DataFrame:
     They are the leading eigenvectors of the double-centred squared distances, a matrix that is
     never formed. An axis without a positive eigenvalue is all zero.
     """
-    if not distances.size:
-        places = distances.documents.frame.withColumn("place", F.lit([0.0] * n_axes))
-    elif distances.fits_central_state:
-        places = _scale_with_broadcasts(distances, n_axes)
-    else:
-        places = _scale_with_joins(distances, n_axes)
-    return _as_axes(places, n_axes)
+    if distances.size < 2:
+        nowhere = distances.documents.frame.withColumn("place", F.lit([0.0] * n_axes))
+        return _as_axes(nowhere, n_axes)
+
+    def times_squares(directions: DataFrame, _: int) -> DataFrame:
+        tiles = distances.tiles_with(store(directions), "part")
+        parts = tiles.mapInArrow(_tiles_times_parts, "block bigint, part binary")
+        return batches.sum_arrays(parts, ["block"], "part")
+
+    shape = distances.size, distances.block_size, _SCALING_WIDTH
+    space = _BlockSpace(distances.tiles.sparkSession, *shape, times_squares, centred=True)
+    weights = _axis_weights(*leading_eigenpairs(space, n_axes, _SCALING_TOLERANCE))
+    places = _as_rows(space.combined(weights)).toDF("index", "place")
+    return _as_axes(distances.for_every_document(places), n_axes)
 
 
 def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
-    """The documents' unit vectors, centred and projected on their directions of most variance.
+    """Short documents' unit vectors, centred and projected on their directions of most variance.
 
-    The cost is linear in the number of documents. The directions are broadcast, which pruning
-    makes safe: it leaves at most a thousand times the mean number of words per document.
+    The cost is linear in the number of documents. The directions span the whole vocabulary, and
+    reach the documents by broadcast if they are small and by joins otherwise.
     """
-    if matrix.model_width < matrix.n_terms:
-        raise ValueError(f"Prune the vocabulary of {matrix.n_terms:,} words before mapping it.")
-    vectors, width = store(matrix.model_vectors()), matrix.n_terms
-    if not width:
-        return _as_axes(vectors.frame.withColumn("place", F.lit([0.0] * n_axes)), n_axes)
+    vectors = store(matrix.spread(matrix.vectors()))
+    if not matrix.n_terms:
+        places = vectors.frame.withColumn("place", F.lit([0.0] * n_axes))
+    elif fits_broadcast(8 * _COMPONENT_WIDTH * matrix.n_terms):
+        places = _project_with_broadcasts(vectors, matrix.n_terms, n_axes)
+    else:
+        places = _project_with_joins(vectors, matrix.n_terms, n_axes)
+    return _as_axes(places, n_axes)
 
+
+def _project_with_broadcasts(vectors: Stored, n_terms: int, n_axes: int) -> DataFrame:
     def column_sums(batch: pa.RecordBatch) -> np.ndarray:
         cells = SparseRows.of(batch["indices"], batch["values"]).unit_length()
-        return cells.column_sums(cells.value, width)
+        return cells.column_sums(cells.value, n_terms)
 
     def times_scatter(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
         cells = SparseRows.of(batch["indices"], batch["values"]).unit_length()
         weighted = (scores[cells.row] * cells.value for scores in _project(cells, directions))
-        return np.column_stack([cells.column_sums(values, width) for values in weighted])
+        return np.column_stack([cells.column_sums(values, n_terms) for values in weighted])
 
     def covariance(directions: np.ndarray) -> np.ndarray:
         scatter = batches.sum_with_model(vectors.frame, directions, times_scatter)
         return scatter / vectors.rows - np.outer(mean, mean @ directions)
 
     mean = batches.reduce_batches(vectors.frame, column_sums) / vectors.rows
-    space = LocalSpace(covariance, width, width=24)
-    _, weights = leading_eigenpairs(space, n_axes, tolerance=1e-2)
+    space = LocalSpace(covariance, n_terms, _COMPONENT_WIDTH)
+    _, weights = leading_eigenpairs(space, n_axes, _COMPONENT_TOLERANCE)
     found = space.columns @ weights
     model = vectors.frame.sparkSession.sparkContext.broadcast((found, mean @ found))
 
@@ -72,54 +86,57 @@ def principal_components(matrix: TermMatrix, n_axes: int = 2) -> DataFrame:
         scores = _project(SparseRows.of(indices, values).unit_length(), directions)
         return as_array_column(np.column_stack(scores) - centre)
 
-    return _as_axes(vectors.frame.withColumn("place", place("indices", "values")), n_axes)
-
+    return vectors.frame.withColumn("place", place("indices", "values"))
 
-def _scale_with_broadcasts(distances: DistanceMatrix, n_axes: int) -> DataFrame:
-    def times_squares(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
-        product = np.zeros_like(directions)
-        for tile in read_tiles(batch):
-            for rows, columns, values in tile.both_ways():
-                product[rows] -= values**2 @ directions[columns] / 2
-        return product
 
-    def double_centred(directions: np.ndarray) -> np.ndarray:
-        centred = directions - directions.mean(axis=0)
-        product = batches.sum_with_model(distances.tiles, centred, times_squares)
-        return product - product.mean(axis=0)
-
-    space = LocalSpace(double_centred, distances.size, _SCALING_WIDTH)
-    weights = _axis_weights(*leading_eigenpairs(space, n_axes, _SCALING_TOLERANCE))
-    centred = space.columns - space.columns.mean(axis=0)
-    places = distances.tiles.sparkSession.sparkContext.broadcast(centred @ weights)
+def _project_with_joins(vectors: Stored, n_terms: int, n_axes: int) -> DataFrame:
+    spark = vectors.frame.sparkSession
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
+    entries = F.inline_outer(F.arrays_zip("indices", "values")).alias("term", "value")
+    long = vectors.frame.withColumn("length", length).select("document", "length", entries)
+    cells = checkpoint(long.withColumn("value", F.try_divide("value", "length")).drop("length"))
 
-    @F.arrow_udf("array<double>")
-    def place(index: pa.Array) -> pa.Array:
-        return as_array_column(places.value[np.asarray(index)])
+    def weighted_sums(rows: DataFrame, key: str, by: str, width: int) -> DataFrame:
+        products = (F.zeroifnull(F.sum(F.col("value") * F.col("row")[at])) for at in range(width))
+        joined = lookup_join(cells, store_as_table(rows.toDF(key, "row")), key)
+        return joined.groupBy(by).agg(F.array(*products).alias("row"))
 
-    return distances.documents.frame.withColumn("place", place("index"))
+    def scores(directions: DataFrame, width: int) -> DataFrame:
+        mean = F.array(*(F.avg(F.col("row")[at]) for at in range(width)))
+        plain = store(weighted_sums(_as_rows(directions), "term", "document", width), mean=mean)
+        centred = F.zip_with("row", F.lit(plain.metrics["mean"]), lambda score, by: score - by)
+        return plain.frame.select("document", centred.alias("place"))
 
+    def times_scatter(directions: DataFrame, width: int) -> DataFrame:
+        used = weighted_sums(scores(directions, width), "document", "term", width)
+        every = spark.range(n_terms).toDF("term").join(used, "term", "left")
+        row = F.struct("term", F.coalesce("row", F.lit([0.0] * width)).alias("row"))
+        by_block = every.groupBy((F.col("term") - F.col("term") % _TERMS_PER_BLOCK).alias("block"))
+        return _as_parts(by_block.agg(F.sort_array(F.collect_list(row))["row"].alias("rows")))
 
-def _scale_with_joins(distances: DistanceMatrix, n_axes: int) -> DataFrame:
-    space = _BlockSpace(distances)
-    weights = _axis_weights(*leading_eigenpairs(space, n_axes, _SCALING_TOLERANCE))
-
-    @F.arrow_udf("array<array<double>>")
-    def as_rows(blocks: pa.Array) -> pa.Array:
-        return pa.array([from_bytes(block).tolist() for block in blocks])
-
-    rows = space.combined(weights).select("block", F.posexplode_outer(as_rows("part")))
-    index = (F.col("block") + F.col("pos")).alias("index")
-    return distances.for_every_document(rows.select(index, F.col("col").alias("place")))
+    shape = n_terms, _TERMS_PER_BLOCK, _COMPONENT_WIDTH
+    space = _BlockSpace(spark, *shape, times_scatter, centred=False)
+    _, weights = leading_eigenpairs(space, n_axes, _COMPONENT_TOLERANCE)
+    return scores(space.combined(weights), n_axes)
 
 
 class _BlockSpace:
-    """The search space as a table, with one row per block of documents. It is centred on use."""
+    """The search space as a table with one row per block of its rows, centred on use if asked.
+
+    ``multiply`` takes some directions, as each ``block`` with its ``part``, and their number. It
+    returns the matrix times them in the same form.
+    """
 
-    def __init__(self, distances: DistanceMatrix) -> None:
-        self.width = width = _SCALING_WIDTH
-        self._distances = distances
-        size, block_size = distances.size, distances.block_size
+    def __init__(
+        self,
+        spark: SparkSession,
+        size: int,
+        block_size: int,
+        width: int,
+        multiply: Callable[[DataFrame, int], DataFrame],
+        centred: bool,
+    ) -> None:
+        self.width, self._size, self._multiply, self._centred = width, size, multiply, centred
 
         @F.arrow_udf("binary")
         def random_columns(starts: pa.Array) -> pa.Array:
@@ -129,22 +146,21 @@ class _BlockSpace:
 
             return pa.array(map(block, starts.to_pylist()), pa.binary())
 
-        starts = distances.tiles.sparkSession.range(0, size, block_size).toDF("block")
+        n_tasks = min(size // block_size + 1, spark.sparkContext.defaultParallelism)
+        starts = spark.range(0, size, block_size, n_tasks).toDF("block")
         self._become(starts.withColumn("columns", random_columns("block")))
 
     def inner_products(self) -> np.ndarray:
         return self._gram
 
     def combined(self, weights: np.ndarray) -> DataFrame:
-        """Each ``block`` with its ``part`` of the centred columns times ``weights``."""
+        """Each ``block`` with its ``part`` of the columns times ``weights``."""
         means = self._means
         part = batches.on_arrays(lambda columns: (columns - means) @ weights)("columns")
         return self._blocks.select("block", part.alias("part"))
 
     def extend(self, keep: np.ndarray, new: np.ndarray) -> None:
-        tiles = self._distances.tiles_with(store(self.combined(new)), "part")
-        parts = tiles.mapInArrow(_tiles_times_parts, "block bigint, part binary")
-        product = batches.sum_arrays(parts, ["block"], "part")
+        product = self._multiply(self.combined(new), new.shape[1])
         rebuilt = batches.on_arrays(partial(extended, keep=keep, new=new))("columns", "part")
         self._become(self._blocks.join(product, "block").select("block", rebuilt.alias("columns")))
 
@@ -155,10 +171,31 @@ class _BlockSpace:
 
         self._blocks = store_as_table(blocks).frame
         sums = batches.reduce_batches(self._blocks, moments)
-        self._means = sums[0] / self._distances.size
+        self._means = sums[0] / self._size if self._centred else np.zeros_like(sums[0])
         self._gram = sums[1:] - np.outer(sums[0], self._means)
 
 
+def _as_rows(parts: DataFrame) -> DataFrame:
+    """The number and the array of each row of a matrix that is held in blocks."""
+
+    @F.arrow_udf("array<array<double>>")
+    def unpack(blocks: pa.Array) -> pa.Array:
+        return pa.array([from_bytes(block).tolist() for block in blocks])
+
+    rows = parts.select("block", F.posexplode_outer(unpack("part")))
+    return rows.select(F.col("block") + F.col("pos"), "col")
+
+
+def _as_parts(blocks: DataFrame) -> DataFrame:
+    """Each ``block`` with the array of its ``rows`` packed as one ``part``."""
+
+    @F.arrow_udf("binary")
+    def pack(rows: pa.Array) -> pa.Array:
+        return pa.array([to_bytes(np.array(block)) for block in rows.to_pylist()], pa.binary())
+
+    return blocks.select("block", pack("rows").alias("part"))
+
+
 def _tiles_times_parts(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tiles:
         for tile, *parts in zip(read_tiles(batch), batch["column_part"], batch["row_part"]):

@@ -12,8 +12,6 @@ from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import Stored, ensure_stored
 
-# The most terms that a broadcast model covers. Larger vocabularies are finished with joins.
-MODEL_TERMS = 2**20
 _CELLS_PER_CORE = 100_000
 
 
@@ -41,28 +39,14 @@ class TermMatrix:
         """The size of the vocabulary."""
         return self.vocabulary.rows
 
-    @property
-    def model_width(self) -> int:
-        """How many of the first terms a model may cover if it is sent whole to every task."""
-        return min(self.n_terms, MODEL_TERMS)
-
     def vectors(self) -> DataFrame:
         """One row per document with all its ``indices`` and ``values``: for short documents."""
         if self.ready_vectors is not None:
             return self.ready_vectors
         return gather_vectors(self.cells, ["document"], F.col("term"))
 
-    def model_vectors(self) -> DataFrame:
-        """The vectors over the first ``model_width`` terms, for repeated passes.
-
-        That width bounds a row, however much text its document pools. A matrix so small that Spark
-        would leave it in one or two partitions is spread over all cores.
-        """
-        if self.model_width == self.n_terms:
-            vectors = self.vectors()
-        else:
-            covered = F.when(F.col("term") < self.model_width, F.col("term"))
-            vectors = gather_vectors(self.cells, ["document"], covered)
+    def spread(self, vectors: DataFrame) -> DataFrame:
+        """Use all cores for vectors so few that Spark would leave them in one or two partitions."""
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         is_small = self.n_cells < cores * _CELLS_PER_CORE
         return vectors.repartition(cores, "document") if is_small else vectors

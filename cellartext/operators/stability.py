@@ -1,186 +1,120 @@
 """Choosing HDBSCAN's clusters from links ``a``-``b`` whose ``distance`` is their reach.
 
-Links are added from the shortest up, and each connected piece remembers the best choice of clusters
-within it. Density is 1 / reach. That work is sequential, but no task takes more than
-``LINKS_PER_TASK`` links: beyond that they are added in bands, with the pieces kept in a table.
+The hierarchy is built along with a minimum spanning tree, by Borůvka's method. Every *basin*, at
+first a single document, leaves by its shortest link, and basins that these links connect form the
+next level's basin. There are at most log2(documents) levels.
+
+Following those links, the reach never grows. So a basin has one connected core, and its parts join
+that core one after another, each at the reach of its own link. The stabilities of the clusters that
+the core passes through are thus running sums over the basin's own parts, and all basins of a level
+are summed up independently. Density is 1 / reach.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cellartext.operators.components import (
-    connected_components,
-    lowest_connected,
-    move_edges,
-    spanning_forest,
-)
+from cellartext.operators.components import connected_components, move_edges
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
-
-LINKS_PER_TASK = 2_000_000
+from cellartext.operators.storing import store, store_as_table
 
-# What a band makes of each piece that it touches. Pieces and chosen clusters (``label``) are named
-# by their smallest documents; the other fields are those of _Piece.
+# What becomes of each piece that joins a core. Pieces, cores and chosen clusters (``new_label``) are
+# named by their smallest documents. The last four fields describe the core when its basin is left.
 _OUTCOME = pa.schema(
-    [(name, pa.int64()) for name in ("piece", "new_piece", "new_label", "new_size")]
-    + [(name, pa.float64()) for name in ("new_leaving", "new_below")]
+    [(name, pa.int64()) for name in ("basin", "piece", "core", "new_label", "size")]
+    + [(name, pa.float64()) for name in ("leaving", "below", "reach")]
 )
 
 
-def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) -> DataFrame:
-    """The ``cluster``, numbered from 1 by smallest members, of each ``index`` that isn't noise."""
-
-    def choose(few_links: pa.Table) -> pa.Table:
-        pieces = {index: _Piece([index]) for index in range(n_documents)}
-        _add_links(pieces, few_links, min_points)
-        cluster = np.zeros(n_documents, np.int32)
-        for number, members in enumerate(sorted(pieces[0].chosen, key=min), 1):
-            cluster[members] = number
-        return pa.table({"index": np.flatnonzero(cluster), "cluster": cluster[cluster > 0]})
-
-    stored = store(links)
-    if stored.rows <= LINKS_PER_TASK:
-        return stored.frame.groupBy().applyInArrow(choose, "index bigint, cluster int")
-    members = _add_band_by_band(stored, n_documents, min_points).dropna(subset="label")
-    numbers = number_rows(members.select("label").distinct(), ["label"], "cluster", start=1)
-    return lookup_join(members, numbers, "label").select("index", F.col("cluster").cast("int"))
-
-
-def _add_band_by_band(links: Stored, n_documents: int, min_points: int) -> DataFrame:
-    """Each document's ``index`` and ``label``. A cluster chosen later replaces those inside it."""
-    start = {"label": None, "size": 1, "leaving": 0.0, "below": 0.0}
-    members = links.frame.sparkSession.range(n_documents).select("id", "id").toDF("index", "piece")
-    members = members.withColumns({name: F.lit(value) for name, value in start.items()})
-    while links.rows:
-        pieces = members.where(F.col("index") == F.col("piece")).drop("index", "label")
-        outcome = store_as_table(_add_next_band(links, pieces, min_points))
-        updated = (F.coalesce(f"new_{name}", name).alias(name) for name in ("piece", *start))
-        members = checkpoint(lookup_join(members, outcome, "piece").select("index", *updated))
-        parents = outcome.select("piece", "new_piece").renamed(piece="node", new_piece="parent")
-        links = store_as_table(move_edges(links.frame, parents))
-    return members
-
-
-def _add_next_band(links: Stored, pieces: DataFrame, min_points: int) -> DataFrame:
-    """Add the shortest links. Those of equal reach act together, so a band never parts them."""
-
-    def add(band: pa.Table, touched: pa.Table) -> pa.Table:
-        states = ((state.pop("piece"), state) for state in touched.to_pylist())
-        piece_of = {name: _Piece([name], **state) for name, state in states}
-        _add_links(piece_of, band, min_points)
-        outcomes = [row for whole in set(piece_of.values()) for row in whole.outcomes()]
-        return pa.table(list(zip(*outcomes)), schema=_OUTCOME)
-
-    shortest = links.frame.orderBy("distance").limit(LINKS_PER_TASK + 1)
-    lowest, cut = shortest.agg(F.min("distance"), F.max("distance")).first()
-    if links.rows <= LINKS_PER_TASK:
-        cut = math.inf
-    if lowest == cut:
-        equal_links = links.frame.where(F.col("distance") == lowest)
-        return _add_equal_links(equal_links, pieces, _density(lowest), min_points)
-    band = links.frame.where(F.col("distance") < cut)
-    ends = band.select(F.explode(F.array("a", "b")).alias("piece"))
-    touched = checkpoint(pieces.join(ends, "piece", "semi"))
-    return band.groupBy().cogroup(touched.groupBy()).applyInArrow(add, from_arrow_schema(_OUTCOME))
-
-
-def _add_equal_links(
-    links: DataFrame, pieces: DataFrame, density: float, min_points: int
-) -> DataFrame:
-    """:meth:`_Piece.absorb` as an aggregation, for more equal links than a task may take."""
-    groups = connected_components(links.select("a", "b")).toDF("piece", "new_piece")
-    meeting = checkpoint(pieces.join(groups, "piece"))
-    size, leaving, below = F.col("size"), F.col("leaving"), F.col("below")
-    is_child, stability = size >= min_points, leaving - size * density
-    goes_on = F.count_if(is_child) == 1
-    left_so_far = F.sum(F.when(is_child, leaving).otherwise(size * density))
-    best_below = F.sum(F.when(is_child, F.greatest(stability, below)).otherwise(0))
-    wholes = meeting.groupBy("new_piece").agg(
-        F.sum(size).alias("new_size"),
-        F.when(goes_on, left_so_far).otherwise(F.sum(size) * density).alias("new_leaving"),
-        F.when(goes_on, F.sum(below)).otherwise(best_below).alias("new_below"),
-        goes_on.alias("goes_on"),
-    )
-    is_chosen = is_child & ~F.col("goes_on") & (stability >= below)
-    joined = lookup_join(meeting, store(wholes), "new_piece")
-    return joined.withColumn("new_label", F.when(is_chosen, F.col("piece"))).select(_OUTCOME.names)
-
-
-@dataclass(eq=False)
+@dataclass
 class _Piece:
     """Connected documents; with at least ``min_points`` of them, a candidate cluster.
 
-    ``members`` are the pieces that a task started with, and ``size`` counts their documents.
-    ``leaving`` sums the densities at which those leave the cluster. ``chosen`` is the best choice
-    among the descendants, and ``below`` its stability.
+    ``leaving`` sums the densities at which the documents leave the cluster, and ``below`` is the
+    stability of the best choice among its descendants.
     """
 
-    members: list[int]
-    size: int = 1
-    leaving: float = 0
-    below: float = 0
-    chosen: list[list[int]] = field(default_factory=list)
-
-    def absorb(self, smaller: list["_Piece"], density: float, min_points: int) -> None:
-        """Grow into the piece that falls apart into this one and the others at this density."""
-        children = [piece for piece in (self, *smaller) if piece.size >= min_points]
-        joining = sum(piece.size for piece in smaller)
-        if len(children) == 1:
-            self.leaving += joining * density
-        else:
-            choices = [child.best_if_born_at(density) for child in children]
-            self.leaving = (self.size + joining) * density
-            self.below = sum(stability for stability, _ in choices)
-            self.chosen = [members for _, chosen in choices for members in chosen]
-        self.size += joining
-        self.members += [member for piece in smaller for member in piece.members]
-
-    def best_if_born_at(self, density: float) -> tuple[float, list[list[int]]]:
-        """This cluster or the choice below it, whichever is more stable, with its stability."""
-        stability = self.leaving - self.size * density
-        if stability >= self.below:
-            return stability, [self.members.copy()]
-        return self.below, self.chosen
-
-    def outcomes(self) -> list[tuple]:
-        """One row of ``_OUTCOME`` per member."""
-        name, labels = min(self.members), {}
-        for cluster in self.chosen:
-            labels.update(dict.fromkeys(cluster, min(cluster)))
-        state = self.size, self.leaving, self.below
-        return [(member, name, labels.get(member), *state) for member in self.members]
-
-
-def _add_links(piece_of: dict[int, _Piece], links: pa.Table, min_points: int) -> None:
-    """Inside a task: merge the pieces along the links, shortest first."""
-    tree = spanning_forest(links).to_pylist()
-    for reach, equal in groupby(tree, key=lambda link: link["distance"]):
-        for pieces in _meeting([(piece_of[link["a"]], piece_of[link["b"]]) for link in equal]):
-            largest, *smaller = sorted(pieces, key=lambda piece: -piece.size)
-            largest.absorb(smaller, _density(reach), min_points)
-            for piece in smaller:
-                piece_of.update(dict.fromkeys(piece.members, largest))
-
-
-def _meeting(links: list[tuple[_Piece, _Piece]]) -> Iterable[list[_Piece]]:
-    """The groups of pieces that links of equal reach join all at once."""
-    number: dict[_Piece, int] = {}
-    ends = [[number.setdefault(piece, len(number)) for piece in link] for link in links]
-    groups = defaultdict(list)
-    for piece, root in zip(number, lowest_connected(len(number), *np.transpose(ends))):
-        groups[root].append(piece)
-    return groups.values()
-
-
-def _density(reach: float) -> float:
-    return 1 / reach if reach else math.inf
+    name: int
+    size: int
+    leaving: float
+    below: float
+
+    def stability(self, density_at_birth: float) -> float:
+        return self.leaving - self.size * density_at_birth
+
+
+def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) -> DataFrame:
+    """The ``cluster``, numbered from 1 by smallest members, of each ``index`` that isn't noise."""
+    documents = links.sparkSession.range(n_documents)
+    members = documents.selectExpr("id AS index", "id AS piece", "bigint(NULL) AS label")
+    pieces = documents.selectExpr(
+        "id AS basin", "id AS piece", "1L AS size", "0D AS leaving", "0D AS below", "0D AS reach"
+    )
+    stored = store_as_table(links)
+    while True:
+        ends = stored.frame.selectExpr("distance", "stack(2, a, b, b, a) AS (basin, other)")
+        shortest = ends.groupBy("basin").agg(F.min(F.struct("distance", "other")).alias("exit"))
+        exits = store(shortest.select("basin", "exit.*"))
+        placed = lookup_join(pieces, exits, "basin").fillna(math.inf, "distance")
+        # Equal reaches act together, so what comes no earlier than the exit joins the next basin.
+        is_early = F.col("reach") < F.col("distance")
+        by_basin = placed.where(is_early).groupBy("basin")
+        grown = store_as_table(
+            by_basin.applyInArrow(lambda rows: _grow(rows, min_points), from_arrow_schema(_OUTCOME))
+        )
+        members = lookup_join(members, grown.select("piece", "core", "new_label"), "piece").select(
+            "index",
+            F.coalesce("core", "piece").alias("piece"),
+            F.coalesce("new_label", "label").alias("label"),
+        )
+        if not stored.rows:
+            break
+        basins = store(connected_components(exits.frame.select("basin", "other")))
+        cores = grown.frame.where("piece = core").select(pieces.columns)
+        going_on = cores.union(placed.where(~is_early).select(pieces.columns))
+        moved = lookup_join(going_on, basins.renamed(node="basin"), "basin")
+        pieces = store_as_table(moved.drop("basin").withColumnRenamed("component", "basin")).frame
+        between = move_edges(stored.frame, basins.renamed(component="parent")).groupBy("a", "b")
+        stored = store_as_table(between.agg(F.min("distance").alias("distance")))
+
+    labelled = store_as_table(members.dropna(subset="label")).frame
+    numbers = number_rows(labelled.select("label").distinct(), ["label"], "cluster", start=1)
+    return lookup_join(labelled, numbers, "label").select("index", F.col("cluster").cast("int"))
+
+
+def _grow(arrivals: pa.Table, min_points: int) -> pa.Table:
+    """Inside a task: let one basin's pieces join its core, and note which clusters are chosen."""
+    rows = arrivals.sort_by("reach").to_pylist()
+    core, labels, chosen_core = None, [], (None, 0)
+    for reach, together in groupby(rows, key=lambda row: row["reach"]):
+        density = 1 / reach if reach else math.inf
+        joining = [_Piece(row["piece"], row["size"], row["leaving"], row["below"]) for row in together]
+        grown, chosen = _meet([core, *joining] if core else joining, density, min_points)
+        if core and core.name in chosen:
+            chosen_core = core.name, len(labels)
+        labels += [piece.name if piece.name in chosen else None for piece in joining]
+        core = grown
+    # A cluster that is chosen later replaces all those inside it.
+    label, n_inside = chosen_core
+    labels[:n_inside] = [label] * n_inside
+    state = core.size, core.leaving, core.below, rows[0]["distance"]
+    outcomes = ((row["basin"], row["piece"], core.name, to, *state) for row, to in zip(rows, labels))
+    return pa.table(list(zip(*outcomes)), schema=_OUTCOME)
+
+
+def _meet(pieces: list[_Piece], density: float, min_points: int) -> tuple[_Piece, set[int]]:
+    """The piece that falls apart into these at this density, and those that beat what is below."""
+    name, size = min(piece.name for piece in pieces), sum(piece.size for piece in pieces)
+    children = [piece for piece in pieces if piece.size >= min_points]
+    if len(children) == 1:
+        (child,) = children
+        return _Piece(name, size, child.leaving + (size - child.size) * density, child.below), set()
+    below = sum(max(child.stability(density), child.below) for child in children)
+    chosen = {child.name for child in children if child.stability(density) >= child.below}
+    return _Piece(name, size, size * density, below), chosen

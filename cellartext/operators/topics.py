@@ -1,38 +1,44 @@
 """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al., 2009).
 
 Spark ML's estimator gathers the topics of the whole vocabulary on one machine, which word pairs
-outgrow, and it can't be given a start, so it needs many more passes. Here, topics fitted to parts
-of the data are merged into a start, and a few passes with broadcast topics converge from there. A
-vocabulary that is too large to broadcast is finished with joins.
+outgrow. Here the model is a table of each term's expected count in each topic. Every pass shares out
+all cells of all documents under the last such table and sums up the next, until the likelihood
+settles. The table reaches the documents by broadcast if it is small and by a join otherwise; the
+arithmetic is the same.
+
+Documents are dealt into blocks by a hash of their names, and the fit starts from topics that a few
+blocks find by themselves. The result thus depends on the seed, but not on how the data is laid out.
 """
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellartext.functions.text import tokens
-from cellartext.operators.batches import SparseRows, as_array_column, reduce_batches, sum_with_model
-from cellartext.operators.joins import lookup_join
-from cellartext.operators.matrix import TermMatrix, count_matrix
-from cellartext.operators.storing import Stored, checkpoint, store
+from cellartext.operators import topic_steps as steps
+from cellartext.operators.batches import SparseRows, as_array_column
+from cellartext.operators.joins import fits_broadcast, lookup_join
+from cellartext.operators.matrix import TermMatrix, count_matrix, gather_vectors
+from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
 
 log = logging.getLogger(__name__)
 
 SEED = 2020
-# The Dirichlet priors, as pseudo-counts per topic of a document and per term of a topic.
-MIXTURE_PRIOR = 0.1
-TERM_PRIOR = 0.01
-# Fitting stops once a pass improves the log-likelihood by less than this share of it.
+# Fitting stops once a pass changes the log-likelihood by less than this share of it.
 TOLERANCE = 1e-4
-MAX_PASSES = 50
-_START_STEPS = 40
-_MIXTURE_STEPS = 25
-_JOIN_PASSES = 3
+MAX_PASSES = 500
+# A block has about this many cells. A document with more than half as many takes several rows.
+BLOCK_CELLS = 2**18
+_START_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -47,45 +53,59 @@ class TopicModel:
     gamma: DataFrame
 
 
+class _Batch(NamedTuple):
+    """Inside a task: some vectors, whose cells' columns are places in their own list of terms."""
+
+    rows: pa.Table
+    cells: SparseRows
+    terms: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Batch":
+        cells = SparseRows.of(rows["indices"], rows["values"])
+        numbered = pa.array(cells.column).dictionary_encode()
+        places = np.asarray(numbered.indices, np.intp)
+        return cls(rows, cells._replace(column=places), np.asarray(numbered.dictionary))
+
+
 def fit_topics(counts: DataFrame | Stored, k: int, seed: int = SEED) -> TopicModel:
     """Fit ``k`` topics to all documents and all words of a count table."""
     matrix = count_matrix(counts)
-    vectors = checkpoint(matrix.model_vectors())
-    width = matrix.model_width
-    fitted = _fit_broadcast_topics(vectors, width, k, seed) if width else np.empty((k, 0))
-    # One more column stands for the terms beyond the model's width, which favour no topic yet.
-    topics = vectors.sparkSession.sparkContext.broadcast(np.column_stack([fitted, np.ones(k)]))
-
-    @F.arrow_udf("array<double>")
-    def betas(term: pa.Array) -> pa.Array:
-        return as_array_column(topics.value.T[np.minimum(term, width)])
-
-    @F.arrow_udf("array<double>")
-    def gammas(indices: pa.Array, values: pa.Array) -> pa.Array:
-        cells = SparseRows.of(indices, values)
-        return as_array_column(_infer(cells, topics.value[:, cells.column]).T)
-
-    terms = matrix.vocabulary.frame.withColumn("betas", betas("term"))
-    documents = vectors.select("document", gammas("indices", "values").alias("gammas"))
-    if width < matrix.n_terms:
-        for _ in range(_JOIN_PASSES):
-            terms, documents = _refit_with_joins(matrix, terms.drop("word"), documents, k)
-        terms = terms.join(matrix.vocabulary.frame, "term")
-
-    # A plain explode would make Spark add a filter on the arrays, and compute them twice.
-    topic = (F.col("pos") + 1).alias("topic")
-    beta = terms.select("word", F.posexplode_outer("betas").alias("pos", "beta"))
-    gamma = documents.select("document", F.posexplode_outer("gammas").alias("pos", "gamma"))
-    return TopicModel(
-        beta.select(topic, F.col("word").alias("term"), "beta"),
-        gamma.select("document", topic, "gamma"),
-    )
+    stored = _vectors(matrix, k)
+    vectors, model, previous = stored.frame, _start(stored.frame, k, seed), -np.inf
+    for _ in range(MAX_PASSES):
+        if stored.metrics["divided"]:
+            vectors = _reconciled(stored.frame, vectors, model, matrix.n_terms)
+        model = _next_model(vectors, model, matrix.n_terms)
+        likelihood = model.metrics["likelihood"]
+        log.debug("Topic pass: log-likelihood %.1f", likelihood)
+        if abs(likelihood - previous) <= TOLERANCE * abs(likelihood):
+            return TopicModel(_beta(model, matrix), _gamma(vectors, model, matrix.n_terms))
+        previous = likelihood
+    raise ArithmeticError(f"The topics have not settled after {MAX_PASSES} passes.")
 
 
 def betas_by_word(beta: DataFrame) -> Stored:
     """A beta table in the form that :func:`score_texts` takes."""
-    ordered = F.sort_array(F.collect_list(F.struct("topic", "beta")))
-    return store(beta.groupBy(F.col("term").alias("word")).agg(ordered["beta"].alias("betas")))
+    return _by_topic(beta.withColumnRenamed("term", "word"), "word", "beta")
+
+
+def perplexities(counts: DataFrame, model: TopicModel) -> DataFrame:
+    """One row: a count table's ``n_words``, and its ``perplexity`` under a model of its documents.
+
+    ``baseline`` is the perplexity under the words' overall frequencies.
+    """
+    cells = lookup_join(counts, betas_by_word(model.beta), "word")
+    cells = lookup_join(cells, _by_topic(model.gamma, "document", "gamma"), "document")
+    chance = F.expr("aggregate(zip_with(betas, gammas, (b, g) -> b * g), 0D, (sum, p) -> sum + p)")
+    by_word = cells.groupBy("word").agg(
+        F.sum("n").alias("total"), F.sum(F.col("n") * F.log(chance)).alias("fit")
+    )
+    return by_word.selectExpr(
+        "sum(total) AS n_words",
+        "sum(total) / exp(sum(total * ln(total)) / sum(total)) AS baseline",
+        "exp(-sum(fit) / sum(total)) AS perplexity",
+    )
 
 
 def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
@@ -101,7 +121,7 @@ def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
             return pa.nulls(len(known), pa.list_(pa.float64()))
         cells = SparseRows(row, np.arange(len(row)), np.ones(len(row)), len(known))
         cell_betas = np.asarray(known.flatten().flatten()).reshape(len(row), -1).T
-        return as_array_column(_infer(cells, cell_betas).T)
+        return as_array_column(steps.infer(cells, cell_betas).T)
 
     words = texts.select(*document, F.explode_outer(tokens("description")).alias("word"))
     by_text = lookup_join(words, model, "word").groupBy(*document)
@@ -109,109 +129,149 @@ def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
     return known.withColumn("gammas", F.when(F.col("n_known") > 0, gammas("known"))).drop("known")
 
 
-def _fit_broadcast_topics(vectors: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
-    """The topics-by-terms probabilities. Each pass is one Spark job over all vectors."""
-    start = partial(_fit_batch_alone, width=width, k=k, seed=seed)
-    merged = reduce_batches(vectors, start, _merge_alike)
-    largest_first = np.argsort(-merged.sum(axis=1))
-    topics = _probabilities(merged[largest_first], TERM_PRIOR, axis=1)
-    previous = -np.inf
-    for step in range(MAX_PASSES):
-        sums = sum_with_model(vectors, topics, _expected_counts)
-        topics, likelihood = _probabilities(sums[:-1].reshape(k, -1), TERM_PRIOR, axis=1), sums[-1]
-        log.debug("Topic pass %d: log-likelihood %.1f", step, likelihood)
-        if likelihood - previous <= TOLERANCE * abs(likelihood):
-            break
-        previous = likelihood
-    return topics
+def _by_topic(weights: DataFrame, key: str, name: str) -> Stored:
+    ordered = F.sort_array(F.collect_list(F.struct("topic", name)))
+    return store(weights.groupBy(key).agg(ordered[name].alias(f"{name}s")))
 
 
-def _refit_with_joins(
-    matrix: TermMatrix, terms: DataFrame, documents: DataFrame, k: int
-) -> tuple[DataFrame, DataFrame]:
-    """One EM step over every cell, with the terms' and the documents' weights as tables."""
-    cells = checkpoint(lookup_join(matrix.cells, store(documents), "document"))
-    cells = lookup_join(cells, store(terms), "term")
-    joint = {f"n{topic}": F.col("gammas")[topic] * F.col("betas")[topic] for topic in range(k)}
-    shares = ((F.col("value") * part / sum(joint.values())).alias(n) for n, part in joint.items())
-    split = store(cells.select("document", "term", *shares), **{n: F.sum(n) for n in joint})
-
-    def beta(n: str) -> Column:
-        return (F.sum(n) + TERM_PRIOR) / (split.metrics[n] + matrix.n_terms * TERM_PRIOR)
+def _vectors(matrix: TermMatrix, k: int) -> Stored:
+    """Rows of bounded size. ``rest`` holds the topic counts of a divided document's other rows."""
+    cells, row_cells = matrix.cells, BLOCK_CELLS // 2
+    if matrix.n_terms > row_cells:
+        sizes = cells.groupBy("document").agg(F.ceil(F.count("*") / row_cells).alias("n_rows"))
+        cells = lookup_join(cells, store(sizes.where("n_rows > 1")), "document").fillna(1, "n_rows")
+    else:
+        cells = cells.withColumn("n_rows", F.lit(1))
+    parted = cells.withColumn("part", F.pmod(F.xxhash64("term"), "n_rows"))
+    n_blocks = max(_START_BLOCKS, matrix.n_cells // BLOCK_CELLS)
+    vectors = gather_vectors(parted, ["document", "part", "n_rows"], F.col("term")).withColumns(
+        {"block": F.pmod(F.xxhash64("document", "part"), n_blocks), "rest": F.lit([0.0] * k)}
+    )
+    return store(matrix.spread(vectors), divided=F.count_if(F.col("n_rows") > 1))
+
+
+def _start(vectors: DataFrame, k: int, seed: int) -> Stored:
+    """The first model: the topics of the first few blocks, merged where they are alike."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        batch = _Batch.of(rows.sort_by([("document", "ascending"), ("part", "ascending")]))
+        counts = as_array_column(steps.fit_alone(batch.cells, k, seed).T)
+        block = np.full(len(counts), rows["block"][0].as_py())
+        return pa.table({"block": block, "term": batch.terms, "counts": counts})
+
+    first_blocks = vectors.where(F.col("block") < _START_BLOCKS).repartition(_START_BLOCKS, "block")
+    schema = "block bigint, term bigint, counts array<double>"
+    fits = first_blocks.groupBy("block").applyInArrow(fit, schema).toArrow()
+    terms, place = np.unique(fits["term"], return_inverse=True)
+    by_block = np.zeros((_START_BLOCKS, k, len(terms)))
+    by_block[fits["block"], :, place] = _as_matrix(fits["counts"], k).T
+    merged = reduce(steps.merge_alike, by_block)
+    largest_first = merged[np.argsort(-merged.sum(axis=1), kind="stable")]
+    start = pa.table({"term": terms, "counts": as_array_column(largest_first.T)})
+    totals = {"totals": largest_first.sum(axis=1).tolist()}
+    return Stored(vectors.sparkSession.createDataFrame(start), len(start), start.nbytes, totals)
+
+
+def _next_model(vectors: DataFrame, model: Stored, n_terms: int) -> Stored:
+    def expected_counts(batch: _Batch, cell_betas: np.ndarray, mixtures: np.ndarray) -> pa.Table:
+        cells = batch.cells
+        counts = steps.term_counts(cells, steps.split_counts(cells, mixtures, cell_betas))
+        chances = (mixtures.take(cells.row, axis=1) * cell_betas).sum(axis=0)
+        fit = cells.column_sums(cells.value * np.log(chances), 0)
+        return pa.table({"term": batch.terms, "counts": as_array_column(counts.T), "fit": fit})
+
+    schema = "term bigint, counts array<double>, fit double"
+    sums = F.array(*(F.zeroifnull(F.sum(count)) for count in _each_count(model)))
+    by_term = _under_model(vectors, model, n_terms, expected_counts, schema).groupBy("term")
+    summed = by_term.agg(sums.alias("counts"), F.sum("fit").alias("fit"))
+    save = store if fits_broadcast(model.bytes) else store_as_table
+    return save(summed, totals=sums, likelihood=F.zeroifnull(F.sum("fit"))).select("term", "counts")
+
+
+def _row_counts(vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
+    """The expected topic ``counts`` of each ``document`` and ``part``."""
+
+    def count(batch: _Batch, cell_betas: np.ndarray, mixtures: np.ndarray) -> pa.Table:
+        split = steps.split_counts(batch.cells, mixtures, cell_betas)
+        counts = as_array_column(steps.row_counts(batch.cells, split).T)
+        return batch.rows.select(["document", "part"]).append_column("counts", counts)
+
+    schema = vectors.select("document", "part", F.col("rest").alias("counts")).schema.toNullable()
+    return _under_model(vectors, model, n_terms, count, schema)
+
+
+def _reconciled(original: DataFrame, vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
+    """Tell each row of a divided document about the others, so that they fit one mixture."""
+    is_divided, keys = F.col("n_rows") > 1, ["document", "part"]
+    whole = Window.partitionBy("document")
+    rest = F.array(*(F.sum(count).over(whole) - count for count in _each_count(model)))
+    told = _row_counts(vectors.where(is_divided), model, n_terms).select(*keys, rest.alias("rest"))
+    divided = original.where(is_divided).drop("rest").join(store_as_table(told).frame, keys)
+    return original.where(~is_divided).unionByName(checkpoint(divided))
+
+
+def _under_model(
+    vectors: DataFrame,
+    model: Stored,
+    n_terms: int,
+    emit: Callable[[_Batch, np.ndarray, np.ndarray], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``emit`` makes of each batch of vectors, its cells' betas and its rows' mixtures."""
+    totals = np.array(model.metrics["totals"])[:, None] + n_terms * steps.TERM_PRIOR
+
+    def unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted terms and their betas. A last column serves the terms that have no count yet."""
+        counts = counts.sort_by("term")
+        padded = np.pad(_as_matrix(counts["counts"], len(totals)), ((0, 0), (0, 1)))
+        return np.append(counts["term"], n_terms), (padded + steps.TERM_PRIOR) / totals
+
+    def apply(rows: pa.Table, terms: np.ndarray, betas: np.ndarray) -> pa.Table:
+        batch = _Batch.of(rows)
+        place = np.searchsorted(terms, batch.terms)
+        place[terms[place] != batch.terms] = -1
+        cell_betas = betas.take(place[batch.cells.column], axis=1)
+        mixtures = steps.infer(batch.cells, cell_betas, _as_matrix(rows["rest"], len(totals)))
+        return emit(batch, cell_betas, mixtures)
+
+    if fits_broadcast(model.bytes):
+        shared = vectors.sparkSession.sparkContext.broadcast(unpacked(model.frame.toArrow()))
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield from apply(pa.table(rows), *shared.value).to_batches()
+
+        return vectors.mapInArrow(in_place, schema)
+
+    # Each block asks once for each of its terms, so even the commonest term is no hot key.
+    asked = vectors.select(F.col("block").alias("asker"), F.explode("indices").alias("term"))
+    answers = asked.distinct().join(model.frame, "term").groupBy("asker")
+    together = vectors.groupBy("block").cogroup(answers)
+    return together.applyInArrow(lambda rows, counts: apply(rows, *unpacked(counts)), schema)
+
+
+def _beta(model: Stored, matrix: TermMatrix) -> DataFrame:
+    total = F.lit(model.metrics["totals"])[F.col("pos")] + matrix.n_terms * steps.TERM_PRIOR
+    named = lookup_join(model.frame, matrix.vocabulary, "term")
+    return named.select("word", F.posexplode("counts")).select(
+        (F.col("pos") + 1).alias("topic"),
+        F.col("word").alias("term"),
+        ((F.col("col") + steps.TERM_PRIOR) / total).alias("beta"),
+    )
 
-    def gamma(n: str) -> Column:
-        return (F.sum(n) + MIXTURE_PRIOR) / (sum(map(F.sum, joint)) + k * MIXTURE_PRIOR)
 
-    return (
-        split.frame.groupBy("term").agg(F.array(*map(beta, joint)).alias("betas")),
-        split.frame.groupBy("document").agg(F.array(*map(gamma, joint)).alias("gammas")),
+def _gamma(vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
+    smoothed = [F.sum(count) + steps.MIXTURE_PRIOR for count in _each_count(model)]
+    by_document = _row_counts(vectors, model, n_terms).groupBy("document")
+    summed = by_document.agg(F.array(*smoothed).alias("counts"), sum(smoothed).alias("total"))
+    return summed.select("document", "total", F.posexplode("counts")).select(
+        "document", (F.col("pos") + 1).alias("topic"), (F.col("col") / F.col("total")).alias("gamma")
     )
 
 
-def _probabilities(counts: np.ndarray, prior: float, axis: int) -> np.ndarray:
-    smoothed = counts + prior
-    return smoothed / smoothed.sum(axis, keepdims=True)
-
-
-def _split_counts(cells: SparseRows, mixtures: np.ndarray, cell_betas: np.ndarray) -> np.ndarray:
-    """The E step: each cell's count shared out among the topics, as a topics-by-cells matrix."""
-    joint = mixtures.take(cells.row, axis=1)
-    joint *= cell_betas
-    joint *= cells.value / joint.sum(axis=0)
-    return joint
-
-
-def _mixtures(cells: SparseRows, split: np.ndarray) -> np.ndarray:
-    return _probabilities(np.array([cells.row_sums(part) for part in split]), MIXTURE_PRIOR, axis=0)
-
-
-def _term_counts(cells: SparseRows, split: np.ndarray, width: int) -> np.ndarray:
-    return np.array([cells.column_sums(part, width) for part in split])
-
-
-def _infer(cells: SparseRows, cell_betas: np.ndarray) -> np.ndarray:
-    """The topics-by-documents mixtures that fit fixed topics."""
-    cell_betas = np.ascontiguousarray(cell_betas)
-    mixtures = np.ones((len(cell_betas), cells.n_rows))
-    for _ in range(_MIXTURE_STEPS):
-        mixtures = _mixtures(cells, _split_counts(cells, mixtures, cell_betas))
-    return mixtures
-
-
-def _expected_counts(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
-    """A batch's flattened topics-by-terms counts, followed by its log-likelihood."""
-    cells = SparseRows.of(batch["indices"], batch["values"])
-    cell_betas = topics.take(cells.column, axis=1)
-    mixtures = _infer(cells, cell_betas)
-    likelihood = cells.value @ np.log((mixtures.take(cells.row, axis=1) * cell_betas).sum(axis=0))
-    split = _split_counts(cells, mixtures, cell_betas)
-    return np.append(_term_counts(cells, split, topics.shape[1]), likelihood)
-
-
-def _fit_batch_alone(batch: pa.RecordBatch, width: int, k: int, seed: int) -> np.ndarray:
-    """The topics-by-terms counts of a model that has seen only this batch."""
-    cells = SparseRows.of(batch["indices"], batch["values"])
-    present, column = np.unique(cells.column, return_inverse=True)
-    local = cells._replace(column=column)
-    mixtures = np.random.default_rng(seed).dirichlet(np.ones(k), cells.n_rows).T
-    split = mixtures.take(cells.row, axis=1) * cells.value
-    for _ in range(_START_STEPS):
-        topics = _probabilities(_term_counts(local, split, len(present)), TERM_PRIOR, axis=1)
-        split = _split_counts(cells, _mixtures(cells, split), topics.take(column, axis=1))
-    return _term_counts(cells, split, width)
-
-
-def _merge_alike(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Pool two sets of topic counts, adding up the closest two until one set's worth is left."""
-    pooled = np.vstack([some, others])
-    while len(pooled) > len(some):
-        # Ward's cost: the squared gap between two topics' shares, weighted by their sizes.
-        size = pooled.sum(axis=1) + TERM_PRIOR
-        overlap = pooled @ pooled.T / np.outer(size, size)
-        gap = np.add.outer(overlap.diagonal(), overlap.diagonal()) - 2 * overlap
-        cost = gap / np.add.outer(1 / size, 1 / size)
-        np.fill_diagonal(cost, np.inf)
-        kept, dropped = np.unravel_index(cost.argmin(), cost.shape)
-        pooled[kept] += pooled[dropped]
-        pooled = np.delete(pooled, dropped, axis=0)
-    return pooled
+def _each_count(model: Stored) -> list[Column]:
+    return [F.col("counts")[topic] for topic in range(len(model.metrics["totals"]))]
+
+
+def _as_matrix(arrays: pa.ChunkedArray, k: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(arrays)).reshape(-1, k).T

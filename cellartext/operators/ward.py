@@ -1,49 +1,34 @@
 """Exact Ward clustering of a distributed distance matrix.
 
 Two clusters that are each other's nearest are merged in the final tree whatever happens elsewhere
-(Murtagh, 1983), so such merges can be made in any order and in parallel. Each pass deals the
-matrix's rows into strips of bounded size, and every strip makes all the merges that it can prove
-among its own rows. With too many documents for whole rows, the passes are made of joins instead.
+(Murtagh, 1983), so all such pairs can be merged at once. Each pass finds them by one aggregation of
+a table with a row per pair of clusters, and moves that table's rows to the merged clusters by joins.
+Nothing is gathered in one place, at any size.
 
-A row holds the sums of squared document distances from one cluster to every cluster. Merging is
+A pair's row holds the sum of the squared distances between the two clusters' documents. Merging is
 then plain addition, and Ward's distance follows from the sums and the sizes. A cluster is named by
 its smallest document index.
 """
 
 import logging
-from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.components import label_components, lowest_connected, move_edges
-from cellartext.operators.distances import DECIMALS, DistanceMatrix, read_tiles
+from cellartext.operators.components import label_components
+from cellartext.operators.distances import DECIMALS, DistanceMatrix
 from cellartext.operators.joins import lookup_join
-from cellartext.operators.storing import checkpoint, store, store_as_table
+from cellartext.operators.storing import Stored, store, store_as_table
 
 log = logging.getLogger(__name__)
 
-# A strip has about this many rows and cells at most.
-STRIP_ROWS = 1024
-STRIP_CELLS = 2**23
-
-_PIECE_SCHEMA = "name bigint, first_column bigint, sums binary"
-_STATE_SCHEMA = "size bigint, within double, partner bigint, height double"
-_OUTCOME_SCHEMA = f"{_PIECE_SCHEMA}, {_STATE_SCHEMA}, merged boolean"
-
-
-class _Clusters(NamedTuple):
-    """The clusters that are left, in column order. ``partner`` is the nearest one's column."""
-
-    name: np.ndarray
-    size: np.ndarray
-    within: np.ndarray
-    partner: np.ndarray
-    height: np.ndarray
+# Each end of a pair has its size n, and the sum of the squared distances within it.
+_SPREAD = "2 * a_n * b_n * sums - (b_n * b_n * a_within + a_n * a_n * b_within)"
+_MERGE = f"""struct(
+    round(sqrt(greatest({_SPREAD}, 0) / (a_n * b_n * (a_n + b_n))), {DECIMALS}) AS height,
+    a, b, a_n + b_n AS n, a_within + b_within + 2 * sums AS within
+)"""
 
 
 def ward_merges(distances: DistanceMatrix) -> DataFrame:
@@ -51,11 +36,16 @@ def ward_merges(distances: DistanceMatrix) -> DataFrame:
 
     Among equally close pairs, the one with the smallest ``a`` and then ``b`` is merged first.
     """
-    if distances.size < 2:
-        schema = "a bigint, b bigint, height double, n_documents bigint"
-        return distances.tiles.sparkSession.createDataFrame([], schema)
-    passes = _passes_in_strips if distances.fits_central_state else _passes_with_joins
-    return reduce(DataFrame.union, passes(distances)).toDF("a", "b", "height", "n_documents")
+    single = ("1D AS a_n", "0D AS a_within", "1D AS b_n", "0D AS b_within")
+    pairs = store(distances.index_pairs().selectExpr("a", "b", "pow(distance, 2) AS sums", *single))
+    merges = [pairs.frame.selectExpr("a", "b", "0D AS height", "0L AS n_documents").limit(0)]
+    while pairs.rows:
+        moves = store(_moves(pairs.frame))
+        made = moves.frame.where("node != cluster.name")
+        merges.append(made.selectExpr("cluster.name", "node", "height", "bigint(cluster.n)"))
+        pairs = store_as_table(_moved(pairs.frame, moves.select("node", "cluster")))
+        log.debug("A Ward pass leaves %d pairs of clusters", pairs.rows)
+    return store_as_table(reduce(DataFrame.union, merges).hint("rebalance")).frame
 
 
 def merge_tree(distances: DistanceMatrix, merges: DataFrame) -> DataFrame:
@@ -72,136 +62,24 @@ def cut_tree(distances: DistanceMatrix, merges: DataFrame, k: int) -> DataFrame:
     return label_components(documents, "index", made.union(documents.select("index", "index")))
 
 
-def _passes_in_strips(distances: DistanceMatrix) -> Iterator[DataFrame]:
-    """Each pass's merges."""
-    nearest = distances.nearest(1).select("index", F.lit(1), F.lit(0.0), "other", "distance")
-    clusters = _Clusters(*map(np.asarray, nearest.toArrow().sort_by("index").columns))
-    pieces, new_column = distances.tiles.mapInArrow(_cut_into_rows, _PIECE_SCHEMA), clusters.name
-    n_left = [distances.size]
-    while n_left[-1] > 1:
-        outcome = _merge_in_strips(pieces, clusters, new_column)
-        yield outcome.where("merged").select("partner", "name", "height", "size")
-        pieces = outcome.where(~F.col("merged")).select("name", "first_column", "sums")
-        clusters, new_column = _after_pass(outcome.select(*_Clusters._fields, "merged").toArrow())
-        # A pass without merges still refreshes all partners, so the next one must make progress.
-        if n_left.count(len(clusters.name)) == 2:
-            raise ArithmeticError("No two clusters are each other's nearest.")
-        n_left.append(len(clusters.name))
-        log.debug("A Ward pass leaves %d clusters", n_left[-1])
-
-
-def _passes_with_joins(distances: DistanceMatrix) -> Iterator[DataFrame]:
-    """Each pass's merges, with one row per pair of clusters and nothing gathered anywhere."""
-    pairs = store(distances.index_pairs().select("a", "b", (F.col("distance") ** 2).alias("sums")))
-    clusters = store(distances.documents.frame.selectExpr("index AS a", "1D AS n", "0D AS within"))
-    n, m, sums = F.col("n"), F.col("m"), F.col("sums")
-    spread = 2 * n * m * sums - (m * m * F.col("within") + n * n * F.col("its_within"))
-    height = F.round(F.sqrt(F.greatest(spread, F.lit(0)) / (n * m * (n + m))), DECIMALS)
-    within = F.col("within") + F.col("its_within") + 2 * sums
-    merge = F.struct(height.alias("height"), "a", "b", (n + m).alias("n"), within.alias("within"))
-    both_ends = F.explode(F.array("a", "b")).alias("a")
-    while pairs.rows:
-        others = clusters.renamed(a="b", n="m", within="its_within")
-        sized = lookup_join(lookup_join(pairs.frame, clusters, "a"), others, "b")
-        offers = sized.withColumn("merge", merge).select(both_ends, "merge")
-        best = offers.groupBy("a").agg(F.min("merge").alias("merge")).groupBy("merge").count()
-        mutual = store_as_table(best.where(F.col("count") == 2).select("merge.*"))
-        yield mutual.frame.select("a", "b", "height", n.cast("bigint"))
-        unmerged = clusters.frame.join(mutual.frame.select(both_ends), "a", "anti")
-        clusters = store_as_table(unmerged.union(mutual.frame.select("a", "n", "within")))
-        moved = move_edges(pairs.frame, mutual.select("b", "a").renamed(b="node", a="parent"))
-        pairs = store_as_table(moved.groupBy("a", "b").agg(F.sum(sums).alias("sums")))
-
-
-def _cut_into_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in read_tiles(batch):
-            for rows, columns, distances in tile.both_ways():
-                sums = [row.tobytes() for row in distances**2]
-                first_column = np.full(len(rows), columns[0])
-                yield pa.record_batch({"name": rows, "first_column": first_column, "sums": sums})
-
-
-def _deal_into_strips(clusters: _Clusters) -> np.ndarray:
-    """Each cluster's strip: those due to merge at about the same height go together."""
-    own, partner = np.arange(len(clusters.name)), clusters.partner
-    order = np.lexsort((np.maximum(own, partner), np.minimum(own, partner), clusters.height))
-    strip = np.argsort(order) // max(2, min(STRIP_ROWS, STRIP_CELLS // len(own)))
-    return np.where(partner[partner] == own, np.minimum(strip, strip[partner]), strip)
-
-
-def _merge_in_strips(pieces: DataFrame, clusters: _Clusters, new_column: np.ndarray) -> DataFrame:
-    """One pass. The pieces still have the last pass's columns, which ``new_column`` folds."""
-    context = pieces.sparkSession.sparkContext
-    shared = context.broadcast((*clusters, new_column, _deal_into_strips(clusters)))
-
-    @F.arrow_udf("bigint")
-    def strip_of(name: pa.Array) -> pa.Array:
-        names, *_, strips = shared.value
-        return pa.array(strips[np.searchsorted(names, name)])
-
-    def merge(strip: pa.Table) -> pa.Table:
-        *state, folded, _ = shared.value
-        left = _Clusters(*state)
-        own, row_of = np.unique(np.searchsorted(left.name, strip["name"]), return_inverse=True)
-        sums = np.zeros((len(own), len(left.name)))
-        for row, first, piece in zip(row_of, strip["first_column"].to_pylist(), strip["sums"]):
-            values = np.frombuffer(piece.as_py())
-            np.add.at(sums[row], folded[first : first + len(values)], values)
-        return _merge_mutual_neighbours(left, own, sums)
-
-    strips = pieces.withColumn("strip", strip_of("name")).groupBy("strip")
-    outcome = checkpoint(strips.applyInArrow(merge, _OUTCOME_SCHEMA))
-    shared.unpersist()
-    return outcome
-
-
-def _merge_mutual_neighbours(clusters: _Clusters, own: np.ndarray, sums: np.ndarray) -> pa.Table:
-    """Merge within a strip, whose rows are those of the columns ``own``, until no pair is mutual.
-
-    A cluster comes out ``merged`` into its partner, or with its new row and its nearest cluster.
-    """
-    size, within = clusters.size.astype(float), clusters.within.copy()
-    merged = np.zeros(len(size), bool)
-    partner, height = np.full(len(size), -1), np.zeros(len(own))
-    stale = np.arange(len(own))
-    while len(stale):
-        n = size[own[stale], None]
-        spread = 2 * n * size * sums[stale] - (size**2 * within[own[stale], None] + n**2 * within)
-        heights = np.sqrt(np.maximum(spread, 0) / (n * size * (n + size))).round(DECIMALS)
-        heights[:, merged] = heights[np.arange(len(stale)), own[stale]] = np.inf
-        partner[own[stale]], height[stale] = heights.argmin(axis=1), heights.min(axis=1)
-
-        b = own[~merged[own] & (partner[own] < own) & (partner[partner[own]] == own)]
-        a = partner[b]
-        row_a, row_b = np.searchsorted(own, a), np.searchsorted(own, b)
-        sums[row_a] += sums[row_b]
-        sums[:, a] += sums[:, b]
-        sums[:, b] = 0
-        size[a] = size[b] = size[a] + size[b]
-        within[a], merged[b] = sums[row_a, a], True
-        stale = np.flatnonzero(~merged[own] & np.isin(partner[own], [a, b]))
-
-    return pa.table(
-        {
-            "name": clusters.name[own],
-            "first_column": np.zeros(len(own), int),
-            "sums": [b"" if gone else row.tobytes() for row, gone in zip(sums, merged[own])],
-            "size": size[own].astype(int),
-            "within": within[own],
-            "partner": clusters.name[partner[own]],
-            "height": height,
-            "merged": merged[own],
-        }
+def _moves(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``cluster`` that it is after this pass, and the merge's ``height``."""
+    ends = "stack(2, a, a_n, a_within, b, b_n, b_within) AS (name, n, within)"
+    offers = pairs.selectExpr(f"{_MERGE} AS merge", "*").selectExpr("merge", ends)
+    best = offers.groupBy("name", "n", "within").agg(F.min("merge").alias("merge"))
+    wished = best.groupBy("merge").agg(F.expr("collect_list(struct(name, n, within)) AS wishers"))
+    merged = "struct(merge.a AS name, merge.n AS n, merge.within AS within)"
+    return wished.selectExpr("*", "explode(wishers) AS own").selectExpr(
+        "own.name AS node", f"if(size(wishers) = 2, {merged}, own) AS cluster", "merge.height"
     )
 
 
-def _after_pass(outcome: pa.Table) -> tuple[_Clusters, np.ndarray]:
-    """The clusters that a pass leaves, and the column among them of each earlier cluster."""
-    *state, merged = map(np.asarray, outcome.sort_by("name").columns)
-    before = _Clusters(*state)
-    partner = np.searchsorted(before.name, before.partner)
-    owner = lowest_connected(len(merged), np.flatnonzero(merged), partner[merged])
-    new_column = (np.cumsum(~merged) - 1)[owner]
-    renumbered = before._replace(partner=new_column[partner])
-    return _Clusters(*(column[~merged] for column in renumbered)), new_column
+def _moved(pairs: DataFrame, moves: Stored) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = lookup_join(pairs, moves.renamed(node=end, cluster=f"new_{end}"), end)
+    ordered = pairs.where("new_a.name != new_b.name").selectExpr(
+        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b", "sums"
+    )
+    ends = ("a", "a_n", "a_within", "b", "b_n", "b_within")
+    flat = ordered.select("a.*", "b.*", "sums").toDF(*ends, "sums")
+    return flat.groupBy(*ends).agg(F.sum("sums").alias("sums"))

@@ -15,7 +15,7 @@ from cellartext.operators.numbering import number_rows
 from cellartext.operators.sampling import sample_one_in
 from cellartext.operators.storing import store, store_as_table
 from tests import brute_force
-from tests.support import frame, rows_of
+from tests.support import frame, layout, recorded_plans, rows_of
 
 
 def test_store_measures_rows_bytes_and_metrics(spark):
@@ -37,6 +37,27 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     assert rows_of(found) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_wide_lookup_rows_are_not_broadcast_and_a_hot_key_is_spread(
+    spark, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**16)
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    facts = spark.range(800).selectExpr("least(id, 2) AS key").mapInArrow(counted, "key bigint")
+    lookup = store(spark.range(3).selectExpr("id AS key", "repeat('x', 50000) AS wide"))
+    with recorded_plans(spark) as plans:
+        joined = joins.lookup_join(facts, lookup, "key")
+        placed = joined.select(F.spark_partition_id(), F.length("wide")).collect()
+    assert n_computed.value == len(placed) == 800 and max(Counter(placed).values()) < 500
+    broadcasts = re.findall(r"BroadcastExchange\nInput.*", "".join(plans))
+    assert broadcasts and not any("wide" in columns for columns in broadcasts)
+
+
 def test_containment_join_finds_what_a_nested_loop_finds(spark, capsys):
     chance = random.Random(2)
     texts, needles = (
@@ -150,5 +171,6 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_
     pieces = brute_force.connected_pieces(
         linked | linked.T, {node for edge in edges for node in edge}
     )
-    found = components.connected_components(frame(spark, edges, "src bigint, dst bigint"))
+    with layout(spark, 4, edges_at_once):
+        found = components.connected_components(frame(spark, edges, "src bigint, dst bigint"))
     assert rows_of(found) == sorted((node, piece[0]) for piece in pieces for node in piece)

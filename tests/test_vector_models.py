@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellartext.operators import kmeans, maps, matrix, neighbours, topic_reports, topics, weighting
+from cellartext.operators import joins, kmeans, maps, neighbours, topic_reports, topics, weighting
 from cellartext.sources.schemas import TERM_COUNTS
 from tests import brute_force, laws
-from tests.support import frame, matrix_of, rows_of, to_pandas
+from tests.support import assert_same_rows, frame, layout, matrix_of, rows_of, to_pandas
 
 
 def planted_counts(n_documents, length, seed=0):
@@ -23,9 +23,14 @@ def by_document(result):
     return to_pandas(result).set_index("document").sort_index()
 
 
-@pytest.fixture(params=[matrix.MODEL_TERMS, 25], ids=["broadcast", "joins"])
-def model_terms(request, monkeypatch):
-    monkeypatch.setattr(matrix, "MODEL_TERMS", request.param)
+def count_table(spark, dense):
+    cells = [(f"{d:02}", f"w{w}", int(dense[d, w])) for d, w in zip(*dense.nonzero())]
+    return frame(spark, cells, TERM_COUNTS)
+
+
+@pytest.fixture(params=[joins.BROADCAST_BYTES, 0], ids=["broadcast", "joins"])
+def either_path(request, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", request.param)
 
 
 @pytest.mark.parametrize("vectoriser_bytes", [weighting.VECTORISER_BYTES, 0])
@@ -43,7 +48,7 @@ def test_weights_of_single_texts(spark, monkeypatch, vectoriser_bytes):
     assert rows_of(everywhere.cells) == [(1998, 0, 0), (1999, 0, 0)]
 
 
-def test_topics_recover_the_groups_and_score_held_out_texts(spark, model_terms):
+def test_topics_recover_the_groups_and_score_held_out_texts(spark, either_path):
     dense = planted_counts(90, 40)
     dense[0] *= 45
     cells = [(f"{d:02}", f"w{w}", int(dense[d, w])) for d, w in zip(*dense.nonzero())]
@@ -67,6 +72,40 @@ def test_topics_recover_the_groups_and_score_held_out_texts(spark, model_terms):
     assert unknown[1:] == missing[1:] == (0, None)
 
 
+def test_topics_do_not_depend_on_partitions_or_batch_sizes(spark):
+    fits = []
+    for n_partitions, batch_rows in ((2, 10_000), (5, 3)):
+        with layout(spark, n_partitions, batch_rows):
+            counts = count_table(spark, planted_counts(90, 8)).repartition(n_partitions)
+            fits.append(to_pandas(topics.fit_topics(counts, 3).gamma))
+    assert_same_rows(*fits)
+
+
+def test_a_document_that_takes_several_rows_gets_the_mixture_that_fits_it_whole(spark, monkeypatch):
+    monkeypatch.setattr(topics, "BLOCK_CELLS", 50)
+    monkeypatch.setattr(topics, "TOLERANCE", 1e-5)
+    dense = planted_counts(30, 60)
+    dense[0] = 5 * dense[0] + 3 * dense[1] + dense[2]
+    model = topics.fit_topics(count_table(spark, dense), 3)
+    beta = to_pandas(model.beta).pivot(index="term", columns="topic", values="beta")
+    betas, mixture = beta.loc[[f"w{w}" for w in range(40)]].to_numpy(), np.ones(3)
+    for _ in range(500):
+        counts = 0.1 + dense[0] @ (betas * mixture / (betas @ mixture)[:, None])
+        mixture = counts / counts.sum()
+    found = [gamma for _, _, gamma in rows_of(model.gamma.where("document = '00'"))]
+    assert found == pytest.approx(mixture, abs=0.005) and min(found) > 0.05
+
+
+def test_an_unsettled_fit_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    monkeypatch.setattr(kmeans, "MISPLACED_SHARE", -1)
+    with pytest.raises(ArithmeticError):
+        topics.fit_topics(count_table(spark, planted_counts(9, 8)), 3)
+    with pytest.raises(ArithmeticError):
+        kmeans.kmeans(matrix_of(spark, planted_counts(9, 8)), 3)
+
+
 def test_ties_between_topics_add_no_rows(spark):
     rows = [(document, topic, 0.5) for document in "ab" for topic in (2, 1)]
     gamma = frame(spark, rows, "document string, topic int, gamma double")
@@ -74,15 +113,22 @@ def test_ties_between_topics_add_no_rows(spark):
     assert rows_of(topic_reports.two_topic_labels(gamma)) == [(d, 0.5, 0.5, 2, 0) for d in "ab"]
 
 
-def test_kmeans_with_a_third_of_the_documents_equal(spark, model_terms):
+def test_kmeans_with_a_third_of_the_documents_equal(spark, either_path):
     vectors = pd.DataFrame(np.vstack([planted_counts(60, 40), np.zeros((30, 40))]))
     found = by_document(kmeans.kmeans(matrix_of(spark, vectors), 4))
     laws.assert_kmeans_laws(vectors, found["cluster"], 4, found["distance"])
 
 
+def test_kmeans_is_exact_when_terms_share_the_slots_of_the_proposal(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SLOTS", 25)
+    vectors = pd.DataFrame(planted_counts(60, 40))
+    found = by_document(kmeans.kmeans(matrix_of(spark, vectors), 3))
+    laws.assert_kmeans_laws(vectors, found["cluster"], 3, found["distance"])
+
+
 @pytest.mark.parametrize("n_distinct", [1, 2, 3])
 def test_kmeans_fills_as_many_clusters_as_there_are_distinct_vectors(
-    spark, model_terms, n_distinct
+    spark, either_path, n_distinct
 ):
     copies = [1, 400, 400][:n_distinct]
     vectors = pd.DataFrame(np.repeat(np.eye(40)[-n_distinct:] / 3, copies, axis=0))
@@ -99,7 +145,7 @@ def test_divisive_clustering_skips_a_large_cluster_of_copies(spark):
 
 
 @pytest.mark.parametrize("width", [1, 40])
-def test_principal_components_of_zero_and_repeated_vectors(spark, width):
+def test_principal_components_of_zero_and_repeated_vectors(spark, either_path, width):
     vectors = np.vstack([*[planted_counts(100, 30)] * 2, np.zeros((5, 40))])[:, :width]
     laws.assert_is_principal_plane(
         by_document(maps.principal_components(matrix_of(spark, vectors))), vectors
@@ -121,6 +167,14 @@ def test_neighbours_of_copies_strangers_and_zero_vectors(spark, short_texts, man
     assert (found["distance"][600:900] == 0).all() and found.loc[900].isna().all()
 
 
+def test_neighbours_do_not_depend_on_partitions_or_batch_sizes(spark, short_texts):
+    found = []
+    for n_partitions, batch_rows in ((2, 10_000), (5, 50)):
+        with layout(spark, n_partitions, batch_rows):
+            found.append(rows_of(neighbours.nearest_neighbours(matrix_of(spark, short_texts), 2)))
+    assert found[0] == found[1]
+
+
 def test_density_peaks_equal_brute_force_when_one_block_holds_everything(spark):
     vectors = planted_counts(200, 40) * np.random.default_rng(0).uniform(0.5, 1, (200, 40))
     gaps = brute_force.cosine_distances(vectors)
