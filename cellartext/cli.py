@@ -10,9 +10,9 @@ from cellartext.session import build_session
 from cellartext.sources.tables import Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job, write its result to ``OUTPUT_DIR/results/JOB`` and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
     accepted = inspect.signature(jobs[name]).parameters
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job. A job's keyword parameters are its options."""
-    parser = argparse.ArgumentParser(prog="cellartext", description="Clean and mine wine reviews.")
+    parser = argparse.ArgumentParser(prog="cellartext", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in sorted(jobs.items()):
         about = inspect.getdoc(function)
@@ -39,7 +39,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         for parameter in inspect.signature(function).parameters.values():
             default = parameter.default
             if default not in (parameter.empty, None):
-                kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+                kind = {"type": type(default)}
+                if isinstance(default, tuple):
+                    kind = {"type": type(default[0]), "nargs": "+"}
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=default, help="default: %(default)s", **kind)
     return parser

@@ -68,14 +68,18 @@ def repair_text(text: Column | str, charset: str = WINDOWS_1252) -> Column:
     The value changes only if all its characters map back to bytes that are valid UTF-8, so sound
     text, and damaged text next to sound non-ASCII characters, stay as they are.
     """
-    byte_of = _repairable_bytes(charset)
+    return F.coalesce(reread(text, _repairable_bytes(charset)), text)
+
+
+def reread(text: Column | str, byte_of: Mapping[str, int]) -> Column:
+    """The UTF-8 text behind a whole misread value. Null for ASCII and for any other value."""
     plain = r"[\x00-\x7F]*+"
     lead, tail = _character_class(_LEAD, byte_of), _character_class(_TAIL, byte_of)
     looks_misread = F.regexp_like(text, F.lit(rf"\A{plain}(?:{lead}{tail}++{plain})++\z"))
     moved = {c: chr(byte) for c, byte in byte_of.items() if ord(c) != byte}
     as_bytes = F.encode(F.translate(text, "".join(moved), "".join(moved.values())), "ISO-8859-1")
     repaired = F.try_validate_utf8(as_bytes.cast("string"))
-    return F.coalesce(F.when(~is_ascii(text) & looks_misread, repaired), text)
+    return F.when(~is_ascii(text) & looks_misread, repaired)
 
 
 def repair_fragments(text: Column | str, charset: str = WINDOWS_1252) -> Column:

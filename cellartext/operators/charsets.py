@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.functions.encoding import WINDOWS_1252, damage_pattern, is_ascii, misread_bytes
+from cellartext.functions.encoding import (
+    WINDOWS_1252,
+    damage_pattern,
+    is_ascii,
+    misread_bytes,
+    reread,
+)
 
 # Single-byte character sets that UTF-8 is commonly mistaken for, likeliest first.
 CANDIDATES = (
@@ -36,11 +42,12 @@ def guess_charsets(
     ``n_suspect`` counts the characters that stand in runs of non-ASCII characters. A candidate
     explains those of them that it turns back into well-formed UTF-8 (``n_explained``), and the one
     that explains most wins; ties go to the earlier candidate. ``confidence`` is its share of the
-    suspect characters and ``margin`` its lead over the ``runner_up``. Runs in which no candidate
-    explains anything speak for "UTF-8", which means that the column needs no repair.
+    suspect characters, divided by the number of different repairs that the tied candidates make.
+    ``margin`` is its lead over the ``runner_up``. Runs in which no candidate explains anything speak
+    for "UTF-8", which means that the column needs no repair.
     """
     best, second = F.col("ranking")[0], F.col("ranking")[1]
-    confidence = F.try_divide(best["score"], "n_suspect")
+    confidence = F.try_divide(best["score"], "n_suspect") / n_tied_outcomes(F.col("ranking"))
     margin = F.try_divide(best["score"] - second["score"], "n_suspect")
     return _rank_candidates(_suspect_runs(rows, columns), candidates).select(
         "column_name",
@@ -53,6 +60,12 @@ def guess_charsets(
     )
 
 
+def n_tied_outcomes(ranking: Column) -> Column:
+    """How many different ``outcome`` checksums a ranking's entries with the best ``score`` have."""
+    tied = F.filter(ranking, lambda entry: entry["score"] == ranking[0]["score"])
+    return F.size(F.array_distinct(tied["outcome"]))
+
+
 def _suspect_runs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct runs with their ``count``. An empty run keeps every column present."""
     texts = rows.unpivot([], list(columns), "column_name", "text").where(~is_ascii("text"))
@@ -74,8 +87,14 @@ def _rank_candidates(runs: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     sound = F.when(F.array_max("explained") == 0, F.length("run")).otherwise(0)
     evidence = [sound, *(F.col("explained")[at] for at in range(len(candidates)))]
+    repairs = [F.lit(""), *(reread("run", misread_bytes(name)) for name in candidates)]
     entries = (
-        F.struct(total(evidence[at]).alias("score"), F.lit(-at), F.lit(name).alias("charset"))
+        F.struct(
+            total(evidence[at]).alias("score"),
+            F.lit(-at),
+            F.lit(name).alias("charset"),
+            F.zeroifnull(F.bit_xor(F.crc32(repairs[at]))).alias("outcome"),
+        )
         for at, name in enumerate([UNDAMAGED, *candidates])
     )
     ranking = F.sort_array(F.array(*entries), asc=False)

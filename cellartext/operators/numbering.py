@@ -20,9 +20,10 @@ def number_rows(
     """Number all rows consecutively in the given order.
 
     The rows are sorted in ranges and stored with their place in their range; only the ranges'
-    lengths are collected. Storing them first keeps the numbers fixed when tasks are retried.
+    lengths are collected. Storing them first keeps the numbers fixed when tasks are retried. Rows
+    that already lie in such ranges aren't shuffled again.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.orderBy(*order)
     part, place = F.shiftright(name, _PLACE_BITS), F.col(name) % 2**_PLACE_BITS
     stored = store(ordered.withColumn(name, F.monotonically_increasing_id()), last=F.max(part))
     last = stored.metrics["last"] or 0

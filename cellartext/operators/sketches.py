@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 13
 # A frequent-items sketch with m slots is off by at most 3.5 / m of the total.
 _SLOTS_PER_SHARE = 8
+# The sketches of all tasks are first merged into this many per group, and only then into one.
+_MERGERS = 256
 
 
 def vocabulary_sizes(words: DataFrame, group: str) -> DataFrame:
@@ -21,7 +23,11 @@ def frequent_items(rows: DataFrame, group: str, item: str, one_in: int) -> DataF
     None is missed. ``n`` is never too low, and too high by less than half that threshold.
     """
     most, slots = F.lit(2 * one_in), F.lit(_SLOTS_PER_SHARE * one_in)
-    leaders = F.call_function("approx_top_k", F.col(item), most, slots)
-    sketched = rows.groupBy(group).agg(F.count("*").alias("total"), leaders.alias("leaders"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(item), slots).alias("sketch")
+    by_merger = rows.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy(group, "merger")
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
+    leaders = F.call_function("approx_top_k_estimate", combined, most).alias("leaders")
+    partial = by_merger.agg(F.count("*").alias("total"), sketch)
+    sketched = partial.groupBy(group).agg(F.sum("total").alias("total"), leaders)
     items = sketched.select(group, "total", F.inline("leaders").alias(item, "n"))
     return items.where(F.col("n") * one_in >= F.col("total")).drop("total")

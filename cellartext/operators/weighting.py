@@ -7,7 +7,7 @@ smoothing, which is not what Spark ML's estimator computes.
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellartext.operators.joins import lookup_join
@@ -39,6 +39,17 @@ class TermFrequencies:
         cells = joined.withColumn("tf", F.col("n") / F.col("total")).drop("total")
         return cls(cells, stored.rows, totals.rows)
 
+    @classmethod
+    def of_short_documents(cls, counts: DataFrame) -> "TermFrequencies":
+        """Totals come from a window, which is free if the counts are partitioned by document."""
+        whole = Window.partitionBy("document")
+        columns = {
+            "tf": F.col("n") / F.sum("n").over(whole),
+            "is_first": F.col("word") == F.min("word").over(whole),
+        }
+        stored = store(counts.withColumns(columns), n_documents=F.count_if("is_first"))
+        return cls(stored.frame.drop("is_first"), stored.rows, stored.metrics["n_documents"])
+
     def tf_idf(self) -> DataFrame:
         """The cells of the words that aren't too sparse, with ``df``, ``idf`` and ``weight``."""
         kept_words = store(_kept_words(self.cells, self.n_documents))
@@ -58,13 +69,13 @@ def weigh_counts(counts: DataFrame | Stored) -> TermMatrix:
     return TermFrequencies.of(counts).tf_idf_matrix()
 
 
-def weigh_bags(bags: DataFrame) -> TermMatrix:
+def weigh_bags(bags: DataFrame | Stored) -> TermMatrix:
     """The tf-idf matrix of single texts, each a ``document`` with the array of its ``words``.
 
     Pruning leaves at most ``SPARSE_ONE_IN`` times the mean text length in words, however many
     texts there are. So each text normally becomes its vector in place, without a shuffle.
     """
-    stored = store(bags, n_words=F.sum(F.size("words")))
+    stored = ensure_stored(bags)
     held = stored.frame.select(F.explode(F.array_distinct("words")).alias("word"))
     vocabulary = _vocabulary(held, stored.rows)
     if not 0 < vocabulary.bytes <= VECTORISER_BYTES:
@@ -85,7 +96,7 @@ def weigh_bags(bags: DataFrame) -> TermMatrix:
     return TermMatrix(
         cells.toDF("document", "term", "value"),
         vocabulary,
-        stored.metrics["n_words"],
+        n_cells=stored.bytes // 8,
         ready_vectors=vectors,
     )
 

@@ -136,13 +136,12 @@ def bigram_topic_study(
 ) -> DataFrame:
     """Fit two topics to the word pairs of single reviews; report leading and separating pairs.
 
-    Writes ``beta``.
+    Writes ``beta`` and ``gamma``.
     """
     outputs = Outputs(spark, output_dir)
     reports = outputs.within("bigram_topic_study")
     corpus = Corpus.from_tidied_table(data_dir, outputs, PLAIN_WORDS).where(is_red_or_white())
-    model = fit_topics(corpus.review_pair_counts(), 2)
-    return topic_reports.notable_terms(reports.write("beta", model.beta))
+    return topic_reports.notable_terms(fit_and_write(corpus.review_pair_counts(), 2, reports).beta)
 
 
 @job

@@ -154,7 +154,7 @@ class Corpus:
 
     def review_bags(self, *keep: str) -> DataFrame:
         """Each review_id as a ``document`` with the array of its ``words``, if it has any."""
-        found = self.words(F.col("review_id").alias("document"), *keep)
+        found = self._words_of(self._by_review(), "document", *keep)
         return found.groupBy("document", *keep).agg(F.collect_list("word").alias("words"))
 
     def review_pair_counts(self) -> DataFrame:
@@ -169,11 +169,12 @@ class Corpus:
     def bucket_counts(self, size: int = BUCKET_SIZE) -> DataFrame:
         """The count table that has each bucket of studied reviews as a document, like "Merlot3".
 
-        A review takes its words along while it is dealt, so that it is split only once.
+        The texts are shuffled once, into ranges, and are split and numbered where they then lie.
         """
-        bags = self.where(is_studied()).review_bags("variety")
-        reviews = checkpoint(bags.withColumnRenamed("document", "review_id"))
-        dealt = deal_into_buckets(reviews, "variety", size)
+        in_ranges = self.reviews.where(is_studied()).repartitionByRange("variety", "review_id")
+        found = self._words_of(in_ranges, "variety", "review_id")
+        bags = found.groupBy("variety", "review_id").agg(F.collect_list("word").alias("words"))
+        dealt = deal_into_buckets(bags, "variety", size)
         name = F.concat("variety", F.col("bucket").cast("string"))
         return count_bags(dealt.withColumn("document", name))
 

@@ -37,9 +37,9 @@ def variety_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def review_tfidf_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight every single review's words by tf-idf, and drop the vocabulary's long tail."""
-    weights = review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS))
-    cells = lookup_join(weights.cells, weights.vocabulary, "term", "inner")
-    return cells.select("document", "word", "df", "value").toDF("review_id", "word", "df", "weight")
+    counts = Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS).review_counts()
+    weights = TermFrequencies.of_short_documents(counts).tf_idf()
+    return weights.select(F.col("document").alias("review_id"), "word", "df", "weight")
 
 
 @job

@@ -3,22 +3,33 @@
 Each job writes the tables of its fit and reports from what it wrote, so the two always agree.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.jobs import job
 from cellartext.operators import topic_reports
+from cellartext.operators.agreement import purity
 from cellartext.operators.storing import Stored, store
-from cellartext.operators.topics import TopicModel, fit_topics
+from cellartext.operators.topics import TopicModel, fit_topics, perplexities
 from cellartext.operators.words import merge_stems
-from cellartext.plans.corpus import CONTENT_WORDS, STUDIED_VARIETIES, Corpus, variety_of_bucket
+from cellartext.plans.corpus import (
+    BUCKET_SIZE,
+    CONTENT_LEMMAS,
+    CONTENT_WORDS,
+    STUDIED_VARIETIES,
+    Corpus,
+    variety_of_bucket,
+)
 from cellartext.plans.words import pseudo_document_counts, variety_term_counts
 from cellartext.session import run_together
 from cellartext.sources.tables import Outputs
 
+N_TOPICS = len(STUDIED_VARIETIES)
+
 
 def fit_and_write(
     counts: DataFrame | Stored, k: int, outputs: Outputs, prefix: str = ""
@@ -42,31 +53,91 @@ def fit_words_and_stems(counts: Stored, outputs: Outputs) -> dict[str, TopicMode
 
 @job
 def topic_term_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
+    k: int = N_TOPICS,
 ) -> DataFrame:
-    """Fit four topics to the variety study's documents; give each word's probability in each."""
-    return _variety_topics(spark, data_dir, output_dir).beta
+    """Fit topics to the variety study's documents, and give each word's probability in each."""
+    return _variety_topics(spark, data_dir, output_dir, bucket_size, k).beta
 
 
 @job
 def document_topic_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
+    k: int = N_TOPICS,
 ) -> DataFrame:
     """Give the topic mixture of every pooled document of the variety study."""
-    return _variety_topics(spark, data_dir, output_dir).gamma
+    return _variety_topics(spark, data_dir, output_dir, bucket_size, k).gamma
 
 
 @job
-def topic_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe each of the four variety topics by its ten most probable words."""
-    return topic_reports.top_terms(_variety_topics(spark, data_dir, output_dir).beta)
+def topic_top_terms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
+    k: int = N_TOPICS,
+) -> DataFrame:
+    """Describe each of the variety study's topics by its ten most probable words."""
+    model = _variety_topics(spark, data_dir, output_dir, bucket_size, k)
+    return topic_reports.top_terms(model.beta)
 
 
 @job
-def dominant_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dominant_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_size: int = BUCKET_SIZE,
+    k: int = N_TOPICS,
+) -> DataFrame:
     """Label each pooled document of the variety study with its strongest topic."""
-    dominant = topic_reports.dominant_topics(_variety_topics(spark, data_dir, output_dir).gamma)
-    return dominant.select("document", variety_of_bucket().alias("variety"), "topic", "top_gamma")
+    return _dominant_by_variety(_variety_topics(spark, data_dir, output_dir, bucket_size, k))
+
+
+@job
+def topic_settings_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_sizes: Sequence[int] = (100, BUCKET_SIZE),
+    topic_numbers: Sequence[int] = (2, N_TOPICS, 8),
+) -> DataFrame:
+    """Compare bucket sizes and numbers of topics by how well they fit and separate the grapes.
+
+    ``perplexity`` is the model's on its own documents, and ``baseline`` that of plain word
+    frequencies. ``purity`` is the share of documents that have the commonest variety of their
+    strongest topic. Each setting writes ``beta``, ``gamma``, ``top_terms`` and ``dominant_topics``
+    to its own folder, such as ``topic_settings/bucket100_k2``.
+    """
+    corpus = Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS)
+    outputs = Outputs(spark, output_dir).within("topic_settings")
+
+    def assess(counts: Stored, size: int, k: int) -> DataFrame:
+        reports = outputs.within(f"bucket{size}_k{k}")
+        model = fit_and_write(counts, k, reports)
+        _, dominant = reports.write_all(
+            top_terms=topic_reports.top_terms(model.beta),
+            dominant_topics=_dominant_by_variety(model),
+        )
+        measures = perplexities(counts.frame, model).unionByName(
+            purity(dominant, "topic", "variety"), allowMissingColumns=True
+        )
+        return measures.withColumns({"bucket_size": F.lit(size), "k": F.lit(k)})
+
+    def assess_all(size: int) -> list[DataFrame]:
+        counts = store(corpus.bucket_counts(size))
+        return run_together(spark, *(partial(assess, counts, size, k) for k in set(topic_numbers)))
+
+    by_size = run_together(spark, *(partial(assess_all, size) for size in set(bucket_sizes)))
+    columns = ("n_documents", "n_words", "baseline", "perplexity", "purity")
+    settings = reduce(DataFrame.unionByName, chain(*by_size)).groupBy("bucket_size", "k")
+    return settings.agg(*(F.max(name).alias(name) for name in columns)).where("n_documents > 0")
 
 
 @job
@@ -95,9 +166,16 @@ def two_topic_labels(
     return corpus.variety_types().join(topic_reports.two_topic_labels(model.gamma), "document")
 
 
-def _variety_topics(spark: SparkSession, data_dir: str, output_dir: str | None) -> TopicModel:
-    counts = pseudo_document_counts(spark, data_dir)
-    return fit_and_write(counts, len(STUDIED_VARIETIES), Outputs(spark, output_dir))
+def _variety_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None, bucket_size: int, k: int
+) -> TopicModel:
+    counts = pseudo_document_counts(spark, data_dir, bucket_size)
+    return fit_and_write(counts, k, Outputs(spark, output_dir))
+
+
+def _dominant_by_variety(model: TopicModel) -> DataFrame:
+    dominant = topic_reports.dominant_topics(model.gamma)
+    return dominant.select("document", variety_of_bucket().alias("variety"), "topic", "top_gamma")
 
 
 def _report_on_both_models(

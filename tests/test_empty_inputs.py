@@ -2,7 +2,7 @@
 
 import pytest
 
-from cellartext.plans import colour_studies, end_to_end, similarity, variety_study
+from cellartext.plans import colour_studies, end_to_end, intake, similarity, topics, variety_study
 from cellartext.streaming import replays
 from tests.odd_tables import write_tables
 from tests.support import rows_of
@@ -19,6 +19,10 @@ def empty_dir(tmp_path_factory):
         colour_studies.red_white_model_study,
         variety_study.review_model_comparison,
         similarity.review_map,
+        topics.topic_settings_study,
+        intake.ingest_review_files,
+        intake.repair_imported_reviews,
+        intake.screen_review_outliers,
         replays.stream_topic_scores,
     ],
 )

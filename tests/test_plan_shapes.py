@@ -5,9 +5,12 @@ import re
 import pytest
 
 from cellartext.operators.tidy import tidy
+from cellartext.operators.weighting import TermFrequencies
 from cellartext.plans import similarity, words
 from cellartext.plans.cleaning import load_rules
+from cellartext.plans.corpus import CONTENT_LEMMAS, Corpus
 from cellartext.sources import inputs
+from tests.support import recorded_plans
 
 
 @pytest.fixture
@@ -38,7 +41,6 @@ def test_tidying_does_not_shuffle_the_reviews(spark, odd_dir, plan_of):
     [
         (words.variety_term_counts, "description:string,variety:string"),
         (words.bigram_graph_edges, "description:string,variety:string"),
-        (words.approx_frequent_bigrams, "description:string,variety:string"),
         (words.review_term_counts, "review_id:bigint,description:string,variety:string"),
         (words.review_bigram_counts, "review_id:bigint,description:string,variety:string"),
     ],
@@ -51,6 +53,32 @@ def test_counting_reads_few_columns_splits_once_and_shuffles_once(
     assert plan.count("regexp_extract_all") == shuffles(plan) == 1
 
 
+def test_frequent_pairs_shuffle_only_sketches_and_merge_them_in_two_levels(spark, odd_dir, plan_of):
+    plan = plan_of(words.approx_frequent_bigrams(spark, odd_dir))
+    assert "ReadSchema: struct<description:string,variety:string>" in plan
+    assert plan.count("regexp_extract_all") == 1
+    first, second = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "merger" in first and "bigram" not in first + second
+
+
 @pytest.mark.parametrize("job", [words.top_words_per_variety, similarity.distinctive_winery_words])
 def test_a_large_group_is_cut_to_its_top_words_before_the_shuffle(spark, odd_dir, plan_of, job):
     assert re.search(r"rank\(.*\), 1[01], Partial", plan_of(job(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "count",
+    [
+        Corpus.bucket_counts,
+        Corpus.review_bags,
+        lambda corpus: TermFrequencies.of_short_documents(corpus.review_counts()).tf_idf(),
+    ],
+    ids=["buckets", "bags", "weights"],
+)
+def test_before_and_after_checkpoints_a_review_is_shuffled_only_once(spark, odd_dir, plan_of, count):
+    corpus = Corpus.from_raw(spark, odd_dir, CONTENT_LEMMAS)
+    with recorded_plans(spark) as plans:
+        count(corpus).collect()
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert sum("description" in columns for columns in shuffled) == 1
+    assert not any(re.search(r"\b(words|buf|tf)#", columns) for columns in shuffled)

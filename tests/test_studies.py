@@ -3,15 +3,18 @@
 import logging
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from cellartext.cli import main
+from cellartext.operators import topics as topic_model
 from cellartext.plans import (
     cleaning_sql,
     colour_studies,
     end_to_end,
     labels_sql,
+    topics,
     variety_study,
     words,
     words_sql,
@@ -118,7 +121,8 @@ def test_linear_study_labels_every_studied_review(spark, data_dir, sql):
     )
     counts = sql(words_sql.REVIEW_LEMMA_COUNTS).merge(found["review_id"])
     laws.assert_kmeans_laws(brute_force.tf_idf(counts), found.set_index("review_id")["kmeans"], 4)
-    assert set(found["hierarchical"]) == set(found["lda"]) == {1, 2, 3, 4} < set(found["dbscan"])
+    assert set(found["hierarchical"]) == set(found["lda"]) == {1, 2, 3, 4}
+    assert set(found["density_peaks"]) > {1, 2, 3, 4}
     by_guessing = found["variety"].value_counts(normalize=True).max()
     assert laws.purity(found["lda"], found["variety"]) > 1.2 * by_guessing
 
@@ -176,9 +180,8 @@ def test_red_white_kmeans_study(spark, data_dir, output_dir, short_list_counts,
 @on_odd_rows
 def test_word_pair_study(spark, data_dir, output_dir, sql):
     found = to_pandas(colour_studies.bigram_topic_study(spark, data_dir, output_dir))
-    beta = reader(spark, output_dir, "bigram_topic_study")("beta")
-    assert set(beta["term"]) == set(sql(words_sql.REVIEW_PAIR_COUNTS)["bigram"])
-    assert beta.groupby("topic")["beta"].sum().tolist() == pytest.approx([1, 1])
+    beta, gamma = map(reader(spark, output_dir, "bigram_topic_study"), ("beta", "gamma"))
+    laws.assert_topic_laws(sql(words_sql.REVIEW_PAIR_COUNTS), beta, gamma, 2)
     leading = brute_force.top_terms(beta).groupby("topic")["term"]
     terms = brute_force.two_topics(beta)
     flagged = terms.assign(
@@ -189,6 +192,55 @@ def test_word_pair_study(spark, data_dir, output_dir, sql):
     assert_same_rows(found, flagged.query("top_in_1 or top_in_2 or in_spread"))
 
 
+@on_odd_rows
+def test_word_pair_topics_are_the_same_when_they_are_too_large_to_broadcast(
+    spark, data_dir, output_dir, monkeypatch
+):
+    def fitted_tables():
+        colour_studies.bigram_topic_study(spark, data_dir, output_dir)
+        return list(map(reader(spark, output_dir, "bigram_topic_study"), ("beta", "gamma")))
+
+    by_broadcast = fitted_tables()
+    monkeypatch.setattr(topic_model, "fits_broadcast", lambda n_bytes: False)
+    for by_joins, expected in zip(fitted_tables(), by_broadcast):
+        assert_same_rows(by_joins, expected)
+
+
+@on_odd_rows
+def test_topic_settings_are_measured_on_their_written_tables(
+    spark, data_dir, tmp_path, small_bucket, small_bucket_counts
+):
+    study = topics.topic_settings_study(spark, data_dir, str(tmp_path), [small_bucket], [2, 3])
+    counts, found = small_bucket_counts, to_pandas(study).set_index("k")
+    shares = counts.groupby("word")["n"].sum() / counts["n"].sum()
+    for k in (2, 3):
+        table = reader(spark, tmp_path, f"topic_settings/bucket{small_bucket}_k{k}")
+        laws.assert_topic_laws(counts, table("beta"), table("gamma"), k)
+        assert_same_rows(table("top_terms"), brute_force.top_terms(table("beta")))
+        cells = counts.merge(table("gamma")).merge(table("beta").rename(columns={"term": "word"}))
+        chances = cells.eval("gamma * beta").groupby([cells["document"], cells["word"]]).sum()
+        dominant = table("dominant_topics")
+        assert found.loc[k].tolist() == pytest.approx(
+            [
+                small_bucket,
+                counts["document"].nunique(),
+                counts["n"].sum(),
+                np.exp(-shares @ np.log(shares)),
+                np.exp(-np.average(np.log(chances), weights=counts["n"])),
+                laws.purity(dominant["topic"], dominant["variety"]),
+            ]
+        )
+
+
+@on_odd_rows
+def test_topic_jobs_take_a_bucket_size_and_a_number_of_topics(
+    spark, data_dir, small_bucket, small_bucket_counts
+):
+    found = to_pandas(topics.dominant_topics(spark, data_dir, bucket_size=small_bucket, k=2))
+    assert set(found["document"]) == set(small_bucket_counts["document"])
+    assert set(found["topic"]) == {1, 2}
+
+
 def test_agreement_with_the_type_counts_the_written_labels(
     spark, data_dir, tmp_path, variety_vectors
 ):
@@ -236,6 +288,16 @@ def test_staged_run_resumes_after_a_half_written_stage(
     assert files() == finished
 
 
+def test_stages_of_another_bucket_size_or_input_are_refused(spark, odd_dir, shared_dir, tmp_path):
+    folder = str(tmp_path)
+    end_to_end.StagedRun(odd_dir, Outputs(spark, folder), 50).run(last_stage="counts")
+    with pytest.raises(ValueError, match="counts was made from .*'bucket_size': 50"):
+        end_to_end.clean_and_mine_run(spark, odd_dir, folder, bucket_size=60)
+    for job in (end_to_end.clean_and_mine_run, colour_studies.bigram_topic_study):
+        with pytest.raises(ValueError, match="tidied was made from"):
+            job(spark, shared_dir, folder)
+
+
 def test_a_tidied_table_of_the_wrong_schema_is_refused_at_the_hand_off(spark, data_dir, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     outputs.write("tidied", spark.range(3).toDF("review_id"))

@@ -49,7 +49,7 @@ def test_adjacent_pairs_overlap_and_need_two_words(spark):
 
 
 def test_stems_of_well_known_words(spark):
-    known = """cherries:cherri cherry:cherri wines:wine ties:tie gas:gas gaps:gap kiwis:kiwi
+    known = """cherries:cherri cherry:cherri grapes:grape ties:tie gas:gas gaps:gap kiwis:kiwi
         hopping:hop hoping:hope luxuriated:luxuri agreed:agre feed:feed say:say by:by skies:sky
         news:news innings:inning proceeded:proceed generously:generous communication:communic
         consolatory:consolatori conspiracy:conspiraci constable:constabl knackeries:knackeri
@@ -113,6 +113,14 @@ def test_the_guessed_character_set_repairs_its_column(spark):
     assert [set(row) for row in repaired.collect()] == [{text} for text in sound]
 
 
+def test_confidence_is_shared_among_tied_sets_that_repair_differently(spark):
+    # Made-up damage that reads "CuvÊe" under both names of one set, and "Cuvée" under the other.
+    table = frame(spark, [("CuvĂŠe",)], "text string")
+    for rival, confidence in (("cp1250", 1), ("ISO-8859-2", 0.5)):
+        guess = guess_charsets(table, ["text"], ["windows-1250", rival]).first()
+        assert (guess.confidence, guess.margin) == (confidence, 0)
+
+
 def test_vintage_is_the_first_match_without_a_range_check(spark):
     expected = {"Foo 2012 Red": 2012, "Lot 12345": 1234, "Est. 1850 Foo 2012": 1850, "3012": None}
     unknown = ["Foo |999 2012", "Bar NV", "2٠١٢", None]
