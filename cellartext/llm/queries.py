@@ -1,5 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with their production settings."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from cellartext.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from cellartext.llm.url_filter import filter_urls
 from cellartext.session import new_work_folder
 
+log = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 TOXIC_FROM = 0.5
@@ -91,15 +95,12 @@ def token_file_index(
 def export_tokens(
     docs: DataFrame, output_dir: str | None = None, tokenizer: str = TRAINING_TOKENIZER
 ) -> DataFrame:
-    """Write the new ``folder`` of token files, then decode each document's start, size and CRC."""
+    """Write the new folder ``tokens``, then decode each document's start, size and CRC-32."""
     path = f"{output_dir or new_work_folder(docs.sparkSession)}/tokens"
     write_token_files(docs, path, TokenizerFile.read(tokenizer), END_ID)
+    log.info("The token files are in %s", path)
     return read_token_files(docs.sparkSession, path).select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        F.crc32("token_ids").alias("ids_crc32"),
-        F.lit(path).alias("folder"),
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 
