@@ -42,9 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, cycle_weights(docs, SOURCE_WEIGHTS)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeated or not, to token files and list what reading them back finds."""
-    return export_tokens(docs)
+    return export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -56,11 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, handing Parquet tables on through the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), new_work_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, and return the last one's result.
+
+    Each stage's Parquet table and the folder ``tokens`` go to ``output_dir``, which must be new. By
+    default it lies in the shared folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), output_dir or new_work_folder(spark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"output_dir": folder} if stage is write_tokens else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
