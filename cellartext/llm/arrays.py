@@ -116,7 +116,9 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, data: Any, build: Callable[[Any], Built]
+) -> Callable[[], Built]:
     """Broadcast plain data of a checked size. In tasks, the result gives ``build(data)``.
 
     That is built once for each Python worker, which keeps it for as long as it keeps the broadcast.

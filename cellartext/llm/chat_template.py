@@ -1,9 +1,9 @@
 r"""Conversations as training text, with a loss mask and an exact way back.
 
-A turn is written ``<turn>ROLE<text>TEXT</turn>`` and a line end. Inside roles and texts, a ``<`` that
-would start a marker gets a backslash after it, and so does one that already has backslashes there:
-``</turn>`` becomes ``<\/turn>``, and that becomes ``<\\/turn>``. No text can thus forge a turn, and
-all other characters stay as they are.
+A turn is written ``<turn>ROLE<text>TEXT</turn>`` and a line end. Inside roles and texts, a ``<``
+that would start a marker gets a backslash after it, and so does one that already has backslashes
+there: ``</turn>`` becomes ``<\/turn>``, and that becomes ``<\\/turn>``. No text can thus forge a
+turn, and all other characters stay as they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window

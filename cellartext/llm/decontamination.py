@@ -100,8 +100,8 @@ def _leaks(windows: DataFrame, rule: MatchRule, leaks_type: str) -> Column:
         # No alignment can afford to cross a gap that is wider than the largest budget.
         points, (places, text_starts) = fold(texts.to_pylist(), gap=index.band_step)
         window, ends, edits = index.find(points)
-        lengths = index.lengths[window]
-        first, middle, last = places.take([ends - lengths, ends - lengths // 2, ends - 1], mode="clip")
+        starts = ends - index.lengths[window]
+        first, middle, last = places.take([starts, (starts + ends) // 2, ends - 1], mode="clip")
         row = np.searchsorted(text_starts, middle, "right") - 1
         hits = {
             "row": row,

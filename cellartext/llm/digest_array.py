@@ -1,8 +1,9 @@
 """A large read-only map from strings to values that tasks probe without loading it.
 
-Spark hashes the entries with xxhash64 and sorts them by that key. Each task writes its range of keys
-as an uncompressed Arrow file to the shared folder, and Spark gives every executor a copy. The Python
-workers memory-map those files, so they share one set of pages and touch only what they search.
+Spark hashes the entries with xxhash64 and sorts them by that key. Each task writes its range of
+keys as an uncompressed Arrow file to the shared folder, and Spark gives every executor a copy. The
+Python workers memory-map those files, so they share one set of pages and touch only what they
+search.
 """
 
 import re
@@ -66,7 +67,7 @@ class DigestArray:
         return cls(tuple(s.name for s in shards), tuple(s.first_key for s in shards), key_of)
 
     def lookup(self, rows: DataFrame, wanted: Column, name: str) -> DataFrame:
-        """Add the column ``name``: the ``(entry, value)`` of each wanted string that is an entry."""
+        """Add the column ``name``: the ``(entry, value)`` of each wanted string that is stored."""
         files, first_keys = self.files, np.array(self.first_keys, np.int64)
 
         @F.arrow_udf("array<struct<entry: string, value: string>>")

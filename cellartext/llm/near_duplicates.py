@@ -189,7 +189,8 @@ def _with_ends(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
 def _with_class(rows: DataFrame, classes: DataFrame, node: str = "node") -> DataFrame:
     """Add ``<node>_class``. A node without links is its own class."""
     name = f"{node}_class"
-    return rows.join(classes.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    joined = rows.join(classes.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
 def _reaches(n_shared: Column, n_left: str, n_right: str, min_percent: int) -> Column:

@@ -1,9 +1,9 @@
 """Inside a task: where short patterns occur in a text within a budget of edits.
 
 By the q-gram lemma, a pattern of n characters shares at least ``n + 1 - q * (k + 1)`` q-grams with
-any text that is within k edits of it, and they lie on k + 1 neighbouring diagonals. Hits are counted
-in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Only bands that reach the
-bound are aligned, and no occurrence is lost.
+any text that is within k edits of it, and they lie on k + 1 neighbouring diagonals. Hits are
+counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Only bands that reach
+the bound are aligned, and no occurrence is lost.
 """
 
 from collections.abc import Sequence
@@ -65,7 +65,7 @@ class QGramIndex:
         # A hash's high bits address its postings. A collision can only add hits.
         self._shift = 32 - min(len(np.unique(hashes)).bit_length() + 5, 24)
         order = np.argsort(hashes)
-        self._pattern, self._offset = pattern[order].astype(np.int32), offset[order].astype(np.int32)
+        self._pattern, self._offset = np.array([pattern[order], offset[order]], np.int32)
         counts = np.bincount(hashes >> self._shift, minlength=2 ** (32 - self._shift))
         self._is_used, self._starts = counts > 0, offsets_of(counts).astype(np.int32)
 
@@ -105,7 +105,7 @@ class QGramIndex:
         return np.unique(np.concatenate(full))
 
     def _align(self, text: np.ndarray, bands: np.ndarray) -> Occurrences:
-        """Edit distances of whole patterns to any stretch of text, within their bands' diagonals."""
+        """Edit distances of whole patterns to any stretch of text, within their bands."""
         pattern = bands >> 32
         lowest = ((bands & (2**32 - 1)) - 1) * self.band_step - self._points.shape[1]
         across = np.arange(2 * self.band_step, dtype=np.int16)[:, None]

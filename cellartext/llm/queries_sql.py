@@ -35,13 +35,15 @@ BASE_QUALITY_MEASURES = f"""
     WITH split AS (
         SELECT doc_id, coalesce(text, '') AS whole,
                regexp_extract_all(whole, '{_SPACED_WORD}') AS words,
-               [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '{_SPACED_WORD}')] AS ls
+               [line FOR line IN string_split(whole, chr(10))
+                IF regexp_matches(line, '{_SPACED_WORD}')] AS lines
         FROM documents
     ), windows AS (
         SELECT doc_id, place, list(word) OVER (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
         ) AS five
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM split)
     ), repeated AS (
         SELECT doc_id, place FROM windows WHERE len(five) = 5
         QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
@@ -52,7 +54,7 @@ BASE_QUALITY_MEASURES = f"""
     SELECT doc_id, len(words) AS n_words,
            coalesce(length(array_to_string(words, '')), 0) AS word_chars,
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
-           len(ls) - len(list_distinct(ls)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
     FROM split LEFT JOIN covered USING (doc_id)"""
 

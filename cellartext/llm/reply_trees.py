@@ -1,10 +1,11 @@
 """The best root-to-leaf paths of reply trees, by iterated self-joins.
 
-Each self-join doubles how far every message has looked towards its root, so a depth of d takes about
-log2(d) joins, of ids and scores only. The leaves then know their paths' scores and are ranked. The
-same jumps lead from the chosen leaves to their ancestors, and only those messages' texts are joined.
-A tree never has to fit into a task: a message with very many replies meets only joins that adaptive
-execution splits, and a conversation's leaves are cut to the best before they are shuffled.
+Each self-join doubles how far every message has looked towards its root, so a depth of d takes
+about log2(d) joins, of ids and scores only. The leaves then know their paths' scores and are
+ranked. The same jumps lead from the chosen leaves to their ancestors, and only those messages'
+texts are joined. A tree never has to fit into a task: a message with very many replies meets only
+joins that adaptive execution splits, and a conversation's leaves are cut to the best before they
+are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +32,9 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The messages on the ``n_branches`` best root-to-leaf paths of each conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
-    Paths rank by their mean score; ties go to the longer path, then to the lower leaf id. The result
-    has ``conv_id``, ``branch`` from 1, ``branch_score``, ``position`` from 0, ``role`` and ``text``.
+    Paths rank by their mean score; ties go to the longer path, then to the lower leaf id. The
+    result has ``conv_id``, ``branch`` from 1, ``branch_score``, ``position`` from 0, ``role`` and
+    ``text``.
 
     A message whose parent is null or not in its conversation is a root. A null or NaN score counts
     as 0, and a null ``conv_id`` is one conversation. Of rows with the same ids the best scored
@@ -59,7 +61,8 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     )
     for level, jump in reversed(list(enumerate(jumps))):
         on_paths = store_as_table(on_paths).frame
-        higher = on_paths.withColumn("position", F.col("position") - 2**level).where("position >= 0")
+        position = F.col("position") - 2**level
+        higher = on_paths.where(position >= 0).withColumn("position", position)
         ancestors = higher.join(jump, "node").drop("node").withColumnRenamed("above", "node")
         on_paths = on_paths.unionByName(ancestors)
     return checkpoint(on_paths).join(nodes, "node").select(

@@ -41,7 +41,7 @@ def shared_shingles(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    """Words are read eight bytes at a time. Each such piece is hashed with its place in the word."""
+    """Words are read eight bytes at a time. Each piece is hashed with its place in the word."""
     lowered = pc.ascii_lower(texts).cast(pa.string())
     data, bounds = bytes_of(pc.binary_join_element_wise(lowered, " " * 8, ""))
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))

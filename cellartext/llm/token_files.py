@@ -82,7 +82,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``doc_id`` with its ``start`` in the stream, its ``n_tokens`` and its ``token_ids``.
 
-    The ids are little-endian unsigned 32-bit integers. A block that fails its checksum fails the job.
+    The ids are little-endian unsigned 32-bit integers. A block that fails its checksum fails the
+    job.
     """
     segments = spark.read.schema(_SEGMENT_SCHEMA).parquet(path)
     totals = dict(segments.groupBy("part").agg(F.sum("n_tokens")).collect())

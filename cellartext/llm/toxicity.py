@@ -137,7 +137,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         pairs = set_sketch.sketch(sets).view("<u4")[:, :_COPY_MARKS]
         return as_lists(pairs.astype(np.int64).ravel(), np.full(len(texts), _COPY_MARKS))
 
-    sketched = checkpoint(examples.withColumn("marks", on_texts(registers, "array<bigint>")("text")))
+    marks_of = on_texts(registers, "array<bigint>")
+    sketched = checkpoint(examples.withColumn("marks", marks_of("text")))
     marks = sketched.select("doc_id", "toxic", F.posexplode("marks").alias("place", "mark"))
     firsts = marks.groupBy("toxic", "place", "mark").agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_MARKS)

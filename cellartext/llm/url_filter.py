@@ -19,12 +19,12 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the ``rule`` that fits and a ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits and a ``verdict``.
 
     A rule of ``(host, path, verdict)`` fits its host and all subdomains if the URL's path starts
     with its own. The longest rule wins, and on a tie the one that blocks. If none fits, the URL is
-    tried again as a browser reads it: without credentials, port and final dot, and with ``/`` for no
-    path. That sets only the verdict, which otherwise is ``default``.
+    tried again as a browser reads it: without credentials, port and final dot, and with ``/`` for
+    no path. That sets only the verdict, which otherwise is ``default``.
 
     A null or empty URL, or one without ``://``, has an empty host and path and fits no rule. Every
     row is judged by itself, and no rows give no rows. A rule with a null path fits all paths.
@@ -40,7 +40,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     parsed = with_fields(pages, record(host=lower_ascii(host), path=path))
     as_written = _rule_strings(F.col("host"), F.col("path"), shapes)
     bare_host = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")
-    as_browsed = _rule_strings(bare_host, F.coalesce(F.nullif("path", F.lit("")), F.lit("/")), shapes)
+    as_browsed = _rule_strings(bare_host, F.expr("if(path = '', '/', path)"), shapes)
     probed = index.lookup(parsed, F.array_union(as_written, as_browsed), "rule")
 
     def longest(strings: Column) -> Column:

@@ -51,8 +51,8 @@ def test_partial_reformatted_and_edited_passages_are_caught(spark):
     }
     texts = [f"🍷  {prose(2)} {passage} {prose(3)}" for passage in passages]
     benchmark = frame(spark, [(7, ITEM)], BENCHMARK)
-    halves = [ITEM[:40], ITEM[40:80]]
-    found = sorted(find_contamination(documents(spark, texts + halves).coalesce(1), benchmark).collect())
+    with_halves = documents(spark, [*texts, ITEM[:40], ITEM[40:80]]).coalesce(1)
+    found = sorted(find_contamination(with_halves, benchmark).collect())
     assert [row.contaminated for row in found] == [*passages.values(), False, False]
     (leak,) = found[0].leaks
     assert (leak.item_id, texts[0][leak.start : leak.end], leak.edits) == (7, ITEM[:-1], 0)
@@ -64,7 +64,8 @@ def test_odd_rows(spark, monkeypatch, windows_per_pass):
     short = "what is seven times eighteen"
     items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "too short"), (None, short)]
     benchmark = with_clashes(frame(spark, items, BENCHMARK), "window", "folded")
-    rows = [(1, None), (2, ""), (3, prose(4, 100_000) + ITEM), (None, "too short"), *[(4, short)] * 2]
+    rows = [(1, None), (2, ""), (3, prose(4, 100_000) + ITEM), (None, "too short")]
+    rows += [(4, short)] * 2
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "leaks", "contaminated", "item_id")
     found = find_contamination(docs, benchmark)
     assert rows_of(found.selectExpr("doc_id", "array_distinct(leaks.item_id)", "item_id")) == [
@@ -76,8 +77,8 @@ def test_odd_rows(spark, monkeypatch, windows_per_pass):
 
 
 def test_every_verbatim_item_in_the_shared_documents_is_reported(spark, shared_dir):
-    leaks = queries.benchmark_leaks(spark, shared_dir).selectExpr("doc_id", "explode(leaks.item_id)")
-    found, tables = set(rows_of(leaks)), connect(shared_dir)
-    verbatim = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
-    expected = set(tables.sql(verbatim).fetchall())
+    leaks = queries.benchmark_leaks(spark, shared_dir)
+    found = set(rows_of(leaks.selectExpr("doc_id", "explode(leaks.item_id)")))
+    verbatim = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
+    expected = set(connect(shared_dir).sql(verbatim).fetchall())
     assert expected and expected <= found and len(found) < 1.1 * len(expected)

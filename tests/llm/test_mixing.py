@@ -17,7 +17,7 @@ SCHEMA = "doc_id bigint, text string, source string"
 
 @pytest.fixture
 def docs(spark):
-    """One source holds half of the rows. Two are so small that their caps bind, one after another."""
+    """One source holds half of the rows. Two are so small that their caps bind in turn."""
     chance = random.Random(4)
     sources = ["B"] * 5 + ["a"] * 300 + ["\uff5e"] * 150 + ["🍷"] * 75 + [None] * 70
     rows = [(n, "w " * chance.randrange(200), source) for n, source in enumerate(sources)]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cellartext.llm.quality import Rule, assess_quality, fit_label_model, judge, measure_texts
+from cellartext.llm.tables import read_table
 from tests.llm.support import DOCUMENTS, documents, prose, with_clashes
 from tests.support import frame, rows_of, to_pandas
 
@@ -49,7 +50,7 @@ def test_accuracies_are_recovered_without_labels_and_a_poor_rule_is_outvoted(spa
 
 
 def test_verdicts_agree_with_labels_that_the_fit_never_sees(spark, shared_dir):
-    docs, labels = (spark.read.parquet(f"{shared_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (read_table(spark, shared_dir, name) for name in ("documents", "labels"))
     found = to_pandas(assess_quality(docs).join(labels, "doc_id").where("NOT base_failed"))
     kept_share = found.groupby("quality")["kept"].mean()
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1

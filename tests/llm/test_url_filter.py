@@ -71,6 +71,8 @@ def test_odd_rows(spark):
     pages = with_clashes(frame(spark, [(None, url) for url in expected] * 2, PAGES), "host", "rule")
     table = with_clashes(frame(spark, rules * 2, RULES), "entry")
     found = filter_urls(pages, table).select("url", "host", "path", "rule", "verdict").collect()
-    assert {url: tuple(rest) for url, *rest in found} == expected and len(found) == 2 * len(expected)
+    assert {url: tuple(rest) for url, *rest in found} == expected
+    assert len(found) == 2 * len(expected)
     assert filter_urls(pages.limit(0), table).isEmpty()
-    assert filter_urls(pages, table.limit(0), "block").where("verdict = 'block'").count() == len(found)
+    by_default = filter_urls(pages, table.limit(0), default="block")
+    assert rows_of(by_default.select("rule", "verdict")) == [(None, "block")] * len(found)
