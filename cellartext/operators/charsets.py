@@ -43,8 +43,8 @@ def guess_charsets(
     explains those of them that it turns back into well-formed UTF-8 (``n_explained``), and the one
     that explains most wins; ties go to the earlier candidate. ``confidence`` is its share of the
     suspect characters, divided by the number of different repairs that the tied candidates make.
-    ``margin`` is its lead over the ``runner_up``. Runs in which no candidate explains anything speak
-    for "UTF-8", which means that the column needs no repair.
+    ``margin`` is its lead over the ``runner_up``. Runs in which no candidate explains anything
+    speak for "UTF-8", which means that the column needs no repair.
     """
     best, second = F.col("ranking")[0], F.col("ranking")[1]
     confidence = F.try_divide(best["score"], "n_suspect") / n_tied_outcomes(F.col("ranking"))

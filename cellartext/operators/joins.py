@@ -30,7 +30,8 @@ def salted_join(
     """Like :func:`lookup_join`, in one shuffle that spreads frequent keys over several tasks.
 
     The facts are computed once. A key with more than one task's share of them gets a salt for each
-    share. Only the hashes of such keys are broadcast: 16 bytes each, and fewer than there are tasks.
+    share. Only the hashes of such keys are broadcast: 16 bytes each, and fewer than there are
+    tasks.
     """
     stored = ensure_stored(facts)
     n_tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))

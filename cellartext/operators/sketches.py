@@ -24,10 +24,10 @@ def frequent_items(rows: DataFrame, group: str, item: str, one_in: int) -> DataF
     """
     most, slots = F.lit(2 * one_in), F.lit(_SLOTS_PER_SHARE * one_in)
     sketch = F.call_function("approx_top_k_accumulate", F.col(item), slots).alias("sketch")
-    by_merger = rows.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy(group, "merger")
+    dealt = rows.withColumn("merger", F.spark_partition_id() % _MERGERS)
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
     leaders = F.call_function("approx_top_k_estimate", combined, most).alias("leaders")
-    partial = by_merger.agg(F.count("*").alias("total"), sketch)
+    partial = dealt.groupBy(group, "merger").agg(F.count("*").alias("total"), sketch)
     sketched = partial.groupBy(group).agg(F.sum("total").alias("total"), leaders)
     items = sketched.select(group, "total", F.inline("leaders").alias(item, "n"))
     return items.where(F.col("n") * one_in >= F.col("total")).drop("total")

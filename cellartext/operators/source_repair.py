@@ -31,7 +31,7 @@ def guess_by_source(
     """
     numbers = range(len(candidates))
     texts = rows.unpivot("source_id", list(columns), "column_name", "text")
-    tried = texts.select("*", F.explode(F.array(_readings(F.col("text"), candidates))).alias("read"))
+    tried = texts.withColumn("read", F.explode(F.array(_readings(F.col("text"), candidates))))
     evidence = tried.groupBy("source_id", "column_name").agg(
         F.count_if(F.exists("read", F.isnotnull)).alias("n_damaged"),
         *(F.count(F.col("read")[at]).alias(f"score{at}") for at in numbers),

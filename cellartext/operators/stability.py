@@ -94,7 +94,7 @@ def _grow(arrivals: pa.Table, min_points: int) -> pa.Table:
     core, labels, chosen_core = None, [], (None, 0)
     for reach, together in groupby(rows, key=lambda row: row["reach"]):
         density = 1 / reach if reach else math.inf
-        joining = [_Piece(row["piece"], row["size"], row["leaving"], row["below"]) for row in together]
+        joining = [_Piece(*map(row.get, ("piece", "size", "leaving", "below"))) for row in together]
         grown, chosen = _meet([core, *joining] if core else joining, density, min_points)
         if core and core.name in chosen:
             chosen_core = core.name, len(labels)
@@ -103,8 +103,8 @@ def _grow(arrivals: pa.Table, min_points: int) -> pa.Table:
     # A cluster that is chosen later replaces all those inside it.
     label, n_inside = chosen_core
     labels[:n_inside] = [label] * n_inside
-    state = core.size, core.leaving, core.below, rows[0]["distance"]
-    outcomes = ((row["basin"], row["piece"], core.name, to, *state) for row, to in zip(rows, labels))
+    basin, state = rows[0]["basin"], (core.size, core.leaving, core.below, rows[0]["distance"])
+    outcomes = ((basin, row["piece"], core.name, label, *state) for row, label in zip(rows, labels))
     return pa.table(list(zip(*outcomes)), schema=_OUTCOME)
 
 

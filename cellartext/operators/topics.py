@@ -1,8 +1,8 @@
 """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al., 2009).
 
 Spark ML's estimator gathers the topics of the whole vocabulary on one machine, which word pairs
-outgrow. Here the model is a table of each term's expected count in each topic. Every pass shares out
-all cells of all documents under the last such table and sums up the next, until the likelihood
+outgrow. Here the model is a table of each term's expected count in each topic. Every pass shares
+out all cells of all documents under the last such table and sums up the next, until the likelihood
 settles. The table reaches the documents by broadcast if it is small and by a join otherwise; the
 arithmetic is the same.
 
@@ -265,7 +265,9 @@ def _gamma(vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
     by_document = _row_counts(vectors, model, n_terms).groupBy("document")
     summed = by_document.agg(F.array(*smoothed).alias("counts"), sum(smoothed).alias("total"))
     return summed.select("document", "total", F.posexplode("counts")).select(
-        "document", (F.col("pos") + 1).alias("topic"), (F.col("col") / F.col("total")).alias("gamma")
+        "document",
+        (F.col("pos") + 1).alias("topic"),
+        (F.col("col") / F.col("total")).alias("gamma"),
     )
 
 

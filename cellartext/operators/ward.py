@@ -2,8 +2,8 @@
 
 Two clusters that are each other's nearest are merged in the final tree whatever happens elsewhere
 (Murtagh, 1983), so all such pairs can be merged at once. Each pass finds them by one aggregation of
-a table with a row per pair of clusters, and moves that table's rows to the merged clusters by joins.
-Nothing is gathered in one place, at any size.
+a table with a row per pair of clusters, and moves that table's rows to the merged clusters by
+joins. Nothing is gathered in one place, at any size.
 
 A pair's row holds the sum of the squared distances between the two clusters' documents. Merging is
 then plain addition, and Ward's distance follows from the sums and the sizes. A cluster is named by

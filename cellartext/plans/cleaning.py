@@ -135,7 +135,8 @@ def repair_review_text(
 
     With "guess", each column is repaired with the set that :func:`guess_text_encoding` names.
     """
-    reviews = read_input(spark, data_dir, "wine_reviews").select("review_id", *tidy.REPAIRED_COLUMNS)
+    published = read_input(spark, data_dir, "wine_reviews")
+    reviews = published.select("review_id", *tidy.REPAIRED_COLUMNS)
     if charset != "guess":
         return tidy.repair_columns(reviews, charset=charset)
     guesses = guess_charsets(reviews, tidy.REPAIRED_COLUMNS).where(F.col("charset") != UNDAMAGED)

@@ -85,7 +85,7 @@ def screen_review_outliers(
     log_price = F.when(is_price, F.log("price"))
     measures = {"vintage": F.col("vintage"), "price": log_price, "points": F.col("points")}
     fences = checkpoint(outliers.fences(tidied, measures, reach))
-    flags = {f"{name}_outlier": is_out for name, is_out in outliers.outside(fences, measures).items()}
+    flags = {f"{name}_outlier": out for name, out in outliers.outside(fences, measures).items()}
     flags["price_outlier"] |= is_price.eqNullSafe(False)
     screened = tidied.withColumns(flags).withColumn("kept", ~F.greatest(*flags))
 

@@ -138,6 +138,6 @@ def test_impossible_prices_are_outliers_and_missing_values_are_not(spark, tmp_pa
     folder = write_tables(tmp_path / "in", wine_reviews=reviews)
     screened = intake.screen_review_outliers(spark, folder, str(tmp_path))
     assert rows_of(screened.select("review_id", "kept")) == [(n, n < 7) for n in range(12)]
-    kept, report = (written(spark, tmp_path / "outlier_screen", name) for name in ("kept", "fences"))
+    kept, report = (written(spark, tmp_path / "outlier_screen", t) for t in ("kept", "fences"))
     assert sorted(kept["review_id"]) == list(range(7))
     assert report.sort_values("measure")["n_outliers"].tolist() == [0, 5, 0]

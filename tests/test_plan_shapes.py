@@ -75,7 +75,7 @@ def test_a_large_group_is_cut_to_its_top_words_before_the_shuffle(spark, odd_dir
     ],
     ids=["buckets", "bags", "weights"],
 )
-def test_before_and_after_checkpoints_a_review_is_shuffled_only_once(spark, odd_dir, plan_of, count):
+def test_a_review_is_shuffled_only_once_across_all_checkpoints(spark, odd_dir, plan_of, count):
     corpus = Corpus.from_raw(spark, odd_dir, CONTENT_LEMMAS)
     with recorded_plans(spark) as plans:
         count(corpus).collect()

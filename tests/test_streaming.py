@@ -141,7 +141,7 @@ def test_a_killed_job_goes_on_to_the_uninterrupted_result(
     assert_matches_sql(result, connect_tables(odd_dir), statement)
 
 
-def test_streaming_into_a_tidied_table_keeps_one_row_per_review(spark, odd_dir, shared_dir, tmp_path):
+def test_streaming_into_a_tidied_table_keeps_one_row_per_id(spark, odd_dir, shared_dir, tmp_path):
     tidy_reviews(spark, odd_dir, str(tmp_path))
     streamed = replays.stream_tidy_reviews(spark, odd_dir, str(tmp_path))
     assert_matches_sql(streamed, connect_tables(odd_dir), cleaning_sql.TIDIED_REVIEWS)
