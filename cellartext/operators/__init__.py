@@ -1,8 +1,9 @@
 """Reusable DataFrame operators. They know nothing about input folders or table names.
 
 - Building blocks: storing, joins, numbering, ranking, merging, components, batches.
-- Cleaning: type_lists, classify, corrections, charsets, tidy.
+- Cleaning: type_lists, classify, corrections, charsets, source_repair, tidy, outliers.
 - Words: words, buckets, exploration, sketches, sampling.
 - Vectors: matrix, weighting, distances, neighbours.
-- Models: topics, topic_reports, kmeans, ward, density, stability, maps, eigen, agreement.
+- Models: topics, topic_steps, topic_reports, kmeans, ward, density, stability, maps, eigen,
+  agreement.
 """

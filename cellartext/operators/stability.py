@@ -24,8 +24,8 @@ from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import store, store_as_table
 
-# What becomes of each piece that joins a core. Pieces, cores and chosen clusters (``new_label``) are
-# named by their smallest documents. The last four fields describe the core when its basin is left.
+# What becomes of each piece that joins a core. Pieces, cores and chosen clusters (``new_label``)
+# are named by their smallest documents. The last four fields describe the core at its basin's exit.
 _OUTCOME = pa.schema(
     [(name, pa.int64()) for name in ("basin", "piece", "core", "new_label", "size")]
     + [(name, pa.float64()) for name in ("leaving", "below", "reach")]
