@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.llm import set_sketch
@@ -32,10 +32,10 @@ from cellartext.llm.columns import with_fields
 from cellartext.llm.shingles import shingle_sets
 from cellartext.llm.terms import term_counts, unit_vectors
 from cellartext.operators.batches import SparseRows
-from cellartext.operators.storing import checkpoint, store
+from cellartext.operators.storing import Stored, checkpoint, store
 
-# The examples' vectors are broadcast, and may have this many filled cells in all.
-MAX_POSTINGS = 2**23
+# The examples' vectors are broadcast, and may take this much in all.
+MAX_EXAMPLE_BYTES = 128 * 2**20
 # The IDF of the term for all other words. Against it, one stray telling word carries little weight.
 OTHER_WORDS_IDF = 0.6
 # A neighbour's vote weighs 1 / (cosine distance + this).
@@ -94,13 +94,13 @@ def fit_toxicity(
         return as_structs(terms=terms, weights=weights)
 
     vector = on_texts(vectors_of, "terms array<bigint>, weights array<double>")("text")
-    vectors = checkpoint(with_fields(examples, vector).drop("text"))
+    vectors = store(with_fields(examples, vector).drop("text"))
     table = _indexed_examples(vectors, k)
     rows = SparseRows.of(table["terms"], table["weights"])
     model = ToxicityModel(
         vocabulary, idf, rows, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k
     )
-    return _calibrated(model, vectors)
+    return _calibrated(model, vectors.frame)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,18 +180,21 @@ def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _indexed_examples(vectors: DataFrame, k: int) -> pa.Table:
+def _indexed_examples(vectors: Stored, k: int) -> pa.Table:
     """The examples in index order. Of equal vectors, no search could return more than ``k + 1``."""
-    lot = F.xxhash64("doc_id").alias("lot")
-    place = F.row_number().over(Window.partitionBy("terms", "weights").orderBy(lot, "doc_id"))
-    needed = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
-    stored = store(needed, postings=F.zeroifnull(F.sum(F.size("terms"))))
-    if stored.metrics["postings"] > MAX_POSTINGS:
+    if vectors.bytes > MAX_EXAMPLE_BYTES:
         raise ValueError("The examples are too large to broadcast: use fewer examples or terms.")
     # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"].alias("heaviest")
-    table = stored.frame.select("*", heaviest, lot).toArrow()
-    return table.sort_by([("heaviest", "ascending"), ("lot", "ascending")])
+    order = {
+        "heaviest": F.array_max(F.arrays_zip("weights", "terms"))["terms"],
+        "vector": F.xxhash64("terms", "weights"),
+        "lot": F.xxhash64("doc_id"),
+    }
+    collected = vectors.frame.withColumns(order).toArrow()
+    table = collected.sort_by([(key, "ascending") for key in order])
+    hashes, is_needed = table["vector"].to_numpy(), np.ones(len(table), bool)
+    is_needed[k + 1 :] = hashes[k + 1 :] != hashes[: -k - 1]
+    return table.filter(is_needed)
 
 
 def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
