@@ -12,12 +12,13 @@ def _is_far_out(value: str) -> str:
 
 OUTLIER_FLAGS = f"""
     WITH t AS (
-        SELECT *, ln(if(price > 0 AND isfinite(price), price, NULL)) AS log_price
+        SELECT *, ln(if(price > 0 AND isfinite(price), price, NULL)) AS ln_price
         FROM ({TIDIED_REVIEWS})
+    ), flagged AS (
+        SELECT review_id, type, vintage, price, points,
+               {_is_far_out("vintage")} AS vintage_outlier,
+               if(ln_price IS NULL, price IS NOT NULL, {_is_far_out("ln_price")}) AS price_outlier,
+               {_is_far_out("points")} AS points_outlier
+        FROM t
     )
-    SELECT review_id, type, vintage, price, points,
-           {_is_far_out("vintage")} AS vintage_outlier,
-           {_is_far_out("log_price")} OR (price IS NOT NULL AND log_price IS NULL) AS price_outlier,
-           {_is_far_out("points")} AS points_outlier,
-           NOT (vintage_outlier OR price_outlier OR points_outlier) AS kept
-    FROM t"""
+    SELECT *, NOT (vintage_outlier OR price_outlier OR points_outlier) AS kept FROM flagged"""
