@@ -1,9 +1,11 @@
 """Exact Ward clustering of a distributed distance matrix.
 
 Two clusters that are each other's nearest are merged in the final tree whatever happens elsewhere
-(Murtagh, 1983), so all such pairs can be merged at once. Each pass finds them by one aggregation of
-a table with a row per pair of clusters, and moves that table's rows to the merged clusters by
-joins. Nothing is gathered in one place, at any size.
+(Murtagh, 1983), so such merges can be made in any order and in parallel. The state is a table with
+a row per pair of clusters. Each pass finds every cluster's nearest by an aggregation, and deals
+those that are due to merge at about the same height into strips of bounded size. Every strip makes
+all the mutual merges among its own clusters, and joins move the table's rows to the merged
+clusters. Nothing is collected, and every size takes this one path.
 
 A pair's row holds the sum of the squared distances between the two clusters' documents. Merging is
 then plain addition, and Ward's distance follows from the sums and the sizes. A cluster is named by
@@ -11,24 +13,35 @@ its smallest document index.
 """
 
 import logging
+import math
+from dataclasses import replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.components import label_components
+from cellartext.operators.components import label_components, lowest_connected
 from cellartext.operators.distances import DECIMALS, DistanceMatrix
 from cellartext.operators.joins import lookup_join
+from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import Stored, store, store_as_table
 
 log = logging.getLogger(__name__)
 
-# Each end of a pair has its size n, and the sum of the squared distances within it.
+# A strip has the clusters of this many wished-for merges, or fewer if they have too many pairs.
+STRIP_MERGES = 128
+STRIP_PAIRS = 2**21
+
+# Each end of a pair has its name, its size n, and the sum of the squared distances within it.
+_A, _B = ("a", "a_n", "a_within"), ("b", "b_n", "b_within")
 _SPREAD = "2 * a_n * b_n * sums - (b_n * b_n * a_within + a_n * a_n * b_within)"
-_MERGE = f"""struct(
-    round(sqrt(greatest({_SPREAD}, 0) / (a_n * b_n * (a_n + b_n))), {DECIMALS}) AS height,
-    a, b, a_n + b_n AS n, a_within + b_within + 2 * sums AS within
-)"""
+_RANK = f"rint(sqrt(greatest({_SPREAD}, 0) / (a_n * b_n * (a_n + b_n))) * 1e{DECIMALS})"
+_MOVE_SCHEMA = """
+    node bigint, cluster struct<name: bigint, n: double, within: double>,
+    partner bigint, height double, n_documents bigint
+"""
 
 
 def ward_merges(distances: DistanceMatrix) -> DataFrame:
@@ -39,13 +52,15 @@ def ward_merges(distances: DistanceMatrix) -> DataFrame:
     single = ("1D AS a_n", "0D AS a_within", "1D AS b_n", "0D AS b_within")
     pairs = store(distances.index_pairs().selectExpr("a", "b", "pow(distance, 2) AS sums", *single))
     merges = [pairs.frame.selectExpr("a", "b", "0D AS height", "0L AS n_documents").limit(0)]
-    while pairs.rows:
-        moves = store(_moves(pairs.frame))
+    while n_before := pairs.rows:
+        moves = store(_strips(pairs).groupBy("strip").applyInArrow(_merge_in_strip, _MOVE_SCHEMA))
         made = moves.frame.where("node != cluster.name")
-        merges.append(made.selectExpr("cluster.name", "node", "height", "bigint(cluster.n)"))
+        merges.append(made.select("partner", "node", "height", "n_documents"))
         pairs = store_as_table(_moved(pairs.frame, moves.select("node", "cluster")))
         log.debug("A Ward pass leaves %d pairs of clusters", pairs.rows)
-    return store_as_table(reduce(DataFrame.union, merges).hint("rebalance")).frame
+        if pairs.rows == n_before:
+            raise ArithmeticError("No two clusters are each other's nearest.")
+    return reduce(DataFrame.union, merges)
 
 
 def merge_tree(distances: DistanceMatrix, merges: DataFrame) -> DataFrame:
@@ -62,15 +77,60 @@ def cut_tree(distances: DistanceMatrix, merges: DataFrame, k: int) -> DataFrame:
     return label_components(documents, "index", made.union(documents.select("index", "index")))
 
 
-def _moves(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``cluster`` that it is after this pass, and the merge's ``height``."""
-    ends = "stack(2, a, a_n, a_within, b, b_n, b_within) AS (name, n, within)"
-    offers = pairs.selectExpr(f"{_MERGE} AS merge", "*").selectExpr("merge", ends)
-    best = offers.groupBy("name", "n", "within").agg(F.min("merge").alias("merge"))
-    wished = best.groupBy("merge").agg(F.expr("collect_list(struct(name, n, within)) AS wishers"))
-    merged = "struct(merge.a AS name, merge.n AS n, merge.within AS within)"
-    return wished.selectExpr("*", "explode(wishers) AS own").selectExpr(
-        "own.name AS node", f"if(size(wishers) = 2, {merged}, own) AS cluster", "merge.height"
+def _strips(pairs: Stored) -> DataFrame:
+    """Each pair in both directions, with the ``strip`` of its ``a``. Mutual pairs share a strip."""
+    both = f"stack(2, {', '.join(_A + _B + _B + _A)}) AS ({', '.join(_A + _B)})"
+    offers = pairs.frame.selectExpr(f"struct({_RANK} AS rank, a, b) AS merge", "sums", both)
+    best = offers.groupBy("a").agg(F.min("merge").alias("merge"))
+    wishes = best.groupBy("merge").agg(F.collect_list("a").alias("wishers"))
+    wished = number_rows(wishes, ["merge"], "place")
+    per_strip = max(1, min(STRIP_MERGES, STRIP_PAIRS // math.isqrt(8 * pairs.rows)))
+    dealt = wished.frame.selectExpr("explode(wishers) AS a", f"place div {per_strip} AS strip")
+    return lookup_join(offers.drop("merge"), replace(wished, frame=dealt), "a")
+
+
+def _merge_in_strip(pairs: pa.Table) -> pa.Table:
+    """Merge a strip's own clusters until no two of them are each other's nearest.
+
+    Each comes out with the ``cluster`` that it ends in and, if it gave up its name, with that
+    merge.
+    """
+    ends = [np.concatenate([pairs[a], pairs[b]]) for a, b in zip(_A, _B)]
+    names, first, columns = np.unique(ends[0], return_index=True, return_inverse=True)
+    size, within = ends[1][first], ends[2][first]
+    own, rows = np.unique(columns[: len(pairs)], return_inverse=True)
+    sums, stale = np.zeros((len(own), len(names))), np.arange(len(own))
+    sums[rows, columns[len(pairs) :]], sums[stale, own] = pairs["sums"], within[own]
+
+    merged = np.zeros(len(names), bool)
+    partner, height = np.full(len(names), -1), np.zeros(len(own))
+    while len(stale):
+        n = size[own[stale], None]
+        spread = 2 * n * size * sums[stale] - (size**2 * within[own[stale], None] + n**2 * within)
+        heights = np.sqrt(np.maximum(spread, 0) / (n * size * (n + size))).round(DECIMALS)
+        heights[:, merged] = heights[np.arange(len(stale)), own[stale]] = np.inf
+        partner[own[stale]], height[stale] = heights.argmin(axis=1), heights.min(axis=1)
+
+        b = own[~merged[own] & (partner[own] < own) & (partner[partner[own]] == own)]
+        a = partner[b]
+        row_a, row_b = np.searchsorted(own, a), np.searchsorted(own, b)
+        sums[row_a] += sums[row_b]
+        sums[:, a] += sums[:, b]
+        sums[:, b] = 0
+        size[a] = size[b] = size[a] + size[b]
+        within[a], merged[b] = sums[row_a, a], True
+        stale = np.flatnonzero(~merged[own] & np.isin(partner[own], [a, b]))
+
+    last = lowest_connected(len(names), np.flatnonzero(merged), partner[merged])[own]
+    cluster = pa.record_batch({"name": names[last], "n": size[last], "within": within[last]})
+    return pa.table(
+        {
+            "node": names[own],
+            "cluster": cluster.to_struct_array(),
+            "partner": names[partner[own]],
+            "height": height,
+            "n_documents": size[own].astype(np.int64),
+        }
     )
 
 
@@ -80,6 +140,5 @@ def _moved(pairs: DataFrame, moves: Stored) -> DataFrame:
     ordered = pairs.where("new_a.name != new_b.name").selectExpr(
         "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b", "sums"
     )
-    ends = ("a", "a_n", "a_within", "b", "b_n", "b_within")
-    flat = ordered.select("a.*", "b.*", "sums").toDF(*ends, "sums")
-    return flat.groupBy(*ends).agg(F.sum("sums").alias("sums"))
+    flat = ordered.select("a.*", "b.*", "sums").toDF(*_A, *_B, "sums")
+    return flat.groupBy(*_A, *_B).agg(F.sum("sums").alias("sums"))
