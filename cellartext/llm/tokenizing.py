@@ -10,7 +10,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
@@ -46,9 +46,10 @@ _WORD_SPLIT = {
 }
 # Pairs of bytes between which both supported splits end a token: a letter and a line end or
 # punctuation, or a visible ASCII character and a space.
-_GAP = re.compile(rb"[A-Za-z][\n.,;:!?]|[!-~] ")
+_GAP = re.compile(rb"[A-Za-z][\n!-/:;?]|[!-~] ")
 # First bytes of characters that are not white space. A space before one of them starts a token.
 _VISIBLE = re.compile(rb"[!-~\xC3-\xE0\xE4-\xF4]")
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,7 @@ class TokenizerFile:
         if self.library != "tokenizers":
             return None
         config = json.loads(self.content)
-        has_plain_specials = not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
-            or " " in token["content"] or _GAP.search(token["content"].encode())
-            or not token["content"].isprintable()
-            for token in config["added_tokens"]
-        )
-        if config["model"].get("type") != "BPE" or not has_plain_specials:
+        if config["model"].get("type") != "BPE" or any(map(_defies_cuts, config["added_tokens"])):
             return None
         normalizer, split = config["normalizer"], config["pre_tokenizer"] or {}
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -102,18 +97,19 @@ class TokenizerFile:
 
     def shared(self, spark: SparkSession) -> Callable[[], "Encoder"]:
         """Broadcast the file. In tasks, the result gives the worker's encoder."""
-        settings = self.library, self.content, self.split_style() is not None
+        settings = self.library, self.content, self.split_style()
         return per_worker(spark, settings, lambda given: Encoder(*given))
 
 
 class Encoder:
     """Encodes without begin or end tokens, truncation or padding."""
 
-    def __init__(self, library: str, content: bytes, may_cut: bool) -> None:
-        load = _load_tokenizers if library == "tokenizers" else _load_sentencepiece
-        self._encode_all = load(content)
-        self._may_cut = may_cut
-        self._memo: dict[str, bytes] = {}
+    def __init__(self, library: str, content: bytes, split_style: str | None) -> None:
+        if library == "tokenizers":
+            self._memo = _Memo(_load_tokenizer(content, split_style))
+        else:
+            self._memo = _Memo(SentencePieceProcessor(model_proto=content).encode)
+        self._may_cut = split_style is not None
         self._is_gap = np.array([bool(_GAP.match(pair.to_bytes(2))) for pair in range(2**16)])
         self._is_visible = np.array([bool(_VISIBLE.match(byte.to_bytes())) for byte in range(2**8)])
 
@@ -140,37 +136,48 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbered = as_binaries(Ragged(data, cuts)).view(pa.string()).dictionary_encode()
-        packed = self._packed_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._memo.__getitem__, distinct))
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return (
             Ragged(numbered.indices.to_numpy(), np.searchsorted(cuts, bounds)),
             Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint32), lengths),
         )
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        packed = list(map(self._memo.get, pieces))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._encode_all([pieces[place] for place in unseen])):
-            packed[place] = array("I", ids).tobytes()
-            if len(self._memo) < MEMO_PIECES and len(pieces[place]) <= MEMO_PIECE_CHARS:
-                self._memo[pieces[place]] = packed[place]
+
+class _Memo(dict):
+    """The ids of each piece as packed 32-bit integers, encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("I", self._encode(piece)).tobytes()
+        if len(self) < MEMO_PIECES and len(piece) <= MEMO_PIECE_CHARS:
+            self[piece] = packed
         return packed
 
 
-def _load_tokenizers(content: bytes) -> Callable[[list[str]], Iterator[list[int]]]:
+def _defies_cuts(added_token: dict) -> bool:
+    """Whether a special string could span a gap, depend on its neighbours or hide in a word."""
+    content = added_token["content"]
+    has_options = any(added_token[key] for key in ("lstrip", "rstrip", "single_word", "normalized"))
+    return has_options or " " in content or content.isalpha() or bool(_GAP.search(content.encode()))
+
+
+def _load_tokenizer(content: bytes, split_style: str | None) -> Callable[[str], list[int]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
-    def encode_all(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 64):
-            some = tokenizer.encode_batch_fast(texts[start : start + 64], add_special_tokens=False)
-            yield from (encoding.ids for encoding in some)
-
-    return encode_all
-
+    def encode(text: str) -> list[int]:
+        # What the steps before the model make of a plain word is known, and they take most time.
+        if split_style and _PLAIN_WORD.fullmatch(text):
+            word = text.replace(" ", "Ġ") if split_style == "bytes" else text.lstrip().lower()
+            return [token.id for token in model.tokenize(word)]
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-def _load_sentencepiece(content: bytes) -> Callable[[list[str]], Iterator[list[int]]]:
-    processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: map(processor.encode, texts)
+    return encode

@@ -35,7 +35,7 @@ def library(name):
 def awkward_texts(count):
     chance = random.Random(7)
     pieces = [
-        *"aZ9.,;:!?'_|\n\t\r\x00\x1c\x85\xa0\u0301\u1680\u2003\u3000éİΣß山🍷",
+        *"aZ9.,;:!?'_|%-\n\t\r\x00\x1c\x85\xa0\u0301\u1680\u2003\u3000éİΣß山🍷",
         *[" "] * 8, "  ", "'s", "'ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>",
     ]
     return ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(count)]
@@ -45,7 +45,7 @@ def awkward_texts(count):
 def test_ids_of_remembered_pieces_equal_those_of_whole_texts(name, style):
     file = TokenizerFile.read(name)
     assert file.split_style() == style
-    encoder, texts = Encoder(file.library, file.content, bool(style)), awkward_texts(20_000)
+    encoder, texts = Encoder(file.library, file.content, style), awkward_texts(20_000)
     for part in (slice(0, 1), slice(1, 9000), slice(9000, None)):
         expected = list(map(library(name), texts[part]))
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[part]).lists()] == expected
