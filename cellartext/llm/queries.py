@@ -13,7 +13,7 @@ from cellartext.llm.licences import distinct_labels, scan_licences
 from cellartext.llm.mixing import cycle_weights, plan_mix
 from cellartext.llm.near_duplicates import near_duplicates
 from cellartext.llm.quality import assess_quality
-from cellartext.llm.reply_trees import best_paths, chain_turns
+from cellartext.llm.reply_trees import paths_of_turns
 from cellartext.llm.tables import read_documents, read_table
 from cellartext.llm.token_counts import count_tokens
 from cellartext.llm.token_files import read_token_files, write_token_files
@@ -136,7 +136,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as one training text with its loss mask."""
     turns = read_table(spark, data_dir, "conversations")
-    return format_conversations(best_paths(chain_turns(turns)))
+    return format_conversations(paths_of_turns(turns))
 
 
 def _is_held_out() -> Column:

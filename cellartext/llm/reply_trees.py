@@ -11,23 +11,11 @@ are shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellartext.llm.columns import record
+from cellartext.llm.columns import digest, record
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.storing import checkpoint, store_as_table
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``(conv_id, turn, role, text)`` as messages that each reply to the one before.
-
-    All rows stay, repeated ones too. Gaps in ``turn`` don't matter, a null turn comes last, and
-    rows with the same turn are ordered by role and a hash of the text.
-    """
-    order = ["conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.xxhash64("text")]
-    numbered = number_rows(turns.select("conv_id", "turn", "role", "text"), order, "message_id")
-    # A conversation's first message points into another conversation, which makes it a root.
-    return numbered.frame.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
-
-
 def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The messages on the ``n_branches`` best root-to-leaf paths of each conversation.
 
@@ -40,10 +28,41 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     as 0, and a null ``conv_id`` is one conversation. Of rows with the same ids the best scored
     stays. Messages in or below a cycle of replies lie on no path. No rows give no rows.
     """
+    links = messages.select("conv_id", "message_id", "parent_id", "score", _content())
+    return _with_texts(_chosen_links(links, n_branches), messages)
+
+
+def paths_of_turns(turns: DataFrame) -> DataFrame:
+    """Like :func:`best_paths`, for ``(conv_id, turn, role, text)`` that each answer the one before.
+
+    All rows stay, repeated ones too. Gaps in ``turn`` don't matter, a null turn comes last, and
+    rows with the same turn are ordered by role and a digest of the text.
+    """
+    narrow = checkpoint(turns.select("conv_id", "turn", "role", _content()))
+    order = ["conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "content"]
+    numbered = number_rows(narrow, order, "message_id").frame
+    # A conversation's first message points into another conversation, which makes it a root.
+    links = numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    return _with_texts(_chosen_links(links, n_branches=1), turns)
+
+
+def _content() -> Column:
+    """What stands for a message's role and text until the paths are chosen."""
+    return digest(F.to_json(F.struct("role", "text"))).alias("content")
+
+
+def _with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    key = F.struct("conv_id", "content").alias("key")
+    contents = messages.select("conv_id", "role", "text", _content()).select(key, "role", "text")
+    joined = checkpoint(paths.select("*", key)).join(contents.dropDuplicates(["key"]), "key")
+    return joined.drop("key", "content")
+
+
+def _chosen_links(links: DataFrame, n_branches: int) -> DataFrame:
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id")
-    by_id = messages.groupBy(_node("conv_id", "message_id").alias("node"))
-    distinct = by_id.agg(F.max(F.struct(score, parent_id, "role", "text")).alias("message"))
+    parent_id = F.col("parent_id").cast(links.schema["message_id"].dataType).alias("parent_id")
+    by_id = links.groupBy(_node("conv_id", "message_id").alias("node"))
+    distinct = by_id.agg(F.max(F.struct(score, parent_id, "content")).alias("message"))
     nodes = store_as_table(distinct.select("node", "message.*")).frame
     parent = F.when(F.isnotnull("parent_id"), _node("node.conv_id", "parent_id")).alias("above")
     first_steps = nodes.select("node", parent, F.lit(1).cast("long").alias("length"), "score")
@@ -65,8 +84,8 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
         higher = on_paths.where(position >= 0).withColumn("position", position)
         ancestors = higher.join(jump, "node").drop("node").withColumnRenamed("above", "node")
         on_paths = on_paths.unionByName(ancestors)
-    return checkpoint(on_paths).join(nodes, "node").select(
-        "node.conv_id", "branch", "branch_score", "position", "role", "text"
+    return on_paths.join(nodes, "node").select(
+        "node.conv_id", "branch", "branch_score", "position", "content"
     )
 
 

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from cellartext.llm.chat_template import format_conversations, read_loss_texts, read_turns
-from cellartext.llm.reply_trees import best_paths, chain_turns
+from cellartext.llm.reply_trees import best_paths, paths_of_turns
 from tests.llm.support import with_clashes
 from tests.support import frame, rows_of
 
@@ -60,7 +60,7 @@ def test_no_text_can_forge_a_turn_or_escape_the_loss_mask(spark):
         for _ in range(600)
     ]
     rows = [(n // 6, n * 10, *turn) for n, turn in enumerate(turns)]
-    found = read_back(best_paths(chain_turns(frame(spark, chance.sample(rows, 600), TURNS))))
+    found = read_back(paths_of_turns(frame(spark, chance.sample(rows, 600), TURNS)))
     for conv in range(100):
         own = turns[6 * conv : 6 * conv + 6]
         assert found[conv, 1] == (own, [text for role, text in own if role == "assistant"])
@@ -70,8 +70,8 @@ def test_odd_turns(spark):
     long = "é" * 500_000
     rows = [(1, None, None, "last"), (1, 0, "assistant", None), *[(1, 3, "assistant", long)] * 2]
     turns = with_clashes(frame(spark, [*rows, (None, 0, "user", "")], TURNS), "score", "parent_id")
-    assert read_back(best_paths(chain_turns(turns))) == {
+    assert read_back(paths_of_turns(turns)) == {
         (1, 1): ([("assistant", ""), *[("assistant", long)] * 2, ("", "last")], ["", long, long]),
         (None, 1): ([("user", "")], []),
     }
-    assert read_back(best_paths(chain_turns(turns.limit(0)))) == {}
+    assert read_back(paths_of_turns(turns.limit(0))) == {}
