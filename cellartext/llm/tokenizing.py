@@ -9,10 +9,10 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cellartext.llm.arrays import (
+    GOLDEN,
     Ragged,
     as_binaries,
     bytes_of,
@@ -33,8 +34,8 @@ from cellartext.llm.arrays import (
 )
 
 MAX_FILE_BYTES = 64 * 2**20
-# Each Python worker remembers the ids of this many pieces, if they are this short.
-MEMO_PIECES, MEMO_PIECE_CHARS = 2**20, 32
+# Each Python worker remembers pieces in 2 ** this many slots, and starts anew after so many ids.
+MEMO_BITS, MEMO_IDS = 22, 2**23
 
 _SPACE_RUNS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The usual split pattern of word-level BPE, which drops all white space.
@@ -44,12 +45,15 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-# Pairs of bytes between which both supported splits end a token: a letter and a line end or
-# punctuation, or a visible ASCII character and a space.
-_GAP = re.compile(rb"[A-Za-z][\n!-/:;?]|[!-~] ")
-# First bytes of characters that are not white space. A space before one of them starts a token.
-_VISIBLE = re.compile(rb"[!-~\xC3-\xE0\xE4-\xF4]")
-_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+# Classes of bytes. A visible byte starts a character that is surely no white space.
+_LETTER, _STOP, _GRAPHIC = rb"[A-Za-z]", rb"[\n!-/:;?]", rb"[!-~]"
+_VISIBLE = rb"[!-~\xC3-\xE0\xE4-\xF4]"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level BPE writes the bytes that Latin-1 can't print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN_AS = [0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(0x100)]
+# A memo key has 16 bytes: a shorter piece and its size. These masks cut it to each size.
+_KEY_MASKS = (0xFF * np.tri(17, 16, -1, np.uint8)).view("<i8").T.copy()
 
 
 @dataclass(frozen=True)
@@ -106,64 +110,75 @@ class Encoder:
 
     def __init__(self, library: str, content: bytes, split_style: str | None) -> None:
         if library == "tokenizers":
-            self._memo = _Memo(_load_tokenizer(content, split_style))
+            self._encode = _load_tokenizer(content, split_style)
         else:
-            self._memo = _Memo(SentencePieceProcessor(model_proto=content).encode)
+            self._encode = SentencePieceProcessor(model_proto=content).encode
         self._may_cut = split_style is not None
-        self._is_gap = np.array([bool(_GAP.match(pair.to_bytes(2))) for pair in range(2**16)])
-        self._is_visible = np.array([bool(_VISIBLE.match(byte.to_bytes())) for byte in range(2**8)])
+        # A slot holds the two halves of a key, and ``start << 32 | count`` of the piece's ids.
+        self._memo = np.zeros((2**MEMO_BITS, 3), np.int64)
+        self._ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        pieces, known = self._pieces(texts)
-        lengths = known.lengths()[pieces.values]
-        ids = known.values[ranges(known.offsets[pieces.values], lengths)]
-        return Ragged(ids, offsets_of(lengths)[pieces.offsets])
+        spans, firsts = self._spans(texts)
+        counts = spans & (2**32 - 1)
+        return Ragged(self._ids.take(ranges(spans >> 32, counts)), offsets_of(counts)[firsts])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        pieces, known = self._pieces(texts)
-        return np.diff(offsets_of(known.lengths()[pieces.values])[pieces.offsets])
+        spans, firsts = self._spans(texts)
+        return np.diff(offsets_of(spans & (2**32 - 1))[firsts])
 
-    def _pieces(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """Each text as numbers of distinct pieces, and the ids of each such piece."""
+    def _spans(self, texts: pa.Array) -> Ragged:
+        """For each piece of each text, where its ids are. Unseen pieces are encoded once."""
+        if len(self._ids) > MEMO_IDS:
+            self._memo[:], self._ids = 0, self._ids[:0]
         data, bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & self._is_visible[data[1:]]
-            is_cut[bounds[bounds > 0] - 1] = False
-            is_cut[1:-1] |= self._is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        numbered = as_binaries(Ragged(data, cuts)).view(pa.string()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memo.__getitem__, distinct))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return (
-            Ragged(numbered.indices.to_numpy(), np.searchsorted(cuts, bounds)),
-            Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint32), lengths),
-        )
-
-
-class _Memo(dict):
-    """The ids of each piece as packed 32-bit integers, encoded when it is first asked for."""
-
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self._encode(piece)).tobytes()
-        if len(self) < MEMO_PIECES and len(piece) <= MEMO_PIECE_CHARS:
-            self[piece] = packed
-        return packed
+        raw = data.tobytes()
+        cuts = _cuts(raw, bounds) if self._may_cut else np.unique(bounds)
+        eights = np.ndarray(len(raw) + 9, "<i8", raw + bytes(16), strides=1)
+        sizes = np.minimum(np.diff(cuts), 16)
+        low = eights[cuts[:-1]] & _KEY_MASKS[0].take(sizes)
+        high = (eights[8:][cuts[:-1]] & _KEY_MASKS[1].take(sizes)) << 8 | sizes
+        mixed = (low ^ (low >> 29) ^ high * 31).view(np.uint64) * GOLDEN
+        slots = (mixed >> (64 - MEMO_BITS)).view(np.int64)
+        known_low, known_high, spans = self._memo.take(slots, axis=0).T
+
+        unseen = np.flatnonzero((known_low != low) | (known_high != high))
+        pieces = as_binaries(Ragged(data, cuts)).view(pa.string()).take(unseen).dictionary_encode()
+        encoded = list(map(self._encode, pieces.dictionary.to_numpy(zero_copy_only=False)))
+        counts = np.fromiter(map(len, encoded), np.int64)
+        starts = len(self._ids) + offsets_of(counts)[:-1]
+        spans[unseen] = (starts << 32 | counts)[pieces.indices.to_numpy()]
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        short = unseen[sizes[unseen] < 16]
+        self._memo[slots[short]] = np.column_stack([low[short], high[short], spans[short]])
+        return Ragged(spans, np.searchsorted(cuts, bounds))
+
+
+def _cuts(raw: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and the places inside them where both supported splits end a token."""
+
+    def where(pattern: bytes) -> np.ndarray:
+        table = bytes(bool(re.match(pattern, byte.to_bytes())) for byte in range(256))
+        return np.frombuffer(raw.translate(table), bool)
+
+    space, graphic, visible = where(b" "), where(_GRAPHIC), where(_VISIBLE)
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[:-2] = space[:-1] & visible[1:]
+    is_cut[bounds[bounds > 0] - 1] = False
+    is_cut[1:-1] |= graphic[:-1] & space[1:] | where(_LETTER)[:-1] & where(_STOP)[1:]
+    is_cut[2:-1] |= graphic[:-2] & where(b"\n")[1:-1] & visible[2:]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _defies_cuts(added_token: dict) -> bool:
     """Whether a special string could span a gap, depend on its neighbours or hide in a word."""
     content = added_token["content"]
     has_options = any(added_token[key] for key in ("lstrip", "rstrip", "single_word", "normalized"))
-    return has_options or " " in content or content.isalpha() or bool(_GAP.search(content.encode()))
+    has_gap = re.search(rb"\s|" + _LETTER + _STOP, content.encode())
+    return has_options or bool(has_gap) or content.isalpha()
 
 
 def _load_tokenizer(content: bytes, split_style: str | None) -> Callable[[str], list[int]]:
@@ -176,8 +191,9 @@ def _load_tokenizer(content: bytes, split_style: str | None) -> Callable[[str],
     def encode(text: str) -> list[int]:
         # What the steps before the model make of a plain word is known, and they take most time.
         if split_style and _PLAIN_WORD.fullmatch(text):
-            word = text.replace(" ", "Ġ") if split_style == "bytes" else text.lstrip().lower()
-            return [token.id for token in model.tokenize(word)]
+            word = text if split_style == "bytes" else text.lstrip().lower()
+            shown = word.encode().decode("latin-1").translate(_SHOWN_AS)
+            return [token.id for token in model.tokenize(shown)]
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     return encode

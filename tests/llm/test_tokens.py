@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cellartext.llm import arrays, queries, rans, token_files
+from cellartext.llm import arrays, queries, rans, token_files, tokenizing
 from cellartext.llm.token_counts import count_tokens
 from cellartext.llm.token_files import read_token_files, write_token_files
 from cellartext.llm.tokenizing import Encoder, TokenizerFile
@@ -35,18 +35,22 @@ def library(name):
 def awkward_texts(count):
     chance = random.Random(7)
     pieces = [
-        *"aZ9.,;:!?'_|%-\n\t\r\x00\x1c\x85\xa0\u0301\u1680\u2003\u3000éİΣß山🍷",
-        *[" "] * 8, "  ", "'s", "'ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>",
+        *"aZ9.,;:!?'_|%-\n\t\r\x00\x1c\x85\xa0\u0301\u1680\u2003\u3000éÀíÞ×İΣß山🍷",
+        *[" "] * 8, "  ", "'s", "'ll", "word", "thirteenchars",
+        "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>",
     ]
     return ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(count)]
 
 
 @pytest.mark.parametrize(("name", "style"), [(BYTES, "bytes"), (WORDS, "words"), (PIECES, None)])
-def test_ids_of_remembered_pieces_equal_those_of_whole_texts(name, style):
+@pytest.mark.parametrize(("bits", "n_ids"), [(tokenizing.MEMO_BITS, tokenizing.MEMO_IDS), (4, 100)])
+def test_ids_of_remembered_pieces_equal_those_of_whole_texts(monkeypatch, name, style, bits, n_ids):
+    monkeypatch.setattr(tokenizing, "MEMO_BITS", bits)
+    monkeypatch.setattr(tokenizing, "MEMO_IDS", n_ids)
     file = TokenizerFile.read(name)
     assert file.split_style() == style
     encoder, texts = Encoder(file.library, file.content, style), awkward_texts(20_000)
-    for part in (slice(0, 1), slice(1, 9000), slice(9000, None)):
+    for part in (slice(0, 1), slice(1, 9), slice(9, 9000), slice(9000, None)):
         expected = list(map(library(name), texts[part]))
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[part]).lists()] == expected
         assert encoder.count(pa.array(texts)[part]).tolist() == list(map(len, expected))
