@@ -201,11 +201,11 @@ def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> pa.Table:
     corner = _corner(vectors)
     starts = [column[0].as_py() for column in corner.columns]
     sides = [(start <= document) & (document < start + block_size) for start in starts]
-    shared = np.intersect1d(*(cells.column[side] for side in sides))
-    is_shared, position = np.isin(cells.column, shared), np.searchsorted(shared, cells.column)
+    in_both = np.logical_and(*(cells.column_sums(side, 0) for side in sides))
+    is_shared, position = in_both[cells.column], in_both.cumsum()[cells.column] - 1
 
     def dense(start: int, side: np.ndarray) -> np.ndarray:
-        block, kept = np.zeros((min(block_size, size - start), len(shared))), side & is_shared
+        block, kept = np.zeros((min(block_size, size - start), in_both.sum())), side & is_shared
         block[document[kept] - start, position[kept]] = cells.value[kept]
         return block
 

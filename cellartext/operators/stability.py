@@ -12,6 +12,7 @@ are summed up independently. Density is 1 / reach.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cellartext.operators.components import connected_components, move_edges
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import store, store_as_table
+from cellartext.operators.storing import Stored, store, store_as_table
+from cellartext.session import run_together
 
 # What becomes of each piece that joins a core. Pieces, cores and chosen clusters (``new_label``)
 # are named by their smallest documents. The last four fields describe the core at its basin's exit.
@@ -65,29 +67,41 @@ def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) ->
         # Equal reaches act together, so what comes no earlier than the exit joins the next basin.
         is_early = F.col("reach") < F.col("distance")
         by_basin = placed.where(is_early).groupBy("basin")
-        grown = store_as_table(
-            by_basin.applyInArrow(lambda rows: _grow(rows, min_points), from_arrow_schema(_OUTCOME))
+        outcomes = by_basin.applyInArrow(
+            lambda rows: _grow(rows, min_points), from_arrow_schema(_OUTCOME)
+        )
+        grown, above = run_together(
+            links.sparkSession,
+            partial(store_as_table, outcomes),
+            partial(_next_level, stored, exits),
         )
         members = lookup_join(members, grown.select("piece", "core", "new_label"), "piece").select(
             "index",
             F.coalesce("core", "piece").alias("piece"),
             F.coalesce("new_label", "label").alias("label"),
         )
-        if not stored.rows:
+        if above is None:
             break
-        basins = store(connected_components(exits.frame.select("basin", "other")))
+        basins, stored = above
         cores = grown.frame.where("piece = core").select(pieces.columns)
         going_on = cores.union(placed.where(~is_early).select(pieces.columns))
         moved = lookup_join(going_on, basins.renamed(node="basin"), "basin")
         pieces = store_as_table(moved.drop("basin").withColumnRenamed("component", "basin")).frame
-        between = move_edges(stored.frame, basins.renamed(component="parent")).groupBy("a", "b")
-        stored = store_as_table(between.agg(F.min("distance").alias("distance")))
 
     labelled = store_as_table(members.dropna(subset="label")).frame
     numbers = number_rows(labelled.select("label").distinct(), ["label"], "cluster", start=1)
     return lookup_join(labelled, numbers, "label").select("index", F.col("cluster").cast("int"))
 
 
+def _next_level(links: Stored, exits: Stored) -> tuple[Stored, Stored] | None:
+    """The basin that each one joins, and the shortest links between those. None without links."""
+    if not links.rows:
+        return None
+    basins = store(connected_components(exits.frame.select("basin", "other")))
+    between = move_edges(links.frame, basins.renamed(component="parent")).groupBy("a", "b")
+    return basins, store_as_table(between.agg(F.min("distance").alias("distance")))
+
+
 def _grow(arrivals: pa.Table, min_points: int) -> pa.Table:
     """Inside a task: let one basin's pieces join its core, and note which clusters are chosen."""
     rows = arrivals.sort_by("reach").to_pylist()

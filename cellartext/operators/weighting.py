@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.matrix import TermMatrix
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, ensure_stored, store
+from cellartext.operators.storing import Stored, checkpoint, ensure_stored, store
 from cellartext.operators.words import count_bags
 
 # A word is too sparse unless more than one in this many documents hold it (sparsity 0.999).
@@ -24,10 +24,10 @@ VECTORISER_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class TermFrequencies:
-    """A count table with ``tf``. Its documents may be of any size."""
+    """A table of ``counts``, and its ``cells`` with ``tf``. Its documents may be of any size."""
 
     cells: DataFrame
-    n_cells: int
+    counts: Stored
     n_documents: int
 
     @classmethod
@@ -37,7 +37,7 @@ class TermFrequencies:
         totals = store(stored.frame.groupBy("document").agg(F.sum("n").alias("total")))
         joined = lookup_join(stored.frame, totals, "document")
         cells = joined.withColumn("tf", F.col("n") / F.col("total")).drop("total")
-        return cls(cells, stored.rows, totals.rows)
+        return cls(cells, stored, totals.rows)
 
     @classmethod
     def of_short_documents(cls, counts: DataFrame) -> "TermFrequencies":
@@ -48,20 +48,23 @@ class TermFrequencies:
             "is_first": F.col("word") == F.min("word").over(whole),
         }
         stored = store(counts.withColumns(columns), n_documents=F.count_if("is_first"))
-        return cls(stored.frame.drop("is_first"), stored.rows, stored.metrics["n_documents"])
+        return cls(stored.frame.drop("is_first"), stored, stored.metrics["n_documents"])
 
     def tf_idf(self) -> DataFrame:
         """The cells of the words that aren't too sparse, with ``df``, ``idf`` and ``weight``."""
-        kept_words = store(_kept_words(self.cells, self.n_documents))
+        kept_words = store(_kept_words(self.counts.frame, self.n_documents))
         kept = lookup_join(self.cells, kept_words, "word", "inner")
         return kept.withColumn("weight", F.col("tf") * F.col("idf"))
 
     def tf_idf_matrix(self) -> TermMatrix:
-        """The weights of :meth:`tf_idf` as a matrix. Its vocabulary has ``df`` and ``idf``."""
-        vocabulary = _vocabulary(self.cells, self.n_documents)
+        """The weights of :meth:`tf_idf` as a matrix. Its vocabulary has ``df`` and ``idf``.
+
+        Every model reads the cells several times, so they are joined once and stored.
+        """
+        vocabulary = _vocabulary(self.counts.frame, self.n_documents)
         weight = (F.col("tf") * F.col("idf")).alias("value")
         cells = lookup_join(self.cells, vocabulary, "word").select("document", "term", weight)
-        return TermMatrix(cells, vocabulary, self.n_cells, pooled=True)
+        return TermMatrix(checkpoint(cells), vocabulary, self.counts.rows, pooled=True)
 
 
 def weigh_counts(counts: DataFrame | Stored) -> TermMatrix:
