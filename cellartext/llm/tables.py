@@ -13,11 +13,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     - ``labels``: doc_id, toxic (0 or 1), for some of the documents
     - ``benchmark``: item_id, text
     - ``conversations``: conv_id, turn, role, text
+    - ``messages``: conv_id, message_id, parent_id, score, role, text
     - ``pages``: page_id, url
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_sizes(spark: SparkSession, data_dir: str, *names: str) -> dict[str, int]:
+    """The full path and the bytes of each table, which tell its results from those of others."""
+    tables = (Location(spark, f"{data_dir}/{name}.parquet") for name in names)
+    return {table.full_name(): table.size() for table in tables}
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, ready for heavy work on every row."""
     size = Location(spark, f"{data_dir}/documents.parquet").size()

@@ -8,6 +8,9 @@ In every stage a null text counts as the empty one, texts of any length are read
 columns pass through whatever their names, and no rows give no rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from cellartext.llm.decontamination import find_contamination
 from cellartext.llm.mixing import apply_mix, cycle_weights, plan_mix
 from cellartext.llm.near_duplicates import drop_near_duplicates
 from cellartext.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, export_tokens, trained_toxicity
-from cellartext.llm.tables import read_documents, read_table
+from cellartext.llm.tables import read_documents, read_table, table_sizes
 from cellartext.llm.toxicity import score_toxicity
 from cellartext.session import new_work_folder
+from cellartext.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,17 +65,34 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents, and return the last one's result.
 
-    Each stage's Parquet table and the folder ``tokens`` go to ``output_dir``, which must be new. By
-    default it lies in the shared folder.
+    The stages write to ``output_dir``, by default a new folder in the shared one. A run that was
+    stopped at any moment goes on there with its first unfinished stage. Stages that were made from
+    other input tables are refused.
     """
-    docs, folder = read_documents(spark, sf_dir), output_dir or new_work_folder(spark)
+    docs, output_dir = read_documents(spark, sf_dir), output_dir or new_work_folder(spark)
+    origin = table_sizes(spark, sf_dir, "documents", "labels", "benchmark")
     for name, stage in STAGES:
-        options = {"output_dir": folder} if stage is write_tokens else {}
-        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempts = VersionedFolder(spark, f"{output_dir}/{name}")
+        attempts.require_origin(origin)
+        if not attempts.current():
+            attempts.publish(partial(_write_stage, stage, docs, sf_dir), origin=origin)
+        docs = spark.read.parquet(f"{stage_folder(spark, output_dir, name)}/rows")
     return docs
 
 
+def stage_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """Where a finished stage has its Parquet table ``rows``, and the last one its ``tokens``."""
+    finished = VersionedFolder(spark, f"{output_dir}/{name}").current()
+    if not finished:
+        raise FileNotFoundError(f"The stage {name} has not finished in {output_dir}.")
+    return finished[-1].path
+
+
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    options = {"output_dir": path} if stage is write_tokens else {}
+    stage(docs.sparkSession, docs, sf_dir, **options).write.parquet(f"{path}/rows")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text, and the whole row in a struct where no result column can replace any of it."""
     return docs.select("text", F.struct("*").alias("row"))

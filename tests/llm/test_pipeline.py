@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from cellartext.llm import queries
+from cellartext.llm.token_files import read_token_files
 from tests.llm.support import prose, with_clashes
 from tests.llm.test_tokens import BYTES, library
 from tests.support import frame, rows_of
@@ -60,6 +62,34 @@ def test_no_rows_give_no_rows(spark, folder, stage):
     assert stage(spark, frame(spark, [], SCHEMA), folder).collect() == []
 
 
+def test_a_stopped_run_goes_on_and_other_inputs_are_refused(
+    spark, folder, shared_dir, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    output_dir = str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(queries, "read_token_files", stop)
+        corpus_pipeline.run(spark, folder, output_dir)
+    assert list(tmp_path.glob("token_files/*/tokens/*.parquet"))
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.stage_folder(spark, output_dir, "token_files")
+
+    *finished, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in finished), last])
+    resumed = corpus_pipeline.run(spark, folder, output_dir)
+    mixed, written = (
+        corpus_pipeline.stage_folder(spark, output_dir, name) for name in ("mixing", "token_files")
+    )
+    doc_ids = rows_of(spark.read.parquet(f"{mixed}/rows").select("doc_id"))
+    assert doc_ids == [(n,) for n in range(100) if n % 4]
+    assert rows_of(resumed.select("doc_id")) == doc_ids
+    assert rows_of(read_token_files(spark, f"{written}/tokens").select("doc_id")) == doc_ids
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, shared_dir, output_dir)
+
+
 def test_the_files_hold_the_ids_of_the_surviving_shared_documents(spark, shared_dir):
     docs = spark.read.parquet(f"{shared_dir}/documents.parquet")
     texts, start = dict(docs.select("doc_id", "text").collect()), 0
