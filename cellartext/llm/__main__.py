@@ -7,6 +7,7 @@ JOBS = {
     job.__name__: job
     for job in (
         queries.benchmark_leaks,
+        queries.formatted_branches,
         queries.formatted_chats,
         queries.licence_scan,
         queries.near_duplicate_classes,

@@ -13,7 +13,7 @@ from cellartext.llm.licences import distinct_labels, scan_licences
 from cellartext.llm.mixing import cycle_weights, plan_mix
 from cellartext.llm.near_duplicates import near_duplicates
 from cellartext.llm.quality import assess_quality
-from cellartext.llm.reply_trees import paths_of_turns
+from cellartext.llm.reply_trees import best_paths, paths_of_turns
 from cellartext.llm.tables import read_documents, read_table
 from cellartext.llm.token_counts import count_tokens
 from cellartext.llm.token_files import read_token_files, write_token_files
@@ -125,10 +125,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.select("doc_id", "contaminated", n_items, "leaks")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule."""
-    listed = constant(URL_RULES, "array<struct<host: string, path: string, verdict: string>>")
-    rules = spark.range(1).select(F.inline(listed))
+def url_verdicts(spark: SparkSession, data_dir: str, rules_table: str = "") -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule.
+
+    ``rules_table`` names a table of ``(host, path, verdict)`` to use instead of ``URL_RULES``.
+    """
+    if rules_table:
+        rules = read_table(spark, data_dir, rules_table)
+    else:
+        listed = constant(URL_RULES, "array<struct<host: string, path: string, verdict: string>>")
+        rules = spark.range(1).select(F.inline(listed))
     judged = filter_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
@@ -139,5 +145,10 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(paths_of_turns(turns))
 
 
+def formatted_branches(spark: SparkSession, data_dir: str, n_branches: int = 1) -> DataFrame:
+    """The best scored branches of each reply tree in ``messages``, each as one training text."""
+    return format_conversations(best_paths(read_table(spark, data_dir, "messages"), n_branches))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
