@@ -30,6 +30,11 @@ class TermFrequencies:
     counts: Stored
     n_documents: int
 
+    @property
+    def n_cells(self) -> int:
+        """The number of rows of ``cells``."""
+        return self.counts.rows
+
     @classmethod
     def of(cls, counts: DataFrame | Stored) -> "TermFrequencies":
         """Totals are aggregated and joined back: a window would give each document one task."""
@@ -64,7 +69,7 @@ class TermFrequencies:
         vocabulary = _vocabulary(self.counts.frame, self.n_documents)
         weight = (F.col("tf") * F.col("idf")).alias("value")
         cells = lookup_join(self.cells, vocabulary, "word").select("document", "term", weight)
-        return TermMatrix(checkpoint(cells), vocabulary, self.counts.rows, pooled=True)
+        return TermMatrix(checkpoint(cells), vocabulary, self.n_cells, pooled=True)
 
 
 def weigh_counts(counts: DataFrame | Stored) -> TermMatrix:
