@@ -2,18 +2,23 @@
 
 Each self-join doubles how far every message has looked towards its root, so a depth of d takes
 about log2(d) joins, of ids and scores only. The leaves then know their paths' scores and are
-ranked. The same jumps lead from the chosen leaves to their ancestors, and only those messages'
-texts are joined. A tree never has to fit into a task: a message with very many replies meets only
-joins that adaptive execution splits, and a conversation's leaves are cut to the best before they
-are shuffled.
+ranked. The same jumps lead from the chosen leaves to their ancestors. Only then do the texts move,
+in one shuffle by conversation that also serves for formatting.
+
+A tree never has to fit into a task. A message with very many replies meets only joins that adaptive
+execution splits, and a large tree is cut to its best leaves, and its texts to those of the chosen
+paths, before they are brought together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellartext.llm.columns import digest, record
+from cellartext.llm.columns import digest, or_empty, record
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import checkpoint, store_as_table
+from cellartext.operators.storing import checkpoint, store, store_as_table
+
+# About what a shuffled message takes besides its text.
+_ROW_BYTES = 128
 
 
 def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
@@ -52,10 +57,36 @@ def _content() -> Column:
 
 
 def _with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Put the ``role`` and ``text`` in place of each ``content``, partitioned by conversation.
+
+    A window does this join, because unlike a join it keeps the partitioning that formatting needs.
+    """
+    paths = checkpoint(paths)
+    said = messages.select("conv_id", _content(), F.struct("role", "text").alias("message"))
+    both = paths.unionByName(_prune_large_trees(said, paths), allowMissingColumns=True)
+    same_content = Window.partitionBy("conv_id", "content").orderBy(F.asc_nulls_first("branch"))
+    message = F.first("message").over(same_content.rowsBetween(Window.unboundedPreceding, 0))
+    filled = both.repartition("conv_id").withColumn("message", message)
+    return filled.where("branch IS NOT NULL").select(*paths.drop("content").columns, "message.*")
+
+
+def _prune_large_trees(said: DataFrame, paths: DataFrame) -> DataFrame:
+    """Cut each tree with more than one task's share of the text down to its chosen messages.
+
+    Only the hashes of such trees' ids are broadcast, and there are fewer of them than tasks.
+    """
+    n_tasks = int(said.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tree = F.xxhash64("conv_id").alias("tree")
+    n_bytes = F.sum(F.octet_length(or_empty("message.text")) + _ROW_BYTES).alias("n_bytes")
+    sizes = store(said.groupBy(tree).agg(n_bytes), total=F.sum("n_bytes"), most=F.max("n_bytes"))
+    if not sizes.rows or sizes.metrics["most"] * n_tasks <= sizes.metrics["total"]:
+        return said
+    large = F.broadcast(sizes.frame.where(F.col("n_bytes") > sizes.metrics["total"] // n_tasks))
     key = F.struct("conv_id", "content").alias("key")
-    contents = messages.select("conv_id", "role", "text", _content()).select(key, "role", "text")
-    joined = checkpoint(paths.select("*", key)).join(contents.dropDuplicates(["key"]), "key")
-    return joined.drop("key", "content")
+    keyed = said.select("*", tree, key)
+    distinct = keyed.join(large, "tree", "semi").dropDuplicates(["key"])
+    chosen = distinct.join(paths.select(key).distinct(), "key", "semi")
+    return keyed.join(large, "tree", "anti").unionByName(chosen).select(*said.columns)
 
 
 def _chosen_links(links: DataFrame, n_branches: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Reply trees and the chat template. All chat turns here are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from cellartext.llm.chat_template import format_conversations, read_loss_texts, read_turns
-from cellartext.llm.reply_trees import best_paths, paths_of_turns
+from cellartext.llm.reply_trees import _content, _prune_large_trees, best_paths, paths_of_turns
 from tests.llm.support import with_clashes
 from tests.support import frame, rows_of
 
@@ -75,3 +76,23 @@ def test_odd_turns(spark):
         (None, 1): ([("user", "")], []),
     }
     assert read_back(paths_of_turns(turns.limit(0))) == {}
+
+
+def test_texts_are_shuffled_once_from_messages_to_formatted_rows(spark):
+    rows = [(conv, turn, "user", f"text {turn}") for conv in range(40) for turn in range(2)]
+    formatted = format_conversations(paths_of_turns(frame(spark, rows, TURNS)))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)", plan) == ["conv_id"]
+
+
+def test_a_large_tree_is_cut_to_its_chosen_texts_before_it_meets_in_a_task(spark):
+    replies = [(None, n, 0, float(n), "assistant", f"reply {n % 500}") for n in range(1, 2000)]
+    roots = [(conv, 0, None, 0.0, "user", "question") for conv in (None, *range(30))]
+    messages = frame(spark, roots + replies, MESSAGES)
+    found = read_back(best_paths(messages))
+    assert len(found) == 31
+    assert found[None, 1] == ([("user", "question"), ("assistant", "reply 499")], ["reply 499"])
+
+    said = messages.select("conv_id", _content(), F.struct("role", "text").alias("message"))
+    chosen = said.where(F.col("message.text").isin("question", "reply 499"))
+    assert _prune_large_trees(said, chosen).where("conv_id IS NULL").count() == 2
