@@ -1,9 +1,10 @@
 """Preparing text for language-model training. The rest of the library doesn't depend on this.
 
 - Filtering: quality, toxicity, licences, url_filter, decontamination, near_duplicates.
+- Mending: conversation_repair, periodic_runs, line_dedup.
 - Composing: mixing, reply_trees, chat_template.
 - Tokens: tokenizing, token_counts, token_files.
-- Jobs over a folder of tables: queries, with the tables declared in tables.
+- Jobs over a folder of tables: queries and reports, with the tables declared in tables.
 
 Operators that judge each row by itself return their input with further columns. An input column
 with the name of such a result is replaced, and all others pass through. The other operators read

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from cellartext.llm.chat_template import format_conversations
 from cellartext.llm.columns import constant
+from cellartext.llm.conversation_repair import repair_conversations, repaired_turns
 from cellartext.llm.decontamination import find_contamination
 from cellartext.llm.licence_templates import BASE_PHRASES
 from cellartext.llm.licences import distinct_labels, scan_licences
+from cellartext.llm.line_dedup import dedup_batch, dedup_lines
 from cellartext.llm.mixing import cycle_weights, plan_mix
 from cellartext.llm.near_duplicates import near_duplicates
+from cellartext.llm.periodic_runs import find_periodic_runs
 from cellartext.llm.quality import assess_quality
 from cellartext.llm.reply_trees import best_paths, paths_of_turns
+from cellartext.llm.reports import line_report
+from cellartext.llm.sorted_runs import SortedRuns
 from cellartext.llm.tables import read_documents, read_table
 from cellartext.llm.token_counts import count_tokens
 from cellartext.llm.token_files import read_token_files, write_token_files
@@ -150,5 +155,35 @@ def formatted_branches(spark: SparkSession, data_dir: str, n_branches: int = 1)
     return format_conversations(best_paths(read_table(spark, data_dir, "messages"), n_branches))
 
 
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after the cheapest edits that make their roles alternate."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str, min_words: int = 24) -> DataFrame:
+    """The documents with their periodic runs. A text that has any keeps one period of each."""
+    found = find_periodic_runs(read_documents(spark, data_dir), min_words)
+    text = F.when(F.size("runs") > 0, F.col("collapsed")).otherwise(F.col("text"))
+    return found.withColumn("text", text).drop("collapsed")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the long lines that five or more share; the last id keeps each."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
+def delivery_without_boilerplate(
+    spark: SparkSession, data_dir: str, output_dir: str, number: int = 0, n_buckets: int = 256
+) -> DataFrame:
+    """One numbered delivery without boilerplate. Deliveries share the runs in one output folder."""
+    runs = SortedRuns(spark, f"{output_dir}/line_runs", n_buckets)
+    return dedup_batch(read_documents(spark, data_dir), runs, number)
+
+
+def boilerplate_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses as boilerplate, with a digest of what it keeps."""
+    return line_report(read_documents(spark, data_dir))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
+_STRIPPED_LINE = r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')"
 
 
 def _lower(text: str) -> str:
@@ -75,3 +76,33 @@ URL_RULE_MATCHES = f"""
     FROM parsed LEFT JOIN rules
         ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     GROUP BY ALL"""
+
+# Exact where no conversation repeats a turn number; the order of such rows is left open.
+CONVERSATION_DIGESTS = r"""
+    SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256,
+        length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+        length(all_turns) + n_turns * (length('<turn><text></turn>') - 1)
+            + len(regexp_extract_all(all_turns, '<\\*(/?turn|text)>')) AS formatted_chars
+    FROM (
+        SELECT conv_id, count(*) AS n_turns,
+            string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn, role) AS all_turns,
+            coalesce(string_agg(text, '' ORDER BY turn) FILTER (role = 'assistant'), '') AS loss
+        FROM conversations GROUP BY conv_id
+    )"""
+
+BOILERPLATE_LOSSES = f"""
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+    ), keyed AS (
+        SELECT *, {_lower(_STRIPPED_LINE)} AS key
+        FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number
+              FROM split)
+    ), owners AS (
+        SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 40
+        GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+    )
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (owner != doc_id) AS n_dropped,
+        sha256(coalesce(
+            string_agg(line, chr(10) ORDER BY number) FILTER (coalesce(owner, doc_id) = doc_id), ''
+        )) AS kept_sha256
+    FROM keyed LEFT JOIN owners USING (key) GROUP BY doc_id"""

@@ -1,7 +1,14 @@
 """The corpus operators' definitions, in the plainest Python."""
 
+import hashlib
+import heapq
+import math
+import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, pairwise
+
+import numpy as np
 
 
 def shingles(text):
@@ -46,3 +53,120 @@ def capped_targets(sizes, weights, max_copies=3):
             for source, size in sizes.items()
         }
     return targets
+
+
+def periodic_runs(words, min_words=24, min_repeats=3):
+    """Every run's (start, length, period), by trying each period on the whole text."""
+    numbers = np.unique(np.array(words, object), return_inverse=True)[1]
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.concatenate([[False], numbers[:-period] == numbers[period:], [False]])
+        stretches = np.flatnonzero(np.diff(agrees)).reshape(-1, 2)
+        lengths = stretches[:, 1] - stretches[:, 0] + period
+        long_enough = lengths >= max(min_words, min_repeats * period)
+        for start, length in zip(stretches[long_enough, 0], lengths[long_enough]):
+            smallest.setdefault((int(start), int(length)), period)
+    return sorted(((*run, period) for run, period in smallest.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def spaced_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def without_boilerplate(rows, min_chars=40, min_documents=5):
+    """For each (doc_id, text), the id, the remaining text, and the lines before and dropped."""
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    holders, results = defaultdict(set), []
+    for doc_id, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(-math.inf if doc_id is None else doc_id)
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [
+            line
+            for line in lines
+            if len(key(line)) < min_chars
+            or len(holders[key(line)]) < min_documents
+            or max(holders[key(line)]) == (-math.inf if doc_id is None else doc_id)
+        ]
+        results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    return results
+
+
+def faults(said):
+    """The first fault of each (role, text), or None."""
+    found = []
+    for at, (role, text) in enumerate(said):
+        signs = "".join(spaced_words(text))
+        tests = {
+            "blank": not signs,
+            "duplicate": (role, text) in said[:at],
+            "truncated": not signs.endswith((".", "!", "?")),
+        }
+        found.append(next((name for name, applies in tests.items() if applies), None))
+    return found
+
+
+def cheapest_repair(said):
+    """The (cost, audit, turns) that a search of edit scripts, cheapest first, reaches first."""
+    found = faults(said)
+    queue, visited = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, at, turns = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        if not re.fullmatch("s?(ua)*u?", initials) or (at, initials) in visited:
+            continue
+        if at == len(said) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(turns)
+        visited.add((at, initials))
+        edits = [(3, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if at < len(said):
+            edits.append((4, "D", 1, []))
+        if at < len(said) and found[at] in (None, "truncated"):
+            extra, text = 3 * (found[at] == "truncated"), said[at][1]
+            edits.append((extra, "K", 1, [said[at]]))
+            edits += [(3 + extra, "R", 1, [(role, text)]) for role in ("user", "assistant")]
+        for price, initial, n_read, added in edits:
+            heapq.heappush(queue, (cost + price, audit + initial, at + n_read, (*turns, *added)))
+
+
+def repair_report(rows):
+    """The report on one conversation's (turn, role, text) rows."""
+    rows = [(turn, role or "", text or "") for turn, role, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row))
+    said, turns = [row[1:] for row in rows], {row[0] for row in rows} - {None}
+    pairs = [first[:1] + second[:1] for (first, _), (second, _) in pairwise(said)]
+    cost, audit, repaired = cheapest_repair(said)
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *map(faults(said).count, ("blank", "duplicate", "truncated")),
+        sum(pair not in ("su", "ua", "au") for pair in pairs),
+        cost,
+        audit,
+        sha256("\n".join(f"{role}:{text}" for role, text in repaired)),
+    )
+
+
+def run_report(text):
+    """The report on one text's runs."""
+    words = spaced_words(text)
+    runs = periodic_runs(words)
+    top = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    return (
+        len(runs),
+        *((*top, 1000 * top[1] // top[2]) if top else [None] * 4),
+        sha256("".join(f"{start},{length},{period}\n" for start, length, period in runs)),
+        sha256(collapsed(words, runs)),
+    )
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
