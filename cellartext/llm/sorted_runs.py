@@ -15,7 +15,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +102,10 @@ class SortedRuns:
             self._publish(self._merged(due), level, due[0].first, due[-1].last)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, (self._scan(run.path) for run in runs))
-        return entries.groupBy("line_hash").agg(
+        # One scan of all folders. Spark 4.1 takes a union of bucketed Parquet scans for bucketed,
+        # but runs its sides apart, which would leave equal hashes unmerged.
+        names = ",".join(run.path.rpartition("/")[2] for run in runs)
+        return self._scan(f"{self._folder.path}/{{{names}}}").groupBy("line_hash").agg(
             F.sum("n_documents").alias("n_documents"), F.max("owner").alias("owner")
         )
 
