@@ -1,10 +1,12 @@
-"""NumPy work on the Arrow batches of a DataFrame, and tree reduction of its results."""
+"""NumPy work on the Arrow batches of a DataFrame."""
 
 import io
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No task, and no collect, receives more partial results than this.
+from cellartext.operators.ragged import offsets_of
+
+# No task, and no collect, receives many more partial results than this.
 FAN_IN = 16
+# A product with more dense vectors than this is faster row by row than vector by vector.
+_FEW_VECTORS = 48
+
+Summary = TypeVar("Summary")
 
 
 class SparseRows(NamedTuple):
@@ -39,6 +47,34 @@ class SparseRows(NamedTuple):
         """Sum one number per cell over each column."""
         return np.bincount(self.column, cell_values, n_columns).astype(float, copy=False)
 
+    def sizes(self) -> np.ndarray:
+        """The number of cells in each row."""
+        return np.bincount(self.row, minlength=self.n_rows)
+
+    def where(self, is_kept: np.ndarray) -> "SparseRows":
+        """Some of the rows, numbered anew."""
+        cell, number = is_kept[self.row], is_kept.cumsum() - 1
+        row = number[self.row[cell]]
+        return SparseRows(row, self.column[cell], self.value[cell], int(is_kept.sum()))
+
+    def dense(self, n_columns: int) -> np.ndarray:
+        """The rows as a full matrix."""
+        matrix = np.zeros((self.n_rows, n_columns))
+        matrix[self.row, self.column] = self.value
+        return matrix
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The dot product of each row with each row of a full matrix."""
+        products = np.empty((self.n_rows, len(vectors)))
+        if len(vectors) <= _FEW_VECTORS:
+            for place, vector in enumerate(vectors):
+                products[:, place] = self.row_sums(vector[self.column] * self.value)
+        else:
+            by_column = np.ascontiguousarray(vectors.T)
+            for row, (start, end) in enumerate(pairwise(offsets_of(self.sizes()).tolist())):
+                products[row] = self.value[start:end] @ by_column[self.column[start:end]]
+        return products
+
     def unit_length(self) -> "SparseRows":
         """The rows scaled to length 1. Zero vectors stay zero."""
         lengths = np.sqrt(self.row_sums(self.value**2))
@@ -102,34 +138,28 @@ def sum_arrays(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
 
 def reduce_batches(
     rows: DataFrame,
-    summarise: Callable[[pa.RecordBatch], np.ndarray],
-    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-) -> np.ndarray:
-    """Summarise each batch of a stored, non-empty DataFrame as an array, and combine the arrays.
+    summarise: Callable[[pa.RecordBatch], Summary],
+    combine: Callable[[Summary, Summary], Summary] = np.add,
+) -> Summary:
+    """Summarise each batch of a stored, non-empty DataFrame, and combine all the summaries.
 
-    They are combined in their task first and then up a tree, ``FAN_IN`` at a time.
+    A summary must have a bounded size. Each task hands on one, to Spark's tree reduction.
     """
 
-    def combined(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if (first := next(arrays, None)) is not None:
-            yield pa.record_batch({"part": [to_bytes(reduce(combine, arrays, first))]})
-
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (from_bytes(part) for batch in batches for part in batch["part"])
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = map(summarise, batches)
+        if (first := next(summaries, None)) is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(reduce(combine, summaries, first))]})
 
-    parts = rows.mapInArrow(lambda batches: combined(map(summarise, batches)), "part binary")
-    n_parts = rows.rdd.getNumPartitions()
-    while n_parts > FAN_IN:
-        n_parts = math.ceil(n_parts / FAN_IN)
-        fewer = parts.repartition(n_parts)
-        parts = fewer.mapInArrow(lambda batches: combined(unpacked(batches)), "part binary")
-    return reduce(combine, unpacked(parts.toArrow().to_batches()))
+    by_task = rows.mapInArrow(of_task, "summary binary").rdd
+    depth = math.ceil(math.log(max(by_task.getNumPartitions(), 2), FAN_IN))
+    return by_task.map(lambda row: pickle.loads(row.summary)).treeReduce(combine, depth)
 
 
 def sum_with_model(
-    rows: DataFrame, model: np.ndarray, summarise: Callable[
-        [pa.RecordBatch, np.ndarray], np.ndarray
-    ]
+    rows: DataFrame,
+    model: np.ndarray,
+    summarise: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """One pass of an iterative fit. The caller bounds the size of ``model``, which is broadcast."""
     shared = rows.sparkSession.sparkContext.broadcast(model)

@@ -67,7 +67,7 @@ def _project_with_broadcasts(vectors: Stored, n_terms: int, n_axes: int) -> Data
 
     def times_scatter(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
         cells = SparseRows.of(batch["indices"], batch["values"]).unit_length()
-        weighted = (scores[cells.row] * cells.value for scores in _project(cells, directions))
+        weighted = (scores[cells.row] * cells.value for scores in cells.times(directions.T).T)
         return np.column_stack([cells.column_sums(values, n_terms) for values in weighted])
 
     def covariance(directions: np.ndarray) -> np.ndarray:
@@ -83,8 +83,8 @@ def _project_with_broadcasts(vectors: Stored, n_terms: int, n_axes: int) -> Data
     @F.arrow_udf("array<double>")
     def place(indices: pa.Array, values: pa.Array) -> pa.Array:
         directions, centre = model.value
-        scores = _project(SparseRows.of(indices, values).unit_length(), directions)
-        return as_array_column(np.column_stack(scores) - centre)
+        scores = SparseRows.of(indices, values).unit_length().times(directions.T)
+        return as_array_column(scores - centre)
 
     return vectors.frame.withColumn("place", place("indices", "values"))
 
@@ -209,9 +209,5 @@ def _axis_weights(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights * np.sqrt(np.where(values > 1e-12 * values.max(), values, 0))
 
 
-def _project(cells: SparseRows, directions: np.ndarray) -> list[np.ndarray]:
-    return [cells.row_sums(direction[cells.column] * cells.value) for direction in directions.T]
-
-
 def _as_axes(places: DataFrame, n_axes: int) -> DataFrame:
     return places.select("document", *(F.col("place")[i].alias(AXES[i]) for i in range(n_axes)))

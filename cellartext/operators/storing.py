@@ -81,7 +81,7 @@ def _measure_while(
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    """The size in memory of a row of scalars, arrays of numbers and structs of those."""
+    """The size in memory of a row of scalars, structs, and arrays of numbers or flat structs."""
     return F.expr(_struct_bytes(frame.schema, ""))
 
 
@@ -92,7 +92,9 @@ def _struct_bytes(fields: StructType, prefix: str) -> str:
         if isinstance(field.dataType, StringType | BinaryType):
             parts.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            parts.append(f"8L * coalesce(array_size({name}), 0)")
+            element = field.dataType.elementType
+            n_words = 2 + len(element) if isinstance(element, StructType) else 1
+            parts.append(f"{8 * n_words}L * coalesce(array_size({name}), 0)")
         elif isinstance(field.dataType, StructType):
             parts.append(_struct_bytes(field.dataType, f"{name}."))
     return " + ".join(parts)
