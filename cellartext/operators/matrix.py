@@ -24,16 +24,20 @@ class TermMatrix:
             pruned words, so a document whose vector is all zero is still present.
         vocabulary: each ``word`` with its ``term``, numbered from 0, the most widespread first.
         n_cells: an upper bound on the rows of ``cells``.
-        pooled: whether the documents pool unequal numbers of texts.
         ready_vectors: the result of :meth:`vectors`, if it is known without grouping the cells.
     """
 
     cells: DataFrame
     vocabulary: Stored
     n_cells: int
-    pooled: bool = False
     ready_vectors: DataFrame | None = None
 
+    @classmethod
+    def of_vectors(cls, vectors: DataFrame, vocabulary: Stored, n_cells: int) -> "TermMatrix":
+        """From rows like those of :meth:`vectors`."""
+        cells = vectors.select("document", F.inline_outer(F.arrays_zip("indices", "values")))
+        return cls(cells.toDF("document", "term", "value"), vocabulary, n_cells, vectors)
+
     @property
     def n_terms(self) -> int:
         """The size of the vocabulary."""
@@ -45,6 +49,14 @@ class TermMatrix:
             return self.ready_vectors
         return gather_vectors(self.cells, ["document"], F.col("term"))
 
+    def unit_length(self) -> "TermMatrix":
+        """The matrix with its short documents scaled to length 1. Zero vectors stay zero."""
+        length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value**2))
+        lengths = F.array_repeat(F.coalesce(F.nullifzero(length), F.lit(1.0)), F.size("values"))
+        scaled = F.zip_with("values", lengths, lambda value, by: value / by)
+        vectors = self.vectors().withColumn("values", scaled)
+        return TermMatrix.of_vectors(vectors, self.vocabulary, self.n_cells)
+
     def spread(self, vectors: DataFrame) -> DataFrame:
         """Use all cores for vectors so few that Spark would leave them in one or two partitions."""
         cores = vectors.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@
 smoothing, which is not what Spark ML's estimator computes.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
@@ -69,7 +69,7 @@ class TermFrequencies:
         vocabulary = _vocabulary(self.counts.frame, self.n_documents)
         weight = (F.col("tf") * F.col("idf")).alias("value")
         cells = lookup_join(self.cells, vocabulary, "word").select("document", "term", weight)
-        return TermMatrix(checkpoint(cells), vocabulary, self.n_cells, pooled=True)
+        return TermMatrix(checkpoint(cells), vocabulary, self.n_cells)
 
 
 def weigh_counts(counts: DataFrame | Stored) -> TermMatrix:
@@ -87,7 +87,7 @@ def weigh_bags(bags: DataFrame | Stored) -> TermMatrix:
     held = stored.frame.select(F.explode(F.array_distinct("words")).alias("word"))
     vocabulary = _vocabulary(held, stored.rows)
     if not 0 < vocabulary.bytes <= VECTORISER_BYTES:
-        return replace(weigh_counts(count_bags(stored.frame)), pooled=False)
+        return weigh_counts(count_bags(stored.frame))
 
     terms = vocabulary.frame.toArrow().sort_by("term")
     counter = CountVectorizerModel.from_vocabulary(terms["word"].to_pylist(), "words", "counts")
@@ -100,13 +100,7 @@ def weigh_bags(bags: DataFrame | Stored) -> TermMatrix:
         scaled["indices"].alias("indices"),
         F.transform(scaled["values"], lambda value: value / F.size("words")).alias("values"),
     )
-    cells = vectors.select("document", F.inline_outer(F.arrays_zip("indices", "values")))
-    return TermMatrix(
-        cells.toDF("document", "term", "value"),
-        vocabulary,
-        n_cells=stored.bytes // 8,
-        ready_vectors=vectors,
-    )
+    return TermMatrix.of_vectors(vectors, vocabulary, n_cells=stored.bytes // 8)
 
 
 def _kept_words(cells: DataFrame, n_documents: int) -> DataFrame:
