@@ -1,4 +1,6 @@
-"""Inside a task: the EM steps of a topic model. All matrices have one row per topic."""
+"""Inside a task: the steps of a topic model. All matrices have one row per topic."""
+
+from itertools import combinations_with_replacement
 
 import numpy as np
 
@@ -7,8 +9,12 @@ from cellartext.operators.batches import SparseRows
 # The Dirichlet priors, as pseudo-counts per topic of a document and per term of a topic.
 MIXTURE_PRIOR = 0.1
 TERM_PRIOR = 0.01
-_START_STEPS = 40
-_MIXTURE_STEPS = 25
+# A mixture has settled once a step changes no share by this part of it. The error is its square.
+MIXTURE_TOLERANCE = 1e-4
+MAX_MIXTURE_STEPS = 100
+_BOLD_STEPS = 6
+# A rough model starts from random mixtures with this concentration, and makes so many steps.
+_START_CONCENTRATION, _START_STEPS = 0.4, 40
 
 
 def split_counts(cells: SparseRows, mixtures: np.ndarray, cell_betas: np.ndarray) -> np.ndarray:
@@ -19,56 +25,70 @@ def split_counts(cells: SparseRows, mixtures: np.ndarray, cell_betas: np.ndarray
     return joint
 
 
-def row_counts(cells: SparseRows, split: np.ndarray) -> np.ndarray:
-    """The shared-out counts, summed for each document."""
-    return np.array([cells.row_sums(part) for part in split])
-
-
 def term_counts(cells: SparseRows, split: np.ndarray) -> np.ndarray:
     """The shared-out counts, summed for each term."""
     return np.array([cells.column_sums(part, 0) for part in split])
 
 
-def infer(cells: SparseRows, cell_betas: np.ndarray, rest: np.ndarray | float = 0) -> np.ndarray:
-    """The mixtures that fit fixed topics. ``rest`` are the counts of a document's other cells."""
-    cell_betas = np.ascontiguousarray(cell_betas)
-    mixtures = np.ones((len(cell_betas), cells.n_rows))
-    for _ in range(_MIXTURE_STEPS):
-        counts = row_counts(cells, split_counts(cells, mixtures, cell_betas))
-        mixtures = _probabilities(counts + rest, MIXTURE_PRIOR, axis=0)
+def infer(cells: SparseRows, betas: np.ndarray) -> np.ndarray:
+    """The most probable mixtures under fixed topics. Each is improved until it has settled."""
+    mixtures = np.full((len(betas), cells.n_rows), 1 / len(betas))
+    unsettled = np.arange(cells.n_rows)
+    for step in range(MAX_MIXTURE_STEPS):
+        current = mixtures[:, unsettled]
+        mixtures[:, unsettled] = better = improved(current, curvatures(cells, current, betas), step)
+        goes_on = ~have_settled(current, better)
+        if not goes_on.any():
+            break
+        if not goes_on.all():
+            cells, unsettled = cells.where(goes_on), unsettled[goes_on]
     return mixtures
 
 
-def fit_alone(cells: SparseRows, k: int, seed: int) -> np.ndarray:
-    """The term counts of a model that has seen only these cells, to start a fit from.
+def curvatures(cells: SparseRows, mixtures: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """For each document, the matrix that :func:`improved` needs. Its cells' matrices add up."""
+    roots = cells._replace(value=np.sqrt(cells.value))
+    shares = split_counts(roots, mixtures, betas.take(cells.column, axis=1))
+    sizes = cells.sizes()
+    filled, starts = sizes > 0, sizes.cumsum() - sizes
+    matrices = np.zeros((cells.n_rows, len(betas), len(betas)))
+    for a, b in combinations_with_replacement(range(len(betas)), 2):
+        sums = np.add.reduceat(shares[a] * shares[b], starts[filled])
+        matrices[filled, a, b] = matrices[filled, b, a] = sums
+    return matrices
+
+
+def improved(mixtures: np.ndarray, matrices: np.ndarray, step: int) -> np.ndarray:
+    """One primal-dual Newton step towards the only maximum of each mixture's posterior.
 
-    Documents weigh as the roots of their lengths, or one long document would claim a whole topic.
+    After the first few steps, no share falls by more than two thirds, which guarantees a gain.
     """
-    lengths = cells.row_sums(cells.value)
-    cells = cells._replace(value=cells.value * np.sqrt(np.median(lengths) / lengths)[cells.row])
-    mixtures = np.random.default_rng(seed).dirichlet(np.ones(k), cells.n_rows).T
+    counts = matrices.sum(axis=2)
+    excess = (counts + MIXTURE_PRIOR).sum(axis=1, keepdims=True) * mixtures.T - counts
+    damped = matrices + np.maximum(excess, MIXTURE_PRIOR)[..., None] * np.eye(len(mixtures))
+    growth = np.linalg.solve(damped, (MIXTURE_PRIOR - excess)[..., None])[..., 0].T
+    if step < _BOLD_STEPS:
+        growth = np.maximum(growth, -0.95)
+    else:
+        growth = growth / np.maximum(-1.5 * growth.min(axis=0), 1)
+    return _probabilities(mixtures * (1 + growth), 0, axis=0)
+
+
+def have_settled(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Whether each mixture's last step was too small to matter."""
+    return np.abs(after / before - 1).max(axis=0) <= MIXTURE_TOLERANCE
+
+
+def fit_alone(cells: SparseRows, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The term counts and the mixtures of a rough model that has seen only these cells."""
+    mixtures = np.random.default_rng(seed).dirichlet([_START_CONCENTRATION] * k, cells.n_rows).T
     split = mixtures.take(cells.row, axis=1) * cells.value
+    starts = np.searchsorted(cells.row, np.arange(cells.n_rows))
     for _ in range(_START_STEPS):
         topics = _probabilities(term_counts(cells, split), TERM_PRIOR, axis=1)
-        mixtures = _probabilities(row_counts(cells, split), MIXTURE_PRIOR, axis=0)
+        mixtures = _probabilities(np.add.reduceat(split, starts, axis=1), MIXTURE_PRIOR, axis=0)
         split = split_counts(cells, mixtures, topics.take(cells.column, axis=1))
-    return term_counts(cells, split)
-
-
-def merge_alike(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Pool two sets of topic counts, adding up the closest two until one set's worth is left."""
-    pooled = np.vstack([some, others])
-    while len(pooled) > len(some):
-        # Ward's cost: the squared gap between two topics' shares, weighted by their sizes.
-        size = pooled.sum(axis=1) + TERM_PRIOR
-        overlap = pooled @ pooled.T / np.outer(size, size)
-        gap = np.add.outer(overlap.diagonal(), overlap.diagonal()) - 2 * overlap
-        cost = gap / np.add.outer(1 / size, 1 / size)
-        np.fill_diagonal(cost, np.inf)
-        kept, dropped = np.unravel_index(cost.argmin(), cost.shape)
-        pooled[kept] += pooled[dropped]
-        pooled = np.delete(pooled, dropped, axis=0)
-    return pooled
+    return term_counts(cells, split), mixtures
 
 
 def _probabilities(counts: np.ndarray, prior: float, axis: int) -> np.ndarray:

@@ -1,34 +1,40 @@
 """Latent Dirichlet allocation, fitted by maximum a posteriori EM (Asuncion et al., 2009).
 
 Spark ML's estimator gathers the topics of the whole vocabulary on one machine, which word pairs
-outgrow. Here the model is a table of each term's expected count in each topic. Every pass shares
-out all cells of all documents under the last such table and sums up the next, until the likelihood
-settles. The table reaches the documents by broadcast if it is small and by a join otherwise; the
-arithmetic is the same.
-
-Documents are dealt into blocks by a hash of their names, and the fit starts from topics that a few
-blocks find by themselves. The result thus depends on the seed, but not on how the data is laid out.
+outgrow. Here the model is a table of each word's expected count in each topic. Every pass finds
+each document's best mixture under the last such table, shares out its counts and sums up the next.
+While the likelihood rises, the passes step ever further beyond that sum (Salakhutdinov and Roweis,
+2003); a step that overshoots is taken back.
+
+The table reaches the documents by broadcast if it is small and by a join otherwise. A document too
+long for one task has its mixture found by the same Newton steps as any other, summed over its
+pieces. Neither route nor the layout of the data changes the result, which only the start decides.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellartext.functions.text import tokens
 from cellartext.operators import topic_steps as steps
-from cellartext.operators.batches import SparseRows, as_array_column
+from cellartext.operators.batches import (
+    SparseRows,
+    as_array_column,
+    from_bytes,
+    sum_arrays,
+    to_bytes,
+)
+from cellartext.operators.count_blocks import KEY, Block, CountBlocks, document_sizes, read_blocks
 from cellartext.operators.joins import fits_broadcast, lookup_join
-from cellartext.operators.matrix import TermMatrix, count_matrix, gather_vectors
-from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
+from cellartext.operators.storing import Stored, ensure_stored, store, store_as_table
+from cellartext.operators.topic_start import first_counts
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +42,10 @@ SEED = 2020
 # Fitting stops once a pass changes the log-likelihood by less than this share of it.
 TOLERANCE = 1e-4
 MAX_PASSES = 500
-# A block has about this many cells. A document with more than half as many takes several rows.
-BLOCK_CELLS = 2**18
-_START_BLOCKS = 8
+# A pass works on blocks of about this many cells.
+BLOCK_CELLS = 2**16
+# After each gain, the next step is this many times longer, counted in plain steps.
+STRIDE_GROWTH = 1.8
 
 
 @dataclass(frozen=True)
@@ -53,36 +60,23 @@ class TopicModel:
     gamma: DataFrame
 
 
-class _Batch(NamedTuple):
-    """Inside a task: some vectors, whose cells' columns are places in their own list of terms."""
-
-    rows: pa.Table
-    cells: SparseRows
-    terms: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "_Batch":
-        cells = SparseRows.of(rows["indices"], rows["values"])
-        numbered = pa.array(cells.column).dictionary_encode()
-        places = np.asarray(numbered.indices, np.intp)
-        return cls(rows, cells._replace(column=places), np.asarray(numbered.dictionary))
-
+def fit_topics(
+    counts: DataFrame | Stored, k: int, seed: int = SEED, start_cells: int = 2**16
+) -> TopicModel:
+    """Fit ``k`` topics to all documents and all words of a count table.
 
-def fit_topics(counts: DataFrame | Stored, k: int, seed: int = SEED) -> TopicModel:
-    """Fit ``k`` topics to all documents and all words of a count table."""
-    matrix = count_matrix(counts)
-    stored = _vectors(matrix, k)
-    vectors, model, previous = stored.frame, _start(stored.frame, k, seed), -np.inf
-    for _ in range(MAX_PASSES):
-        if stored.metrics["divided"]:
-            vectors = _reconciled(stored.frame, vectors, model, matrix.n_terms)
-        model = _next_model(vectors, model, matrix.n_terms)
-        likelihood = model.metrics["likelihood"]
-        log.debug("Topic pass: log-likelihood %.1f", likelihood)
-        if abs(likelihood - previous) <= TOLERANCE * abs(likelihood):
-            return TopicModel(_beta(model, matrix), _gamma(vectors, model, matrix.n_terms))
-        previous = likelihood
-    raise ArithmeticError(f"The topics have not settled after {MAX_PASSES} passes.")
+    The start has the documents fitted in groups of ``start_cells`` cells, at every size of the
+    table. Like the seed, that number can decide which of several local optima is reached.
+    """
+    stored = ensure_stored(counts)
+    sizes = document_sizes(stored.frame)
+    blocks = CountBlocks.of(stored, sizes, start_cells)
+    parts = first_counts(blocks, k, sizes.metrics["typical_length"], seed)
+    if start_cells != BLOCK_CELLS:
+        blocks = CountBlocks.of(stored, sizes, BLOCK_CELLS)
+    start = parts.groupBy("word").agg(_sums("counts", k).alias("counts"))
+    topics = _settled(blocks, store(start, counts=_sums("counts", k)))
+    return TopicModel(topics.beta(), _gamma(_with_long_mixtures(blocks, topics)[0], topics))
 
 
 def betas_by_word(beta: DataFrame) -> Stored:
@@ -120,8 +114,8 @@ def score_texts(texts: DataFrame, model: Stored, *document: str) -> DataFrame:
         if not len(row):
             return pa.nulls(len(known), pa.list_(pa.float64()))
         cells = SparseRows(row, np.arange(len(row)), np.ones(len(row)), len(known))
-        cell_betas = np.asarray(known.flatten().flatten()).reshape(len(row), -1).T
-        return as_array_column(steps.infer(cells, cell_betas).T)
+        betas = _as_matrix(known.flatten(), len(known.flatten()[0]))
+        return as_array_column(steps.infer(cells, betas).T)
 
     words = texts.select(*document, F.explode_outer(tokens("description")).alias("word"))
     by_text = lookup_join(words, model, "word").groupBy(*document)
@@ -134,146 +128,159 @@ def _by_topic(weights: DataFrame, key: str, name: str) -> Stored:
     return store(weights.groupBy(key).agg(ordered[name].alias(f"{name}s")))
 
 
-def _vectors(matrix: TermMatrix, k: int) -> Stored:
-    """Rows of bounded size. ``rest`` holds the topic counts of a divided document's other rows."""
-    cells, row_cells = matrix.cells, BLOCK_CELLS // 2
-    if matrix.n_terms > row_cells:
-        sizes = cells.groupBy("document").agg(F.ceil(F.count("*") / row_cells).alias("n_rows"))
-        cells = lookup_join(cells, store(sizes.where("n_rows > 1")), "document").fillna(1, "n_rows")
-    else:
-        cells = cells.withColumn("n_rows", F.lit(1))
-    parted = cells.withColumn("part", F.pmod(F.xxhash64("term"), "n_rows"))
-    n_blocks = max(_START_BLOCKS, matrix.n_cells // BLOCK_CELLS)
-    vectors = gather_vectors(parted, ["document", "part", "n_rows"], F.col("term")).withColumns(
-        {"block": F.pmod(F.xxhash64("document", "part"), n_blocks), "rest": F.lit([0.0] * k)}
-    )
-    return store(matrix.spread(vectors), divided=F.count_if(F.col("n_rows") > 1))
-
-
-def _start(vectors: DataFrame, k: int, seed: int) -> Stored:
-    """The first model: the topics of the first few blocks, merged where they are alike."""
-
-    def fit(rows: pa.Table) -> pa.Table:
-        batch = _Batch.of(rows.sort_by([("document", "ascending"), ("part", "ascending")]))
-        counts = as_array_column(steps.fit_alone(batch.cells, k, seed).T)
-        block = np.full(len(counts), rows["block"][0].as_py())
-        return pa.table({"block": block, "term": batch.terms, "counts": counts})
-
-    first_blocks = vectors.where(F.col("block") < _START_BLOCKS).repartition(_START_BLOCKS, "block")
-    schema = "block bigint, term bigint, counts array<double>"
-    fits = first_blocks.groupBy("block").applyInArrow(fit, schema).toArrow()
-    terms, place = np.unique(fits["term"], return_inverse=True)
-    by_block = np.zeros((_START_BLOCKS, k, len(terms)))
-    by_block[fits["block"], :, place] = _as_matrix(fits["counts"], k).T
-    merged = reduce(steps.merge_alike, by_block)
-    largest_first = merged[np.argsort(-merged.sum(axis=1), kind="stable")]
-    start = pa.table({"term": terms, "counts": as_array_column(largest_first.T)})
-    totals = {"totals": largest_first.sum(axis=1).tolist()}
-    return Stored(vectors.sparkSession.createDataFrame(start), len(start), start.nbytes, totals)
-
-
-def _next_model(vectors: DataFrame, model: Stored, n_terms: int) -> Stored:
-    def expected_counts(batch: _Batch, cell_betas: np.ndarray, mixtures: np.ndarray) -> pa.Table:
-        cells = batch.cells
-        counts = steps.term_counts(cells, steps.split_counts(cells, mixtures, cell_betas))
-        chances = (mixtures.take(cells.row, axis=1) * cell_betas).sum(axis=0)
-        fit = cells.column_sums(cells.value * np.log(chances), 0)
-        return pa.table({"term": batch.terms, "counts": as_array_column(counts.T), "fit": fit})
-
-    schema = "term bigint, counts array<double>, fit double"
-    sums = F.array(*(F.zeroifnull(F.sum(count)) for count in _each_count(model)))
-    by_term = _under_model(vectors, model, n_terms, expected_counts, schema).groupBy("term")
-    summed = by_term.agg(sums.alias("counts"), F.sum("fit").alias("fit"))
-    save = store if fits_broadcast(model.bytes) else store_as_table
-    return save(summed, totals=sums, likelihood=F.zeroifnull(F.sum("fit"))).select("term", "counts")
-
-
-def _row_counts(vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
-    """The expected topic ``counts`` of each ``document`` and ``part``."""
-
-    def count(batch: _Batch, cell_betas: np.ndarray, mixtures: np.ndarray) -> pa.Table:
-        split = steps.split_counts(batch.cells, mixtures, cell_betas)
-        counts = as_array_column(steps.row_counts(batch.cells, split).T)
-        return batch.rows.select(["document", "part"]).append_column("counts", counts)
-
-    schema = vectors.select("document", "part", F.col("rest").alias("counts")).schema.toNullable()
-    return _under_model(vectors, model, n_terms, count, schema)
-
-
-def _reconciled(original: DataFrame, vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
-    """Tell each row of a divided document about the others, so that they fit one mixture."""
-    is_divided, keys = F.col("n_rows") > 1, ["document", "part"]
-    whole = Window.partitionBy("document")
-    rest = F.array(*(F.sum(count).over(whole) - count for count in _each_count(model)))
-    told = _row_counts(vectors.where(is_divided), model, n_terms).select(*keys, rest.alias("rest"))
-    divided = original.where(is_divided).drop("rest").join(store_as_table(told).frame, keys)
-    return original.where(~is_divided).unionByName(checkpoint(divided))
-
-
-def _under_model(
-    vectors: DataFrame,
-    model: Stored,
-    n_terms: int,
-    emit: Callable[[_Batch, np.ndarray, np.ndarray], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """What ``emit`` makes of each batch of vectors, its cells' betas and its rows' mixtures."""
-    totals = np.array(model.metrics["totals"])[:, None] + n_terms * steps.TERM_PRIOR
-
-    def unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted terms and their betas. A last column serves the terms that have no count yet."""
-        counts = counts.sort_by("term")
-        padded = np.pad(_as_matrix(counts["counts"], len(totals)), ((0, 0), (0, 1)))
-        return np.append(counts["term"], n_terms), (padded + steps.TERM_PRIOR) / totals
-
-    def apply(rows: pa.Table, terms: np.ndarray, betas: np.ndarray) -> pa.Table:
-        batch = _Batch.of(rows)
-        place = np.searchsorted(terms, batch.terms)
-        place[terms[place] != batch.terms] = -1
-        cell_betas = betas.take(place[batch.cells.column], axis=1)
-        mixtures = steps.infer(batch.cells, cell_betas, _as_matrix(rows["rest"], len(totals)))
-        return emit(batch, cell_betas, mixtures)
-
-    if fits_broadcast(model.bytes):
-        shared = vectors.sparkSession.sparkContext.broadcast(unpacked(model.frame.toArrow()))
-
-        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                yield from apply(pa.table(rows), *shared.value).to_batches()
-
-        return vectors.mapInArrow(in_place, schema)
-
-    # Each block asks once for each of its terms, so even the commonest term is no hot key.
-    asked = vectors.select(F.col("block").alias("asker"), F.explode("indices").alias("term"))
-    answers = asked.distinct().join(model.frame, "term").groupBy("asker")
-    together = vectors.groupBy("block").cogroup(answers)
-    return together.applyInArrow(lambda rows, counts: apply(rows, *unpacked(counts)), schema)
-
-
-def _beta(model: Stored, matrix: TermMatrix) -> DataFrame:
-    total = F.lit(model.metrics["totals"])[F.col("pos")] + matrix.n_terms * steps.TERM_PRIOR
-    named = lookup_join(model.frame, matrix.vocabulary, "term")
-    return named.select("word", F.posexplode("counts")).select(
-        (F.col("pos") + 1).alias("topic"),
-        F.col("word").alias("term"),
-        ((F.col("col") + steps.TERM_PRIOR) / total).alias("beta"),
-    )
+class _Topics:
+    """The topics that one array column of a stored table of words gives. Its metric is its sum."""
+
+    def __init__(self, table: Stored, column: str = "counts") -> None:
+        self._words = table.frame.select("word", F.col(column).alias("counts"))
+        self._totals = np.array(table.metrics[column]) + table.rows * steps.TERM_PRIOR
+        self.k, self.is_small = len(self._totals), fits_broadcast(table.bytes)
+        if self.is_small:
+            self._shared = self._words.sparkSession.sparkContext.broadcast(self._words.toArrow())
+
+    def beta(self) -> DataFrame:
+        """See :class:`TopicModel`."""
+        total = F.lit(self._totals.tolist())[F.col("pos")]
+        return self._words.select("word", F.posexplode("counts")).select(
+            (F.col("pos") + 1).alias("topic"),
+            F.col("word").alias("term"),
+            ((F.col("col") + steps.TERM_PRIOR) / total).alias("beta"),
+        )
+
+    def apply(
+        self, blocks: DataFrame, emit: Callable[[Block, np.ndarray, np.ndarray], dict], schema: str
+    ) -> DataFrame:
+        """The columns that ``emit`` makes of each block, its words' counts and their betas."""
+        totals = self._totals[:, None]
+
+        def run(batch: pa.RecordBatch, words: pa.Table) -> pa.RecordBatch:
+            found = words["counts"].take(pc.index_in(batch["words"].flatten(), words["word"]))
+            ends = np.cumsum(batch["words"].value_lengths())
+            by_block = zip(read_blocks(batch), np.split(_as_matrix(found, len(totals)), ends, 1))
+            return pa.concat_batches(
+                pa.record_batch(emit(block, counts, (counts + steps.TERM_PRIOR) / totals))
+                for block, counts in by_block
+            )
+
+        if self.is_small:
+            shared = self._shared
+            return blocks.mapInArrow(lambda rows: map(run, rows, repeat(shared.value)), schema)
+
+        # Each block asks once for each of its words, so even the commonest word is no hot key.
+        asked = blocks.select(*KEY, F.explode("words")).toDF("of_node", "of_piece", "word")
+        answers = asked.join(self._words, "word").groupBy("of_node", "of_piece")
+        together = blocks.groupBy(*KEY).cogroup(answers)
+        return together.applyInArrow(
+            lambda block, words: pa.table(run(*block.to_batches(), words)), schema
+        )
+
+
+def _settled(blocks: CountBlocks, start: Stored) -> _Topics:
+    topics, mixtures, best, best_likelihood = _Topics(start), None, start, -np.inf
+    # The start is on another scale than the counts, so the first step has to be a plain one.
+    last_stride = stride = 1.0
+    for _ in range(MAX_PASSES):
+        rows, mixtures = _with_long_mixtures(blocks, topics, mixtures)
+        table = _next_counts(rows, topics, stride)
+        likelihood = table.metrics["likelihood"]
+        log.debug("Topic pass: log-likelihood %.1f after a stride of %.1f", likelihood, last_stride)
+        if abs(likelihood - best_likelihood) <= TOLERANCE * abs(likelihood):
+            return _Topics(table)
+        if likelihood < best_likelihood and last_stride > 1:
+            topics, last_stride = _Topics(best), 1.0
+        else:
+            topics, last_stride = _Topics(table, "beyond"), stride
+            best, best_likelihood = table, likelihood
+        stride = last_stride * STRIDE_GROWTH
+    raise ArithmeticError(f"The topics have not settled after {MAX_PASSES} passes.")
 
 
-def _gamma(vectors: DataFrame, model: Stored, n_terms: int) -> DataFrame:
-    smoothed = [F.sum(count) + steps.MIXTURE_PRIOR for count in _each_count(model)]
-    by_document = _row_counts(vectors, model, n_terms).groupBy("document")
-    summed = by_document.agg(F.array(*smoothed).alias("counts"), sum(smoothed).alias("total"))
-    return summed.select("document", "total", F.posexplode("counts")).select(
-        "document",
-        (F.col("pos") + 1).alias("topic"),
-        (F.col("col") / F.col("total")).alias("gamma"),
+def _next_counts(blocks: DataFrame, topics: _Topics, stride: float) -> Stored:
+    """Each word's expected ``counts`` under the topics, and those ``stride`` steps ``beyond``."""
+
+    def expected(block: Block, counts: np.ndarray, betas: np.ndarray) -> dict:
+        cells, mixtures = block.cells, _mixtures(block, betas)
+        joint = mixtures.take(cells.row, axis=1) * betas.take(cells.column, axis=1)
+        chances = joint.sum(axis=0)
+        return {
+            "word": block.listed("words"),
+            "counts": as_array_column(steps.term_counts(cells, joint * (cells.value / chances)).T),
+            "before": as_array_column(counts.T),
+            "fit": cells.column_sums(cells.value * np.log(chances), 0),
+        }
+
+    def beyond(topic: int) -> Column:
+        after, before = F.sum(F.col("counts")[topic]), F.max(F.col("before")[topic])
+        return F.greatest(before + stride * (after - before), after / stride**2)
+
+    k, schema = topics.k, "word string, counts array<double>, before array<double>, fit double"
+    by_word = topics.apply(blocks, expected, schema).groupBy("word")
+    summed = by_word.agg(
+        _sums("counts", k).alias("counts"),
+        F.array(*map(beyond, range(k))).alias("beyond"),
+        F.sum("fit").alias("fit"),
     )
+    save = store if topics.is_small else store_as_table
+    totals = {column: _sums(column, k) for column in ("counts", "beyond")}
+    return save(summed, likelihood=F.zeroifnull(F.sum("fit")), **totals)
 
 
-def _each_count(model: Stored) -> list[Column]:
-    return [F.col("counts")[topic] for topic in range(len(model.metrics["totals"]))]
-
+def _with_long_mixtures(
+    blocks: CountBlocks, topics: _Topics, mixtures: Stored | None = None
+) -> tuple[DataFrame, Stored | None]:
+    """The blocks, each piece with its document's best ``mixture``, and those mixtures by ``node``.
 
-def _as_matrix(arrays: pa.ChunkedArray, k: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(arrays)).reshape(-1, k).T
+    The search goes on from ``mixtures``, so it takes few steps once the topics change little.
+    """
+    if not blocks.has_pieces:
+        return blocks.rows, None
+
+    def curvature(block: Block, _: np.ndarray, betas: np.ndarray) -> dict:
+        (matrix,) = steps.curvatures(block.cells, _mixtures(block, betas), betas)
+        return {"node": block.row["node"], "curvature": [to_bytes(matrix)]}
+
+    @F.arrow_udf("mixture array<double>, has_settled boolean")
+    def improve(mixture: pa.Array, matrices: pa.Array, step: pa.Array) -> pa.Array:
+        before = _as_matrix(mixture, len(mixture[0]))
+        after = steps.improved(before, np.array([*map(from_bytes, matrices)]), step[0].as_py())
+        fields = as_array_column(after.T), steps.have_settled(before, after)
+        return pa.StructArray.from_arrays(fields, ["mixture", "has_settled"])
+
+    pieces, even = blocks.rows.where("piece > 0"), F.lit([1 / topics.k] * topics.k)
+    mixtures = mixtures or store(pieces.where("piece = 1").select("node", even.alias("mixture")))
+    for step in range(steps.MAX_MIXTURE_STEPS):
+        told = lookup_join(pieces, mixtures, "node")
+        parts = topics.apply(told, curvature, "node bigint, curvature binary")
+        whole = sum_arrays(parts, ["node"], "curvature").join(mixtures.frame, "node")
+        better = whole.withColumn("next", improve("mixture", "curvature", F.lit(step)))
+        mixtures = store_as_table(better.select("node", "next.*"), done=F.bool_and("has_settled"))
+        if mixtures.metrics["done"]:
+            break
+    told = lookup_join(pieces, mixtures, "node")
+    return told.unionByName(blocks.rows.where("piece = 0"), allowMissingColumns=True), mixtures
+
+
+def _mixtures(block: Block, betas: np.ndarray) -> np.ndarray:
+    if block.is_piece:
+        return _as_matrix(block.row["mixture"], len(betas))
+    return steps.infer(block.cells, betas)
+
+
+def _gamma(blocks: DataFrame, topics: _Topics) -> DataFrame:
+    def shares(block: Block, _: np.ndarray, betas: np.ndarray) -> dict:
+        mixtures = as_array_column(_mixtures(block, betas).T)
+        return {"document": block.listed("documents"), "mixture": mixtures}
+
+    name_type = blocks.schema["documents"].dataType.elementType.simpleString()
+    schema = f"document {name_type}, mixture array<double>"
+    mixtures = topics.apply(blocks.where("piece <= 1"), shares, schema)
+    long = mixtures.select("document", F.posexplode("mixture").alias("topic", "gamma"))
+    return long.withColumn("topic", F.col("topic") + 1)
+
+
+def _sums(column: str, k: int) -> Column:
+    return F.expr(f"array({', '.join(f'zeroifnull(sum({column}[{at}]))' for at in range(k))})")
+
+
+def _as_matrix(arrays: pa.Array | pa.ChunkedArray, k: int) -> np.ndarray:
+    return np.ascontiguousarray(np.asarray(pc.list_flatten(arrays)).reshape(-1, k).T)

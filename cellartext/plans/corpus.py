@@ -68,12 +68,16 @@ def variety_of_bucket() -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Reviews with repaired text, and the word lists of one :class:`Wording`."""
+    """Reviews with repaired text, and the word lists of one :class:`Wording`.
+
+    ``classes`` has each variety's type, if the reviews got theirs from such a table.
+    """
 
     reviews: DataFrame
     excluded: Stored
     lemmas: Stored | None
     stored_bytes: int
+    classes: Stored | None = None
 
     @classmethod
     def untyped(
@@ -100,7 +104,8 @@ class Corpus:
         if wording.hide_labels:
             of_types = store(type_words(classes.frame))
             corpus = replace(corpus, excluded=corpus.excluded.union(of_types))
-        return replace(corpus, reviews=lookup_join(corpus.reviews, classes, "variety"))
+        typed = lookup_join(corpus.reviews, classes, "variety")
+        return replace(corpus, reviews=typed, classes=classes)
 
     @classmethod
     def from_tidied_table(cls, data_dir: str, outputs: Outputs, wording: Wording) -> "Corpus":
@@ -167,7 +172,11 @@ class Corpus:
         return checkpoint(self.words("review_id", *keep).select("review_id", *keep).distinct())
 
     def bucket_counts(self, size: int = BUCKET_SIZE) -> DataFrame:
-        """The count table that has each bucket of studied reviews as a document, like "Merlot3".
+        """The count table that has each bucket of studied reviews as a document, like "Merlot3"."""
+        return count_bags(self.bucketed_bags(size))
+
+    def bucketed_bags(self, size: int = BUCKET_SIZE) -> DataFrame:
+        """Each studied review's ``words``, its ``seq`` in its variety, and its ``document``.
 
         The texts are shuffled once, into ranges, and are split and numbered where they then lie.
         """
@@ -176,7 +185,7 @@ class Corpus:
         bags = found.groupBy("variety", "review_id").agg(F.collect_list("word").alias("words"))
         dealt = deal_into_buckets(bags, "variety", size)
         name = F.concat("variety", F.col("bucket").cast("string"))
-        return count_bags(dealt.withColumn("document", name))
+        return dealt.withColumn("document", name)
 
     def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:
         found = drop_words(split_words(reviews, *keep), self.excluded)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellartext.jobs import job
 from cellartext.operators import topic_reports
 from cellartext.operators.agreement import purity
+from cellartext.operators.joins import lookup_join
 from cellartext.operators.storing import Stored, store
 from cellartext.operators.topics import TopicModel, fit_topics, perplexities
 from cellartext.operators.words import merge_stems
@@ -163,7 +164,9 @@ def two_topic_labels(
     """Label each red or white variety with the stronger of two topics, and say how clearly."""
     corpus = Corpus.from_raw(spark, data_dir, CONTENT_WORDS)
     model = fit_and_write(corpus.variety_counts(), 2, Outputs(spark, output_dir))
-    return corpus.variety_types().join(topic_reports.two_topic_labels(model.gamma), "document")
+    labels = topic_reports.two_topic_labels(model.gamma)
+    typed = lookup_join(labels, corpus.classes.renamed(variety="document"), "document")
+    return typed.select("document", "type", *labels.columns[1:])
 
 
 def _variety_topics(
