@@ -66,7 +66,7 @@ def assert_is_principal_plane(places, vectors):
 
 
 def assert_near_neighbours(found, vectors):
-    """Distances are true, and nine in ten are within 0.1 of the best possible."""
+    """Distances are true, and nine in ten are the best possible."""
     vectors = vectors[vectors.any(axis=1)]
     assert list(found.index) == list(vectors.index)
     units = brute_force.unit_rows(vectors)
@@ -78,7 +78,19 @@ def assert_near_neighbours(found, vectors):
     cosines = (units[matched] * units[vectors.index.get_indexer(neighbour[matched])]).sum(axis=1)
     np.testing.assert_allclose(distance[matched], 1 - cosines, atol=1e-9)
     assert (neighbour != found.index).all()
-    assert (distance <= 1 - best + 0.1)[best > 0].mean() >= 0.9
+    assert (distance <= 1 - best + 1e-9)[best > 0].mean() >= 0.9
+
+
+def pair_agreement(some, others):
+    """The share of all pairs on which two labellings agree whether they belong together."""
+    together = [np.equal.outer(*[np.asarray(labels)] * 2) for labels in (some, others)]
+    return np.equal(*together)[np.triu_indices(len(some), 1)].mean()
+
+
+def scatter(points, clusters):
+    """The summed squared distances of the points from their clusters' means."""
+    groups = (points[np.asarray(clusters) == cluster] for cluster in set(clusters))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 def purity(clusters, truth):

@@ -53,6 +53,19 @@ def to_pandas(result):
     return result.toArrow().to_pandas()
 
 
+def by_document(result):
+    return to_pandas(result).set_index("document").sort_index()
+
+
+def planted_counts(n_documents, length, seed=0):
+    """Document ``d`` draws from the ten words of group ``d % 3`` and from ten common words."""
+    chance = np.random.default_rng(seed)
+    own_words, common_words = np.kron(np.eye(3), np.ones(10)), np.ones((3, 10))
+    shares = np.hstack([own_words, common_words]) * (1 + np.arange(40) % 10)
+    shares /= shares.sum(axis=1, keepdims=True)
+    return np.array([chance.multinomial(length, shares[d % 3]) for d in range(n_documents)])
+
+
 def evaluate(spark, expression, texts):
     """A column expression's value for each text."""
     table = frame(spark, list(enumerate(texts)), "id int, text string")
@@ -79,14 +92,24 @@ def dying_write(table, label=None):
     return mock.patch.object(VersionedFolder, "publish", publish_or_die)
 
 
-@contextmanager
 def layout(spark, n_partitions, batch_rows):
     """Within this context, data is spread over so many partitions and Arrow batches so long."""
-    settings = {
+    chosen = {
         "spark.sql.shuffle.partitions": n_partitions,
         "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
+    return _with_settings(spark, chosen)
+
+
+def file_splits(spark, n_bytes):
+    """Within this context, files are read in ranges of so many bytes."""
+    chosen = {"spark.sql.files.maxPartitionBytes": n_bytes, "spark.sql.files.openCostInBytes": 0}
+    return _with_settings(spark, chosen)
+
+
+@contextmanager
+def _with_settings(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

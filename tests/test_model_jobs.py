@@ -148,7 +148,7 @@ def test_dense_groups_of_reviews_are_tight_and_mostly_of_one_colour(
         [np.partition(part @ units.T, -10)[:, -10] for part in np.array_split(units, 20)]
     )
     excess = (found["core_distance"][review_vectors.index] - (1 - ninth)).dropna()
-    assert excess.min() > -1e-9 and (excess < 0.1).mean() > 0.9
+    assert excess.min() > -1e-9 and (excess < 0.01).mean() > 0.9
 
     grouped = found[found["cluster"] > 0]
     sizes = grouped["cluster"].value_counts()

@@ -4,23 +4,33 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellartext.operators import joins, kmeans, maps, neighbours, topic_reports, topics, weighting
+from cellartext.operators import (
+    descent,
+    joins,
+    kmeans,
+    maps,
+    matrix,
+    neighbours,
+    topic_reports,
+    topic_start,
+    topic_steps,
+    topics,
+    weighting,
+)
+from cellartext.operators.batches import SparseRows
+from cellartext.operators.copies import directions_with_copies, originals
 from cellartext.sources.schemas import TERM_COUNTS
 from tests import brute_force, laws
-from tests.support import assert_same_rows, frame, layout, matrix_of, rows_of, to_pandas
-
-
-def planted_counts(n_documents, length, seed=0):
-    """Document ``d`` draws from the ten words of group ``d % 3`` and from ten common words."""
-    chance = np.random.default_rng(seed)
-    own_words, common_words = np.kron(np.eye(3), np.ones(10)), np.ones((3, 10))
-    shares = np.hstack([own_words, common_words]) * (1 + np.arange(40) % 10)
-    shares /= shares.sum(axis=1, keepdims=True)
-    return np.array([chance.multinomial(length, shares[d % 3]) for d in range(n_documents)])
-
-
-def by_document(result):
-    return to_pandas(result).set_index("document").sort_index()
+from tests.support import (
+    assert_same_rows,
+    by_document,
+    frame,
+    layout,
+    matrix_of,
+    planted_counts,
+    rows_of,
+    to_pandas,
+)
 
 
 def count_table(spark, dense):
@@ -96,6 +106,63 @@ def test_a_document_that_takes_several_rows_gets_the_mixture_that_fits_it_whole(
     assert found == pytest.approx(mixture, abs=0.005) and min(found) > 0.05
 
 
+def test_divided_and_whole_documents_give_the_same_model(spark, monkeypatch):
+    dense = planted_counts(30, 25)
+    dense[:2] = 5 * dense[:2] + 3 * dense[2:4] + dense[4:6]
+    whole = topics.fit_topics(count_table(spark, dense), 3)
+    monkeypatch.setattr(topics, "BLOCK_CELLS", 26)
+    assert np.count_nonzero(dense[0]) > 26 > 2 * np.count_nonzero(dense, axis=1).min()
+    divided = topics.fit_topics(count_table(spark, dense), 3)
+    for table in ("beta", "gamma"):
+        found, expected = (rows_of(getattr(model, table)) for model in (divided, whole))
+        assert found == [(*key, pytest.approx(value, abs=1e-6)) for *key, value in expected]
+
+
+def test_topics_are_the_same_by_broadcast_and_by_join(spark, monkeypatch):
+    counts = count_table(spark, planted_counts(60, 20))
+    by_broadcast = to_pandas(topics.fit_topics(counts, 3).beta)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(to_pandas(topics.fit_topics(counts, 3).beta), by_broadcast)
+
+
+def test_a_start_from_a_deep_tree_with_a_long_document_recovers_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(topic_start, "FAN_IN", 3)
+    dense = np.pad(planted_counts(90, 40), ((0, 0), (0, 150)))
+    dense[0] = np.append(40 * dense[0, :40], np.ones(150))
+    counts = count_table(spark, dense)
+    model = topics.fit_topics(counts, 3, start_cells=120)
+    laws.assert_topic_laws(to_pandas(counts), to_pandas(model.beta), to_pandas(model.gamma), 3)
+    dominant = by_document(topic_reports.dominant_topics(model.gamma))["topic"].tolist()
+    assert sorted(dominant[:3]) == [1, 2, 3] and dominant == dominant[:3] * 30
+
+
+def test_longer_strides_reach_the_same_likelihood_in_fewer_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(topics, "TOLERANCE", 1e-5)
+    caplog.set_level("DEBUG", topics.__name__)
+    counts, courses = count_table(spark, planted_counts(90, 8)), []
+    for growth in (topics.STRIDE_GROWTH, 1):
+        monkeypatch.setattr(topics, "STRIDE_GROWTH", growth)
+        caplog.clear()
+        topics.fit_topics(counts, 4)
+        courses.append([entry.args[0] for entry in caplog.records if entry.name == topics.__name__])
+    extrapolated, plain = courses
+    assert np.argmax(np.array(extrapolated) >= plain[-1] * 1.0001) + 1 < 0.75 * len(plain)
+    assert extrapolated[-1] >= plain[-1] * 1.0001
+
+
+@pytest.mark.parametrize("k, likeness", [(2, 0), (4, 0.999), (8, 0.5)])
+def test_mixtures_are_fixed_points_for_documents_of_any_length(k, likeness):
+    chance = np.random.default_rng(k)
+    betas = likeness / 200 + (1 - likeness) * chance.dirichlet(np.full(200, 0.2), k) + 1e-12
+    lengths = [0, *(10 ** chance.uniform(0, 9, 300)).astype(int)]
+    shares = chance.dirichlet(np.full(k, 0.3), len(lengths)) @ betas
+    dense = chance.multinomial(lengths, shares / shares.sum(axis=1, keepdims=True))
+    cells = SparseRows(*dense.nonzero(), dense[dense.nonzero()].astype(float), len(dense))
+    mixtures = topic_steps.infer(cells, betas).T
+    counts = 0.1 + mixtures * ((dense / (mixtures @ betas)) @ betas.T)
+    np.testing.assert_allclose(mixtures, counts / counts.sum(axis=1, keepdims=True), rtol=1e-6)
+
+
 def test_an_unsettled_fit_is_never_returned(spark, monkeypatch):
     monkeypatch.setattr(topics, "MAX_PASSES", 1)
     monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
@@ -119,9 +186,25 @@ def test_kmeans_with_a_third_of_the_documents_equal(spark, either_path):
     laws.assert_kmeans_laws(vectors, found["cluster"], 4, found["distance"])
 
 
-def test_kmeans_is_exact_when_terms_share_the_slots_of_the_proposal(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SLOTS", 25)
+def test_the_seed_alone_decides_the_clusters(spark, monkeypatch):
+    """Five clusters in three groups: the optimum that is reached depends on every draw."""
     vectors = pd.DataFrame(planted_counts(60, 40))
+
+    def clustered(seed=kmeans.SEED):
+        return to_pandas(kmeans.kmeans(matrix_of(spark, vectors), 5, seed))
+
+    expected = clustered()
+    assert clustered(seed=1)["distance"].sum() != pytest.approx(expected["distance"].sum())
+    monkeypatch.setattr(matrix, "_CELLS_PER_CORE", 0)
+    with layout(spark, 3, 7):
+        assert_same_rows(clustered(), expected)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(clustered(), expected)
+
+
+@pytest.mark.parametrize("lengths", [[0, 0, 0], [0, 1, 1, 2, 50, 51, 900]])
+def test_kmeans_of_vectors_without_different_directions(spark, lengths):
+    vectors = pd.DataFrame(np.outer(lengths, [1, 2]))
     found = by_document(kmeans.kmeans(matrix_of(spark, vectors), 3))
     laws.assert_kmeans_laws(vectors, found["cluster"], 3, found["distance"])
 
@@ -175,6 +258,26 @@ def test_neighbours_do_not_depend_on_partitions_or_batch_sizes(spark, short_text
     assert found[0] == found[1]
 
 
+def test_descent_finds_the_true_neighbours_that_the_lotteries_miss(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 24)
+    vectors = planted_counts(900, 12) * np.random.default_rng(0).uniform(0.5, 1, (900, 40))
+    gaps = brute_force.cosine_distances(vectors)
+    true = np.argsort(gaps - np.eye(900), axis=1)[:, 1:11]
+    units = originals(directions_with_copies(matrix_of(spark, vectors)))
+
+    def recall():
+        graph = neighbours.neighbour_graph(units, 10, lotteries=2)
+        links = to_pandas(graph.selectExpr("document", "inline(matches)"))
+        assert not links.duplicated(["document", "neighbour"]).any()
+        document, distance, neighbour = (links[column].to_numpy() for column in links)
+        np.testing.assert_allclose(distance, gaps[document, neighbour], atol=1e-9)
+        return (true[document] == neighbour[:, None]).sum() / true.size
+
+    assert recall() > 0.9
+    monkeypatch.setattr(descent, "SETTLED_SHARE", 1)
+    assert recall() < 0.7
+
+
 def test_density_peaks_equal_brute_force_when_one_block_holds_everything(spark):
     vectors = planted_counts(200, 40) * np.random.default_rng(0).uniform(0.5, 1, (200, 40))
     gaps = brute_force.cosine_distances(vectors)
