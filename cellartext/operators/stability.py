@@ -6,49 +6,28 @@ next level's basin. There are at most log2(documents) levels.
 
 Following those links, the reach never grows. So a basin has one connected core, and its parts join
 that core one after another, each at the reach of its own link. The stabilities of the clusters that
-the core passes through are thus running sums over the basin's own parts, and all basins of a level
-are summed up independently. Density is 1 / reach.
+the core passes through are thus segmented prefix sums over the basin's own parts, which many tasks
+share if the basin is large. Density is 1 / reach.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellartext.operators.components import connected_components, move_edges
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, store, store_as_table
+from cellartext.operators.scans import Running, totals_before
+from cellartext.operators.storing import Stored, checkpoint, store, store_as_table
 from cellartext.session import run_together
 
-# What becomes of each piece that joins a core. Pieces, cores and chosen clusters (``new_label``)
-# are named by their smallest documents. The last four fields describe the core at its basin's exit.
-_OUTCOME = pa.schema(
-    [(name, pa.int64()) for name in ("basin", "piece", "core", "new_label", "size")]
-    + [(name, pa.float64()) for name in ("leaving", "below", "reach")]
-)
-
-
-@dataclass
-class _Piece:
-    """Connected documents; with at least ``min_points`` of them, a candidate cluster.
-
-    ``leaving`` sums the densities at which the documents leave the cluster, and ``below`` is the
-    stability of the best choice among its descendants.
-    """
-
-    name: int
-    size: int
-    leaving: float
-    below: float
-
-    def stability(self, density_at_birth: float) -> float:
-        return self.leaving - self.size * density_at_birth
+# A piece is connected documents, named by the smallest; a large one is a candidate cluster.
+# ``leaving`` sums the densities at which its documents leave it, ``below`` is the stability of the
+# best choice among its descendants, and ``reach`` says when it joins its basin's core.
+_PIECE = ("basin", "piece", "size", "leaving", "below", "reach")
+_DENSITY = "coalesce(try_divide(1, reach), double('inf'))"
 
 
 def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) -> DataFrame:
@@ -58,7 +37,7 @@ def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) ->
     pieces = documents.selectExpr(
         "id AS basin", "id AS piece", "1L AS size", "0D AS leaving", "0D AS below", "0D AS reach"
     )
-    stored = store_as_table(links)
+    stored, n_pieces = store_as_table(links), n_documents
     while True:
         ends = stored.frame.selectExpr("distance", "stack(2, a, b, b, a) AS (basin, other)")
         shortest = ends.groupBy("basin").agg(F.min(F.struct("distance", "other")).alias("exit"))
@@ -66,16 +45,12 @@ def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) ->
         placed = lookup_join(pieces, exits, "basin").fillna(math.inf, "distance")
         # Equal reaches act together, so what comes no earlier than the exit joins the next basin.
         is_early = F.col("reach") < F.col("distance")
-        by_basin = placed.where(is_early).groupBy("basin")
-        outcomes = by_basin.applyInArrow(
-            lambda rows: _grow(rows, min_points), from_arrow_schema(_OUTCOME)
-        )
-        grown, above = run_together(
+        (outcomes, cores), above = run_together(
             links.sparkSession,
-            partial(store_as_table, outcomes),
+            partial(_grow, placed.where(is_early), n_pieces, min_points),
             partial(_next_level, stored, exits),
         )
-        members = lookup_join(members, grown.select("piece", "core", "new_label"), "piece").select(
+        members = lookup_join(members, outcomes, "piece").select(
             "index",
             F.coalesce("core", "piece").alias("piece"),
             F.coalesce("new_label", "label").alias("label"),
@@ -83,10 +58,10 @@ def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) ->
         if above is None:
             break
         basins, stored = above
-        cores = grown.frame.where("piece = core").select(pieces.columns)
-        going_on = cores.union(placed.where(~is_early).select(pieces.columns))
+        going_on = cores.union(placed.where(~is_early).select(*_PIECE))
         moved = lookup_join(going_on, basins.renamed(node="basin"), "basin")
-        pieces = store_as_table(moved.drop("basin").withColumnRenamed("component", "basin")).frame
+        level = store_as_table(moved.drop("basin").withColumnRenamed("component", "basin"))
+        pieces, n_pieces = level.frame, level.rows
 
     labelled = store_as_table(members.dropna(subset="label")).frame
     numbers = number_rows(labelled.select("label").distinct(), ["label"], "cluster", start=1)
@@ -102,33 +77,95 @@ def _next_level(links: Stored, exits: Stored) -> tuple[Stored, Stored] | None:
     return basins, store_as_table(between.agg(F.min("distance").alias("distance")))
 
 
-def _grow(arrivals: pa.Table, min_points: int) -> pa.Table:
-    """Inside a task: let one basin's pieces join its core, and note which clusters are chosen."""
-    rows = arrivals.sort_by("reach").to_pylist()
-    core, labels, chosen_core = None, [], (None, 0)
-    for reach, together in groupby(rows, key=lambda row: row["reach"]):
-        density = 1 / reach if reach else math.inf
-        joining = [_Piece(*map(row.get, ("piece", "size", "leaving", "below"))) for row in together]
-        grown, chosen = _meet([core, *joining] if core else joining, density, min_points)
-        if core and core.name in chosen:
-            chosen_core = core.name, len(labels)
-        labels += [piece.name if piece.name in chosen else None for piece in joining]
-        core = grown
+def _grow(pieces: DataFrame, n_pieces: int, min_points: int) -> tuple[Stored, DataFrame]:
+    """Let every basin's pieces join its core, up to the ``distance`` of the basin's exit.
+
+    Returns each ``piece`` with its ``core`` and, as ``new_label``, the cluster that was chosen for
+    it here, if any; and the cores as pieces for the next level.
+    """
+    is_large, stability = F.col("size") >= min_points, F.expr(f"leaving - size * {_DENSITY}")
+    judged = pieces.withColumn("stability", F.when(is_large, stability))
+    arrivals = checkpoint(_arrivals(judged, n_pieces, min_points))
+    spans = _spans(arrivals, n_pieces)
+
+    last = F.max_by(F.struct("piece", "size", "leaving", "below", "distance"), "span")
     # A cluster that is chosen later replaces all those inside it.
-    label, n_inside = chosen_core
-    labels[:n_inside] = [label] * n_inside
-    basin, state = rows[0]["basin"], (core.size, core.leaving, core.below, rows[0]["distance"])
-    outcomes = ((basin, row["piece"], core.name, label, *state) for row, label in zip(rows, labels))
-    return pa.table(list(zip(*outcomes)), schema=_OUTCOME)
-
-
-def _meet(pieces: list[_Piece], density: float, min_points: int) -> tuple[_Piece, set[int]]:
-    """The piece that falls apart into these at this density, and those that beat what is below."""
-    name, size = min(piece.name for piece in pieces), sum(piece.size for piece in pieces)
-    children = [piece for piece in pieces if piece.size >= min_points]
-    if len(children) == 1:
-        (child,) = children
-        return _Piece(name, size, child.leaving + (size - child.size) * density, child.below), set()
-    below = sum(max(child.stability(density), child.below) for child in children)
-    chosen = {child.name for child in children if child.stability(density) >= child.below}
-    return _Piece(name, size, size * density, below), chosen
+    chosen = F.max(F.when(_is_chosen(), F.struct("span", "piece")))
+    cores = store(spans.groupBy("basin").agg(last.alias("last"), chosen.alias("chosen")))
+    timed = judged.join(arrivals.select("basin", "reach", "span", "n_children"), ["basin", "reach"])
+    label = F.coalesce(
+        F.when(F.col("span") <= F.col("chosen.span"), F.col("chosen.piece")),
+        F.when((F.col("n_children") > 1) & _is_chosen(), F.col("piece")),
+    )
+    outcomes = lookup_join(timed, cores, "basin").select("piece", "last.piece", label)
+    return (
+        store_as_table(outcomes.toDF("piece", "core", "new_label")),
+        cores.frame.select("basin", "last.*").toDF(*_PIECE),
+    )
+
+
+def _arrivals(pieces: DataFrame, n_pieces: int, min_points: int) -> DataFrame:
+    """One row for each reach at which a basin's core grows, with what that adds to its cluster.
+
+    The core stays one cluster for a ``span``, until a large piece arrives. ``n_children`` counts
+    the large pieces that then meet, the core included. ``gain`` is what the new ones add to
+    ``below``.
+    """
+    is_large = F.col("stability").isNotNull()
+    together = pieces.groupBy("basin", "distance", "reach").agg(
+        F.min("piece").alias("first"),
+        F.sum("size").alias("added"),
+        F.count_if(is_large).alias("n_large"),
+        F.max(F.when(is_large, F.struct("size", "leaving", "below"))).alias("large"),
+        F.sum(F.when(is_large, F.greatest("stability", "below"))).alias("best"),
+    )
+    scanned = totals_before(
+        together,
+        "basin",
+        "reach",
+        n_pieces,
+        core=Running(F.col("first"), F.min, F.least),
+        core_size=Running(F.col("added")),
+        core_span=Running(F.col("n_large")),
+    )
+    return scanned.fillna(0, ["core_size", "core_span"]).selectExpr(
+        "basin",
+        "distance",
+        "reach",
+        "least(core, first) AS piece",
+        "core_size + added AS size",
+        "core_span + n_large AS span",
+        f"{_DENSITY} AS density",
+        f"core_size >= {min_points} AS core_is_large",
+        "n_large + int(core_is_large) AS n_children",
+        "CASE WHEN core_is_large AND n_large > 0 THEN core_span END AS ended_span",
+        f"""CASE WHEN size < {min_points} THEN 0
+            WHEN n_children != 1 THEN size * density
+            WHEN core_is_large THEN added * density
+            ELSE large.leaving + (size - large.size) * density END AS leaving""",
+        "zeroifnull(if(n_children > 1, best, large.below)) AS gain",
+    )
+
+
+def _spans(arrivals: DataFrame, n_pieces: int) -> DataFrame:
+    """Each cluster that a core passes through, as a piece. The last has no ``stability`` yet."""
+    ends = arrivals.selectExpr("basin", "ended_span AS span", "density AS birth").dropna()
+    by_span = arrivals.unionByName(ends, allowMissingColumns=True).groupBy("basin", "span")
+    spans = by_span.agg(
+        F.min("piece").alias("piece"),
+        *(F.max(name).alias(name) for name in ("size", "distance")),
+        *(F.sum(name).alias(name) for name in ("leaving", "gain")),
+        (F.sum("leaving") - F.max("size") * F.max("birth")).alias("stability"),
+    )
+    # ``below`` is the gain plus the greater of the last span's stability and ``below``. Unrolled,
+    # that is the sum of the gains plus the most by which any earlier span exceeded its such sum.
+    summed = totals_before(spans, "basin", "span", n_pieces, gains=Running(F.col("gain")))
+    summed = summed.withColumn("gains", F.zeroifnull("gains") + F.col("gain"))
+    lead = Running(F.nanvl(F.col("stability") - F.col("gains"), F.lit(0.0)), F.max, F.greatest)
+    led = totals_before(summed, "basin", "span", n_pieces, lead=lead)
+    return led.withColumn("below", F.col("gains") + F.greatest("lead", F.lit(0.0)))
+
+
+def _is_chosen() -> Column:
+    """Whether a cluster is as stable as the best below it, whatever order they were summed in."""
+    return F.col("stability") >= F.col("below") * (1 - 1e-12)
