@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellartext.functions.text import tokens
 from cellartext.jobs import job
 from cellartext.operators import maps, words
+from cellartext.operators.cosine_join import similarity_classes
 from cellartext.operators.distances import DistanceMatrix, cosine_distances
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.matrix import TermMatrix
@@ -90,6 +91,13 @@ def approx_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.withColumnsRenamed({"document": "review_id", "neighbour": "neighbour_id"})
 
 
+@job
+def similar_review_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Link all reviews whose wording reaches a cosine, and give each its links and its class."""
+    weights = review_weights(Corpus.from_raw(spark, data_dir, CONTENT_LEMMAS))
+    return similarity_classes(weights, threshold).withColumnRenamed("document", "review_id")
+
+
 @job
 def variety_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the red and white varieties on a plane, keeping their distances as well as possible."""

@@ -64,3 +64,25 @@ NEAREST_VARIETIES = f"""
     JOIN classes a ON a.variety = document JOIN classes b ON b.variety = neighbour
     WINDOW nearest_first AS (PARTITION BY document ORDER BY round(distance, 9), neighbour)
     QUALIFY place <= 5"""
+
+SIMILAR_REVIEW_CLASSES = f"""
+    WITH RECURSIVE cells AS MATERIALIZED ({REVIEW_LEMMA_COUNTS}),
+    units AS MATERIALIZED (
+        SELECT document, word, df,
+               weight / sqrt(sum(weight * weight) OVER (PARTITION BY document)) AS x
+        FROM ({_weights("FROM cells")}) WHERE weight > 0
+    ), fronts AS MATERIALIZED (
+        SELECT document, word FROM units
+        QUALIFY sum(x * x) OVER (PARTITION BY document ORDER BY df DESC, word) > 0.639
+    ), links AS MATERIALIZED (
+        SELECT a, b
+        FROM (SELECT DISTINCT a, b FROM fronts f(a) JOIN fronts g(b) USING (word) WHERE a != b)
+        JOIN units u ON u.document = a JOIN units v ON v.document = b AND v.word = u.word
+        GROUP BY ALL HAVING round(sum(u.x * v.x), 9) >= 0.8
+    ), reached AS (
+        SELECT DISTINCT review_id, review_id AS other FROM cells
+        UNION SELECT review_id, b FROM reached JOIN links ON a = other
+    )
+    SELECT review_id, (SELECT count(*) FROM links WHERE a = review_id) AS n_links,
+           min(other) AS class_id, count(*) AS class_size
+    FROM reached GROUP BY review_id"""
