@@ -9,6 +9,9 @@ from cellartext.jobs import job
 from cellartext.operators.storing import store
 from cellartext.sources import raw_files
 from cellartext.sources.inputs import read_input
+from cellartext.sources.large_csv import read_large_csv
+from cellartext.sources.schemas import REVIEW
+from cellartext.sources.tables import Outputs
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +26,24 @@ def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.frame
 
 
+@job
+def load_review_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_name: str = "wine_reviews.csv",
+) -> DataFrame:
+    """Load one review CSV of any size in parallel, numbering its records in the file's order.
+
+    Writes the table ``loaded_reviews``, where records that don't fit are kept and flagged.
+    """
+    records = read_large_csv(spark, f"{data_dir}/{file_name}", REVIEW).drop("file")
+    loaded = Outputs(spark, output_dir).write("loaded_reviews", records)
+    if n_malformed := loaded.where("malformed").count():
+        log.warning("%d records of %s are malformed", n_malformed, file_name)
+    return loaded.drop("malformed")
+
+
 @job
 def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hand-kept type lists under lists/, whatever their headers and line ends."""

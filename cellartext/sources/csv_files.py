@@ -1,12 +1,18 @@
 """Well-formed CSV files: inputs, exports for other tools, and their way back in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellartext.functions.csv_text import MISSING, clean_value
 from cellartext.operators.numbering import number_rows
+from cellartext.operators.storing import store_as_table
+from cellartext.sources.files import Location
+from cellartext.sources.large_csv import read_large_csv
 from cellartext.sources.schemas import TIDIED, Schema, ddl
 from cellartext.sources.versions import VersionedFolder
 
+# Files of more than this mean size are read in byte ranges, and smaller ones by one task each.
+WHOLE_FILE_BYTES = 256 * 2**20
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,6 +33,8 @@ def read_csv(
     Line ends are detected unless they are given. A malformed record stops the job; ``raw_files``
     has the tolerant readers.
     """
+    if Location(spark, path).mean_file_size() > WHOLE_FILE_BYTES:
+        return _read_in_ranges(spark, path, schema)
     reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
     texts = {name: clean_value(name) for name, kind in schema.items() if kind == "string"}
     return reader.csv(path, ddl(schema), lineSep=line_end).withColumns(texts)
@@ -50,3 +58,11 @@ def import_tidied(spark: SparkSession, path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"No finished export in {path}")
     return read_csv(spark, versions[-1].path, {"id": "bigint"} | _EXPORTED, _EXPORT_LINE_END)
+
+
+def _read_in_ranges(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    first_fault = F.min(F.when(F.col("malformed"), F.struct("file", "record_no")))
+    parsed = store_as_table(read_large_csv(spark, path, schema), fault=F.to_json(first_fault))
+    if parsed.metrics["fault"]:
+        raise ValueError(f"A record is malformed: {parsed.metrics['fault']}")
+    return parsed.frame.select(*schema)

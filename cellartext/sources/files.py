@@ -23,15 +23,24 @@ class Location:
         """The bytes of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def mean_file_size(self) -> float:
+        """The bytes per file at or under the path, or 0 if there is none."""
+        summary = self._files.getContentSummary(self._path) if self.exists() else None
+        return summary.getLength() / max(summary.getFileCount(), 1) if summary else 0
+
     def full_name(self) -> str:
         """The path with its file system and from the root, however it was written."""
         return self._files.makeQualified(self._path).toString()
 
     def write_text(self, text: str = "") -> None:
+        """Create a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file."""
         file = self._files.create(self._path)
         try:
-            file.write(text.encode())
+            file.write(content)
         finally:
             file.close()
 
