@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.functions.unicode_words import unicode_words
 from cellartext.jobs import job
 from cellartext.operators import exploration, sketches, words
 from cellartext.operators.buckets import deal_into_buckets
@@ -40,6 +41,13 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.split_words(reviews, "review_id")
 
 
+@job
+def unicode_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every description at Unicode's word boundaries, also in scripts without spaces."""
+    reviews = repair_columns(read_reviews(spark, data_dir), ["description"])
+    return reviews.select("review_id", F.inline(unicode_words(spark, "description")))
+
+
 @job
 def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each review's words that are neither stop words nor numbers."""
