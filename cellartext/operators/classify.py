@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cellartext.functions.encoding import repair_text
 from cellartext.functions.wine import is_blend, keyword_type
 from cellartext.operators.joins import containment_join
-from cellartext.operators.type_lists import typed_grapes
+from cellartext.operators.patterns import is_valid_pattern, pattern_join
+from cellartext.operators.type_lists import COLOURS, typed_grapes
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,33 @@ def classify(varieties: DataFrame, rules: Rules, column: str = "variety") -> Dat
     )
 
 
+def classify_by_pattern(varieties: DataFrame, rules: Rules) -> DataFrame:
+    """Like :func:`classify`, but in its last rule the listed grapes are regular expressions.
+
+    ``n_red`` and ``n_white`` count the distinct patterns that match, whichever rule decides, and
+    ``literal_type`` is the type that :func:`classify` gives.
+    """
+    matches = pattern_join(varieties, "variety", typed_grapes(rules.lookup), "grape")
+    counts = {f"n_{colour}": F.count_if(F.col("grape_type") == colour) for colour in COLOURS}
+    tallies = matches.groupBy("variety").agg(
+        F.min("grape_type").alias("matched"), *(n.alias(name) for name, n in counts.items())
+    )
+    is_decided = ~F.col("rule").isin("contains", "none")
+    last_rule = F.when(F.col("matched").isNull(), "none").otherwise("contains")
+    return classify(varieties, rules).join(tallies, "variety", "left").select(
+        "variety",
+        F.when(is_decided, F.col("type")).otherwise(F.col("matched")).alias("type"),
+        F.when(is_decided, F.col("rule")).otherwise(last_rule).alias("rule"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        F.col("type").alias("literal_type"),
+    )
+
+
+def invalid_patterns(lookup: DataFrame) -> DataFrame:
+    """Each red or white ``grape`` and ``grape_type`` whose name is no regular expression."""
+    return typed_grapes(lookup).distinct().where(~is_valid_pattern(F.col("grape")))
+
+
 def contained_grapes(varieties: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every listed ``grape`` and ``grape_type`` inside each variety name, in any case."""
     grapes = typed_grapes(lookup).distinct()

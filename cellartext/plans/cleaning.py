@@ -91,6 +91,22 @@ def classify_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classify(varieties, load_rules(spark, data_dir))
 
 
+@job
+def classify_varieties_by_pattern(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Classify with the listed grapes read as regular expressions, beside the literal result.
+
+    Names that are no valid expression match nothing, and are written to ``invalid_patterns``.
+    """
+    rules, outputs = load_rules(spark, data_dir), Outputs(spark, output_dir)
+    invalid = outputs.write("invalid_patterns", classify.invalid_patterns(rules.lookup))
+    if n_invalid := invalid.count():
+        log.warning("%d listed grapes are invalid patterns; see %s", n_invalid, outputs.folder)
+    varieties = checkpoint(_varieties(spark, data_dir).select("variety"))
+    return classify.classify_by_pattern(varieties, rules)
+
+
 @job
 def classify_repaired_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which varieties gain or change their type when damaged names are repaired first."""
