@@ -2,7 +2,17 @@
 
 import pytest
 
-from cellartext.plans import colour_studies, end_to_end, intake, similarity, topics, variety_study
+from cellartext.plans import (
+    cleaning,
+    clusters,
+    colour_studies,
+    end_to_end,
+    intake,
+    similarity,
+    topics,
+    validation,
+    variety_study,
+)
 from cellartext.streaming import replays
 from tests.odd_tables import write_tables
 from tests.support import rows_of
@@ -18,6 +28,11 @@ def empty_dir(tmp_path_factory):
     [
         colour_studies.red_white_model_study,
         variety_study.review_model_comparison,
+        variety_study.variety_study_map,
+        validation.variety_cross_validation,
+        cleaning.classify_varieties_by_pattern,
+        clusters.review_ward_hierarchy,
+        similarity.similar_review_classes,
         similarity.review_map,
         topics.topic_settings_study,
         intake.ingest_review_files,
