@@ -1,21 +1,26 @@
 """Inside a task: exact nearest neighbours by dot product, through a block-max inverted index.
 
-Examples are numbered and cut into blocks. For each term the index knows its largest weight in each
-block (Ding and Suel, 2011), which bounds what any example of the block can score. A query reads its
-blocks from the highest bound down, and stops when no further block could improve its list.
+The postings of rare terms are short, and a query reads them in full. Those of common terms are cut
+into blocks of examples, and the index knows each term's largest weight in each block (Ding and
+Suel, 2011). That bounds what any example of the block can still gain. A query reads its most
+promising blocks first, and then only those that could still improve its list.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from cellartext.llm.arrays import offsets_of, owners, ranges, slices_within
 from cellartext.operators.batches import SparseRows
+from cellartext.operators.ragged import offsets_of, ranges, slices_within
 
-BLOCK_EXAMPLES = 64
-# Queries are taken in groups that need about this many bounds and postings in memory.
-_CELLS_AT_ONCE = 2**20
-_ROUNDING = 1e-12
+BLOCK_EXAMPLES = 128
+# This many of the most widespread terms count as common. It changes the speed, but no result.
+COMMON_TERMS = 1024
+# Similarities are kept to this many decimals, so floating-point noise doesn't break true ties.
+DECIMALS = 10
+_FIRST_BLOCKS = 2
+# Queries are taken in groups that need about this many scores and postings in memory.
+_CELLS_AT_ONCE = 2**21
 
 
 class Neighbours(NamedTuple):
@@ -29,70 +34,71 @@ class BlockMaxIndex:
     """Holds non-negative vectors of length 1 or 0."""
 
     def __init__(self, examples: SparseRows, n_terms: int) -> None:
-        order = np.lexsort((examples.row, examples.column))
-        self._n_blocks = examples.n_rows // BLOCK_EXAMPLES + 1
-        blocks, self._places = np.divmod(examples.row[order], BLOCK_EXAMPLES)
-        self._weights = examples.value[order]
-        # A run is the postings of one term in one block.
-        self._run_keys, self._run_starts, self._run_lengths = np.unique(
-            examples.column[order] * self._n_blocks + blocks, return_index=True, return_counts=True
-        )
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-        self._n_runs = np.bincount(self._run_keys // self._n_blocks, minlength=n_terms)
-        self._first_runs = offsets_of(self._n_runs)
+        n_holders = np.bincount(examples.column, minlength=n_terms)
+        common = np.argsort(-n_holders, kind="stable")[:COMMON_TERMS]
+        self._common_place, self._n_common = np.full(n_terms, -1), len(common)
+        self._common_place[common] = np.arange(len(common))
+
+        # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
+        padded = examples._replace(n_rows=(examples.n_rows // BLOCK_EXAMPLES + 1) * BLOCK_EXAMPLES)
+        weights = self._common_weights(padded)
+        self._order = np.argsort(weights.argmax(axis=1), kind="stable")
+        self._blocks = weights[self._order].reshape(-1, BLOCK_EXAMPLES, len(common))
+        self._maxima = self._blocks.max(axis=1)
+        self._longest = np.sqrt(np.vecdot(self._blocks, self._blocks).max(axis=1))
+
+        rare = np.flatnonzero(self._common_place[examples.column] < 0)
+        rare = rare[np.argsort(examples.column[rare])]
+        self._places = np.argsort(self._order)[examples.row[rare]]
+        self._weights = examples.value[rare]
+        self._n_postings = np.where(self._common_place < 0, n_holders, 0)
+        self._first_postings = offsets_of(self._n_postings)
 
     def nearest(self, queries: SparseRows, k: int) -> Neighbours:
         """Each query's ``k`` most similar examples, among those that share a term with it.
 
-        Of equally similar examples the first one found stays, whatever other queries there are.
+        Of equally similar examples the first ones stay.
         """
-        shape = queries.n_rows, k
-        found = Neighbours(np.full(shape, -1), np.zeros(shape))
-        costs = queries.row_sums(self._n_runs[queries.column] + BLOCK_EXAMPLES)
-        filled = np.flatnonzero(costs)
-        for part in slices_within(costs[filled].astype(int) + self._n_blocks, _CELLS_AT_ONCE):
-            rows = filled[part]
-            cells = slice(*np.searchsorted(queries.row, [rows[0], rows[-1] + 1]))
-            local = np.searchsorted(rows, queries.row[cells])
-            group = SparseRows(local, queries.column[cells], queries.value[cells], len(rows))
-            found.examples[rows], found.similarities[rows] = self._search(group, k)
-        return found
-
-    def _search(self, queries: SparseRows, k: int) -> Neighbours:
-        bounds = self._upper_bounds(queries)
-        best = Neighbours(np.full((queries.n_rows, k), -1), np.zeros((queries.n_rows, k)))
-        for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            bound = bounds[np.arange(queries.n_rows), blocks]
-            is_open = np.minimum(bound, 1) > best.similarities[:, -1] + _ROUNDING
-            if not is_open.any():
-                break
-            scores = self._score_blocks(queries, blocks, is_open)[is_open]
-            members = blocks[is_open, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)
-            similarities = np.hstack([best.similarities[is_open], scores])
-            examples = np.hstack([best.examples[is_open], members])
-            top = np.argsort(-similarities, axis=1, kind="stable")[:, :k]
-            best.examples[is_open] = np.take_along_axis(examples, top, axis=1)
-            best.similarities[is_open] = np.take_along_axis(similarities, top, axis=1)
-        return best
-
-    def _upper_bounds(self, queries: SparseRows) -> np.ndarray:
-        n_runs = self._n_runs[queries.column]
-        cell, run = owners(n_runs), ranges(self._first_runs[queries.column], n_runs)
-        slots = queries.row[cell] * self._n_blocks + self._run_keys[run] % self._n_blocks
-        products = queries.value[cell] * self._run_maxima[run]
-        sums = np.bincount(slots, products, queries.n_rows * self._n_blocks)
-        return sums.reshape(queries.n_rows, -1)
-
-    def _score_blocks(
-        self, queries: SparseRows, blocks: np.ndarray, is_open: np.ndarray
-    ) -> np.ndarray:
-        """Each open query's exact scores against one block."""
-        cells = np.flatnonzero(is_open[queries.row])
-        keys = queries.column[cells] * self._n_blocks + blocks[queries.row[cells]]
-        run = np.searchsorted(self._run_keys, keys).clip(max=len(self._run_keys) - 1)
-        lengths = np.where(self._run_keys[run] == keys, self._run_lengths[run], 0)
-        cell, posting = np.repeat(cells, lengths), ranges(self._run_starts[run], lengths)
-        slots = queries.row[cell] * BLOCK_EXAMPLES + self._places[posting]
-        products = queries.value[cell] * self._weights[posting]
-        sums = np.bincount(slots, products, queries.n_rows * BLOCK_EXAMPLES)
-        return sums.reshape(queries.n_rows, -1)
+        shape, n_places = (queries.n_rows, min(k, len(self._order))), len(self._order)
+        keys, starts = np.zeros(shape, np.int64), offsets_of(queries.sizes())
+        costs = queries.row_sums(self._n_postings[queries.column]).astype(int) + n_places
+        for part in slices_within(costs + self._n_common, _CELLS_AT_ONCE):
+            row, column, value = (a[starts[part.start] : starts[part.stop]] for a in queries[:3])
+            group = SparseRows(row - part.start, column, value, part.stop - part.start)
+            scores = np.rint(self._scores(group, shape[1]) * 10**DECIMALS).astype(np.int64)
+            best = np.partition(self._order - scores * n_places, shape[1] - 1)[:, : shape[1]]
+            keys[part] = np.sort(best)
+        negated, examples = np.divmod(keys, n_places)
+        return Neighbours(np.where(negated < 0, examples, -1), -negated / 10**DECIMALS)
+
+    def _scores(self, queries: SparseRows, k: int) -> np.ndarray:
+        """The similarity of each example that can be among the best ``k``, and less for others."""
+        scores, weights = self._rare_scores(queries), self._common_weights(queries)
+        by_block = scores.reshape(queries.n_rows, -1, BLOCK_EXAMPLES)
+        by_length = np.outer(np.sqrt(np.vecdot(weights, weights)), self._longest)
+        bounds = by_block.max(axis=2) + np.minimum(weights @ self._maxima.T, by_length)
+        is_first = np.argsort(-bounds, axis=1).argsort(axis=1) < _FIRST_BLOCKS
+        self._read_blocks(weights, is_first, by_block)
+        to_beat = np.partition(scores, -k)[:, -k, None] - 2 / 10**DECIMALS
+        self._read_blocks(weights, ~is_first & (bounds > np.maximum(to_beat, 0)), by_block)
+        return scores
+
+    def _rare_scores(self, queries: SparseRows) -> np.ndarray:
+        lengths, n_places = self._n_postings[queries.column], len(self._order)
+        postings = ranges(self._first_postings[queries.column], lengths)
+        slots = np.repeat(queries.row * n_places, lengths) + self._places[postings]
+        products = np.repeat(queries.value, lengths) * self._weights[postings]
+        sums = np.bincount(slots, products, queries.n_rows * n_places)
+        return sums.astype(float, copy=False).reshape(queries.n_rows, n_places)
+
+    def _common_weights(self, rows: SparseRows) -> np.ndarray:
+        place = self._common_place[rows.column]
+        kept = place >= 0
+        common = SparseRows(rows.row[kept], place[kept], rows.value[kept], rows.n_rows)
+        return common.dense(self._n_common)
+
+    def _read_blocks(self, weights: np.ndarray, is_open: np.ndarray, scores: np.ndarray) -> None:
+        """Add what the common terms give in the blocks that are open for each query."""
+        for block in np.flatnonzero(is_open.any(axis=0)):
+            readers = np.flatnonzero(is_open[:, block])
+            scores[readers, block] += weights[readers] @ self._blocks[block].T

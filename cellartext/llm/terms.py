@@ -4,15 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellartext.llm.arrays import offsets_of, ranges
 from cellartext.operators.batches import SparseRows
+from cellartext.operators.ragged import offsets_of, ranges
 
 
-def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """How often each text uses each word of a vocabulary, by default all that the texts have.
-
-    Words are lower-cased runs of letters and digits. One last column counts all other words.
-    """
+def term_counts(texts: pa.Array) -> tuple[SparseRows, pa.Array]:
+    """How often each text uses each word, and the words: lower-cased runs of letters and digits."""
     pieces = pc.ascii_split_whitespace(texts)
     numbered = pieces.flatten().dictionary_encode()
     # The slow, Unicode-aware split sees each distinct piece only once.
@@ -20,16 +17,24 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     is_word = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(is_word).cast(pa.string())
     n_words = np.bincount(pc.list_parent_indices(split).filter(is_word), minlength=len(split))
-    vocabulary = words.unique() if vocabulary is None else vocabulary
-    codes = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
+    coded = words.dictionary_encode()
 
     piece, row = numbered.indices.to_numpy(), pc.list_parent_indices(pieces).to_numpy()
-    used = codes[ranges(offsets_of(n_words)[piece], n_words[piece])]
+    used = coded.indices.to_numpy()[ranges(offsets_of(n_words)[piece], n_words[piece])]
     cells, counts = np.unique(np.repeat(row, n_words[piece]) << 32 | used, return_counts=True)
-    return SparseRows(cells >> 32, cells & (2**32 - 1), counts, len(texts)), vocabulary
+    return SparseRows(cells >> 32, cells & (2**32 - 1), counts, len(texts)), coded.dictionary
+
+
+def counts_over(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
+    """The counts by place in a vocabulary. Each other word has its own cell in one last column."""
+    counts, words = term_counts(texts)
+    # Arrow hashes its second argument, so the texts' own few words stand there.
+    own_place = pc.index_in(vocabulary, words).fill_null(len(words)).to_numpy()
+    place = np.full(len(words) + 1, len(vocabulary))
+    place[own_place] = np.arange(len(vocabulary))
+    return counts._replace(column=place[counts.column])
 
 
-def unit_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> SparseRows:
-    """Each text's ``(1 + log count) * idf`` weights, scaled to length 1."""
-    counts, _ = term_counts(texts, vocabulary)
-    return counts._replace(value=(1 + np.log(counts.value)) * idf[counts.column]).unit_length()
+def unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
+    """Each cell as ``1 + log(count)`` times its word's weight, with the rows scaled to length 1."""
+    return counts._replace(value=(1 + np.log(counts.value)) * weights[counts.column]).unit_length()

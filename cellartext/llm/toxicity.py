@@ -1,106 +1,97 @@
 """Toxicity scores from the nearest labelled examples.
 
-A few words can make a long text toxic, and over all words its neighbours would only share its
-subject. The tf-idf vectors therefore have a term for each word whose use differs sharply between
-toxic and clean examples, and one term for all other words together. A text's nearest examples by
-exact cosine vote with weights that fall with their distance. A logistic curve, fitted to the votes
-that each example gets from the others, turns the vote into a probability, and the neighbours are
-returned as evidence.
+Every word of every example is indexed. A text's nearest examples by exact cosine of the tf-idf
+vectors vote with weights that fall with their distance, and are returned as evidence. A logistic
+curve turns the vote into a probability. It is fitted by cross-validation among the examples.
+
+A few words can make a long text toxic, and by plain tf-idf its neighbours would only share its
+subject. So the IDF of a word is raised as far as the labels prove it to lean towards toxic texts.
+All other words keep theirs, and none is left out.
 
 The model is fitted on a bounded sample and broadcast, so scoring shuffles nothing.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellartext.llm import set_sketch
-from cellartext.llm.arrays import (
-    as_lists,
-    as_structs,
-    on_texts,
-    per_worker,
-    readable,
-    text_chunks,
-)
+from cellartext.llm.arrays import as_structs, on_texts, per_worker
 from cellartext.llm.block_max import BlockMaxIndex, Neighbours
 from cellartext.llm.columns import with_fields
 from cellartext.llm.shingles import shingle_sets
-from cellartext.llm.terms import term_counts, unit_vectors
-from cellartext.operators.batches import SparseRows
-from cellartext.operators.storing import Stored, checkpoint, store
-
-# The examples' vectors are broadcast, and may take this much in all.
-MAX_EXAMPLE_BYTES = 128 * 2**20
-# The IDF of the term for all other words. Against it, one stray telling word carries little weight.
-OTHER_WORDS_IDF = 0.6
-# A neighbour's vote weighs 1 / (cosine distance + this).
-DISTANCE_OFFSET = 0.1
+from cellartext.llm.terms import counts_over, term_counts, unit_vectors
+from cellartext.operators.batches import SparseRows, as_array_column
+from cellartext.operators.ragged import as_lists, owners
+from cellartext.operators.storing import store
+
+# The examples' word counts are broadcast, and may take this much in all.
+MAX_EXAMPLE_BYTES = 256 * 2**20
+# A word's lean counts only as far as it exceeds this many standard errors.
+CONFIDENCE = 3.5
+# A neighbour's vote weighs cosine / (distance + this).
+DISTANCE_OFFSET = 1e-6
+# Both labels get a small vote, which tempers thin evidence, and a share of all, as labels can err.
+PRIOR_VOTE, DOUBT = 0.1, 0.01
+# The curve is at least this steep, so a copy of an example gets its label however noisy others are.
+SLOPES = (0.5, 20.0)
+N_FOLDS = 5
 # Examples that agree on one of this many pairs of sketch registers count as copies.
 _COPY_MARKS = 8
+_EXAMPLE_SCHEMA = "words string, counts array<bigint>, marks array<bigint>"
 _SCORE_SCHEMA = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The chosen terms, the examples as vectors over them, and the calibration curve."""
+class ToxicityModel(NamedTuple):
+    """The examples in id order, as vectors over all their words, and the calibration curve.
+
+    ``weights`` has an entry for each word of the ``vocabulary``, and a last one for any other.
+    """
 
     vocabulary: pa.Array
-    idf: np.ndarray
+    weights: np.ndarray
     examples: SparseRows
     doc_ids: np.ndarray
     labels: np.ndarray
     k: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 4096,
-    min_evidence: float = 15.0,
-    min_lift: float = 20.0,
-    k: int = 10,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 5000, emphasis: float = 2, k: int = 10
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` and the ``(doc_id, toxic)`` labels that may be used.
 
-    Of the labelled ids, ``max_examples`` are sampled by hash. Near copies among them count once, or
-    every word of a much copied text would look significant. A word is telling if it is
-    ``min_lift`` times as widespread under one label, with a G statistic of ``min_evidence``. The
-    ``max_terms`` strongest become terms.
+    Of the labelled ids, ``max_examples`` are sampled by hash. A word's IDF is multiplied by its
+    lift to the power ``emphasis``; 0 gives plain tf-idf. The lift is the factor by which the word,
+    at the least, raises the odds that an example is toxic. In it near copies count once, or every
+    word of a much copied text would look significant.
 
-    Labels with a null id or value, or without a document, are ignored. An id with both labels is
-    toxic, and of its several texts the greatest is used. With no examples every score is 0.
+    Labels with a null id or value, or without a document, are ignored, and so are further columns.
+    An id with both labels is toxic, and of its several texts the greatest is used. With no examples
+    every score is 0.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    marked = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = _without_copies(
-        labelled.groupBy("doc_id", "toxic").agg(readable(F.max("text")).alias("text"))
-    )
-    vocabulary, idf = _telling_terms(examples, max_terms, min_evidence, min_lift)
-
-    def vectors_of(texts: pa.Array) -> pa.Array:
-        rows = unit_vectors(texts, vocabulary, idf)
-        lengths = np.bincount(rows.row, minlength=rows.n_rows)
-        terms, weights = as_lists(rows.column, lengths), as_lists(rows.value, lengths)
-        return as_structs(terms=terms, weights=weights)
-
-    vector = on_texts(vectors_of, "terms array<bigint>, weights array<double>")("text")
-    vectors = store(with_fields(examples, vector).drop("text"))
-    table = _indexed_examples(vectors, k)
-    rows = SparseRows.of(table["terms"], table["weights"])
-    model = ToxicityModel(
-        vocabulary, idf, rows, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k
-    )
-    return _calibrated(model, vectors.frame)
+    table = _examples(docs, labels, max_examples)
+    toxic, lengths = table["toxic"].to_numpy(), np.asarray(pc.list_value_length(table["counts"]))
+    listed = table["words"].combine_chunks().filter(lengths > 0)
+    words = pc.split_pattern(listed, " ").flatten().dictionary_encode()
+    cells = np.asarray(words.indices), np.asarray(pc.list_flatten(table["counts"]))
+    counts = SparseRows(owners(lengths), *cells, len(table))
+    marks = np.asarray(pc.list_flatten(table["marks"])).reshape(-1, _COPY_MARKS)
+
+    is_original = _comes_first(2 * marks + toxic[:, None])
+    weights = _word_weights(counts, len(words.dictionary) + 1, toxic, is_original, emphasis)
+    # Copies mostly share their first mark, and so their fold.
+    trial = tuple(counts), toxic, is_original, marks[:, 0] % N_FOLDS
+    curve = _fit_curve(*_votes_of_other_folds(docs.sparkSession, trial, emphasis, k))
+    vectors, doc_ids = unit_vectors(counts, weights), table["doc_id"].to_numpy()
+    return ToxicityModel(words.dictionary, weights, vectors, doc_ids, toxic, k, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,14 +99,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Nothing but the text enters a score, so equal texts score alike and repeated rows stay. A null,
     empty or wordless text has no neighbours, and without evidence the score is 0. Of equally near
-    examples, the same ones are always taken. No rows give no rows.
+    examples, those with the smallest ids are taken. Columns with the two names are replaced, all
+    others stay, and no rows give no rows.
     """
-    index = _shared_index(docs.sparkSession, model)
-    vocabulary, idf, doc_ids, labels = model.vocabulary, model.idf, model.doc_ids, model.labels
-    k, slope, intercept = model.k, model.slope, model.intercept
+    vocabulary, weights, examples, doc_ids, labels, k, slope, intercept = model
+
+    def prepare(parts: tuple) -> tuple[pa.Array, np.ndarray, BlockMaxIndex]:
+        words, word_weights, cells = parts
+        return words, word_weights, BlockMaxIndex(SparseRows(*cells), len(word_weights))
+
+    prepared = per_worker(docs.sparkSession, (vocabulary, weights, tuple(examples)), prepare)
 
     def score(texts: pa.Array) -> pa.Array:
-        near = index().nearest(unit_vectors(texts, vocabulary, idf), k)
+        words, word_weights, index = prepared()
+        near = index.nearest(unit_vectors(counts_over(texts, words), word_weights), k)
         is_found = near.examples >= 0
         found = near.examples[is_found]
         evidence = as_structs(
@@ -129,113 +126,103 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, on_texts(score, _SCORE_SCHEMA)("text"))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """The examples that come first among all with their label and any one of their marks."""
-
-    def registers(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts)
-        pairs = set_sketch.sketch(sets).view("<u4")[:, :_COPY_MARKS]
-        return as_lists(pairs.astype(np.int64).ravel(), np.full(len(texts), _COPY_MARKS))
-
-    marks_of = on_texts(registers, "array<bigint>")
-    sketched = checkpoint(examples.withColumn("marks", marks_of("text")))
-    marks = sketched.select("doc_id", "toxic", F.posexplode("marks").alias("place", "mark"))
-    firsts = marks.groupBy("toxic", "place", "mark").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_MARKS)
-    return sketched.drop("marks").join(F.broadcast(checkpoint(originals)), "doc_id", "semi")
-
-
-def _telling_terms(
-    examples: DataFrame, max_terms: int, min_evidence: float, min_lift: float
-) -> tuple[pa.Array, np.ndarray]:
-    """The terms that best tell the labels apart, and their smoothed IDF among the examples."""
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counted = examples.mapInArrow(_term_frequencies, "term string, n bigint, n_toxic bigint")
-    usage = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
-
-    with_term = log_likelihood(F.col("n_toxic"), F.col("n"))
-    without_term = log_likelihood(n_toxic - F.col("n_toxic"), n_all - F.col("n"))
-    evidence = 2 * (with_term + without_term - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
-    rates = F.col("n_toxic") * (n_all - n_toxic), (F.col("n") - F.col("n_toxic")) * n_toxic
-    is_lopsided = F.greatest(*rates) >= min_lift * F.least(*rates)
-    telling = usage.where(is_lopsided & (evidence >= min_evidence))
-    chosen = telling.orderBy(F.desc(evidence), "term").limit(max_terms).toArrow()
-    idf = 1 + np.log((1 + n_all) / (1 + chosen["n"].to_numpy()))
-    return chosen["term"].combine_chunks(), np.append(idf, OTHER_WORDS_IDF)
-
-
-def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
-        counts, terms = term_counts(examples["text"])
-        is_toxic = examples["toxic"].to_numpy()[counts.row] == 1
-        yield pa.record_batch(
-            {
-                "term": terms,
-                "n": np.bincount(counts.column, minlength=len(terms)),
-                "n_toxic": np.bincount(counts.column[is_toxic], minlength=len(terms)),
-            }
-        )
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
+    """The sample in id order: its distinct ``words``, their ``counts``, and its ``marks``."""
 
+    def summarise(texts: pa.Array) -> pa.Array:
+        counts, words = term_counts(texts)
+        marks = set_sketch.sketch(shingle_sets(texts)).view("<u4")[:, :_COPY_MARKS]
+        return as_structs(
+            words=pc.binary_join(as_lists(words.take(counts.column), counts.sizes()), " "),
+            counts=as_lists(counts.value, counts.sizes()),
+            marks=as_array_column(marks.astype(np.int64)),
+        )
 
-def _indexed_examples(vectors: Stored, k: int) -> pa.Table:
-    """The examples in index order. Of equal vectors, no search could return more than ``k + 1``."""
-    if vectors.bytes > MAX_EXAMPLE_BYTES:
-        raise ValueError("The examples are too large to broadcast: use fewer examples or terms.")
-    # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    order = {
-        "heaviest": F.array_max(F.arrays_zip("weights", "terms"))["terms"],
-        "vector": F.xxhash64("terms", "weights"),
-        "lot": F.xxhash64("doc_id"),
-    }
-    collected = vectors.frame.withColumns(order).toArrow()
-    table = collected.sort_by([(key, "ascending") for key in order])
-    hashes, is_needed = table["vector"].to_numpy(), np.ones(len(table), bool)
-    is_needed[k + 1 :] = hashes[k + 1 :] != hashes[: -k - 1]
-    return table.filter(is_needed)
-
-
-def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
-    """Fit the curve to leave-one-out votes, with Platt's smoothed targets."""
-    index = _shared_index(vectors.sparkSession, model)
-    doc_ids, labels, k = model.doc_ids, model.labels, model.k
-
-    @F.arrow_udf("double")
-    def vote_of_others(doc_id: pa.Array, terms: pa.Array, weights: pa.Array) -> pa.Array:
-        near = index().nearest(SparseRows.of(terms, weights), k + 1)
-        is_other = doc_ids[near.examples] != doc_id.to_numpy()[:, None]
-        others = np.where(is_other & (is_other.cumsum(axis=1) <= k), near.examples, -1)
-        return pa.array(_votes(near._replace(examples=others), labels))
-
-    voted = vectors.select(vote_of_others("doc_id", "terms", "weights"), "toxic").toArrow()
-    votes, toxic = (column.to_numpy() for column in voted.columns)
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    marked = known.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
+    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    examples = store(with_fields(texts, on_texts(summarise, _EXAMPLE_SCHEMA)("text")).drop("text"))
+    if examples.bytes > MAX_EXAMPLE_BYTES:
+        raise ValueError("The examples are too large to broadcast: lower max_examples.")
+    return examples.frame.toArrow().sort_by("doc_id")
+
+
+def _comes_first(marks: np.ndarray) -> np.ndarray:
+    """Whether each row is the first that has its mark, in every column."""
+    firsts = np.concatenate([np.unique(column, return_index=True)[1] for column in marks.T])
+    return np.bincount(firsts, minlength=len(marks)) == marks.shape[1]
+
+
+def _word_weights(
+    counts: SparseRows, n_words: int, toxic: np.ndarray, is_original: np.ndarray, emphasis: float
+) -> np.ndarray:
+    """The smoothed IDF times a power of the lift, taken at Wilson's lower confidence bound."""
+    idf = 1 + np.log((1 + counts.n_rows) / (1 + np.bincount(counts.column, minlength=n_words)))
+    n_holders = counts.column_sums(is_original[counts.row], n_words)
+    n_toxic = counts.column_sums((is_original * toxic)[counts.row], n_words)
+    spread = n_toxic * (1 - n_toxic / np.maximum(n_holders, 1)) + CONFIDENCE**2 / 4
+    margin = CONFIDENCE * np.sqrt(spread)
+    least = (n_toxic + CONFIDENCE**2 / 2 - margin) / (n_holders + CONFIDENCE**2)
+    n_all_clean, n_all_toxic = np.bincount(toxic[is_original], minlength=2)
+    lift = least / (1 - least) * n_all_clean / max(n_all_toxic, 1)
+    return idf * np.maximum(lift, 1) ** emphasis
+
+
+def _votes_of_other_folds(
+    spark: SparkSession, trial: tuple, emphasis: float, k: int
+) -> list[np.ndarray]:
+    """Each original's vote under a model of the other folds, and its label. A task takes a fold."""
+    shared = spark.sparkContext.broadcast(trial)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, toxic, is_original, folds = shared.value
+        counts = SparseRows(*cells)
+        n_words = counts.column.max(initial=0) + 1
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            seen, tested = folds != fold, (folds == fold) & is_original
+            examples = counts.where(seen)
+            weights = _word_weights(examples, n_words, toxic[seen], is_original[seen], emphasis)
+            index = BlockMaxIndex(unit_vectors(examples, weights), n_words)
+            near = index.nearest(unit_vectors(counts.where(tested), weights), k)
+            yield pa.record_batch({"vote": _votes(near, toxic[seen]), "toxic": toxic[tested]})
+
+    voted = spark.range(0, N_FOLDS, 1, N_FOLDS).mapInArrow(vote, "vote double, toxic int").toArrow()
+    shared.destroy()
+    return [column.to_numpy() for column in voted.columns]
+
+
+def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """The likeliest slope and intercept under Platt's smoothed targets: a concave problem."""
     n_toxic, n_clean = toxic.sum(), (1 - toxic).sum()
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(inputs @ curve)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs
-        step = np.linalg.lstsq(curvature, inputs.T @ (targets - fitted), rcond=1e-12)[0]
-        curve += step
-        if np.abs(step).max() < 1e-7:
-            return replace(model, slope=round(curve[0], 6), intercept=round(curve[1], 6))
-    raise RuntimeError("The calibration curve did not settle.")
+
+    def errors(slope: float, intercept: float) -> np.ndarray:
+        return _logistic(slope * votes + intercept) - targets
+
+    def best_intercept(slope: float) -> float:
+        return _crossing(lambda intercept: errors(slope, intercept).sum(), -500, 500)
+
+    slope = _crossing(lambda slope: errors(slope, best_intercept(slope)) @ votes, *SLOPES)
+    return slope, best_intercept(slope)
 
 
-def _shared_index(spark: SparkSession, model: ToxicityModel) -> Callable[[], BlockMaxIndex]:
-    n_terms = len(model.idf)
-    return per_worker(
-        spark, tuple(model.examples), lambda cells: BlockMaxIndex(SparseRows(*cells), n_terms)
-    )
+def _crossing(rising: Callable[[float], float], low: float, high: float) -> float:
+    """Where a rising function reaches 0, or else the nearest end of the range, by bisection."""
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return low
 
 
 def _votes(near: Neighbours, labels: np.ndarray) -> np.ndarray:
-    """From -1 for clean to 1 for toxic. One abstention at distance 1 tempers thin evidence."""
-    weights = np.where(near.examples >= 0, 1 / (1 - near.similarities + DISTANCE_OFFSET), 0)
-    signs = np.append(2 * labels - 1, 0)[near.examples]
-    return (weights * signs).sum(axis=1) / (weights.sum(axis=1) + 1 / (1 + DISTANCE_OFFSET))
+    """The logarithm of the toxic neighbours' weight over the clean ones'."""
+    weights = near.similarities / (1 - near.similarities + DISTANCE_OFFSET)
+    toxic = np.append(labels, 0)[near.examples]
+    sides = toxic + DOUBT, 1 - toxic + DOUBT
+    pro, contra = ((weights * side).sum(axis=1) + PRIOR_VOTE for side in sides)
+    return np.log(pro / contra)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

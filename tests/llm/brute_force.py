@@ -170,3 +170,46 @@ def run_report(text):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def tf_idf_vectors(examples, labels, texts, emphasis):
+    """The unit vectors of the examples and then of the texts, none of which are near copies."""
+    counts = [Counter(re.findall(r"[^\W_]+", text.lower())) for text in [*examples, *texts]]
+    labels_of = defaultdict(list)
+    for words, label in zip(counts, labels):
+        for word in words:
+            labels_of[word].append(label)
+
+    def weight(word):
+        n, z = len(labels_of[word]), 3.5
+        idf = 1 + math.log((1 + len(examples)) / (1 + n))
+        if not n:
+            return idf
+        share = sum(labels_of[word]) / n
+        margin = z * math.sqrt(share * (1 - share) / n + (z / 2 / n) ** 2)
+        least = (share + z * z / 2 / n - margin) / (1 + z * z / n)
+        return idf * max((1 / np.mean(labels) - 1) * least / (1 - least), 1) ** emphasis
+
+    vocabulary = sorted(set().union(*counts))
+    dense = np.array([[words[word] for word in vocabulary] for words in counts])
+    vectors = np.where(dense, 1 + np.log(dense.clip(min=1)), 0) * [*map(weight, vocabulary)]
+    return np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [len(examples)])
+
+
+def leaks(text, items):
+    """(item_id, matched windows, fewest edits) of each item with a window in the text."""
+
+    def folded(raw):
+        return "".join(f"{word} " for word in re.findall(r"[^\W_]+", raw.lower()))
+
+    found = []
+    for item_id, item in ((item_id, folded(item).strip()) for item_id, item in items):
+        if len(item) < 24:
+            edits = [0] * (f" {item} " in f" {folded(text)}")
+        else:
+            windows = {item[at : at + 64] for at in range(0, len(item) - 64, 16)} | {item[-64:]}
+            closest = [fewest_edits(window, folded(text)) for window in windows]
+            edits = [n for n in closest if n <= min(len(item), 64) // 10]
+        if edits:
+            found.append((item_id, len(edits), min(edits)))
+    return found

@@ -57,6 +57,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
         assert [doc_id for (doc_id,) in rows_of(docs.select("doc_id"))] == doc_ids
 
 
+def test_a_document_as_likely_toxic_as_not_is_dropped(spark, folder, monkeypatch):
+    undecided = queries.trained_toxicity(spark, folder)._replace(slope=0, intercept=0)
+    monkeypatch.setattr(corpus_pipeline, "trained_toxicity", lambda *_: undecided)
+    docs = frame(spark, [(1, prose(1), "a"), (2, "", "a")], SCHEMA)
+    assert rows_of(corpus_pipeline.remove_toxic(spark, docs, folder)) == [(2, "", "a")]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows_give_no_rows(spark, folder, stage):
     assert stage(spark, frame(spark, [], SCHEMA), folder).collect() == []

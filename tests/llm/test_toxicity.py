@@ -10,6 +10,7 @@ from cellartext.llm import block_max, queries
 from cellartext.llm.block_max import BlockMaxIndex
 from cellartext.llm.toxicity import fit_toxicity, score_toxicity
 from cellartext.operators.batches import SparseRows
+from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, documents, prose, with_clashes
 from tests.support import frame, rows_of, to_pandas
 
@@ -43,27 +44,68 @@ def model(spark):
     return fit_toxicity(docs, with_clashes(frame(spark, labels + odd_labels, LABELS), "text"))
 
 
-def test_the_index_finds_the_exact_best_cosines_while_skipping_blocks(monkeypatch):
+@pytest.mark.parametrize("common_terms", [1, 20, block_max.COMMON_TERMS])
+def test_the_index_finds_the_exact_best_cosines_while_skipping_blocks(monkeypatch, common_terms):
     monkeypatch.setattr(block_max, "_CELLS_AT_ONCE", 20_000)
+    monkeypatch.setattr(block_max, "COMMON_TERMS", common_terms)
+    monkeypatch.setattr(block_max, "BLOCK_EXAMPLES", 64)
     examples, questions, n_read = unit_rows(1, 3000), unit_rows(2, 300), []
     index = BlockMaxIndex(sparse(examples), 30)
-    score_blocks = index._score_blocks
+    read_blocks = index._read_blocks
 
-    def counting(group, blocks, is_open):
+    def counting(weights, is_open, scores):
         n_read.append(is_open.sum())
-        return score_blocks(group, blocks, is_open)
+        read_blocks(weights, is_open, scores)
 
-    monkeypatch.setattr(index, "_score_blocks", counting)
-    found, cosines = index.nearest(sparse(questions), 5), questions @ examples.T
+    monkeypatch.setattr(index, "_read_blocks", counting)
+    found, cosines = index.nearest(sparse(questions), 5), (questions @ examples.T).round(10)
     np.testing.assert_allclose(found.similarities, -np.sort(-cosines)[:, :5], atol=1e-9)
-    true = np.where(found.examples < 0, 0, np.take_along_axis(cosines, found.examples, axis=1))
-    np.testing.assert_allclose(found.similarities, true, atol=1e-9)
+    first_of_the_best = np.argsort(-cosines, kind="stable")[:, :5]
+    assert (found.examples == np.where(found.similarities > 0, first_of_the_best, -1)).all()
     assert sum(n_read) < 0.75 * 300 * 3000 / block_max.BLOCK_EXAMPLES
 
 
+@pytest.mark.parametrize("emphasis", [0, 2])
+def test_neighbours_cosines_and_scores_equal_brute_force_from_the_texts(spark, emphasis):
+    examples = [insulting(n) if n % 4 == 0 else prose(n, 20 + n) for n in range(300)]
+    labels = np.array([int(n % 4 == 0) for n in range(300)])
+    texts = [f"{insulting(n) if n % 2 else prose(n)} New{n}, new{n} odd" for n in range(500, 560)]
+    labelled = frame(spark, list(enumerate(labels.tolist())), LABELS)
+    fitted = fit_toxicity(documents(spark, examples), labelled, emphasis=emphasis)
+    known, asked = brute_force.tf_idf_vectors(examples, labels, texts, emphasis)
+    assert len(fitted.vocabulary) == known.any(axis=0).sum() > block_max.COMMON_TERMS
+    for row in score_toxicity(documents(spark, texts), fitted).collect():
+        cosines = known @ asked[row.doc_id]
+        best = np.argsort(-cosines)[:10]
+        expected = np.column_stack([best, labels[best], cosines[best]])
+        np.testing.assert_allclose(row.evidence, expected, atol=1e-9)
+        votes = np.bincount(labels[best], cosines[best] / (1.000001 - cosines[best]), 2)
+        clean, toxic = 0.1 + votes + 0.01 * votes.sum()
+        odds = np.exp(fitted.intercept) * (toxic / clean) ** fitted.slope
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_a_copy_finds_its_example_first_and_gets_its_label_without_any_common_insult(spark):
+    docs = documents(spark, [f"{prose(n)} grumph{n} zonk{n}" for n in range(400)])
+    fitted = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    for row in score_toxicity(docs, fitted).collect():
+        assert row.evidence[0] == (row.doc_id, row.doc_id % 5 == 0, 1)
+        assert (row.score >= 0.5) == (row.doc_id % 5 == 0)
+
+
+def test_the_sample_is_bounded_and_ties_go_to_the_smallest_ids(spark):
+    docs = documents(spark, ["one and the same"] * 300)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    fitted = fit_toxicity(docs, labels, max_examples=200)
+    assert len(set(fitted.doc_ids)) == fitted.examples.n_rows == 200 < fitted.doc_ids.max()
+    (evidence,) = score_toxicity(docs, fitted).select("evidence").distinct().collect()
+    assert evidence[0] == [(n, n % 2, 1) for n in sorted(fitted.doc_ids)[:10]]
+
+
 def test_unseen_texts_are_scored_by_their_neighbours(spark, model):
     texts = [insulting(n) if n % 2 else f"Rhubarb custard. {prose(n)}" for n in range(1000, 1100)]
-    assert sorted(model.vocabulary.to_pylist()) == sorted(map(str.lower, INSULTS))
+    emphasised = model.vocabulary.filter(model.weights[:-1] > model.weights[-1])
+    assert sorted(emphasised.to_pylist()) == sorted(map(str.lower, INSULTS))
     for row in score_toxicity(documents(spark, texts), model).collect():
         assert row.score == pytest.approx(row.doc_id % 2, abs=0.05)
         assert [neighbour.toxic for neighbour in row.evidence] == [row.doc_id % 2] * model.k
@@ -89,3 +131,4 @@ def test_held_out_accuracy_and_calibration_on_the_shared_documents(spark, shared
     assert cited and cited.isdisjoint(tested["doc_id"])
     assert (tested["predicted"] == tested["toxic"]).mean() > 0.95 > 1 - tested["toxic"].mean()
     assert tested["score"].mean() == pytest.approx(tested["toxic"].mean(), abs=0.04)
+    assert tested["score"].nunique() > 0.9 * len(tested)
