@@ -5,115 +5,137 @@ contains any window within that window's budget of edits, once case, spacing and
 folded away. Windows are found by q-gram filtering and banded alignment
 (:mod:`cellartext.llm.qgrams`), which loses no such occurrence.
 
-The windows are broadcast in blocks of bounded size, with one pass over the documents per block. The
-documents are never shuffled, so neither a frequent passage nor a large group of copies causes skew.
+Tasks index the windows in shards, and every executor memory-maps them all. So the documents are
+read once whatever the size of the benchmark, and are neither shuffled nor stored: no frequent
+passage and no large group of copies causes skew.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.llm.arrays import as_lists, as_structs, on_texts, per_worker
+from cellartext.llm.arrays import as_structs, on_texts, per_worker
 from cellartext.llm.columns import record, with_fields
-from cellartext.llm.qgrams import Folding, QGramIndex
-from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import checkpoint
+from cellartext.llm.mapped_files import MappedFolder, open_mapped
+from cellartext.llm.qgrams import Folding, QGramIndex, index_patterns
+from cellartext.operators.ragged import as_lists
+from cellartext.operators.storing import store
 
-WINDOWS_PER_PASS = 50_000
+# A shard has about this many windows, from 4 MB of text, and takes 120 MB.
+SHARD_WINDOWS = 2**18
+# Every executor keeps all shards on its disk, so there may be this many windows: 16 GB of shards.
+MAX_WINDOWS = 2**25
 
 
 class MatchRule(NamedTuple):
     """What counts as a benchmark passage, in folded characters.
 
     A passage of ``window + stride - 1`` characters always holds a whole window; the defaults make
-    that about thirteen words. A shorter item must occur as a whole, and one below ``min_chars`` is
-    ignored because clean text would contain it by chance.
+    that about thirteen words. A shorter item must occur as a whole. One below ``exact_below`` must
+    do so without edits and as whole words, since a single character would change what it asks.
     """
 
     window: int = 64
     stride: int = 16
-    min_chars: int = 24
+    exact_below: int = 24
     edit_rate: float = 0.1
     q: int = 8
 
+    def windows_of(self, item: str) -> list[str]:
+        """The windows of a folded item. The last one ends with it."""
+        last = max(len(item) - self.window, 0)
+        return [item[at : at + self.window] for at in (*range(0, last, self.stride), last) if item]
+
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits that windows of these lengths may have."""
+        allowed = np.minimum((self.edit_rate * lengths).astype(int), lengths // self.q - 1)
+        return np.where(lengths < self.exact_below, 0, allowed)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` of ``(item_id, text)`` in each row's whole ``text``.
 
-    A leak has the ``item_id``, the ``start`` and ``end`` in code points of the stretch from its
-    first to its last window, its number of matched windows and the ``edits`` of the closest.
+    There is one leak for each ``item_id``. It has the ``start`` and ``end`` in code points of the
+    stretch from its first to its last window, its number of matched windows and the ``edits`` of
+    the closest. Items of any length count, so one that is just a common word flags many texts.
 
-    A null or empty text is clean, and a null or empty item matches nothing. Items with equal text
-    are all reported, and those with a repeated or null id are reported together. Every row is
-    judged by itself. With no items all rows are clean, and no rows give no rows.
+    A null or empty text is clean, and an item without a letter or digit matches nothing. Items with
+    equal text are all reported, and those with a repeated or null id are reported together. Every
+    row is judged by itself. Columns with the two names are replaced, and all others stay. With no
+    items all rows are clean, and no rows give no rows.
     """
-    if not 0 < rule.q <= rule.min_chars <= rule.window:
-        raise ValueError("Expected 0 < q <= min_chars <= window.")
-    windows = number_rows(_windows(benchmark, rule), ["item_id", "window"], "number")
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    leaks_type = f"""array<struct<
-        item_id: {id_type}, start: bigint, end: bigint, n_windows: bigint, edits: bigint
-    >>"""
-    # Until the last pass, the column that will hold the verdict collects the leaks.
-    so_far = F.col("contaminated")
-    docs = docs.drop("contaminated").withColumn("contaminated", F.array().cast(leaks_type))
-    for first in range(0, windows.rows, WINDOWS_PER_PASS):
-        block = windows.frame.where(F.col("number").between(first, first + WINDOWS_PER_PASS - 1))
-        # Storing the rows between passes keeps one block's index in memory at a time.
-        docs = checkpoint(docs) if first else docs
-        docs = docs.withColumn("contaminated", F.concat(so_far, _leaks(block, rule, leaks_type)))
-    return with_fields(docs, record(leaks=so_far)).withColumn("contaminated", F.size("leaks") > 0)
-
+    if not 0 < rule.q <= rule.exact_below <= rule.window:
+        raise ValueError("Expected 0 < q <= exact_below <= window.")
+    folding = per_worker(docs.sparkSession, None, lambda _: Folding())
 
-def _windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    folding = per_worker(benchmark.sparkSession, None, lambda _: Folding())
-
-    def fold(texts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array) -> pa.Array:
         points, _ = folding()(texts.to_pylist())
-        return pa.array(points.astype("<u4").tobytes().decode("utf-32-le").split("\0")[:-1])
-
-    folded = record(folded=F.trim(on_texts(fold, "string")("text")))
-    items = with_fields(benchmark.select("item_id", "text"), folded)
-    last = F.greatest(F.length("folded") - rule.window, F.lit(0))
-    starts = F.array_append(F.sequence(F.lit(0), last, F.lit(rule.stride)), last)
-    cut = F.transform(starts, lambda start: F.substring("folded", start + 1, rule.window))
-    long_enough = items.where(F.length("folded") >= rule.min_chars)
-    return checkpoint(long_enough.select("item_id", F.explode(cut).alias("window")).distinct())
+        items = points.astype("<u4").tobytes().decode("utf-32-le").split("\0")[:-1]
+        return pa.array((rule.windows_of(item.strip()) for item in items), pa.list_(pa.string()))
 
-
-def _leaks(windows: DataFrame, rule: MatchRule, leaks_type: str) -> Column:
-    """Each ``text``'s leaks among one block of windows."""
-
-    def prepare(block: pa.Table) -> tuple[Folding, QGramIndex, pa.Array]:
-        index = QGramIndex(block["window"].to_pylist(), rule.q, rule.edit_rate)
-        return Folding(), index, block["item_id"].combine_chunks()
-
-    prepared = per_worker(windows.sparkSession, windows.toArrow(), prepare)
+    windows = F.explode_outer(on_texts(cut, "array<string>")("text")).alias("window")
+    shards = _write_shards(benchmark.select("item_id", windows).dropna(subset="window"), rule)
 
     def search(texts: pa.Array) -> pa.Array:
-        fold, index, item_ids = prepared()
-        # No alignment can afford to cross a gap that is wider than the largest budget.
-        points, (places, text_starts) = fold(texts.to_pylist(), gap=index.band_step)
+        return _by_item(pa.concat_tables(_hits(texts, folding(), shards, rule)), len(texts))
+
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    leaks_type = f"""array<struct<
+        item_id: {id_type}, start: bigint, end: bigint, n_windows: bigint, edits: bigint
+    >>"""
+    leaks = on_texts(search, leaks_type)("text") if shards else F.array().cast(leaks_type)
+    return with_fields(docs, record(leaks=leaks)).withColumn("contaminated", F.size("leaks") > 0)
+
+
+def _write_shards(windows: DataFrame, rule: MatchRule) -> list[str]:
+    """Index the windows and hand the files out. Those shorter than q are one gram, by length."""
+    spark, distinct = windows.sparkSession, store(windows.distinct())
+    if distinct.rows > MAX_WINDOWS:
+        raise ValueError(f"The benchmark has {distinct.rows} windows; the limit is {MAX_WINDOWS}.")
+    folder = MappedFolder.of(spark, "qgrams")
+
+    def write(shard: pa.Table) -> pa.Table:
+        patterns = shard["window"].to_pylist()
+        budgets = rule.budgets(np.array([len(pattern) for pattern in patterns]))
+        index = index_patterns(patterns, budgets, min(len(patterns[0]), rule.q), rule.window)
+        item_ids = as_lists(shard["item_id"].combine_chunks(), [len(shard)])
+        return pa.table({"name": [folder.write(index.append_column("item_ids", item_ids))]})
+
+    q = F.least(F.length("window"), F.lit(rule.q))
+    part = F.pmod(F.xxhash64("item_id", "window"), F.lit(distinct.rows // SHARD_WINDOWS + 1))
+    shards = distinct.frame.groupBy(q, F.when(q == rule.q, part))
+    names = [row.name for row in shards.applyInArrow(write, "name string").collect()]
+    folder.distribute(spark, names)
+    return names
+
+
+def _hits(texts: pa.Array, fold: Folding, shards: list[str], rule: MatchRule) -> Iterator[pa.Table]:
+    """For each shard, the occurrences of its windows in the texts."""
+    # No alignment can afford to cross a gap that is wider than the largest budget.
+    gap = int(rule.budgets(np.array(rule.window))) + 1
+    points, (places, text_starts) = fold(texts.to_pylist(), gap)
+    for number, shard in enumerate(map(open_mapped, shards)):
+        index = QGramIndex(shard, band_step=gap)
         window, ends, edits = index.find(points)
         starts = ends - index.lengths[window]
         first, middle, last = places.take([starts, (starts + ends) // 2, ends - 1], mode="clip")
         row = np.searchsorted(text_starts, middle, "right") - 1
         hits = {
             "row": row,
-            "item_id": item_ids.take(window),
-            "window": window,
+            "item_id": shard["item_ids"].values.take(window),
+            "window": window * len(shards) + number,
             "start": np.maximum(first - text_starts[row], 0),
-            "end": np.minimum(last + 1, text_starts[row + 1] - index.band_step) - text_starts[row],
+            "end": np.minimum(last + 1, text_starts[row + 1] - gap) - text_starts[row],
             "edits": edits.astype(np.int64),
         }
-        return _by_item(pa.table(hits), len(texts))
-
-    return on_texts(search, leaks_type)("text")
+        has_word_ends = (points.take([starts - 1, ends], mode="wrap") <= ord(" ")).all(axis=0)
+        yield pa.table(hits).filter(has_word_ends | (ends - starts >= rule.exact_below))
 
 
 def _by_item(hits: pa.Table, n_rows: int) -> pa.Array:

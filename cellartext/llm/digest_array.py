@@ -6,23 +6,19 @@ Python workers memory-map those files, so they share one set of pages and touch
 search.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.llm.arrays import as_lists, ranges
 from cellartext.llm.columns import record, with_fields
+from cellartext.llm.mapped_files import MappedFolder, open_mapped
+from cellartext.operators.ragged import as_lists, ranges
 from cellartext.operators.storing import store
-from cellartext.session import shared_folder
 
 # Every executor keeps a copy on its disk, so the entries may take this much: about 150 million.
 MAX_BYTES = 16 * 2**30
@@ -46,24 +42,19 @@ class DigestArray:
         keyed = store(entries.select(key_of(F.col("entry")).alias("key"), "entry", "value"))
         if keyed.bytes > MAX_BYTES:
             raise ValueError(f"The entries take {keyed.bytes} bytes; the limit is {MAX_BYTES}.")
-        folder = f"{shared_folder(spark)}/digests"
+        folder = MappedFolder.of(spark, "digests")
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
-                shard, name = pa.concat_batches(parts), f"{uuid.uuid4().hex}.arrow"
-                storage, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-                storage.create_dir(path)
-                with storage.open_output_stream(f"{path}/{name}") as file:
-                    with pa.ipc.new_file(file, shard.schema) as writer:
-                        writer.write(shard)
+                shard = pa.concat_batches(parts)
+                name = folder.write(shard)
                 yield pa.record_batch({"first_key": shard["key"][:1], "name": [name]})
 
         # Each attempt writes a file of its own, and only those of successful tasks are listed.
         in_ranges = keyed.frame.repartitionByRange(keyed.bytes // SHARD_BYTES + 1, "key")
         ordered = in_ranges.sortWithinPartitions("key")
         shards = sorted(ordered.mapInArrow(write_shard, "first_key bigint, name string").collect())
-        for shard in shards:
-            spark.sparkContext.addFile(f"{folder}/{shard.name}")
+        folder.distribute(spark, [shard.name for shard in shards])
         return cls(tuple(s.name for s in shards), tuple(s.first_key for s in shards), key_of)
 
     def lookup(self, rows: DataFrame, wanted: Column, name: str) -> DataFrame:
@@ -92,7 +83,7 @@ class DigestArray:
 
 def _search(file: str, keys: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
     """All of a shard's entries under these keys, each with the number of the key that found it."""
-    shard = pa.ipc.open_file(pa.memory_map(SparkFiles.get(file))).get_batch(0)
+    shard = open_mapped(file)
     stored = shard["key"].to_numpy()
     first = np.searchsorted(stored, keys)
     n_equal = np.searchsorted(stored, keys, "right") - first

@@ -1,18 +1,23 @@
 """Inside a task: where short patterns occur in a text within a budget of edits.
 
-By the q-gram lemma, a pattern of n characters shares at least ``n + 1 - q * (k + 1)`` q-grams with
-any text that is within k edits of it, and they lie on k + 1 neighbouring diagonals. Hits are
-counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Only bands that reach
-the bound are aligned, and no occurrence is lost.
+Every s-th q-gram of a pattern is indexed. By the q-gram lemma, an edit destroys at most q / s of
+them, so a text within k edits of the pattern has all the others, on k + 1 neighbouring diagonals.
+Hits are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006). Only bands
+that reach the bound are aligned, and no occurrence is lost.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from cellartext.llm.arrays import Ragged, offsets_of, owners, ranges, slices_within
+from cellartext.llm.arrays import Ragged
+from cellartext.operators.ragged import as_lists, offsets_of, owners, ranges, slices_within
 
+# Every so many-th q-gram of a pattern is indexed, if that divides q.
+_GRAM_STEP = 4
 # Hits and alignments are worked on this many at a time.
 _HITS_AT_ONCE, _BANDS_AT_ONCE = 2**20, 2**14
 
@@ -48,26 +53,56 @@ class Folding:
         return points.take(places), Ragged(places, starts)
 
 
+def index_patterns(
+    patterns: Sequence[str], budgets: np.ndarray, q: int, width: int
+) -> pa.RecordBatch:
+    """One row of arrays that indexes folded patterns of ``q`` to ``width`` characters.
+
+    A pattern's budget of edits must leave it one q-gram, so be below its length divided by ``q``.
+    """
+    lengths, step = np.array([len(pattern) for pattern in patterns]), math.gcd(q, _GRAM_STEP)
+    points = np.array(patterns, f"<U{width}").view(np.uint32)
+    n_grams = (lengths - q) // step + 1
+    pattern, offset = owners(n_grams), step * ranges(np.zeros_like(n_grams), n_grams)
+    hashes = _hashes(points, q)[pattern * width + offset]
+    # A hash's high bits address its postings. A collision can only add hits.
+    n_bits, order = min(len(np.unique(hashes)).bit_length() + 5, 22), np.argsort(hashes)
+    counts = np.bincount(hashes >> 32 - n_bits, minlength=2**n_bits)
+    arrays = {
+        "q": np.array([q]),
+        "lengths": lengths,
+        "budgets": budgets,
+        "needed": n_grams - budgets * (q // step),
+        "points": points,
+        "pattern": pattern[order].astype(np.int32),
+        "offset": offset[order].astype(np.int32),
+        "is_used": (counts > 0).view(np.uint8),
+        "starts": offsets_of(counts).astype(np.int32),
+    }
+    return pa.record_batch({name: as_lists(array, [len(array)]) for name, array in arrays.items()})
+
+
+def _hashes(points: np.ndarray, q: int) -> np.ndarray:
+    hashes = np.zeros(max(len(points) - q + 1, 0), np.uint32)
+    for step in range(q):
+        hashes += points[step : step + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
+    return hashes
+
+
 class QGramIndex:
-    """The q-grams of folded patterns. A pattern may have ``edit_rate`` edits per character."""
-
-    def __init__(self, patterns: Sequence[str], q: int, edit_rate: float) -> None:
-        self._q = q
-        self.lengths = np.array([len(pattern) for pattern in patterns])
-        self._budgets = np.minimum((edit_rate * self.lengths).astype(int), self.lengths // q - 1)
-        self._needed = self.lengths + 1 - q * (self._budgets + 1)
-        self.band_step = int(self._budgets.max()) + 1
-        self._points = np.array(patterns, str).view(np.uint32).reshape(len(patterns), -1)
-
-        n_grams = self.lengths - q + 1
-        pattern, offset = owners(n_grams), ranges(np.zeros_like(n_grams), n_grams)
-        hashes = self._hashes(self._points.ravel())[pattern * self._points.shape[1] + offset]
-        # A hash's high bits address its postings. A collision can only add hits.
-        self._shift = 32 - min(len(np.unique(hashes)).bit_length() + 5, 24)
-        order = np.argsort(hashes)
-        self._pattern, self._offset = np.array([pattern[order], offset[order]], np.int32)
-        counts = np.bincount(hashes >> self._shift, minlength=2 ** (32 - self._shift))
-        self._is_used, self._starts = counts > 0, offsets_of(counts).astype(np.int32)
+    """A view of :func:`index_patterns`, which copies nothing. ``band_step`` exceeds all budgets."""
+
+    def __init__(self, stored: pa.RecordBatch, band_step: int) -> None:
+        def array(name: str) -> np.ndarray:
+            return stored[name].values.to_numpy()
+
+        self._q, self.band_step, self.lengths = int(array("q")[0]), band_step, array("lengths")
+        self._budgets, self._needed = array("budgets"), array("needed")
+        self._points = array("points").reshape(len(self.lengths), -1)
+        self._pattern, self._offset = array("pattern"), array("offset")
+        self._is_used, self._starts = array("is_used"), array("starts")
+        self._shift = 33 - len(self._is_used).bit_length()
 
     def find(self, text: np.ndarray) -> Occurrences:
         """Every band's best alignment that keeps its pattern's budget."""
@@ -75,21 +110,14 @@ class QGramIndex:
         parts = np.split(bands, range(_BANDS_AT_ONCE, len(bands), _BANDS_AT_ONCE))
         return Occurrences(*map(np.concatenate, zip(*(self._align(text, part) for part in parts))))
 
-    def _hashes(self, points: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(len(points) - self._q + 1, 0), np.uint32)
-        for step in range(self._q):
-            hashes += points[step : step + len(hashes)]
-            hashes *= np.uint32(0x9E3779B1)
-        return hashes
-
     def _full_bands(self, text: np.ndarray) -> np.ndarray:
         """Bands that reach the bound, as ``pattern << 32 | bin``. A band is two adjacent bins."""
-        slots = self._hashes(text) >> self._shift
+        slots = _hashes(text, self._q) >> self._shift
         places = np.flatnonzero(self._is_used.take(slots))
         slots = slots[places]
         starts = self._starts.take(slots)
         n_hits = self._starts.take(slots + 1) - starts
-        width, full = self._points.shape[1], [np.zeros(0, np.int64)]
+        width, fewest, full = self._points.shape[1], self._needed.min(), [np.zeros(0, np.int64)]
         for part in slices_within(n_hits, _HITS_AT_ONCE):
             # The parts overlap by the length of an occurrence, so each lies wholly in one.
             part = slice(part.start, part.stop + width + self.band_step)
@@ -97,7 +125,6 @@ class QGramIndex:
             diagonals = np.repeat(places[part] + width, n_hits[part]) - self._offset[postings]
             bins = self._pattern[postings].astype(np.int64) << 32 | diagonals // self.band_step + 1
             bins.sort()
-            fewest = self._needed.min()
             first = np.flatnonzero(bins[fewest - 1 :] - bins[: max(len(bins) - fewest + 1, 0)] <= 1)
             last = first + self._needed[bins[first] >> 32] - 1
             low, high = bins[first[last < len(bins)]], bins[last[last < len(bins)]]

@@ -126,7 +126,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark passages, and which items stand where."""
     benchmark = read_table(spark, data_dir, "benchmark")
     searched = find_contamination(read_documents(spark, data_dir), benchmark)
-    n_items = F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items")
+    n_items = F.size("leaks").cast("long").alias("n_items")
     return searched.select("doc_id", "contaminated", n_items, "leaks")
 
 

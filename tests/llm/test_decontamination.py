@@ -2,14 +2,14 @@
 
 import random
 
-import pytest
+import numpy as np
 
 from cellartext.llm import decontamination, qgrams, queries
 from cellartext.llm.decontamination import find_contamination
-from cellartext.llm.qgrams import Folding, QGramIndex
+from cellartext.llm.qgrams import Folding, QGramIndex, index_patterns
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, connect, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, recorded_plans, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 ITEM = prose(1, 40)
@@ -27,7 +27,7 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch):
     monkeypatch.setattr(qgrams, "_BANDS_AT_ONCE", 7)
     chance, fold, n_found = random.Random(10), Folding(), 0
     patterns = ["".join(chance.choices("abcd", k=length)) for length in (12, 20, 30, 40)]
-    index = QGramIndex(patterns, q=4, edit_rate=0.1)
+    index = QGramIndex(index_patterns(patterns, np.arange(1, 5), q=4, width=40), band_step=5)
     for _ in range(300):
         before, after = ("".join(chance.choices("abcd", k=chance.choice([0, 25]))) for _ in "12")
         text = before + edited(chance.choice(patterns), chance.randrange(6), chance) + after
@@ -58,19 +58,44 @@ def test_partial_reformatted_and_edited_passages_are_caught(spark):
     assert (leak.item_id, texts[0][leak.start : leak.end], leak.edits) == (7, ITEM[:-1], 0)
 
 
-@pytest.mark.parametrize("windows_per_pass", [decontamination.WINDOWS_PER_PASS, 15])
-def test_odd_rows(spark, monkeypatch, windows_per_pass):
-    monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", windows_per_pass)
+def test_leaks_equal_full_alignment_for_any_number_of_shards(spark, tmp_path, monkeypatch):
+    chance = random.Random(4)
+    items = [(n, prose(n, length)) for n, length in enumerate([1, 2, 3, 5, 8, 12, 25, 40])]
+    items += [(20, "What is 17 times 23?"), (21, "Ba"), (22, "7")]
+    texts = ["So, what is 17 times 23?", "What is 17 times 234?", "Somewhat is 17 times 23, ba."]
+    for n in range(60):
+        chosen = [item for _, item in chance.sample(items, 2)]
+        passages = (edited(item, chance.randrange(len(item) // 6 + 1), chance) for item in chosen)
+        texts.append(f"{prose(100 + n, 3)} {' '.join(passages)[chance.choice([0, 0, 30]) :]} end.")
+    docs = documents(spark, texts).selectExpr("*", "'a' AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, items, BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    found = sorted(queries.benchmark_leaks(spark, str(tmp_path)).collect())
+    expected = [brute_force.leaks(text, items) for text in texts]
+    assert [[(leak[0], *leak[3:]) for leak in row.leaks] for row in found] == expected
+    assert expected[:3] == [[(20, 1, 0)], [], [(21, 1, 0)]] and 40 < sum(map(len, expected)) < 120
+
+    monkeypatch.setattr(decontamination, "SHARD_WINDOWS", 5)
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    with recorded_plans(spark) as plans:
+        sharded = sorted(find_contamination(stored, frame(spark, items, BENCHMARK)).collect())
+    assert [row.leaks for row in sharded] == [row.leaks for row in found]
+    (only_scan,) = (plan for plan in plans if "documents.parquet" in plan or "doc_id" in plan)
+    assert "Exchange" not in only_scan
+
+
+def test_odd_rows(spark):
     short = "what is seven times eighteen"
-    items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "too short"), (None, short)]
+    items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "so short"), (None, short)]
     benchmark = with_clashes(frame(spark, items, BENCHMARK), "window", "folded")
-    rows = [(1, None), (2, ""), (3, prose(4, 100_000) + ITEM), (None, "too short")]
+    rows = [(1, None), (2, ""), (3, prose(4, 100_000) + ITEM), (None, "So short!")]
     rows += [(4, short)] * 2
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "leaks", "contaminated", "item_id")
     found = find_contamination(docs, benchmark)
-    assert rows_of(found.selectExpr("doc_id", "array_distinct(leaks.item_id)", "item_id")) == [
+    assert rows_of(found.selectExpr("doc_id", "leaks.item_id", "item_id")) == [
         (doc_id, item_ids, "theirs")
-        for doc_id, item_ids in [(None, []), (1, []), (2, []), (3, [1, 2]), *[(4, [None])] * 2]
+        for doc_id, item_ids in [(None, [5]), (1, []), (2, []), (3, [1, 2]), *[(4, [None])] * 2]
     ]
     assert find_contamination(docs.limit(0), benchmark).isEmpty()
     assert find_contamination(docs, benchmark.limit(0)).where("NOT contaminated").count() == 6
