@@ -4,7 +4,8 @@
 2. Nodes that agree on a band of registers share a bucket. The members of a crowded bucket are dealt
    into exact buckets instead (:mod:`cellartext.llm.prefix_filter`), so none is dropped.
 3. Each member is compared with its bucket's leader only. Those that then are not in the leader's
-   class are compared with the bucket's members in other classes.
+   class are compared with the bucket's members in other classes. If they are many, as among
+   pages from one template, they find each other by an exact join (:mod:`cellartext.llm.templated`).
 4. A comparison estimates the similarity from the two sketches by maximum likelihood. Unless that
    rules out the threshold, the texts are fetched and the link is verified on their full sets.
 
@@ -24,11 +25,12 @@ from cellartext.llm.arrays import as_structs, on_texts, readable
 from cellartext.llm.columns import digest, record, with_fields
 from cellartext.llm.prefix_filter import prefix_postings
 from cellartext.llm.shingles import shared_shingles, shingle_sets
+from cellartext.llm.templated import templated_pairs
 from cellartext.operators.components import connected_components
 from cellartext.operators.joins import salted_join
 from cellartext.operators.storing import Stored, checkpoint, store
 
-# A band's bucket with more members than this is crowded.
+# A bucket with more members than this is crowded, and one with more outsiders is contested.
 CROWDED = 32
 # A pair goes unverified only if its sketches are e ** this times likelier below the threshold.
 DISMISSAL_LOG_RATIO = 12
@@ -44,7 +46,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75) -> DataFrame:
 
     A null or wordless text has no shingles and is linked with nothing. Every row gets its own
     result: a repeated row the same one twice. A null id ranks after all others, so it names only a
-    class that has no other id. A tie with ``min_percent`` links. No rows give no rows.
+    class that has no other id. A tie with ``min_percent`` links. Very long texts are compared
+    whole, other columns are ignored whatever their names, and no rows give no rows.
     """
     texts = docs.select("doc_id", readable("text").alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
@@ -113,7 +116,8 @@ def _classes(nodes: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     to_leaders = members.where("node != leader").select("node", "leader")
     links = _confirmed(to_leaders, suspects, min_percent).frame
     classes = checkpoint(connected_components(links))
-    further = _confirmed(_across_classes(members, classes, min_percent), suspects, min_percent)
+    across = _across_classes(members, classes, suspects, min_percent)
+    further = _confirmed(across, suspects, min_percent)
     return checkpoint(connected_components(links.union(further.frame))) if further.rows else classes
 
 
@@ -129,20 +133,36 @@ def _with_leaders(postings: DataFrame, min_percent: int) -> DataFrame:
     return checkpoint(members.where(could_link).drop("centrality", "fewest_shingles"))
 
 
-def _across_classes(members: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
+def _across_classes(
+    members: DataFrame, classes: DataFrame, suspects: DataFrame, min_percent: int
+) -> DataFrame:
     """Members outside their leader's class, each with the members of other classes in reach."""
     followers = _with_class(members.where("node != leader"), classes)
     placed = checkpoint(_with_class(followers, classes, "leader"))
+    outsiders = placed.where("node_class != leader_class")
+    contested = store(outsiders.groupBy("bucket").count().where(F.col("count") > CROWDED))
+    if not contested.rows:
+        return _bucket_pairs(placed.withColumn("is_joined", F.lit(False)), min_percent)
+    rivals = outsiders.join(contested.frame, "bucket", "semi").select("node").distinct()
+    joined, pairs = templated_pairs(suspects.join(rivals, "node", "semi"), min_percent)
+    marked = placed.join(joined.withColumn("is_joined", F.lit(True)), "node", "left")
+    return _bucket_pairs(marked.fillna({"is_joined": False}), min_percent).union(pairs)
+
+
+def _bucket_pairs(placed: DataFrame, min_percent: int) -> DataFrame:
+    """Each outsider with its bucket's other classes, but no two nodes that have been joined."""
     n_salts = F.ceil(F.col("n_members") / _MEMBERS_PER_SALT)
     outsiders = placed.where("node_class != leader_class").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
+        F.array_distinct(F.array(F.lit(False), ~F.col("is_joined"))).alias("kinds"),
         F.struct("node", "node_class", "n_shingles", "room").alias("outsider"),
     )
+    seekers = outsiders.withColumn("is_joined", F.explode("kinds"))
     salted = placed.withColumn("salt", F.pmod(F.xxhash64("node"), n_salts))
     room = F.least("room", "outsider.room")
     return (
-        salted.join(outsiders, ["bucket", "salt"])
+        salted.join(seekers, ["bucket", "salt", "is_joined"])
         .where("node_class != outsider.node_class")
         .where(_reaches(room, "n_shingles", "outsider.n_shingles", min_percent))
         .select("node", "outsider.node")

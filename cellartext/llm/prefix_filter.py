@@ -8,11 +8,12 @@ texts repeat falls behind that front and makes no bucket at all.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellartext.llm.arrays import CHUNK_BYTES, as_lists, on_texts, owners
+from cellartext.llm.arrays import CHUNK_BYTES, on_texts
 from cellartext.llm.shingles import shingle_sets
+from cellartext.operators.ragged import as_lists, owners
 
 
 def prefix_postings(texts: DataFrame, n_bytes: int, min_percent: int) -> DataFrame:
@@ -27,9 +28,8 @@ def prefix_postings(texts: DataFrame, n_bytes: int, min_percent: int) -> DataFra
     blocks = texts.select(
         F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block"), "node", "centrality", "text"
     )
-    shingles = F.explode(on_texts(_shingle_lists, "array<bigint>")("text")).alias("shingle")
     # Counted per block first, even a shingle of every text has only one row for each block.
-    counts = blocks.select("block", shingles).groupBy("block", "shingle").count()
+    counts = blocks.select("block", each_shingle("text")).groupBy("block", "shingle").count()
     frequency = F.sum("count").over(Window.partitionBy("shingle")).alias("frequency")
     common = counts.select(F.col("block").alias("of_block"), "shingle", frequency)
 
@@ -57,6 +57,11 @@ def prefix_postings(texts: DataFrame, n_bytes: int, min_percent: int) -> DataFra
     )
 
 
+def each_shingle(text: str) -> Column:
+    """One row for the hash of each distinct ``shingle`` of a text."""
+    return F.explode(on_texts(_shingle_lists, "array<bigint>")(text)).alias("shingle")
+
+
 def _shingle_lists(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts)
     return as_lists(sets.values.view(np.int64), sets.lengths())
