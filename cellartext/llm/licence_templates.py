@@ -22,6 +22,21 @@ BASE_PHRASES = (
     Template("reserved", "all rights reserved"),
 )
 
+# How the SPDX identifiers of common licences begin, each with its label.
+SPDX_LABELS = {
+    "AGPL": "agpl",
+    "Apache-2.0": "apache-2.0",
+    "BSD": "bsd",
+    "CC0": "cc0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "unlicense",
+}
+
 # The customary short notices and opening sentences of common public licences.
 NOTICES = (
     Template("agpl", "under the GNU Affero General Public License", ("affero general public",)),
@@ -32,7 +47,10 @@ NOTICES = (
         "permitted provided that the following conditions are met",
         ("redistribution and use", "are permitted"),
     ),
-    Template("cc-by", "under a Creative Commons Attribution license", ("commons attribution",)),
+    *(
+        Template("cc-by", f"Creative Commons Attribution {ending}")
+        for ending in ("license", "licence", "3.0", "4.0")
+    ),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
@@ -40,8 +58,12 @@ NOTICES = (
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal Public Domain Dedication", ("cc0",)),
-    Template("gpl-2.0", "under the GNU General Public License, version 2", ("gnu general", "2")),
-    Template("gpl-3.0", "under the GNU General Public License, version 3", ("gnu general", "3")),
+    Template(
+        "gpl-2.0", "under the GNU General Public License, version 2", ("gnu general", "version 2")
+    ),
+    Template(
+        "gpl-3.0", "under the GNU General Public License, version 3", ("gnu general", "version 3")
+    ),
     Template(
         "gpl-2.0",
         "under the terms of the GNU General Public License as published by the Free Software "
@@ -78,4 +100,5 @@ NOTICES = (
         "This is free and unencumbered software released into the public domain",
         ("unencumbered software", "public domain"),
     ),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX_LABELS.items()),
 )

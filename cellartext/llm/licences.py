@@ -65,7 +65,8 @@ def scan_licences(
     decide only which words are looked up.
 
     A null or empty text has no words, no matches and score 0. Overlapping and tied matches all
-    count. Every row is judged by itself, repeated or not, and no rows give no rows.
+    count. Every row is judged by itself, repeated or not, and no rows give no rows. Columns with
+    the four names are replaced, and all others stay.
     """
     patterns = [_pattern(template, min_coverage, slack) for template in dict.fromkeys(templates)]
     if not 0 < sum(len(pattern.words) for pattern in patterns) <= MAX_TEMPLATE_WORDS:
@@ -137,13 +138,34 @@ def _matches(words: Column, patterns: list[_Pattern], postings: Mapping[str, lis
     def verified(proposal: Column) -> Column:
         start = F.shiftright(proposal, 32).cast("int")
         pattern = table[F.pmod(proposal, F.lit(2**32)).cast("int")]
-        return bind(pattern, lambda bound: _match_at(words, bound, start))
+        return bind(pattern, lambda bound: _best_match_near(words, bound, start))
 
     marked = F.transform(words, lambda word, place: F.when(word.isin(list(postings)), place))
     proposed = F.array_distinct(F.flatten(F.transform(F.filter(marked, F.isnotnull), proposals)))
     return F.filter(F.transform(F.sort_array(proposed), verified), F.isnotnull)
 
 
+def _best_match_near(words: Column, pattern: Column, start: Column) -> Column:
+    """The proposing word may itself have moved, so all starts within the slack are tried."""
+    slack = pattern["slack"]
+
+    def ranked(shift: Column) -> Column:
+        return bind(
+            _match_at(words, pattern, start + shift),
+            lambda match: record(coverage=match["coverage"], closeness=-F.abs(shift), match=match),
+        )
+
+    best = F.array_max(F.transform(F.sequence(-slack, slack), ranked))["match"]
+    return F.when(_has_phrases(words, pattern, start, 2 * slack), best)
+
+
+def _has_phrases(words: Column, pattern: Column, start: Column, margin: Column) -> Column:
+    first = F.greatest(start - margin, F.lit(0))
+    length = F.greatest(start + F.size(pattern["words"]) + margin - first, F.lit(0))
+    padded = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, length), " "), F.lit(" "))
+    return F.forall(pattern["phrases"], lambda phrase: F.contains(padded, phrase))
+
+
 def _match_at(words: Column, pattern: Column, start: Column) -> Column:
     """The match of a pattern that starts at this word, or null."""
     slack, length = pattern["slack"], F.size(pattern["words"])
@@ -153,10 +175,7 @@ def _match_at(words: Column, pattern: Column, start: Column) -> Column:
         return F.exists(places, lambda place: F.get(words, place).eqNullSafe(word))
 
     n_found = F.size(F.filter(pattern["words"], is_in_place))
-    first = F.greatest(start - slack, F.lit(0))
-    region = F.array_join(F.slice(words, first + 1, start + length + slack - first), " ")
-    padded = F.concat(F.lit(" "), region, F.lit(" "))
-    has_phrases = F.forall(pattern["phrases"], lambda phrase: F.contains(padded, phrase))
+    has_phrases = _has_phrases(words, pattern, start, slack)
     match = record(
         label=pattern["label"],
         wording=pattern["wording"],

@@ -32,6 +32,30 @@ def test_exact_phrases_are_found_at_every_place_that_a_plain_search_finds(spark)
         )
 
 
+def test_loose_matches_have_the_best_coverage_that_trying_every_start_finds(spark):
+    chance, wording = random.Random(2), list("abcdefgh")
+
+    def best_coverage(words):
+        def near(first, last):
+            return words[max(first - 2, 0) : max(last + 3, 0)]
+
+        coverages = [
+            sum(word in near(at, at) for at, word in enumerate(wording, start)) / 8
+            for start in range(-10, len(words) + 2)
+            if "de" in "".join(near(start, start + 7))
+        ]
+        return max((coverage for coverage in coverages if coverage >= 0.7), default=0)
+
+    def varied(word):
+        return chance.choices([word, "", "x", f"{word}x", f"{word}xx"], [12, 1, 1, 1, 1])[0]
+
+    split = ["x" * chance.randrange(3) + "".join(map(varied, wording)) for _ in range(400)]
+    template = Template("letters", " ".join(wording), ("d e",))
+    found = scanned(spark, map(" ".join, split), templates=[template], slack=2)
+    assert [row.score for row in found] == list(map(best_coverage, split))
+    assert {row.score for row in found} == {0, 6 / 8, 7 / 8, 1}
+
+
 def test_every_notice_is_found_inside_other_text(spark):
     texts = [f"{prose(1)} {template.wording} {prose(2)}" for template in NOTICES]
     for row, template in zip(scanned(spark, texts), NOTICES):
@@ -45,6 +69,9 @@ def test_a_notice_may_vary_but_its_key_phrases_may_not(spark):
         "Licensed under the Apache License, Version 1.0": ([], 0),
         "Apache 2.0 is a made-up helicopter": ([], 0),
         "CC BY-NC 4.0; ALL RIGHTS RESERVED": (["cc-by", "cc-by-nc", "reserved"], 1),
+        "under a Creative Commons Attribution-NonCommercial license": (["cc-by-nc"], 1),
+        "the GNU General Public License, version 3. 2 copies": (["gpl", "gpl-3.0"], 1),
+        "# SPDX-License-Identifier: MIT": (["mit"], 1),
         "all rights\xa0reserved, acc by": ([], 0),
     }
     found = scanned(spark, list(expected))
