@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.operators.ragged import offsets_of, slices_within
+
 # A task works on this much text at a time, or on one whole text if that is longer.
 CHUNK_BYTES = 2 * 2**20
 # An odd constant with well mixed bits: 2**64 divided by the golden ratio.
@@ -37,27 +39,6 @@ class Ragged(NamedTuple):
         return np.split(self.values, self.offsets[1:])[:-1]
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of these lengths starts when they are laid end to end, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start and length, end to end."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each element of lists with these lengths, the number of its list."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """A column of arrays with the given lengths."""
-    return pa.ListArray.from_arrays(offsets_of(lengths), values)
-
-
 def as_structs(**fields: pa.Array | np.ndarray) -> pa.Array:
     """A column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -85,15 +66,6 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
-def slices_within(costs: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cover all items with slices that each cost at most ``limit`` or hold a single item."""
-    spent, start = offsets_of(costs), 0
-    while start < len(costs):
-        stop = max(start + 1, int(np.searchsorted(spent, spent[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def text_chunks(*texts: pa.Array) -> Iterator[slice]:
     """Cover the rows of some text columns with slices of about ``CHUNK_BYTES``."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)

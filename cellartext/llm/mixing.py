@@ -40,9 +40,10 @@ def plan_mix(
     ``size`` and ``taken`` are the document's words once and in all its copies, and ``row_digest``
     identifies its whole input row. The same seed gives the same plan on any partitioning.
 
-    A null or empty text has size 0. Null is a source like any other; one without words or without
-    a positive weight gets no copies. Rows with null or repeated ids count as documents of their
-    own, and ties in size are ordered by a hash of the id. No rows give no rows.
+    A null or empty text has size 0. Null is a source like any other; one without words or without a
+    positive weight gets no copies. Rows with null or repeated ids count as documents of their own,
+    and ties in size are ordered by a hash of the id. A very long text is counted whole and taken
+    whole or not at all. Other columns are ignored whatever their names, and no rows give no rows.
     """
     sizes = docs.select(
         "doc_id",

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.llm.arrays import Ragged, as_lists, as_structs, offsets_of, on_texts
+from cellartext.llm.arrays import Ragged, as_structs, on_texts
 from cellartext.llm.columns import with_fields
 from cellartext.llm.synchronising_sets import Runs, cubic_runs
+from cellartext.operators.ragged import as_lists, offsets_of
 
 _RESULT = """
     n_words bigint,

@@ -84,8 +84,9 @@ def assess_quality(
     """Each ``doc_id`` with the measures of its ``text`` and a verdict from a fit to all rows.
 
     A null or empty text measures 0 throughout and fails the base test. Every row gets its own
-    result, whether or not its id is null or repeated; equal texts get equal results, and a tie
-    with ``min_probability`` is kept. No rows give no rows.
+    result, whether or not its id is null or repeated; equal texts get equal results, and a tie with
+    ``min_probability`` is kept. Very long texts are read whole, other columns are ignored whatever
+    their names, and no rows give no rows.
     """
     measures = checkpoint(measure_texts(docs.select("doc_id", "text")).drop("text"))
     return judge(measures, fit_label_model(measures, rules), rules, min_probability)

@@ -31,7 +31,8 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
 
     A message whose parent is null or not in its conversation is a root. A null or NaN score counts
     as 0, and a null ``conv_id`` is one conversation. Of rows with the same ids the best scored
-    stays. Messages in or below a cycle of replies lie on no path. No rows give no rows.
+    stays. Messages in or below a cycle of replies lie on no path. Other columns are ignored
+    whatever their names. No rows give no rows.
     """
     links = messages.select("conv_id", "message_id", "parent_id", "score", _content())
     return _with_texts(_chosen_links(links, n_branches), messages)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellartext.llm.arrays import GOLDEN, Ragged, as_binaries, bytes_of, owners, scramble
+from cellartext.llm.arrays import GOLDEN, Ragged, as_binaries, bytes_of, scramble
+from cellartext.operators.ragged import owners
 
 N_REGISTERS = 128
 # The paper's settings for 16-bit registers, good for sets of 1 to 10**18 elements.

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellartext.llm.arrays import GOLDEN, Ragged, bytes_of, offsets_of, owners, ranges, scramble
+from cellartext.llm.arrays import GOLDEN, Ragged, bytes_of, scramble
+from cellartext.operators.ragged import offsets_of, owners, ranges
 
 SHINGLE_WORDS = 5
 

@@ -16,7 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cellartext.llm.arrays import Ragged, offsets_of, owners, ranges
+from cellartext.llm.arrays import Ragged
+from cellartext.operators.ragged import offsets_of, owners, ranges
 
 FIRST_SCALE = 4
 _PERIODIC = np.uint32(2**32 - 1)

@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     it. Special strings inside a text are treated as the tokenizer's library does by default.
 
     A null text counts as the empty one. Every row gets its own result, whether or not its id is
-    null or repeated, and no rows give no rows.
+    null or repeated. Very long texts are encoded whole, other columns are ignored whatever their
+    names, and no rows give no rows.
     """
     spark = docs.sparkSession
     folder = f"{cache_dir}/tokenizer={tokenizer.version_digest()}"

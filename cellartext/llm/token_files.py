@@ -46,7 +46,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_
     """Encode each whole ``text``, append ``end_id`` and write the ids to the new folder ``path``.
 
     A null or empty text gives just the end id. Null ids come last. Rows with the same id are all
-    written, in the order of a hash of their texts. No rows give a table without segments.
+    written, in the order of a hash of their texts. Very long texts are encoded whole, and other
+    columns are ignored whatever their names. No rows give a table without segments.
     """
     encoder = tokenizer.shared(docs.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENT_SCHEMA))

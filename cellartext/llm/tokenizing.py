@@ -22,16 +22,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cellartext.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    as_binaries,
-    bytes_of,
-    offsets_of,
-    per_worker,
-    ranges,
-    readable,
-)
+from cellartext.llm.arrays import GOLDEN, Ragged, as_binaries, bytes_of, per_worker, readable
+from cellartext.operators.ragged import offsets_of, ranges
 
 MAX_FILE_BYTES = 64 * 2**20
 # Each Python worker remembers pieces in 2 ** this many slots, and starts anew after so many ids.

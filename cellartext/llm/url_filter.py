@@ -27,9 +27,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     no path. That sets only the verdict, which otherwise is ``default``.
 
     A null or empty URL, or one without ``://``, has an empty host and path and fits no rule. Every
-    row is judged by itself, and no rows give no rows. A rule with a null path fits all paths.
-    Repeated rules count once. Rules are ignored if they have no host, a path that doesn't start
-    with ``/``, or a verdict other than ``allow`` and ``block``.
+    row is judged by itself and whole, however long its URL is. Other columns stay unless a result
+    replaces them, and no rows give no rows. A rule with a null path fits all paths. Repeated rules
+    count once. Rules are ignored if they have no host, a path that doesn't start with ``/``, or a
+    verdict other than ``allow`` and ``block``.
     """
     usable = checkpoint(_usable(rules))
     entries = usable.groupBy(F.concat("host", "path").alias("entry"))
