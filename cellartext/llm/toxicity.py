@@ -48,7 +48,7 @@ _SCORE_SCHEMA = "score double, evidence array<struct<doc_id: bigint, toxic: int,
 
 
 class ToxicityModel(NamedTuple):
-    """The examples in id order, as vectors over all their words, and the calibration curve.
+    """The examples in id order, as counts of all their words, and the calibration curve.
 
     ``weights`` has an entry for each word of the ``vocabulary``, and a last one for any other.
     """
@@ -88,10 +88,10 @@ def fit_toxicity(
     is_original = _comes_first(2 * marks + toxic[:, None])
     weights = _word_weights(counts, len(words.dictionary) + 1, toxic, is_original, emphasis)
     # Copies mostly share their first mark, and so their fold.
-    trial = tuple(counts), toxic, is_original, marks[:, 0] % N_FOLDS
+    trial = _narrowed(counts), toxic, is_original, marks[:, 0] % N_FOLDS
     curve = _fit_curve(*_votes_of_other_folds(docs.sparkSession, trial, emphasis, k))
-    vectors, doc_ids = unit_vectors(counts, weights), table["doc_id"].to_numpy()
-    return ToxicityModel(words.dictionary, weights, vectors, doc_ids, toxic, k, *curve)
+    doc_ids = table["doc_id"].to_numpy()
+    return ToxicityModel(words.dictionary, weights, counts, doc_ids, toxic, k, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,9 +106,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def prepare(parts: tuple) -> tuple[pa.Array, np.ndarray, BlockMaxIndex]:
         words, word_weights, cells = parts
-        return words, word_weights, BlockMaxIndex(SparseRows(*cells), len(word_weights))
+        vectors = unit_vectors(_widened(*cells), word_weights)
+        return words, word_weights, BlockMaxIndex(vectors, len(word_weights))
 
-    prepared = per_worker(docs.sparkSession, (vocabulary, weights, tuple(examples)), prepare)
+    prepared = per_worker(docs.sparkSession, (vocabulary, weights, _narrowed(examples)), prepare)
 
     def score(texts: pa.Array) -> pa.Array:
         words, word_weights, index = prepared()
@@ -149,6 +150,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table
     return examples.frame.toArrow().sort_by("doc_id")
 
 
+def _narrowed(counts: SparseRows) -> list[np.ndarray]:
+    """The rows' sizes, columns and counts in the smallest types that hold them, for a broadcast."""
+    arrays = counts.sizes(), counts.column, counts.value
+    return [array.astype(np.min_scalar_type(array.max(initial=0))) for array in arrays]
+
+
+def _widened(sizes: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> SparseRows:
+    return SparseRows(owners(sizes), columns.astype(int), counts.astype(float), len(sizes))
+
+
 def _comes_first(marks: np.ndarray) -> np.ndarray:
     """Whether each row is the first that has its mark, in every column."""
     firsts = np.concatenate([np.unique(column, return_index=True)[1] for column in marks.T])
@@ -178,7 +189,7 @@ def _votes_of_other_folds(
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, toxic, is_original, folds = shared.value
-        counts = SparseRows(*cells)
+        counts = _widened(*cells)
         n_words = counts.column.max(initial=0) + 1
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
             seen, tested = folds != fold, (folds == fold) & is_original
