@@ -1,9 +1,12 @@
 """Reusable DataFrame operators. They know nothing about input folders or table names.
 
-- Building blocks: storing, joins, numbering, ranking, merging, components, batches.
+- Building blocks: storing, joins, patterns, numbering, scans, ranking, merging, components,
+  batches, ragged.
 - Cleaning: type_lists, classify, corrections, charsets, source_repair, tidy, outliers.
 - Words: words, buckets, exploration, sketches, sampling.
-- Vectors: matrix, weighting, distances, neighbours.
-- Models: topics, topic_steps, topic_reports, kmeans, ward, density, stability, maps, eigen,
-  agreement.
+- Vectors: matrix, weighting, points, centres, copies.
+- Similarity: distances, cosine_join, neighbours, descent.
+- Topics: topics, count_blocks, topic_start, topic_steps, topic_reports, topic_naming.
+- Clusters and maps: kmeans, ward, agglomeration, leaf_hierarchy, density, stability, maps, eigen,
+  landmarks, agreement.
 """
