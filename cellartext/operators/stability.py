@@ -11,6 +11,7 @@ share if the basin is large. Density is 1 / reach.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -32,42 +33,47 @@ _DENSITY = "coalesce(try_divide(1, reach), double('inf'))"
 
 def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) -> DataFrame:
     """The ``cluster``, numbered from 1 by smallest members, of each ``index`` that isn't noise."""
-    documents = links.sparkSession.range(n_documents)
-    members = documents.selectExpr("id AS index", "id AS piece", "bigint(NULL) AS label")
-    pieces = documents.selectExpr(
-        "id AS basin", "id AS piece", "1L AS size", "0D AS leaving", "0D AS below", "0D AS reach"
-    )
-    stored, n_pieces = store_as_table(links), n_documents
-    while True:
-        ends = stored.frame.selectExpr("distance", "stack(2, a, b, b, a) AS (basin, other)")
-        shortest = ends.groupBy("basin").agg(F.min(F.struct("distance", "other")).alias("exit"))
-        exits = store(shortest.select("basin", "exit.*"))
-        placed = lookup_join(pieces, exits, "basin").fillna(math.inf, "distance")
+    spark, between = links.sparkSession, store_as_table(links)
+    members = spark.range(n_documents).selectExpr("id index", "id piece", "bigint(NULL) label")
+    exits = _exits(between)
+    # A single document is the core of its own basin.
+    going_on = exits.frame.selectExpr("basin", "basin", "1L", "0D", "0D", "distance").toDF(*_PIECE)
+    above = _next_level(between, exits)
+    while above:
+        basins, between = above
+        moved = lookup_join(going_on, basins.renamed(node="basin"), "basin").drop("basin")
+        pieces, exits = run_together(
+            spark,
+            partial(store_as_table, moved.withColumnRenamed("component", "basin")),
+            partial(_exits, between),
+        )
+        placed = lookup_join(pieces.frame, exits, "basin").fillna(math.inf, "distance")
         # Equal reaches act together, so what comes no earlier than the exit joins the next basin.
         is_early = F.col("reach") < F.col("distance")
         (outcomes, cores), above = run_together(
-            links.sparkSession,
-            partial(_grow, placed.where(is_early), n_pieces, min_points),
-            partial(_next_level, stored, exits),
+            spark,
+            partial(_grow, placed.where(is_early), pieces.rows, min_points),
+            partial(_next_level, between, exits),
         )
-        members = lookup_join(members, outcomes, "piece").select(
+        members = lookup_join(members, replace(pieces, frame=outcomes), "piece").select(
             "index",
             F.coalesce("core", "piece").alias("piece"),
             F.coalesce("new_label", "label").alias("label"),
         )
-        if above is None:
-            break
-        basins, stored = above
         going_on = cores.union(placed.where(~is_early).select(*_PIECE))
-        moved = lookup_join(going_on, basins.renamed(node="basin"), "basin")
-        level = store_as_table(moved.drop("basin").withColumnRenamed("component", "basin"))
-        pieces, n_pieces = level.frame, level.rows
 
     labelled = store_as_table(members.dropna(subset="label")).frame
     numbers = number_rows(labelled.select("label").distinct(), ["label"], "cluster", start=1)
     return lookup_join(labelled, numbers, "label").select("index", F.col("cluster").cast("int"))
 
 
+def _exits(links: Stored) -> Stored:
+    """Each ``basin``'s shortest link, as its ``distance`` and the ``other`` basin."""
+    ends = links.frame.selectExpr("distance", "stack(2, a, b, b, a) AS (basin, other)")
+    shortest = ends.groupBy("basin").agg(F.min(F.struct("distance", "other")).alias("exit"))
+    return store(shortest.select("basin", "exit.*"))
+
+
 def _next_level(links: Stored, exits: Stored) -> tuple[Stored, Stored] | None:
     """The basin that each one joins, and the shortest links between those. None without links."""
     if not links.rows:
@@ -77,7 +83,7 @@ def _next_level(links: Stored, exits: Stored) -> tuple[Stored, Stored] | None:
     return basins, store_as_table(between.agg(F.min("distance").alias("distance")))
 
 
-def _grow(pieces: DataFrame, n_pieces: int, min_points: int) -> tuple[Stored, DataFrame]:
+def _grow(pieces: DataFrame, n_pieces: int, min_points: int) -> tuple[DataFrame, DataFrame]:
     """Let every basin's pieces join its core, up to the ``distance`` of the basin's exit.
 
     Returns each ``piece`` with its ``core`` and, as ``new_label``, the cluster that was chosen for
@@ -98,10 +104,8 @@ def _grow(pieces: DataFrame, n_pieces: int, min_points: int) -> tuple[Stored, Da
         F.when((F.col("n_children") > 1) & _is_chosen(), F.col("piece")),
     )
     outcomes = lookup_join(timed, cores, "basin").select("piece", "last.piece", label)
-    return (
-        store_as_table(outcomes.toDF("piece", "core", "new_label")),
-        cores.frame.select("basin", "last.*").toDF(*_PIECE),
-    )
+    grown = cores.frame.select("basin", "last.*").toDF(*_PIECE)
+    return outcomes.toDF("piece", "core", "new_label"), grown
 
 
 def _arrivals(pieces: DataFrame, n_pieces: int, min_points: int) -> DataFrame:
