@@ -2,8 +2,9 @@
 
 Every block fits a rough model of its own documents, with more topics than are wanted. Each node of
 the tree then pools its children's topics and merges the most alike by Ward's method, until the root
-has the wanted number. Topics are compared by the whole wording of the documents that use them,
-which reunites two that merely share out one subject's words.
+has the wanted number. A rough topic is the whole wording of the documents that use it, by their
+shares. That reunites two topics that merely share out one subject's words, and rules out no word
+too early.
 
 Only count sketches go up the tree, so no task sees a large vocabulary. The decisions come back
 down, and one aggregation sums the blocks' exact counts by them.
@@ -40,10 +41,10 @@ def first_counts(blocks: CountBlocks, k: int, typical_length: float, seed: int)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in read_blocks(batch)):
-            counts, usage = _rough_topics(block, n_rough, typical_length, seed)
+            counts = _rough_topics(block, n_rough, typical_length, seed)
             by_word = as_lists(as_array_column(counts.T), [counts.shape[1]])
             row = block.row.select(["node", "words"]).append_column("rough", by_word)
-            yield row.append_column("sketch", [to_bytes(_sketch(usage, block.listed("words")))])
+            yield row.append_column("sketch", [to_bytes(_sketch(counts, block.listed("words")))])
 
     schema = "node bigint, words array<string>, rough array<array<double>>, sketch binary"
     fits = checkpoint(blocks.rows.mapInArrow(fit, schema))
@@ -57,10 +58,8 @@ def first_counts(blocks: CountBlocks, k: int, typical_length: float, seed: int)
     return by_word.select(F.col("words").alias("word"), F.array(*counts).alias("counts"))
 
 
-def _rough_topics(
-    block: Block, n_topics: int, typical_length: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each topic's own counts, and the counts of all documents weighted by their shares in it.
+def _rough_topics(block: Block, n_topics: int, typical_length: float, seed: int) -> np.ndarray:
+    """For each topic, the counts of all the block's documents, weighted by their shares in it.
 
     Documents weigh as the roots of their lengths, or a long one would claim several topics. One
     that is a node by itself has a single topic.
@@ -68,10 +67,8 @@ def _rough_topics(
     cells = block.cells
     scale = np.sqrt(typical_length / cells.row_sums(cells.value))
     cells = cells._replace(value=cells.value * scale[cells.row])
-    if block.is_piece:
-        return (np.outer(np.eye(n_topics)[0], cells.value),) * 2
-    counts, mixtures = steps.fit_alone(cells, n_topics, seed)
-    return counts, steps.term_counts(cells, mixtures.take(cells.row, axis=1) * cells.value)
+    shares = np.eye(n_topics, 1) if block.is_piece else steps.rough_mixtures(cells, n_topics, seed)
+    return steps.term_counts(cells, shares.take(cells.row, axis=1) * cells.value)
 
 
 def _sketch(counts: np.ndarray, words: pa.Array) -> np.ndarray:

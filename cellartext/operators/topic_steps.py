@@ -79,8 +79,8 @@ def have_settled(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.abs(after / before - 1).max(axis=0) <= MIXTURE_TOLERANCE
 
 
-def fit_alone(cells: SparseRows, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The term counts and the mixtures of a rough model that has seen only these cells."""
+def rough_mixtures(cells: SparseRows, k: int, seed: int) -> np.ndarray:
+    """The mixtures of a rough model that has seen only these cells."""
     mixtures = np.random.default_rng(seed).dirichlet([_START_CONCENTRATION] * k, cells.n_rows).T
     split = mixtures.take(cells.row, axis=1) * cells.value
     starts = np.searchsorted(cells.row, np.arange(cells.n_rows))
@@ -88,7 +88,7 @@ def fit_alone(cells: SparseRows, k: int, seed: int) -> tuple[np.ndarray, np.ndar
         topics = _probabilities(term_counts(cells, split), TERM_PRIOR, axis=1)
         mixtures = _probabilities(np.add.reduceat(split, starts, axis=1), MIXTURE_PRIOR, axis=0)
         split = split_counts(cells, mixtures, topics.take(cells.column, axis=1))
-    return term_counts(cells, split), mixtures
+    return mixtures
 
 
 def _probabilities(counts: np.ndarray, prior: float, axis: int) -> np.ndarray:
