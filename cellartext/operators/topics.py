@@ -44,8 +44,8 @@ TOLERANCE = 1e-4
 MAX_PASSES = 500
 # A pass works on blocks of about this many cells.
 BLOCK_CELLS = 2**16
-# After each gain, the next step is this many times longer, counted in plain steps.
-STRIDE_GROWTH = 1.8
+# After each gain the next step is this many times longer, up to so many plain steps.
+STRIDE_GROWTH, LONGEST_STRIDE = 1.8, 6.0
 
 
 @dataclass(frozen=True)
@@ -184,14 +184,16 @@ def _settled(blocks: CountBlocks, start: Stored) -> _Topics:
         table = _next_counts(rows, topics, stride)
         likelihood = table.metrics["likelihood"]
         log.debug("Topic pass: log-likelihood %.1f after a stride of %.1f", likelihood, last_stride)
-        if abs(likelihood - best_likelihood) <= TOLERANCE * abs(likelihood):
+        is_level = abs(likelihood - best_likelihood) <= TOLERANCE * abs(likelihood)
+        # A longer stride may have ended level only because it leapt across the summit.
+        if is_level and last_stride < 2:
             return _Topics(table)
-        if likelihood < best_likelihood and last_stride > 1:
+        if (is_level or likelihood < best_likelihood) and last_stride > 1:
             topics, last_stride = _Topics(best), 1.0
         else:
             topics, last_stride = _Topics(table, "beyond"), stride
             best, best_likelihood = table, likelihood
-        stride = last_stride * STRIDE_GROWTH
+        stride = min(last_stride * STRIDE_GROWTH, LONGEST_STRIDE)
     raise ArithmeticError(f"The topics have not settled after {MAX_PASSES} passes.")
 
 
@@ -210,8 +212,9 @@ def _next_counts(blocks: DataFrame, topics: _Topics, stride: float) -> Stored:
         }
 
     def beyond(topic: int) -> Column:
+        """A falling count stays well above 0, from where it could not recover."""
         after, before = F.sum(F.col("counts")[topic]), F.max(F.col("before")[topic])
-        return F.greatest(before + stride * (after - before), after / stride**2)
+        return F.greatest(before + stride * (after - before), after / stride)
 
     k, schema = topics.k, "word string, counts array<double>, before array<double>, fit double"
     by_word = topics.apply(blocks, expected, schema).groupBy("word")
