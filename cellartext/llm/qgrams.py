@@ -39,9 +39,10 @@ class Folding:
         self._table = np.fromiter(folded, np.uint32)
 
     def __call__(self, texts: Sequence[str], gap: int = 1) -> tuple[np.ndarray, Ragged]:
-        """The texts' folded code points, with ``gap`` zeros after each text.
+        """The texts' folded code points, with at least ``gap`` zeros after each text.
 
         With them comes each one's place in the joined texts, and where each text starts there.
+        Every folded text starts at a multiple of ``gap``, so its bands don't depend on the others.
         """
         joined = (" " * gap).join([*texts, ""])
         points = self._table.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
@@ -50,6 +51,9 @@ class Folding:
         is_kept = points != ord(" ")
         is_kept[1:] |= points[:-1] > ord(" ")
         places = np.flatnonzero(is_kept)
+        bounds = np.searchsorted(places, starts)
+        padded = np.repeat(bounds[1:], -np.diff(bounds) % gap)
+        places = np.insert(places, padded, places[padded - 1])
         return points.take(places), Ragged(places, starts)
 
 
