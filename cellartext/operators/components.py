@@ -27,6 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(roots, store(components), "root").select("node", "component")
 
 
+def component_roots(edges: Stored) -> Stored:
+    """Like :func:`connected_components`, in fewer passes: the ``root`` is any one of its nodes."""
+    return _roots(edges.frame.toDF("a", "b"), step=0)
+
+
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Replace the ``node`` column by its component's ``cluster`` number, or 0 if it has no edge.
 
@@ -49,11 +54,11 @@ def move_edges(edges: DataFrame, parents: Stored) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    roots = checkpoint(_roots(checkpoint(edges.toDF("a", "b")), step=0))
+    roots = _roots(checkpoint(edges.toDF("a", "b")), step=0).frame
     return roots, roots.groupBy("root").agg(F.min("node").alias("component"))
 
 
-def _roots(edges: DataFrame, step: int) -> DataFrame:
+def _roots(edges: DataFrame, step: int) -> Stored:
     """Each node with a ``root``: some node that stands for its whole component."""
 
     def lot(node: str) -> Column:
@@ -72,10 +77,10 @@ def _roots(edges: DataFrame, step: int) -> DataFrame:
     if parents.metrics["disputed"]:
         remaining = store_as_table(move_edges(edges, parents).distinct())
         if remaining.rows:
-            above = store(_roots(remaining.frame, step + 1).toDF("parent", "root"))
+            above = _roots(remaining.frame, step + 1).renamed(node="parent")
             resolved = lookup_join(parents.frame, above, "parent")
-            return resolved.select("node", F.coalesce("root", "parent").alias("root"))
-    return parents.frame.toDF("node", "root")
+            return store(resolved.select("node", F.coalesce("root", "parent").alias("root")))
+    return parents.renamed(parent="root")
 
 
 def _lowest_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.components import connected_components, move_edges
+from cellartext.operators.components import component_roots, move_edges
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.scans import Running, totals_before
@@ -44,7 +44,7 @@ def most_stable_clusters(links: DataFrame, n_documents: int, min_points: int) ->
         moved = lookup_join(going_on, basins.renamed(node="basin"), "basin").drop("basin")
         pieces, exits = run_together(
             spark,
-            partial(store_as_table, moved.withColumnRenamed("component", "basin")),
+            partial(store_as_table, moved.withColumnRenamed("parent", "basin")),
             partial(_exits, between),
         )
         placed = lookup_join(pieces.frame, exits, "basin").fillna(math.inf, "distance")
@@ -78,8 +78,8 @@ def _next_level(links: Stored, exits: Stored) -> tuple[Stored, Stored] | None:
     """The basin that each one joins, and the shortest links between those. None without links."""
     if not links.rows:
         return None
-    basins = store(connected_components(exits.frame.select("basin", "other")))
-    between = move_edges(links.frame, basins.renamed(component="parent")).groupBy("a", "b")
+    basins = component_roots(exits.select("basin", "other")).renamed(root="parent")
+    between = move_edges(links.frame, basins).groupBy("a", "b")
     return basins, store_as_table(between.agg(F.min("distance").alias("distance")))
 
 

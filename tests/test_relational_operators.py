@@ -172,5 +172,9 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, monkeypatch, edges_
         linked | linked.T, {node for edge in edges for node in edge}
     )
     with layout(spark, 4, edges_at_once):
-        found = components.connected_components(frame(spark, edges, "src bigint, dst bigint"))
+        table = frame(spark, edges, "src bigint, dst bigint")
+        found = components.connected_components(table)
+        roots = dict(rows_of(components.component_roots(store(table)).frame))
     assert rows_of(found) == sorted((node, piece[0]) for piece in pieces for node in piece)
+    assert roots == {node: roots[piece[0]] for piece in pieces for node in piece}
+    assert all(roots[piece[0]] in piece for piece in pieces)
