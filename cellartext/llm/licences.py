@@ -11,20 +11,13 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.llm.columns import (
-    bind,
-    constant,
-    find_all,
-    lower_ascii,
-    or_empty,
-    record,
-    with_fields,
-)
+from cellartext.llm.columns import bind, constant, or_empty, record, with_fields
 from cellartext.llm.licence_templates import BASE_PHRASES, NOTICES, Template
 
 # In lower-cased text: runs of digits, letters and anything beyond ASCII.
@@ -32,6 +25,7 @@ LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The index travels inside the query plan, so the templates may have this many words in all.
 MAX_TEMPLATE_WORDS = 100_000
 
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 _POSTINGS_TYPE = "map<string, array<struct<template: int, position: int>>>"
 _PATTERNS_TYPE = """array<struct<
     label: string, wording: string, words: array<string>, phrases: array<string>,
@@ -71,7 +65,7 @@ def scan_licences(
     patterns = [_pattern(template, min_coverage, slack) for template in dict.fromkeys(templates)]
     if not 0 < sum(len(pattern.words) for pattern in patterns) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_WORDS} words in all.")
-    words = find_all(lower_ascii(or_empty("text")), LICENCE_WORD)
+    words = _words(or_empty("text"))
     vocabulary = sorted({word for pattern in patterns for word in pattern.words})
     postings = _rare_word_postings(patterns, _inverse_frequencies(docs, words, vocabulary))
 
@@ -94,6 +88,13 @@ def distinct_labels(matches: Column) -> Column:
     return F.sort_array(F.array_distinct(matches["label"]))
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``LICENCE_WORD``, by a split that is several times faster than the pattern."""
+    spaces = " " * len(_SEPARATORS)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _pattern(template: Template, min_coverage: float, slack: int) -> _Pattern:
     def split(text: str) -> list[str]:
         return re.findall(LICENCE_WORD, text.encode().lower().decode())

@@ -1,6 +1,7 @@
 """The licence scan. The notices here are put together for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -8,13 +9,21 @@ from cellartext.llm import licences
 from cellartext.llm.licence_templates import NOTICES, Template
 from cellartext.llm.licences import scan_licences
 from tests.llm.support import DOCUMENTS, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import evaluate, frame, rows_of
 
 
 def scanned(spark, texts, **settings):
     return sorted(scan_licences(documents(spark, texts), **settings).collect())
 
 
+def test_words_are_the_matches_of_the_word_pattern(spark):
+    characters = [*map(chr, range(0x100)), "\u212a", "\u2028", "İ", "🍷"]
+    texts = ["", *(f"{char}A{char}{char}z{char}" for char in characters)]
+    assert evaluate(spark, licences._words, texts) == [
+        re.findall(licences.LICENCE_WORD, text.encode().lower().decode()) for text in texts
+    ]
+
+
 def test_exact_phrases_are_found_at_every_place_that_a_plain_search_finds(spark):
     chance = random.Random(1)
     phrases = [["a", "a"], ["a", "b", "a"], ["é"], ["b", "c", "c", "a"]]
