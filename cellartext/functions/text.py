@@ -1,5 +1,7 @@
 """Splitting text into words."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 _WORD_RUN = r"[\p{L}[\p{M}\p{N}_]]+"
 _TOKEN = rf"{_WORD_RUN}(?:['’.]{_WORD_RUN})*+"
 
+# Turns a text into the array of its lower-case words, as :func:`tokens` does.
+Splitter = Callable[[Column | str], Column]
+
 
 def tokens(text: Column | str) -> Column:
     """The lower-case words of a text, in order.

@@ -14,6 +14,7 @@ from importlib import resources
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.functions.text import Splitter
 from cellartext.session import shared_folder
 from cellartext.sources.files import Location
 
@@ -32,6 +33,12 @@ def unicode_words(spark: SparkSession, text: Column | str) -> Column:
     return F.call_function(_SQL_NAME, text)
 
 
+def unicode_splitter(spark: SparkSession) -> Splitter:
+    """The words of :func:`unicode_words` without their places, for the counting operators."""
+    register_unicode_words(spark)
+    return lambda text: F.call_function(_SQL_NAME, text)["word"]
+
+
 def register_unicode_words(spark: SparkSession) -> None:
     """Make ``unicode_words(text)`` known to a session's SQL, unless it already is."""
     if spark.catalog.functionExists(_SQL_NAME):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellartext.functions.stemming import stem
-from cellartext.functions.text import adjacent_pairs, has_digit, tokens
+from cellartext.functions.text import Splitter, adjacent_pairs, has_digit, tokens
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.storing import Stored, store
 
@@ -39,31 +39,31 @@ def describe_stop_lists(stop_words: DataFrame) -> DataFrame:
     return stacked.groupBy("list_name", "word").agg(lexicons.alias("lexicons"))
 
 
-def label_words(reviews: DataFrame) -> DataFrame:
+def label_words(reviews: DataFrame, splitter: Splitter = tokens) -> DataFrame:
     """The words of all labels that the reviews have a column for, with their ``n``.
 
     Labels repeat a lot, so they are counted first and each distinct one is split once.
     """
     labels = F.array(*(column for column in LABEL_COLUMNS if column in reviews.columns))
     counted = reviews.select(F.explode(labels).alias("label")).groupBy("label").count()
-    words = counted.select(_words_of_label("label"), "count")
+    words = counted.select(_words_of_label("label", splitter), "count")
     return words.groupBy("word").agg(F.sum("count").alias("n"))
 
 
-def type_words(classes: DataFrame) -> DataFrame:
+def type_words(classes: DataFrame, splitter: Splitter = tokens) -> DataFrame:
     """The label words that classified varieties add to those of the raw reviews."""
-    return classes.select(_words_of_label("type")).distinct()
+    return classes.select(_words_of_label("type", splitter)).distinct()
 
 
-def _words_of_label(column: str) -> Column:
+def _words_of_label(column: str, splitter: Splitter) -> Column:
     """A missing label reads "NA"."""
-    return F.explode(tokens(F.coalesce(column, F.lit("NA")))).alias("word")
+    return F.explode(splitter(F.coalesce(column, F.lit("NA")))).alias("word")
 
 
-def split_words(reviews: DataFrame, *keep: Column | str) -> DataFrame:
+def split_words(reviews: DataFrame, *keep: Column | str, splitter: Splitter = tokens) -> DataFrame:
     """One row per ``word`` of each description, with its ``pos`` from 1 and the kept columns."""
     texts = reviews.select(*keep, "description")
-    words = texts.select("*", F.posexplode(tokens("description")).alias("pos", "word"))
+    words = texts.select("*", F.posexplode(splitter("description")).alias("pos", "word"))
     return words.withColumn("pos", F.col("pos") + 1).drop("description")
 
 
@@ -74,13 +74,15 @@ def drop_words(words: DataFrame, excluded: Stored, column: str = "word") -> Data
     return kept.select(*words.columns)
 
 
-def split_pairs(reviews: DataFrame, excluded: Stored, *keep: str) -> DataFrame:
+def split_pairs(
+    reviews: DataFrame, excluded: Stored, *keep: str, splitter: Splitter = tokens
+) -> DataFrame:
     """One row per ``bigram`` of adjacent words, ``word1`` and ``word2``, if neither is dropped.
 
     Pairs are formed inside the row and before filtering: there is no shuffle, and a dropped word
     never makes its neighbours adjacent.
     """
-    split = reviews.select(*keep, tokens("description").alias("_words"))
+    split = reviews.select(*keep, splitter("description").alias("_words"))
     pairs = split.select(*keep, F.inline(adjacent_pairs("_words")))
     kept = drop_words(drop_words(pairs, excluded, "word1"), excluded, "word2")
     return kept.withColumn("bigram", F.concat_ws(" ", "word1", "word2"))

@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellartext.functions.text import Splitter, tokens
+from cellartext.functions.unicode_words import unicode_splitter
 from cellartext.operators.buckets import deal_into_buckets
 from cellartext.operators.joins import lookup_join
 from cellartext.operators.storing import Stored, checkpoint, store
@@ -38,11 +40,14 @@ class Wording:
 
     ``hide_labels`` drops every word of any review's variety, type or place, since those would give
     the answer away to a model. Lemmas replace the words that are left, and aren't filtered again.
+    ``unicode_boundaries`` splits texts and labels by Unicode's rules and dictionaries instead of a
+    pattern, which scripts without spaces need.
     """
 
     stop_list: str
     hide_labels: bool = False
     lemmatise: bool = False
+    unicode_boundaries: bool = False
 
 
 PLAIN_WORDS = Wording("short")
@@ -78,6 +83,7 @@ class Corpus:
     lemmas: Stored | None
     stored_bytes: int
     classes: Stored | None = None
+    splitter: Splitter = tokens
 
     @classmethod
     def untyped(
@@ -102,7 +108,7 @@ class Corpus:
             spark, classify, lambda: cls.untyped(spark, data_dir, wording)
         )
         if wording.hide_labels:
-            of_types = store(type_words(classes.frame))
+            of_types = store(type_words(classes.frame, corpus.splitter))
             corpus = replace(corpus, excluded=corpus.excluded.union(of_types))
         typed = lookup_join(corpus.reviews, classes, "variety")
         return replace(corpus, reviews=typed, classes=classes)
@@ -116,17 +122,19 @@ class Corpus:
     @classmethod
     def _of(cls, reviews: DataFrame, path: str, data_dir: str, wording: Wording) -> "Corpus":
         spark = reviews.sparkSession
+        splitter = unicode_splitter(spark) if wording.unicode_boundaries else tokens
 
         def excluded() -> Stored:
             listed = load_stop_list(spark, data_dir, wording.stop_list)
             if wording.hide_labels:
-                listed = listed.union(label_words(reviews).select("word"))
+                listed = listed.union(label_words(reviews, splitter).select("word"))
             return store(listed)
 
         def lemmas() -> Stored | None:
             return store(read_input(spark, data_dir, "lemmas")) if wording.lemmatise else None
 
-        return cls(reviews, *run_together(spark, excluded, lemmas), Location(spark, path).size())
+        lists = run_together(spark, excluded, lemmas)
+        return cls(reviews, *lists, Location(spark, path).size(), splitter=splitter)
 
     def where(self, condition: Column) -> "Corpus":
         """Some of the reviews. The hidden label words remain those of all reviews."""
@@ -138,7 +146,7 @@ class Corpus:
 
     def pairs(self, *keep: str) -> DataFrame:
         """One row per ``bigram`` of two adjacent words that count, with the kept columns."""
-        return split_pairs(self._spread(), self.excluded, *keep)
+        return split_pairs(self._spread(), self.excluded, *keep, splitter=self.splitter)
 
     def counts_by(self, column: str) -> DataFrame:
         """The count table that has each value of a column as a document."""
@@ -164,7 +172,7 @@ class Corpus:
 
     def review_pair_counts(self) -> DataFrame:
         """Like :meth:`review_counts`, with each bigram as a word."""
-        pairs = split_pairs(self._by_review(), self.excluded, "document")
+        pairs = split_pairs(self._by_review(), self.excluded, "document", splitter=self.splitter)
         return count_by(pairs.withColumnRenamed("bigram", "word"), "document", "word")
 
     def reviews_with_words(self, *keep: str) -> DataFrame:
@@ -188,7 +196,7 @@ class Corpus:
         return dealt.withColumn("document", name)
 
     def _words_of(self, reviews: DataFrame, *keep: Column | str) -> DataFrame:
-        found = drop_words(split_words(reviews, *keep), self.excluded)
+        found = drop_words(split_words(reviews, *keep, splitter=self.splitter), self.excluded)
         return lemmatise(found, self.lemmas) if self.lemmas else found
 
     def _by_review(self) -> DataFrame:

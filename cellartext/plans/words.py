@@ -1,6 +1,7 @@
 """Jobs that count words: document-term tables, frequent words and word-pair graphs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ def variety_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus.from_raw(spark, data_dir, CONTENT_WORDS).variety_counts()
 
 
+@job
+def unicode_variety_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count content words per red or white variety, split at Unicode's word boundaries.
+
+    A Chinese, Japanese or Thai note then adds its words to the table, not its whole sentences.
+    """
+    wording = replace(CONTENT_WORDS, unicode_boundaries=True)
+    return Corpus.from_raw(spark, data_dir, wording).variety_counts()
+
+
 @job
 def variety_stem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count word stems per red or white variety, so that inflected forms count together."""
