@@ -1,6 +1,7 @@
 """Small helpers for building inputs and comparing results."""
 
 import re
+import uuid
 from contextlib import contextmanager
 from unittest import mock
 
@@ -166,3 +167,30 @@ def assert_same_rows(found, expected):
         rows.sort_values(exact_first, ignore_index=True) for rows in (found, expected)
     )
     pd.testing.assert_frame_equal(found, expected, check_dtype=False, rtol=1e-9, atol=1e-9)
+
+
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that afterwards holds the metrics of every stage that was run."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages.extend(map(status.lastStageAttempt, filter(tracker.getStageInfo, numbers)))
+
+
+def moved_bytes(stages):
+    """All that some stages shuffled, spilled and wrote."""
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
+def shuffled_columns(plans):
+    """The names of all columns that some plans shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
