@@ -39,3 +39,9 @@ def test_neighbours_travel_in_parcels_and_shards_and_waves_change_nothing(
     monkeypatch.setattr(descent, "SHARD_DOCUMENTS", 100)
     monkeypatch.setattr(neighbours, "_GROUPS_PER_STRETCH", 1)
     assert rows_of(neighbours.nearest_neighbours(weights, 3)) == expected
+
+
+def test_density_peaks_shuffle_no_row_per_link(spark, weights):
+    with recorded_plans(spark) as plans:
+        assert len(rows_of(neighbours.density_peak_clusters(weights, 0.6, lotteries=1))) == 500
+    assert not shuffled_columns(plans) & {"values", "matches", "neighbour", "buf"}
