@@ -7,6 +7,7 @@ from cellartext.operators import descent, neighbours
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.packing import Packing
 from cellartext.operators.weighting import weigh_bags
+from cellartext.plans.variety_study import review_model_comparison
 from tests.support import frame, planted_counts, recorded_plans, rows_of, shuffled_columns
 
 
@@ -45,3 +46,9 @@ def test_density_peaks_shuffle_no_row_per_link(spark, weights):
     with recorded_plans(spark) as plans:
         assert len(rows_of(neighbours.density_peak_clusters(weights, 0.6, lotteries=1))) == 500
     assert not shuffled_columns(plans) & {"values", "matches", "neighbour", "buf"}
+
+
+def test_comparing_models_of_single_reviews_shuffles_no_row_per_link(spark, odd_dir):
+    with recorded_plans(spark) as plans:
+        assert review_model_comparison(spark, odd_dir).collect()
+    assert not shuffled_columns(plans) & {"signature", "host", "matches", "neighbour"}
