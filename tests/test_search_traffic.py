@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cellartext.operators import descent, neighbours
+from cellartext.operators import cosine_join, descent, neighbours
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.packing import Packing
 from cellartext.operators.weighting import weigh_bags
@@ -52,3 +52,13 @@ def test_comparing_models_of_single_reviews_shuffles_no_row_per_link(spark, odd_
     with recorded_plans(spark) as plans:
         assert review_model_comparison(spark, odd_dir).collect()
     assert not shuffled_columns(plans) & {"signature", "host", "matches", "neighbour"}
+
+
+def test_postings_carry_packed_vectors(spark, weights):
+    with recorded_plans(spark) as plans:
+        found = rows_of(cosine_join.similarity_classes(weights, 0.8))
+    assert not shuffled_columns(plans) & {"indices", "values"}
+    vectors = weights.unit_length().vectors().toArrow().sort_by("document")
+    units = SparseRows.of(vectors["indices"], vectors["values"]).dense(weights.n_terms)
+    n_links = ((units @ units.T).round(9) >= 0.8).sum(axis=1) - 1
+    assert [row[1] for row in found] == n_links.tolist()
