@@ -2,46 +2,85 @@
 
 Two clusters that are each other's nearest are merged in the final tree whatever happens elsewhere
 (Murtagh, 1983), so such merges can be made in any order and in parallel. The state is a table with
-a row per pair of clusters. Each pass finds every cluster's nearest by an aggregation, and deals
-those that are due to merge at about the same height into strips of bounded size. Every strip makes
-all the mutual merges among its own clusters, and joins move the table's rows to the merged
-clusters. Nothing is collected, and every size takes this one path.
-
-A pair's row holds the sum of the squared distances between the two clusters' documents. Merging is
-then plain addition, and Ward's distance follows from the sums and the sizes. A cluster is named by
-its smallest document index.
+a row per cluster. Each pass finds the clusters' nearest where their rows lie, and deals those that
+are due to merge into strips of bounded size. Every strip makes all the mutual merges among its own
+clusters and writes their new rows. All other rows stay where they are, and their columns are added
+up when they are read. So the bytes that are moved don't grow with the number of passes.
+
+A row holds, for every cluster, the sum of the squared distances between the two clusters'
+documents. Merging is then plain addition, and Ward's distance follows from the sums and the sizes.
+A cluster is named by its smallest document index. Only a few numbers per cluster are collected,
+which is as much as a few of the rows.
 """
 
 import logging
-import math
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellartext.operators.batches import from_bytes, to_bytes
 from cellartext.operators.components import label_components, lowest_connected
-from cellartext.operators.distances import DECIMALS, DistanceMatrix
-from cellartext.operators.joins import lookup_join
-from cellartext.operators.numbering import number_rows
-from cellartext.operators.storing import Stored, store, store_as_table
+from cellartext.operators.distances import DECIMALS, DistanceMatrix, read_tiles
+from cellartext.operators.joins import spread_by
+from cellartext.operators.storing import Stored, release, store_as_table
 
 log = logging.getLogger(__name__)
 
 # A strip has the clusters of this many wished-for merges, or fewer if they have too many pairs.
 STRIP_MERGES = 128
 STRIP_PAIRS = 2**21
+# All rows are written anew once the stored ones take this many times the space that they need.
+_MOST_WASTE = 6
+_PAIRS_PER_TASK = 2**23
+_NEVER = np.iinfo(np.int32).max
 
-# Each end of a pair has its name, its size n, and the sum of the squared distances within it.
-_A, _B = ("a", "a_n", "a_within"), ("b", "b_n", "b_within")
-_SPREAD = "2 * a_n * b_n * sums - (b_n * b_n * a_within + a_n * a_n * b_within)"
-_RANK = f"rint(sqrt(greatest({_SPREAD}, 0) / (a_n * b_n * (a_n + b_n))) * 1e{DECIMALS})"
-_MOVE_SCHEMA = """
-    node bigint, cluster struct<name: bigint, n: double, within: double>,
-    partner bigint, height double, n_documents bigint
-"""
+# A row's ``sums`` have a column for each cluster that there was before the pass that ``made`` it.
+_ROW_SCHEMA = "name bigint, made bigint, sums binary"
+_MOVE_SCHEMA = f"{_ROW_SCHEMA}, partner bigint, height double, n_documents bigint, within double"
+_MERGES = pa.schema({"a": "int64", "b": "int64", "height": "double", "n_documents": "int64"})
+
+
+class _Clusters(NamedTuple):
+    """By document index: its cluster's name, and the pass that ``ended`` the cluster of its name.
+
+    While that lasts, it has a size, the sum of the squared distances within it, and a current row.
+    """
+
+    name: np.ndarray
+    ended: np.ndarray
+    size: np.ndarray
+    within: np.ndarray
+    made: np.ndarray
+
+    def names(self, before: int = _NEVER) -> np.ndarray:
+        """The clusters that there were before a pass, or that are left."""
+        return np.flatnonzero(self.ended >= before)
+
+    def rows(
+        self, batches: Iterator[pa.RecordBatch], is_wanted: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Inside a task: some clusters' current rows, with a column for each that is left."""
+        place, columns = np.searchsorted(self.names(), self.name), {}
+        for batch in batches:
+            name, made = np.asarray(batch["name"]), np.asarray(batch["made"])
+            for at in np.flatnonzero(is_wanted[name] & (made == self.made[name])):
+                if made[at] not in columns:
+                    columns[made[at]] = place[self.names(made[at])]
+                stored = np.frombuffer(batch["sums"][at].as_buffer())
+                yield name[at], np.bincount(columns[made[at]], stored)
+
+    def after(self, step: int, merges: pa.Table, grown: pa.Table) -> "_Clusters":
+        """The clusters once a pass has made some merges."""
+        ended, size, within, made = (field.copy() for field in self[1:])
+        a, b, new = np.asarray(merges["a"]), np.asarray(merges["b"]), np.asarray(grown["name"])
+        ended[b] = made[new] = step
+        size[new], within[new] = grown["n_documents"], grown["within"]
+        return _Clusters(lowest_connected(len(size), a, b)[self.name], ended, size, within, made)
 
 
 def ward_merges(distances: DistanceMatrix) -> DataFrame:
@@ -49,18 +88,31 @@ def ward_merges(distances: DistanceMatrix) -> DataFrame:
 
     Among equally close pairs, the one with the smallest ``a`` and then ``b`` is merged first.
     """
-    single = ("1D AS a_n", "0D AS a_within", "1D AS b_n", "0D AS b_within")
-    pairs = store(distances.index_pairs().selectExpr("a", "b", "pow(distance, 2) AS sums", *single))
-    merges = [pairs.frame.selectExpr("a", "b", "0D AS height", "0L AS n_documents").limit(0)]
-    while n_before := pairs.rows:
-        moves = store(_strips(pairs).groupBy("strip").applyInArrow(_merge_in_strip, _MOVE_SCHEMA))
-        made = moves.frame.where("node != cluster.name")
-        merges.append(made.select("partner", "node", "height", "n_documents"))
-        pairs = store_as_table(_moved(pairs.frame, moves.select("node", "cluster")))
-        log.debug("A Ward pass leaves %d pairs of clusters", pairs.rows)
-        if pairs.rows == n_before:
+    spark, n = distances.tiles.sparkSession, distances.size
+    now = _Clusters(np.arange(n), np.full(n, _NEVER), np.ones(n), np.zeros(n), np.zeros(n, int))
+    tables, merges = [store_as_table(_first_rows(distances))], [_MERGES.empty_table()]
+    while (n_left := len(now.names())) > 1:
+        step, shared = len(merges), spark.sparkContext.broadcast(now)
+        if sum(table.bytes for table in tables) > _MOST_WASTE * 8 * max(n_left**2, STRIP_PAIRS):
+            old, tables = tables, [store_as_table(_compacted(_all_rows(tables), shared, step))]
+            for table in old:
+                release(table)
+            now = now._replace(made=np.full(n, step))
+            merges.append(_MERGES.empty_table())
+            continue
+        moves = store_as_table(_moves(_all_rows(tables), shared, step))
+        told = moves.frame.drop("sums").toArrow()
+        has_ended = np.asarray(told["partner"]) >= 0
+        if not has_ended.any():
             raise ArithmeticError("No two clusters are each other's nearest.")
-    return reduce(DataFrame.union, merges)
+        made = told.filter(has_ended).select(["partner", "name", "height", "n_documents"])
+        merges.append(made.rename_columns(_MERGES.names))
+        now = now.after(step, merges[-1], told.filter(~has_ended))
+        tables.append(moves)
+        log.debug("A Ward pass leaves %d clusters", len(now.names()))
+    for table in tables:
+        release(table)
+    return spark.createDataFrame(pa.concat_tables(merges).combine_chunks())
 
 
 def merge_tree(distances: DistanceMatrix, merges: DataFrame) -> DataFrame:
@@ -77,37 +129,102 @@ def cut_tree(distances: DistanceMatrix, merges: DataFrame, k: int) -> DataFrame:
     return label_components(documents, "index", made.union(documents.select("index", "index")))
 
 
-def _strips(pairs: Stored) -> DataFrame:
-    """Each pair in both directions, with the ``strip`` of its ``a``. Mutual pairs share a strip."""
-    both = f"stack(2, {', '.join(_A + _B + _B + _A)}) AS ({', '.join(_A + _B)})"
-    offers = pairs.frame.selectExpr(f"struct({_RANK} AS rank, a, b) AS merge", "sums", both)
-    best = offers.groupBy("a").agg(F.min("merge").alias("merge"))
-    wishes = best.groupBy("merge").agg(F.collect_list("a").alias("wishers"))
-    wished = number_rows(wishes, ["merge"], "place")
-    per_strip = max(1, min(STRIP_MERGES, STRIP_PAIRS // math.isqrt(8 * pairs.rows)))
-    dealt = wished.frame.selectExpr("explode(wishers) AS a", f"place div {per_strip} AS strip")
-    return lookup_join(offers.drop("merge"), replace(wished, frame=dealt), "a")
+def _first_rows(distances: DistanceMatrix) -> DataFrame:
+    """Tiles are cut into slabs of a few rows, and the parts of each slab are laid side by side."""
+    height = max(1, STRIP_PAIRS // max(distances.size, 1))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = (tile for batch in batches for tile in read_tiles(batch))
+        for rows, columns, gaps in (tile for half in stored for tile in half.both_ways()):
+            parts = [to_bytes(gaps[top : top + height] ** 2) for top in range(0, len(rows), height)]
+            left = np.full(len(parts), columns[0])
+            yield pa.record_batch({"top": rows[::height], "left": left, "part": parts})
+
+    def lay(slab: pa.Table) -> pa.Table:
+        sums = np.hstack([from_bytes(slab["part"][at]) for at in np.argsort(slab["left"])])
+        names, rows = slab["top"][0].as_py() + np.arange(len(sums)), [row.tobytes() for row in sums]
+        return pa.table({"name": names, "made": np.zeros_like(names), "sums": rows})
+
+    parts = distances.tiles.mapInArrow(cut, "top bigint, left bigint, part binary")
+    slabs = spread_by(parts, distances.size**2 // _PAIRS_PER_TASK, "top").groupBy("top")
+    return slabs.applyInArrow(lay, _ROW_SCHEMA)
+
+
+def _all_rows(tables: list[Stored]) -> DataFrame:
+    reader = tables[0].frame.sparkSession.read.schema(_ROW_SCHEMA)
+    return reader.parquet(*(table.folder for table in tables))
+
 
+def _compacted(rows: DataFrame, shared: Broadcast, step: int) -> DataFrame:
+    def current(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, sums in shared.value.rows(batches, shared.value.ended == _NEVER):
+            yield pa.record_batch({"name": [name], "made": [step], "sums": [sums.tobytes()]})
 
-def _merge_in_strip(pairs: pa.Table) -> pa.Table:
+    return rows.mapInArrow(current, _ROW_SCHEMA)
+
+
+def _moves(rows: DataFrame, shared: Broadcast, step: int) -> DataFrame:
+    """One pass: the rows of the clusters that are due go to their strips, and merge there."""
+    strip = _strips(rows, shared)
+
+    def due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, row in shared.value.rows(batches, strip >= 0):
+            yield pa.record_batch({"strip": [strip[name]], "name": [name], "sums": [row.tobytes()]})
+
+    dealt = rows.mapInArrow(due, "strip bigint, name bigint, sums binary")
+    strips = spread_by(dealt, int(strip.max()) * STRIP_PAIRS // _PAIRS_PER_TASK, "strip")
+    return strips.groupBy("strip").applyInArrow(
+        lambda own: _merge_in_strip(own.sort_by("name"), shared.value, step), _MOVE_SCHEMA
+    )
+
+
+def _strips(rows: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Each cluster's strip, or -1. Due are all mutual pairs, and the lowest of the other wishes."""
+    names, strip = shared.value.names(), np.full(len(shared.value.name), -1)
+    per_strip = max(1, min(STRIP_MERGES, STRIP_PAIRS // (2 * len(names))))
+    if len(names) <= per_strip:
+        strip[names] = 0
+        return strip
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, found = shared.value, []
+        size, within = now.size[names], now.within[names]
+        for name, sums in now.rows(batches, now.ended == _NEVER):
+            heights = _heights(sums, now.size[name], now.within[name], size, within)
+            heights[np.searchsorted(names, name)] = np.inf
+            found.append((name, heights.min(), *sorted([name, names[heights.argmin()]])))
+        if found:
+            yield pa.record_batch(list(map(list, zip(*found))), ["name", "height", "a", "b"])
+
+    wishes = rows.mapInArrow(nearest, "name bigint, height double, a bigint, b bigint").toArrow()
+    merges = np.column_stack(wishes.columns[1:])
+    _, wish, n_wishers = np.unique(merges, axis=0, return_inverse=True, return_counts=True)
+    is_due = (n_wishers == 2) | (np.arange(len(n_wishers)) < per_strip)
+    strip[wishes["name"]] = np.where(is_due, (is_due.cumsum() - 1) // per_strip, -1)[wish.ravel()]
+    return strip
+
+
+def _heights(
+    sums: np.ndarray, n: np.ndarray, own_within: np.ndarray, size: np.ndarray, within: np.ndarray
+) -> np.ndarray:
+    spread = 2 * n * size * sums - (size**2 * own_within + n**2 * within)
+    return np.sqrt(np.maximum(spread, 0) / (n * size * (n + size))).round(DECIMALS)
+
+
+def _merge_in_strip(rows: pa.Table, now: _Clusters, step: int) -> pa.Table:
     """Merge a strip's own clusters until no two of them are each other's nearest.
 
-    Each comes out with the ``cluster`` that it ends in and, if it gave up its name, with that
-    merge.
+    One that gave up its name comes out with that merge, and one that has grown with its new row.
     """
-    ends = [np.concatenate([pairs[a], pairs[b]]) for a, b in zip(_A, _B)]
-    names, first, columns = np.unique(ends[0], return_index=True, return_inverse=True)
-    size, within = ends[1][first], ends[2][first]
-    own, rows = np.unique(columns[: len(pairs)], return_inverse=True)
-    sums, stale = np.zeros((len(own), len(names))), np.arange(len(own))
-    sums[rows, columns[len(pairs) :]], sums[stale, own] = pairs["sums"], within[own]
-
-    merged = np.zeros(len(names), bool)
+    names = now.names()
+    size, within, own = now.size[names], now.within[names], np.searchsorted(names, rows["name"])
+    sums = np.array([np.frombuffer(row.as_buffer()) for row in rows["sums"]])
+
+    stale, merged = np.arange(len(own)), np.zeros(len(names), bool)
     partner, height = np.full(len(names), -1), np.zeros(len(own))
     while len(stale):
-        n = size[own[stale], None]
-        spread = 2 * n * size * sums[stale] - (size**2 * within[own[stale], None] + n**2 * within)
-        heights = np.sqrt(np.maximum(spread, 0) / (n * size * (n + size))).round(DECIMALS)
+        askers = own[stale, None]
+        heights = _heights(sums[stale], size[askers], within[askers], size, within)
         heights[:, merged] = heights[np.arange(len(stale)), own[stale]] = np.inf
         partner[own[stale]], height[stale] = heights.argmin(axis=1), heights.min(axis=1)
 
@@ -121,24 +238,14 @@ def _merge_in_strip(pairs: pa.Table) -> pa.Table:
         within[a], merged[b] = sums[row_a, a], True
         stale = np.flatnonzero(~merged[own] & np.isin(partner[own], [a, b]))
 
-    last = lowest_connected(len(names), np.flatnonzero(merged), partner[merged])[own]
-    cluster = pa.record_batch({"name": names[last], "n": size[last], "within": within[last]})
-    return pa.table(
-        {
-            "node": names[own],
-            "cluster": cluster.to_struct_array(),
-            "partner": names[partner[own]],
-            "height": height,
-            "n_documents": size[own].astype(np.int64),
-        }
-    )
-
-
-def _moved(pairs: DataFrame, moves: Stored) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = lookup_join(pairs, moves.renamed(node=end, cluster=f"new_{end}"), end)
-    ordered = pairs.where("new_a.name != new_b.name").selectExpr(
-        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b", "sums"
-    )
-    flat = ordered.select("a.*", "b.*", "sums").toDF(*_A, *_B, "sums")
-    return flat.groupBy(*_A, *_B).agg(F.sum("sums").alias("sums"))
+    new_rows = pa.array([row.tobytes() for row in sums], pa.binary(), mask=merged[own])
+    moves = {
+        "name": names[own],
+        "made": np.full(len(own), step),
+        "sums": new_rows,
+        "partner": np.where(merged[own], names[partner[own]], -1),
+        "height": height,
+        "n_documents": size[own].astype(np.int64),
+        "within": within[own],
+    }
+    return pa.table(moves).filter(size[own] > now.size[names[own]])
