@@ -1,13 +1,15 @@
 """The exact cosine distances between all documents, as a table of square tiles.
 
 Joining documents on their words would emit every pair once per shared word. Instead, documents are
-cut into blocks and the vocabulary into bands, and each task multiplies two blocks over one band.
-A task's size is fixed, whatever the size of a document or the frequency of a word. The matrix is
-still quadratic: it is for varieties and pooled documents, while single reviews use ``neighbours``.
+cut into blocks and the vocabulary into bands, and a task multiplies two blocks band by band. Its
+memory is fixed, whatever the size of a document or the frequency of a word. The matrix is still
+quadratic: it is for varieties and pooled documents, while single reviews use ``neighbours``.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.batches import SparseRows, from_bytes, sum_arrays, to_bytes
-from cellartext.operators.joins import lookup_join
+from cellartext.operators.batches import SparseRows, from_bytes, to_bytes
+from cellartext.operators.joins import lookup_join, spread_by
 from cellartext.operators.matrix import TermMatrix, gather_vectors
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.ranking import top_per_group
@@ -27,6 +29,8 @@ BLOCK_CELLS = 2**22
 # Distances are kept to this many decimals, so floating-point noise doesn't break true ties.
 DECIMALS = 12
 
+_CELLS_PER_TASK = 2**23
+_BAND_KEY = ("first_row", "first_column", "band")
 _TILE_SCHEMA = "first_row bigint, first_column bigint, cosines binary"
 
 
@@ -147,21 +151,22 @@ def cosine_distances(matrix: TermMatrix, block_size: int | None = None) -> Dista
         F.zeroifnull(F.try_divide("value", "length")).alias("value"),
     )
 
-    def multiply(vectors: pa.Table) -> pa.Table:
-        return _multiply_blocks(vectors, size, block_size)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (top, left), bands in groupby(_bands(batches), lambda band: _band_key(band)[:2]):
+            cosines = to_bytes(sum(_multiply_blocks(band, size, block_size) for band in bands))
+            yield pa.record_batch([[top], [left], [cosines]], [*_BAND_KEY[:2], "cosines"])
 
     own_block = F.col("row") - F.col("row") % block_size
     every_block = F.sequence(F.lit(0), F.lit(max(size - 1, 0)), F.lit(block_size))
-    tiles = (
+    vectors = (
         gather_vectors(cells, ["row", "band"], F.col("term") % band_width)
         .withColumn("block", F.explode(every_block))
         .withColumn("first_row", F.least(own_block, "block"))
         .withColumn("first_column", F.greatest(own_block, "block"))
-        .groupBy("first_row", "first_column", "band")
-        .applyInArrow(multiply, _TILE_SCHEMA)
     )
-    if matrix.n_terms > band_width:
-        tiles = sum_arrays(tiles, ["first_row", "first_column"], "cosines")
+    n_tasks = (matrix.n_cells * math.ceil(size / block_size) + size**2) // _CELLS_PER_TASK
+    in_order = spread_by(vectors, n_tasks, *_BAND_KEY[:2]).sortWithinPartitions(*_BAND_KEY)
+    tiles = in_order.mapInArrow(multiply, _TILE_SCHEMA)
     return DistanceMatrix(documents.select("document", "index"), checkpoint(tiles), block_size)
 
 
@@ -194,12 +199,27 @@ def _corner(rows: pa.Table) -> pa.Table:
     return rows.select(["first_row", "first_column"]).slice(0, 1)
 
 
-def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> pa.Table:
+def _band_key(rows: pa.RecordBatch | pa.Table) -> list[int]:
+    return [rows[name][0].as_py() for name in _BAND_KEY]
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's sorted rows, one band of one tile at a time."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.diff([np.asarray(batch[name]) for name in _BAND_KEY]).any(axis=0)
+            cuts = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+            yield from (batch[start:end] for start, end in pairwise(cuts))
+
+    return (pa.Table.from_batches(band) for _, band in groupby(pieces(), _band_key))
+
+
+def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> np.ndarray:
     """One band's part of a tile. The blocks are made dense only over the terms that they share."""
     cells = SparseRows.of(vectors["indices"], vectors["values"])
     document = np.asarray(vectors["row"])[cells.row]
-    corner = _corner(vectors)
-    starts = [column[0].as_py() for column in corner.columns]
+    starts = _band_key(vectors)[:2]
     sides = [(start <= document) & (document < start + block_size) for start in starts]
     in_both = np.logical_and(*(cells.column_sums(side, 0) for side in sides))
     is_shared, position = in_both[cells.column], in_both.cumsum()[cells.column] - 1
@@ -210,4 +230,4 @@ def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> pa.Table:
         return block
 
     left, right = map(dense, starts, sides)
-    return corner.append_column("cosines", [[to_bytes(left @ right.T)]])
+    return left @ right.T

@@ -16,3 +16,12 @@ def test_ward_moves_the_matrix_a_few_times_however_many_passes_it_makes(spark, m
         tree = support.rows_of(ward.ward_merges(matrix))
     np.testing.assert_allclose(tree, sorted(brute_force.ward_merges(EXPECTED)), atol=1e-10)
     assert support.moved_bytes(stages) < 7 * EXPECTED.nbytes
+
+
+def test_the_bands_of_a_tile_are_summed_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(distances, "BLOCK_CELLS", 64 * 7)
+    with support.layout(spark, 3, 50), support.recorded_plans(spark) as plans:
+        matrix = distances.cosine_distances(support.matrix_of(spark, VECTORS), block_size=64)
+    assert "cosines" not in support.shuffled_columns(plans)
+    found = [distance for *_, distance in support.rows_of(matrix.pairs())]
+    np.testing.assert_allclose(found, EXPECTED[np.triu_indices(len(VECTORS), 1)], atol=1e-11)
