@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.batches import SparseRows, from_bytes, to_bytes
+from cellartext.operators.batches import SparseRows, from_bytes, gathered, to_bytes
 from cellartext.operators.joins import lookup_join, spread_by
 from cellartext.operators.matrix import TermMatrix, gather_vectors
 from cellartext.operators.numbering import number_rows
+from cellartext.operators.parcels import PARCELS, addressed, receive, unwrap
 from cellartext.operators.ranking import top_per_group
 from cellartext.operators.storing import Stored, checkpoint
 
@@ -30,6 +31,7 @@ BLOCK_CELLS = 2**22
 DECIMALS = 12
 
 _CELLS_PER_TASK = 2**23
+_PAIRS_AT_ONCE = 2**19
 _BAND_KEY = ("first_row", "first_column", "band")
 _TILE_SCHEMA = "first_row bigint, first_column bigint, cosines binary"
 
@@ -153,8 +155,7 @@ def cosine_distances(matrix: TermMatrix, block_size: int | None = None) -> Dista
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (top, left), bands in groupby(_bands(batches), lambda band: _band_key(band)[:2]):
-            cosines = to_bytes(sum(_multiply_blocks(band, size, block_size) for band in bands))
-            yield pa.record_batch([[top], [left], [cosines]], [*_BAND_KEY[:2], "cosines"])
+            yield _tile(top, left, sum(_multiply_blocks(band, size, block_size) for band in bands))
 
     own_block = F.col("row") - F.col("row") % block_size
     every_block = F.sequence(F.lit(0), F.lit(max(size - 1, 0)), F.lit(block_size))
@@ -176,17 +177,25 @@ def matrix_of_pairs(documents: DataFrame, pairs: DataFrame) -> DistanceMatrix:
     block_size = _block_size_for(numbered.rows)
     cells = pairs.union(numbered.frame.select("document", "document", F.lit(0.0)))
     for name, side in (("doc_a", "row"), ("doc_b", "column")):
-        lookup = numbered.renamed(document=name, index=side)
-        first = F.col(side) - F.col(side) % block_size
-        cells = lookup_join(cells, lookup, name).drop(name).withColumn(f"first_{side}", first)
+        cells = lookup_join(cells, numbered.renamed(document=name, index=side), name).drop(name)
+    sides, n_blocks = ("row", "column"), math.ceil(numbered.rows / block_size)
 
-    def fill(tile: pa.Table) -> pa.Table:
-        row, column = (np.asarray(tile[side]) % block_size for side in ("row", "column"))
+    def by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, _PAIRS_AT_ONCE):
+            (top, left), places = np.divmod([np.asarray(batch[side]) for side in sides], block_size)
+            inside = pa.record_batch([*places.astype(np.int16), batch["distance"]], [*sides, "gap"])
+            yield addressed(inside, top * n_blocks + left)
+
+    def fill(received: pa.Table) -> pa.RecordBatch:
+        row, column, distance = map(np.asarray, unwrap(received["parcel"]).columns)
         cosines = np.zeros((row.max() + 1, column.max() + 1))
-        cosines[row, column] = 1 - np.asarray(tile["distance"])
-        return _corner(tile).append_column("cosines", [[to_bytes(cosines)]])
+        cosines[row, column] = 1 - distance
+        top, left = divmod(received["shard"][0].as_py(), n_blocks)
+        return _tile(top * block_size, left * block_size, cosines)
 
-    tiles = cells.groupBy("first_row", "first_column").applyInArrow(fill, _TILE_SCHEMA)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(cores, n_blocks**2), numbered.rows**2 // _CELLS_PER_TASK + 1)
+    tiles = receive(cells.mapInArrow(by_tile, PARCELS), n_tasks, fill, _TILE_SCHEMA)
     return DistanceMatrix(numbered, checkpoint(tiles), block_size)
 
 
@@ -195,8 +204,8 @@ def _block_size_for(n_documents: int) -> int:
     return min(max(n_documents // 32, 256), 1024)
 
 
-def _corner(rows: pa.Table) -> pa.Table:
-    return rows.select(["first_row", "first_column"]).slice(0, 1)
+def _tile(top: int, left: int, cosines: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[top], [left], [to_bytes(cosines)]], [*_BAND_KEY[:2], "cosines"])
 
 
 def _band_key(rows: pa.RecordBatch | pa.Table) -> list[int]:

@@ -25,3 +25,12 @@ def test_the_bands_of_a_tile_are_summed_without_a_shuffle(spark, monkeypatch):
     assert "cosines" not in support.shuffled_columns(plans)
     found = [distance for *_, distance in support.rows_of(matrix.pairs())]
     np.testing.assert_allclose(found, EXPECTED[np.triu_indices(len(VECTORS), 1)], atol=1e-11)
+
+
+def test_stored_pairs_are_not_shuffled_one_by_one(spark):
+    matrix = distances.cosine_distances(support.matrix_of(spark, VECTORS))
+    documents = matrix.documents.frame.select("document")
+    with support.recorded_stages(spark) as stages:
+        rebuilt = distances.matrix_of_pairs(documents, matrix.pairs())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * len(VECTORS)
+    assert support.rows_of(rebuilt.pairs()) == support.rows_of(matrix.pairs())
