@@ -14,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellartext.operators.batches import SparseRows, from_bytes, gathered, to_bytes
+from cellartext.operators.batches import from_bytes, gathered, to_bytes
 from cellartext.operators.joins import lookup_join, spread_by
 from cellartext.operators.matrix import TermMatrix, gather_vectors
 from cellartext.operators.numbering import number_rows
 from cellartext.operators.parcels import PARCELS, addressed, receive, unwrap
+from cellartext.operators.ragged import offsets_of
 from cellartext.operators.ranking import top_per_group
 from cellartext.operators.storing import Stored, checkpoint
 
@@ -226,17 +228,30 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _multiply_blocks(vectors: pa.Table, size: int, block_size: int) -> np.ndarray:
     """One band's part of a tile. The blocks are made dense only over the terms that they share."""
-    cells = SparseRows.of(vectors["indices"], vectors["values"])
-    document = np.asarray(vectors["row"])[cells.row]
     starts = _band_key(vectors)[:2]
-    sides = [(start <= document) & (document < start + block_size) for start in starts]
-    in_both = np.logical_and(*(cells.column_sums(side, 0) for side in sides))
-    is_shared, position = in_both[cells.column], in_both.cumsum()[cells.column] - 1
-
-    def dense(start: int, side: np.ndarray) -> np.ndarray:
-        block, kept = np.zeros((min(block_size, size - start), in_both.sum())), side & is_shared
-        block[document[kept] - start, position[kept]] = cells.value[kept]
-        return block
+
+    def rows_of(start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Views of the vectors: row numbers for all their cells would be larger than the blocks."""
+        for batch in vectors.to_batches():
+            row = np.asarray(batch["row"]) - start
+            ends = offsets_of(np.asarray(batch["indices"].value_lengths()))
+            terms, values = (np.asarray(batch[name].flatten()) for name in ("indices", "values"))
+            for at in np.flatnonzero((row >= 0) & (row < block_size)):
+                yield row[at], terms[ends[at] : ends[at + 1]], values[ends[at] : ends[at + 1]]
+
+    sides = [list(rows_of(start)) for start in starts]
+    is_held = np.zeros((2, (pc.max(pc.list_flatten(vectors["indices"])).as_py() or 0) + 1), bool)
+    for held, side in zip(is_held, sides):
+        for _, terms, _ in side:
+            held[terms] = True
+    in_both = is_held.all(axis=0)
+    position = np.where(in_both, in_both.cumsum(), 0)
+
+    def dense(start: int, side: list) -> np.ndarray:
+        block = np.zeros((min(block_size, size - start), 1 + in_both.sum()))
+        for row, terms, values in side:
+            block[row, position[terms]] = values
+        return block[:, 1:]
 
     left, right = map(dense, starts, sides)
     return left @ right.T

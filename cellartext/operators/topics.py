@@ -12,9 +12,9 @@ pieces. Neither route nor the layout of the data changes the result, which only
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -153,25 +153,27 @@ class _Topics:
         """The columns that ``emit`` makes of each block, its words' counts and their betas."""
         totals = self._totals[:, None]
 
-        def run(batch: pa.RecordBatch, words: pa.Table) -> pa.RecordBatch:
-            found = words["counts"].take(pc.index_in(batch["words"].flatten(), words["word"]))
+        def run(batch: pa.RecordBatch, words: pa.Table) -> Iterator[pa.RecordBatch]:
+            """Block by block: the results of a whole batch would be several times its size."""
+            known = _as_matrix(words["counts"], len(totals))
+            places = np.asarray(pc.index_in(batch["words"].flatten(), words["word"]))
             ends = np.cumsum(batch["words"].value_lengths())
-            by_block = zip(read_blocks(batch), np.split(_as_matrix(found, len(totals)), ends, 1))
-            return pa.concat_batches(
-                pa.record_batch(emit(block, counts, (counts + steps.TERM_PRIOR) / totals))
-                for block, counts in by_block
-            )
+            for block, own in zip(read_blocks(batch), np.split(places, ends)):
+                counts = known.take(own, axis=1)
+                yield pa.record_batch(emit(block, counts, (counts + steps.TERM_PRIOR) / totals))
 
         if self.is_small:
             shared = self._shared
-            return blocks.mapInArrow(lambda rows: map(run, rows, repeat(shared.value)), schema)
+            return blocks.mapInArrow(
+                lambda rows: chain.from_iterable(map(run, rows, repeat(shared.value))), schema
+            )
 
         # Each block asks once for each of its words, so even the commonest word is no hot key.
         asked = blocks.select(*KEY, F.explode("words")).toDF("of_node", "of_piece", "word")
         answers = asked.join(self._words, "word").groupBy("of_node", "of_piece")
         together = blocks.groupBy(*KEY).cogroup(answers)
         return together.applyInArrow(
-            lambda block, words: pa.table(run(*block.to_batches(), words)), schema
+            lambda block, words: pa.Table.from_batches(run(*block.to_batches(), words)), schema
         )
 
 
