@@ -24,6 +24,10 @@ from cellartext.operators.ragged import as_lists
 from cellartext.operators.storing import Stored, checkpoint, store
 
 KEY = ["node", "piece"]
+# A task sorts about this many cells into blocks. In a pass it reads far more, since every task
+# loads the model and sends on a sum for each of its words.
+SORTED_CELLS = 2**20
+_PASSED_CELLS = 2**24
 
 
 class Block(NamedTuple):
@@ -84,6 +88,7 @@ class CountBlocks:
 
         # Dealt in turn, even a few blocks occupy as many tasks.
         n_tasks = min(n_shared + n_long, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = max(n_tasks, counts.rows // SORTED_CELLS)
         task = ((F.col("node") + F.col("piece")) % n_tasks).cast("int").alias("task")
         dealt = cells.withColumns(places).select(task, *KEY, "document", "word", "n")
         name_type = cells.schema["document"].dataType.simpleString()
@@ -91,7 +96,9 @@ class CountBlocks:
             cells binary"""
         by_block = dealt.repartitionById(n_tasks, "task").groupBy("task", *KEY)
         packed = checkpoint(by_block.applyInArrow(_packed, schema))
-        return cls(packed, n_shared + n_long, has_pieces=n_long > 0)
+        cores = spark.sparkContext.defaultParallelism
+        n_readers = cores * (counts.rows // (cores * _PASSED_CELLS) + 2)
+        return cls(packed.coalesce(n_readers), n_shared + n_long, has_pieces=n_long > 0)
 
 
 def _packed(cells: pa.Table) -> pa.Table:
