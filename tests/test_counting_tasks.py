@@ -24,3 +24,7 @@ def most_tasks(spark, odd_dir, monkeypatch):
 
 def test_weights(most_tasks):
     assert most_tasks("review_tfidf_pruned") >= 24
+
+
+def test_word_pairs(most_tasks):
+    assert most_tasks("review_bigram_counts") >= 24
