@@ -28,3 +28,7 @@ def test_weights(most_tasks):
 
 def test_word_pairs(most_tasks):
     assert most_tasks("review_bigram_counts") >= 24
+
+
+def test_vectors(most_tasks):
+    assert most_tasks("document_term_vectors") >= 24
