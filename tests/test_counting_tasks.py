@@ -32,3 +32,7 @@ def test_word_pairs(most_tasks):
 
 def test_vectors(most_tasks):
     assert most_tasks("document_term_vectors") >= 24
+
+
+def test_words(most_tasks):
+    assert most_tasks("review_term_counts") >= 24
