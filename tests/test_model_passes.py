@@ -1,6 +1,10 @@
 """How the passes of the iterative models are shared out, and what they collect."""
 
+import numpy as np
+
 from cellartext.operators import count_blocks
+from cellartext.operators.batches import SparseRows
+from cellartext.operators.leaf_hierarchy import ward_over_leaves
 from cellartext.operators.storing import store
 from tests import support
 
@@ -23,3 +27,18 @@ def test_counts_are_sorted_in_many_tasks_and_then_read_in_few(spark, monkeypatch
         blocks = count_blocks.CountBlocks.of(counts, sizes, 100)
     assert max(stage.numCompleteTasks() for stage in stages) >= 3 * cores
     assert blocks.rows.rdd.getNumPartitions() == 2 * cores
+
+
+def test_the_passes_over_the_leaves_read_blocks_of_documents(spark):
+    matrix = support.matrix_of(spark, support.planted_counts(300, 7))
+    with support.recorded_plans(spark) as plans:
+        assert ward_over_leaves(matrix, 60).cut(4).count() == 300
+    assert sum("indices#" in plan for plan in plans) == 1
+
+
+def test_rows_of_all_lengths_are_multiplied_with_many_vectors():
+    chance = np.random.default_rng(0)
+    dense = chance.random((900, 30)) * (chance.random((900, 30)) < chance.random((900, 1)))
+    cells = SparseRows(*dense.nonzero(), dense[dense.nonzero()], len(dense))
+    vectors = chance.random((256, 30))
+    np.testing.assert_allclose(cells.times(vectors), dense @ vectors.T)
