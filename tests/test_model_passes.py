@@ -4,7 +4,9 @@ import numpy as np
 
 from cellartext.operators import count_blocks
 from cellartext.operators.batches import SparseRows
+from cellartext.operators.centres import CentreArray
 from cellartext.operators.leaf_hierarchy import ward_over_leaves
+from cellartext.operators.points import Points
 from cellartext.operators.storing import store
 from tests import support
 
@@ -42,3 +44,12 @@ def test_rows_of_all_lengths_are_multiplied_with_many_vectors():
     cells = SparseRows(*dense.nonzero(), dense[dense.nonzero()], len(dense))
     vectors = chance.random((256, 30))
     np.testing.assert_allclose(cells.times(vectors), dense @ vectors.T)
+
+
+def test_large_sums_of_clusters_are_collected_once(spark):
+    vectors = np.pad(support.planted_counts(90, 7), ((0, 0), (0, 5000)))
+    points = Points.of(support.matrix_of(spark, vectors), 30)
+    with support.recorded_stages(spark) as stages:
+        sums = points.regroup(CentreArray(vectors[:30].astype(float))).sums.values
+    assert (sums.sum(axis=0) == vectors.sum(axis=0)).all()
+    assert sum(stage.resultSize() for stage in stages) < 1.5 * sums.nbytes
