@@ -6,7 +6,7 @@ each document's best mixture under the last such table, shares out its counts an
 While the likelihood rises, the passes step ever further beyond that sum (Salakhutdinov and Roweis,
 2003); a step that overshoots is taken back.
 
-The table reaches the documents by broadcast if it is small and by a join otherwise. A document too
+The table reaches every task whole if it is small, and by a join otherwise. A document that is too
 long for one task has its mixture found by the same Newton steps as any other, summed over its
 pieces. Neither route nor the layout of the data changes the result, which only the start decides.
 """
@@ -33,7 +33,7 @@ from cellartext.operators.batches import (
 )
 from cellartext.operators.count_blocks import KEY, Block, CountBlocks, document_sizes, read_blocks
 from cellartext.operators.joins import fits_broadcast, lookup_join
-from cellartext.operators.storing import Stored, ensure_stored, store, store_as_table
+from cellartext.operators.storing import Stored, ensure_stored, for_tasks, store, store_as_table
 from cellartext.operators.topic_start import first_counts
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def fit_topics(
     if start_cells != BLOCK_CELLS:
         blocks = CountBlocks.of(stored, sizes, BLOCK_CELLS)
     start = parts.groupBy("word").agg(_sums("counts", k).alias("counts"))
-    topics = _settled(blocks, store(start, counts=_sums("counts", k)))
+    topics = _settled(blocks, store_as_table(start, counts=_sums("counts", k)))
     return TopicModel(topics.beta(), _gamma(_with_long_mixtures(blocks, topics)[0], topics))
 
 
@@ -136,7 +136,7 @@ class _Topics:
         self._totals = np.array(table.metrics[column]) + table.rows * steps.TERM_PRIOR
         self.k, self.is_small = len(self._totals), fits_broadcast(table.bytes)
         if self.is_small:
-            self._shared = self._words.sparkSession.sparkContext.broadcast(self._words.toArrow())
+            self._read = for_tasks(table, "word", column)
 
     def beta(self) -> DataFrame:
         """See :class:`TopicModel`."""
@@ -155,7 +155,7 @@ class _Topics:
 
         def run(batch: pa.RecordBatch, words: pa.Table) -> Iterator[pa.RecordBatch]:
             """Block by block: the results of a whole batch would be several times its size."""
-            known = _as_matrix(words["counts"], len(totals))
+            known = _as_matrix(words.columns[-1], len(totals))
             places = np.asarray(pc.index_in(batch["words"].flatten(), words["word"]))
             ends = np.cumsum(batch["words"].value_lengths())
             for block, own in zip(read_blocks(batch), np.split(places, ends)):
@@ -163,9 +163,9 @@ class _Topics:
                 yield pa.record_batch(emit(block, counts, (counts + steps.TERM_PRIOR) / totals))
 
         if self.is_small:
-            shared = self._shared
+            read = self._read
             return blocks.mapInArrow(
-                lambda rows: chain.from_iterable(map(run, rows, repeat(shared.value))), schema
+                lambda rows: chain.from_iterable(map(run, rows, repeat(read()))), schema
             )
 
         # Each block asks once for each of its words, so even the commonest word is no hot key.
@@ -225,9 +225,8 @@ def _next_counts(blocks: DataFrame, topics: _Topics, stride: float) -> Stored:
         F.array(*map(beyond, range(k))).alias("beyond"),
         F.sum("fit").alias("fit"),
     )
-    save = store if topics.is_small else store_as_table
     totals = {column: _sums(column, k) for column in ("counts", "beyond")}
-    return save(summed, likelihood=F.zeroifnull(F.sum("fit")), **totals)
+    return store_as_table(summed, likelihood=F.zeroifnull(F.sum("fit")), **totals)
 
 
 def _with_long_mixtures(

@@ -8,6 +8,7 @@ from cellartext.operators.centres import CentreArray
 from cellartext.operators.leaf_hierarchy import ward_over_leaves
 from cellartext.operators.points import Points
 from cellartext.operators.storing import store
+from cellartext.operators.topics import fit_topics
 from tests import support
 
 
@@ -53,3 +54,10 @@ def test_large_sums_of_clusters_are_collected_once(spark):
         sums = points.regroup(CentreArray(vectors[:30].astype(float))).sums.values
     assert (sums.sum(axis=0) == vectors.sum(axis=0)).all()
     assert sum(stage.resultSize() for stage in stages) < 1.5 * sums.nbytes
+
+
+def test_a_topic_fit_does_not_collect_its_words(spark):
+    counts = made_up_counts(spark, 15_000)
+    with support.recorded_stages(spark) as stages:
+        fit_topics(counts, 2, start_cells=2**20)
+    assert max(stage.resultSize() for stage in stages) < 32 * 15_000
