@@ -5,6 +5,7 @@ import numpy as np
 from cellartext.operators import count_blocks
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.centres import CentreArray
+from cellartext.operators.kmeans import divisive_clusters
 from cellartext.operators.leaf_hierarchy import ward_over_leaves
 from cellartext.operators.points import Points
 from cellartext.operators.storing import store
@@ -61,3 +62,10 @@ def test_a_topic_fit_does_not_collect_its_words(spark):
     with support.recorded_stages(spark) as stages:
         fit_topics(counts, 2, start_cells=2**20)
     assert max(stage.resultSize() for stage in stages) < 32 * 15_000
+
+
+def test_the_halves_of_a_cluster_stay_in_blocks(spark):
+    matrix = support.matrix_of(spark, support.planted_counts(90, 30))
+    with support.recorded_plans(spark) as plans:
+        assert divisive_clusters(matrix, 2).count() == 90
+    assert sum("indices#" in plan for plan in plans) == 1
