@@ -2,14 +2,15 @@
 
 import numpy as np
 
-from cellartext.operators import count_blocks
+from cellartext.operators import count_blocks, topics
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.centres import CentreArray
 from cellartext.operators.kmeans import divisive_clusters
 from cellartext.operators.leaf_hierarchy import ward_over_leaves
 from cellartext.operators.points import Points
-from cellartext.operators.storing import store
+from cellartext.operators.storing import store, store_as_table
 from cellartext.operators.topics import fit_topics
+from cellartext.sources.files import Location
 from tests import support
 
 
@@ -64,6 +65,19 @@ def test_a_topic_fit_does_not_collect_its_words(spark):
     assert max(stage.resultSize() for stage in stages) < 32 * 15_000
 
 
+def test_a_topic_fit_keeps_only_its_last_table_on_disk(spark, monkeypatch):
+    tables = []
+
+    def recording(*arguments, **metrics):
+        tables.append(store_as_table(*arguments, **metrics))
+        return tables[-1]
+
+    monkeypatch.setattr(topics, "store_as_table", recording)
+    assert fit_topics(made_up_counts(spark, 50), 2).beta.count() == 100
+    *earlier, last = (Location(spark, table.folder).exists() for table in tables)
+    assert earlier and not any(earlier) and last
+
+
 def test_the_halves_of_a_cluster_stay_in_blocks(spark):
     matrix = support.matrix_of(spark, support.planted_counts(90, 30))
     with support.recorded_plans(spark) as plans:

@@ -6,9 +6,18 @@ import pytest
 from cellartext.operators import cosine_join, descent, neighbours
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.packing import Packing
+from cellartext.operators.storing import store
 from cellartext.operators.weighting import weigh_bags
 from cellartext.plans.variety_study import review_model_comparison
-from tests.support import frame, planted_counts, recorded_plans, rows_of, shuffled_columns
+from tests.support import (
+    frame,
+    matrix_of,
+    planted_counts,
+    recorded_plans,
+    recorded_stages,
+    rows_of,
+    shuffled_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +51,24 @@ def test_neighbours_travel_in_parcels_and_shards_and_waves_change_nothing(
     assert rows_of(neighbours.nearest_neighbours(weights, 3)) == expected
 
 
+def test_meetings_in_waves_find_the_same_matches_with_smaller_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 20)
+    monkeypatch.setattr(descent, "SHARD_DOCUMENTS", 40)
+    monkeypatch.setattr(descent, "SETTLED_SHARE", 0.9)
+    units = matrix_of(spark, np.random.default_rng(0).random((500, 30))).unit_length()
+    vectors = store(Packing().packed(units.vectors())).frame
+
+    def search():
+        with recorded_stages(spark) as stages:
+            found = rows_of(neighbours.neighbour_graph(vectors, 10, lotteries=1).drop("vector"))
+        return found, max(stage.shuffleWriteBytes() for stage in stages)
+
+    expected, at_once = search()
+    monkeypatch.setattr(descent, "WAVE_DOCUMENTS", 100)
+    found, in_waves = search()
+    assert found == expected and in_waves < 0.6 * at_once
+
+
 def test_density_peaks_shuffle_no_row_per_link(spark, weights):
     with recorded_plans(spark) as plans:
         assert len(rows_of(neighbours.density_peak_clusters(weights, 0.6, lotteries=1))) == 500
