@@ -94,13 +94,26 @@ def per_worker(
     """Broadcast plain data of a checked size. In tasks, the result gives ``build(data)``.
 
     That is built once for each Python worker, which keeps it for as long as it keeps the broadcast.
+    The worker gives back the memory that earlier jobs and the building have left unused.
     """
     shared = spark.sparkContext.broadcast({"data": data})
 
     def built() -> Built:
         kept = shared.value
         if "built" not in kept:
+            release_unused_memory()
             kept["built"] = build(kept["data"])
+            release_unused_memory()
         return kept["built"]
 
     return built
+
+
+def release_unused_memory() -> None:
+    """Inside a task: hand freed memory back to the system.
+
+    Arrow's allocator and that of C, which NumPy uses, each keep what was freed for themselves. A
+    reused worker would thus hold the peaks of both, from every job that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

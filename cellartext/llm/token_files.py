@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellartext.llm import rans
-from cellartext.llm.arrays import Ragged, as_binaries, readable, text_chunks
+from cellartext.llm.arrays import Ragged, as_binaries, readable, release_unused_memory, text_chunks
 from cellartext.llm.columns import constant
 from cellartext.llm.tokenizing import Encoder, TokenizerFile
 
@@ -67,6 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_
             }
             yield pa.RecordBatch.from_pylist([segment], schema)
             start += len(ids.values)
+            release_unused_memory()
 
     # Equal rows may stand in any order, so their origin lets a huge group of them span parts.
     texts = docs.select(

@@ -26,8 +26,9 @@ from cellartext.llm.arrays import GOLDEN, Ragged, as_binaries, bytes_of, per_wor
 from cellartext.operators.ragged import offsets_of, ranges
 
 MAX_FILE_BYTES = 64 * 2**20
-# Each Python worker remembers pieces in 2 ** this many slots, and starts anew after so many ids.
+# A Python worker remembers pieces in up to 2 ** this many slots, and starts anew after so many ids.
 MEMO_BITS, MEMO_IDS = 22, 2**23
+_FIRST_MEMO_BITS = 18
 
 _SPACE_RUNS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The usual split pattern of word-level BPE, which drops all white space.
@@ -107,7 +108,8 @@ class Encoder:
             self._encode = SentencePieceProcessor(model_proto=content).encode
         self._may_cut = split_style is not None
         # A slot holds the two halves of a key, and ``start << 32 | count`` of the piece's ids.
-        self._memo = np.zeros((2**MEMO_BITS, 3), np.int64)
+        self._memo = np.zeros((2 ** min(_FIRST_MEMO_BITS, MEMO_BITS), 3), np.int64)
+        self._n_filled = 0
         self._ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -124,7 +126,9 @@ class Encoder:
     def _spans(self, texts: pa.Array) -> Ragged:
         """For each piece of each text, where its ids are. Unseen pieces are encoded once."""
         if len(self._ids) > MEMO_IDS:
-            self._memo[:], self._ids = 0, self._ids[:0]
+            self._memo[:], self._ids, self._n_filled = 0, self._ids[:0], 0
+        if len(self._memo) < min(2 * self._n_filled, 2**MEMO_BITS):
+            self._double_memo()
         data, bounds = bytes_of(texts)
         raw = data.tobytes()
         cuts = _cuts(raw, bounds) if self._may_cut else np.unique(bounds)
@@ -132,8 +136,7 @@ class Encoder:
         sizes = np.minimum(np.diff(cuts), 16)
         low = eights[cuts[:-1]] & _KEY_MASKS[0].take(sizes)
         high = (eights[8:][cuts[:-1]] & _KEY_MASKS[1].take(sizes)) << 8 | sizes
-        mixed = (low ^ (low >> 29) ^ high * 31).view(np.uint64) * GOLDEN
-        slots = (mixed >> (64 - MEMO_BITS)).view(np.int64)
+        slots = self._slots(low, high)
         known_low, known_high, spans = self._memo.take(slots, axis=0).T
 
         unseen = np.flatnonzero((known_low != low) | (known_high != high))
@@ -144,9 +147,20 @@ class Encoder:
         spans[unseen] = (starts << 32 | counts)[pieces.indices.to_numpy()]
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
         short = unseen[sizes[unseen] < 16]
+        self._n_filled += len(np.unique(slots[short[known_high[short] == 0]]))
         self._memo[slots[short]] = np.column_stack([low[short], high[short], spans[short]])
         return Ragged(spans, np.searchsorted(cuts, bounds))
 
+    def _slots(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        mixed = (low ^ (low >> 29) ^ high * 31).view(np.uint64) * GOLDEN
+        return (mixed >> (64 - (len(self._memo) - 1).bit_length())).view(np.int64)
+
+    def _double_memo(self) -> None:
+        """Hashing touches every page of the memo, so it is only as large as its pieces need."""
+        filled = self._memo[self._memo[:, 1] != 0]
+        self._memo = np.zeros((2 * len(self._memo), 3), np.int64)
+        self._memo[self._slots(filled[:, 0], filled[:, 1])] = filled
+
 
 def _cuts(raw: bytes, bounds: np.ndarray) -> np.ndarray:
     """The texts' bounds, and the places inside them where both supported splits end a token."""

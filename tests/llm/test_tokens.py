@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from functools import cache
 
 import numpy as np
@@ -56,6 +57,25 @@ def test_ids_of_remembered_pieces_equal_those_of_whole_texts(monkeypatch, name,
         assert encoder.count(pa.array(texts)[part]).tolist() == list(map(len, expected))
 
 
+def test_an_encoder_takes_memory_only_for_the_pieces_that_it_has_seen():
+    file, texts = TokenizerFile.read(BYTES), pa.array([prose(0, 10_000)])
+    tracemalloc.start()
+    try:
+        Encoder(file.library, file.content, "bytes").encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 2**20
+
+
+def test_ids_stay_the_same_while_the_memo_grows(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_FIRST_MEMO_BITS", 2)
+    file = TokenizerFile.read(BYTES)
+    encoder = Encoder(file.library, file.content, "bytes")
+    for text in (prose(seed, 500) for seed in range(20)):
+        assert encoder.encode(pa.array([text])).values.tolist() == library(BYTES)(text)
+
+
 def test_a_tokenizer_whose_tokens_can_span_gaps_gets_whole_texts():
     tokenizer = Tokenizer.from_buffer(TokenizerFile.read(BYTES).content)
     tokenizer.add_special_tokens(["two words"])
