@@ -3,9 +3,10 @@
 import pytest
 
 from cellartext.jobs import all_jobs
+from cellartext.operators.storing import store
 from cellartext.plans import corpus
 from cellartext.sources.files import Location
-from tests.support import recorded_stages
+from tests.support import frame, recorded_stages, rows_of
 
 
 @pytest.fixture
@@ -36,3 +37,18 @@ def test_vectors(most_tasks):
 
 def test_words(most_tasks):
     assert most_tasks("review_term_counts") >= 24
+
+
+@pytest.fixture
+def repetitive(spark, monkeypatch):
+    """Made-up reviews that take next to no room when stored, but whose texts fill 24 tasks."""
+    reviews = frame(spark, [(n, "a b a") for n in range(240)], "review_id long, description string")
+    monkeypatch.setattr(corpus, "COUNTED_TEXT_BYTES", 50)
+    return corpus.Corpus(reviews, store(frame(spark, [("c",)], "word string")), None, 1)
+
+
+def test_word_pairs_of_texts_that_compress_well(spark, repetitive):
+    with recorded_stages(spark) as stages:
+        found = rows_of(repetitive.review_pair_counts())
+    assert found == [(n, pair, 1) for n in range(240) for pair in ("a b", "b a")]
+    assert max(stage.numCompleteTasks() for stage in stages) >= 24
