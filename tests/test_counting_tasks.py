@@ -3,6 +3,7 @@
 import pytest
 
 from cellartext.jobs import all_jobs
+from cellartext.operators import joins, matrix
 from cellartext.operators.storing import store
 from cellartext.plans import corpus
 from cellartext.sources.files import Location
@@ -52,3 +53,23 @@ def test_word_pairs_of_texts_that_compress_well(spark, repetitive):
         found = rows_of(repetitive.review_pair_counts())
     assert found == [(n, pair, 1) for n in range(240) for pair in ("a b", "b a")]
     assert max(stage.numCompleteTasks() for stage in stages) >= 24
+
+
+def test_cells_are_gathered_into_vectors_in_as_many_tasks_as_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "GATHERED_CELLS", 20)
+    counts = spark.range(480).selectExpr("id div 2 AS document", "id % 2 AS word", "id AS n")
+    counted = matrix.count_matrix(counts)
+    with recorded_stages(spark) as stages:
+        found = rows_of(counted.vectors())
+    assert found == [(n, [0, 1], [2 * n, 2 * n + 1]) for n in range(240)]
+    assert max(stage.numCompleteTasks() for stage in stages) >= 24
+
+
+def test_a_large_vocabulary_is_joined_in_as_many_tasks_as_the_cells_fill(spark, monkeypatch):
+    cells = store(spark.range(480).selectExpr("least(id, 99) AS word", "id AS document"))
+    vocabulary = spark.range(100).selectExpr("id AS word", "-id AS term")
+    monkeypatch.setattr(joins, "JOINED_BYTES", cells.bytes // 24)
+    with recorded_stages(spark) as stages:
+        found = rows_of(joins.salted_join(cells, vocabulary, "word"))
+    assert found == [(min(n, 99), n, -min(n, 99)) for n in range(480)]
+    assert max(stage.numCompleteTasks() for stage in stages) >= 24
