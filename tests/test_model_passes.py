@@ -3,6 +3,7 @@
 import numpy as np
 
 from cellartext.operators import count_blocks, topics
+from cellartext.operators import points as points_module
 from cellartext.operators.batches import SparseRows
 from cellartext.operators.centres import CentreArray
 from cellartext.operators.kmeans import divisive_clusters
@@ -10,6 +11,7 @@ from cellartext.operators.leaf_hierarchy import ward_over_leaves
 from cellartext.operators.points import Points
 from cellartext.operators.storing import store, store_as_table
 from cellartext.operators.topics import fit_topics
+from cellartext.operators.weighting import weigh_bags
 from cellartext.sources.files import Location
 from tests import support
 
@@ -83,3 +85,26 @@ def test_the_halves_of_a_cluster_stay_in_blocks(spark):
     with support.recorded_plans(spark) as plans:
         assert divisive_clusters(matrix, 2).count() == 90
     assert sum("indices#" in plan for plan in plans) == 1
+
+
+def test_only_the_halves_that_are_halved_again_are_stored(spark, monkeypatch):
+    stored = []
+
+    def recording(*arguments, **metrics):
+        stored.append(store(*arguments, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(points_module, "store", recording)
+    matrix = support.matrix_of(spark, support.planted_counts(90, 30))
+    documents, _, clusters = zip(*support.rows_of(divisive_clusters(matrix, 4)))
+    assert list(documents) == list(range(90)) and set(clusters) == {1, 2, 3, 4}
+    assert len(stored) == 3
+
+
+def test_bags_become_vectors_without_a_call_per_row(spark):
+    bags = [(1, ["b", "a", "b", "c"]), (2, ["a"]), (3, []), (4, ["b"])]
+    matrix = weigh_bags(support.frame(spark, bags, "document bigint, words array<string>"))
+    with support.recorded_plans(spark) as plans:
+        found = support.rows_of(matrix.vectors())
+    assert found == [(1, [0, 1, 2], [0.25, 0.5, 0.5]), (2, [0], [1]), (3, [], []), (4, [1], [1])]
+    assert "UDF(" not in "".join(plans)
