@@ -12,9 +12,12 @@
 A group of copies thus costs about one comparison per member. No link is false; a pair exactly on
 the threshold is missed about once in 100,000, and one at 85% once in 10**10. Large buckets and
 popular leaders meet only partial aggregates, salted joins, and joins with a stored lookup, whose
-large partitions adaptive execution splits.
+large partitions adaptive execution splits. Most steps concern a small share of the corpus, so each
+is sized by what the step before it has stored: few rows get few tasks, and are joined by broadcast.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,9 +29,9 @@ from cellartext.llm.columns import digest, record, with_fields
 from cellartext.llm.prefix_filter import prefix_postings
 from cellartext.llm.shingles import shared_shingles, shingle_sets
 from cellartext.llm.templated import templated_pairs
-from cellartext.operators.components import connected_components
-from cellartext.operators.joins import salted_join
-from cellartext.operators.storing import Stored, checkpoint, store
+from cellartext.operators.components import component_roots
+from cellartext.operators.joins import salted_join, side_table
+from cellartext.operators.storing import Stored, checkpoint, store_compact
 
 # A bucket with more members than this is crowded, and one with more outsiders is contested.
 CROWDED = 32
@@ -52,16 +55,16 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75) -> DataFrame:
     texts = docs.select("doc_id", readable("text").alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
     sketched = on_texts(_sketches, "n_shingles bigint, registers binary")("text")
-    rows = store(with_fields(texts, sketched).drop("text"))
+    rows = store_compact(with_fields(texts, sketched).drop("text"))
     copies = rows.frame.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
     firsts = copies.agg(F.min("doc_id").alias("doc_id"))
-    nodes = checkpoint(firsts.withColumn("node", F.monotonically_increasing_id()))
+    nodes = store_compact(firsts.withColumn("node", F.monotonically_increasing_id())).frame
 
-    classed = checkpoint(
-        _with_class(nodes.select("node", "doc_id", "digest"), _classes(nodes, texts, min_percent))
-    )
+    classes = _classes(nodes, texts, min_percent)
+    classed = store_compact(_with_class(nodes.select("node", "doc_id", "digest"), classes)).frame
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    by_digest = classed.join(checkpoint(classed.groupBy("node_class").agg(first)), "node_class")
+    keepers = store_compact(classed.groupBy("node_class").agg(first))
+    by_digest = classed.join(side_table(keepers), "node_class")
     joined = salted_join(rows, checkpoint(by_digest.select("digest", "first")), "digest")
     component_id = F.coalesce("first.doc_id", "doc_id")
     return joined.select(
@@ -88,23 +91,26 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return as_structs(n_shingles=sets.lengths(), registers=registers)
 
 
-def _classes(nodes: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+def _classes(nodes: DataFrame, texts: DataFrame, min_percent: int) -> Stored:
+    """Each ``node`` that has a link, with the ``root`` that stands for its class."""
     keys = set_sketch.band_keys("registers", min_percent / 100)
     bands = nodes.select("node", F.explode(keys).alias("bucket"))
-    sizes = checkpoint(bands.groupBy("bucket").count().where("count > 1"))
-    shared = checkpoint(bands.join(sizes, "bucket"))
+    sizes = store_compact(bands.groupBy("bucket").count().where("count > 1"))
+    shared = store_compact(bands.join(side_table(sizes), "bucket")).frame
     standing = shared.groupBy("node").agg(
         F.sum("count").alias("centrality"),
         (F.max("count") > CROWDED).alias("is_crowded"),
         F.collect_list(F.when(F.col("count") <= CROWDED, F.col("bucket"))).alias("small_buckets"),
     )
     distinct_texts = texts.select("digest", "text").dropDuplicates(["digest"])
-    stored = store(
+    stored = store_compact(
         nodes.join(standing, "node").join(distinct_texts, "digest").drop("digest", "doc_id"),
         crowded_bytes=F.sum(F.when(F.col("is_crowded"), F.octet_length("text"))),
+        text_bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
     )
     suspects = stored.frame
+    sketches = stored.select("node", "n_shingles", "registers")
+    sketches = side_table(replace(sketches, bytes=stored.bytes - stored.metrics["text_bytes"]))
     postings = suspects.selectExpr(
         "explode(small_buckets) AS bucket", "node", "centrality", "n_shingles", "n_shingles AS room"
     )
@@ -112,13 +118,13 @@ def _classes(nodes: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
         exact = prefix_postings(suspects.where("is_crowded"), n_bytes, min_percent)
         postings = postings.unionByName(exact)
 
-    members = _with_leaders(checkpoint(postings), min_percent)
+    members = _with_leaders(store_compact(postings).frame, min_percent)
     to_leaders = members.where("node != leader").select("node", "leader")
-    links = _confirmed(to_leaders, suspects, min_percent).frame
-    classes = checkpoint(connected_components(links))
+    links = _confirmed(to_leaders, sketches, suspects, min_percent)
+    classes = component_roots(links)
     across = _across_classes(members, classes, suspects, min_percent)
-    further = _confirmed(across, suspects, min_percent)
-    return checkpoint(connected_components(links.union(further.frame))) if further.rows else classes
+    further = _confirmed(across, sketches, suspects, min_percent)
+    return component_roots(links.union(further)) if further.rows else classes
 
 
 def _with_leaders(postings: DataFrame, min_percent: int) -> DataFrame:
@@ -128,23 +134,23 @@ def _with_leaders(postings: DataFrame, min_percent: int) -> DataFrame:
         F.min("n_shingles").alias("fewest_shingles"),
         F.count("*").alias("n_members"),
     )
-    members = postings.join(checkpoint(buckets.where("n_members > 1")), "bucket")
+    members = postings.join(side_table(store_compact(buckets.where("n_members > 1"))), "bucket")
     could_link = _reaches(F.col("room"), "n_shingles", "fewest_shingles", min_percent)
-    return checkpoint(members.where(could_link).drop("centrality", "fewest_shingles"))
+    return store_compact(members.where(could_link).drop("centrality", "fewest_shingles")).frame
 
 
 def _across_classes(
-    members: DataFrame, classes: DataFrame, suspects: DataFrame, min_percent: int
+    members: DataFrame, classes: Stored, suspects: DataFrame, min_percent: int
 ) -> DataFrame:
     """Members outside their leader's class, each with the members of other classes in reach."""
     followers = _with_class(members.where("node != leader"), classes)
-    placed = checkpoint(_with_class(followers, classes, "leader"))
+    placed = store_compact(_with_class(followers, classes, "leader")).frame
     outsiders = placed.where("node_class != leader_class")
-    contested = store(outsiders.groupBy("bucket").count().where(F.col("count") > CROWDED))
+    contested = store_compact(outsiders.groupBy("bucket").count().where(F.col("count") > CROWDED))
     if not contested.rows:
         return _bucket_pairs(placed.withColumn("is_joined", F.lit(False)), min_percent)
-    rivals = outsiders.join(contested.frame, "bucket", "semi").select("node").distinct()
-    joined, pairs = templated_pairs(suspects.join(rivals, "node", "semi"), min_percent)
+    rivals = store_compact(outsiders.join(side_table(contested), "bucket", "semi").select("node"))
+    joined, pairs = templated_pairs(suspects.join(side_table(rivals), "node", "semi"), min_percent)
     marked = placed.join(joined.withColumn("is_joined", F.lit(True)), "node", "left")
     return _bucket_pairs(marked.fillna({"is_joined": False}), min_percent).union(pairs)
 
@@ -169,21 +175,23 @@ def _bucket_pairs(placed: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _confirmed(candidates: DataFrame, suspects: DataFrame, min_percent: int) -> Stored:
+def _confirmed(
+    candidates: DataFrame, sketches: DataFrame, suspects: DataFrame, min_percent: int
+) -> Stored:
     """The links ``(a, b)`` among pairs of nodes."""
     ordered = candidates.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    pairs = store(ordered.distinct())
+    pairs = store_compact(ordered.distinct())
     if pairs.rows:
-        sketches = _with_ends(pairs.frame, suspects, "registers")
+        sketched = _with_ends(pairs.frame, sketches, "registers")
         is_plausible = _is_plausible(min_percent / 100)
-        pairs = store(sketches.where(is_plausible).select("a", "b"))
+        pairs = store_compact(sketched.where(is_plausible).select("a", "b"))
     if pairs.rows:
         n_shared = on_texts(lambda *both: pa.array(shared_shingles(*both)), "bigint")
         overlaps = with_fields(
             _with_ends(pairs.frame, suspects, "text"), record(n_shared=n_shared("a_text", "b_text"))
         )
         is_link = _reaches(F.col("n_shared"), "a_n_shingles", "b_n_shingles", min_percent)
-        pairs = store(overlaps.where(is_link).select("a", "b"))
+        pairs = store_compact(overlaps.where(is_link).select("a", "b"))
     return pairs
 
 
@@ -206,10 +214,10 @@ def _with_ends(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _with_class(rows: DataFrame, classes: DataFrame, node: str = "node") -> DataFrame:
+def _with_class(rows: DataFrame, classes: Stored, node: str = "node") -> DataFrame:
     """Add ``<node>_class``. A node without links is its own class."""
     name = f"{node}_class"
-    joined = rows.join(classes.toDF(node, name), node, "left")
+    joined = rows.join(side_table(classes).toDF(node, name), node, "left")
     return joined.withColumn(name, F.coalesce(name, node))
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cellartext.llm.prefix_filter import each_shingle
 from cellartext.operators.cosine_join import similar_pairs
-from cellartext.operators.joins import lookup_join
+from cellartext.operators.joins import lookup_join, side_table
 from cellartext.operators.matrix import TermMatrix, count_matrix
-from cellartext.operators.storing import checkpoint, store, store_as_table
+from cellartext.operators.storing import store_as_table, store_compact
 
 # The join's work grows with the square of a text's parts. Texts with more are left to the caller.
 MOST_PARTS = 128
@@ -29,13 +29,16 @@ def templated_pairs(texts: DataFrame, min_percent: int) -> tuple[DataFrame, Data
     holders = F.bit_xor(F.xxhash64("node")).alias("word")
     shared = holdings.groupBy("shingle").agg(holders, F.count("*").alias("n")).where("n > 1")
     part = F.coalesce("word", F.xxhash64("node")).alias("word")
-    named = lookup_join(holdings, store(shared.drop("n")), "shingle")
-    parts = checkpoint(named.groupBy("node", part).agg(F.count("*").alias("n")))
-
-    nodes = store(parts.groupBy("node").count().where(F.col("count") <= MOST_PARTS).select("node"))
-    if not nodes.rows:
-        return nodes.frame, nodes.frame.select("node", "node")
-    counts = count_matrix(parts.join(nodes.frame, "node", "semi").toDF("document", "word", "n"))
-    roots = counts.cells.withColumn("value", F.sqrt("value"))
+    named = lookup_join(holdings, store_compact(shared.drop("n")), "shingle")
+    parts = store_compact(named.groupBy("node", part).agg(F.count("*").alias("n"))).frame
+
+    short = parts.groupBy("node").count().where(F.col("count") <= MOST_PARTS).select("node")
+    stored = store_compact(short)
+    nodes = side_table(stored)
+    if not stored.rows:
+        return nodes, stored.frame.select("node", "node")
+    counts = count_matrix(parts.join(nodes, "node", "semi").toDF("document", "word", "n"))
+    roots = counts.vectors().withColumn("values", F.transform("values", lambda n: F.sqrt(n)))
+    matrix = TermMatrix.of_vectors(store_compact(roots).frame, counts.vocabulary, counts.n_cells)
     cosine = 2 * min_percent / (100 + min_percent) - 1e-8
-    return nodes.frame, similar_pairs(TermMatrix(roots, counts.vocabulary, counts.n_cells), cosine)
+    return nodes, similar_pairs(matrix, cosine)
